@@ -1,0 +1,117 @@
+"""Distance searches inside one tile, for the tasks of :mod:`proximity`.
+
+The probes are halved again and again. Each half keeps only the sites that can still matter to a probe in its
+enclosing circle, so distances are computed for a few hundred sites per probe instead of all of them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from mansard.functions.geometry import EARTH_RADIUS_M
+
+PAIRS_PER_BLOCK = 20_000
+
+_SLACK_M = 1e-6
+
+
+def find_nearest(visitors: pa.Table, sites: pa.Table, k: int, whole_metres: bool) -> pa.Table:
+    """Append to each visitor its ``nearest`` valid sites, in order."""
+    fields = pa.Table.from_struct_array(sites["site"])
+    sites = sites.take(pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names]))
+    here, there = _unit_vectors(visitors), _unit_vectors(sites)
+    time, valid_from, valid_to = (column.to_numpy() for column in (visitors["time"], sites["valid_from"], sites["valid_to"]))
+    chosen = np.zeros((len(visitors), k), dtype=np.int64)
+    costs = np.full((len(visitors), k), np.inf)
+
+    def cost(metres: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+        """What sites are ranked by. With whole metres, the fraction holds the site's place among ties."""
+        return np.floor(metres + 0.5) + candidates / len(sites) if whole_metres else metres
+
+    work = [(np.arange(len(visitors)), np.arange(len(sites)))] if len(visitors) else []
+    while work:
+        probes, candidates = work.pop()
+        earliest, latest = time[probes].min(), time[probes].max()
+        candidates = candidates[(valid_from[candidates] <= latest) & (valid_to[candidates] >= earliest)]
+        least, most = _distance_bounds(here[:, probes], there[:, candidates])
+        for_all = (valid_from[candidates] <= earliest) & (valid_to[candidates] >= latest)
+        if np.count_nonzero(for_all) >= k:
+            good_enough = np.partition(cost(most[for_all], candidates[for_all]), k - 1)[k - 1]
+            may_win = cost(least, candidates) <= good_enough
+            candidates, for_all = candidates[may_win], for_all[may_win]
+
+        if len(probes) > 1 and len(probes) * len(candidates) > PAIRS_PER_BLOCK:
+            # Only sites that are valid for every probe prune others, so split by time while those are rare.
+            axis = time[probes] if for_all.mean() < 0.2 else _widest_axis(here[:, probes])
+            work += [(half, candidates) for half in _halves(probes, axis)]
+        elif len(candidates):
+            when = time[probes, None]
+            block = cost(_metres(here[:, probes, None], there[:, None, candidates]), candidates)
+            block[(when < valid_from[candidates]) | (when > valid_to[candidates])] = np.inf
+            for place in range(min(k, len(candidates))):
+                winners = np.arange(len(probes)), block.argmin(axis=1)
+                chosen[probes, place], costs[probes, place] = candidates[winners[1]], block[winners]
+                block[winners] = np.inf
+
+    found = np.isfinite(costs)
+    distances = np.floor(costs[found]) if whole_metres else costs[found]
+    matches = [pa.array(distances), sites["site"].combine_chunks().take(chosen[found])]
+    offsets = pa.array(np.concatenate([[0], found.sum(axis=1).cumsum()]), pa.int32())
+    nearest = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(matches, ["distance_m", "site"]))
+    return visitors.append_column("nearest", nearest)
+
+
+def sum_within(visitors: pa.Table, sites: pa.Table, radius_m: float, weights: Sequence[str]) -> pa.Table:
+    """Append to each visitor the sums of the ``weights`` of the sites within the radius."""
+    here, there = _unit_vectors(visitors), _unit_vectors(sites)
+    values = np.column_stack([sites[name].to_numpy() for name in weights]).astype(np.int64)
+    sums = np.zeros((len(visitors), len(weights)), dtype=np.int64)
+
+    work = [(np.arange(len(visitors)), np.arange(len(sites)))] if len(visitors) else []
+    while work:
+        probes, candidates = work.pop()
+        least, most = _distance_bounds(here[:, probes], there[:, candidates])
+        sums[probes] += values[candidates[most <= radius_m]].sum(axis=0)
+        candidates = candidates[(least <= radius_m) & (most > radius_m)]
+        if len(probes) > 1 and len(probes) * len(candidates) > PAIRS_PER_BLOCK:
+            work += [(half, candidates) for half in _halves(probes, _widest_axis(here[:, probes]))]
+        else:
+            sums[probes] += (_metres(here[:, probes, None], there[:, None, candidates]) <= radius_m) @ values[candidates]
+
+    for name, column in zip(weights, sums.T, strict=True):
+        visitors = visitors.append_column(name, pa.array(column))
+    return visitors
+
+
+def _unit_vectors(table: pa.Table) -> np.ndarray:
+    """The positions as an array of three rows: x, y and z on the unit sphere."""
+    longitude, latitude = np.radians(table["longitude"].to_numpy()), np.radians(table["latitude"].to_numpy())
+    return np.stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+
+
+def _metres(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    chord = np.sqrt((a[0] - b[0]) ** 2 + (a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2)
+    return 2 * EARTH_RADIUS_M * np.arcsin(np.minimum(chord / 2, 1))
+
+
+def _distance_bounds(probes: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each site, how near and how far any of the probes can be, by the triangle inequality."""
+    middle = (probes.min(axis=1) + probes.max(axis=1)) / 2
+    length = np.linalg.norm(middle)
+    centre = middle / length if length > 0.1 else probes[:, 0]
+    radius = _metres(probes, centre).max() + _SLACK_M
+    distance = _metres(sites, centre)
+    return np.maximum(distance - radius, 0), distance + radius
+
+
+def _widest_axis(points: np.ndarray) -> np.ndarray:
+    return points[np.ptp(points, axis=1).argmax()]
+
+
+def _halves(rows: np.ndarray, values: np.ndarray) -> list[np.ndarray]:
+    middle = len(rows) // 2
+    return np.split(rows[np.argpartition(values, middle)], [middle])
