@@ -1,0 +1,142 @@
+"""How prices move over time and with the size of a dwelling."""
+
+from __future__ import annotations
+
+from datetime import date
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mansard.cleaning.sales import PRICE_BOUNDS
+from mansard.operators.least_squares import clipped_sql
+from mansard.operators.quantiles import exact_median
+from mansard.operators.scoping import dated, in_postal_districts
+
+# The dwelling and the day that a district's base price refers to.
+BASE_AREA_M2 = 50
+BASE_DAY = date(2021, 1, 1)
+
+_COLLINEAR = 1e-12
+# The variance of a log price divided by that of a plausible monthly trend; it keeps few sales from making one up.
+_TREND_PENALTY = 1000
+
+
+def repeat_sales_index(resales: DataFrame) -> DataFrame:
+    """A quarterly price index that best explains the price ratios of resales, with 100 for the first quarter.
+
+    Least squares needs only the number of resales and the sum of their log ratios for each pair of quarters,
+    so the calendar bounds what is solved locally. A quarter that no chain of resales ties to the first has no index.
+    """
+    links = (
+        resales.groupBy(F.trunc("previous_date", "quarter").alias("bought"), F.trunc("sale_date", "quarter").alias("sold"))
+        .agg(F.count("*").alias("n"), F.sum(F.ln("price_ratio")).alias("gain"))
+        .where("bought != sold")
+        .toArrow()
+    )
+    bought, sold, n, gain = (column.to_numpy() for column in links.columns)
+    quarters = np.union1d(bought, sold)
+    ends = np.searchsorted(quarters, bought), np.searchsorted(quarters, sold)
+    counts, gains = np.zeros((2, len(quarters), len(quarters)))
+    counts[ends], gains[ends] = n, gain
+    counts += counts.T
+
+    index = {
+        "quarter_start": pa.array(quarters, pa.date32()),
+        "n_pairs": counts.sum(axis=1).astype(np.int64),
+        "price_index": pa.array(100 * np.exp(_levels(counts, gains)), from_pandas=True),
+    }
+    return resales.sparkSession.createDataFrame(pa.table(index))
+
+
+def hedonic_price_model(dwelling_sales: DataFrame, *, min_sales: int = 10) -> DataFrame:
+    """Fit ln(price) = a + b * ln(area / 50) + c * years in each district, by ordinary least squares.
+
+    The fit follows in closed form from means and covariances, which one aggregation gives for all districts.
+    It is null for a district with fewer than ``min_sales`` sales, or whose areas and dates do not determine it.
+    """
+    terms = dwelling_sales.selectExpr(
+        "district",
+        "ln(valeur_fonciere) AS y",
+        f"ln(surface_reelle_bati / {BASE_AREA_M2}) AS x",
+        f"datediff(sale_date, DATE '{BASE_DAY}') / 365.25D AS t",
+    )
+    moments = terms.groupBy("district").agg(
+        F.count("*").alias("n_sales"),
+        *(F.expr(f"avg({a}) AS {a}") for a in "xty"),
+        *(F.expr(f"if(min({a}) < max({a}), var_pop({a}), 0) AS {a}{a}") for a in "xty"),
+        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("xt", "xy", "ty")),
+    )
+    slopes = moments.selectExpr(
+        "*",
+        f"if(n_sales >= {min_sales} AND xx * tt - xt * xt > {_COLLINEAR} * xx * tt, xx * tt - xt * xt, NULL) AS det",
+        "(xy * tt - ty * xt) / det AS b",
+        "(ty * xx - xy * xt) / det AS c",
+    )
+    return slopes.selectExpr(
+        "district",
+        "n_sales",
+        "exp(y - b * x - c * t) AS base_price",
+        "b AS area_elasticity",
+        "exp(c) AS yearly_factor",
+        "try_divide(b * xy + c * ty, yy) AS r_squared",
+    )
+
+
+def forecast_district_prices(
+    sales: DataFrame,
+    later_sales: DataFrame,
+    *,
+    first_month: date = date(2025, 1, 1),
+    months: int = 6,
+    half_life_months: float = 6.0,
+    damping: float = 0.95,
+) -> DataFrame:
+    """Forecast each district's monthly median price from the earlier ``sales``, beside that of ``later_sales``.
+
+    The log medians are fitted with a level per district and one trend for the city, since a district's own
+    trend is mostly noise. Recent months weigh more, and the trend fades by ``damping`` with each month ahead.
+    """
+    month_no = f"int(months_between(sale_month, DATE '{first_month}')) AS month_no"
+    past, later = (dated(in_postal_districts(df)).selectExpr("district", month_no, "prix_m2") for df in (sales, later_sales))
+    observed = past.where("month_no < 0").union(later.where(f"month_no BETWEEN 0 AND {months - 1}"))
+    medians = exact_median(observed, ["district", "month_no"], "prix_m2", "median")
+
+    history = medians.where("month_no < 0").selectExpr(
+        "district", "month_no AS t", "ln(median) AS y", f"n * pow(2, month_no / {half_life_months!r}D) AS w"
+    )
+    levels = history.groupBy("district").agg(
+        F.expr("max(t) AS last_t"),
+        F.expr("sum(w * t) / sum(w) AS mean_t"),
+        F.expr("sum(w * y) / sum(w) AS mean_y"),
+        F.expr("sum(w * t * t) - pow(sum(w * t), 2) / sum(w) AS tt"),
+        F.expr("sum(w * t * y) - sum(w * t) * sum(w * y) / sum(w) AS ty"),
+    )
+    trend = levels.selectExpr(f"sum(ty) / (sum(tt) + {_TREND_PENALTY})").scalar()
+    faded_months = f"last_t - mean_t + (1 - pow({damping!r}D, month_no - last_t)) * {damping / (1 - damping)!r}D"
+    return (
+        levels.withColumn("trend", trend)
+        .withColumn("month_no", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
+        .join(medians, ["district", "month_no"], "left")
+        .withColumn("forecast", F.expr(f"round(exp(mean_y + trend * ({faded_months})), 2)"))
+        .selectExpr(
+            "district",
+            f"add_months(DATE '{first_month}', month_no) AS sale_month",
+            f"{clipped_sql('forecast', *PRICE_BOUNDS)} AS forecast_prix_m2",
+            "coalesce(n, 0) AS n_actual",
+            "median AS actual_prix_m2",
+        )
+    )
+
+
+def _levels(counts: np.ndarray, gains: np.ndarray) -> np.ndarray:
+    """The log level of each quarter that is tied to the first, from the normal equations; NaN for the others."""
+    tied = np.arange(len(counts)) == 0
+    while (reached := tied | (counts @ tied > 0)).sum() > tied.sum():
+        tied = reached
+    free = np.flatnonzero(tied)[1:]
+    laplacian = np.diag(counts.sum(axis=1)) - counts
+    levels = np.where(tied, 0.0, np.nan)
+    levels[free] = np.linalg.solve(laplacian[np.ix_(free, free)], (gains.sum(axis=0) - gains.sum(axis=1))[free])
+    return levels

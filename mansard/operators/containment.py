@@ -27,18 +27,17 @@ _RINGS_CROSSED = """
 _IN_OUTER_RING_ONLY = "filter(array_distinct(crossed), r -> size(filter(crossed, c -> c = r)) % 2 = 1) = array(0)"
 
 
-def with_containing_shape(points: DataFrame, shapes: DataFrame, label: str) -> DataFrame:
-    """Add the least ``label`` among the shapes that contain each row's position, or null.
+def points_in_shapes(points: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Join different ``points`` to each polygon of a ``shape`` that contains their position. Holes are outside.
 
-    ``shapes`` holds ``label`` and ``shape``. Holes are outside. Each different position is tested once, however
-    many rows share it.
+    A position on an edge may count either way; ``is_corner`` marks one that is a vertex of the polygon.
     """
-    points = checkpoint(points)
-    cells = _cover(shapes, label)
+    labels = [name for name in shapes.columns if name != "shape"]
+    cells = _cover(shapes, labels)
     cells, measured = checkpoint_measured(cells, size=size_in_bytes(cells), scales=F.collect_set("scale"))
     probes = (
-        located(points.select(*_POSITION).distinct())
-        .withColumn("scale", F.explode(F.lit(list(measured["scales"])).cast("array<double>")))
+        located(points)
+        .withColumn("scale", F.explode(F.lit(sorted(measured["scales"])).cast("array<double>")))
         .selectExpr("*", "floor(longitude * scale) AS cell_x", "floor(latitude * scale) AS cell_y")
     )
     if fits_broadcast(measured["size"]):
@@ -46,15 +45,27 @@ def with_containing_shape(points: DataFrame, shapes: DataFrame, label: str) -> D
     else:
         candidates = join_salted(probes, cells, _CELL)
     inside = derive(candidates, crossed=F.expr(_RINGS_CROSSED)).where(_IN_OUTER_RING_ONLY)
-    return join_lookup(points, inside.groupBy(*_POSITION).agg(F.min(label).alias(label)), _POSITION, "left")
+    return inside.selectExpr(
+        *points.columns, *labels, "exists(edges, e -> e.x1 = longitude AND e.y1 = latitude) AS is_corner"
+    )
+
+
+def with_containing_shape(rows: DataFrame, shapes: DataFrame, label: str) -> DataFrame:
+    """Add the least ``label`` among the shapes that contain each row's position, or null.
+
+    Each different position is tested once, however many rows share it.
+    """
+    rows = checkpoint(rows)
+    inside = points_in_shapes(rows.select(*_POSITION).distinct(), shapes.select(label, "shape"))
+    return join_lookup(rows, inside.groupBy(*_POSITION).agg(F.min(label).alias(label)), _POSITION, "left")
 
 
-def _cover(shapes: DataFrame, label: str) -> DataFrame:
+def _cover(shapes: DataFrame, labels: list[str]) -> DataFrame:
     """One row per polygon and grid cell, with the ``edges`` in the cell's band that reach it or lie east of it."""
     edges = F.transform("rings", lambda ring, i: F.transform(ring_edges(ring), lambda e: e.withField("ring", i)))
-    polygons = shapes.select(label, F.explode("shape").alias("rings")).where("size(rings) > 0")
+    polygons = shapes.select(*labels, F.explode("shape").alias("rings")).where("size(rings) > 0")
     boxes = derive(polygons, edges=F.flatten(edges)).selectExpr(
-        label,
+        *labels,
         "edges",
         "greatest(array_min(edges.x1), -180) AS west",
         "least(array_max(edges.x1), 180) AS east",
@@ -69,5 +80,5 @@ def _cover(shapes: DataFrame, label: str) -> DataFrame:
         .withColumn("cell_y", F.expr("explode(sequence(floor(south * scale), floor(north * scale)))"))
         .withColumn("edges", F.expr(f"filter(edges, {in_band})"))
         .withColumn("cell_x", F.expr("explode(sequence(floor(west * scale), floor(east * scale)))"))
-        .selectExpr(label, *_CELL, "filter(edges, e -> floor(greatest(e.x1, e.x2) * scale) >= cell_x) AS edges")
+        .selectExpr(*labels, *_CELL, "filter(edges, e -> floor(greatest(e.x1, e.x2) * scale) >= cell_x) AS edges")
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from mansard.operators.filters import filter_equals
 from mansard.operators.joins import join_lookup
 from mansard.operators.quantiles import exact_median
 from mansard.operators.scoping import in_postal_districts, in_statistical_districts
+from mansard.operators.simplify import simplify_outlines
 from mansard.workspace import checkpoint
 
 
@@ -87,3 +90,25 @@ def district_neighbours(shapes: DataFrame, sales: DataFrame) -> DataFrame:
         .join(F.broadcast(prices.toDF("neighbour", "median_across")), "neighbour", "left")
         .selectExpr("district", "neighbour", "n_segments", "median / median_across AS price_ratio")
     )
+
+
+def simplify_map_shapes(shapes: DataFrame, rents: DataFrame, zooms: Sequence[int] = (8, 10, 12, 14)) -> DataFrame:
+    """The 'district' and 'neighbourhood' layers of a web map, thinned to one pixel at each zoom level.
+
+    ``rents`` must carry ``geo_shape``. A neighbourhood is drawn with the latest of its outlines that is a shape,
+    and among those with the one that most of its rows have.
+    """
+    versions = (
+        rents.where("id_quartier IS NOT NULL")
+        .groupBy("id_quartier", "geo_shape")
+        .agg(F.expr("struct(max(annee), count(*), geo_shape) AS preference"))
+    )
+    neighbourhoods = (
+        derive(versions, shape=to_shape(F.col("geo_shape")))
+        .where("shape IS NOT NULL")
+        .groupBy("id_quartier")
+        .agg(F.max_by("shape", "preference").alias("shape"))
+        .selectExpr("'neighbourhood' AS layer", "string(id_quartier) AS shape_id", "shape")
+    )
+    districts = shapes.selectExpr("'district' AS layer", "district AS shape_id", "shape")
+    return simplify_outlines(districts.union(neighbourhoods), zooms)

@@ -51,3 +51,9 @@ def social_units_nearby(spark: SparkSession, folder: str) -> DataFrame:
 def comparable_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Find each sale's five nearest sales of the same type in the preceding year."""
     return surroundings.comparable_sales(Datasets(spark, folder).dwelling_sales())
+
+
+def simplify_map_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Thin the district and neighbourhood outlines for several zoom levels, keeping shared borders shared."""
+    data = Datasets(spark, folder)
+    return areas.simplify_map_shapes(areas.district_shapes(data.boundaries()), data.rents(carry=["geo_shape"]))
