@@ -25,17 +25,12 @@ def to_number(c: Column, kind: NumberKind = "double") -> Column:
 
     A ``long`` has no fraction and is exact as a double: '12.0' is 12, while '12.5' is null.
     """
-    parsed = F.when(c.rlike(_NUMBER), c.try_cast("double"))
-    # The remainder leaves a finite value as it is and turns an overflow into NaN, with a single parse.
-    number = F.nanvl(parsed % float("inf"), F.lit(None))
-    if kind == "double":
-        return number
-    return F.when((F.rint(number) == number) & (F.abs(number) <= _LARGEST_EXACT_WHOLE), number).cast("long")
+    return _parse(c, c, kind)
 
 
 def comma_number(c: Column, kind: NumberKind = "double") -> Column:
     """Parse text that may use the decimal comma: '12,5' is 12.5, while '1.234,5' and '300 000' are null."""
-    return to_number(decimal_comma_to_point(c), kind)
+    return _parse(c, decimal_comma_to_point(c), kind)
 
 
 def unit_price(c: Column, area: Column) -> Column:
@@ -50,3 +45,15 @@ def repeatable_sum(c: Column) -> Column:
     Beyond that it behaves like an ordinary sum.
     """
     return F.sum(F.rint(c * _SUM_STEPS_PER_UNIT)) / _SUM_STEPS_PER_UNIT
+
+
+def _parse(raw: Column, text: Column, kind: NumberKind) -> Column:
+    # Most values skip the pattern. Text that starts with 1 to 9 is neither hexadecimal nor a word, and it
+    # takes Java's type suffix only if it has no suffix or padding of its own.
+    plain = F.when(raw.between("1", ":"), F.concat(text, F.lit("d"))).try_cast("double")
+    parsed = F.coalesce(plain, F.when(text.rlike(_NUMBER), text).try_cast("double"))
+    # The remainder leaves a finite value as it is and turns an overflow into NaN, without a second parse.
+    number = F.nanvl(parsed % float("inf"), F.lit(None))
+    if kind == "double":
+        return number
+    return F.when((F.rint(number) == number) & (F.abs(number) <= _LARGEST_EXACT_WHOLE), number).cast("long")
