@@ -125,8 +125,8 @@ def incomes_with_decimal_points(spark: SparkSession, folder: str) -> DataFrame:
 def population_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """Read each raw population figure as a number and as a whole number."""
     text = F.col("com_arm_pop_mun")
-    places = read_table(spark, folder, "commune_populations")
-    return places.select("com_arm_code", text, to_number(text).alias("as_number"), to_number(text, "long").alias("as_whole"))
+    places = read_table(spark, folder, "commune_populations").select("com_arm_code", text)
+    return places.withColumns({"as_number": to_number(text), "as_whole": to_number(text, "long")})
 
 
 def block_town_codes(spark: SparkSession, folder: str) -> DataFrame:

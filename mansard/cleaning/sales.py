@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.dates import year_from_filename
@@ -49,7 +49,9 @@ SALES_NUMBERS = NumberColumns(
 
 # The register's words for an ordinary sale and for dwellings, and the plausible euros per square metre.
 SALE = "Vente"
-DWELLING_TYPES = ("Appartement", "Maison")
+FLAT = "Appartement"
+HOUSE = "Maison"
+DWELLING_TYPES = (FLAT, HOUSE)
 PRICE_BOUNDS = (1000, 50000)
 
 
@@ -82,6 +84,12 @@ def clean_sales(
     )
 
 
+def no_sales(spark: SparkSession) -> DataFrame:
+    """An empty table with every column of the clean sales."""
+    fields = [f"string(NULL) AS {name}" for name in SALES_FIELDS]
+    return clean_sales(spark.range(0).selectExpr(*fields, "id AS annee")).limit(0)
+
+
 def with_outcome(lines: DataFrame) -> DataFrame:
     """Add to each unchanged line its file's ``annee`` and its ``outcome``: the first rule it fails, or 'kept'."""
     price, area = F.col("_price"), F.col("_area")

@@ -14,6 +14,11 @@ def to_day(c: Column) -> Column:
     return F.when(c.rlike(r"\A(?:19|20|21)[0-9]{2}-[0-9]{2}-[0-9]{2}\z"), c.try_cast("date"))
 
 
+def years_between(start: Column, end: Column) -> Column:
+    """The days from one date to another, in years of 365.25 days."""
+    return F.datediff(end, start) / 365.25
+
+
 def base_name(c: Column) -> Column:
     """What follows the last slash of a path."""
     return F.substring_index(c, "/", -1)
@@ -21,4 +26,5 @@ def base_name(c: Column) -> Column:
 
 def year_from_filename(c: Column) -> Column:
     """The year in the name of a yearly sales extract; null for any other name."""
-    return F.regexp_extract(c, rf"\A{EXTRACT_NAME}\z", 1).try_cast("long")
+    digits = F.substring(F.substring_index(c, "_", -1), 1, 4)
+    return F.when(c.rlike(rf"\A{EXTRACT_NAME}\z"), digits.try_cast("long"))

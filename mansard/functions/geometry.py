@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mansard.functions.geojson import STRICT_JSON, geometry_type, is_json
+from mansard.functions.numbers import clipped
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -48,6 +49,20 @@ def _is_position(position: Column) -> Column:
     return F.hypot(F.get(position, 0), F.get(position, 1)) < float("inf")
 
 
+def shape_geometry(shape: Column) -> Column:
+    """A shape as GeoJSON text: a Polygon if it has one polygon, else a MultiPolygon."""
+
+    def geometry(kind: str, coordinates: Column) -> Column:
+        return F.to_json(F.struct(F.lit(kind).alias("type"), coordinates.alias("coordinates")))
+
+    return F.when(F.size(shape) == 1, geometry("Polygon", shape[0])).otherwise(geometry("MultiPolygon", shape))
+
+
+def count_positions(shape: Column) -> Column:
+    """The number of positions in all rings of a shape."""
+    return F.size(F.flatten(F.flatten(shape))).cast("long")
+
+
 def ring_edges(ring: Column) -> Column:
     """The edges of a closed ring, as an array of ``(x1, y1, x2, y2)``."""
     count = F.size(ring) - 1
@@ -82,14 +97,24 @@ def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def distance_m(longitude: Column, latitude: Column, other_longitude: Column, other_latitude: Column) -> Column:
+    """The great-circle distance between two positions."""
+    return _arc_m(other_longitude - longitude, other_latitude - latitude, latitude, other_latitude)
+
+
 def least_distance_to_box_m(longitude: Column, latitude: Column, box: Column) -> Column:
     """A lower bound on the great-circle distance to any position in a ``(west, east, south, north)`` box."""
     across = F.greatest(box.west - longitude, longitude - box.east, F.lit(0.0))
     around = 360 - (box.east - box.west) - across
     along = F.greatest(box.south - latitude, latitude - box.north, F.lit(0.0))
-    narrowest = F.cos(F.radians(F.greatest(F.abs(box.south), F.abs(box.north))))
-    squared = _haversine(along) + F.cos(F.radians(latitude)) * narrowest * _haversine(F.least(across, around))
-    return F.asin(F.sqrt(F.least(squared, F.lit(1.0)))) * (2 * EARTH_RADIUS_M)
+    nearest_the_pole = F.greatest(F.abs(box.south), F.abs(box.north))
+    return _arc_m(F.least(across, around), along, latitude, nearest_the_pole)
+
+
+def _arc_m(degrees_east: Column, degrees_north: Column, latitude: Column, other_latitude: Column) -> Column:
+    narrowing = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
+    squared = _haversine(degrees_north) + narrowing * _haversine(degrees_east)
+    return F.asin(F.sqrt(clipped(squared, 0, 1))) * (2 * EARTH_RADIUS_M)
 
 
 def _haversine(degrees: Column) -> Column:

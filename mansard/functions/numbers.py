@@ -1,7 +1,10 @@
-"""Reading numbers out of published text."""
+"""Reading numbers out of published text, and arithmetic on them."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import add
 from typing import Literal
 
 from pyspark.sql import Column
@@ -9,8 +12,8 @@ from pyspark.sql import functions as F
 
 NumberKind = Literal["double", "long"]
 
-# Spark's cast alone would also accept '1d', '0x1p3' and 'NaN', and NaN compares above every number.
-_NUMBER = r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z"
+# Spark's cast alone would also accept '1d', '0x1p3' and 'NaN', and it pays for an exception on every bad value.
+_NUMBER = r"\A\s*[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*\z"
 _LARGEST_EXACT_WHOLE = 2**53
 _SUM_STEPS_PER_UNIT = 2.0**20
 
@@ -25,12 +28,17 @@ def to_number(c: Column, kind: NumberKind = "double") -> Column:
 
     A ``long`` has no fraction and is exact as a double: '12.0' is 12, while '12.5' is null.
     """
-    return _parse(c, c, kind)
+    parsed = F.when(c.rlike(_NUMBER), c.try_cast("double"))
+    # The remainder leaves a finite value as it is and turns an overflow into NaN, without a second parse.
+    number = F.nanvl(parsed % float("inf"), F.lit(None))
+    if kind == "double":
+        return number
+    return F.when((F.rint(number) == number) & (F.abs(number) <= _LARGEST_EXACT_WHOLE), number).cast("long")
 
 
 def comma_number(c: Column, kind: NumberKind = "double") -> Column:
     """Parse text that may use the decimal comma: '12,5' is 12.5, while '1.234,5' and '300 000' are null."""
-    return _parse(c, decimal_comma_to_point(c), kind)
+    return to_number(decimal_comma_to_point(c), kind)
 
 
 def unit_price(c: Column, area: Column) -> Column:
@@ -38,6 +46,16 @@ def unit_price(c: Column, area: Column) -> Column:
     return F.try_divide(c, area)
 
 
+def clipped(c: Column, low: float, high: float) -> Column:
+    """Hold a value within bounds. Unlike ``least`` and ``greatest`` alone, this leaves null as null."""
+    return F.when(c.isNotNull(), F.least(F.greatest(c, F.lit(float(low))), F.lit(float(high))))
+
+
+def weighted_sum(weights: Iterable[Column | float], terms: Iterable[Column]) -> Column:
+    """The sum of the terms, each multiplied by its weight."""
+    return reduce(add, (term * weight for weight, term in zip(weights, terms, strict=True)))
+
+
 def repeatable_sum(c: Column) -> Column:
     """A sum that does not depend on the order of its terms, so that a refitted model is the same model.
 
@@ -45,15 +63,3 @@ def repeatable_sum(c: Column) -> Column:
     Beyond that it behaves like an ordinary sum.
     """
     return F.sum(F.rint(c * _SUM_STEPS_PER_UNIT)) / _SUM_STEPS_PER_UNIT
-
-
-def _parse(raw: Column, text: Column, kind: NumberKind) -> Column:
-    # Most values skip the pattern. Text that starts with 1 to 9 is neither hexadecimal nor a word, and it
-    # takes Java's type suffix only if it has no suffix or padding of its own.
-    plain = F.when(raw.between("1", ":"), F.concat(text, F.lit("d"))).try_cast("double")
-    parsed = F.coalesce(plain, F.when(text.rlike(_NUMBER), text).try_cast("double"))
-    # The remainder leaves a finite value as it is and turns an overflow into NaN, without a second parse.
-    number = F.nanvl(parsed % float("inf"), F.lit(None))
-    if kind == "double":
-        return number
-    return F.when((F.rint(number) == number) & (F.abs(number) <= _LARGEST_EXACT_WHOLE), number).cast("long")

@@ -3,44 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mansard.indicators.prices import DISTRICT_YEAR
-from mansard.operators.columns import union_by_name
 from mansard.operators.scoping import in_postal_districts
-from mansard.workspace import cached, checkpoint_measured
-
-# Keeps a value that lies exactly on the bound from being removed by rounding error.
-_ROUNDING_SLACK = 1e-12
+from mansard.operators.trimming import trim_log_outliers
 
 
 def clip_price_outliers(sales: DataFrame, *, deviations: float = 3.0) -> DataFrame:
     """Trim each district and year until no log price lies beyond ``deviations`` standard deviations.
 
-    The kept prices always form an interval, so the state is one row per group (at most 20 districts by 10,000
-    years), which is broadcast. A pass is one aggregation of the cached prices, and the sales never shuffle.
+    Fixed bounds pass a price that is ordinary in one district and absurd in another; these follow the market.
     """
-    too_far = f"abs(ln({{}}) - centre) > {deviations!r}D * spread + {_ROUNDING_SLACK}"
-    unsettled = F.expr(f"{too_far.format('low_prix_m2')} OR {too_far.format('high_prix_m2')}")
-    statistics = [
-        F.expr("coalesce(max(n_sales), count(*)) AS n_sales"),
-        F.expr("count(*) AS n_kept"),
-        F.expr("coalesce(max(n_rounds) + 1, 0) AS n_rounds"),
-        F.expr("min(prix_m2) AS low_prix_m2"),
-        F.expr("max(prix_m2) AS high_prix_m2"),
-        F.expr("avg(prix_m2) AS mean_prix_m2"),
-        F.expr("least(greatest(avg(ln(prix_m2)), ln(min(prix_m2))), ln(max(prix_m2))) AS centre"),
-        F.expr("stddev_pop(ln(prix_m2)) AS spread"),
-    ]
-    settled = []
-    with cached(in_postal_districts(sales).select(*DISTRICT_YEAR, "prix_m2")) as prices:
-        kept = prices.selectExpr("*", "bigint(NULL) AS n_sales", "bigint(NULL) AS n_rounds")
-        while True:
-            groups = kept.groupBy(*DISTRICT_YEAR).agg(*statistics).withColumn("unsettled", unsettled)
-            groups, measured = checkpoint_measured(groups, unsettled=F.count_if("unsettled"))
-            settled.append(groups.where("NOT unsettled"))
-            if not measured["unsettled"]:
-                return union_by_name(settled).drop("centre", "spread", "unsettled")
-            kept = prices.join(F.broadcast(groups.where("unsettled")), list(DISTRICT_YEAR)).where(
-                f"prix_m2 BETWEEN low_prix_m2 AND high_prix_m2 AND NOT {too_far.format('prix_m2')}"
-            )
+    trimmed = trim_log_outliers(in_postal_districts(sales), DISTRICT_YEAR, "prix_m2", deviations)
+    return trimmed.withColumnsRenamed(
+        {"n_values": "n_sales", "lowest": "low_prix_m2", "highest": "high_prix_m2", "mean": "mean_prix_m2"}
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mansard.cleaning.sales import HOUSE
 from mansard.functions.text import street_name
 from mansard.operators.columns import derive
 from mansard.operators.joins import join_lookup
@@ -49,8 +50,8 @@ def rolling_price_trend(sales: DataFrame) -> DataFrame:
     def into_windows(rows: DataFrame) -> DataFrame:
         """A sale counts for its own month, and for the twelve-month windows that end then or later."""
         spans = ", ".join(["struct(false, 0)", *(f"struct(true, {ahead})" for ahead in range(12))])
-        spread = rows.drop("is_year").selectExpr("*", f"inline(array({spans})) AS (is_year, ahead)")
-        return spread.withColumn("month_no", F.expr("month_no + ahead"))
+        copies = rows.drop("is_year").selectExpr("*", f"inline(array({spans})) AS (is_year, ahead)")
+        return copies.withColumn("month_no", F.expr("month_no + ahead"))
 
     months = dated(in_postal_districts(sales)).selectExpr(
         "district", "year(sale_date) * 12 + month(sale_date) - 1 AS month_no", "false AS is_year", "prix_m2"
@@ -86,12 +87,14 @@ def sales_cube(dwelling_sales: DataFrame) -> DataFrame:
     cells = exact_median(
         dwelling_sales, _CUBE, "prix_m2", "median_prix_m2", count="n_sales", sums=totals, regroup=into_subtotals
     )
-    return cells.selectExpr(*_CUBE, "n_sales", *totals, "total_value / total_area AS weighted_prix_m2", "median_prix_m2")
+    return cells.selectExpr(
+        *_CUBE, "n_sales", *totals, "total_value / total_area AS weighted_prix_m2", "median_prix_m2"
+    )
 
 
 def dwelling_mix(sales: DataFrame) -> DataFrame:
     """What sells in each district and year: counts by number of rooms, the share of houses, the median area."""
-    classes = {**_ROOM_CLASSES, "n_houses": "type_local = 'Maison'"}
+    classes = {**_ROOM_CLASSES, "n_houses": f"type_local = '{HOUSE}'"}
     counts = {name: f"if({condition}, 1, 0)" for name, condition in classes.items()}
     mix = exact_median(
         in_postal_districts(sales), DISTRICT_YEAR, "surface_reelle_bati", "median_area", count="n_sales", sums=counts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mansard.datasets import Datasets
-from mansard.indicators import estimates, outliers, overview, prices, rents, residents
+from mansard.indicators import change, estimates, outliers, overview, prices, rents, residents
 from mansard.plans.publishing import publish_district_indicators
 from mansard.spatial.areas import district_shapes
 from mansard.workspace import checkpoint, scratch_folder
@@ -16,6 +16,11 @@ def district_price_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return prices.district_price_by_year(Datasets(spark, folder).sales())
 
 
+def price_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Split each district's yearly price change into like-for-like gains and a shift in what was sold."""
+    return change.price_change_breakdown(Datasets(spark, folder).sales())
+
+
 def rolling_price_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Give each district a gap-free monthly series with a twelve-month median."""
     return prices.rolling_price_trend(Datasets(spark, folder).sales())

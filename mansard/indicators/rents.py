@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mansard.cleaning.rents import FURNISHED, RENT_CELL, UNFURNISHED
+from mansard.cleaning.sales import FLAT
 from mansard.operators.filters import drop_missing, filter_equals
 from mansard.operators.quantiles import exact_median
 from mansard.operators.scoping import in_postal_districts, in_statistical_districts
@@ -41,7 +42,7 @@ def rent_by_district(rents: DataFrame) -> DataFrame:
 def rental_yield(sales: DataFrame, rents: DataFrame) -> DataFrame:
     """A year of unfurnished reference rent as a share of the median price of a flat with as many rooms."""
     market = ["district", "annee", "rooms"]
-    flats = filter_equals(in_postal_districts(sales), "type_local", "Appartement")
+    flats = filter_equals(in_postal_districts(sales), "type_local", FLAT)
     flats = flats.withColumn("rooms", room_class(F.col("nombre_pieces_principales")))
     prices = exact_median(flats, market, "prix_m2", "median_prix_m2", count="n_sales").where("rooms >= 1")
     lets = (
@@ -62,7 +63,8 @@ def rent_history(rents: DataFrame) -> DataFrame:
     yearly = rents.groupBy(*RENT_CELL, "annee").agg(F.max("loyer_reference_m2").alias("rent"))
     yearly, measured = checkpoint_measured(drop_missing(yearly, RENT_CELL), latest=F.max("annee"))
     over_years = Window.partitionBy(*RENT_CELL).orderBy("annee")
-    continues = (F.lag("annee").over(over_years) == F.col("annee") - 1) & (F.lag("rent").over(over_years) == F.col("rent"))
+    year_before, rent_before = F.lag("annee").over(over_years), F.lag("rent").over(over_years)
+    continues = (F.col("annee") == year_before + 1) & (F.col("rent") == rent_before)
     return (
         yearly.withColumn("starts", F.when(continues, 0).otherwise(1))
         .withColumn("version_no", F.sum("starts").over(over_years))

@@ -71,11 +71,13 @@ def social_housing_stock(programmes: DataFrame, population: DataFrame) -> DataFr
 
 def housing_affordability(dwelling_sales: DataFrame, income: DataFrame) -> DataFrame:
     """The median dwelling's price in years of the district's income, and the area that one year buys."""
-    amounts = dwelling_sales.selectExpr(*DISTRICT_YEAR, "stack(2, false, valeur_fonciere, true, prix_m2) AS (per_m2, amount)")
-    prices = (
-        exact_median(amounts, [*DISTRICT_YEAR, "per_m2"], "amount", "median", count="n_sales")
-        .groupBy(*DISTRICT_YEAR, "n_sales")
-        .agg(F.min_by("median", "per_m2").alias("dwelling_price"), F.max_by("median", "per_m2").alias("m2_price"))
+    amounts = dwelling_sales.selectExpr(
+        *DISTRICT_YEAR, "stack(2, false, valeur_fonciere, true, prix_m2) AS (per_m2, amount)"
+    )
+    medians = exact_median(amounts, [*DISTRICT_YEAR, "per_m2"], "amount", "median", count="n_sales")
+    prices = medians.groupBy(*DISTRICT_YEAR, "n_sales").agg(
+        F.expr("max(median) FILTER (WHERE NOT per_m2) AS dwelling_price"),
+        F.expr("max(median) FILTER (WHERE per_m2) AS m2_price"),
     )
     incomes = district_income(filter_positive(income, ["revenu_median"]))
     return prices.join(F.broadcast(incomes), "district", "left").selectExpr(

@@ -1,4 +1,4 @@
-"""Distance searches inside one tile, for the tasks of :mod:`proximity`.
+"""Distance searches between the visitors and the sites of one map tile.
 
 The probes are halved again and again. Each half keeps only the sites that can still matter to a probe in its
 enclosing circle, so distances are computed for a few hundred sites per probe instead of all of them.
@@ -17,14 +17,15 @@ from mansard.functions.geometry import EARTH_RADIUS_M
 PAIRS_PER_BLOCK = 20_000
 
 _SLACK_M = 1e-6
+# Only sites that are valid for every probe can rule out others. Below this share, probes are split by time.
+_FEW_ALWAYS_VALID = 0.2
 
 
 def find_nearest(visitors: pa.Table, sites: pa.Table, k: int, whole_metres: bool) -> pa.Table:
-    """Append to each visitor its ``nearest`` valid sites, in order."""
-    fields = pa.Table.from_struct_array(sites["site"])
-    sites = sites.take(pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names]))
-    here, there = _unit_vectors(visitors), _unit_vectors(sites)
-    time, valid_from, valid_to = (column.to_numpy() for column in (visitors["time"], sites["valid_from"], sites["valid_to"]))
+    """Append to each visitor its ``nearest`` sites among those that are valid at its time, in order."""
+    sites = _in_tie_order(sites)
+    here, time = _unit_vectors(visitors), visitors["time"].to_numpy()
+    there, valid_from, valid_to = _unit_vectors(sites), sites["valid_from"].to_numpy(), sites["valid_to"].to_numpy()
     chosen = np.zeros((len(visitors), k), dtype=np.int64)
     costs = np.full((len(visitors), k), np.inf)
 
@@ -37,32 +38,28 @@ def find_nearest(visitors: pa.Table, sites: pa.Table, k: int, whole_metres: bool
         probes, candidates = work.pop()
         earliest, latest = time[probes].min(), time[probes].max()
         candidates = candidates[(valid_from[candidates] <= latest) & (valid_to[candidates] >= earliest)]
-        least, most = _distance_bounds(here[:, probes], there[:, candidates])
-        for_all = (valid_from[candidates] <= earliest) & (valid_to[candidates] >= latest)
-        if np.count_nonzero(for_all) >= k:
-            good_enough = np.partition(cost(most[for_all], candidates[for_all]), k - 1)[k - 1]
+        always_valid = (valid_from[candidates] <= earliest) & (valid_to[candidates] >= latest)
+        if np.count_nonzero(always_valid) >= k:
+            least, most = _distance_bounds(here[:, probes], there[:, candidates])
+            good_enough = np.partition(cost(most, candidates)[always_valid], k - 1)[k - 1]
             may_win = cost(least, candidates) <= good_enough
-            candidates, for_all = candidates[may_win], for_all[may_win]
+            candidates, always_valid = candidates[may_win], always_valid[may_win]
 
-        if len(probes) > 1 and len(probes) * len(candidates) > PAIRS_PER_BLOCK:
-            # Only sites that are valid for every probe prune others, so split by time while those are rare.
-            axis = time[probes] if for_all.mean() < 0.2 else _widest_axis(here[:, probes])
+        if _too_many_pairs(probes, candidates):
+            axis = time[probes] if always_valid.mean() < _FEW_ALWAYS_VALID else _widest_axis(here[:, probes])
             work += [(half, candidates) for half in _halves(probes, axis)]
         elif len(candidates):
             when = time[probes, None]
             block = cost(_metres(here[:, probes, None], there[:, None, candidates]), candidates)
             block[(when < valid_from[candidates]) | (when > valid_to[candidates])] = np.inf
+            rows = np.arange(len(probes))
             for place in range(min(k, len(candidates))):
-                winners = np.arange(len(probes)), block.argmin(axis=1)
-                chosen[probes, place], costs[probes, place] = candidates[winners[1]], block[winners]
-                block[winners] = np.inf
+                winners = block.argmin(axis=1)
+                chosen[probes, place], costs[probes, place] = candidates[winners], block[rows, winners]
+                block[rows, winners] = np.inf
 
-    found = np.isfinite(costs)
-    distances = np.floor(costs[found]) if whole_metres else costs[found]
-    matches = [pa.array(distances), sites["site"].combine_chunks().take(chosen[found])]
-    offsets = pa.array(np.concatenate([[0], found.sum(axis=1).cumsum()]), pa.int32())
-    nearest = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(matches, ["distance_m", "site"]))
-    return visitors.append_column("nearest", nearest)
+    distances = np.floor(costs) if whole_metres else costs
+    return visitors.append_column("nearest", _match_lists(distances, chosen, sites["site"].combine_chunks()))
 
 
 def sum_within(visitors: pa.Table, sites: pa.Table, radius_m: float, weights: Sequence[str]) -> pa.Table:
@@ -77,16 +74,30 @@ def sum_within(visitors: pa.Table, sites: pa.Table, radius_m: float, weights: Se
         least, most = _distance_bounds(here[:, probes], there[:, candidates])
         sums[probes] += values[candidates[most <= radius_m]].sum(axis=0)
         candidates = candidates[(least <= radius_m) & (most > radius_m)]
-        if len(probes) > 1 and len(probes) * len(candidates) > PAIRS_PER_BLOCK:
+        if _too_many_pairs(probes, candidates):
             work += [(half, candidates) for half in _halves(probes, _widest_axis(here[:, probes]))]
         else:
-            sums[probes] += (_metres(here[:, probes, None], there[:, None, candidates]) <= radius_m) @ values[candidates]
+            within = _metres(here[:, probes, None], there[:, None, candidates]) <= radius_m
+            sums[probes] += within @ values[candidates]
 
     for name, column in zip(weights, sums.T, strict=True):
         visitors = visitors.append_column(name, pa.array(column))
     return visitors
 
 
+def _in_tie_order(sites: pa.Table) -> pa.Table:
+    fields = pa.Table.from_struct_array(sites["site"])
+    return sites.take(pc.sort_indices(fields, [(name, "ascending") for name in fields.column_names]))
+
+
+def _match_lists(distances: np.ndarray, chosen: np.ndarray, sites: pa.Array) -> pa.ListArray:
+    """A list of ``(distance_m, site)`` for each row, without the places that no site has filled."""
+    found = np.isfinite(distances)
+    offsets = pa.array(np.concatenate([[0], found.sum(axis=1).cumsum()]), pa.int32())
+    fields = [pa.array(distances[found]), sites.take(chosen[found])]
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["distance_m", "site"]))
+
+
 def _unit_vectors(table: pa.Table) -> np.ndarray:
     """The positions as an array of three rows: x, y and z on the unit sphere."""
     longitude, latitude = np.radians(table["longitude"].to_numpy()), np.radians(table["latitude"].to_numpy())
@@ -108,6 +119,10 @@ def _distance_bounds(probes: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray,
     return np.maximum(distance - radius, 0), distance + radius
 
 
+def _too_many_pairs(probes: np.ndarray, candidates: np.ndarray) -> bool:
+    return len(probes) > 1 and len(probes) * len(candidates) > PAIRS_PER_BLOCK
+
+
 def _widest_axis(points: np.ndarray) -> np.ndarray:
     return points[np.ptp(points, axis=1).argmax()]
 

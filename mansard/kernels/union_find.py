@@ -1,0 +1,27 @@
+"""Connected components of the few edges that are left after contraction."""
+
+from __future__ import annotations
+
+from collections.abc import Hashable, Iterator
+
+import pyarrow as pa
+
+
+def leaders_of_nodes(edges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``node`` of the edges ``(a, b)`` with the least node of its component as ``leader``."""
+    parent: dict[Hashable, Hashable] = {}
+
+    def root(node: Hashable) -> Hashable:
+        while parent.setdefault(node, node) != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    kind = None
+    for batch in edges:
+        kind = batch["a"].type
+        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
+            lesser, greater = sorted((root(a), root(b)))
+            parent[greater] = lesser
+    if parent:
+        yield pa.record_batch({"node": pa.array(list(parent), kind), "leader": pa.array(map(root, parent), kind)})

@@ -2,27 +2,49 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mansard.operators.columns import evaluate_once
-from mansard.operators.least_squares import clipped_sql, cross_products
+from mansard.functions.numbers import clipped, weighted_sum
+from mansard.operators.columns import derive
+from mansard.operators.least_squares import cross_products
 from mansard.operators.quantiles import exact_quantiles
 from mansard.register.transactions import repeat_sales
 from mansard.workspace import checkpoint
 
-# Each trait of a sale, and the least spread that counts as normal for it. Positions are in kilometres.
-TRAITS = {
-    "price": ("ln(prix_m2)", 0.05),
-    "area": ("ln(surface_reelle_bati)", 0.1),
-    "rooms": ("ln(nombre_pieces_principales)", 0.3),
-    "longitude": ("longitude * 73", 0.6),
-    "latitude": ("latitude * 111", 0.6),
-    "resale_speed": ("-ln(days_held + 7)", 0.3),
-    "resale_gain": ("ln(price_ratio)", 0.05),
-}
 
+class Trait(NamedTuple):
+    """A measure of a sale, and the least spread that counts as normal for it."""
+
+    name: str
+    sql: str
+    least_spread: float
+
+
+# Positions are in kilometres at the city's latitude.
+TRAITS = (
+    Trait("price", "ln(prix_m2)", 0.05),
+    Trait("area", "ln(surface_reelle_bati)", 0.1),
+    Trait("rooms", "ln(nombre_pieces_principales)", 0.3),
+    Trait("longitude", "longitude * 73", 0.6),
+    Trait("latitude", "latitude * 111", 0.6),
+    Trait("resale_speed", "-ln(days_held + 7)", 0.3),
+    Trait("resale_gain", "ln(price_ratio)", 0.05),
+)
+
+_NAMES = [trait.name for trait in TRAITS]
+_SHOWN = (
+    "id_mutation",
+    "district",
+    "sale_date",
+    "prix_m2",
+    "surface_reelle_bati",
+    "nombre_pieces_principales",
+    "days_held",
+)
 _QUARTILES = {"low": 0.25, "median": 0.5, "high": 0.75}
 _NORMAL_INTERQUARTILE_RANGE = 1.349
 _ORDINARY_DEVIATIONS = 3
@@ -40,63 +62,62 @@ def score_unusual_sales(dwelling_sales: DataFrame, *, review_above: float = 6.0)
     """
     sales = checkpoint(dwelling_sales)
     resales = repeat_sales(sales).select("id_mutation", "days_held", "price_ratio")
-    shown = ["id_mutation", "district", "sale_date", "prix_m2", "surface_reelle_bati", "nombre_pieces_principales", "days_held"]
-    values = ", ".join(expression for expression, _ in TRAITS.values())
-    described = checkpoint(sales.join(resales, "id_mutation", "left").selectExpr(*shown, f"array({values}) AS traits"))
-
-    names = list(TRAITS)
-    deviations = _with_deviations(described)
-    pattern = " + ".join(f"if({name} IS NULL, 0, {1 << i})" for i, name in enumerate(names))
-    precisions = described.sparkSession.createDataFrame(_precisions(deviations), "pattern int, precision array<double>")
-    pulls = [
-        " + ".join(f"precision[{i * len(names) + j}] * {other}" for j, other in enumerate(names)) for i in range(len(names))
-    ]
-    shares = ", ".join(f"struct({name} * ({pull}) AS share, '{name}' AS trait)" for name, pull in zip(names, pulls, strict=True))
-    weighed = (
-        deviations.withColumn("pattern", F.expr(pattern))
-        .fillna(0, names)
-        .join(F.broadcast(precisions), "pattern")
-        .selectExpr(*shown, f"array({shares}) AS shares")
-    )
-    return weighed.selectExpr(
-        *shown,
-        "round(sqrt(abs(aggregate(shares.share, 0D, (total, share) -> total + share))), 4) AS score",
-        "array_max(shares).trait AS main_reason",
-        f"score > {review_above!r}D AS needs_review",
-    )
+    traits = F.array(*(F.expr(trait.sql) for trait in TRAITS)).alias("traits")
+    deviations = _with_deviations(checkpoint(sales.join(resales, "id_mutation", "left").select(*_SHOWN, traits)))
 
+    shares = _shares_of_squared_distance(deviations, _covariance_of_ordinary(deviations))
+    score = F.round(F.sqrt(F.abs(sum(map(F.col, _NAMES)))), 4)
+    reason = F.greatest(*(F.struct(F.col(name).alias("share"), F.lit(name).alias("trait")) for name in _NAMES))
+    scored = shares.select(*_SHOWN, score.alias("score"), reason["trait"].alias("main_reason"))
+    return scored.withColumn("needs_review", F.col("score") > review_above)
 
-def _with_deviations(described: DataFrame) -> DataFrame:
+
+def _with_deviations(sales: DataFrame) -> DataFrame:
     """Add each trait by name, as its distance from the district's median in robust standard deviations."""
-    values = described.selectExpr("district", "posexplode(traits) AS (trait, value)").where("abs(value) < double('inf')")
-    spread = f"(high - low) / {_NORMAL_INTERQUARTILE_RANGE}D"
-    norms = (
-        exact_quantiles(values, ["district", "trait"], "value", _QUARTILES)
+    values = sales.select("district", F.posexplode("traits").alias("trait", "value"))
+    norm = F.struct("median", ((F.col("high") - F.col("low")) / _NORMAL_INTERQUARTILE_RANGE).alias("spread"))
+    district_norms = (
+        exact_quantiles(values.where(F.abs("value") < float("inf")), ["district", "trait"], "value", _QUARTILES)
         .groupBy("district")
-        .agg(F.expr(f"map_from_entries(collect_list(struct(trait, struct(median, {spread} AS spread)))) AS norm"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("trait", norm))).alias("norms"))
     )
-    deviations = {
-        name: f"((traits[{i}] - norm[{i}].median) / greatest(norm[{i}].spread, {least_spread}D))"
-        for i, (name, (_, least_spread)) in enumerate(TRAITS.items())
-    }
-    capped = {name: F.expr(clipped_sql(sql, -_LARGEST_DEVIATIONS, _LARGEST_DEVIATIONS)) for name, sql in deviations.items()}
-    return evaluate_once(described.join(F.broadcast(norms), "district").withColumns(capped), *TRAITS)
+    deviations = {}
+    for position, trait in enumerate(TRAITS):
+        value, usual = F.col("traits")[position], F.col("norms")[position]
+        deviation = (value - usual["median"]) / F.greatest(usual["spread"], F.lit(trait.least_spread))
+        deviations[trait.name] = clipped(deviation, -_LARGEST_DEVIATIONS, _LARGEST_DEVIATIONS)
+    return derive(sales.join(F.broadcast(district_norms), "district"), **deviations)
 
 
-def _precisions(deviations: DataFrame) -> list[tuple[int, list[float]]]:
-    """For every set of known traits, given as a bit pattern, the inverse of their covariance among ordinary sales."""
+def _covariance_of_ordinary(deviations: DataFrame) -> np.ndarray:
+    """The covariance of each pair of traits, over the sales that have both and stand out in nothing."""
     count = len(TRAITS)
-    ordinary = deviations.where(f"greatest({', '.join(f'abs({name})' for name in TRAITS)}) <= {_ORDINARY_DEVIATIONS}")
-    terms = [*(f"coalesce({name}, 0)" for name in TRAITS), *(f"int({name} IS NOT NULL)" for name in TRAITS)]
-    sums = cross_products(ordinary, terms)[0]
+    ordinary = deviations.where(F.greatest(*map(F.abs, _NAMES)) <= _ORDINARY_DEVIATIONS)
+    sums = cross_products(ordinary, [*map(F.zeroifnull, _NAMES), *map(F.isnotnull, _NAMES)])
+    products, known_together = sums[:count, :count], sums[count:, count:]
     # One imaginary sale with independent traits keeps the estimate defined when there are few real ones.
-    variances, axes = np.linalg.eigh((sums[:count, :count] + np.eye(count)) / (sums[count:, count:] + 1))
-    covariance = axes * np.maximum(variances, _LEAST_VARIANCE) @ axes.T
-
-    precisions = []
-    for pattern in range(2**count):
-        known = np.flatnonzero(pattern >> np.arange(count) & 1)
-        precision = np.zeros((count, count))
-        precision[np.ix_(known, known)] = np.linalg.inv(covariance[np.ix_(known, known)])
-        precisions.append((pattern, precision.ravel().tolist()))
-    return precisions
+    variances, axes = np.linalg.eigh((products + np.eye(count)) / (known_together + 1))
+    return axes * np.maximum(variances, _LEAST_VARIANCE) @ axes.T
+
+
+def _shares_of_squared_distance(deviations: DataFrame, covariance: np.ndarray) -> DataFrame:
+    """Replace each trait by its term in the squared Mahalanobis distance over the traits that the sale has."""
+    inverses = [(pattern, _inverse_over(pattern, covariance).tolist()) for pattern in range(2 ** len(TRAITS))]
+    by_pattern = deviations.sparkSession.createDataFrame(inverses, "pattern int, inverse array<array<double>>")
+    pattern = sum(F.isnotnull(name).cast("int") * 2**position for position, name in enumerate(_NAMES))
+
+    values = list(map(F.col, _NAMES))
+    shares = {}
+    for position, name in enumerate(_NAMES):
+        row = F.col("inverse")[position]
+        shares[name] = values[position] * weighted_sum([row[other] for other in range(len(values))], values)
+    filled = deviations.withColumn("pattern", pattern).fillna(0, _NAMES)
+    return derive(filled.join(F.broadcast(by_pattern), "pattern"), **shares)
+
+
+def _inverse_over(pattern: int, covariance: np.ndarray) -> np.ndarray:
+    """The inverse covariance of the traits whose bits are set in ``pattern``, with zeros for the others."""
+    known = np.flatnonzero(pattern >> np.arange(len(covariance)) & 1)
+    inverse = np.zeros_like(covariance)
+    inverse[np.ix_(known, known)] = np.linalg.inv(covariance[np.ix_(known, known)])
+    return inverse

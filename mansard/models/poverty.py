@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mansard.cleaning.income import clean_income
 from mansard.functions.districts import STATISTICAL_PREFIX
+from mansard.functions.numbers import clipped, weighted_sum
 from mansard.operators.columns import NumberColumns, parse_numbers
 from mansard.operators.filters import filter_prefix
-from mansard.operators.least_squares import clipped_sql, cross_products, solve_ridge
+from mansard.operators.least_squares import cross_products_by_fold, solve_ridge
 from mansard.workspace import checkpoint
 
 # The published first decile, quartiles and ninth decile of income, and the percentage of households taxed.
 _QUANTILES = ("dec_d121", "dec_q121", "dec_q321", "dec_d921")
-_PREDICTORS = NumberColumns(decimal_comma=True, fractional=(*_QUANTILES, "dec_pimp21"))
+_TAXED = "dec_pimp21"
+_PREDICTORS = NumberColumns(decimal_comma=True, fractional=(*_QUANTILES, _TAXED))
 
 _TYPICAL_INCOME = 25_000
 _FOLDS = 16
@@ -29,29 +31,30 @@ def impute_poverty_rate(blocks: DataFrame) -> DataFrame:
     other folds. So its own rate never counts, and the estimates show the error to expect where it is withheld.
     """
     region = parse_numbers(clean_income(blocks, prefix="", carry=_PREDICTORS.names), _PREDICTORS)
-    region = checkpoint(region.withColumn("fold", F.expr(f"int(pmod(xxhash64(code_iris), {_FOLDS}))")))
-    terms = _terms()
-    target = f"sqrt({clipped_sql('taux_pauvrete', 0, 100)})"
-    by_fold = cross_products(region.where("taux_pauvrete IS NOT NULL"), [*terms, target], "fold", _FOLDS)
-    models = [solve_ridge(by_fold.sum(axis=0) - own, _RIDGE_PENALTY) for own in by_fold]
-
-    weights = ("array({})[fold]".format(", ".join(f"{weight!r}D" for weight in column)) for column in zip(*models, strict=True))
-    root = " + ".join(f"{weight} * ({term})" for weight, term in zip(weights, terms, strict=True))
-    estimate = f"round(pow(least(greatest({root}, 0), 10), 2), 3)" if by_fold.any() else "double(NULL)"
-    return filter_prefix(region, "code_iris", STATISTICAL_PREFIX).selectExpr(
-        "code_iris",
-        "taux_pauvrete",
-        f"{estimate} AS estimated_rate",
-        "coalesce(taux_pauvrete, estimated_rate) AS filled_rate",
-        "taux_pauvrete IS NULL AS is_imputed",
+    region = checkpoint(region.withColumn("fold", F.pmod(F.xxhash64("code_iris"), _FOLDS)))
+    rate, terms = F.col("taux_pauvrete"), _terms()
+    target = F.sqrt(clipped(rate, 0, 100))
+    by_fold = cross_products_by_fold(region.where(rate.isNotNull()), [*terms, target], F.col("fold"), _FOLDS)
+
+    other_folds = by_fold.sum(axis=0) - by_fold
+    fitted = [solve_ridge(products, _RIDGE_PENALTY) if products.any() else None for products in other_folds]
+    models = blocks.sparkSession.createDataFrame(list(enumerate(fitted)), "fold long, weights array<double>")
+    root = weighted_sum([F.col("weights")[position] for position in range(len(terms))], terms)
+    return (
+        filter_prefix(region, "code_iris", STATISTICAL_PREFIX)
+        .join(F.broadcast(models), "fold")
+        .withColumn("root", root)
+        .select("code_iris", rate, F.round(clipped(F.col("root"), 0, 10) ** 2, 3).alias("estimated_rate"))
+        .withColumns({"filled_rate": F.coalesce(rate, "estimated_rate"), "is_imputed": rate.isNull()})
     )
 
 
-def _terms() -> list[str]:
+def _terms() -> list[Column]:
     """The regression's terms. A predictor that is missing counts as zero and has a term that says so."""
-    level = f"coalesce({clipped_sql(f'ln(revenu_median / {_TYPICAL_INCOME})', -2, 2)}, 0)"
-    shape = [clipped_sql(f"(ln({name}) - ln(revenu_median))", -3, 3) for name in _QUANTILES]
-    terms = ["1", level, f"pow({level}, 2)"]
-    for predictor in (*shape, clipped_sql("(dec_pimp21 / 100)", 0, 1)):
-        terms += [f"coalesce({predictor}, 0)", f"coalesce({predictor}, 0) * {level}", f"int({predictor} IS NULL)"]
+    level = F.zeroifnull(clipped(F.ln(F.col("revenu_median") / _TYPICAL_INCOME), -2, 2))
+    shape = [clipped(F.ln(name) - F.ln("revenu_median"), -3, 3) for name in _QUANTILES]
+    terms = [F.lit(1), level, level**2]
+    for predictor in (*shape, clipped(F.col(_TAXED) / 100, 0, 1)):
+        known = F.zeroifnull(predictor)
+        terms += [known, known * level, predictor.isNull().cast("int")]
     return terms

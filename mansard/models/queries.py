@@ -5,24 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mansard.datasets import Datasets
-from mansard.models import anomalies, poverty, price_models, segments, valuation
+from mansard.models import anomalies, forecast, hedonic, holding, poverty, price_index, segments, valuation
 from mansard.register.transactions import repeat_sales
 
 
 def repeat_sales_index(spark: SparkSession, folder: str) -> DataFrame:
     """Fit a quarterly city price index from resales of the same dwellings."""
-    return price_models.repeat_sales_index(repeat_sales(Datasets(spark, folder).dwelling_sales()))
+    return price_index.repeat_sales_index(repeat_sales(Datasets(spark, folder).dwelling_sales()))
+
+
+def resale_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate, for each district, what share of buyers still hold their dwelling as time passes."""
+    return holding.resale_survival(Datasets(spark, folder).dwelling_sales())
 
 
 def hedonic_price_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit, for each district, how price depends on dwelling size and on time."""
-    return price_models.hedonic_price_model(Datasets(spark, folder).dwelling_sales())
+    return hedonic.hedonic_price_model(Datasets(spark, folder).dwelling_sales())
 
 
 def forecast_district_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast each district's monthly price for the first half of 2025, beside the later download."""
     data = Datasets(spark, folder)
-    return price_models.forecast_district_prices(data.sales(), data.reissued_sales())
+    return forecast.forecast_district_prices(data.sales(), data.reissued_sales())
 
 
 def value_dwellings(spark: SparkSession, folder: str) -> DataFrame:

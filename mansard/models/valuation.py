@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mansard.cleaning.sales import PRICE_BOUNDS
+from mansard.cleaning.sales import HOUSE, PRICE_BOUNDS
+from mansard.functions.dates import years_between
 from mansard.functions.districts import DISTRICTS
-from mansard.functions.numbers import repeatable_sum
+from mansard.functions.numbers import clipped, repeatable_sum, weighted_sum
+from mansard.models.hedonic import BASE_AREA_M2
 from mansard.operators.joins import join_lookup
-from mansard.operators.least_squares import clipped_sql, cross_products, solve_ridge, weighted_sum_sql
+from mansard.operators.least_squares import cross_products, solve_ridge
 from mansard.workspace import checkpoint, checkpoint_measured
 
-_CELL = ["cell_x", "cell_y"]
 # Cells of about 570 by 430 metres.
+_CELL = ("cell_x", "cell_y")
 _CELL_SQL = ("floor(longitude * 128) AS cell_x", "floor(latitude * 256) AS cell_y")
 
 _RIDGE_PENALTY = 1.0
@@ -32,49 +34,50 @@ def value_dwellings(dwelling_sales: DataFrame) -> DataFrame:
     leaves over is a premium of the building: the mean for the parcel, shrunk towards that of its map cell,
     which is shrunk towards zero. So a sale without a parcel or a position still gets an estimate.
     """
-    sales, seen = checkpoint_measured(
-        dwelling_sales.selectExpr("*", *_CELL_SQL).drop("longitude", "latitude", "lot1_numero"),
-        first_year=F.min("annee"),
-        last_year=F.max("annee"),
-    )
+    placed = dwelling_sales.selectExpr("*", *_CELL_SQL).drop("longitude", "latitude", "lot1_numero")
+    sales, years = checkpoint_measured(placed, first=F.min("annee"), last=F.max("annee"))
     reported = ["id_mutation", "district", "valeur_fonciere"]
-    if seen["first_year"] == seen["last_year"]:
-        return sales.selectExpr(*reported, "double(NULL) AS estimated_value")
+    if years["first"] == years["last"]:
+        return sales.select(*reported, F.lit(None).cast("double").alias("estimated_value"))
 
-    training, to_value = sales.where(f"annee < {seen['last_year']}"), sales.where(f"annee = {seen['last_year']}")
-    terms = _terms(training_ends=f"make_date({seen['last_year']}, 1, 1)")
-    coefficients = solve_ridge(cross_products(training, [*terms, "ln(prix_m2)"])[0], _RIDGE_PENALTY)
-    citywide = weighted_sum_sql(coefficients, terms)
+    is_latest = F.col("annee") == years["last"]
+    training, to_value = sales.where(~is_latest), sales.where(is_latest)
+    terms = _terms(training_ends=F.make_date(F.lit(years["last"]), F.lit(1), F.lit(1)))
+    coefficients = solve_ridge(cross_products(training, [*terms, F.ln("prix_m2")]), _RIDGE_PENALTY)
+    citywide = weighted_sum(coefficients, terms)
 
-    residual = F.expr(clipped_sql("residual", -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL))
-    buildings = checkpoint(
-        training.selectExpr("id_parcelle", *_CELL, f"ln(prix_m2) - ({citywide}) AS residual")
-        .groupBy("id_parcelle", *_CELL)
-        .agg(repeatable_sum(residual).alias("total"), F.count("*").alias("n"))
-    )
-    parcels = buildings.groupBy("id_parcelle").agg(F.sum("total").alias("total"), F.sum("n").alias("n"))
-    # A building's weight in its cell stays below one, so that a vast estate does not speak for its neighbours.
-    evidence, weight = (repeatable_sum(F.col(name) / (F.col("n") + _PRIOR_SALES)) for name in ("total", "n"))
-    cells = buildings.groupBy(*_CELL).agg((evidence / (weight + _PRIOR_PARCELS)).alias("cell_premium"))
-
-    known = join_lookup(join_lookup(to_value, cells, _CELL, "left"), parcels, ["id_parcelle"], "left")
-    premium = f"(total + {_PRIOR_SALES}D * cell_premium) / (n + {_PRIOR_SALES}D)"
-    return (
-        known.fillna(0, ["total", "n", "cell_premium"])
-        .withColumn("estimate", F.expr(f"round(exp({citywide} + {premium}), 2)"))
-        .selectExpr(*reported, f"{clipped_sql('estimate', *PRICE_BOUNDS)} * surface_reelle_bati AS estimated_value")
-    )
+    residuals = training.withColumn("residual", F.ln("prix_m2") - citywide)
+    valued = _with_premium(to_value, residuals).withColumn("per_m2", F.round(F.exp(citywide + F.col("premium")), 2))
+    estimate = clipped(F.col("per_m2"), *PRICE_BOUNDS) * F.col("surface_reelle_bati")
+    return valued.select(*reported, estimate.alias("estimated_value"))
 
 
-def _terms(training_ends: str) -> list[str]:
+def _terms(training_ends: Column) -> list[Column]:
     """The regression's terms. Time has a slope for each of the last two years, and one for the years before."""
-    years = f"datediff(sale_date, {training_ends}) / 365.25D"
+    years = years_between(training_ends, F.col("sale_date"))
     return [
-        "1",
-        *(f"int(district = '{district}')" for district in DISTRICTS),
-        clipped_sql("ln(surface_reelle_bati / 50)", -3, 3),
-        "int(type_local = 'Maison')",
-        f"{clipped_sql(years, -10, -2)} + 2",
-        f"{clipped_sql(years, -2, -1)} + 1",
-        f"{clipped_sql(years, -1, 0)} + {_TREND_CARRIED_FORWARD}D * {clipped_sql(years, 0, 1)}",
+        F.lit(1),
+        *((F.col("district") == district).cast("int") for district in DISTRICTS),
+        clipped(F.ln(F.col("surface_reelle_bati") / BASE_AREA_M2), -3, 3),
+        (F.col("type_local") == HOUSE).cast("int"),
+        clipped(years, -10, -2) + 2,
+        clipped(years, -2, -1) + 1,
+        clipped(years, -1, 0) + clipped(years, 0, 1) * _TREND_CARRIED_FORWARD,
     ]
+
+
+def _with_premium(sales: DataFrame, residuals: DataFrame) -> DataFrame:
+    """Add the ``premium`` of each sale's building, as the earlier sales' residuals show it."""
+    total, n = F.col("total"), F.col("n")
+    bounded = clipped(F.col("residual"), -_LARGEST_RESIDUAL, _LARGEST_RESIDUAL)
+    buildings = checkpoint(
+        residuals.groupBy("id_parcelle", *_CELL).agg(repeatable_sum(bounded).alias("total"), F.count("*").alias("n"))
+    )
+    parcels = buildings.groupBy("id_parcelle").agg(F.sum(total).alias("total"), F.sum(n).alias("n"))
+    # A building's weight in its cell stays below one, so that a vast estate does not speak for its neighbours.
+    evidence, weight = repeatable_sum(total / (n + _PRIOR_SALES)), repeatable_sum(n / (n + _PRIOR_SALES))
+    cells = buildings.groupBy(*_CELL).agg((evidence / (weight + _PRIOR_PARCELS)).alias("cell_premium"))
+
+    known = join_lookup(join_lookup(sales, cells, _CELL, "left"), parcels, ["id_parcelle"], "left")
+    premium = (total + F.col("cell_premium") * _PRIOR_SALES) / (n + _PRIOR_SALES)
+    return known.fillna(0, ["total", "n", "cell_premium"]).withColumn("premium", premium)

@@ -26,36 +26,44 @@ def nearest_cluster(df: DataFrame, features: Sequence[str], k: int) -> Column:
 
     Clusters are numbered by their first feature. ``df`` is read once per pass, so it should be stored.
     """
-    count, sums = F.count("*").alias("n"), [repeatable_sum(F.col(name)).alias(name) for name in features]
-    cell = F.array(*(F.floor(F.asinh(name) * _CELLS_PER_UNIT) for name in features)).alias("cell")
-    influence = F.expr("n + (" + " + ".join(f"{name} * {name}" for name in features) + ") / n")
-    summary = df.groupBy(cell).agg(count, *sums).orderBy(influence.desc(), "cell").limit(_SUMMARY_CELLS)
-    weights, points = _weights_and_means(summary.drop("cell"))
+    weights, points = _grid_summary(df, features)
     if not len(points):
         return F.lit(None).cast("long")
 
     centres = _best_start(points, weights, min(k, len(points)))
     for _ in range(_MOST_PASSES):
-        assignment = _closest(features, centres)
-        _, means = _weights_and_means(df.groupBy(assignment).agg(count, *sums).select("n", *features))
+        cluster = _closest(features, centres)
+        _, means = _weights_and_means(_totals(df, cluster, features), features)
         if _squared_distances(means, centres).min(axis=1).max() < _SETTLED_SHIFT**2:
             break
         centres = means
-    return assignment
+    return cluster
 
 
-def _weights_and_means(totals: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = np.array(totals.collect(), dtype=float).reshape(-1, len(totals.columns))
+def _grid_summary(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The row counts and means of the grid cells that weigh most in the cost: the full and the remote ones."""
+    cell = F.array(*(F.floor(F.asinh(name) * _CELLS_PER_UNIT) for name in features))
+    influence = F.col("n") + sum(F.col(name) ** 2 for name in features) / F.col("n")
+    cells = _totals(df, cell, features).orderBy(influence.desc(), "group").limit(_SUMMARY_CELLS)
+    return _weights_and_means(cells, features)
+
+
+def _totals(df: DataFrame, group: Column, features: Sequence[str]) -> DataFrame:
+    sums = [repeatable_sum(F.col(name)).alias(name) for name in features]
+    return df.groupBy(group.alias("group")).agg(F.count("*").alias("n"), *sums)
+
+
+def _weights_and_means(totals: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    table = np.array(totals.select("n", *features).collect(), dtype=float).reshape(-1, 1 + len(features))
     return table[:, 0], table[:, 1:] / table[:, :1]
 
 
 def _closest(features: Sequence[str], centres: np.ndarray) -> Column:
-    distances = [
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(features, centre, strict=True))
-        for centre in sorted(centres.tolist())
-    ]
-    options = ", ".join(f"struct({distance} AS distance, {number}L AS number)" for number, distance in enumerate(distances, 1))
-    return F.expr(f"array_min(array({options})).number")
+    options = []
+    for number, centre in enumerate(sorted(centres.tolist()), start=1):
+        distance = sum((F.col(name) - value) ** 2 for name, value in zip(features, centre, strict=True))
+        options.append(F.struct(distance.alias("distance"), F.lit(number).alias("number")))
+    return F.array_min(F.array(*options))["number"].cast("long")
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

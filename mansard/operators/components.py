@@ -2,21 +2,21 @@
 
 In each pass every node merges into the neighbour with the least hash, which removes a constant share of the
 nodes however long the chains are (Boegeholz, Brand and Todor, "In-database connected component analysis",
-2020). Once few enough edges are left, one task finishes them, and the merges are then traced back.
+2020). One task finishes the last ``EDGES_PER_TASK`` edges or fewer, and the merges are then traced back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mansard.kernels.union_find import leaders_of_nodes
 from mansard.operators.joins import join_lookup, size_in_bytes
-from mansard.workspace import checkpoint, checkpoint_measured
+from mansard.workspace import checkpoint, checkpoint_measured, scratch_table
 
-EDGES_PER_TASK = 200_000
+EDGES_PER_TASK = 100_000
 
 
 def label_components(nodes: DataFrame, key: str, edges: DataFrame, summary: Sequence[Column]) -> DataFrame:
@@ -30,16 +30,17 @@ def label_components(nodes: DataFrame, key: str, edges: DataFrame, summary: Sequ
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges, each linked ``node`` with a ``leader`` that is common to its component."""
     edges, measured = checkpoint_measured(_simple_edges(edges.toDF("a", "b")))
-    merges = []
-    while measured["rows"] > EDGES_PER_TASK:
-        merge = _merge_into_neighbours(edges, seed=len(merges))
-        merge, stored = checkpoint_measured(merge, size=size_in_bytes(merge))
+    remaining, merges = measured["rows"], []
+    while remaining > EDGES_PER_TASK:
+        merge = scratch_table(_merge_into_neighbours(edges, seed=len(merges)), "merges")
         merges.append(merge)
+        size = merge.select(size_in_bytes(merge)).first()[0]
         for end in ("a", "b"):
-            joined = join_lookup(edges, merge.withColumnRenamed("node", end), [end], lookup_size=stored["size"])
-            edges, measured = checkpoint_measured(_simple_edges(joined.withColumn(end, F.col("leader"))))
+            joined = join_lookup(edges, merge.withColumnRenamed("node", end), [end], lookup_size=size)
+            edges = scratch_table(_simple_edges(joined.withColumn(end, F.col("leader"))), "edges")
+        remaining = edges.count()
 
-    leaders = _finish_in_one_task(edges)
+    leaders = edges.coalesce(1).mapInArrow(leaders_of_nodes, edges.toDF("node", "leader").schema)
     for merge in reversed(merges):
         traced = join_lookup(merge, leaders.toDF("leader", "final"), ["leader"], "left")
         leaders = traced.select("node", F.coalesce("final", "leader").alias("leader"))
@@ -55,26 +56,3 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
-
-
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    """Union-find over at most ``EDGES_PER_TASK`` edges."""
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            kind = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-                lesser, greater = sorted((root(a), root(b)))
-                parent[greater] = lesser
-        if parent:
-            yield pa.record_batch({"node": pa.array(list(parent), kind), "leader": pa.array(map(root, parent), kind)})
-
-    return edges.coalesce(1).mapInArrow(unite, edges.toDF("node", "leader").schema)

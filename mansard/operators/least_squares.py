@@ -2,38 +2,29 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_STEPS_PER_UNIT = 2**10
+from mansard.kernels.products import sum_products
 
 
-def cross_products(df: DataFrame, terms: Sequence[str], fold: str = "0", n_folds: int = 1) -> np.ndarray:
-    """For each fold, the matrix of summed products of the ``terms``, which are non-null SQL expressions.
+def cross_products(df: DataFrame, terms: Sequence[Column]) -> np.ndarray:
+    """The matrix of summed products of the ``terms``, which must be non-null and of the order of one.
 
-    Terms should be of the order of one. They are snapped to multiples of 2^-10, so that their products add up
-    without rounding error and the result does not depend on how the rows are ordered or partitioned.
+    The result does not depend on how the rows are ordered or partitioned.
     """
+    return cross_products_by_fold(df, terms, F.lit(0), 1)[0]
 
-    def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = defaultdict(float)
-        for batch in batches:
-            folds, *columns = (column.to_numpy() for column in batch.columns)
-            values = np.rint(np.column_stack(columns) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
-            for number in np.unique(folds):
-                totals[number] += np.einsum("ri,rj->ij", values[folds == number], values[folds == number])
-        for number, total in totals.items():
-            yield pa.record_batch({"cell": number * total.size + np.arange(total.size), "total": total.ravel()})
-
-    rows = df.selectExpr(f"bigint({fold}) AS fold", *(f"double({term}) AS x{i}" for i, term in enumerate(terms)))
-    cells = rows.mapInArrow(accumulate, "cell long, total double").groupBy("cell").agg(F.sum("total"))
+
+def cross_products_by_fold(df: DataFrame, terms: Sequence[Column], fold: Column, n_folds: int) -> np.ndarray:
+    """:func:`cross_products` for each ``fold``, numbered from 0. Only the cells of the matrices are collected."""
+    values = [term.cast("double").alias(f"term_{position}") for position, term in enumerate(terms)]
+    shares = df.select(fold.cast("long").alias("fold"), *values).mapInArrow(sum_products, "cell long, total double")
     products = np.zeros((n_folds, len(terms), len(terms)))
-    for cell, total in cells.collect():
+    for cell, total in shares.groupBy("cell").agg(F.sum("total")).collect():
         products.flat[cell] = total
     return products
 
@@ -42,13 +33,3 @@ def solve_ridge(products: np.ndarray, penalty: float) -> list[float]:
     """The coefficients that predict the last term from the others; the first, a constant, is not penalised."""
     penalties = np.diag([0.0] + [penalty] * (len(products) - 2))
     return np.linalg.lstsq(products[:-1, :-1] + penalties, products[:-1, -1], rcond=None)[0].tolist()
-
-
-def weighted_sum_sql(coefficients: Sequence[float], terms: Sequence[str]) -> str:
-    """SQL for a linear model's prediction."""
-    return " + ".join(f"{float(weight)!r}D * ({term})" for weight, term in zip(coefficients, terms, strict=True))
-
-
-def clipped_sql(expression: str, low: float, high: float) -> str:
-    """SQL that holds a value within bounds; unlike ``least`` and ``greatest``, it leaves null as null."""
-    return f"if({expression} IS NULL, NULL, least(greatest({expression}, {float(low)!r}D), {float(high)!r}D))"

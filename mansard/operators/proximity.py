@@ -2,7 +2,7 @@
 
 The sites are range-partitioned into stripes of longitude and then into tiles of latitude, so that tiles hold
 equal numbers of sites. A probe visits only the tiles whose bounding box is close enough to matter. The
-visitors of a popular tile are spread over several tasks, and :mod:`tile_search` answers them there.
+visitors of a popular tile are spread over several tasks, each of which searches that tile alone.
 
 Tiles hold about ``4 * sqrt(n)`` of ``n`` sites. The broadcast directory of tiles therefore has about
 ``sqrt(n) / 4`` rows: a quarter of a million for a trillion sites.
@@ -15,13 +15,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mansard.functions.geometry import least_distance_to_box_m
-from mansard.operators import tile_search
+from mansard.functions.keys import group_key
+from mansard.kernels import nearby
 from mansard.operators.columns import union_by_name
 from mansard.workspace import checkpoint, checkpoint_measured
 
@@ -32,9 +32,6 @@ _TILE = ["_group", "_stripe", "_tile"]
 _TILES_GROWTH = 8
 _ROUNDING_SLACK_M = 1e-3
 
-# The tile functions travel with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(tile_search)
-
 
 def nearest_sites(
     probes: DataFrame, sites: DataFrame, k: int, *, keys: Sequence[str] = (), whole_metres: bool = False
@@ -56,7 +53,7 @@ def nearest_sites(
     farthest = F.get("nearest", k - 1)["distance_m"] + (0.5 if whole_metres else 0.0)
 
     def search(visits: DataFrame) -> DataFrame:
-        found = tiling.search(visits, lambda v, s: tile_search.find_nearest(v, s, k, whole_metres), answer)
+        found = tiling.search(visits, lambda v, s: nearby.find_nearest(v, s, k, whole_metres), answer)
         return found.selectExpr(*_PROBE, "nearest", "array(struct(_stripe, _tile)) AS _visited")
 
     unanswered = probes.join(F.broadcast(tiling.stripes), "_group", "left_anti").select("probe")
@@ -80,13 +77,13 @@ def sum_within(probes: DataFrame, sites: DataFrame, radius_m: float, weights: Se
     tiling = _Tiling.of(_grouped(sites, ()).withColumns({"valid_from": F.lit(0), "valid_to": F.lit(0)}))
     visits = tiling.visits_within(probes, F.lit(radius_m)).select("probe", "longitude", "latitude", *_TILE)
     answer = T.StructType([T.StructField(name, T.LongType()) for name in weights])
-    found = tiling.search(visits, lambda v, s: tile_search.sum_within(v, s, radius_m, weights), answer)
+    found = tiling.search(visits, lambda v, s: nearby.sum_within(v, s, radius_m, weights), answer)
     shares = union_by_name([found.select("probe", *weights), probes.select("probe")])
     return shares.groupBy("probe").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in weights))
 
 
 def _grouped(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.withColumn("_group", F.struct(*keys, F.lit(True).alias("_all"))).drop(*keys)
+    return df.withColumn("_group", group_key(keys)).drop(*keys)
 
 
 def _closest_unvisited(visits: DataFrame, count: int) -> DataFrame:

@@ -1,25 +1,26 @@
 """Exact quantiles of groups of any size.
 
-Spark's ``percentile`` holds all of a group's values in one task's memory, and a window sorts them in one
-task. Here a histogram, which is summed on the map side, shows which narrow buckets hold the wanted ranks.
-Only the values in those buckets are shuffled. A bucket that is still too large is split again.
+Spark's ``percentile`` holds all of a group's values in one task's memory, and a window sorts them in one task.
+Here only groups of a checked size are sorted. Larger ones are condensed first: a histogram, which is summed on
+the map side, shows which narrow buckets hold the wanted ranks, and every other bucket becomes one weighted row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mansard.operators.joins import join_lookup, size_in_bytes
+from mansard.functions.keys import group_key
+from mansard.operators.joins import join_lookup
 from mansard.workspace import cached, checkpoint, checkpoint_measured
 
-SORTABLE_ROWS = 1_000_000
+SORTABLE_ROWS = 200_000
 
 # Buckets per unit of ln(1 + |value|) in each pass; the first are 0.4% wide and the last near double precision.
 _RESOLUTIONS = (2**8, 2**20, 2**32, 2**44)
-_BUCKET_KEYS = ("_group", "_bucket")
+_BUCKET = ("_group", "_bucket")
 
 
 def exact_quantiles(
@@ -37,20 +38,19 @@ def exact_quantiles(
     Quantiles are interpolated linearly at position ``p * (n - 1)`` of the sorted values, which must be
     finite. Null is a key like any other. ``sums`` names SQL expressions to add up over the same rows.
     ``regroup`` may rewrite the key columns to put a row in several groups, as subtotals and moving windows
-    do; its copies are neither cached nor shuffled.
+    do; its copies are not cached.
     """
     sums = sums or {}
     addends = [f"{expression} AS {name}" for name, expression in sums.items()]
     with cached(df.selectExpr(*keys, f"double({value}) AS _value", *addends)) as narrow:
-        rows = (regroup(narrow) if regroup else narrow).where("_value IS NOT NULL")
-        rows = rows.selectExpr(f"struct({', '.join([*keys, 'true AS _all'])}) AS _group", "_value", *sums)
-        ranked = _rank_wanted_values(rows, list(probabilities.values()), list(sums))
-        result = ranked.groupBy("_group").agg(
-            F.expr(f"max(_total) AS {count}"),
-            *(F.expr(f"max({name}) AS {name}") for name in sums),
-            *(quantile_of_ranked("_value", "_through", "_total", p).alias(name) for name, p in probabilities.items()),
-        )
-        return checkpoint(result.selectExpr(*(f"_group.{key}" for key in keys), count, *sums, *probabilities))
+        values = (regroup(narrow) if regroup else narrow).where("_value IS NOT NULL")
+        rows = values.select(group_key(keys).alias("_group"), "_value", F.lit(1).alias("_size"), *sums)
+        if not values.groupBy(*keys).count().where(F.col("count") > SORTABLE_ROWS).isEmpty():
+            rows = _condense(rows, probabilities.values(), list(sums))
+
+        quantiles = [quantile_of_ranked("_value", "_through", "_total", p).alias(q) for q, p in probabilities.items()]
+        groups = _ranked(rows).groupBy("_group").agg(F.sum("_size").alias(count), *_totals(sums), *quantiles)
+        return checkpoint(groups.select(*(f"_group.{key}" for key in keys), count, *sums, *probabilities))
 
 
 def exact_median(df: DataFrame, keys: Sequence[str], value: str, name: str, **options) -> DataFrame:
@@ -67,48 +67,40 @@ def quantile_of_ranked(value: str, through: str, total: str, probability: float)
     return F.expr(f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})")
 
 
-def _rank_wanted_values(rows: DataFrame, probabilities: list[float], sums: list[str]) -> DataFrame:
-    """The values around each wanted rank, with their running count ``_through`` and their group's totals."""
-    totals = ["_total", *sums]
+def _condense(rows: DataFrame, probabilities: Collection[float], sums: list[str]) -> DataFrame:
+    """Few weighted rows per group that have the same quantiles and totals as ``rows``.
+
+    A bucket is opened if a wanted rank falls in it and its values differ. While an open bucket is too large to
+    sort, the open ones are split again.
+    """
+    totals = _totals(["_size", *sums])
+    positions = [f"{probability!r}D * (_total - 1)" for probability in probabilities]
+    holds_rank = " OR ".join(f"(_through - _size <= ceil({at}) AND _through > floor({at}))" for at in positions)
+    closed = None
     for resolution in _RESOLUTIONS:
-        rows = rows.withColumn("_bucket", F.expr(f"floor(signum(_value) * log1p(abs(_value)) * {resolution})"))
-        buckets = _buckets_holding_ranks(rows, probabilities, sums)
-        buckets, measured = checkpoint_measured(
-            buckets, size=size_in_bytes(buckets), largest=F.expr("max(if(_least < _greatest, _size, 0))")
-        )
-        members = rows.select(*_BUCKET_KEYS, "_value")
-        if (measured["largest"] or 0) <= SORTABLE_ROWS:
+        rows = rows.withColumn("_bucket", F.floor(F.signum("_value") * F.log1p(F.abs("_value")) * resolution))
+        buckets = rows.groupBy(*_BUCKET).agg(F.min("_value").alias("_value"), F.max("_value").alias("_top"), *totals)
+        if closed is not None:
+            buckets = buckets.unionByName(closed.select(*buckets.columns))
+        buckets = _ranked(buckets).withColumn("_open", F.expr(f"_value < _top AND ({holds_rank})"))
+        buckets, measured = checkpoint_measured(buckets, largest=F.expr("max(if(_open, _size, 0))"))
+
+        closed = buckets.where("NOT _open")
+        members = join_lookup(rows, buckets.where("_open").select(*_BUCKET), _BUCKET)
+        rows = members.groupBy("_group", "_value").agg(*totals)
+        if measured["largest"] <= SORTABLE_ROWS:
             break
-        rows = join_lookup(members, buckets, _BUCKET_KEYS, lookup_size=measured["size"])
-
-    # A bucket that holds copies of one value is known from the histogram, however many copies there are.
-    copies = buckets.where("_least = _greatest").selectExpr("_group", "_below", *totals, "_least AS _value", "_size")
-    mixed = join_lookup(members, buckets.where("_least < _greatest"), _BUCKET_KEYS, lookup_size=measured["size"])
-    values = copies.unionByName(mixed.selectExpr("_group", "_below", *totals, "_value", "1L AS _size"))
-    return values.repartition("_group").selectExpr(
-        "*",
-        """_below + sum(_size) OVER (PARTITION BY _group, _below ORDER BY _value ROWS UNBOUNDED PRECEDING)
-           AS _through""",
-    )
-
-
-def _buckets_holding_ranks(rows: DataFrame, probabilities: list[float], sums: list[str]) -> DataFrame:
-    """The histogram buckets in which a wanted rank falls, each with the number of values ``_below`` it."""
-    extent = map(F.expr, ["count(*) AS _size", "min(_value) AS _least", "max(_value) AS _greatest"])
-    if "_below" in rows.columns:
-        histogram = rows.groupBy(*_BUCKET_KEYS, "_below", "_total", *sums).agg(*extent)
-        placement = [
-            "_below + sum(_size) OVER (PARTITION BY _group, _below ORDER BY _bucket) - _size AS _below",
-            "_total",
-            *sums,
-        ]
-    else:
-        histogram = rows.groupBy(*_BUCKET_KEYS).agg(*extent, *(F.expr(f"sum({name}) AS {name}") for name in sums))
-        placement = [
-            "sum(_size) OVER (PARTITION BY _group ORDER BY _bucket) - _size AS _below",
-            "sum(_size) OVER (PARTITION BY _group) AS _total",
-            *(f"sum({name}) OVER (PARTITION BY _group) AS {name}" for name in sums),
-        ]
-    positions = [f"{probability!r}D * (_total - 1)" for probability in probabilities]
-    holds_rank = " OR ".join(f"(_below <= ceil({at}) AND _below + _size > floor({at}))" for at in positions)
-    return histogram.selectExpr(*_BUCKET_KEYS, "_size", "_least", "_greatest", *placement).where(holds_rank)
+        rows = checkpoint(rows)
+    return rows.unionByName(closed.select(*rows.columns))
+
+
+def _ranked(rows: DataFrame) -> DataFrame:
+    """Add each weighted row's running count ``_through`` and its group's ``_total``."""
+    ascending = Window.partitionBy("_group").orderBy("_value")
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns({"_through": F.sum("_size").over(so_far), "_total": F.sum("_size").over(whole)})
+
+
+def _totals(names: Collection[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]

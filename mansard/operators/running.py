@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mansard.functions.keys import group_key
 from mansard.workspace import checkpoint
 
 
@@ -19,7 +20,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], wei
 
     ``order`` must be unique within a group, so tally equal values first. Null is a key like any other.
     """
-    grouped = df.withColumn("_group", F.struct(*keys, F.lit(True).alias("_all")))
+    grouped = df.withColumn("_group", group_key(keys))
     rows = _in_ordered_slices(grouped, [*keys, *order])
     slice_sums = rows.groupBy("_group", "_slice").agg(*(F.sum(name).alias(name) for name in weights))
     offsets = slice_sums.selectExpr(

@@ -10,20 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mansard.functions.geometry import count_positions, shape_geometry
+from mansard.kernels.douglas_peucker import SHORTCUTS_TYPE, shortcuts_of_paths
 from mansard.operators.containment import points_in_shapes
 from mansard.operators.joins import join_lookup
 from mansard.workspace import checkpoint
 
-_PIXEL_AT_ZOOM_0 = 360 / 256
-_MERCATOR_LIMIT = 85.0
+DEGREES_PER_PIXEL_AT_ZOOM_0 = 360 / 256
 
 _OUTLINE = ("layer", "shape_id")
-_RING = (*_OUTLINE, "polygon_no", "ring_no")
+_POLYGON = (*_OUTLINE, "polygon_no")
+_RING = (*_POLYGON, "ring_no")
 _POSITION = ("layer", "position")
 
 
@@ -32,43 +32,33 @@ def simplify_outlines(outlines: DataFrame, zooms: Sequence[int], pixels: float =
 
     ``outlines`` holds ``layer``, ``shape_id`` and ``shape``. Borders are shared within a layer.
     """
+    tolerance = pixels * DEGREES_PER_PIXEL_AT_ZOOM_0
     vertices = checkpoint(_vertices(outlines))
-    shortcuts = checkpoint(_shortcuts(_arcs(vertices), pixels * _PIXEL_AT_ZOOM_0 / 2 ** min(zooms)))
+    shortcuts = checkpoint(_shortcuts(_arcs(vertices), tolerance / 2 ** min(zooms)))
     errors = (
         shortcuts.join(_obstructed(shortcuts, vertices), "shortcut_id", "left_anti")
         .selectExpr("layer", "explode(slice(path, 2, size(path) - 2)) AS position", "error")
         .groupBy(*_POSITION)
         .agg(F.min("error").alias("error"))
     )
-    rated = join_lookup(vertices, errors, _POSITION, "left").withColumn("part", F.struct("position", "error"))
-    nested = rated.repartition(*_OUTLINE)
-    for keys, order in ((_RING, "vertex_no"), (_RING[:-1], "ring_no"), (_OUTLINE, "polygon_no")):
-        nested = nested.groupBy(*keys).agg(_in_order("part", order).alias("part"))
-
-    kept = f"filter(ring, v -> v.error IS NULL OR v.error > {pixels * _PIXEL_AT_ZOOM_0!r}D / pow(2, zoom)).position"
-    thinned = nested.withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<long>"))).selectExpr(
-        "*", f"transform(part, rings -> transform(rings, ring -> concat({kept}, slice({kept}, 1, 1)))) AS shape"
-    )
-    return thinned.selectExpr(
+    rated = _reassemble(join_lookup(vertices, errors, _POSITION, "left"), F.struct("position", "error"))
+    zoomed = rated.withColumn("zoom", F.explode(F.lit(list(zooms)).cast("array<long>")))
+    whole = _shape_above(F.col("part"), F.lit(-1.0))
+    thinned = zoomed.withColumn("shape", _shape_above(F.col("part"), tolerance / F.pow(2.0, "zoom")))
+    return thinned.select(
         *_OUTLINE,
         "zoom",
-        "bigint(size(flatten(flatten(part))) + size(flatten(part))) AS n_positions_before",
-        "bigint(size(flatten(flatten(shape)))) AS n_positions",
-        """if(size(shape) = 1, to_json(struct('Polygon' AS type, shape[0] AS coordinates)),
-                               to_json(struct('MultiPolygon' AS type, shape AS coordinates))) AS geometry""",
+        count_positions(whole).alias("n_positions_before"),
+        count_positions(F.col("shape")).alias("n_positions"),
+        shape_geometry(F.col("shape")).alias("geometry"),
     )
 
 
-def _in_order(value: str, order: str) -> Column:
-    """Collect the parts of one outline, which was a single value to begin with."""
-    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
-
-
 def _vertices(outlines: DataFrame) -> DataFrame:
     """One row per position of each ring, without immediate repeats, with the two positions ``beside`` it."""
     rings = (
         outlines.selectExpr(*_OUTLINE, "posexplode(shape) AS (polygon_no, rings)")
-        .selectExpr(*_RING[:-1], "posexplode(rings) AS (ring_no, closed)")
+        .selectExpr(*_POLYGON, "posexplode(rings) AS (ring_no, closed)")
         .selectExpr(
             *_RING,
             "filter(closed, (position, i) -> position != get(closed, i + 1)) AS moving",
@@ -83,6 +73,7 @@ def _vertices(outlines: DataFrame) -> DataFrame:
 def _arcs(vertices: DataFrame) -> DataFrame:
     """Each different arc once. A ring without a junction is one arc, from and to its least position."""
     junctions = vertices.groupBy(*_POSITION).agg(F.expr("min(beside) != max(beside) AS is_junction"))
+    least_position = "array(int(array_position(ring, array_min(ring))))"
     rings = (
         join_lookup(vertices, junctions.where("is_junction"), _POSITION, "left")
         .groupBy(*_RING)
@@ -90,7 +81,7 @@ def _arcs(vertices: DataFrame) -> DataFrame:
             _in_order("position", "vertex_no").alias("ring"),
             F.expr("sort_array(collect_list(if(is_junction, vertex_no + 1, NULL))) AS junctions"),
         )
-        .selectExpr("*", "if(size(junctions) > 0, junctions, array(int(array_position(ring, array_min(ring))))) AS cuts")
+        .withColumn("cuts", F.expr(f"if(size(junctions) > 0, junctions, {least_position})"))
     )
     last = "coalesce(get(cuts, i + 1), cuts[0] + size(ring))"
     arcs = f"transform(cuts, (first, i) -> transform(sequence(first, {last}), n -> ring[(n - 1) % size(ring)]))"
@@ -100,42 +91,46 @@ def _arcs(vertices: DataFrame) -> DataFrame:
 
 def _shortcuts(arcs: DataFrame, largest_error: float) -> DataFrame:
     """The proposed shortcuts that keep every ring open, each with the ``path`` it replaces and its ``error``."""
-
-    @F.pandas_udf("array<struct<first: int, last: int, depth: int, error: double>>")
-    def douglas_peucker(paths: pd.Series) -> pd.Series:
-        def nested_shortcuts(path: np.ndarray) -> list[dict]:
-            longitude, latitude = np.array([position[:2] for position in path]).T
-            northing = np.degrees(np.arcsinh(np.tan(np.radians(latitude.clip(-_MERCATOR_LIMIT, _MERCATOR_LIMIT)))))
-            points = longitude + 1j * northing
-            found, spans = [], [(0, len(points) - 1, 0)]
-            while spans:
-                first, last, depth = spans.pop()
-                if last - first > 1:
-                    chord, offsets = points[last] - points[first], points[first + 1 : last] - points[first]
-                    errors = np.abs(offsets - chord * (offsets / chord).real.clip(0, 1) if chord else offsets)
-                    farthest = first + 1 + int(errors.argmax())
-                    found.append({"first": first, "last": last, "depth": depth, "error": errors.max()})
-                    spans += [(first, farthest, depth + 1), (farthest, last, depth + 1)]
-            return found
-
-        return paths.map(nested_shortcuts)
-
-    # Two arcs with the same ends must not both become a straight line, and a loop needs two more corners.
-    least_depth = """CASE WHEN arc[0] = element_at(arc, -1) THEN 2
-                          WHEN count(*) OVER (PARTITION BY layer, arc[0], element_at(arc, -1)) > 1 THEN 1
-                          ELSE 0 END"""
+    start, end = F.element_at("arc", 1), F.element_at("arc", -1)
+    has_twin = F.count("*").over(Window.partitionBy("layer", start, end)) > 1
+    # A loop needs two more corners, and two arcs with the same ends must not both become a straight line.
+    least_depth = F.when(start == end, 2).when(has_twin, 1).otherwise(0)
     return (
-        arcs.withColumn("least_depth", F.expr(least_depth))
-        .select("*", F.inline(douglas_peucker("arc")))
-        .where(f"depth >= least_depth AND error <= {largest_error!r}D")
-        .selectExpr(
-            "layer", "slice(arc, first + 1, last - first + 1) AS path", "error", "monotonically_increasing_id() AS shortcut_id"
-        )
+        arcs.withColumn("least_depth", least_depth)
+        .select("*", F.inline(F.pandas_udf(shortcuts_of_paths, SHORTCUTS_TYPE)("arc")))
+        .where((F.col("depth") >= F.col("least_depth")) & (F.col("error") <= largest_error))
+        .selectExpr("layer", "slice(arc, first + 1, last - first + 1) AS path", "error")
+        .withColumn("shortcut_id", F.monotonically_increasing_id())
     )
 
 
 def _obstructed(shortcuts: DataFrame, vertices: DataFrame) -> DataFrame:
     """The shortcuts that have another position of their layer between themselves and their path."""
-    swept = shortcuts.selectExpr("shortcut_id", "layer AS swept_layer", "array(array(array_append(path, path[0]))) AS shape")
+    swept = shortcuts.selectExpr(
+        "shortcut_id", "layer AS swept_layer", "array(array(array_append(path, path[0]))) AS shape"
+    )
     positions = vertices.selectExpr("layer", "position[0] AS longitude", "position[1] AS latitude").distinct()
     return points_in_shapes(positions, swept).where("layer = swept_layer AND NOT is_corner").select("shortcut_id")
+
+
+def _reassemble(vertices: DataFrame, value: Column) -> DataFrame:
+    """One row per outline, whose ``part`` nests each vertex's ``value`` in its ring and polygon."""
+    nested = vertices.withColumn("part", value).repartition(*_OUTLINE)
+    for keys, order in ((_RING, "vertex_no"), (_POLYGON, "ring_no"), (_OUTLINE, "polygon_no")):
+        nested = nested.groupBy(*keys).agg(_in_order("part", order).alias("part"))
+    return nested
+
+
+def _shape_above(polygons: Column, tolerance: Column) -> Column:
+    """The shape made of those vertices whose removal is refused or would show more than ``tolerance``."""
+
+    def closed_ring(vertices: Column) -> Column:
+        kept = F.filter(vertices, lambda vertex: vertex["error"].isNull() | (vertex["error"] > tolerance))["position"]
+        return F.concat(kept, F.slice(kept, 1, 1))
+
+    return F.transform(polygons, lambda rings: F.transform(rings, closed_ring))
+
+
+def _in_order(value: str, order: str) -> Column:
+    """Collect the parts of one outline, which was a single value to begin with."""
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from mansard.cleaning.boundaries import BOUNDARY_PROPERTIES, clean_boundaries
 from mansard.cleaning.income import clean_income, from_published_header
 from mansard.cleaning.population import POPULATION_ORDER, clean_population
 from mansard.cleaning.rents import RENT_ORDER, clean_rents
-from mansard.cleaning.sales import SALES_FIELDS, clean_sales
+from mansard.cleaning.sales import SALES_FIELDS, clean_sales, no_sales
 from mansard.cleaning.social_housing import PROGRAMME_ORDER, clean_social_housing
 from mansard.functions.dates import EXTRACT_NAME
 from mansard.functions.geojson import build_feature
@@ -24,15 +25,15 @@ from mansard.sources.csv_files import scan_csv, scan_csv_semicolon, scan_dataset
 from mansard.sources.documents import read_documents, write_documents
 from mansard.sources.geojson import collect_features, explode_features, parse_documents
 from mansard.sources.yearly import read_years
-from mansard.workspace import checkpoint, checkpoint_measured
+from mansard.workspace import cached, checkpoint, checkpoint_measured
 
 EXTRACT_PATTERN = "dvf_paris_*.csv.gz"
 
 
-def clean_sales_extracts(spark: SparkSession, folder: str, dst: str) -> Report | None:
+def clean_sales_extracts(spark: SparkSession, folder: str, dst: str) -> Report:
     """Clean every yearly gzip extract in a folder, each read under its own header.
 
-    A matching name without a year is refused. With nothing to read, nothing is written and there is no report.
+    A matching name without a year is refused. With nothing to read, ``dst`` is left alone and the report is empty.
     """
     matching = filesystem.list_folder(spark, folder, EXTRACT_PATTERN)
     extracts = [entry.path for entry in matching if re.fullmatch(EXTRACT_NAME, entry.name)]
@@ -40,7 +41,7 @@ def clean_sales_extracts(spark: SparkSession, folder: str, dst: str) -> Report |
     refused = log_refusals("sales", spark.createDataFrame(yearless, ["file_name", "problem"])) if yearless else None
     if not extracts:
         log.warning("sales: no yearly extract in %s", folder)
-        return None
+        return Report("sales", no_sales(spark), 0, refused=refused)
     lines = scan_datasets(spark, extracts, columns=SALES_FIELDS)
     return store_csv("sales", clean_sales(in_yearly_files(lines)), dst, refused)
 
@@ -52,20 +53,18 @@ def clean_landed_sales(spark: SparkSession, src: str, dst: str) -> Report:
 
 def clean_rent_files(spark: SparkSession, src: str, dst: str) -> Report:
     """Clean the raw rents and store them by year, zone and neighbourhood."""
-    rents = clean_rents(scan_csv(spark, src, verbatim=True))
-    return store_csv("rents", sort_rows(rents, RENT_ORDER), dst)
+    return _store_sorted("rents", clean_rents(scan_csv(spark, src, verbatim=True)), RENT_ORDER, dst)
 
 
 def clean_social_housing_files(spark: SparkSession, src: str, dst: str) -> Report:
     """Clean the raw programmes and store them by year and district code."""
     programmes = clean_social_housing(scan_csv(spark, src, verbatim=True))
-    return store_csv("social_housing", sort_rows(programmes, PROGRAMME_ORDER), dst)
+    return _store_sorted("social_housing", programmes, PROGRAMME_ORDER, dst)
 
 
 def clean_population_files(spark: SparkSession, src: str, dst: str) -> Report:
     """Clean the raw population and store it by year and district code."""
-    population = clean_population(scan_csv(spark, src, verbatim=True))
-    return store_csv("population", sort_rows(population, POPULATION_ORDER), dst)
+    return _store_sorted("population", clean_population(scan_csv(spark, src, verbatim=True)), POPULATION_ORDER, dst)
 
 
 def clean_income_files(spark: SparkSession, src: str, dst: str) -> Report:
@@ -92,3 +91,22 @@ def clean_boundary_documents(documents: DataFrame, dst: str) -> Report:
     accepted = parsed.where("problem IS NULL").select("file_name")
     write_documents(collect_features(union_by_name([features, accepted]), ["file_name"], ["feature_no"]), dst)
     return Report("boundaries", boundaries, counts["rows"], refused=refused).logged()
+
+
+def clean_dataset(spark: SparkSession, dataset: str, src: str, dst: str) -> Report:
+    """Clean one dataset by name. ``src`` is its folder in the raw layer, or for income the published file."""
+    jobs = {
+        "sales": clean_landed_sales,
+        "rents": clean_rent_files,
+        "social_housing": clean_social_housing_files,
+        "population": clean_population_files,
+        "income": clean_income_files,
+        "boundaries": clean_boundary_files,
+    }
+    return jobs[dataset](spark, src, dst)
+
+
+def _store_sorted(dataset: str, table: DataFrame, order: Sequence[str], dst: str) -> Report:
+    # A sort reads its input twice, first to sample the ranges; the cache spares it a second parse of the CSV.
+    with cached(table):
+        return store_csv(dataset, sort_rows(table, order), dst)

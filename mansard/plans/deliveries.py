@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mansard.cleaning.deliveries import screen_sales_extracts, screen_social_housing_exports
-from mansard.cleaning.sales import SALES_FIELDS, clean_sales
+from mansard.cleaning.sales import SALES_FIELDS, clean_sales, no_sales
 from mansard.cleaning.social_housing import PROGRAMME_FIELDS
 from mansard.operators.columns import union_by_name
 from mansard.plans.reports import Report, log_refusals, store_csv
@@ -42,11 +42,11 @@ def clean_sales_deliveries(files: DataFrame, dst: str, refusals: str) -> Report:
     """
     extracts = screen_sales_extracts(files)
     refused, delivered = _review("sales", extracts, refusals, SALES_FIELDS)
-    no_sales = clean_sales(align_records(extracts, SALES_FIELDS, carry=["annee"])).limit(0)
+    every_column = no_sales(files.sparkSession)
     if delivered is None:
-        return Report("sales", no_sales, 0, refused=refused)
+        return Report("sales", every_column, 0, refused=refused)
     sales = clean_sales(align_records(extracts, delivered, carry=["annee"]))
-    return store_csv("sales", union_by_name([no_sales, sales]), dst, refused)
+    return store_csv("sales", union_by_name([every_column, sales]), dst, refused)
 
 
 def _review(

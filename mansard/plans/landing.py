@@ -52,7 +52,11 @@ def land_sales(spark: SparkSession, template: str, years: Iterable[int], dst: st
 def reland_sales_years(spark: SparkSession, download: str, dst: str) -> Report:
     """Land every yearly extract in the folder of a later download over the raw sales; other years stay."""
     names = (re.fullmatch(EXTRACT_NAME, entry.name) for entry in filesystem.list_folder(spark, download))
-    return land_sales(spark, f"{download}/{EXTRACT_TEMPLATE}", [int(name[1]) for name in names if name], dst)
+    years = [int(name[1]) for name in names if name]
+    if not years:
+        log.warning("sales: no yearly extract in %s", download)
+        return Report("sales", read_years(spark, dst), 0)
+    return land_sales(spark, f"{download}/{EXTRACT_TEMPLATE}", years, dst)
 
 
 def land_rents(spark: SparkSession, src: str, dst: str, infer: bool = False) -> Report:
@@ -79,7 +83,8 @@ def land_boundary_documents(documents: DataFrame, dst: str) -> Report:
     """Store each document that is valid JSON under its name, whatever it holds, and refuse the others."""
     checked = documents.withColumn("valid", is_json(F.col("file_text")))
     checked, counts = checkpoint_measured(checked, valid=F.count_if("valid"))
-    refused = log_refusals("boundaries", checked.where("NOT valid").selectExpr("file_name", "'invalid_json' AS problem"))
+    invalid = checked.where("NOT valid").select("file_name", F.lit("invalid_json").alias("problem"))
+    refused = log_refusals("boundaries", invalid)
     write_documents(checked.where("valid").withColumn("file_text", unescaped_json(F.col("file_text"))), dst)
     stored = read_documents(documents.sparkSession, dst)
     return Report("boundaries", stored, counts["valid"], refused=refused).logged()

@@ -2,53 +2,47 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from mansard.cleaning.boundaries import BOUNDARY_PROPERTIES
-from mansard.plans import cleaning
+from mansard.plans.cleaning import clean_dataset
+from mansard.plans.concurrency import side_by_side
 from mansard.plans.landing import land_dataset
 from mansard.sources.csv_files import scan_csv_semicolon
 from mansard.sources.geojson import explode_features, parse_documents, scan_geojson
 
 DATASETS = ("sales", "rents", "social_housing", "population", "income", "boundaries")
 
-_TABLE_JOBS = {
-    "sales": cleaning.clean_landed_sales,
-    "rents": cleaning.clean_rent_files,
-    "social_housing": cleaning.clean_social_housing_files,
-    "population": cleaning.clean_population_files,
-}
+
+class LayerShapes(NamedTuple):
+    """What the raw and the clean layer hold of one dataset. Boundary features count as rows."""
+
+    dataset: str
+    raw_rows: int
+    clean_rows: int
+    clean_columns: int
 
 
 def rebuild_all_layers(spark: SparkSession, source: str, raw: str, clean: str) -> DataFrame:
-    """Land and clean every dataset, and return what each layer then holds, counted from the stored files.
-
-    The datasets do not depend on each other, so the small ones run beside the sales instead of after them.
-    """
-    with ThreadPoolExecutor(len(DATASETS)) as pool:
-        running = [
-            pool.submit(inheritable_thread_target(spark)(rebuild_dataset), spark, dataset, source, raw, clean)
-            for dataset in DATASETS
-        ]
-    shapes = [(dataset, *job.result()) for dataset, job in zip(DATASETS, running, strict=True)]
-    return spark.createDataFrame(shapes, "dataset string, raw_rows long, clean_rows long, clean_columns long")
-
-
-def rebuild_dataset(spark: SparkSession, dataset: str, source: str, raw: str, clean: str) -> tuple[int, int, int]:
-    """Land and clean one dataset; return its raw rows, clean rows and clean columns. Features count as rows."""
-    src, dst = f"{raw}/{dataset}", f"{clean}/{dataset}"
-    if dataset == "boundaries":
-        landed = explode_features(parse_documents(land_dataset(spark, dataset, source, raw).table))
-        cleaning.clean_boundary_files(spark, src, dst)
-        return landed.count(), scan_geojson(spark, dst).count(), len([*BOUNDARY_PROPERTIES, "geometry"])
+    """Land and clean every dataset, and return one row of :class:`LayerShapes` for each."""
+    shapes = side_by_side(spark, lambda dataset: rebuild_dataset(spark, dataset, source, raw, clean), DATASETS)
+    return spark.createDataFrame(shapes)
 
+
+def rebuild_dataset(spark: SparkSession, dataset: str, source: str, raw: str, clean: str) -> LayerShapes:
+    """Land and clean one dataset, then count the stored files. Income is cleaned straight from its source."""
     if dataset == "income":
-        published = f"{source}/income.csv"
-        landed, cleaned = scan_csv_semicolon(spark, published), cleaning.clean_income_files(spark, published, dst)
+        src = f"{source}/income.csv"
+        landed = scan_csv_semicolon(spark, src)
     else:
+        src = f"{raw}/{dataset}"
         landed = land_dataset(spark, dataset, source, raw).table
-        cleaned = _TABLE_JOBS[dataset](spark, src, dst)
-    return landed.count(), cleaned.table.count(), cleaned.n_columns
+    dst = f"{clean}/{dataset}"
+    cleaned = clean_dataset(spark, dataset, src, dst)
+
+    if dataset == "boundaries":
+        raw_features, clean_features = explode_features(parse_documents(landed)), scan_geojson(spark, dst)
+        return LayerShapes(dataset, raw_features.count(), clean_features.count(), len(BOUNDARY_PROPERTIES) + 1)
+    return LayerShapes(dataset, landed.count(), cleaned.table.count(), cleaned.n_columns)

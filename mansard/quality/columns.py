@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from mansard.cleaning.rents import RENT_NUMBERS
 from mansard.cleaning.sales import SALES_NUMBERS
 from mansard.cleaning.social_housing import PROGRAMME_NUMBERS
 from mansard.functions.numbers import comma_number
-from mansard.functions.text import unless_missing_sql
+from mansard.functions.text import MISSING_WORDS, unless_missing_sql
 from mansard.operators.columns import NumberColumns, derive, quoted, union_by_name
 
 NUMBERS_BY_TABLE = {
@@ -24,24 +24,30 @@ NUMBERS_BY_TABLE = {
     "block_incomes": INCOME_NUMBERS,
 }
 
+# Most cells are a few digits, which every rule reads, so they need not be parsed.
+_ALWAYS_READABLE = r"\A[0-9]{1,15}\z"
+
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Missing values, exact distinct values, greatest length and numeric range of every text column.
 
     Equal values are tallied on the map side first, so each is shuffled and parsed once however often it occurs.
     """
-    cells = [_cells(name, table, table.columns).withColumn("n", F.lit(1)) for name, table in tables.items()]
+    tallies = [_tallies(name, table) for name, table in tables.items()]
     placeholders = [_placeholders(name, table) for name, table in tables.items()]
-    tallies = union_by_name([*cells, *placeholders]).groupBy("table_name", "column_name", "value")
-    values = derive(tallies.agg(F.sum("n").alias("n")), number=comma_number(F.col("value")))
-    return values.groupBy("table_name", "column_name").agg(
-        F.sum("n").alias("n_rows"),
-        F.expr("sum(if(value IS NULL, n, 0)) AS n_missing"),
-        F.count("value").alias("n_distinct"),
-        F.expr("bigint(max(length(value))) AS max_length"),
-        F.expr("sum(if(number IS NULL, 0, n)) AS n_numbers"),
-        F.min("number").alias("min_number"),
-        F.max("number").alias("max_number"),
+    values = union_by_name([*tallies, *placeholders]).withColumn("value", F.expr(unless_missing_sql("value")))
+    return (
+        derive(values, number=comma_number(F.col("value")))
+        .groupBy("table_name", "column_name")
+        .agg(
+            F.sum("n").alias("n_rows"),
+            F.expr("sum(if(value IS NULL, n, 0)) AS n_missing"),
+            F.count("value").alias("n_distinct"),
+            F.expr("bigint(max(length(value))) AS max_length"),
+            F.expr("sum(if(number IS NULL, 0, n)) AS n_numbers"),
+            F.min("number").alias("min_number"),
+            F.max("number").alias("max_number"),
+        )
     )
 
 
@@ -54,10 +60,12 @@ def unparsed_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _cells(name: str, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell of the columns, with missing values as null."""
-    cells = table.unpivot([], list(map(quoted, columns)), "column_name", "value")
-    return cells.select(F.lit(name).alias("table_name"), "column_name", F.expr(f"{unless_missing_sql('value')} AS value"))
+def _tallies(name: str, table: DataFrame) -> DataFrame:
+    """How often each value occurs in each column. Cells are grouped by position, which is cheaper to hash."""
+    cells = table.select(F.posexplode(F.array(*map(quoted, table.columns))).alias("position", "value"))
+    counted = cells.groupBy("position", "value").agg(F.count("*").alias("n"))
+    column_name = F.get(F.lit(table.columns), "position")
+    return counted.select(F.lit(name).alias("table_name"), column_name.alias("column_name"), "value", "n")
 
 
 def _placeholders(name: str, table: DataFrame) -> DataFrame:
@@ -67,7 +75,9 @@ def _placeholders(name: str, table: DataFrame) -> DataFrame:
 
 
 def _lost_values(name: str, table: DataFrame, numbers: NumberColumns) -> DataFrame:
+    """The cells of the numeric columns that are not missing, and yet are no number by their column's rule."""
     value = F.col("value")
     is_whole = F.col("column_name").isin(list(numbers.whole))
     is_lost = F.when(is_whole, numbers.parse(value, "long").isNull()).otherwise(numbers.parse(value).isNull())
-    return _cells(name, table, numbers.names).where(value.isNotNull() & is_lost)
+    cells = table.unpivot([], numbers.names, "column_name", "value").withColumn("table_name", F.lit(name))
+    return cells.where(~value.rlike(_ALWAYS_READABLE) & ~value.isin(*MISSING_WORDS) & is_lost)

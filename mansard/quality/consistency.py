@@ -71,7 +71,8 @@ def district_code_crosswalk(postal: Mapping[str, DataFrame], statistical: Mappin
     )
     is_postal = F.col("dataset").isin(list(postal))
     district = F.when(is_postal, district_of_postal_code(code)).otherwise(district_of_statistical_code(code))
-    tallies = checkpoint(codes.groupBy("dataset", code).agg(F.count("*").alias("n_rows")).withColumn("district", district))
+    tallies = codes.groupBy("dataset", code).agg(F.count("*").alias("n_rows"))
+    tallies = checkpoint(tallies.withColumn("district", district))
     coverage = tallies.groupBy("district").agg(F.expr("bigint(size(collect_set(dataset))) AS n_datasets"))
     return tallies.join(F.broadcast(coverage), "district", "left").select(
         "dataset", code, "district", "n_rows", "n_datasets"

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mansard.functions.numbers import to_number
 from mansard.functions.text import unless_missing_sql
+from mansard.operators.columns import derive
 from mansard.operators.joins import join_lookup
 from mansard.sources.csv_text import parse_files
 from mansard.workspace import checkpoint
@@ -68,3 +69,22 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         "n_values",
         "n_records - n_values AS n_missing",
     )
+
+
+def resent_deliveries(files: DataFrame) -> DataFrame:
+    """The sound files that hold the same records as an ``original``, the first of them by path.
+
+    The union of the deliveries counts such records again. The order of records and columns, quoting, line ends
+    and a byte-order mark make no difference. Each file is reduced to a digest where it is read.
+    """
+
+    def canonical(fields: Column) -> Column:
+        named = F.zip_with("header", fields, lambda name, value: F.array(name, F.coalesce(value, F.lit(""))))
+        return F.to_json(F.sort_array(named))
+
+    content = F.sha2(F.array_join(F.sort_array(F.transform("records", canonical)), ""), 256)
+    filled = derive(parse_files(files), n_records=F.array_size("records").cast("long")).where("n_records > 0")
+    digests = checkpoint(filled.select("file_path", "n_records", content.alias("content")))
+    originals = digests.groupBy("content").agg(F.min("file_path").alias("original"), F.count("*").alias("n_copies"))
+    copies = join_lookup(digests, originals.where("n_copies > 1"), ["content"]).where("file_path != original")
+    return copies.select("file_path", "original", "n_records", "n_copies")

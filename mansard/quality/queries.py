@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mansard.datasets import Datasets
 from mansard.plans.publishing import quarantine_rejected_lines
-from mansard.quality import columns, consistency, files, sales
+from mansard.quality import columns, consistency, files, repairs, sales
 from mansard.sources.tables import RECORD_TABLES, read_table
 from mansard.workspace import scratch_folder
 
@@ -26,6 +26,11 @@ def infer_column_types(spark: SparkSession, folder: str) -> DataFrame:
     return files.infer_column_types(read_table(spark, folder, "csv_files"))
 
 
+def resent_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the delivered files that only repeat the records of another."""
+    return files.resent_deliveries(read_table(spark, folder, "csv_files"))
+
+
 def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every raw column: missing and distinct values, length and numeric range."""
     return columns.profile_columns({name: read_table(spark, folder, name) for name in RECORD_TABLES})
@@ -43,6 +48,11 @@ def sales_rejection_report(spark: SparkSession, folder: str, store: str | None =
     return sales.sales_rejection_report(lines)
 
 
+def recover_rejected_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Win back the sales that the cleaning rejects only for their case, padding, units or separators."""
+    return repairs.recover_rejected_sales(Datasets(spark, folder).lines())
+
+
 def repeated_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Find the transactions with exact copies of a line."""
     return sales.repeated_sale_lines(Datasets(spark, folder).lines())

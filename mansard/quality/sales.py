@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mansard.cleaning.sales import with_outcome
 from mansard.functions.dates import to_day
+from mansard.functions.keys import row_digest
 from mansard.operators.columns import null_missing_words
 from mansard.operators.running import running_totals
 from mansard.operators.scoping import in_postal_districts, in_yearly_files
@@ -20,11 +21,12 @@ def sales_rejection_report(lines: DataFrame) -> DataFrame:
 
 def repeated_sale_lines(lines: DataFrame) -> DataFrame:
     """The transactions of each file that hold exact copies of a line, which the cleaning keeps."""
-    copies = null_missing_words(lines).groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    transactions = copies.groupBy("source_file", "id_mutation").agg(
-        F.sum("copies").alias("n_lines"),
+    transaction = ("source_file", "id_mutation")
+    copies = null_missing_words(lines).groupBy(*transaction, *row_digest(lines.columns)).count()
+    transactions = copies.groupBy(*transaction).agg(
+        F.sum("count").alias("n_lines"),
         F.count("*").alias("n_distinct_lines"),
-        F.max("copies").alias("max_copies"),
+        F.max("count").alias("max_copies"),
     )
     return transactions.where("max_copies > 1")
 

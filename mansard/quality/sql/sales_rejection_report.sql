@@ -1,14 +1,3 @@
 SELECT annee, outcome, count(*) AS n_lines, count(*) / sum(count(*)) OVER (PARTITION BY annee) AS line_share
-FROM (
-    SELECT annee,
-           CASE WHEN annee IS NULL THEN 'no_year'
-                WHEN nature_mutation IS DISTINCT FROM 'Vente' THEN 'not_sale'
-                WHEN type_local IS NULL OR type_local NOT IN ('Appartement', 'Maison') THEN 'not_dwelling'
-                WHEN valeur_fonciere IS NULL THEN 'no_price'
-                WHEN surface_reelle_bati IS NULL THEN 'no_area'
-                WHEN valeur_fonciere <= 0 OR surface_reelle_bati <= 0 THEN 'not_positive'
-                WHEN prix_m2 < 1000 THEN 'too_low'
-                WHEN prix_m2 > 50000 THEN 'too_high'
-                ELSE 'kept' END AS outcome
-    FROM @typed_lines(mutation_lines))
+FROM (SELECT @file_year(source_file) AS annee, @line_outcome AS outcome FROM mutation_lines)
 GROUP BY annee, outcome

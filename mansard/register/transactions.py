@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mansard.cleaning.sales import DWELLING_TYPES, clean_sales
 from mansard.functions.dates import to_day
+from mansard.functions.keys import row_digest
 from mansard.functions.numbers import comma_number, unit_price
 from mansard.operators.columns import null_missing_words
 from mansard.operators.filters import drop_missing, filter_in
@@ -38,16 +39,17 @@ def consolidate_mutations(lines: DataFrame) -> DataFrame:
     Copies of a line count once. The area is null unless every dwelling has one. All steps are partial
     aggregates, so a transaction of any size is folded before it reaches one task.
     """
-    different = _identified_lines(lines).select(*REGISTER_COLUMNS).distinct()
     is_dwelling = F.col("type_local").isin(*DWELLING_TYPES)
-    typed = different.select(
+    typed = _identified_lines(lines).select(
         "id_mutation",
         "id_parcelle",
         to_day(F.col("date_mutation")).alias("day"),
         comma_number(F.col("valeur_fonciere")).alias("price"),
         F.when(is_dwelling, F.coalesce(comma_number(F.col("surface_reelle_bati")), F.lit(0.0))).alias("area"),
+        *row_digest(REGISTER_COLUMNS),
     )
-    transactions = typed.groupBy("id_mutation").agg(
+    different = typed.distinct()
+    transactions = different.groupBy("id_mutation").agg(
         F.min("day").alias("sale_date"),
         F.max("price").alias("valeur_fonciere"),
         F.count("*").alias("n_lines"),
@@ -105,7 +107,11 @@ def sales_release_diff(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     both = replaced.selectExpr(*REGISTER_COLUMNS, "1 AS old", "0 AS new").union(
         new_lines.selectExpr(*REGISTER_COLUMNS, "0 AS old", "1 AS new")
     )
-    copies = null_missing_words(both).groupBy(*REGISTER_COLUMNS).agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    copies = (
+        null_missing_words(both)
+        .groupBy("source_file", "id_mutation", *row_digest(REGISTER_COLUMNS))
+        .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
+    )
     transactions = copies.groupBy("source_file", "id_mutation").agg(
         F.sum("old").alias("n_old"),
         F.sum("new").alias("n_new"),

@@ -33,6 +33,7 @@ WRITE_OPTIONS = {
 }
 
 _IRREGULAR = "_irregular_record"
+_LONG_RECORD = "The record starting '%s' in %s has more fields than the header"
 _HEADER_READERS = 16
 
 
@@ -137,7 +138,7 @@ def _scan(spark: SparkSession, paths: Sequence[str], header: Sequence[str], sep:
     ).csv([filesystem.literal_path(path) for path in paths], schema=text_schema([*names, _IRREGULAR]))
 
     file, irregular = F.col("_metadata.file_path"), F.col(_IRREGULAR)
-    complaint = F.format_string("The record starting '%s' in %s has more fields than the header", quoted(names[0]), file)
+    complaint = F.format_string(_LONG_RECORD, quoted(names[0]), file)
     too_long = more_fields_than(irregular, len(names), sep)
     return records.where(F.when(too_long, F.raise_error(complaint)).otherwise(True)).select(
         *map(quoted, names), file.alias("_file")

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.dates import base_name
 from mansard.sources import filesystem
 
-# What a stored name cannot hold: path syntax, the escape character, and a first character that hides a file.
-_UNSAFE_IN_NAME = re.compile(r"[/:%]|\A[_.]")
-_PARTITION = "document"
+_STORED_NAME = r"/file_name=([^/]+)/[^/]+\z"
 
 
 def decoded_path(c: Column) -> Column:
@@ -28,30 +23,26 @@ def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> Data
     reported like any other bad file.
     """
     files = spark.read.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    texts = files.select(decoded_path(F.col("_metadata.file_path")).alias("file_path"), F.col("value").alias("file_text"))
+    texts = files.select(decoded_path(F.col("_metadata.file_path")), "value").toDF("file_path", "file_text")
     empty = [(file, "") for file in filesystem.empty_files(spark, path, pattern)]
     return texts.union(spark.createDataFrame(empty, texts.schema)) if empty else texts
 
 
 def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """The matching files at or below a path as ``file_name`` and ``file_text``."""
-    files = read_whole_files(spark, path, pattern)
-    return files.select(decoded_path(base_name(F.col("file_path"))).alias("file_name"), "file_text")
+    """The matching files at or below a path as ``file_name`` and ``file_text``.
+
+    A file that :func:`write_documents` stored gets the name of its document back.
+    """
+    file = F.col("file_path")
+    stored_name = decoded_path(F.nullif(F.regexp_extract(file, _STORED_NAME, 1), F.lit("")))
+    name = F.coalesce(stored_name, base_name(file))
+    return read_whole_files(spark, path, pattern).select(name.alias("file_name"), "file_text")
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
-    """Overwrite a folder with one UTF-8 file per row, named by its unique ``file_name``.
+    """Overwrite a folder with one UTF-8 file per row, in a subfolder ``file_name=<its unique name>``.
 
-    Tasks write each text as a partition of its own. The parts are then given their names, which moves no
-    data, and the partition folders that this write made are removed.
+    Tasks write the files and Spark commits them together, so a retried task leaves no partial document.
     """
-    spark = documents.sparkSession
-    writer = documents.selectExpr(f"file_name AS {_PARTITION}", "file_text").write.partitionBy(_PARTITION)
+    writer = documents.select("file_name", "file_text").write.partitionBy("file_name")
     writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
-    for partition in filesystem.list_folder(spark, folder, f"{_PARTITION}=*"):
-        name = unquote(partition.name.removeprefix(f"{_PARTITION}="))
-        safe_name = _UNSAFE_IN_NAME.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", name)
-        store, part = filesystem.resolve(spark, filesystem.first_data_file(spark, partition.path))
-        if not store.rename(part, filesystem.resolve(spark, f"{folder}/{safe_name}")[1]):
-            raise OSError(f"Could not store {name} in {folder}")
-        store.delete(part.getParent(), False)

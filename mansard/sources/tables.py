@@ -40,3 +40,8 @@ def text_schema(names: Iterable[str]) -> T.StructType:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table, which may be a single Parquet file or a folder of them."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def write_table(df: DataFrame, folder: str, name: str) -> None:
+    """Overwrite one raw table."""
+    df.write.parquet(f"{folder}/{name}.parquet", mode="overwrite")

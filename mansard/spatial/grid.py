@@ -19,7 +19,9 @@ _IDS_PER_COLUMN = 360 * CELLS_PER_DEGREE_NORTH
 
 def price_grid(sales: DataFrame) -> DataFrame:
     """The count, mean and exact median price of the sales in each cell that has any."""
-    cells = exact_median(_in_cells(sales), _CELL, "prix_m2", "median_prix_m2", count="n_sales", sums={"total": "prix_m2"})
+    cells = exact_median(
+        _in_cells(sales), _CELL, "prix_m2", "median_prix_m2", count="n_sales", sums={"total": "prix_m2"}
+    )
     return cells.selectExpr(*_CELL, "n_sales", "total / n_sales AS mean_prix_m2", "median_prix_m2")
 
 

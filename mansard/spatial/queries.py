@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mansard.datasets import Datasets
-from mansard.spatial import areas, grid, surroundings
+from mansard.spatial import areas, grid, positions, surroundings
 
 
 def locate_sales_in_districts(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,6 +14,12 @@ def locate_sales_in_districts(spark: SparkSession, folder: str) -> DataFrame:
     return areas.locate_sales_in_districts(data.dwelling_sales(), areas.district_shapes(data.boundaries()))
 
 
+def repair_sale_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill in missing positions of sales and correct stray ones, from the other sales on their parcel."""
+    data = Datasets(spark, folder)
+    return positions.repair_sale_positions(data.dwelling_sales(), data.lines())
+
+
 def sale_reference_rent(spark: SparkSession, folder: str) -> DataFrame:
     """Find each sold dwelling's rent neighbourhood, reference rent and gross yield."""
     data = Datasets(spark, folder)

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mansard.cleaning.sales import clean_sales
 from mansard.functions.dates import year_from_filename
+from mansard.functions.keys import DIGEST, row_digest
 from mansard.operators.columns import null_missing_words
 from mansard.operators.quantiles import exact_median
 from mansard.operators.scoping import dated, in_postal_districts, in_yearly_files
@@ -82,30 +83,30 @@ def stream_parcel_latest(lines: DataFrame, table: str, progress: str, interval:
         return _start(_upserting(parcels, KeyedTable(lines.sparkSession, table, PARCEL_KEY)), progress, interval)
 
 
-def stream_distinct_lines(lines: DataFrame, archive: str, progress: str, interval: str | None = None) -> StreamingQuery:
-    """Append each line to the archive the first time it is seen, although downloads keep resending it.
+def stream_distinct_lines(lines: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
+    """Append each line to an archive ``table`` the first time it is seen, although downloads keep resending it.
 
-    The archive is its own memory. A state store would have to hold a second copy of it for ever, and would
-    send all copies of a line to one task. A batch is compared only with the years that it holds, and a replayed
+    The archive is its own memory: a state store would grow for ever beside it, and would send all copies of a
+    line to one task. A batch is compared only with the stored digests of the years that it holds, and a replayed
     batch adds just the lines that are still absent.
     """
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        unseen = null_missing_words(batch).distinct()
-        if filesystem.exists(batch.sparkSession, archive):
+        spark = batch.sparkSession
+        unseen = null_missing_words(batch).select("*", *row_digest(REGISTER_COLUMNS)).dropDuplicates(DIGEST)
+        if filesystem.exists(spark, table):
             same_files = F.col("annee").isin(file_years(batch)) | F.isnull("annee")
-            seen = read_archive(batch.sparkSession, archive).where(same_files).alias("seen").hint("merge")
-            is_copy = F.expr(" AND ".join(f"new.{name} <=> seen.{name}" for name in REGISTER_COLUMNS))
-            unseen = unseen.alias("new").join(seen, is_copy, "left_anti")
-        by_year = unseen.withColumn("annee", year_from_filename(F.col("source_file")))
-        by_year.write.parquet(archive, mode="append", partitionBy="annee")
+            seen = _archive_files(spark, table).where(same_files).select(*DIGEST)
+            unseen = unseen.join(seen.hint("merge"), list(DIGEST), "left_anti")
+        by_year = unseen.select(*REGISTER_COLUMNS, *DIGEST, year_from_filename(F.col("source_file")).alias("annee"))
+        by_year.write.parquet(table, mode="append", partitionBy="annee")
 
     return _start(lines.writeStream.foreachBatch(append_unseen), progress, interval)
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The archived lines, with the ``annee`` that they are stored by; it is null for files without a year."""
-    return spark.read.schema(text_schema(REGISTER_COLUMNS).add("annee", "long")).parquet(archive)
+    """Every different line that :func:`stream_distinct_lines` has seen."""
+    return _archive_files(spark, archive).select(*REGISTER_COLUMNS)
 
 
 def store_price_baseline(sales: DataFrame, baseline: str) -> None:
@@ -135,6 +136,14 @@ def price_alerts(sales: DataFrame, baseline: DataFrame, factor: float = 2.0) ->
     )
 
 
+def _archive_files(spark: SparkSession, archive: str) -> DataFrame:
+    """The archived lines with their digest and the ``annee`` they are stored by, which may be null."""
+    schema = text_schema(REGISTER_COLUMNS)
+    for name in (*DIGEST, "annee"):
+        schema.add(name, "long")
+    return spark.read.schema(schema).parquet(archive)
+
+
 def _upserting(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write each batch's changed rows as the table version with the batch's number."""
     return aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)

@@ -51,6 +51,17 @@ def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, d
     return stored, observation.get
 
 
+def scratch_table(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet in a scratch folder and read it back, for loops that join a table to itself.
+
+    A checkpoint keeps the optimiser's size estimate, which such a loop would raise to a power in every pass
+    until planning stalls. A written table has its true size.
+    """
+    path = f"{scratch_folder(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the passes made inside the block. Lost blocks are rebuilt from their lineage."""
@@ -59,3 +70,11 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Hash the rows over all shuffle partitions, ahead of a step whose work is far greater than its input.
+
+    Adaptive execution sizes partitions by their bytes, and would leave such a step to a few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cols)
