@@ -200,5 +200,5 @@ def _only_dwellings(lines: DataFrame) -> DataFrame:
 
 def _amounts(spark: SparkSession, folder: str) -> DataFrame:
     amounts = ("valeur_fonciere", "surface_reelle_bati")
-    lines = Datasets(spark, folder).lines().select("id_mutation", *amounts)
+    lines = columns.null_missing_words(Datasets(spark, folder).lines().select("id_mutation", *amounts))
     return columns.evaluate_once(columns.parse_numbers(lines, SALES_NUMBERS), *amounts)

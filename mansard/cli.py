@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from itertools import groupby
 
@@ -122,7 +122,14 @@ def _stream(options: Namespace) -> None:
 
 
 def _session(options: Namespace) -> SparkSession:
-    return build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
+    return build_session(options.master, dict(options.conf))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
 
 
 def _show(table: DataFrame) -> None:
@@ -132,7 +139,7 @@ def _show(table: DataFrame) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="mansard", description=__doc__)
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", type=_setting, default=[], help="a Spark setting, as KEY=VALUE")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, handler: Callable[[Namespace], int | None], *locations: str) -> ArgumentParser:

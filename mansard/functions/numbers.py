@@ -41,6 +41,11 @@ def comma_number(c: Column, kind: NumberKind = "double") -> Column:
     return to_number(decimal_comma_to_point(c), kind)
 
 
+def is_integer_text(c: Column) -> Column:
+    """Whether the text is written as an integer, short enough to be sure to fit a ``bigint``."""
+    return c.rlike(r"\A\s*[+-]?[0-9]{1,18}\s*\z")
+
+
 def unit_price(c: Column, area: Column) -> Column:
     """Price per unit of area, unrounded; null for an area of zero."""
     return F.try_divide(c, area)

@@ -32,12 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, measured = checkpoint_measured(_simple_edges(edges.toDF("a", "b")))
     remaining, merges = measured["rows"], []
     while remaining > EDGES_PER_TASK:
-        merge = scratch_table(_merge_into_neighbours(edges, seed=len(merges)), "merges")
-        merges.append(merge)
-        size = merge.select(size_in_bytes(merge)).first()[0]
-        for end in ("a", "b"):
-            joined = join_lookup(edges, merge.withColumnRenamed("node", end), [end], lookup_size=size)
-            edges = scratch_table(_simple_edges(joined.withColumn(end, F.col("leader"))), "edges")
+        merges.append(scratch_table(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
+        edges = _contract(edges, merges[-1])
         remaining = edges.count()
 
     leaders = edges.coalesce(1).mapInArrow(leaders_of_nodes, edges.toDF("node", "leader").schema)
@@ -56,3 +52,15 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+
+
+def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    """The edges between the merged nodes. Ends may be compared or swapped only once both have their new label."""
+    size = merge.select(size_in_bytes(merge)).first()[0]
+
+    def relabelled(edges: DataFrame, end: str) -> DataFrame:
+        joined = join_lookup(edges, merge.withColumnRenamed("node", end), [end], lookup_size=size)
+        return joined.withColumn(end, F.col("leader")).select("a", "b")
+
+    half_done = checkpoint(relabelled(edges, "a"))
+    return scratch_table(_simple_edges(relabelled(half_done, "b")), "edges")

@@ -26,6 +26,7 @@ from mansard.operators.columns import union_by_name
 from mansard.workspace import checkpoint, checkpoint_measured
 
 MIN_TILE_ROWS = 16_000
+TILE_ROWS_PER_ROOT = 4
 
 _PROBE = ("probe", "_group", "longitude", "latitude", "time")
 _TILE = ["_group", "_stripe", "_tile"]
@@ -104,7 +105,7 @@ class _Tiling:
     @classmethod
     def of(cls, sites: DataFrame) -> _Tiling:
         sites, measured = checkpoint_measured(sites.withColumns({"_stripe": F.lit(0), "_tile": F.lit(0)}))
-        tile_rows = max(MIN_TILE_ROWS, 4 * math.isqrt(measured["rows"]))
+        tile_rows = max(MIN_TILE_ROWS, TILE_ROWS_PER_ROOT * math.isqrt(measured["rows"]))
         n_tiles = math.ceil(measured["rows"] / tile_rows)
         if n_tiles > 1:
             sites = checkpoint(

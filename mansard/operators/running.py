@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mansard.functions.keys import group_key
-from mansard.workspace import checkpoint
+from mansard.workspace import checkpoint, shuffle_partitions
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[str], weights: Sequence[str]) -> DataFrame:
@@ -63,4 +63,5 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], prev
 
 def _in_ordered_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the range partitions as ``_slice``. The checkpoint fixes the sampled cuts for all readers."""
-    return checkpoint(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    slices = df.repartitionByRange(shuffle_partitions(df.sparkSession), *order)
+    return checkpoint(slices.withColumn("_slice", F.spark_partition_id()))

@@ -5,15 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mansard.functions.numbers import to_number
+from mansard.functions.numbers import is_integer_text, to_number
 from mansard.functions.text import unless_missing_sql
 from mansard.operators.columns import derive
 from mansard.operators.joins import join_lookup
 from mansard.sources.csv_text import parse_files
 from mansard.workspace import checkpoint
 
-_FITS_LONG = r"\A\s*[+-]?[0-9]{1,18}\s*\z"
-
 
 def file_shapes(files: DataFrame) -> DataFrame:
     """Each file's number of records, columns and short records, or else the ``problem`` that breaks it."""
@@ -55,7 +53,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     counts = cells.groupBy("file_path", "position", "column_name").agg(
         F.count("fields").alias("n_records"),
         F.count("value").alias("n_values"),
-        F.count_if(F.col("value").rlike(_FITS_LONG)).alias("n_longs"),
+        F.count_if(is_integer_text(F.col("value"))).alias("n_longs"),
         F.count(to_number(F.col("value"))).alias("n_numbers"),
     )
     return counts.selectExpr(

@@ -8,15 +8,16 @@ from __future__ import annotations
 
 import csv
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from itertools import chain
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mansard.functions.numbers import is_integer_text, to_number
 from mansard.operators.columns import null_missing_words, quoted, select_existing, union_by_name
 from mansard.sources import filesystem
 from mansard.sources.csv_text import more_fields_than
@@ -32,21 +33,37 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 _IRREGULAR = "_irregular_record"
 _LONG_RECORD = "The record starting '%s' in %s has more fields than the header"
 _HEADER_READERS = 16
 
 
-def read_header(spark: SparkSession, path: str, sep: str = ",") -> tuple[str, ...]:
-    """The first record of a dataset, without a byte-order mark. Only its first bytes are fetched."""
+class Header(NamedTuple):
+    """The first record of a dataset, and whether it ends in CRLF rather than LF."""
+
+    names: tuple[str, ...]
+    crlf: bool
+
+
+def read_header(spark: SparkSession, path: str, sep: str = ",") -> Header:
+    """The header of a dataset, without a byte-order mark. Only its first bytes are fetched."""
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder at {path}")
     file = filesystem.first_data_file(spark, path)
+    consumed: list[str] = []
+
+    def remembered(lines: Iterator[str]) -> Iterator[str]:
+        for line in lines:
+            consumed.append(line if consumed else line.removeprefix(_BYTE_ORDER_MARK))
+            yield consumed[-1]
+
     if file is not None:
         with closing(filesystem.read_lines(spark, file)) as lines:
-            for record in csv.reader(chain([next(lines).removeprefix("\ufeff")], lines), delimiter=sep):
+            for record in csv.reader(remembered(lines), delimiter=sep):
                 if record:
-                    return tuple(record)
+                    return Header(tuple(record), consumed[-1].endswith("\r\n"))
     raise ValueError(f"{path} has no header")
 
 
@@ -75,11 +92,15 @@ def scan_csv_gzip(spark: SparkSession, path: str, *, verbatim: bool = False) ->
 
 
 def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a dataset with types inferred from all its values, at the cost of a second pass.
+    """Read a dataset and make a column ``bigint`` or ``double`` if all its values are, at the cost of a second pass.
 
-    Codes lose their leading zeros this way, which is why the jobs land text by default.
+    Spark's own inference would take 'NA' for text and '1d' for a number. Codes lose their leading zeros either
+    way, which is why the jobs land text by default.
     """
-    return null_missing_words(spark.read.csv(path, sep=sep, inferSchema=True, **READ_OPTIONS))
+    texts = scan_csv(spark, path, sep)
+    values = [F.col(quoted(name)) for name in texts.columns]
+    kinds = texts.select(*map(_narrowest_type, values)).first()
+    return texts.select(*(value.cast(kind) for value, kind in zip(values, kinds, strict=True)))
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -101,12 +122,12 @@ def scan_datasets(
     for path, header in zip(paths, headers, strict=True):
         paths_by_header[header].append(path)
 
-    store, first = filesystem.resolve(spark, paths[0])
-    steps = F.split(F.regexp_replace(decoded_path(F.col("_file")), r"\A[^/]*(//[^/]*)?", ""), "/")
-    source_file = F.get(steps, store.makeQualified(first).depth())
     scans = [_scan(spark, group, header, sep, multiline=True) for header, group in paths_by_header.items()]
     if columns is not None:
         scans = [select_existing(scan, [*columns, "_file"]) for scan in scans]
+    # A row's file is the dataset itself or a part below it, so the name is found by its depth.
+    steps = F.split(F.regexp_replace(decoded_path(F.col("_file")), _SCHEME_AND_HOST, ""), "/")
+    source_file = F.get(steps, filesystem.depth(spark, paths[0]))
     return union_by_name(scans).withColumn("source_file", source_file).drop("_file")
 
 
@@ -126,23 +147,25 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     (df.coalesce(1) if single_file else df).write.csv(path, mode="overwrite", **WRITE_OPTIONS)
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], header: Sequence[str], sep: str, multiline: bool) -> DataFrame:
+def _scan(spark: SparkSession, paths: Sequence[str], header: Header, sep: str, multiline: bool) -> DataFrame:
     """Read files that have this header, with each row's ``_file``. Tasks refuse a part with another header."""
-    names = _distinct_names(header)
-    records = spark.read.options(
-        **{**READ_OPTIONS, "multiLine": multiline},
+    names = _distinct_names(header.names)
+    reader = spark.read.options(**READ_OPTIONS).options(
         sep=sep,
-        enforceSchema=names != list(header),
+        multiLine=multiline,
+        enforceSchema=names != list(header.names),
         columnNameOfCorruptRecord=_IRREGULAR,
         columnPruning=False,
-    ).csv([filesystem.literal_path(path) for path in paths], schema=text_schema([*names, _IRREGULAR]))
+    )
+    if header.crlf and multiline:
+        # Left to detect the line ends, Spark would also turn a CRLF inside quotes into LF.
+        reader = reader.option("lineSep", "\r\n")
+    records = reader.csv([filesystem.literal_path(path) for path in paths], schema=text_schema([*names, _IRREGULAR]))
 
-    file, irregular = F.col("_metadata.file_path"), F.col(_IRREGULAR)
+    file = F.col("_metadata.file_path")
     complaint = F.format_string(_LONG_RECORD, quoted(names[0]), file)
-    too_long = more_fields_than(irregular, len(names), sep)
-    return records.where(F.when(too_long, F.raise_error(complaint)).otherwise(True)).select(
-        *map(quoted, names), file.alias("_file")
-    )
+    is_sound = F.when(more_fields_than(F.col(_IRREGULAR), len(names), sep), F.raise_error(complaint)).otherwise(True)
+    return records.where(is_sound).select(*map(quoted, names), file.alias("_file"))
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:
@@ -152,3 +175,13 @@ def _distinct_names(header: Sequence[str]) -> list[str]:
         taken = not name or name.lower() in (earlier.lower() for earlier in names)
         names.append(f"{name}_{position}" if taken else name)
     return names
+
+
+def _narrowest_type(texts: Column) -> Column:
+    filled = F.count(texts)
+    return (
+        F.when(filled == 0, "string")
+        .when(F.count_if(is_integer_text(texts)) == filled, "bigint")
+        .when(F.count(to_number(texts)) == filled, "double")
+        .otherwise("string")
+    )

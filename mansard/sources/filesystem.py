@@ -33,6 +33,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return store.exists(path)
 
 
+def depth(spark: SparkSession, location: str) -> int:
+    """The number of names in the absolute path of a location."""
+    store, path = resolve(spark, location)
+    return store.makeQualified(path).depth()
+
+
 def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
     """The visible entries whose name matches a shell pattern, by name. An absent folder has none."""
     paths = (status.getPath().toString() for status in _statuses(spark, folder))

@@ -15,7 +15,7 @@ from mansard.functions.geojson import (
     feature_texts,
     is_json,
 )
-from mansard.operators.columns import derive
+from mansard.operators.columns import derive, union_by_name
 from mansard.sources.documents import read_documents
 
 FEATURES_PER_DOCUMENT = 50_000
@@ -66,14 +66,18 @@ def sink_geojson(
 ) -> None:
     """Overwrite a folder with FeatureCollections, one per file, in a subfolder for each ``shard_by`` group.
 
+    Without groups the subfolder is ``layer=all``, and a table without rows gives one empty collection.
+
     ``geometry`` is GeoJSON text, and the remaining columns become properties. Shards are runs of at most
     ``max_features`` rows of an input partition, so neither a large group nor copies of one row can outgrow a
     document. The local sort makes a retried task cut the same runs.
     """
     properties = [name for name in df.columns if name != "geometry" and name not in shard_by]
     features = df.select(*shard_by, build_feature(F.col("geometry"), properties).alias("feature"))
-    sharded = features.sortWithinPartitions(*shard_by, "feature").withColumn(
-        "_shard", F.expr(f"monotonically_increasing_id() DIV {max_features}")
-    )
+    shard = F.expr(f"monotonically_increasing_id() DIV {max_features}")
+    sharded = features.sortWithinPartitions(*shard_by, "feature").withColumn("_shard", shard)
+    if not shard_by:
+        first_shard = df.sparkSession.range(1, numPartitions=1).toDF("_shard")
+        sharded, shard_by = union_by_name([sharded, first_shard]).withColumn("layer", F.lit("all")), ["layer"]
     writer = collect_features(sharded, [*shard_by, "_shard"]).drop("_shard").write.partitionBy(*shard_by)
     writer.mode("overwrite").options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(path)
