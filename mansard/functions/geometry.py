@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mansard.functions.geojson import STRICT_JSON, geometry_type, is_json
-from mansard.functions.numbers import clipped
 
 EARTH_RADIUS_M = 6_371_000.0
 
@@ -98,8 +97,9 @@ def _total(values: Column) -> Column:
 
 
 def distance_m(longitude: Column, latitude: Column, other_longitude: Column, other_latitude: Column) -> Column:
-    """The great-circle distance between two positions."""
-    return _arc_m(other_longitude - longitude, other_latitude - latitude, latitude, other_latitude)
+    """The great-circle distance between two positions; null if a coordinate is."""
+    east, north = other_longitude - longitude, other_latitude - latitude
+    return F.when((east + north).isNotNull(), _arc_m(east, north, latitude, other_latitude))
 
 
 def least_distance_to_box_m(longitude: Column, latitude: Column, box: Column) -> Column:
@@ -114,7 +114,7 @@ def least_distance_to_box_m(longitude: Column, latitude: Column, box: Column) ->
 def _arc_m(degrees_east: Column, degrees_north: Column, latitude: Column, other_latitude: Column) -> Column:
     narrowing = F.cos(F.radians(latitude)) * F.cos(F.radians(other_latitude))
     squared = _haversine(degrees_north) + narrowing * _haversine(degrees_east)
-    return F.asin(F.sqrt(clipped(squared, 0, 1))) * (2 * EARTH_RADIUS_M)
+    return F.asin(F.sqrt(F.least(squared, F.lit(1.0)))) * (2 * EARTH_RADIUS_M)
 
 
 def _haversine(degrees: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mansard.operators.columns import quoted
@@ -54,3 +54,8 @@ def filter_open_range(df: DataFrame, col: str, lo: float, hi: float) -> DataFram
 def filter_has_geometry(df: DataFrame) -> DataFrame:
     """Drop features whose geometry is null or absent; an empty object is kept."""
     return df.where("geometry IS NOT NULL")
+
+
+def require_rows(df: DataFrame, condition: Column, complaint: Column) -> DataFrame:
+    """Fail the job with ``complaint`` at a row that does not meet the condition, whichever columns are used."""
+    return df.where(F.when(condition, True).otherwise(F.raise_error(complaint)))

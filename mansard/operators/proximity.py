@@ -23,7 +23,7 @@ from mansard.functions.geometry import least_distance_to_box_m
 from mansard.functions.keys import group_key
 from mansard.kernels import nearby
 from mansard.operators.columns import union_by_name
-from mansard.workspace import checkpoint, checkpoint_measured
+from mansard.workspace import checkpoint, checkpoint_measured, spread
 
 MIN_TILE_ROWS = 16_000
 TILE_ROWS_PER_ROOT = 4
@@ -150,7 +150,8 @@ class _Tiling:
         hosts = self.sites.join(shares, _TILE).selectExpr(
             *(f"{name} AS {name}" for name in self.sites.columns), "explode(sequence(0, _shares - 1)) AS _share"
         )
-        together = visitors.groupBy(*_TILE, "_share").cogroup(hosts.groupBy(*_TILE, "_share"))
+        task = [*_TILE, "_share"]
+        together = spread(visitors, *task).groupBy(*task).cogroup(spread(hosts, *task).groupBy(*task))
         return together.applyInArrow(answer_tile, T.StructType([*visitors.schema, *answer]))
 
 

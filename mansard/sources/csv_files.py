@@ -19,12 +19,23 @@ from pyspark.sql import types as T
 
 from mansard.functions.numbers import is_integer_text, to_number
 from mansard.operators.columns import null_missing_words, quoted, select_existing, union_by_name
-from mansard.sources import filesystem
+from mansard.operators.filters import require_rows
+from mansard.sources import csv_splits, filesystem
 from mansard.sources.csv_text import more_fields_than
 from mansard.sources.documents import decoded_path
 from mansard.sources.tables import text_schema
 
-READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "unescapedQuoteHandling": "RAISE_ERROR"}
+SPLIT_ABOVE_BYTES = 256 * 2**20
+RECORDS_PER_PART = 1_000_000
+
+READ_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    # The default is the NUL character, which the parser would then drop from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": True,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -41,10 +52,11 @@ _HEADER_READERS = 16
 
 
 class Header(NamedTuple):
-    """The first record of a dataset, and whether it ends in CRLF rather than LF."""
+    """The first record of a dataset, how it ends, and the number of lines up to that end."""
 
     names: tuple[str, ...]
-    crlf: bool
+    line_end: str
+    n_lines: int
 
 
 def read_header(spark: SparkSession, path: str, sep: str = ",") -> Header:
@@ -63,19 +75,28 @@ def read_header(spark: SparkSession, path: str, sep: str = ",") -> Header:
         with closing(filesystem.read_lines(spark, file)) as lines:
             for record in csv.reader(remembered(lines), delimiter=sep):
                 if record:
-                    return Header(tuple(record), consumed[-1].endswith("\r\n"))
+                    return Header(tuple(record), "\r\n" if consumed[-1].endswith("\r\n") else "\n", len(consumed))
     raise ValueError(f"{path} has no header")
 
 
 def scan_csv(
-    spark: SparkSession, path: str, sep: str = ",", *, verbatim: bool = False, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    sep: str = ",",
+    *,
+    verbatim: bool = False,
+    split_above: int | None = SPLIT_ABOVE_BYTES,
 ) -> DataFrame:
     """Read a dataset with every column as text. Short records are padded; a surplus field is an error.
 
-    Words such as 'NA' become null unless ``verbatim`` is set. A file that may hold quoted line breaks is read
-    by one task; turn ``multiline`` off for large plain files that hold none, so that they are split.
+    Words such as 'NA' become null unless ``verbatim`` is set. Each part or compressed file is read by one task.
+    A plain file of more than ``split_above`` bytes is shared among many, even if it holds quoted line breaks.
     """
-    table = _scan(spark, [path], read_header(spark, path, sep), sep, multiline).drop("_file")
+    header = read_header(spark, path, sep)
+    if split_above is not None and filesystem.plain_file_bytes(spark, path) > split_above:
+        table = _scan_in_splits(spark, path, header, sep)
+    else:
+        table = _scan(spark, [path], header, sep, multiline=True).drop("_file")
     return table if verbatim else null_missing_words(table)
 
 
@@ -142,9 +163,11 @@ def scan_file_set(spark: SparkSession, folder: str, pattern: str, sep: str = ","
 def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Overwrite a folder with UTF-8 comma CSV parts, each with a header and its values unchanged.
 
+    Parts are of bounded size, so the next job reads them in parallel even if one task wrote them all.
     ``single_file`` makes one task write a single part, for a small table that a person will open.
     """
-    (df.coalesce(1) if single_file else df).write.csv(path, mode="overwrite", **WRITE_OPTIONS)
+    writer = df.coalesce(1).write if single_file else df.write.option("maxRecordsPerFile", RECORDS_PER_PART)
+    writer.csv(path, mode="overwrite", **WRITE_OPTIONS)
 
 
 def _scan(spark: SparkSession, paths: Sequence[str], header: Header, sep: str, multiline: bool) -> DataFrame:
@@ -157,15 +180,27 @@ def _scan(spark: SparkSession, paths: Sequence[str], header: Header, sep: str, m
         columnNameOfCorruptRecord=_IRREGULAR,
         columnPruning=False,
     )
-    if header.crlf and multiline:
-        # Left to detect the line ends, Spark would also turn a CRLF inside quotes into LF.
-        reader = reader.option("lineSep", "\r\n")
+    if header.line_end == "\r\n" or not multiline:
+        # Left to detect the line ends, Spark would also alter or split at a carriage return inside quotes.
+        reader = reader.option("lineSep", header.line_end)
     records = reader.csv([filesystem.literal_path(path) for path in paths], schema=text_schema([*names, _IRREGULAR]))
 
     file = F.col("_metadata.file_path")
-    complaint = F.format_string(_LONG_RECORD, quoted(names[0]), file)
-    is_sound = F.when(more_fields_than(F.col(_IRREGULAR), len(names), sep), F.raise_error(complaint)).otherwise(True)
-    return records.where(is_sound).select(*map(quoted, names), file.alias("_file"))
+    too_long = more_fields_than(F.col(_IRREGULAR), len(names), sep).eqNullSafe(True)
+    sound = require_rows(records, ~too_long, F.format_string(_LONG_RECORD, quoted(names[0]), file))
+    return sound.select(*map(quoted, names), file.alias("_file"))
+
+
+def _scan_in_splits(spark: SparkSession, path: str, header: Header, sep: str) -> DataFrame:
+    """Read one plain file with many tasks. Its lines are shuffled only if some record spans several."""
+    lines = csv_splits.read_split_lines(spark, path)
+    splits, flips = csv_splits.count_flips(lines)
+    if flips == 0:
+        return _scan(spark, [path], header, sep, multiline=False).drop("_file")
+    if flips % 2:
+        raise ValueError(f"{path} has an unclosed or stray quote; for the latter, read it with split_above=None")
+    records = csv_splits.reassemble_records(lines, splits, sep, header.n_lines)
+    return csv_splits.parse_records(records, _distinct_names(header.names), sep)
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:

@@ -1,0 +1,77 @@
+"""One large CSV file with quoted line breaks, read by many tasks.
+
+Spark gives such a file to a single task, because a split cannot tell whether it starts inside quotes. But a
+line opens or closes a record of several lines exactly when it holds an odd number of quotes. Counting those
+lines per split, in a first pass, tells every split where it stands.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from mansard.operators.columns import derive
+from mansard.operators.filters import require_rows
+from mansard.operators.joins import join_lookup
+from mansard.sources import filesystem
+from mansard.sources.csv_text import is_record, split_record
+from mansard.workspace import checkpoint_measured
+
+
+def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``value``, its place as ``split`` and ``line``, and whether it ``flips`` into or out of quotes."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return spark.read.text(filesystem.literal_path(path), lineSep="\n").select(
+        "value",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("line"),
+        (quotes % 2).alias("flips"),
+    )
+
+
+def count_flips(lines: DataFrame) -> tuple[DataFrame, int]:
+    """One row per split with the ``flips_before`` it, and the number of flips in the whole file."""
+    splits = lines.groupBy("split").agg(F.sum("flips").alias("flips"))
+    before = F.sum("flips").over(Window.orderBy("split")) - F.col("flips")
+    splits, measured = checkpoint_measured(splits.withColumn("flips_before", before), flips=F.sum("flips"))
+    return splits.drop("flips"), measured["flips"]
+
+
+def reassemble_records(lines: DataFrame, splits: DataFrame, sep: str, header_lines: int) -> DataFrame:
+    """The ``record`` texts after the header. Only the lines of records that span several are gathered."""
+    in_split = Window.partitionBy("split").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = join_lookup(lines, splits, ["split"]).withColumns(
+        {
+            "flips_through": F.col("flips_before") + F.sum("flips").over(in_split),
+            "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) <= header_lines),
+        }
+    )
+    body = placed.where("NOT is_header")
+    flips, ends_in_quotes = F.col("flips") == 1, F.col("flips_through") % 2 == 1
+
+    # A quote in an unquoted field would glue the rest of the file together, so it must fail before the gathering.
+    opens_a_field = is_record(F.concat("value", F.lit('\n"')), F.lit(sep))
+    pieces = require_rows(
+        body.where(flips | ends_in_quotes),
+        ~(flips & ends_in_quotes) | opens_a_field,
+        _complaint("value", "has a stray quote; read the file with split_above=None"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
+    spanning = pieces.groupBy(F.expr("(flips_through + 1) DIV 2")).agg(F.array_join(in_order, "\n").alias("value"))
+    records = body.where(~flips & ~ends_in_quotes).select("value").union(spanning.select("value"))
+    return derive(records, record=F.regexp_replace("value", r"\r\z", "")).select("record").where("record != ''")
+
+
+def parse_records(records: DataFrame, names: Sequence[str], sep: str) -> DataFrame:
+    """The fields as text columns, null where empty or absent. Bad quoting and surplus fields are errors."""
+    record = F.col("record")
+    fields = derive(records, fields=F.when(is_record(record, F.lit(sep)), split_record(record, F.lit(sep))))
+    problem = _complaint("record", "is badly quoted or has more fields than the header")
+    sound = require_rows(fields, F.array_size("fields") <= len(names), problem)
+    return sound.selectExpr(*(f"nullif(get(fields, {position}), '')" for position in range(len(names)))).toDF(*names)
+
+
+def _complaint(text: str, problem: str) -> Column:
+    return F.format_string(f"The record starting '%.40s' {problem}", text)

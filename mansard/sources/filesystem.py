@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 _READ_BYTES = 4096
@@ -23,7 +23,7 @@ class Entry:
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop ``FileSystem`` and ``Path`` for a location."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    path = _java(spark, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -41,11 +41,23 @@ def depth(spark: SparkSession, location: str) -> int:
 
 def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
     """The visible entries whose name matches a shell pattern, by name. An absent folder has none."""
-    paths = (status.getPath().toString() for status in _statuses(spark, folder))
-    entries = (Entry(path.rpartition("/")[2], path) for path in paths)
+    store, location = resolve(spark, folder)
+    if not store.exists(location):
+        return []
+    # The listing leaves the JVM as one text; a call per entry would take minutes for a large table.
+    listing = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
+    paths = _java(spark, "scala.Predef").genericWrapArray(listing).mkString("\0").split("\0")
+    entries = (Entry(path.rpartition("/")[2], path) for path in paths if path)
     return sorted(entry for entry in entries if _is_visible(entry.name) and fnmatchcase(entry.name, pattern))
 
 
+def plain_file_bytes(spark: SparkSession, location: str) -> int:
+    """The size of an uncompressed file; zero for a compressed file or a folder."""
+    store, path = resolve(spark, location)
+    status = store.getFileStatus(path)
+    return status.getLen() if status.isFile() and _codec(spark, path) is None else 0
+
+
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """The file itself, or a part of a folder of parts; ``None`` if there is none that holds any bytes."""
     for status in _statuses(spark, location):
@@ -68,8 +80,7 @@ def empty_files(spark: SparkSession, location: str, pattern: str) -> Iterator[st
 def read_lines(spark: SparkSession, file: str) -> Iterator[str]:
     """The lines of a UTF-8 file with their endings, decompressed and fetched only as they are consumed."""
     store, path = resolve(spark, file)
-    codecs = getattr(spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(store.getConf())
-    codec = codecs.getCodec(path)
+    codec = _codec(spark, path)
     stream = store.open(path) if codec is None else codec.createInputStream(store.open(path))
     try:
         rest = b""
@@ -86,6 +97,15 @@ def literal_path(location: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _codec(spark: SparkSession, path: JavaObject) -> JavaObject | None:
+    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+    return codecs(spark._jsc.hadoopConfiguration()).getCodec(path)
+
+
 def _statuses(spark: SparkSession, location: str) -> Iterator[JavaObject]:
     store, path = resolve(spark, location)
     return iter(store.listStatus(path) if store.exists(path) else ())

@@ -26,7 +26,7 @@ EXTRACT = "dvf_paris_2022.csv.gz"
 def delivered(medium_tables):
     """The sample deliveries, some awkward ones, and random strings of the characters that matter to a parser."""
     dice = random.Random(5)
-    pieces = ["1", "a", ".5", "NA", " ", ",", ",", ";", '"', '""', '","', "\n", "\n", "\r\n", "\r", "\\", BYTE_ORDER_MARK]
+    pieces = [*'1a ,,;"\n\n\r\\', ".5", "NA", '""', '","', "\r\n", BYTE_ORDER_MARK]
     noise = ["".join(dice.choices(pieces, k=dice.randrange(10))) for _ in range(1500)]
     sample = pq.read_table(f"{medium_tables}/csv_files.parquet").to_pylist()
     return [

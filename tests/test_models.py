@@ -46,7 +46,10 @@ def test_the_index_equals_a_least_squares_fit_of_every_resale(spark, dice):
     levels = [0, *np.linalg.lstsq(design[:, 1:], gains)[0]]
     expected = [(quarters[n], int(abs(design[:, n]).sum()), 100 * math.exp(levels[n])) for n in range(6)]
 
-    rows = [(quarters[a] + timedelta(45), quarters[b], math.exp(gain)) for (a, b), gain in zip(held, gains, strict=True)]
+    rows = [
+        (quarters[bought] + timedelta(45), quarters[sold], math.exp(gain))
+        for (bought, sold), gain in zip(held, gains, strict=True)
+    ]
     rows += [(quarters[6], quarters[7], 2.0), (date(2019, 1, 1), date(2019, 3, 31), 3.0)]
     unconnected = [(quarters[6], 1, None), (quarters[7], 1, None)]
     assert_same_rows(repeat_sales_index(frame(spark, rows, RESALES)), expected + unconnected)
@@ -116,7 +119,9 @@ def test_forecasts_beat_repeating_the_overall_median(spark, medium_tables, duck)
     observed = forecasts[forecasts.n_actual > 0].drop(columns="forecast_prix_m2")
     assert_same_rows(observed.itertuples(index=False), actuals)
 
-    medians = dict(duck.rows("SELECT district, median(prix_m2) FROM @district_sales WHERE year(sale_date) < 2025 GROUP BY 1"))
+    medians = dict(
+        duck.rows("SELECT district, median(prix_m2) FROM @district_sales WHERE year(sale_date) < 2025 GROUP BY ALL")
+    )
     judged = forecasts[forecasts.n_actual >= 10]
     error, naive_error = (
         (guess / judged.actual_prix_m2 - 1).abs().mean()

@@ -79,7 +79,8 @@ def test_a_misspelt_address_finds_the_closest_with_its_number_and_district(spark
     programmes = frame(
         spark, [("75011", text, 1) for text in written], "code_postal string, adresse string, nb_logements_total long"
     )
-    streets = [("75011", "AV DES ESSAIS"), ("75011", "AV DES ETAIS"), ("75011", "AV DE ETAIS"), ("75012", "AV DES ESAIS")]
+    streets = [("75011", street) for street in ("AV DES ESSAIS", "AV DES ETAIS", "AV DE ETAIS")]
+    streets += [("75012", "AV DES ESAIS")]
     sales = frame(
         spark,
         [(code, "12", street, 9000.0) for code, street in streets * 2],

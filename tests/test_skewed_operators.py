@@ -3,7 +3,7 @@
 import math
 import random
 import statistics
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import accumulate, groupby, pairwise, product
 
 import duckdb

@@ -78,7 +78,8 @@ def test_a_district_takes_its_first_feature_that_is_a_shape(spark):
 def test_neighbours_share_a_segment_and_not_just_a_corner(spark):
     rings = {75101: square(0, 0, 1), 75102: square(1, 0, 1)[::-1], 75103: square(2, 1, 1)}
     city = builders.collection(*(feature(polygon(ring), c_arinsee=code) for code, ring in rings.items()))
-    sales = frame(spark, [("75001", 9000.0), ("75001", 11000.0), ("75002", 5000.0)], "code_postal string, prix_m2 double")
+    prices = [("75001", 9000.0), ("75001", 11000.0), ("75002", 5000.0)]
+    sales = frame(spark, prices, "code_postal string, prix_m2 double")
     neighbours = areas.district_neighbours(district_shapes(spark, city=city), sales)
     assert_same_rows(neighbours, [("75101", "75102", 1, 2.0), ("75102", "75101", 1, 0.5)])
 
@@ -180,7 +181,8 @@ def test_thinned_outlines_keep_shared_borders_and_stay_within_a_pixel(spark, dic
         "east": [[[0.2, 0.1], *border[::-1], [0.2, 0.0], [0.2, 0.1]]],
         "pond": [pond],
     }
-    outlines = frame(spark, [("a", name, [shape]) for name, shape in rings.items()], f"layer string, shape_id string, {SHAPE}")
+    rows = [("town", name, [shape]) for name, shape in rings.items()]
+    outlines = frame(spark, rows, f"layer string, shape_id string, {SHAPE}")
     thinned = {(row.shape_id, row.zoom): row for row in simplify_outlines(outlines, [7, 10, 22]).collect()}
     probes = [(dice.uniform(0.095, 0.106), dice.uniform(0.01, 0.09)) for _ in range(300)] + [(0.1016, 0.05001)]
 

@@ -61,8 +61,8 @@ def test_late_lines_update_their_month(spark, deliver):
 
 def test_a_late_line_is_counted_but_never_replaces_a_newer_one(spark, deliver):
     table = KeyedTable(spark, deliver(jobs.stream_parcel_latest), jobs.PARCEL_KEY)
-    day = date(2022, 3, 4)
-    assert_same_rows(table.read(), [("p1", 4, date(2022, 3, 1), day, "m1", 10_000.0), ("p2", 2, day, day, "m2", 4000.0)])
+    earlier, day = date(2022, 3, 1), date(2022, 3, 4)
+    assert_same_rows(table.read(), [("p1", 4, earlier, day, "m1", 10_000.0), ("p2", 2, day, day, "m2", 4000.0)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

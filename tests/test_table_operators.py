@@ -39,7 +39,8 @@ def test_optional_columns_are_used_only_where_present(spark):
 
 def test_renames_happen_at_once_and_constants_are_bigint(spark):
     swapped = columns.rename_columns(frame(spark, [("1", "2")], "a string, b string"), {"a": "b", "b": "a"})
-    assert columns.with_constant(swapped, "annee", 2021).dtypes == [("b", "string"), ("a", "string"), ("annee", "bigint")]
+    with_year = columns.with_constant(swapped, "annee", 2021)
+    assert with_year.dtypes == [("b", "string"), ("a", "string"), ("annee", "bigint")]
 
 
 def test_union_aligns_by_name_and_keeps_repeats(spark):
