@@ -102,13 +102,24 @@ def distance_m(longitude: Column, latitude: Column, other_longitude: Column, oth
     return F.when((east + north).isNotNull(), _arc_m(east, north, latitude, other_latitude))
 
 
+def reach_in_degrees(latitude: Column, metres: Column) -> tuple[Column, Column]:
+    """How many degrees of longitude, and of latitude, a circle on the sphere extends from its centre."""
+    north = F.degrees(metres / EARTH_RADIUS_M)
+    east = F.degrees(F.asin(F.sin(metres / EARTH_RADIUS_M) / F.cos(F.radians(latitude))))
+    return F.when(F.abs(latitude) + north < 90, east).otherwise(180.0), north
+
+
+def degrees_east_to_box(longitude: Column, box: Column) -> Column:
+    """The difference in longitude to a ``(west, east, south, north)`` box, the shorter way round the globe."""
+    across = F.greatest(box.west - longitude, longitude - box.east, F.lit(0.0))
+    return F.least(across, 360 - (box.east - box.west) - across)
+
+
 def least_distance_to_box_m(longitude: Column, latitude: Column, box: Column) -> Column:
     """A lower bound on the great-circle distance to any position in a ``(west, east, south, north)`` box."""
-    across = F.greatest(box.west - longitude, longitude - box.east, F.lit(0.0))
-    around = 360 - (box.east - box.west) - across
-    along = F.greatest(box.south - latitude, latitude - box.north, F.lit(0.0))
+    degrees_north = F.greatest(box.south - latitude, latitude - box.north, F.lit(0.0))
     nearest_the_pole = F.greatest(F.abs(box.south), F.abs(box.north))
-    return _arc_m(F.least(across, around), along, latitude, nearest_the_pole)
+    return _arc_m(degrees_east_to_box(longitude, box), degrees_north, latitude, nearest_the_pole)
 
 
 def _arc_m(degrees_east: Column, degrees_north: Column, latitude: Column, other_latitude: Column) -> Column:

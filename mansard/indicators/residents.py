@@ -1,4 +1,7 @@
-"""The people of each district: their number, their incomes, and the housing they can get."""
+"""The people of each district: their number, their incomes, and the housing they can get.
+
+What is broadcast here has one row for each of the 20 districts, and windows run over one row per district and year.
+"""
 
 from __future__ import annotations
 

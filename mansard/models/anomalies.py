@@ -1,4 +1,7 @@
-"""Scoring sales for review."""
+"""Scoring sales for review.
+
+The fitted model is what gets broadcast: a row of norms per district, and a matrix for each of the 128 sets of traits.
+"""
 
 from __future__ import annotations
 

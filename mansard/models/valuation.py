@@ -78,6 +78,7 @@ def _with_premium(sales: DataFrame, residuals: DataFrame) -> DataFrame:
     evidence, weight = repeatable_sum(total / (n + _PRIOR_SALES)), repeatable_sum(n / (n + _PRIOR_SALES))
     cells = buildings.groupBy(*_CELL).agg((evidence / (weight + _PRIOR_PARCELS)).alias("cell_premium"))
 
-    known = join_lookup(join_lookup(sales, cells, _CELL, "left"), parcels, ["id_parcelle"], "left")
+    in_cells = checkpoint(join_lookup(sales, cells, _CELL, "left"))
+    known = join_lookup(in_cells, parcels, ["id_parcelle"], "left")
     premium = (total + F.col("cell_premium") * _PRIOR_SALES) / (n + _PRIOR_SALES)
     return known.fillna(0, ["total", "n", "cell_premium"]).withColumn("premium", premium)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mansard.operators.joins import join_salted
-from mansard.workspace import spread
 
+_PROBES_PER_TASK = 20_000
 _SEGMENTS = 5
 _EDITED_PAIRS = tuple(combinations(range(_SEGMENTS), 2))
 
@@ -24,11 +24,13 @@ _EDITED_PAIRS = tuple(combinations(range(_SEGMENTS), 2))
 def pairs_within_two_edits(probes: DataFrame, texts: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """Every probe with every ``match`` among the texts that has equal keys and an ``edit_distance`` of at most 2.
 
-    Both tables hold ``keys`` and ``col``, without repeats. The probes are read twice and have seven times as many
-    signatures, so they should be the smaller table.
+    Both tables hold ``keys`` and ``col``, without repeats. The probes are read three times and have seven times
+    as many signatures, so they should be stored, and be the smaller table.
     """
+    # Partitions are sized by their bytes, which says nothing of the work that the signatures will be.
+    probes = probes.repartition(probes.count() // _PROBES_PER_TASK + 1, *keys, col)
     stored = _signatures(texts, keys, col, ((first, second, 0, 0) for first, second in _EDITED_PAIRS))
-    sought = _signatures(spread(probes, col), keys, col, _possible_edits())
+    sought = _signatures(probes, keys, col, _possible_edits())
     candidates = join_salted(sought, stored.withColumnRenamed(col, "match"), [*keys, "_signature"])
     close = candidates.select(*keys, col, "match", F.levenshtein(col, "match", 2).alias("edit_distance"))
     return close.where("edit_distance >= 0").distinct()

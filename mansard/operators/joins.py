@@ -64,12 +64,14 @@ def join_lookup(
     if fits_broadcast(lookup_size):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    hot = F.broadcast(checkpoint(frequencies.orderBy(F.desc("_rows")).limit(HOT_KEYS).select(*keys)))
-    hot_entries = F.broadcast(lookup.join(hot, keys, "left_semi"))
-    hot_rows = rows.join(hot, keys, "left_semi").join(hot_entries, keys, how)
-    other_rows = rows.join(hot, keys, "left_anti").join(lookup.hint("merge"), keys, how)
-    return hot_rows.unionByName(other_rows)
+    frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
+    hot = F.broadcast(checkpoint(frequencies.orderBy(F.desc("_hot_rows")).limit(HOT_KEYS)))
+    marked = rows.join(hot, keys, "left")
+    # A null key matches nothing, not even itself among the hot ones, yet a shuffle would send it to one task.
+    stays = F.isnotnull("_hot_rows") | F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys))
+    hot_rows = marked.where(stays).join(F.broadcast(lookup.join(hot, keys, "left_semi")), keys, how)
+    other_rows = marked.where(~stays).join(lookup.hint("merge"), keys, how)
+    return hot_rows.unionByName(other_rows).drop("_hot_rows")
 
 
 def join_salted(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -11,16 +11,17 @@ from mansard.operators.columns import quoted
 
 
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending with nulls last.
+    """Sort ascending with nulls last. The remaining columns break ties.
 
-    The remaining columns break ties, which also lets the range partitioner split a frequent key.
+    Copies of one row are ordered by the partition that they come from, which changes nothing but lets the range
+    partitioner spread even those over several tasks.
     """
-    return df.orderBy(*_total_order(df, keys))
+    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*_total_order(df, keys), "_origin").drop("_origin")
 
 
 def preview_rows(df: DataFrame, n: int = 5, keys: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows; with ``keys``, the first in sorted order, found without a full sort."""
-    return (sort_rows(df, keys) if keys else df).limit(n)
+    return (df.orderBy(*_total_order(df, keys)) if keys else df).limit(n)
 
 
 def numbered_preview(df: DataFrame, keys: Sequence[str], n: int = 5) -> DataFrame:

@@ -4,8 +4,9 @@ The sites are range-partitioned into stripes of longitude and then into tiles of
 equal numbers of sites. A probe visits only the tiles whose bounding box is close enough to matter. The
 visitors of a popular tile are spread over several tasks, each of which searches that tile alone.
 
-Tiles hold about ``4 * sqrt(n)`` of ``n`` sites. The broadcast directory of tiles therefore has about
-``sqrt(n) / 4`` rows: a quarter of a million for a trillion sites.
+Tiles hold about ``4 * sqrt(n)`` of ``n`` sites, and there are at most ``MAX_TILES``, which bounds the directory
+that is broadcast. A trillion sites make 500 stripes of 500 tiles, and a probe is routed by comparing its
+coordinates with the boxes of the stripes, then with those of the tiles in the stripes that it touches.
 """
 
 from __future__ import annotations
@@ -19,14 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mansard.functions.geometry import least_distance_to_box_m
+from mansard.functions.geometry import degrees_east_to_box, least_distance_to_box_m, reach_in_degrees
 from mansard.functions.keys import group_key
 from mansard.kernels import nearby
 from mansard.operators.columns import union_by_name
-from mansard.workspace import checkpoint, checkpoint_measured, spread
+from mansard.workspace import checkpoint, checkpoint_measured
 
 MIN_TILE_ROWS = 16_000
 TILE_ROWS_PER_ROOT = 4
+MAX_TILES = 250_000
 
 _PROBE = ("probe", "_group", "longitude", "latitude", "time")
 _TILE = ["_group", "_stripe", "_tile"]
@@ -46,25 +48,25 @@ def nearest_sites(
     A probe first searches its own tile. Each further pass takes it to the closest unvisited tiles that could
     still improve its answer, eight times as many as before, until there are none.
     """
-    probes = checkpoint(_grouped(probes, keys).select(*_PROBE))
+    probes, measured = checkpoint_measured(_grouped(probes, keys).select(*_PROBE))
     tiling = _Tiling.of(_grouped(sites, keys))
     match = T.StructType().add("distance_m", T.DoubleType()).add("site", sites.schema["site"].dataType)
     answer = T.StructType().add("nearest", T.ArrayType(match))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")
     farthest = F.get("nearest", k - 1)["distance_m"] + (0.5 if whole_metres else 0.0)
 
-    def search(visits: DataFrame) -> DataFrame:
-        found = tiling.search(visits, lambda v, s: nearby.find_nearest(v, s, k, whole_metres), answer)
+    def search(visits: DataFrame, n_visits: int) -> DataFrame:
+        found = tiling.search(visits, n_visits, lambda v, s: nearby.find_nearest(v, s, k, whole_metres), answer)
         return found.selectExpr(*_PROBE, "nearest", "array(struct(_stripe, _tile)) AS _visited")
 
     unanswered = probes.join(F.broadcast(tiling.stripes), "_group", "left_anti").select("probe")
-    answers = checkpoint(search(tiling.home_visits(probes)))
+    answers = checkpoint(search(tiling.home_visits(probes), measured["rows"]))
     tiles_per_pass = _TILES_GROWTH
     while True:
         visits = tiling.visits_within(answers, F.coalesce(farthest, F.lit(math.inf)))
         visits, pending = checkpoint_measured(_closest_unvisited(visits, tiles_per_pass), most=F.max("_order"))
         if pending["rows"]:
-            merged = answers.unionByName(search(visits.drop("_order"))).groupBy(*_PROBE)
+            merged = answers.unionByName(search(visits.drop("_order"), pending["rows"])).groupBy(*_PROBE)
             answers = merged.agg(best, F.flatten(F.collect_list("_visited")).alias("_visited"))
         if (pending["most"] or 0) < tiles_per_pass:
             return answers.select("probe", "nearest").unionByName(unanswered.withColumn("nearest", F.array()))
@@ -74,11 +76,11 @@ def nearest_sites(
 
 def sum_within(probes: DataFrame, sites: DataFrame, radius_m: float, weights: Sequence[str]) -> DataFrame:
     """Each unique ``probe`` with the sums of the whole-number ``weights`` of the sites within ``radius_m``."""
-    probes = checkpoint(_grouped(probes, ()).withColumn("time", F.lit(0)).select(*_PROBE))
+    probes, measured = checkpoint_measured(_grouped(probes, ()).withColumn("time", F.lit(0)).select(*_PROBE))
     tiling = _Tiling.of(_grouped(sites, ()).withColumns({"valid_from": F.lit(0), "valid_to": F.lit(0)}))
     visits = tiling.visits_within(probes, F.lit(radius_m)).select("probe", "longitude", "latitude", *_TILE)
     answer = T.StructType([T.StructField(name, T.LongType()) for name in weights])
-    found = tiling.search(visits, lambda v, s: nearby.sum_within(v, s, radius_m, weights), answer)
+    found = tiling.search(visits, measured["rows"], lambda v, s: nearby.sum_within(v, s, radius_m, weights), answer)
     shares = union_by_name([found.select("probe", *weights), probes.select("probe")])
     return shares.groupBy("probe").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in weights))
 
@@ -101,12 +103,14 @@ class _Tiling:
     stripes: DataFrame
     tiles: DataFrame
     tile_rows: int
+    n_tiles: int
 
     @classmethod
     def of(cls, sites: DataFrame) -> _Tiling:
         sites, measured = checkpoint_measured(sites.withColumns({"_stripe": F.lit(0), "_tile": F.lit(0)}))
-        tile_rows = max(MIN_TILE_ROWS, TILE_ROWS_PER_ROOT * math.isqrt(measured["rows"]))
-        n_tiles = math.ceil(measured["rows"] / tile_rows)
+        n_sites = measured["rows"]
+        tile_rows = max(MIN_TILE_ROWS, TILE_ROWS_PER_ROOT * math.isqrt(n_sites), math.ceil(n_sites / MAX_TILES))
+        n_tiles = math.ceil(n_sites / tile_rows)
         if n_tiles > 1:
             sites = checkpoint(
                 sites.repartitionByRange(math.isqrt(n_tiles), "_group", "longitude", "latitude")
@@ -117,7 +121,7 @@ class _Tiling:
         directory = checkpoint(_directory(sites))
         stripes = directory.where("_opens_stripe").select("_group", "_stripe", "_stripe_box", "_from_x", "_to_x")
         tiles = directory.select(*_TILE, "_box", "_from_y", "_to_y", "valid_from", "valid_to")
-        return cls(sites, stripes, tiles, tile_rows)
+        return cls(sites, stripes, tiles, tile_rows, n_tiles)
 
     def home_visits(self, probes: DataFrame) -> DataFrame:
         """Each probe with the one tile in whose territory it lies."""
@@ -131,27 +135,40 @@ class _Tiling:
 
     def visits_within(self, probes: DataFrame, reach_m: Column) -> DataFrame:
         """Each probe with every tile that may hold a valid site within its reach, and the ``_gap`` to it."""
-        longitude, latitude, reach = F.col("longitude"), F.col("latitude"), F.col("_reach")
+        longitude, latitude = F.col("longitude"), F.col("latitude")
+        east, north = reach_in_degrees(latitude, F.col("_reach"))
         return (
             probes.withColumn("_reach", reach_m + _ROUNDING_SLACK_M)
+            .withColumns({"_reach_east": east, "_reach_north": north})
             .join(F.broadcast(self.stripes), "_group")
-            .where(least_distance_to_box_m(longitude, latitude, F.col("_stripe_box")) <= reach)
+            .where(degrees_east_to_box(longitude, F.col("_stripe_box")) <= F.col("_reach_east"))
             .join(F.broadcast(self.tiles), ["_group", "_stripe"])
+            .where("latitude BETWEEN _box.south - _reach_north AND _box.north + _reach_north")
+            .where("time BETWEEN valid_from AND valid_to")
             .withColumn("_gap", least_distance_to_box_m(longitude, latitude, F.col("_box")))
-            .where("time BETWEEN valid_from AND valid_to AND _gap <= _reach")
+            .where("_gap <= _reach")
         )
 
     def search(
-        self, visits: DataFrame, answer_tile: Callable[[pa.Table, pa.Table], pa.Table], answer: T.StructType
+        self,
+        visits: DataFrame,
+        n_visits: int,
+        answer_tile: Callable[[pa.Table, pa.Table], pa.Table],
+        answer: T.StructType,
     ) -> DataFrame:
-        """Call ``answer_tile`` with each visited tile's sites and at most about a tile's worth of visitors."""
+        """Call ``answer_tile`` with each visited tile's sites and at most about a tile's worth of visitors.
+
+        ``n_visits`` need only be rough; it sets the number of tasks.
+        """
         shares = F.broadcast(visits.groupBy(*_TILE).agg(F.expr(f"int(ceil(count(*) / {self.tile_rows})) AS _shares")))
         visitors = visits.join(shares, _TILE).selectExpr(*visits.columns, "pmod(hash(probe), _shares) AS _share")
+        # The aliases give the sites columns of their own, as both sides of a cogroup must have.
         hosts = self.sites.join(shares, _TILE).selectExpr(
             *(f"{name} AS {name}" for name in self.sites.columns), "explode(sequence(0, _shares - 1)) AS _share"
         )
-        task = [*_TILE, "_share"]
-        together = spread(visitors, *task).groupBy(*task).cogroup(spread(hosts, *task).groupBy(*task))
+        task, n_tasks = [*_TILE, "_share"], self.n_tiles + n_visits // self.tile_rows + 1
+        together = visitors.repartition(n_tasks, *task).groupBy(*task)
+        together = together.cogroup(hosts.repartition(n_tasks, *task).groupBy(*task))
         return together.applyInArrow(answer_tile, T.StructType([*visitors.schema, *answer]))
 
 

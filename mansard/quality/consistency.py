@@ -74,6 +74,7 @@ def district_code_crosswalk(postal: Mapping[str, DataFrame], statistical: Mappin
     tallies = codes.groupBy("dataset", code).agg(F.count("*").alias("n_rows"))
     tallies = checkpoint(tallies.withColumn("district", district))
     coverage = tallies.groupBy("district").agg(F.expr("bigint(size(collect_set(dataset))) AS n_datasets"))
+    # The coverage has a row for each of the 20 districts, and one for null.
     return tallies.join(F.broadcast(coverage), "district", "left").select(
         "dataset", code, "district", "n_rows", "n_datasets"
     )

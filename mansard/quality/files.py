@@ -27,6 +27,7 @@ def file_shapes(files: DataFrame) -> DataFrame:
 def list_file_columns(files: DataFrame) -> DataFrame:
     """The header fields of each sound file, with the number of sound files of its separator that lack them."""
     headers = checkpoint(parse_files(files).where("problem IS NULL").select("file_path", "sep", "header"))
+    # A sound file has one of two separators, so this table has at most two rows.
     files_by_separator = headers.groupBy("sep").agg(F.count("*").alias("n_files"))
     lacking = (
         headers.select("sep", F.explode(F.array_distinct("header")).alias("column_name"))

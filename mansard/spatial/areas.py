@@ -70,6 +70,7 @@ def district_neighbours(shapes: DataFrame, sales: DataFrame) -> DataFrame:
     """The districts that share border segments, in both directions, with the ratio of their median prices.
 
     Segments are grouped rather than compared, and a segment has at most as many owners as there are districts.
+    The broadcast medians are one row per district.
     """
     rings = shapes.select("district", F.explode(F.flatten("shape")).alias("ring"))
     segments = (

@@ -124,7 +124,7 @@ def stream_price_alerts(
 
 
 def price_alerts(sales: DataFrame, baseline: DataFrame, factor: float = 2.0) -> DataFrame:
-    """The sales that are far from the baseline, which has a row per district and dwelling type."""
+    """The sales that are far from the baseline, which has 40 rows at most: one per district and dwelling type."""
     ratio = F.col("price_ratio")
     return (
         in_postal_districts(sales)

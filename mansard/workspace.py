@@ -70,16 +70,3 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash the rows over all shuffle partitions, ahead of a step whose work is far greater than its input.
-
-    Adaptive execution sizes partitions by their bytes, and would leave such a step to a few tasks.
-    """
-    return df.repartition(shuffle_partitions(df.sparkSession), *cols)

@@ -68,7 +68,15 @@ def odd_tables(small_tables: str, tmp_path_factory: pytest.TempPathFactory) -> s
 
 
 @pytest.fixture
-def as_if_huge(monkeypatch: pytest.MonkeyPatch) -> None:
+def several_tasks(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from merging the tiny shuffle partitions of a test into one."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def as_if_huge(monkeypatch: pytest.MonkeyPatch, several_tasks: None) -> None:
     """Shrink every size limit, so that a few hundred rows take the paths that are meant for billions."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)

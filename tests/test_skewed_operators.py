@@ -15,6 +15,7 @@ from mansard.operators import trimming
 from mansard.operators.components import label_components
 from mansard.operators.edit_distance import pairs_within_two_edits
 from mansard.operators.joins import join_lookup, join_salted, size_in_bytes
+from mansard.operators.ordering import sort_rows
 from mansard.operators.quantiles import exact_median, exact_quantiles
 from mansard.operators.running import running_totals, with_previous
 from mansard.operators.sampling import sample_strata
@@ -65,12 +66,30 @@ def test_salted_join_equals_a_plain_join(spark, any_size, dice):
     assert_same_rows(join_salted(rows, other, ["key"]), rows.join(other, "key"))
 
 
+@pytest.mark.parametrize("hot_key", ["7", "NULL"])
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows, keys: join_lookup(rows, keys, ["key"], "left"),
+        lambda rows, keys: join_salted(rows, keys, ["key"]),
+        lambda rows, _: running_totals(rows, ["key"], ["id"], ["id"]),
+        lambda rows, _: with_previous(rows, ["key"], ["id"], {"before": "id"}),
+        lambda rows, _: sort_rows(rows.drop("id"), ["key"]),
+    ],
+    ids=["lookup", "salted", "totals", "previous", "sorted copies"],
+)
+def test_no_task_gets_all_of_a_dominant_key(spark, as_if_huge, operator, hot_key):
+    rows = spark.range(0, 2000, 1, 8).selectExpr("id", f"if(id % 10 = 0, id, {hot_key}) AS key")
+    result = operator(rows, spark.range(2000).toDF("key"))
+    assert max(Counter(column(result.withColumn("task", F.spark_partition_id()), "task")).values()) < 1800
+
+
 def test_measured_size_counts_text_and_nested_values(spark):
     table = frame(spark, [("é" * 500, [{"x": 1.0}] * 100), (None, None)], "name string, edges array<struct<x: double>>")
     assert 1800 < table.select(size_in_bytes(table)).first()[0] < 5000
 
 
-def test_running_totals_continue_across_slices(spark, dice):
+def test_running_totals_continue_across_slices(spark, several_tasks, dice):
     rows = [(key, n, dice.randrange(5)) for key, size in (("hot", 300), (None, 20), ("a", 1)) for n in range(size)]
     expected = []
     for _, group in groupby(rows, key=lambda row: row[0]):
@@ -81,7 +100,7 @@ def test_running_totals_continue_across_slices(spark, dice):
     assert_same_rows(running_totals(table, ["key"], ["n"], ["weight"]), expected)
 
 
-def test_the_previous_row_is_found_across_slices(spark, dice):
+def test_the_previous_row_is_found_across_slices(spark, several_tasks, dice):
     sizes = {"a": 1, "hot": 300, None: 90, "z": 2}
     rows = [(key, n, dice.choice([None, n])) for key, size in sizes.items() for n in range(size)]
     expected = [(*row, before[2] if before[0] == row[0] else None) for before, row in pairwise([("", 0, 0), *rows])]
