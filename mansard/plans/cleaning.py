@@ -90,7 +90,8 @@ def clean_boundary_documents(documents: DataFrame, dst: str) -> Report:
     features = boundaries.withColumn("feature", build_feature(F.col("geometry"), BOUNDARY_PROPERTIES))
     accepted = parsed.where("problem IS NULL").select("file_name")
     write_documents(collect_features(union_by_name([features, accepted]), ["file_name"], ["feature_no"]), dst)
-    return Report("boundaries", boundaries, counts["rows"], refused=refused).logged()
+    log.info("boundaries: stored %d features in %s", counts["rows"], dst)
+    return Report("boundaries", boundaries, counts["rows"], refused=refused)
 
 
 def clean_dataset(spark: SparkSession, dataset: str, src: str, dst: str) -> Report:

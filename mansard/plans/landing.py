@@ -46,7 +46,8 @@ def land_sales(spark: SparkSession, template: str, years: Iterable[int], dst: st
     )
     landed = Observation()
     replace_years(lines.observe(landed, F.expr("count(*) AS rows")), dst, extracts)
-    return Report("sales", read_years(spark, dst), landed.get["rows"]).logged()
+    log.info("sales: stored %d lines of %s in %s", landed.get["rows"], list(extracts), dst)
+    return Report("sales", read_years(spark, dst), landed.get["rows"])
 
 
 def reland_sales_years(spark: SparkSession, download: str, dst: str) -> Report:
@@ -86,8 +87,8 @@ def land_boundary_documents(documents: DataFrame, dst: str) -> Report:
     invalid = checked.where("NOT valid").select("file_name", F.lit("invalid_json").alias("problem"))
     refused = log_refusals("boundaries", invalid)
     write_documents(checked.where("valid").withColumn("file_text", unescaped_json(F.col("file_text"))), dst)
-    stored = read_documents(documents.sparkSession, dst)
-    return Report("boundaries", stored, counts["valid"], refused=refused).logged()
+    log.info("boundaries: stored %d documents in %s", counts["valid"], dst)
+    return Report("boundaries", read_documents(documents.sparkSession, dst), counts["valid"], refused=refused)
 
 
 def describe_landed_boundaries(report: Report) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mansard.operators.ordering import preview_rows
 from mansard.sources import filesystem
@@ -34,27 +36,18 @@ class Report:
         """The number of columns of the stored table."""
         return len(self.table.columns)
 
-    def logged(self) -> Report:
-        """Write the shape and the first rows to the log, and return the report."""
-        log.info("%s: stored %d rows of %d columns", self.dataset, self.n_rows, self.n_columns)
-        for row in self.first_rows:
-            log.info("%s: %s", self.dataset, row)
-        return self
-
 
 def store_csv(dataset: str, df: DataFrame, path: str, refused: DataFrame | None = None) -> Report:
-    """Overwrite ``path`` with the table as CSV. Rows are counted as they are written."""
-    spark = df.sparkSession
+    """Overwrite ``path`` with the table as CSV, and log its shape and first rows. Rows are counted as they pass."""
     written = Observation()
-    sink_csv(df.observe(written, F.expr("count(*) AS rows")), path)
+    sink_csv(df.observe(written, F.count("*").alias("rows")), path)
+    n_rows = written.get["rows"]
+    log.info("%s: stored %d rows of %d columns in %s", dataset, n_rows, len(df.columns), path)
 
-    first_rows: list[Row] = []
-    for part in filesystem.list_folder(spark, path):
-        first_rows += preview_rows(scan_csv_typed(spark, part.path, df.schema), PREVIEW_ROWS).collect()
-        if len(first_rows) >= min(PREVIEW_ROWS, written.get["rows"]):
-            break
-    stored = scan_csv_typed(spark, path, df.schema)
-    return Report(dataset, stored, written.get["rows"], first_rows[:PREVIEW_ROWS], refused).logged()
+    first_rows = list(islice(_leading_rows(df.sparkSession, path, df.schema), min(PREVIEW_ROWS, n_rows)))
+    for row in first_rows:
+        log.info("%s: %.1000s", dataset, row)
+    return Report(dataset, scan_csv_typed(df.sparkSession, path, df.schema), n_rows, first_rows, refused)
 
 
 def log_refusals(dataset: str, refused: DataFrame) -> DataFrame:
@@ -65,3 +58,9 @@ def log_refusals(dataset: str, refused: DataFrame) -> DataFrame:
     if len(shown) > LOGGED_REFUSALS:
         log.warning("%s: further files were refused; the job's report lists them all", dataset)
     return refused
+
+
+def _leading_rows(spark: SparkSession, path: str, schema: T.StructType) -> Iterator[Row]:
+    """The first few rows of each part in turn. A scan of the whole folder would not keep the parts in order."""
+    for part in filesystem.list_folder(spark, path):
+        yield from preview_rows(scan_csv_typed(spark, part.path, schema), PREVIEW_ROWS).collect()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mansard.functions.numbers import is_integer_text, to_number
-from mansard.operators.columns import null_missing_words, quoted, select_existing, union_by_name
+from mansard.operators.columns import derive, null_missing_words, quoted, select_existing, union_by_name
 from mansard.operators.filters import require_rows
 from mansard.sources import csv_splits, filesystem
 from mansard.sources.csv_text import more_fields_than
@@ -28,14 +28,13 @@ from mansard.sources.tables import text_schema
 SPLIT_ABOVE_BYTES = 256 * 2**20
 RECORDS_PER_PART = 1_000_000
 
-READ_OPTIONS = {
-    "header": True,
+_QUOTING = {
     "escape": '"',
     # The default is the NUL character, which the parser would then drop from quoted values.
     "charToEscapeQuoteEscaping": '"',
-    "multiLine": True,
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
+READ_OPTIONS = {"header": True, "multiLine": True, **_QUOTING}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -94,7 +93,7 @@ def scan_csv(
     """
     header = read_header(spark, path, sep)
     if split_above is not None and filesystem.plain_file_bytes(spark, path) > split_above:
-        table = _scan_in_splits(spark, path, header, sep)
+        table = _scan_in_splits(spark, path, header, sep).drop("_file")
     else:
         table = _scan(spark, [path], header, sep, multiline=True).drop("_file")
     return table if verbatim else null_missing_words(table)
@@ -185,10 +184,7 @@ def _scan(spark: SparkSession, paths: Sequence[str], header: Header, sep: str, m
         reader = reader.option("lineSep", header.line_end)
     records = reader.csv([filesystem.literal_path(path) for path in paths], schema=text_schema([*names, _IRREGULAR]))
 
-    file = F.col("_metadata.file_path")
-    too_long = more_fields_than(F.col(_IRREGULAR), len(names), sep).eqNullSafe(True)
-    sound = require_rows(records, ~too_long, F.format_string(_LONG_RECORD, quoted(names[0]), file))
-    return sound.select(*map(quoted, names), file.alias("_file"))
+    return _without_long_records(records.withColumn("_file", F.col("_metadata.file_path")), names, sep)
 
 
 def _scan_in_splits(spark: SparkSession, path: str, header: Header, sep: str) -> DataFrame:
@@ -196,11 +192,20 @@ def _scan_in_splits(spark: SparkSession, path: str, header: Header, sep: str) ->
     lines = csv_splits.read_split_lines(spark, path)
     splits, flips = csv_splits.count_flips(lines)
     if flips == 0:
-        return _scan(spark, [path], header, sep, multiline=False).drop("_file")
+        return _scan(spark, [path], header, sep, multiline=False)
     if flips % 2:
         raise ValueError(f"{path} has an unclosed or stray quote; for the latter, read it with split_above=None")
-    records = csv_splits.reassemble_records(lines, splits, sep, header.n_lines)
-    return csv_splits.parse_records(records, _distinct_names(header.names), sep)
+    names = _distinct_names(header.names)
+    schema = ", ".join(f"{quoted(name)} string" for name in [*names, _IRREGULAR])
+    fields = F.from_csv("record", schema, {**_QUOTING, "sep": sep, "columnNameOfCorruptRecord": _IRREGULAR})
+    records = derive(csv_splits.reassemble_records(lines, splits, sep, header.n_lines), fields=fields)
+    return _without_long_records(records.select("fields.*", F.lit(path).alias("_file")), names, sep)
+
+
+def _without_long_records(records: DataFrame, names: Sequence[str], sep: str) -> DataFrame:
+    """Spark marks short and long records alike, so the text of the marked ones is tested for surplus fields."""
+    too_long = more_fields_than(F.col(_IRREGULAR), len(names), sep).eqNullSafe(True)
+    return require_rows(records, ~too_long, F.format_string(_LONG_RECORD, quoted(names[0]), "_file")).drop(_IRREGULAR)
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:

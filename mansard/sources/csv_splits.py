@@ -7,18 +7,17 @@ lines per split, in a first pass, tells every split where it stands.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mansard.operators.columns import derive
 from mansard.operators.filters import require_rows
 from mansard.operators.joins import join_lookup
 from mansard.sources import filesystem
-from mansard.sources.csv_text import is_record, split_record
+from mansard.sources.csv_text import is_record
 from mansard.workspace import checkpoint_measured
 
+_STRAY_QUOTE = "The record starting '%.40s' has a stray quote; read the file with split_above=None"
+
 
 def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
     """Each line's ``value``, its place as ``split`` and ``line``, and whether it ``flips`` into or out of quotes."""
@@ -52,26 +51,16 @@ def reassemble_records(lines: DataFrame, splits: DataFrame, sep: str, header_lin
     flips, ends_in_quotes = F.col("flips") == 1, F.col("flips_through") % 2 == 1
 
     # A quote in an unquoted field would glue the rest of the file together, so it must fail before the gathering.
-    opens_a_field = is_record(F.concat("value", F.lit('\n"')), F.lit(sep))
+    opens_a_field = is_record(F.concat("value", F.lit('\n"')), sep)
     pieces = require_rows(
         body.where(flips | ends_in_quotes),
         ~(flips & ends_in_quotes) | opens_a_field,
-        _complaint("value", "has a stray quote; read the file with split_above=None"),
+        F.format_string(_STRAY_QUOTE, "value"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))["value"]
     spanning = pieces.groupBy(F.expr("(flips_through + 1) DIV 2")).agg(F.array_join(in_order, "\n").alias("value"))
     records = body.where(~flips & ~ends_in_quotes).select("value").union(spanning.select("value"))
-    return derive(records, record=F.regexp_replace("value", r"\r\z", "")).select("record").where("record != ''")
-
-
-def parse_records(records: DataFrame, names: Sequence[str], sep: str) -> DataFrame:
-    """The fields as text columns, null where empty or absent. Bad quoting and surplus fields are errors."""
-    record = F.col("record")
-    fields = derive(records, fields=F.when(is_record(record, F.lit(sep)), split_record(record, F.lit(sep))))
-    problem = _complaint("record", "is badly quoted or has more fields than the header")
-    sound = require_rows(fields, F.array_size("fields") <= len(names), problem)
-    return sound.selectExpr(*(f"nullif(get(fields, {position}), '')" for position in range(len(names)))).toDF(*names)
-
 
-def _complaint(text: str, problem: str) -> Column:
-    return F.format_string(f"The record starting '%.40s' {problem}", text)
+    text = F.col("value")
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return records.where(~text.isin("", "\r")).select(without_line_end.alias("record"))

@@ -35,16 +35,9 @@ def read_deliveries(spark: SparkSession, folder: str, pattern: str, sep: str) ->
     return read_whole_files(spark, folder, pattern).select("file_path", F.lit(sep).alias("sep"), "file_text")
 
 
-def is_record(text: Column, sep: Column) -> Column:
+def is_record(text: Column, sep: str) -> Column:
     """Whether the text is exactly one well-quoted record, without its line end."""
-    return F.regexp_like(text, _with_separator(rf"\A{_RECORD}\z", sep))
-
-
-def split_record(record: Column, sep: Column) -> Column:
-    """The fields of one well-quoted record, without their enclosing quotes."""
-    delimited = F.regexp_extract_all(F.concat(record, sep), _with_separator(_NEXT_FIELD, sep), 1)
-    plain = F.split(record, _with_separator(",", sep), -1)
-    return F.when(record.contains('"'), F.transform(delimited, _unquote)).otherwise(plain)
+    return F.regexp_like(text, _with_separator(rf"\A{_RECORD}\z", F.lit(sep)))
 
 
 def more_fields_than(record: Column, count: int, sep: str) -> Column:
@@ -66,7 +59,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         .when(~F.regexp_like(text, _with_separator(_WELL_QUOTED_TEXT, sep)), "bad_quote")
     )
     lines = F.regexp_extract_all(text, _with_separator(_NEXT_RECORD, sep), 1)
-    rows = F.when(F.isnull("problem"), F.transform(lines, lambda line: split_record(line, sep)))
+    rows = F.when(F.isnull("problem"), F.transform(lines, lambda line: _split_record(line, sep)))
     split = derive(derive(files, problem=problem), rows=rows)
     too_long = "array_max(transform(rows, fields -> size(fields))) > size(get(rows, 0))"
     judged = split.withColumn("problem", F.expr(f"if({too_long}, 'long_record', problem)"))
@@ -96,6 +89,13 @@ def _with_separator(pattern: str, sep: Column) -> Column:
     return F.replace(F.lit(pattern), F.lit(","), F.concat(F.lit("\\"), sep))
 
 
+def _split_record(record: Column, sep: Column) -> Column:
+    """The fields of one well-quoted record, without their enclosing quotes."""
+    delimited = F.regexp_extract_all(F.concat(record, sep), _with_separator(_NEXT_FIELD, sep), 1)
+    plain = F.split(record, _with_separator(",", sep), -1)
+    return F.when(record.contains('"'), F.transform(delimited, _unquote)).otherwise(plain)
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

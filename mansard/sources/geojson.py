@@ -62,7 +62,7 @@ def collect_features(df: DataFrame, by: Sequence[str], order: Sequence[str] = ()
 
 
 def sink_geojson(
-    df: DataFrame, path: str, shard_by: Sequence[str] = (), max_features: int = FEATURES_PER_DOCUMENT
+    df: DataFrame, path: str, shard_by: Sequence[str] | None = None, max_features: int = FEATURES_PER_DOCUMENT
 ) -> None:
     """Overwrite a folder with FeatureCollections, one per file, in a subfolder for each ``shard_by`` group.
 
@@ -72,12 +72,14 @@ def sink_geojson(
     ``max_features`` rows of an input partition, so neither a large group nor copies of one row can outgrow a
     document. The local sort makes a retried task cut the same runs.
     """
-    properties = [name for name in df.columns if name != "geometry" and name not in shard_by]
-    features = df.select(*shard_by, build_feature(F.col("geometry"), properties).alias("feature"))
+    groups = list(shard_by or [])
+    properties = [name for name in df.columns if name not in ("geometry", *groups)]
+    features = df.select(*groups, build_feature(F.col("geometry"), properties).alias("feature"))
     shard = F.expr(f"monotonically_increasing_id() DIV {max_features}")
-    sharded = features.sortWithinPartitions(*shard_by, "feature").withColumn("_shard", shard)
-    if not shard_by:
+    sharded = features.sortWithinPartitions(*groups, "feature").withColumn("_shard", shard)
+    if not groups:
         first_shard = df.sparkSession.range(1, numPartitions=1).toDF("_shard")
-        sharded, shard_by = union_by_name([sharded, first_shard]).withColumn("layer", F.lit("all")), ["layer"]
-    writer = collect_features(sharded, [*shard_by, "_shard"]).drop("_shard").write.partitionBy(*shard_by)
+        sharded = union_by_name([sharded, first_shard]).withColumn("layer", F.lit("all"))
+        groups = ["layer"]
+    writer = collect_features(sharded, [*groups, "_shard"]).drop("_shard").write.partitionBy(*groups)
     writer.mode("overwrite").options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(path)

@@ -5,41 +5,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from mansard.operators.joins import join_lookup
 from mansard.operators.proximity import nearest_sites, sum_within
 from mansard.operators.scoping import located
-from mansard.workspace import cached
+from mansard.workspace import cached, checkpoint
 
 _POSITION = ("longitude", "latitude")
+_FOR_EVER = 2**63 - 1
 
 
 def nearest_social_housing(dwelling_sales: DataFrame, programmes: DataFrame) -> DataFrame:
     """Each located sale's nearest programme among those funded by its year, however far away it is.
 
-    Of the programmes at one position only the earliest can matter.
+    Sales with the same position and year share one search, and of the programmes at one position only the
+    earliest can matter.
     """
     sites = (
         located(programmes)
         .groupBy(*_POSITION)
         .agg(F.min(F.struct("annee", "id_programme")).alias("site"))
-        .selectExpr("*", "site.annee AS valid_from", f"{2**63 - 1}L AS valid_to")
-    )
-    probes = located(dwelling_sales).selectExpr("id_mutation AS probe", *_POSITION, "annee AS time")
-    return nearest_sites(probes, sites, 1).selectExpr(
-        "probe AS id_mutation",
-        "get(nearest, 0).site.id_programme AS id_programme",
-        "get(nearest, 0).distance_m AS distance_m",
+        .withColumns({"valid_from": F.col("site.annee"), "valid_to": F.lit(_FOR_EVER)})
     )
+    sales = checkpoint(located(dwelling_sales).select("id_mutation", F.struct(*_POSITION, "annee").alias("probe")))
+    probes = sales.select("probe").distinct().select("probe", "probe.*").withColumnRenamed("annee", "time")
+    found = nearest_sites(probes, sites, 1).select("probe", F.inline("nearest"))
+    answers = found.select("probe", "site.id_programme", "distance_m")
+    return join_lookup(sales, answers, ["probe"], "left").drop("probe")
 
 
 def social_units_nearby(dwelling_sales: DataFrame, programmes: DataFrame, *, radius_m: float = 100.0) -> DataFrame:
-    """The number of programmes, and of their dwellings, within the radius of each located sale."""
+    """The number of programmes, and of their dwellings, within the radius of each located sale.
+
+    Both sides are folded by position first, so a vast estate is searched, and counted, as one place.
+    """
     sites = (
         located(programmes)
         .groupBy(*_POSITION)
         .agg(F.count("*").alias("n_programmes"), F.sum("nb_logements_total").alias("n_units"))
     )
-    probes = located(dwelling_sales).selectExpr("struct(id_mutation, prix_m2) AS probe", *_POSITION)
-    return sum_within(probes, sites, radius_m, ["n_programmes", "n_units"]).select("probe.*", "n_programmes", "n_units")
+    sales = checkpoint(located(dwelling_sales).select("id_mutation", "prix_m2", F.struct(*_POSITION).alias("probe")))
+    probes = sales.select("probe").distinct().select("probe", "probe.*")
+    return join_lookup(sales, sum_within(probes, sites, radius_m, ["n_programmes", "n_units"]), ["probe"]).drop("probe")
 
 
 def comparable_sales(dwelling_sales: DataFrame, *, count: int = 5, max_age_days: int = 365) -> DataFrame:

@@ -1,11 +1,15 @@
 """Reading, landing, cleaning and publishing GeoJSON. The broken documents are made up for the tests."""
 
 import json
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from mansard.cleaning.boundaries import BOUNDARY_PROPERTIES
+from mansard.cleaning.queries import boundary_collections
 from mansard.cleaning.sales import clean_sales
+from mansard.datasets import Datasets
 from mansard.functions.geojson import point_geometry
 from mansard.indicators.queries import district_indicators
 from mansard.operators.scoping import in_yearly_files
@@ -121,6 +125,15 @@ def test_cleaning_writes_one_collection_per_accepted_file(spark, tmp_path, sourc
     assert dict(report.refused.collect()) == refusals
 
 
+def test_rendered_collections_hold_the_clean_features_in_order(spark, small_tables):
+    expected = defaultdict(list)
+    for row in sorted(Datasets(spark, small_tables).boundaries().collect()):
+        properties = {name: row[name] for name in BOUNDARY_PROPERTIES}
+        expected[row.file_name].append(feature(json.loads(row.geometry), **properties))
+    rendered = boundary_collections(spark, small_tables).collect()
+    assert {name: json.loads(text)["features"] for name, text in rendered} == expected
+
+
 def test_copies_of_one_row_cannot_outgrow_a_document(spark, tmp_path):
     point = point_geometry(F.lit(2.0), F.lit(48.0)).alias("geometry")
     rows = spark.range(0, 105, 1, 2).select(point, (F.col("id") < 100).alias("busy"), F.lit("same").alias("name"))

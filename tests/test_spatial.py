@@ -22,7 +22,8 @@ from tests.compare import assert_same_rows
 
 SHAPE = "shape array<array<array<array<double>>>>"
 PROGRAMMES = "id_programme string, annee long, nb_logements_total long, longitude double, latitude double"
-REMOTE = [(179.9999, 0.0), (-179.9999, 0.0), (0.0, 90.0), (120.0, 89.9999), (48.86, 2.38), (-177.62, -48.86)]
+DATE_LINE = [(179.9999, 0.0), (179.9999, -0.0), (-179.9999, 0.0)]
+REMOTE = [*DATE_LINE, (0.0, 90.0), (120.0, 89.9999), (48.86, 2.38), (-177.62, -48.86)]
 UNLOCATED = [{"longitude": None}, {"latitude": 90.5}]
 
 
