@@ -1,45 +1,32 @@
 """Exact nearest-neighbour and radius searches on the sphere, at any distance and any density.
 
-The sites are range-partitioned into stripes of longitude and then into tiles of latitude, so that tiles hold
-equal numbers of sites. A probe visits only the tiles whose bounding box is close enough to matter. The
-visitors of a popular tile are spread over several tasks, each of which searches that tile alone.
-
-Tiles hold about ``4 * sqrt(n)`` of ``n`` sites, and there are at most ``MAX_TILES``, which bounds the directory
-that is broadcast. A trillion sites make 500 stripes of 500 tiles, and a probe is routed by comparing its
-coordinates with the boxes of the stripes, then with those of the tiles in the stripes that it touches.
+A probe visits only the map tiles whose bounding box is close enough to matter. The visitors of a popular tile
+are spread over several tasks, each of which searches that tile alone.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mansard.functions.geometry import degrees_east_to_box, least_distance_to_box_m, reach_in_degrees
 from mansard.functions.keys import group_key
 from mansard.kernels import nearby
 from mansard.operators.columns import union_by_name
+from mansard.operators.tiling import Tiling
 from mansard.workspace import checkpoint, checkpoint_measured
 
-MIN_TILE_ROWS = 16_000
-TILE_ROWS_PER_ROOT = 4
-MAX_TILES = 250_000
-
 _PROBE = ("probe", "_group", "longitude", "latitude", "time")
-_TILE = ["_group", "_stripe", "_tile"]
 _TILES_GROWTH = 8
-_ROUNDING_SLACK_M = 1e-3
 
 
 def nearest_sites(
     probes: DataFrame, sites: DataFrame, k: int, *, keys: Sequence[str] = (), whole_metres: bool = False
 ) -> DataFrame:
-    """Each ``probe`` with ``nearest``, an ordered array of up to ``k`` structs of ``distance_m`` and ``site``.
+    """Up to ``k`` rows for each ``probe``, with the ``place`` from 1, ``distance_m`` and ``site`` of its nearest.
 
     Both tables hold ``longitude``, ``latitude`` and the ``keys``, a few categories that must match. A probe has
     a unique ``probe`` and a ``time``. A site counts for the times from ``valid_from`` to ``valid_to``, and its
@@ -49,7 +36,7 @@ def nearest_sites(
     still improve its answer, eight times as many as before, until there are none.
     """
     probes, measured = checkpoint_measured(_grouped(probes, keys).select(*_PROBE))
-    tiling = _Tiling.of(_grouped(sites, keys))
+    tiling = Tiling.of(_grouped(sites, keys))
     match = T.StructType().add("distance_m", T.DoubleType()).add("site", sites.schema["site"].dataType)
     answer = T.StructType().add("nearest", T.ArrayType(match))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")
@@ -59,7 +46,6 @@ def nearest_sites(
         found = tiling.search(visits, n_visits, lambda v, s: nearby.find_nearest(v, s, k, whole_metres), answer)
         return found.selectExpr(*_PROBE, "nearest", "array(struct(_stripe, _tile)) AS _visited")
 
-    unanswered = probes.join(F.broadcast(tiling.stripes), "_group", "left_anti").select("probe")
     answers = checkpoint(search(tiling.home_visits(probes), measured["rows"]))
     tiles_per_pass = _TILES_GROWTH
     while True:
@@ -69,20 +55,24 @@ def nearest_sites(
             merged = answers.unionByName(search(visits.drop("_order"), pending["rows"])).groupBy(*_PROBE)
             answers = merged.agg(best, F.flatten(F.collect_list("_visited")).alias("_visited"))
         if (pending["most"] or 0) < tiles_per_pass:
-            return answers.select("probe", "nearest").unionByName(unanswered.withColumn("nearest", F.array()))
+            break
         answers = checkpoint(answers)
         tiles_per_pass *= _TILES_GROWTH
 
+    matches = answers.select("probe", F.posexplode("nearest").alias("position", "match"))
+    return matches.selectExpr("probe", "bigint(position + 1) AS place", "match.*")
+
 
 def sum_within(probes: DataFrame, sites: DataFrame, radius_m: float, weights: Sequence[str]) -> DataFrame:
     """Each unique ``probe`` with the sums of the whole-number ``weights`` of the sites within ``radius_m``."""
-    probes, measured = checkpoint_measured(_grouped(probes, ()).withColumn("time", F.lit(0)).select(*_PROBE))
-    tiling = _Tiling.of(_grouped(sites, ()).withColumns({"valid_from": F.lit(0), "valid_to": F.lit(0)}))
-    visits = tiling.visits_within(probes, F.lit(radius_m)).select("probe", "longitude", "latitude", *_TILE)
+    any_time = F.lit(0)
+    probes, measured = checkpoint_measured(_grouped(probes, ()).withColumn("time", any_time).select(*_PROBE))
+    tiling = Tiling.of(_grouped(sites, ()).withColumns({"valid_from": any_time, "valid_to": any_time}))
+    visits = tiling.visits_within(probes, F.lit(radius_m)).select(*_PROBE, "_stripe", "_tile")
     answer = T.StructType([T.StructField(name, T.LongType()) for name in weights])
     found = tiling.search(visits, measured["rows"], lambda v, s: nearby.sum_within(v, s, radius_m, weights), answer)
     shares = union_by_name([found.select("probe", *weights), probes.select("probe")])
-    return shares.groupBy("probe").agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in weights))
+    return shares.groupBy("probe").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in weights))
 
 
 def _grouped(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,115 +82,4 @@ def _grouped(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _closest_unvisited(visits: DataFrame, count: int) -> DataFrame:
     order = F.row_number().over(Window.partitionBy("probe").orderBy("_gap", "_stripe", "_tile"))
     unvisited = visits.where("NOT array_contains(_visited, struct(_stripe, _tile))")
-    return unvisited.select(*_PROBE, "_stripe", "_tile", order.alias("_order")).where(f"_order <= {count}")
-
-
-@dataclass(frozen=True)
-class _Tiling:
-    """The sites with their tile, and the directories of stripes and tiles that route probes to them."""
-
-    sites: DataFrame
-    stripes: DataFrame
-    tiles: DataFrame
-    tile_rows: int
-    n_tiles: int
-
-    @classmethod
-    def of(cls, sites: DataFrame) -> _Tiling:
-        sites, measured = checkpoint_measured(sites.withColumns({"_stripe": F.lit(0), "_tile": F.lit(0)}))
-        n_sites = measured["rows"]
-        tile_rows = max(MIN_TILE_ROWS, TILE_ROWS_PER_ROOT * math.isqrt(n_sites), math.ceil(n_sites / MAX_TILES))
-        n_tiles = math.ceil(n_sites / tile_rows)
-        if n_tiles > 1:
-            sites = checkpoint(
-                sites.repartitionByRange(math.isqrt(n_tiles), "_group", "longitude", "latitude")
-                .withColumn("_stripe", F.spark_partition_id())
-                .repartitionByRange(n_tiles, "_group", "_stripe", "latitude", "longitude")
-                .withColumn("_tile", F.spark_partition_id())
-            )
-        directory = checkpoint(_directory(sites))
-        stripes = directory.where("_opens_stripe").select("_group", "_stripe", "_stripe_box", "_from_x", "_to_x")
-        tiles = directory.select(*_TILE, "_box", "_from_y", "_to_y", "valid_from", "valid_to")
-        return cls(sites, stripes, tiles, tile_rows, n_tiles)
-
-    def home_visits(self, probes: DataFrame) -> DataFrame:
-        """Each probe with the one tile in whose territory it lies."""
-        return (
-            probes.join(F.broadcast(self.stripes), "_group")
-            .where("longitude >= _from_x AND longitude < _to_x")
-            .join(F.broadcast(self.tiles), ["_group", "_stripe"])
-            .where("latitude >= _from_y AND latitude < _to_y")
-            .select(*probes.columns, "_stripe", "_tile")
-        )
-
-    def visits_within(self, probes: DataFrame, reach_m: Column) -> DataFrame:
-        """Each probe with every tile that may hold a valid site within its reach, and the ``_gap`` to it."""
-        longitude, latitude = F.col("longitude"), F.col("latitude")
-        east, north = reach_in_degrees(latitude, F.col("_reach"))
-        return (
-            probes.withColumn("_reach", reach_m + _ROUNDING_SLACK_M)
-            .withColumns({"_reach_east": east, "_reach_north": north})
-            .join(F.broadcast(self.stripes), "_group")
-            .where(degrees_east_to_box(longitude, F.col("_stripe_box")) <= F.col("_reach_east"))
-            .join(F.broadcast(self.tiles), ["_group", "_stripe"])
-            .where("latitude BETWEEN _box.south - _reach_north AND _box.north + _reach_north")
-            .where("time BETWEEN valid_from AND valid_to")
-            .withColumn("_gap", least_distance_to_box_m(longitude, latitude, F.col("_box")))
-            .where("_gap <= _reach")
-        )
-
-    def search(
-        self,
-        visits: DataFrame,
-        n_visits: int,
-        answer_tile: Callable[[pa.Table, pa.Table], pa.Table],
-        answer: T.StructType,
-    ) -> DataFrame:
-        """Call ``answer_tile`` with each visited tile's sites and at most about a tile's worth of visitors.
-
-        ``n_visits`` need only be rough; it sets the number of tasks.
-        """
-        shares = F.broadcast(visits.groupBy(*_TILE).agg(F.expr(f"int(ceil(count(*) / {self.tile_rows})) AS _shares")))
-        visitors = visits.join(shares, _TILE).selectExpr(*visits.columns, "pmod(hash(probe), _shares) AS _share")
-        # The aliases give the sites columns of their own, as both sides of a cogroup must have.
-        hosts = self.sites.join(shares, _TILE).selectExpr(
-            *(f"{name} AS {name}" for name in self.sites.columns), "explode(sequence(0, _shares - 1)) AS _share"
-        )
-        task, n_tasks = [*_TILE, "_share"], self.n_tiles + n_visits // self.tile_rows + 1
-        together = visitors.repartition(n_tasks, *task).groupBy(*task)
-        together = together.cogroup(hosts.repartition(n_tasks, *task).groupBy(*task))
-        return together.applyInArrow(answer_tile, T.StructType([*visitors.schema, *answer]))
-
-
-def _directory(sites: DataFrame) -> DataFrame:
-    """One row per tile, with its own and its stripe's bounding box and territory.
-
-    Territories stretch from one box to the next, and outwards without end, so that they cover the globe.
-    """
-    boxes = sites.groupBy(*_TILE).agg(
-        F.min("longitude").alias("west"),
-        F.max("longitude").alias("east"),
-        F.min("latitude").alias("south"),
-        F.max("latitude").alias("north"),
-        F.min("valid_from").alias("valid_from"),
-        F.max("valid_to").alias("valid_to"),
-    )
-    stripe = "OVER (PARTITION BY _group, _stripe)"
-    northwards = "OVER (PARTITION BY _group, _stripe ORDER BY _tile)"
-    eastwards = "OVER (PARTITION BY _group, _opens_stripe ORDER BY _stripe)"
-    tiles = boxes.repartition("_group").selectExpr(
-        *_TILE,
-        "valid_from",
-        "valid_to",
-        "struct(west, east, south, north) AS _box",
-        f"""struct(min(west) {stripe} AS west, max(east) {stripe} AS east,
-                   min(south) {stripe} AS south, max(north) {stripe} AS north) AS _stripe_box""",
-        f"row_number() {northwards} = 1 AS _opens_stripe",
-        f"if(row_number() {northwards} = 1, double('-inf'), south) AS _from_y",
-        f"lead(south, 1, double('inf')) {northwards} AS _to_y",
-    )
-    return tiles.selectExpr(
-        "*",
-        f"if(row_number() {eastwards} = 1, double('-inf'), _stripe_box.west) AS _from_x",
-        f"lead(_stripe_box.west, 1, double('inf')) {eastwards} AS _to_x",
-    )
+    return unvisited.select(*_PROBE, "_stripe", "_tile", order.alias("_order")).where(F.col("_order") <= count)

@@ -6,6 +6,7 @@ Every refused file is written to ``refusals`` with the reason, so that its sende
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,23 +16,29 @@ from mansard.cleaning.sales import SALES_FIELDS, clean_sales, no_sales
 from mansard.cleaning.social_housing import PROGRAMME_FIELDS
 from mansard.operators.columns import union_by_name
 from mansard.plans.reports import Report, log_refusals, store_csv
-from mansard.sources.csv_files import sink_csv
+from mansard.sources.csv_files import scan_csv_typed, sink_csv
 from mansard.sources.csv_text import align_records
 from mansard.workspace import checkpoint_measured
 
 
+class _Review(NamedTuple):
+    """The parsed files, the refused ones, and which fields some usable file has (``None`` without such a file)."""
+
+    files: DataFrame
+    refused: DataFrame
+    delivered: list[str] | None
+
+
 def union_sales_files(files: DataFrame, refusals: str) -> DataFrame:
     """The records of all usable sales extracts as one text table, aligned by name, with the file's year."""
-    extracts = screen_sales_extracts(files)
-    _review("sales", extracts, refusals)
-    return align_records(extracts, SALES_FIELDS, carry=["annee"])
+    review = _review("sales", screen_sales_extracts(files), refusals)
+    return align_records(review.files, SALES_FIELDS, carry=["annee"])
 
 
 def read_semicolon_exports(files: DataFrame, refusals: str) -> DataFrame:
     """The records of all usable social housing exports as one text table; the remarks are optional."""
-    exports = screen_social_housing_exports(files)
-    _review("social_housing", exports, refusals)
-    return align_records(exports, [*PROGRAMME_FIELDS, "commentaires"])
+    review = _review("social_housing", screen_social_housing_exports(files), refusals)
+    return align_records(review.files, [*PROGRAMME_FIELDS, "commentaires"])
 
 
 def clean_sales_deliveries(files: DataFrame, dst: str, refusals: str) -> Report:
@@ -40,25 +47,20 @@ def clean_sales_deliveries(files: DataFrame, dst: str, refusals: str) -> Report:
     The test on a field is skipped only when no file has it. If some do, the files that lack it lose their
     records. Without any usable file, ``dst`` is left alone and the report is empty.
     """
-    extracts = screen_sales_extracts(files)
-    refused, delivered = _review("sales", extracts, refusals, SALES_FIELDS)
+    review = _review("sales", screen_sales_extracts(files), refusals, SALES_FIELDS)
     every_column = no_sales(files.sparkSession)
-    if delivered is None:
-        return Report("sales", every_column, 0, refused=refused)
-    sales = clean_sales(align_records(extracts, delivered, carry=["annee"]))
-    return store_csv("sales", union_by_name([every_column, sales]), dst, refused)
-
-
-def _review(
-    dataset: str, screened: DataFrame, refusals: str, fields: Sequence[str] = ()
-) -> tuple[DataFrame, list[str] | None]:
-    """Report the refused files. Return them, and which ``fields`` some usable file has (``None`` without one)."""
-    verdicts, seen = checkpoint_measured(
-        screened.select("file_path", "problem", "header"),
-        usable=F.count("header"),
-        **{field: F.expr(f"bool_or(array_contains(header, '{field}'))") for field in fields},
-    )
-    refused = verdicts.where("problem IS NOT NULL").select("file_path", "problem")
+    if review.delivered is None:
+        return Report("sales", every_column, 0, refused=review.refused)
+    sales = clean_sales(align_records(review.files, review.delivered, carry=["annee"]))
+    return store_csv("sales", union_by_name([every_column, sales]), dst, review.refused)
+
+
+def _review(dataset: str, screened: DataFrame, refusals: str, fields: Sequence[str] = ()) -> _Review:
+    """Store the parsed files, since parsing costs far more than reading them back, and report the refused ones."""
+    in_some_header = {field: F.bool_or(F.array_contains("header", field)) for field in fields}
+    parsed, seen = checkpoint_measured(screened, usable=F.count("header"), **in_some_header)
+    refused = parsed.where("problem IS NOT NULL").select("file_path", "problem")
     if seen["rows"]:
-        sink_csv(log_refusals(dataset, refused), refusals)
-    return refused, [field for field in fields if seen[field]] if seen["usable"] else None
+        sink_csv(refused, refusals)
+        refused = log_refusals(dataset, scan_csv_typed(parsed.sparkSession, refusals, refused.schema))
+    return _Review(parsed, refused, [field for field in fields if seen[field]] if seen["usable"] else None)

@@ -21,7 +21,7 @@ from mansard.functions.numbers import is_integer_text, to_number
 from mansard.operators.columns import derive, null_missing_words, quoted, select_existing, union_by_name
 from mansard.operators.filters import require_rows
 from mansard.sources import csv_splits, filesystem
-from mansard.sources.csv_text import more_fields_than
+from mansard.sources.csv_text import is_long_or_cut_off
 from mansard.sources.documents import decoded_path
 from mansard.sources.tables import text_schema
 
@@ -46,7 +46,7 @@ WRITE_OPTIONS = {
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 _IRREGULAR = "_irregular_record"
-_LONG_RECORD = "The record starting '%s' in %s has more fields than the header"
+_BAD_RECORD = "The record starting '%.40s' in %s has more fields than the header, or is cut off inside quotes"
 _HEADER_READERS = 16
 
 
@@ -169,22 +169,23 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     writer.csv(path, mode="overwrite", **WRITE_OPTIONS)
 
 
+def read_checked(
+    reader: DataFrameReader | DataStreamReader, path: str | list[str], names: Sequence[str], sep: str
+) -> DataFrame:
+    """Read text columns with a batch or stream reader that has its options, and add each row's ``_file``."""
+    marking = reader.options(sep=sep, columnNameOfCorruptRecord=_IRREGULAR, columnPruning=False)
+    records = marking.csv(path, schema=text_schema([*names, _IRREGULAR]))
+    return _require_sound(records.withColumn("_file", F.col("_metadata.file_path")), names, sep)
+
+
 def _scan(spark: SparkSession, paths: Sequence[str], header: Header, sep: str, multiline: bool) -> DataFrame:
     """Read files that have this header, with each row's ``_file``. Tasks refuse a part with another header."""
     names = _distinct_names(header.names)
-    reader = spark.read.options(**READ_OPTIONS).options(
-        sep=sep,
-        multiLine=multiline,
-        enforceSchema=names != list(header.names),
-        columnNameOfCorruptRecord=_IRREGULAR,
-        columnPruning=False,
-    )
+    reader = spark.read.options(**READ_OPTIONS).options(multiLine=multiline, enforceSchema=names != list(header.names))
     if header.line_end == "\r\n" or not multiline:
         # Left to detect the line ends, Spark would also alter or split at a carriage return inside quotes.
         reader = reader.option("lineSep", header.line_end)
-    records = reader.csv([filesystem.literal_path(path) for path in paths], schema=text_schema([*names, _IRREGULAR]))
-
-    return _without_long_records(records.withColumn("_file", F.col("_metadata.file_path")), names, sep)
+    return read_checked(reader, [filesystem.literal_path(path) for path in paths], names, sep)
 
 
 def _scan_in_splits(spark: SparkSession, path: str, header: Header, sep: str) -> DataFrame:
@@ -199,13 +200,13 @@ def _scan_in_splits(spark: SparkSession, path: str, header: Header, sep: str) ->
     schema = ", ".join(f"{quoted(name)} string" for name in [*names, _IRREGULAR])
     fields = F.from_csv("record", schema, {**_QUOTING, "sep": sep, "columnNameOfCorruptRecord": _IRREGULAR})
     records = derive(csv_splits.reassemble_records(lines, splits, sep, header.n_lines), fields=fields)
-    return _without_long_records(records.select("fields.*", F.lit(path).alias("_file")), names, sep)
+    return _require_sound(records.select("fields.*", F.lit(path).alias("_file")), names, sep)
 
 
-def _without_long_records(records: DataFrame, names: Sequence[str], sep: str) -> DataFrame:
-    """Spark marks short and long records alike, so the text of the marked ones is tested for surplus fields."""
-    too_long = more_fields_than(F.col(_IRREGULAR), len(names), sep).eqNullSafe(True)
-    return require_rows(records, ~too_long, F.format_string(_LONG_RECORD, quoted(names[0]), "_file")).drop(_IRREGULAR)
+def _require_sound(records: DataFrame, names: Sequence[str], sep: str) -> DataFrame:
+    """Spark marks every record of another length alike, so their text is tested to let only the short ones pass."""
+    is_bad = is_long_or_cut_off(F.col(_IRREGULAR), len(names), sep).eqNullSafe(True)
+    return require_rows(records, ~is_bad, F.format_string(_BAD_RECORD, quoted(names[0]), "_file")).drop(_IRREGULAR)
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:

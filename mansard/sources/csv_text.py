@@ -22,7 +22,8 @@ from mansard.sources.documents import read_whole_files
 SEPARATORS = (",", ";")
 
 # The comma stands for the separator. Possessive loops keep the regex engine's stack flat on long texts.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_INSIDE_QUOTES = r'(?:[^"]+|"")*+'
+_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")(?:[^,\r\n]+|\r(?!\n))*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _WELL_QUOTED_TEXT = rf"\A\uFEFF?+(?:{_RECORD}\r?\n)*+{_RECORD}\z"
 _BLANK_TEXT = r"\A\uFEFF?+(?:\r?\n)*+\z"
@@ -40,9 +41,10 @@ def is_record(text: Column, sep: str) -> Column:
     return F.regexp_like(text, _with_separator(rf"\A{_RECORD}\z", F.lit(sep)))
 
 
-def more_fields_than(record: Column, count: int, sep: str) -> Column:
-    """Whether the text of a record holds more than ``count`` fields, empty ones included."""
-    return F.regexp_like(record, _with_separator(rf"\A[\r\n]*+(?:{_FIELD},){{{count}}}+", F.lit(sep)))
+def is_long_or_cut_off(record: Column, count: int, sep: str) -> Column:
+    """Whether the text of a record holds more than ``count`` fields, empty ones included, or ends inside quotes."""
+    too_long, cut_off = rf"(?:{_FIELD},){{{count}}}+", rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
+    return F.regexp_like(record, _with_separator(rf"\A[\r\n]*+(?:{too_long}|{cut_off})", F.lit(sep)))
 
 
 def parse_files(files: DataFrame) -> DataFrame:

@@ -28,8 +28,7 @@ def nearest_social_housing(dwelling_sales: DataFrame, programmes: DataFrame) ->
     )
     sales = checkpoint(located(dwelling_sales).select("id_mutation", F.struct(*_POSITION, "annee").alias("probe")))
     probes = sales.select("probe").distinct().select("probe", "probe.*").withColumnRenamed("annee", "time")
-    found = nearest_sites(probes, sites, 1).select("probe", F.inline("nearest"))
-    answers = found.select("probe", "site.id_programme", "distance_m")
+    answers = nearest_sites(probes, sites, 1).select("probe", "site.id_programme", "distance_m")
     return join_lookup(sales, answers, ["probe"], "left").drop("probe")
 
 
@@ -53,7 +52,7 @@ def comparable_sales(dwelling_sales: DataFrame, *, count: int = 5, max_age_days:
 
     They are ordered by distance in whole metres, then by later date, then by id. Of the sales at one position,
     only the latest ``count`` can be chosen on a given day. So each is a candidate only until that many newer
-    ones have replaced it, and an estate with a third of all sales costs no more than any other address.
+    ones have replaced it, and an estate with a third of all sales offers no more than any other address.
     """
     place = ["type_local", *_POSITION]
     sales = located(dwelling_sales).selectExpr(*place, "id_mutation", "unix_date(sale_date) AS time", "prix_m2")
@@ -69,10 +68,10 @@ def comparable_sales(dwelling_sales: DataFrame, *, count: int = 5, max_age_days:
         )
         probes = sales.withColumnRenamed("id_mutation", "probe")
         found = nearest_sites(probes, sites, count, keys=["type_local"], whole_metres=True)
-    return found.selectExpr("probe", "posexplode(nearest) AS (position, match)").selectExpr(
+    return found.selectExpr(
         "probe AS id_mutation",
-        "bigint(position + 1) AS comparable_no",
-        "match.site.id_mutation AS comparable_id",
-        "bigint(match.distance_m) AS distance_m",
-        "match.site.prix_m2 AS comparable_prix_m2",
+        "place AS comparable_no",
+        "site.id_mutation AS comparable_id",
+        "bigint(distance_m) AS distance_m",
+        "site.prix_m2 AS comparable_prix_m2",
     )

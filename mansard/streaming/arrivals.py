@@ -5,8 +5,11 @@ from __future__ import annotations
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mansard.sources.csv_files import READ_OPTIONS
+from mansard.functions.dates import base_name
+from mansard.sources.csv_files import READ_OPTIONS, read_checked
+from mansard.sources.documents import decoded_path
 from mansard.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, text_schema
 
 
@@ -19,12 +22,12 @@ def read_arrivals(
     """Stream the lines of every file that appears at or below a folder, with all columns as text.
 
     Parquet files hold the raw table's columns. CSV files are extracts in the publisher's column order, and
-    their name is the ``source_file``; one with another header stops the stream rather than being misread.
+    their name is the ``source_file``. Another header or a surplus field stops the stream rather than being misread.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "parquet":
         return reader.schema(text_schema(REGISTER_COLUMNS)).parquet(path)
-    extracts = reader.options(**READ_OPTIONS, enforceSchema=False).schema(text_schema(REGISTER_FIELDS)).csv(path)
-    return extracts.selectExpr(*REGISTER_FIELDS, "_metadata.file_name AS source_file")
+    extracts = read_checked(reader.options(**READ_OPTIONS, enforceSchema=False), path, REGISTER_FIELDS, ",")
+    return extracts.select(*REGISTER_FIELDS, decoded_path(base_name(F.col("_file"))).alias("source_file"))
