@@ -35,24 +35,24 @@ def nearest_sites(
     A probe first searches its own tile. Each further pass takes it to the closest unvisited tiles that could
     still improve its answer, eight times as many as before, until there are none.
     """
-    probes, measured = checkpoint_measured(_grouped(probes, keys).select(*_PROBE))
+    probes = checkpoint(_grouped(probes, keys).select(*_PROBE))
     tiling = Tiling.of(_grouped(sites, keys))
     match = T.StructType().add("distance_m", T.DoubleType()).add("site", sites.schema["site"].dataType)
     answer = T.StructType().add("nearest", T.ArrayType(match))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")
     farthest = F.get("nearest", k - 1)["distance_m"] + (0.5 if whole_metres else 0.0)
 
-    def search(visits: DataFrame, n_visits: int) -> DataFrame:
-        found = tiling.search(visits, n_visits, lambda v, s: nearby.find_nearest(v, s, k, whole_metres), answer)
+    def search(visits: DataFrame) -> DataFrame:
+        found = tiling.search(visits, lambda v, s: nearby.find_nearest(v, s, k, whole_metres), answer)
         return found.selectExpr(*_PROBE, "nearest", "array(struct(_stripe, _tile)) AS _visited")
 
-    answers = checkpoint(search(tiling.home_visits(probes), measured["rows"]))
+    answers = checkpoint(search(tiling.home_visits(probes)))
     tiles_per_pass = _TILES_GROWTH
     while True:
         visits = tiling.visits_within(answers, F.coalesce(farthest, F.lit(math.inf)))
         visits, pending = checkpoint_measured(_closest_unvisited(visits, tiles_per_pass), most=F.max("_order"))
         if pending["rows"]:
-            merged = answers.unionByName(search(visits.drop("_order"), pending["rows"])).groupBy(*_PROBE)
+            merged = answers.unionByName(search(visits.drop("_order"))).groupBy(*_PROBE)
             answers = merged.agg(best, F.flatten(F.collect_list("_visited")).alias("_visited"))
         if (pending["most"] or 0) < tiles_per_pass:
             break
@@ -66,11 +66,11 @@ def nearest_sites(
 def sum_within(probes: DataFrame, sites: DataFrame, radius_m: float, weights: Sequence[str]) -> DataFrame:
     """Each unique ``probe`` with the sums of the whole-number ``weights`` of the sites within ``radius_m``."""
     any_time = F.lit(0)
-    probes, measured = checkpoint_measured(_grouped(probes, ()).withColumn("time", any_time).select(*_PROBE))
+    probes = checkpoint(_grouped(probes, ()).withColumn("time", any_time).select(*_PROBE))
     tiling = Tiling.of(_grouped(sites, ()).withColumns({"valid_from": any_time, "valid_to": any_time}))
     visits = tiling.visits_within(probes, F.lit(radius_m)).select(*_PROBE, "_stripe", "_tile")
     answer = T.StructType([T.StructField(name, T.LongType()) for name in weights])
-    found = tiling.search(visits, measured["rows"], lambda v, s: nearby.sum_within(v, s, radius_m, weights), answer)
+    found = tiling.search(visits, lambda v, s: nearby.sum_within(v, s, radius_m, weights), answer)
     shares = union_by_name([found.select("probe", *weights), probes.select("probe")])
     return shares.groupBy("probe").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in weights))
 

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,7 +40,6 @@ class Tiling:
     stripes: DataFrame
     tiles: DataFrame
     tile_rows: int
-    n_tiles: int
 
     @classmethod
     def of(cls, sites: DataFrame) -> Tiling:
@@ -58,7 +57,7 @@ class Tiling:
         directory = checkpoint(_directory(sites))
         stripes = directory.where("_opens_stripe").select("_group", "_stripe", "_stripe_box", "_from_x", "_to_x")
         tiles = directory.select(*_TILE, "_box", "_from_y", "_to_y", "valid_from", "valid_to")
-        return cls(sites, stripes, tiles, tile_rows, n_tiles)
+        return cls(sites, stripes, tiles, tile_rows)
 
     def home_visits(self, probes: DataFrame) -> DataFrame:
         """Each probe with the one tile in whose territory it lies."""
@@ -87,26 +86,25 @@ class Tiling:
         )
 
     def search(
-        self,
-        visits: DataFrame,
-        n_visits: int,
-        answer_tile: Callable[[pa.Table, pa.Table], pa.Table],
-        answer: T.StructType,
+        self, visits: DataFrame, answer_tile: Callable[[pa.Table, pa.Table], pa.Table], answer: T.StructType
     ) -> DataFrame:
-        """Call ``answer_tile`` with each visited tile's sites and at most about a tile's worth of visitors.
-
-        ``n_visits`` need only be rough; it sets the number of tasks.
-        """
-        shares = F.broadcast(visits.groupBy(*_TILE).agg(F.expr(f"int(ceil(count(*) / {self.tile_rows})) AS _shares")))
-        visitors = visits.join(shares, _TILE).selectExpr(*visits.columns, "pmod(hash(probe), _shares) AS _share")
-        # The aliases give the sites columns of their own, as both sides of a cogroup must have.
-        hosts = self.sites.join(shares, _TILE).selectExpr(
-            *(f"{name} AS {name}" for name in self.sites.columns), "explode(sequence(0, _shares - 1)) AS _share"
-        )
-        task, n_tasks = [*_TILE, "_share"], self.n_tiles + n_visits // self.tile_rows + 1
-        together = visitors.repartition(n_tasks, *task).groupBy(*task)
-        together = together.cogroup(hosts.repartition(n_tasks, *task).groupBy(*task))
-        return together.applyInArrow(answer_tile, T.StructType([*visitors.schema, *answer]))
+        """Call ``answer_tile`` with each visited tile's sites and at most about a tile's worth of visitors."""
+        shares = F.ceil(F.count("*") / self.tile_rows).alias("_shares")
+        first_task = F.sum("_shares").over(Window.orderBy(*_TILE)) - F.col("_shares")
+        visited = visits.groupBy(*_TILE).agg(shares).withColumn("_first_task", first_task)
+        visited, measured = checkpoint_measured(visited, tasks=F.sum("_shares"))
+
+        def by_task(rows: DataFrame, share: Column) -> GroupedData:
+            shared = rows.join(F.broadcast(visited), _TILE).withColumn("_share", share)
+            # The aliases give each side columns of its own, as a cogroup requires.
+            own = [F.col(name).alias(name) for name in rows.columns]
+            numbered = shared.select(*own, F.expr("int(_first_task + _share) AS _task"))
+            return numbered.repartitionById(measured["tasks"] or 1, "_task").groupBy("_task")
+
+        visitors = by_task(visits, F.expr("pmod(hash(probe), _shares)"))
+        hosts = by_task(self.sites, F.expr("explode(sequence(0, _shares - 1))"))
+        schema = T.StructType([*visits.schema, T.StructField("_task", T.IntegerType()), *answer])
+        return visitors.cogroup(hosts).applyInArrow(answer_tile, schema)
 
 
 def _directory(sites: DataFrame) -> DataFrame:

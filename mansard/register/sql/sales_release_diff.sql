@@ -1,4 +1,4 @@
-WITH later AS (FROM @without_missing_words(mutation_reissue)),
+WITH later AS (FROM @without_missing_words(mutation_reissue) WHERE source_file IS NOT NULL),
 earlier AS (FROM @without_missing_words(mutation_lines) WHERE source_file IN (SELECT source_file FROM later)),
 tagged AS (
     SELECT 'old' AS tag, * FROM earlier

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mansard.cleaning.sales import DWELLING_TYPES, clean_sales
 from mansard.functions.dates import to_day
-from mansard.functions.keys import row_digest
+from mansard.functions.keys import DIGEST, row_digest
 from mansard.functions.numbers import comma_number, unit_price
 from mansard.operators.columns import null_missing_words
 from mansard.operators.filters import drop_missing, filter_in
@@ -101,15 +101,20 @@ def repeat_sales(dwelling_sales: DataFrame) -> DataFrame:
 def sales_release_diff(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     """The transactions that a later download adds, removes or changes, in the files that it holds.
 
-    Equal lines are paired one to one, so a changed number of copies is a change too.
+    Equal lines are paired one to one, so a changed number of copies is a change too. Lines without a file name
+    cannot be compared.
     """
-    replaced = join_lookup(old_lines, new_lines.select("source_file").distinct(), ["source_file"])
-    both = replaced.selectExpr(*REGISTER_COLUMNS, "1 AS old", "0 AS new").union(
-        new_lines.selectExpr(*REGISTER_COLUMNS, "0 AS old", "1 AS new")
-    )
+
+    def digests(lines: DataFrame, **side: int) -> DataFrame:
+        named = null_missing_words(lines).where("source_file IS NOT NULL")
+        weights = [F.lit(weight).alias(name) for name, weight in side.items()]
+        return named.select("source_file", "id_mutation", *row_digest(REGISTER_COLUMNS), *weights)
+
+    new = digests(new_lines, old=0, new=1)
+    old = join_lookup(digests(old_lines, old=1, new=0), new.select("source_file").distinct(), ["source_file"])
     copies = (
-        null_missing_words(both)
-        .groupBy("source_file", "id_mutation", *row_digest(REGISTER_COLUMNS))
+        old.unionByName(new)
+        .groupBy("source_file", "id_mutation", *DIGEST)
         .agg(F.sum("old").alias("old"), F.sum("new").alias("new"))
     )
     transactions = copies.groupBy("source_file", "id_mutation").agg(

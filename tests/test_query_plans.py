@@ -5,6 +5,7 @@ import re
 import pytest
 
 from mansard.datasets import Datasets
+from mansard.operators.proximity import sum_within
 from mansard.quality.files import file_shapes
 from mansard.sources.yearly import read_years, replace_years
 
@@ -60,3 +61,11 @@ def test_a_year_is_read_without_the_others(spark, tmp_path, plan_of):
     replace_years(spark.range(2021, 2024).selectExpr("id", "id AS annee"), str(tmp_path))
     plan = plan_of(read_years(spark, str(tmp_path)).where("annee = 2022"))
     assert re.search(r"PartitionFilters: \[.*annee#\d+ = 2022", plan)
+
+
+def test_visitors_and_sites_are_each_shuffled_once_to_their_tile(spark, as_if_huge, plan_of):
+    places = spark.range(100).selectExpr("id AS probe", "id / 1e4D AS longitude", "0D AS latitude", "1L AS weight")
+    plan = plan_of(sum_within(places, places.drop("probe"), 100.0, ["weight"]))
+    to_tiles, back_to_probes = 2, 1
+    assert shuffles(plan) == to_tiles + back_to_probes
+    assert "Cartesian" not in plan and "NestedLoop" not in plan

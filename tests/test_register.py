@@ -55,6 +55,7 @@ def test_resales_on_one_day_follow_their_ids(spark):
 def test_a_release_is_compared_copy_by_copy_in_its_own_files(spark):
     old = [line(id_mutation=name) for name in ("same", "gone", "fewer", "fewer", None)] + [line(2021)]
     new = [line(id_mutation=name) for name in ("same", "new", "fewer")] + [line(id_mutation="NA", latitude="1")]
+    new += [line(source_file="NA")]
     assert_same_rows(
         transactions.sales_release_diff(text_frame(spark, old), text_frame(spark, new)).drop("source_file"),
         [
