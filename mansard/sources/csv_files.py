@@ -191,7 +191,7 @@ def _scan(spark: SparkSession, paths: Sequence[str], header: Header, sep: str, m
 def _scan_in_splits(spark: SparkSession, path: str, header: Header, sep: str) -> DataFrame:
     """Read one plain file with many tasks. Its lines are shuffled only if some record spans several."""
     lines = csv_splits.read_split_lines(spark, path)
-    splits, flips = csv_splits.count_flips(lines)
+    flips = lines.where("flips = 1").count()
     if flips == 0:
         return _scan(spark, [path], header, sep, multiline=False)
     if flips % 2:
@@ -199,7 +199,7 @@ def _scan_in_splits(spark: SparkSession, path: str, header: Header, sep: str) ->
     names = _distinct_names(header.names)
     schema = ", ".join(f"{quoted(name)} string" for name in [*names, _IRREGULAR])
     fields = F.from_csv("record", schema, {**_QUOTING, "sep": sep, "columnNameOfCorruptRecord": _IRREGULAR})
-    records = derive(csv_splits.reassemble_records(lines, splits, sep, header.n_lines), fields=fields)
+    records = derive(csv_splits.reassemble_records(lines, sep, header.n_lines), fields=fields)
     return _require_sound(records.select("fields.*", F.lit(path).alias("_file")), names, sep)
 
 

@@ -14,7 +14,7 @@ from mansard.operators.filters import require_rows
 from mansard.operators.joins import join_lookup
 from mansard.sources import filesystem
 from mansard.sources.csv_text import is_record
-from mansard.workspace import checkpoint_measured
+from mansard.workspace import checkpoint
 
 _STRAY_QUOTE = "The record starting '%.40s' has a stray quote; read the file with split_above=None"
 
@@ -30,16 +30,12 @@ def read_split_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def count_flips(lines: DataFrame) -> tuple[DataFrame, int]:
-    """One row per split with the ``flips_before`` it, and the number of flips in the whole file."""
-    splits = lines.groupBy("split").agg(F.sum("flips").alias("flips"))
-    before = F.sum("flips").over(Window.orderBy("split")) - F.col("flips")
-    splits, measured = checkpoint_measured(splits.withColumn("flips_before", before), flips=F.sum("flips"))
-    return splits.drop("flips"), measured["flips"]
-
-
-def reassemble_records(lines: DataFrame, splits: DataFrame, sep: str, header_lines: int) -> DataFrame:
+def reassemble_records(lines: DataFrame, sep: str, header_lines: int) -> DataFrame:
     """The ``record`` texts after the header. Only the lines of records that span several are gathered."""
+    # Spark sizes splits by the number of live cores. Storing the lines keeps them from moving between the passes.
+    lines = checkpoint(lines)
+    before = F.sum("flips").over(Window.orderBy("split")) - F.col("flips")
+    splits = lines.groupBy("split").agg(F.sum("flips").alias("flips")).select("split", before.alias("flips_before"))
     in_split = Window.partitionBy("split").orderBy("line").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     placed = join_lookup(lines, splits, ["split"]).withColumns(
         {

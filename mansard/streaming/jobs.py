@@ -8,7 +8,7 @@ as '10 minutes' to keep it running.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,10 @@ from mansard.sources.tables import REGISTER_COLUMNS, text_schema
 MONTH_KEY = ("district", "sale_month")
 PARCEL_KEY = ("id_parcelle",)
 
+# A query fixes the number of its state partitions from this setting when it first starts.
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_MONTH_PARTITIONS = 4
+_LEAST_PARCEL_PARTITIONS = 16
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,7 +50,7 @@ def stream_clean_sales(lines: DataFrame, table: str, progress: str, interval: st
 def stream_monthly_prices(lines: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Keep the sales figures of each district and month in a table keyed by ``MONTH_KEY``.
 
-    The state is one small row per district and month.
+    Lines are folded on the map side into one small row per district and month, so a few partitions hold the state.
     """
     months = (
         dated(in_postal_districts(clean_sales(in_yearly_files(lines))))
@@ -59,14 +63,16 @@ def stream_monthly_prices(lines: DataFrame, table: str, progress: str, interval:
             F.max("prix_m2").alias("max_prix_m2"),
         )
     )
-    return _start(_upserting(months, KeyedTable(lines.sparkSession, table, MONTH_KEY)), progress, interval)
+    with _settings(lines.sparkSession, {_PARTITIONS: _MONTH_PARTITIONS}):
+        return _start(_upserting(months, KeyedTable(lines.sparkSession, table, MONTH_KEY)), progress, interval)
 
 
 def stream_parcel_latest(lines: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Keep each parcel's number of sales and its latest sale in a table keyed by ``PARCEL_KEY``.
 
     The latest sale is a maximum, so the order of arrival does not matter and a busy parcel is folded on the map
-    side. There is a state row for every parcel, which is kept on disk rather than on the executors' heap.
+    side. There is a state row for every parcel. Unless the session says otherwise, the state is kept on disk
+    rather than on the executors' heap, in a partition for each core that the cluster has at the first start.
     """
     parcels = (
         dated(clean_sales(in_yearly_files(lines), carry=PARCEL_KEY))
@@ -79,8 +85,10 @@ def stream_parcel_latest(lines: DataFrame, table: str, progress: str, interval:
         )
         .select(*PARCEL_KEY, "n_sales", "first_date", "latest.*")
     )
-    with _state_on_disk(lines.sparkSession):
-        return _start(_upserting(parcels, KeyedTable(lines.sparkSession, table, PARCEL_KEY)), progress, interval)
+    spark = lines.sparkSession
+    defaults = {**_STATE_ON_DISK, _PARTITIONS: max(spark.sparkContext.defaultParallelism, _LEAST_PARCEL_PARTITIONS)}
+    with _settings(spark, {key: spark.conf.get(key, None) or value for key, value in defaults.items()}):
+        return _start(_upserting(parcels, KeyedTable(spark, table, PARCEL_KEY)), progress, interval)
 
 
 def stream_distinct_lines(lines: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
@@ -155,13 +163,16 @@ def _start(writer: DataStreamWriter, progress: str, interval: str | None) -> Str
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in the block use RocksDB for their state, unless the session has made its own choice."""
-    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_ON_DISK[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Queries started in the block take a copy of these settings; the session then gets its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -35,7 +35,9 @@ def deliver(spark, tmp_path):
     def run(job, **options):
         def catch_up():
             lines = read_arrivals(spark, str(inbox))
+            settings = spark.conf.getAll
             job(lines, table=str(table), progress=str(progress), **options).awaitTermination()
+            assert spark.conf.getAll == settings
 
         for number, lines in enumerate([FIRST, LATE]):
             pq.write_table(pa.Table.from_pylist(lines, schema), inbox / f"{number}.parquet")
@@ -63,7 +65,6 @@ def test_a_late_line_is_counted_but_never_replaces_a_newer_one(spark, deliver):
     table = KeyedTable(spark, deliver(jobs.stream_parcel_latest), jobs.PARCEL_KEY)
     earlier, day = date(2022, 3, 1), date(2022, 3, 4)
     assert_same_rows(table.read(), [("p1", 4, earlier, day, "m1", 10_000.0), ("p2", 2, day, day, "m2", 4000.0)])
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_each_line_is_archived_once(spark, deliver):
