@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mansard.catalog import all_queries
 from mansard.datasets import Datasets
+from mansard.operators.columns import MissingColumnsError
 from mansard.plans import cleaning, landing
 from mansard.plans.rebuild import DATASETS, rebuild_all_layers
+from mansard.plans.reports import log
 from mansard.plans.tabulate import tabulate_sources
 from mansard.session import build_session
 from mansard.sources.csv_files import sink_csv
@@ -51,8 +53,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.command is _stream and (options.job == "price_alerts") != bool(options.baseline):
         parser.error("--baseline is needed for price_alerts, and for no other stream")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("mansard").setLevel(logging.INFO)
-    return options.command(options) or 0
+    log.setLevel(logging.INFO)
+    try:
+        return options.command(options) or 0
+    except (FileNotFoundError, MissingColumnsError) as error:
+        log.error("%s", error)
+        return 1
 
 
 def _land(options: Namespace) -> int:

@@ -32,6 +32,9 @@ def _width_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.ArrayType):
         item = _width_sql("item", kind.elementType)
         return f"coalesce(aggregate({value}, {_ROW_OVERHEAD}L, (total, item) -> total + {item}), 8)"
+    if isinstance(kind, T.MapType):
+        entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _width_sql(f"map_entries({value})", T.ArrayType(entry))
     if isinstance(kind, T.StringType | T.BinaryType):
         return f"8 + coalesce(octet_length({value}), 0)"
     return "8"

@@ -23,7 +23,7 @@ log = logging.getLogger("mansard")
 
 @dataclass(frozen=True)
 class Report:
-    """A stored dataset: a lazy view of it, its row count, its first rows and the files that were refused."""
+    """A stored dataset: a lazy view of it, how many rows the job wrote, the first of them, and the refused files."""
 
     dataset: str
     table: DataFrame

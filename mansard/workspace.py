@@ -24,17 +24,13 @@ def shared_folder(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="mansard-"))
+        context.setCheckpointDir(configured or _new_folder(spark, f"file:{tempfile.gettempdir()}", "mansard"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    store, path = filesystem.resolve(spark, folder)
-    store.mkdirs(path)
-    store.deleteOnExit(path)
-    return folder
+    return _new_folder(spark, shared_folder(spark), label)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -70,3 +66,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Make a folder with a name that nothing else has, and have it removed when the application ends."""
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
+    store, path = filesystem.resolve(spark, folder)
+    store.mkdirs(path)
+    store.deleteOnExit(path)
+    return folder

@@ -35,6 +35,11 @@ def test_mistakes_are_explained_before_spark_starts(capsys, command, complaint):
     assert complaint in capsys.readouterr().err.partition("error:")[2]
 
 
+def test_an_absent_input_ends_with_a_message_and_a_failing_status(mansard, caplog):
+    assert mansard("clean rents --src ~/absent --dst ~/clean") == 1
+    assert "No CSV file or folder at" in caplog.text
+
+
 def test_sales_are_landed_relanded_and_cleaned(mansard, tmp_path):
     write_extract(tmp_path / "later", 2025, [record()])
     assert mansard("land sales transport --source ~/source --raw ~/raw") == 0

@@ -87,6 +87,8 @@ def test_no_task_gets_all_of_a_dominant_key(spark, as_if_huge, operator, hot_key
 def test_measured_size_counts_text_and_nested_values(spark):
     table = frame(spark, [("é" * 500, [{"x": 1.0}] * 100), (None, None)], "name string, edges array<struct<x: double>>")
     assert 1800 < table.select(size_in_bytes(table)).first()[0] < 5000
+    properties = table.selectExpr("map('name', name) AS properties")
+    assert 1000 < properties.select(size_in_bytes(properties)).first()[0] < 1300
 
 
 def test_running_totals_continue_across_slices(spark, several_tasks, dice):
