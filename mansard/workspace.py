@@ -5,9 +5,10 @@ Everything is kept under the shared folder that the cluster names in ``spark.che
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import Any
 
@@ -41,21 +42,52 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 def checkpoint_measured(df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint ``df`` and evaluate aggregates over it in the same pass; ``rows`` is always among them."""
-    observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in measures.items()]
-    stored = checkpoint(df.observe(observation, F.expr("count(*) AS rows"), *aggregates))
-    return stored, observation.get
+    observed, observation = _observed(df, measures)
+    return checkpoint(observed), observation.get
+
+
+class Scratch:
+    """A new folder for the intermediate Parquet tables of one job.
+
+    As a context manager it removes that folder on leaving, so nothing that outlives the block may read its tables.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = scratch_folder(spark, label)
+        self._numbers = itertools.count()
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        store, path = filesystem.resolve(self._spark, self._folder)
+        store.cancelDeleteOnExit(path)
+        store.delete(path, True)
+
+    def new_path(self) -> str:
+        """A location inside the folder that nothing uses yet."""
+        return f"{self._folder}/table-{next(self._numbers)}"
+
+    def table(self, df: DataFrame) -> DataFrame:
+        """Write ``df`` and read it back."""
+        path = self.new_path()
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def measured(self, df: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :meth:`table`, with aggregates evaluated in the same pass; ``rows`` is always among them."""
+        observed, observation = _observed(df, measures)
+        return self.table(observed), observation.get
 
 
 def scratch_table(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` as Parquet in a scratch folder and read it back, for loops that join a table to itself.
+    """Write ``df`` as Parquet that lasts until the application ends, and read it back.
 
-    A checkpoint keeps the optimiser's size estimate, which such a loop would raise to a power in every pass
-    until planning stalls. A written table has its true size.
+    A checkpoint keeps the optimiser's size estimate, which a loop that joins a table to itself would raise to a
+    power in every pass until planning stalls. A written table has its true size.
     """
-    path = f"{scratch_folder(df.sparkSession, label)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return Scratch(df.sparkSession, label).table(df)
 
 
 @contextmanager
@@ -68,6 +100,12 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def _observed(df: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    aggregates = [measure.alias(name) for name, measure in measures.items()]
+    return df.observe(observation, F.expr("count(*) AS rows"), *aggregates), observation
+
+
 def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder with a name that nothing else has, and have it removed when the application ends."""
     folder = f"{parent}/{label}-{uuid.uuid4().hex}"
