@@ -11,11 +11,14 @@ A document is a row with an integer ``doc_id`` and a ``text``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mansard.llm.kernels.arrays import by_shares
+from mansard.operators.columns import evaluate_once
 from mansard.operators.joins import join_lookup
 
 KEY = ("doc_order", "doc_digest")
@@ -42,6 +45,16 @@ def uniform_draw(seed: int, *identity: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / float(2**53)
 
 
+def of_text(kernel: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """A vectorised function of the whole text, with a result of the SQL type ``kind``."""
+    return F.arrow_udf(by_shares(kernel), kind)(whole_text())
+
+
+def computed(docs: DataFrame, result: Column) -> DataFrame:
+    """Every document as the struct ``row``, beside a costly ``result`` that no later filter computes again."""
+    return evaluate_once(docs.select(F.struct("*").alias("row"), result.alias("result")), "result")
+
+
 def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every document as the struct ``row``, beside its findings, which have at most one row per ``KEY``.
 
@@ -52,7 +65,7 @@ def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
 
 def unboxed(boxed: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:
-    """Undo :func:`beside`. ``columns`` replace those of the same name in place, or are appended."""
+    """The columns of ``row`` again. ``columns`` replace those of the same name in place, or are appended."""
     added = dict(columns or {})
     own = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in boxed.schema["row"].dataType.names]
     return boxed.select(*own, *(column.alias(name) for name, column in added.items()))

@@ -12,7 +12,6 @@ from mansard.workspace import Scratch
 
 _PADDING = " \t\r\f\v"
 _WINDOW_HASH = ("high", "low")
-_NO_SPANS = "CAST(array() AS array<struct<start: int, end: int>>)"
 
 
 def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
@@ -26,21 +25,32 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     every line becomes empty. Of different texts under one id, the one with the smaller hash counts as earlier.
     Fully repeated rows are one occurrence and remove nothing from each other. An empty table stays empty.
     """
+    spans = F.coalesce("spans", F.array())
+    columns = {
+        "text": F.col("remaining"),
+        "n_lines": F.when(F.col("row.text") != "", F.size("lines")).otherwise(0).cast("long"),
+        "n_removed_lines": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
+        "removed_spans": spans,
+    }
+    return unboxed(_cut(docs, window), columns)
+
+
+def without_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+    """Like :func:`remove_repeated_lines`, with the input's columns only and without the rows that it leaves blank."""
+    survivors = _cut(docs, window).where(F.isnull("spans") | F.col("remaining").rlike(r"\S"))
+    return unboxed(survivors, {"text": F.col("remaining")})
+
+
+def _cut(docs: DataFrame, window: int) -> DataFrame:
+    """Each boxed row with its ``lines``, the ``spans`` to remove, which are null if none, and the ``remaining`` text."""
     if window < 1:
         raise ValueError("A window needs at least one line.")
     with Scratch(docs.sparkSession, "line-windows") as scratch:
         later = _later_occurrences(scratch.table(_windows(docs, window)))
         covered = later.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("windows"))
         boxed = beside(docs, covered.select(*KEY, _merged(F.col("windows")).alias("spans")))
-
-    text, spans = F.col("row.text"), F.coalesce("spans", F.expr(_NO_SPANS))
-    columns = {
-        "text": F.when(F.isnull("spans"), text).otherwise(F.array_join(_outside(F.col("lines"), spans), "\n")),
-        "n_lines": F.when(text != "", F.size("lines")).otherwise(0).cast("long"),
-        "n_removed_lines": F.aggregate(spans, F.lit(0).cast("long"), lambda n, span: n + span["end"] - span["start"]),
-        "removed_spans": spans,
-    }
-    return unboxed(derive(boxed, lines=F.split(text, "\n")), columns)
+    rest = F.array_join(_outside(F.col("lines"), F.col("spans")), "\n")
+    return derive(boxed, lines=F.split("row.text", "\n")).withColumn("remaining", F.coalesce(rest, "row.text"))
 
 
 def _windows(docs: DataFrame, window: int) -> DataFrame:

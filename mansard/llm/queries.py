@@ -6,9 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.llm.decontamination import find_contamination
+from mansard.llm.language import fit_language, identify_language
 from mansard.llm.line_dedup import remove_repeated_lines
 from mansard.llm.mixing import BALANCED, plan_mix
+from mansard.llm.near_dedup import Similarity, near_duplicate_groups
+from mansard.llm.quality import fit_quality, score_quality
+from mansard.llm.substring_dedup import remove_repeated_substrings
 from mansard.llm.topics import with_tokens_and_topic
+from mansard.llm.toxicity import fit_toxicity, score_toxicity
+from mansard.llm.training import is_held_out
 from mansard.workspace import scratch_table
 
 
@@ -17,6 +23,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One column of the labels as ``label``, for the documents that are not held out."""
+    return read_table(spark, folder, "labels").where(~is_held_out()).select("doc_id", F.col(name).alias("label"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its calibrated probability in a balanced mix, and say whether it was drawn."""
     described = with_tokens_and_topic(read_table(spark, folder, "documents"))
@@ -26,7 +37,38 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document without the three-line windows that occur earlier in the corpus."""
-    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return remove_repeated_lines(_texts(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity and locate its offending sentences, learning nothing from held-out ones."""
+    docs = _texts(spark, folder).withColumn("held_out", is_held_out())
+    return score_toxicity(docs, fit_toxicity(docs, training_labels(spark, folder, "toxic"))).drop("text")
+
+
+def language_guesses(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language, learning nothing from held-out ones."""
+    model = fit_language(read_table(spark, folder, "documents").where(~is_held_out()))
+    return identify_language(_texts(spark, folder).withColumn("held_out", is_held_out()), model).drop("text")
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Say how much of every document lies in 50-byte strings of earlier ones, with a digest of the rest."""
+    return remove_repeated_substrings(_texts(spark, folder), min_bytes=50).selectExpr(
+        "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept, 256) AS kept_sha256"
+    )
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose three-word shingles are 85% alike, and mark the earliest of each group."""
+    groups = near_duplicate_groups(_texts(spark, folder), Similarity(shingle_words=3, threshold=0.85))
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality, learning nothing from held-out ones."""
+    docs = _texts(spark, folder).withColumn("held_out", is_held_out())
+    return score_quality(docs, fit_quality(docs, training_labels(spark, folder, "quality"))).drop("text")
 
 
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,3 +84,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
         "contaminated",
         F.size("near_item_ids").cast("long").alias("n_near_items"),
     )
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
