@@ -7,7 +7,7 @@ import unicodedata
 import numpy as np
 import pyarrow as pa
 
-from mansard.llm.kernels.arrays import SHARE_ROWS, as_structs, distinct, true_spans
+from mansard.llm.kernels.arrays import GOLDEN, SHARE_ROWS, as_structs, distinct, ranges, true_spans
 from mansard.llm.kernels.characters import LINE_BREAK, SENTENCE_MARKS, Characters, SpanHasher
 
 STATISTICS = (
@@ -31,6 +31,8 @@ STATISTICS = (
 
 _SPACE, _LOWER, _UPPER, _DIGIT, _END_MARK, _PAUSE, _SYMBOL = _KINDS = range(7)
 _PAUSES = ",;:'\"()-’“”«»、，"
+# Different words are counted stretch by stretch. Over a whole text their share would fall with its length.
+_STRETCH_WORDS = 200
 _OWNER_BITS = SHARE_ROWS.bit_length()
 
 
@@ -47,15 +49,16 @@ def text_statistics(texts: pa.Array) -> pa.Array:
 
     starts, ends = true_spans(kinds != _SPACE)
     words, hashes = characters.owners(starts), hasher(starts, ends)
-    vocabulary, frequencies = _distinct_per_text(words, hashes)
-    top_frequency = np.zeros(len(texts), np.int64)
-    np.maximum.at(top_frequency, vocabulary, frequencies)
+    n_words, top_frequency = per_text(words), np.zeros(len(texts), np.int64)
+    np.maximum.at(top_frequency, *_distinct_per_text(words, hashes))
+    stretches = ranges(0, n_words).astype(np.uint64) // _STRETCH_WORDS
+    vocabulary, _ = _distinct_per_text(words, hashes + stretches * GOLDEN)
     has_letter = np.logical_or.reduceat((kinds == _LOWER) | (kinds == _UPPER), starts)
     stutters = (hashes[1:] == hashes[:-1]) & (words[1:] == words[:-1])
 
     line_starts, line_ends = true_spans(characters.codes != LINE_BREAK)
     lines = characters.owners(line_starts)
-    n_words, n_lines = per_text(words), per_text(lines)
+    n_lines = per_text(lines)
     fractions = {
         "n_words": (n_words, 1),
         "mean_word_length": (n_visible, n_words),
