@@ -17,6 +17,10 @@ OFFENDING_FROM = 0.5
 
 # A word's beginnings of these lengths are features too, so that its inflections and compounds are recognised.
 _STEM_LENGTHS = (4, 5, 6, 7)
+# A feature with so little evidence, which chance gives to many, has a penalty of 1.
+_CHANCE_EVIDENCE = 3.0
+# Keeps the bias finite when the classes are separable.
+_BIAS_PENALTY = 0.1
 
 
 class Sentences:
@@ -96,11 +100,12 @@ class ToxicityModel:
         return as_structs(score=scores, sentences=as_lists(np.searchsorted(found, sentences.bounds), spans))
 
 
-def fit_noisy_or(examples: pa.Table, features: np.ndarray, penalty: float, n_steps: int) -> ToxicityModel:
-    """Maximise the likelihood of the documents' labels, less an L1 ``penalty``, by projected Adam steps.
+def fit_noisy_or(examples: pa.Table, features: np.ndarray, evidence: np.ndarray, n_steps: int) -> ToxicityModel:
+    """Maximise the likelihood of the documents' labels, less an adaptive L1 penalty, by projected Adam steps.
 
-    Weights cannot be negative, so harmless words never excuse a sentence. Sentences without a feature all have
-    the same score and are only counted.
+    ``evidence`` is how much each feature says about the labels by itself, in nats. More of it means a smaller
+    penalty and a higher start, away from the flat region around 0. Weights cannot be negative, so harmless words
+    never excuse a sentence. Sentences without a feature all have the same score and are only counted.
     """
     labels, importance, n_sentences = (examples[name].to_numpy() for name in ("label", "weight", "n_sentences"))
     (numbers, bounds), (indices, _) = flattened(examples["sentences"]), flattened(examples["features"])
@@ -108,18 +113,18 @@ def fit_noisy_or(examples: pa.Table, features: np.ndarray, penalty: float, n_ste
     firsts, sizes = runs(documents << 32 | numbers)
     instances, owners = np.repeat(np.arange(len(firsts)), sizes), documents[firsts]
     n_plain = n_sentences - np.bincount(owners, minlength=len(labels))
+    penalties = (_CHANCE_EVIDENCE / np.maximum(evidence, 1)) ** 2
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         hazards, plain = np.logaddexp(0, bias + np.bincount(instances, weights[indices])), np.logaddexp(0, bias)
         predicted = -np.expm1(-np.bincount(owners, hazards, len(labels)) - n_plain * plain)
         errors = importance * (1 - labels / np.maximum(predicted, 1e-12))
         pulls = errors[owners] * -np.expm1(-hazards)
-        # The penalty also draws the bias towards 0, which keeps it finite when the classes are separable.
-        on_bias = pulls.sum() + (errors * n_plain).sum() * -np.expm1(-plain) + penalty * np.sign(bias)
-        return np.append(np.bincount(indices, pulls[instances], len(features)) + penalty, on_bias)
+        on_bias = pulls.sum() + (errors * n_plain).sum() * -np.expm1(-plain) + _BIAS_PENALTY * np.sign(bias)
+        return np.append(np.bincount(indices, pulls[instances], len(features)) + penalties, on_bias)
 
-    parameters = np.zeros(len(features) + 1)
-    parameters[-1] = np.log(((importance * labels).sum() + 1e-3) / ((importance * n_sentences).sum() + 1e3))
+    base_rate = ((importance * labels).sum() + 1e-6) / ((importance * n_sentences).sum() + 1)
+    parameters = np.append(np.minimum(evidence / 2, 6), np.log(base_rate))
     momentum, energy = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, n_steps + 1) if n_sentences.any() else ():
         slope = gradient(parameters[:-1], parameters[-1])

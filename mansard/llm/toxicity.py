@@ -24,7 +24,6 @@ def fit_toxicity(
     bound: SampleBound = SampleBound(),
     *,
     max_features: int = 4096,
-    penalty: float = 1.0,
     n_steps: int = 400,
 ) -> ToxicityModel:
     """Fit a sentence scorer on a bounded sample. ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
@@ -34,10 +33,10 @@ def fit_toxicity(
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = labelled_sample(docs, labels.withColumn("label", F.col("label").cast("int")), bound, scratch)
-        features = _telling_features(sample, max_features)
+        features, evidence = _telling_features(sample, max_features)
         reduced = sample.select("label", "weight", "draw", of_text(partial(bags, features), BAG).alias("bag"))
         examples = reduced.select("label", "weight", "draw", "bag.*").toArrow().sort_by("draw")
-    return fit_noisy_or(examples, features, penalty, n_steps)
+    return fit_noisy_or(examples, features, evidence, n_steps)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -55,16 +54,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unboxed(computed(docs, of_text(model.judge, VERDICT)), columns)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """Of the features that are at least twice as common in toxic documents, those that say most about the label."""
+def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of the features that are twice as common in toxic documents, the most informative, and their information."""
     n_toxic, n_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     present = sample.select("label", F.explode(of_text(vocabularies, "array<long>")).alias("feature"))
     counts = present.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     typical = counts.where((toxic >= 2) & (toxic * n_clean >= 2 * clean * n_toxic))
-    remaining_entropy = _entropy(toxic, clean) + _entropy(n_toxic - toxic, n_clean - clean)
-    best = typical.orderBy(remaining_entropy, "feature").limit(max_features)
-    return best.select("feature").toArrow()["feature"].to_numpy()
+    remaining = _entropy(toxic, clean) + _entropy(n_toxic - toxic, n_clean - clean)
+    rated = typical.select("feature", (_entropy(F.lit(n_toxic), F.lit(n_clean)) - remaining).alias("evidence"))
+    best = rated.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
+    return best["feature"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _entropy(first: Column, second: Column) -> Column:
