@@ -8,6 +8,7 @@ the one closest to the corpus in relative entropy. Built-in functions only; the
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from mansard.workspace import Scratch, scratch_table
 UNKNOWN = "unknown"
 
 _CELLS_PER_TASK = 1_000_000
+_STALLED = 0.005
 _log = logging.getLogger(__name__)
 
 
@@ -46,8 +48,8 @@ def rake(
 
     The result has a row per cell that can be drawn: ``cell``, the array of its values, its ``tokens`` in the corpus
     and its ``share`` of the mix. Null is the value ``unknown``. Sweeps stop when no share of a value is off by more
-    than the relative ``tolerance``. Empty cells can make targets contradict each other. Then a warning is logged
-    after ``max_sweeps``, the last dimension is met, and ``misfit`` says how far a cell's other targets are missed.
+    than the relative ``tolerance``. Empty cells can make targets contradict each other. Then the sweeps stall, a
+    warning is logged, the last dimension is met, and ``misfit`` says how far a cell's other targets are missed.
     """
     if not targets or max_sweeps < 1:
         raise ValueError("Raking needs at least one dimension and one sweep.")
@@ -59,12 +61,14 @@ def rake(
         cells, measured = scratch.measured(cells.withColumn("share", F.col("tokens").cast("double")))
         n_tasks = measured["rows"] // _CELLS_PER_TASK + 1
         cells, margin_sizes = _with_targets(cells.coalesce(n_tasks), dict(zip(values, targets.values(), strict=True)))
+        misfit = math.inf
         for _ in range(max_sweeps):
             cells, measured = scratch.measured(_sweep(cells.coalesce(n_tasks), margin_sizes), misfit=F.max("misfit"))
-            if (measured["misfit"] or 0) <= tolerance:
+            previous, misfit = misfit, measured["misfit"] or 0.0
+            if misfit <= tolerance or math.isclose(misfit, previous, rel_tol=_STALLED):
                 break
-        else:
-            _log.warning("After %d sweeps a target is still missed by %.2g.", max_sweeps, measured["misfit"])
+        if misfit > tolerance:
+            _log.warning("Raking has ended with a target still missed by %.2g%%.", 100 * misfit)
         return scratch_table(cells.select("cell", "tokens", "share", "misfit"), "mix")
 
 

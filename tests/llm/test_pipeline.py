@@ -29,7 +29,8 @@ def planted(tmp_path, small_tables):
     item = pq.read_table(f"{small_tables}/benchmark.parquet")["text"][0].as_py()
 
     def fresh(text):
-        return " ".join(reversed(text.split()))
+        """Prose in one line that shares no passage with the text: each sentence backwards."""
+        return " ".join(" ".join(own.split()[::-1]).capitalize() + "." for own in text.split(".") if own.split())
 
     cases = {
         JUNK: "$$$ ".join(texts[0].split()),
