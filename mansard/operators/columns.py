@@ -98,8 +98,16 @@ def if_column_present(df: DataFrame, col: str, step: Callable[[DataFrame], DataF
 
 
 def union_by_name(dfs: Iterable[DataFrame]) -> DataFrame:
-    """Append tables by column name, with nulls where one lacks a column. Repeated rows stay."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), dfs)
+    """Append tables by column name, with nulls where one lacks a column. Repeated rows stay.
+
+    Names that differ only in case are an error, because Spark would merge them and could not address them apart.
+    """
+    tables = list(dfs)
+    spellings: dict[str, str] = {}
+    for name in (name for table in tables for name in table.columns):
+        if spellings.setdefault(name.lower(), name) != name:
+            raise ValueError(f"The columns {spellings[name.lower()]} and {name} differ only in case")
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
 
 
 def null_missing_words(df: DataFrame) -> DataFrame:

@@ -2,6 +2,9 @@
 
 Spark's defaults would lose data here without an error: it binds the columns of several files by position,
 splits a record at a quoted line break, cuts off surplus fields and trims values on writing.
+
+Every dataset is read by the same rules, whatever its size. One that cannot be read unchanged is refused when it
+is opened, so before a job has overwritten anything.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ import csv
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
+from contextlib import closing, suppress
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,23 +21,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mansard.functions.numbers import is_integer_text, to_number
-from mansard.operators.columns import derive, null_missing_words, quoted, select_existing, union_by_name
+from mansard.operators.columns import null_missing_words, quoted, select_existing, union_by_name
 from mansard.operators.filters import require_rows
-from mansard.sources import csv_splits, filesystem
-from mansard.sources.csv_text import is_long_or_cut_off
+from mansard.sources import filesystem
+from mansard.sources.csv_checks import BrokenCsvError, require_sound_lines
+from mansard.sources.csv_text import has_surplus_fields
 from mansard.sources.documents import decoded_path
 from mansard.sources.tables import text_schema
 
-SPLIT_ABOVE_BYTES = 256 * 2**20
 RECORDS_PER_PART = 1_000_000
 
-_QUOTING = {
+READ_OPTIONS = {
+    "header": True,
+    "multiLine": True,
     "escape": '"',
     # The default is the NUL character, which the parser would then drop from quoted values.
     "charToEscapeQuoteEscaping": '"',
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
-READ_OPTIONS = {"header": True, "multiLine": True, **_QUOTING}
 WRITE_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -46,16 +50,15 @@ WRITE_OPTIONS = {
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 _IRREGULAR = "_irregular_record"
-_BAD_RECORD = "The record starting '%.40s' in %s has more fields than the header, or is cut off inside quotes"
+_BAD_RECORD = "The record starting '%.40s' in %s has more fields than the header"
 _HEADER_READERS = 16
 
 
 class Header(NamedTuple):
-    """The first record of a dataset, how it ends, and the number of lines up to that end."""
+    """The first record of a dataset, and how it ends."""
 
     names: tuple[str, ...]
     line_end: str
-    n_lines: int
 
 
 def read_header(spark: SparkSession, path: str, sep: str = ",") -> Header:
@@ -71,37 +74,30 @@ def read_header(spark: SparkSession, path: str, sep: str = ",") -> Header:
             yield consumed[-1]
 
     if file is not None:
-        with closing(filesystem.read_lines(spark, file)) as lines:
+        with closing(filesystem.read_lines(spark, file)) as lines, suppress(UnicodeDecodeError, csv.Error):
             for record in csv.reader(remembered(lines), delimiter=sep):
                 if record:
-                    return Header(tuple(record), "\r\n" if consumed[-1].endswith("\r\n") else "\n", len(consumed))
-    raise ValueError(f"{path} has no header")
+                    return Header(tuple(record), "\r\n" if consumed[-1].endswith("\r\n") else "\n")
+    raise BrokenCsvError(f"{path} has no header in UTF-8")
 
 
 def scan_csv(
-    spark: SparkSession,
-    path: str,
-    sep: str = ",",
-    *,
-    verbatim: bool = False,
-    split_above: int | None = SPLIT_ABOVE_BYTES,
+    spark: SparkSession, path: str, sep: str = ",", *, verbatim: bool = False, multiline: bool = True
 ) -> DataFrame:
-    """Read a dataset with every column as text. Short records are padded; a surplus field is an error.
+    """Read a dataset with every column as text. Words such as 'NA' become null unless ``verbatim`` is set.
 
-    Words such as 'NA' become null unless ``verbatim`` is set. Each part or compressed file is read by one task.
-    A plain file of more than ``split_above`` bytes is shared among many, even if it holds quoted line breaks.
+    Short records are padded. A surplus field, an unclosed quote and mixed line ends are errors.
+
+    Each file is read by one task, since a record may span lines. ``multiline=False`` lets many tasks share a large
+    plain file; a quoted line break is then an error, and a line of only white space counts as empty.
     """
-    header = read_header(spark, path, sep)
-    if split_above is not None and filesystem.plain_file_bytes(spark, path) > split_above:
-        table = _scan_in_splits(spark, path, header, sep).drop("_file")
-    else:
-        table = _scan(spark, [path], header, sep, multiline=True).drop("_file")
+    table = _scan(spark, [path], read_header(spark, path, sep), sep, multiline).drop("_file")
     return table if verbatim else null_missing_words(table)
 
 
-def scan_csv_semicolon(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_semicolon(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read a semicolon export, which may start with a byte-order mark, as text."""
-    return scan_csv(spark, path, ";")
+    return scan_csv(spark, path, ";", multiline=multiline)
 
 
 def scan_csv_gzip(spark: SparkSession, path: str, *, verbatim: bool = False) -> DataFrame:
@@ -111,13 +107,13 @@ def scan_csv_gzip(spark: SparkSession, path: str, *, verbatim: bool = False) ->
     return scan_csv(spark, path, verbatim=verbatim)
 
 
-def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+def scan_csv_inferred(spark: SparkSession, path: str, sep: str = ";", *, multiline: bool = True) -> DataFrame:
     """Read a dataset and make a column ``bigint`` or ``double`` if all its values are, at the cost of a second pass.
 
     Spark's own inference would take 'NA' for text and '1d' for a number. Codes lose their leading zeros either
     way, which is why the jobs land text by default.
     """
-    texts = scan_csv(spark, path, sep)
+    texts = scan_csv(spark, path, sep, multiline=multiline)
     values = [F.col(quoted(name)) for name in texts.columns]
     kinds = texts.select(*map(_narrowest_type, values)).first()
     return texts.select(*(value.cast(kind) for value, kind in zip(values, kinds, strict=True)))
@@ -169,44 +165,24 @@ def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     writer.csv(path, mode="overwrite", **WRITE_OPTIONS)
 
 
-def read_checked(
-    reader: DataFrameReader | DataStreamReader, path: str | list[str], names: Sequence[str], sep: str
-) -> DataFrame:
-    """Read text columns with a batch or stream reader that has its options, and add each row's ``_file``."""
-    marking = reader.options(sep=sep, columnNameOfCorruptRecord=_IRREGULAR, columnPruning=False)
-    records = marking.csv(path, schema=text_schema([*names, _IRREGULAR]))
-    return _require_sound(records.withColumn("_file", F.col("_metadata.file_path")), names, sep)
-
-
 def _scan(spark: SparkSession, paths: Sequence[str], header: Header, sep: str, multiline: bool) -> DataFrame:
     """Read files that have this header, with each row's ``_file``. Tasks refuse a part with another header."""
-    names = _distinct_names(header.names)
-    reader = spark.read.options(**READ_OPTIONS).options(multiLine=multiline, enforceSchema=names != list(header.names))
-    if header.line_end == "\r\n" or not multiline:
+    files, names = [filesystem.literal_path(path) for path in paths], _distinct_names(header.names)
+    require_sound_lines(spark, files, sep, header.line_end, multiline)
+    reader = spark.read.options(**READ_OPTIONS).options(
+        sep=sep,
+        multiLine=multiline,
         # Left to detect the line ends, Spark would also alter or split at a carriage return inside quotes.
-        reader = reader.option("lineSep", header.line_end)
-    return read_checked(reader, [filesystem.literal_path(path) for path in paths], names, sep)
-
-
-def _scan_in_splits(spark: SparkSession, path: str, header: Header, sep: str) -> DataFrame:
-    """Read one plain file with many tasks. Its lines are shuffled only if some record spans several."""
-    lines = csv_splits.read_split_lines(spark, path)
-    flips = lines.where("flips = 1").count()
-    if flips == 0:
-        return _scan(spark, [path], header, sep, multiline=False)
-    if flips % 2:
-        raise ValueError(f"{path} has an unclosed or stray quote; for the latter, read it with split_above=None")
-    names = _distinct_names(header.names)
-    schema = ", ".join(f"{quoted(name)} string" for name in [*names, _IRREGULAR])
-    fields = F.from_csv("record", schema, {**_QUOTING, "sep": sep, "columnNameOfCorruptRecord": _IRREGULAR})
-    records = derive(csv_splits.reassemble_records(lines, sep, header.n_lines), fields=fields)
-    return _require_sound(records.select("fields.*", F.lit(path).alias("_file")), names, sep)
-
-
-def _require_sound(records: DataFrame, names: Sequence[str], sep: str) -> DataFrame:
-    """Spark marks every record of another length alike, so their text is tested to let only the short ones pass."""
-    is_bad = is_long_or_cut_off(F.col(_IRREGULAR), len(names), sep).eqNullSafe(True)
-    return require_rows(records, ~is_bad, F.format_string(_BAD_RECORD, quoted(names[0]), "_file")).drop(_IRREGULAR)
+        lineSep=header.line_end,
+        enforceSchema=names != list(header.names),
+        columnNameOfCorruptRecord=_IRREGULAR,
+        columnPruning=False,
+    )
+    records = reader.csv(files, schema=text_schema([*names, _IRREGULAR]))
+    records = records.withColumn("_file", F.col("_metadata.file_path"))
+    # Spark marks every record of another length alike, so their text is tested to let only the short ones pass.
+    is_long = has_surplus_fields(F.col(_IRREGULAR), len(names), sep).eqNullSafe(True)
+    return require_rows(records, ~is_long, F.format_string(_BAD_RECORD, quoted(names[0]), "_file")).drop(_IRREGULAR)
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:

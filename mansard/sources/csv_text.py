@@ -36,15 +36,21 @@ def read_deliveries(spark: SparkSession, folder: str, pattern: str, sep: str) ->
     return read_whole_files(spark, folder, pattern).select("file_path", F.lit(sep).alias("sep"), "file_text")
 
 
-def is_record(text: Column, sep: str) -> Column:
-    """Whether the text is exactly one well-quoted record, without its line end."""
-    return F.regexp_like(text, _with_separator(rf"\A{_RECORD}\z", F.lit(sep)))
+def is_record(line: Column, sep: str, line_end: str) -> Column:
+    """Whether a line is one well-quoted record, with no other kind of line end outside its quotes."""
+    field = _field_of_line(line_end)
+    return F.regexp_like(line, _with_separator(rf"\A\uFEFF?+{field}(?:,{field})*+\z", F.lit(sep)))
 
 
-def is_long_or_cut_off(record: Column, count: int, sep: str) -> Column:
-    """Whether the text of a record holds more than ``count`` fields, empty ones included, or ends inside quotes."""
-    too_long, cut_off = rf"(?:{_FIELD},){{{count}}}+", rf'(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
-    return F.regexp_like(record, _with_separator(rf"\A[\r\n]*+(?:{too_long}|{cut_off})", F.lit(sep)))
+def ends_inside_quotes(line: Column, sep: str, line_end: str) -> Column:
+    """Whether a line starts a record and breaks off in a quoted field."""
+    pattern = rf'\A\uFEFF?+(?:{_field_of_line(line_end)},)*+"{_INSIDE_QUOTES}\z'
+    return F.regexp_like(line, _with_separator(pattern, F.lit(sep)))
+
+
+def has_surplus_fields(record: Column, count: int, sep: str) -> Column:
+    """Whether the text of a record holds more than ``count`` fields, empty ones included."""
+    return F.regexp_like(record, _with_separator(rf"\A[\r\n]*+(?:{_FIELD},){{{count}}}+", F.lit(sep)))
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -87,6 +93,12 @@ def align_records(parsed: DataFrame, names: Sequence[str], carry: Sequence[str]
     return records.selectExpr("file_path", "bigint(_index + 1) AS record_no", *values, *carry)
 
 
+def _field_of_line(line_end: str) -> str:
+    """Where records end in CRLF, Spark also ends one at a lone CR. Where they end in LF, only a final CR is amiss."""
+    plain = r"[^,\r\n]*+" if line_end == "\r\n" else r"(?:[^,\r]+|\r(?!\z))*+"
+    return rf'(?:"{_INSIDE_QUOTES}"|(?!"){plain})'
+
+
 def _with_separator(pattern: str, sep: Column) -> Column:
     return F.replace(F.lit(pattern), F.lit(","), F.concat(F.lit("\\"), sep))
 

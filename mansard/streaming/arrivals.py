@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.dates import base_name
-from mansard.sources.csv_files import READ_OPTIONS, read_checked
+from mansard.operators.filters import require_rows
+from mansard.sources.csv_text import align_records, parse_files
 from mansard.sources.documents import decoded_path
 from mansard.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, text_schema
 
+_FOLDER_OF_PARTS = r"/([^/]*\.csv(?:\.[^/]*)?)/[^/]+\z"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -21,13 +24,20 @@ def read_arrivals(
 ) -> DataFrame:
     """Stream the lines of every file that appears at or below a folder, with all columns as text.
 
-    Parquet files hold the raw table's columns. CSV files are extracts in the publisher's column order, and
-    their name is the ``source_file``. Another header or a surplus field stops the stream rather than being misread.
+    Parquet files hold the raw table's columns. CSV files are extracts, or the parts in a folder that is named like
+    one, and that name is the ``source_file``. As in a batch, each file is read under its own header, and a broken
+    one stops the stream rather than being misread. A CSV file is parsed whole, so deliver a large year in parts.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "parquet":
         return reader.schema(text_schema(REGISTER_COLUMNS)).parquet(path)
-    extracts = read_checked(reader.options(**READ_OPTIONS, enforceSchema=False), path, REGISTER_FIELDS, ",")
-    return extracts.select(*REGISTER_FIELDS, decoded_path(base_name(F.col("_file"))).alias("source_file"))
+
+    texts = reader.text(path, wholetext=True)
+    files = texts.select(decoded_path(F.col("_metadata.file_path")), F.lit(","), "value")
+    complaint = F.format_string("%s is broken: %s", "file_path", "problem")
+    sound = require_rows(parse_files(files.toDF("file_path", "sep", "file_text")), F.isnull("problem"), complaint)
+    folder = F.nullif(F.regexp_extract("file_path", _FOLDER_OF_PARTS, 1), F.lit(""))
+    named = sound.withColumn("source_file", F.coalesce(folder, base_name(F.col("file_path"))))
+    return align_records(named, REGISTER_FIELDS, carry=["source_file"]).select(*REGISTER_COLUMNS)
