@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.dates import base_name
 from mansard.sources import filesystem
 
+# Spark's text writer always names its files '.txt'. Its CSV writer takes any suffix, and with these options it writes
+# one line as it is. JSON cannot hold the separator, which is a control character.
+_GEOJSON_FILES = {"extension": "geojson", "sep": "\x01", "quote": "", "escape": "", "maxRecordsPerFile": 1}
 _STORED_NAME = r"/file_name=([^/]+)/[^/]+\z"
 
 
@@ -19,13 +25,16 @@ def decoded_path(c: Column) -> Column:
 def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """One row of ``file_path`` and ``file_text`` for each matching file at or below a path.
 
-    Spark schedules no task for a file of zero bytes. Those are added from the listing, so that they can be
-    reported like any other bad file.
+    Spark lists the files in bulk, but schedules no task for one of zero bytes. Those are the listed files that a
+    scan of names alone does not return. They are added, so that they can be reported like any other bad file.
     """
-    files = spark.read.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
-    texts = files.select(decoded_path(F.col("_metadata.file_path")), "value").toDF("file_path", "file_text")
-    empty = [(file, "") for file in filesystem.empty_files(spark, path, pattern)]
-    return texts.union(spark.createDataFrame(empty, texts.schema)) if empty else texts
+    options = {"pathGlobFilter": pattern, "recursiveFileLookup": True}
+    files = spark.read.text(path, wholetext=True, **options)
+    filled = spark.read.load(path, "binaryFile", **options).select(_file_path("_metadata.file_path"))
+    listed = spark.createDataFrame(pa.table({"address": pa.array(filesystem.input_files(files), pa.string())}))
+    empty = listed.select(_file_path("address")).join(filled, "file_path", "left_anti")
+    texts = files.select(_file_path("_metadata.file_path"), F.col("value").alias("file_text"))
+    return texts.union(empty.withColumn("file_text", F.lit("")))
 
 
 def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -39,10 +48,17 @@ def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFr
     return read_whole_files(spark, path, pattern).select(name.alias("file_name"), "file_text")
 
 
-def write_documents(documents: DataFrame, folder: str) -> None:
-    """Overwrite a folder with one UTF-8 file per row, in a subfolder ``file_name=<its unique name>``.
+def write_documents(documents: DataFrame, folder: str, by: Sequence[str] = ("file_name",)) -> None:
+    """Overwrite a folder with a UTF-8 ``.geojson`` file for each valid JSON ``file_text``, in a subfolder per ``by``.
 
-    Tasks write the files and Spark commits them together, so a retried task leaves no partial document.
+    A document is put on one line, which changes only its layout. Tasks write the files and Spark commits them
+    together, so a retried task leaves no partial document.
     """
-    writer = documents.select("file_name", "file_text").write.partitionBy("file_name")
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(folder)
+    one_line = F.regexp_replace("file_text", r"[\r\n]\s*", "").alias("file_text")
+    writer = documents.select(*by, one_line).write.partitionBy(*by).mode("overwrite")
+    writer.options(**_GEOJSON_FILES, partitionOverwriteMode="static").csv(folder)
+
+
+def _file_path(address: str) -> Column:
+    """One spelling for a file's address; Spark gives one without a host with one slash or with three."""
+    return decoded_path(F.regexp_replace(address, r"\A([^/]*)///", "$1/")).alias("file_path")

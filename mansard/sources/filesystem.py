@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 from py4j.java_gateway import JavaClass, JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _READ_BYTES = 4096
 
@@ -44,18 +45,24 @@ def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[En
     store, location = resolve(spark, folder)
     if not store.exists(location):
         return []
-    # The listing leaves the JVM as one text; a call per entry would take minutes for a large table.
     listing = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(store.listStatus(location))
-    paths = _java(spark, "scala.Predef").genericWrapArray(listing).mkString("\0").split("\0")
-    entries = (Entry(path.rpartition("/")[2], path) for path in paths if path)
+    entries = (Entry(path.rpartition("/")[2], path) for path in _texts(spark, listing))
     return sorted(entry for entry in entries if _is_visible(entry.name) and fnmatchcase(entry.name, pattern))
 
 
-def plain_file_bytes(spark: SparkSession, location: str) -> int:
-    """The size of an uncompressed file; zero for a compressed file or a folder."""
+def input_files(df: DataFrame) -> list[str]:
+    """The addresses of the files that Spark has listed for a table, empty ones included."""
+    return _texts(df.sparkSession, df._jdf.inputFiles())
+
+
+def version(spark: SparkSession, location: str) -> str:
+    """A short text that changes when the file, or the folder of uniquely named parts, is written again."""
     store, path = resolve(spark, location)
     status = store.getFileStatus(path)
-    return status.getLen() if status.isFile() and _codec(spark, path) is None else 0
+    if status.isFile():
+        return f"v{status.getLen()}-{status.getModificationTime()}"
+    names = "/".join(entry.name for entry in list_folder(spark, location))
+    return f"v{hashlib.sha256(names.encode()).hexdigest()[:16]}"
 
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:
@@ -66,17 +73,6 @@ def first_data_file(spark: SparkSession, location: str) -> str | None:
     return None
 
 
-def empty_files(spark: SparkSession, location: str, pattern: str) -> Iterator[str]:
-    """The matching files of zero bytes at or below a location."""
-    for status in _statuses(spark, location):
-        is_folder = status.isDirectory()
-        if (is_folder or status.getLen() == 0) and _is_visible(name := status.getPath().getName()):
-            if is_folder:
-                yield from empty_files(spark, status.getPath().toString(), pattern)
-            elif fnmatchcase(name, pattern):
-                yield status.getPath().toString()
-
-
 def read_lines(spark: SparkSession, file: str) -> Iterator[str]:
     """The lines of a UTF-8 file with their endings, decompressed and fetched only as they are consumed."""
     store, path = resolve(spark, file)
@@ -101,6 +97,11 @@ def _java(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
 
 
+def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
+    """A Java array, fetched as one text. A call per entry would take minutes for the files of a large table."""
+    return [text for text in _java(spark, "scala.Predef").genericWrapArray(array).mkString("\0").split("\0") if text]
+
+
 def _codec(spark: SparkSession, path: JavaObject) -> JavaObject | None:
     codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
     return codecs(spark._jsc.hadoopConfiguration()).getCodec(path)

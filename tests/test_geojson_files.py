@@ -14,7 +14,7 @@ from mansard.functions.geojson import point_geometry
 from mansard.indicators.queries import district_indicators
 from mansard.operators.scoping import in_yearly_files
 from mansard.plans import cleaning, landing, publishing
-from mansard.sources.documents import read_documents, write_documents
+from mansard.sources.documents import read_documents, read_whole_files, write_documents
 from mansard.sources.geojson import scan_geojson, sink_geojson
 from mansard.sources.tables import read_table
 from tests import builders
@@ -50,9 +50,12 @@ def collections_below(folder):
 
 def test_documents_keep_their_names_and_replace_earlier_ones(spark, tmp_path):
     names = ["_hidden", ".dot", "a/b:c", "50% + é.geojson", "a%20b"]
+    text = ' [\r\n"a,\\"b\\\\", "#é",\t1\n] '
     write_documents(documents(spark, {"stale": "0"}), str(tmp_path))
-    write_documents(documents(spark, dict.fromkeys(names, "[\n1]")), str(tmp_path))
-    assert dict(read_documents(spark, str(tmp_path)).collect()) == dict.fromkeys(names, "[\n1]\n")
+    write_documents(documents(spark, dict.fromkeys(names, text)), str(tmp_path))
+    one_line = "".join(text.strip().splitlines()) + "\n"
+    assert dict(read_documents(spark, str(tmp_path)).collect()) == dict.fromkeys(names, one_line)
+    assert [json.loads(file.read_bytes()) for file in tmp_path.glob("*/*.geojson")] == [json.loads(text)] * len(names)
 
 
 def test_scanning_gives_the_features_in_order(spark, source):
@@ -134,15 +137,26 @@ def test_rendered_collections_hold_the_clean_features_in_order(spark, small_tabl
     assert {name: json.loads(text)["features"] for name, text in rendered} == expected
 
 
-def test_copies_of_one_row_cannot_outgrow_a_document(spark, tmp_path):
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_a_group_takes_the_fewest_documents_even_if_its_rows_are_copies(spark, tmp_path, any_size, partitions):
     point = point_geometry(F.lit(2.0), F.lit(48.0)).alias("geometry")
-    rows = spark.range(0, 105, 1, 2).select(point, (F.col("id") < 100).alias("busy"), F.lit("same").alias("name"))
-    sink_geojson(rows, str(tmp_path), shard_by=["busy"], max_features=20)
-    sizes = list(map(len, collections_below(tmp_path / "busy=true")))
-    assert sum(sizes) == 100 and max(sizes) <= 20
+    busy = F.when(F.col("id") % 21 > 0, True).alias("busy")
+    rows = spark.range(0, 105, 1, partitions).select(point, busy, F.lit("same").alias("name"))
+    sink_geojson(rows, str(tmp_path), shard_by=["busy"], max_features=30)
+    assert sorted(map(len, collections_below(tmp_path / "busy=true"))) == [10, 30, 30, 30]
+    assert len(list(tmp_path.rglob("*.geojson"))) == 5
     assert scan_geojson(spark, str(tmp_path)).count() == 105
 
 
+def test_empty_files_are_found_among_thousands_of_folders(spark, tmp_path):
+    for number in range(2000):
+        folder = tmp_path / f"batch {number % 10}" / f"{number % 100}%" / str(number)
+        write_file(folder / "é.json", "1" * (number % 500))
+    files = read_whole_files(spark, str(tmp_path)).collect()
+    assert len(files) == 2000
+    assert sorted(int(path.split("/")[-2]) for path, text in files if not text) == [0, 500, 1000, 1500]
+
+
 def test_a_table_without_rows_is_written_as_an_empty_collection(spark, tmp_path):
     sink_geojson(builders.frame(spark, [], "geometry string, name string"), str(tmp_path))
     assert collections_below(tmp_path) == [[]]
