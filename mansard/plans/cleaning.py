@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.cleaning.boundaries import BOUNDARY_PROPERTIES, clean_boundaries
@@ -19,9 +21,9 @@ from mansard.functions.geojson import build_feature
 from mansard.operators.columns import union_by_name
 from mansard.operators.ordering import sort_rows
 from mansard.operators.scoping import in_yearly_files
-from mansard.plans.reports import Report, log, log_refusals, store_csv
+from mansard.plans.reports import REFUSALS, ExtractShape, Report, log, store_csv, store_refusals
 from mansard.sources import filesystem
-from mansard.sources.csv_files import scan_csv, scan_csv_semicolon, scan_datasets
+from mansard.sources.csv_files import read_header, scan_csv, scan_csv_semicolon, scan_datasets
 from mansard.sources.documents import read_documents, write_documents
 from mansard.sources.geojson import collect_features, explode_features, parse_documents
 from mansard.sources.yearly import read_years
@@ -33,17 +35,21 @@ EXTRACT_PATTERN = "dvf_paris_*.csv.gz"
 def clean_sales_extracts(spark: SparkSession, folder: str, dst: str) -> Report:
     """Clean every yearly gzip extract in a folder, each read under its own header.
 
-    A matching name without a year is refused. With nothing to read, ``dst`` is left alone and the report is empty.
+    The report gives each extract's columns and its raw and kept rows. A matching name without a year is refused.
+    With nothing to read, the table in ``dst`` is left alone and the report is empty.
     """
     matching = filesystem.list_folder(spark, folder, EXTRACT_PATTERN)
-    extracts = [entry.path for entry in matching if re.fullmatch(EXTRACT_NAME, entry.name)]
-    yearless = [(entry.name, "no_year") for entry in matching if not re.fullmatch(EXTRACT_NAME, entry.name)]
-    refused = log_refusals("sales", spark.createDataFrame(yearless, ["file_name", "problem"])) if yearless else None
-    if not extracts:
+    extracts = {int(name[1]): entry for entry in matching if (name := re.fullmatch(EXTRACT_NAME, entry.name))}
+    if extracts:
+        report = _clean_extracts(spark, extracts, dst)
+    else:
         log.warning("sales: no yearly extract in %s", folder)
-        return Report("sales", no_sales(spark), 0, refused=refused)
-    lines = scan_datasets(spark, extracts, columns=SALES_FIELDS)
-    return store_csv("sales", clean_sales(in_yearly_files(lines)), dst, refused)
+        report = Report("sales", no_sales(spark), 0)
+
+    if yearless := [(entry.name, "no_year") for entry in matching if entry not in extracts.values()]:
+        refused = spark.createDataFrame(yearless, ["file_name", "problem"])
+        return replace(report, refused=store_refusals("sales", refused, f"{dst}/{REFUSALS}"))
+    return report
 
 
 def clean_landed_sales(spark: SparkSession, src: str, dst: str) -> Report:
@@ -51,25 +57,28 @@ def clean_landed_sales(spark: SparkSession, src: str, dst: str) -> Report:
     return store_csv("sales", clean_sales(read_years(spark, src)), dst)
 
 
-def clean_rent_files(spark: SparkSession, src: str, dst: str) -> Report:
+def clean_rent_files(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> Report:
     """Clean the raw rents and store them by year, zone and neighbourhood."""
-    return _store_sorted("rents", clean_rents(scan_csv(spark, src, verbatim=True)), RENT_ORDER, dst)
+    rents = clean_rents(scan_csv(spark, src, verbatim=True, multiline=multiline))
+    return _store_sorted("rents", rents, RENT_ORDER, dst)
 
 
-def clean_social_housing_files(spark: SparkSession, src: str, dst: str) -> Report:
+def clean_social_housing_files(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> Report:
     """Clean the raw programmes and store them by year and district code."""
-    programmes = clean_social_housing(scan_csv(spark, src, verbatim=True))
+    programmes = clean_social_housing(scan_csv(spark, src, verbatim=True, multiline=multiline))
     return _store_sorted("social_housing", programmes, PROGRAMME_ORDER, dst)
 
 
-def clean_population_files(spark: SparkSession, src: str, dst: str) -> Report:
+def clean_population_files(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> Report:
     """Clean the raw population and store it by year and district code."""
-    return _store_sorted("population", clean_population(scan_csv(spark, src, verbatim=True)), POPULATION_ORDER, dst)
+    population = clean_population(scan_csv(spark, src, verbatim=True, multiline=multiline))
+    return _store_sorted("population", population, POPULATION_ORDER, dst)
 
 
-def clean_income_files(spark: SparkSession, src: str, dst: str) -> Report:
+def clean_income_files(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> Report:
     """Clean the semicolon income file as it is published; it has no landing job."""
-    return store_csv("income", clean_income(from_published_header(scan_csv_semicolon(spark, src))), dst)
+    blocks = from_published_header(scan_csv_semicolon(spark, src, multiline=multiline))
+    return store_csv("income", clean_income(blocks), dst)
 
 
 def clean_boundary_files(spark: SparkSession, src: str, dst: str) -> Report:
@@ -84,29 +93,48 @@ def clean_boundary_documents(documents: DataFrame, dst: str) -> Report:
     written as an empty collection. The report's table has one row per kept feature.
     """
     parsed = checkpoint(parse_documents(documents).drop("file_text"))
-    refused = log_refusals("boundaries", parsed.where("problem IS NOT NULL").select("file_name", "problem"))
     boundaries, counts = checkpoint_measured(clean_boundaries(explode_features(parsed)))
 
     features = boundaries.withColumn("feature", build_feature(F.col("geometry"), BOUNDARY_PROPERTIES))
     accepted = parsed.where("problem IS NULL").select("file_name")
     write_documents(collect_features(union_by_name([features, accepted]), ["file_name"], ["feature_no"]), dst)
+    problems = parsed.where("problem IS NOT NULL").select("file_name", "problem")
+    refused = store_refusals("boundaries", problems, f"{dst}/{REFUSALS}")
     log.info("boundaries: stored %d features in %s", counts["rows"], dst)
     return Report("boundaries", boundaries, counts["rows"], refused=refused)
 
 
-def clean_dataset(spark: SparkSession, dataset: str, src: str, dst: str) -> Report:
+def clean_dataset(spark: SparkSession, dataset: str, src: str, dst: str, multiline: bool = True) -> Report:
     """Clean one dataset by name. ``src`` is its folder in the raw layer, or for income the published file."""
     jobs = {
         "sales": clean_landed_sales,
-        "rents": clean_rent_files,
-        "social_housing": clean_social_housing_files,
-        "population": clean_population_files,
-        "income": clean_income_files,
+        "rents": partial(clean_rent_files, multiline=multiline),
+        "social_housing": partial(clean_social_housing_files, multiline=multiline),
+        "population": partial(clean_population_files, multiline=multiline),
+        "income": partial(clean_income_files, multiline=multiline),
         "boundaries": clean_boundary_files,
     }
     return jobs[dataset](spark, src, dst)
 
 
+def _clean_extracts(spark: SparkSession, extracts: Mapping[int, filesystem.Entry], dst: str) -> Report:
+    """Store the clean sales of the extracts, counting each year's rows as they enter and leave the cleaning."""
+    raw, kept = Observation(), Observation()
+    by_year = [F.count_if(F.col("annee") == year).alias(str(year)) for year in extracts]
+    lines = in_yearly_files(scan_datasets(spark, [entry.path for entry in extracts.values()], columns=SALES_FIELDS))
+    report = store_csv("sales", clean_sales(lines.observe(raw, *by_year)).observe(kept, *by_year), dst)
+
+    n_raw, n_kept = raw.get, kept.get
+    shapes = [
+        ExtractShape(entry.name, read_header(spark, entry.path).names, n_raw[str(year)], n_kept[str(year)])
+        for year, entry in extracts.items()
+    ]
+    for shape in shapes:
+        tell = log.info if shape.n_kept_rows else log.warning
+        tell("sales: %s has the columns %s and %d rows, of which %d are kept", *shape)
+    return replace(report, extracts=shapes)
+
+
 def _store_sorted(dataset: str, table: DataFrame, order: Sequence[str], dst: str) -> Report:
     # A sort reads its input twice, first to sample the ranges; the cache spares it a second parse of the CSV.
     with cached(table):

@@ -15,8 +15,7 @@ from mansard.cleaning.deliveries import screen_sales_extracts, screen_social_hou
 from mansard.cleaning.sales import SALES_FIELDS, clean_sales, no_sales
 from mansard.cleaning.social_housing import PROGRAMME_FIELDS
 from mansard.operators.columns import union_by_name
-from mansard.plans.reports import Report, log_refusals, store_csv
-from mansard.sources.csv_files import scan_csv_typed, sink_csv
+from mansard.plans.reports import Report, store_csv, store_refusals
 from mansard.sources.csv_text import align_records
 from mansard.workspace import checkpoint_measured
 
@@ -59,8 +58,5 @@ def _review(dataset: str, screened: DataFrame, refusals: str, fields: Sequence[s
     """Store the parsed files, since parsing costs far more than reading them back, and report the refused ones."""
     in_some_header = {field: F.bool_or(F.array_contains("header", field)) for field in fields}
     parsed, seen = checkpoint_measured(screened, usable=F.count("header"), **in_some_header)
-    refused = parsed.where("problem IS NOT NULL").select("file_path", "problem")
-    if seen["rows"]:
-        sink_csv(refused, refusals)
-        refused = log_refusals(dataset, scan_csv_typed(parsed.sparkSession, refusals, refused.schema))
+    refused = store_refusals(dataset, parsed.where("problem IS NOT NULL").select("file_path", "problem"), refusals)
     return _Review(parsed, refused, [field for field in fields if seen[field]] if seen["usable"] else None)

@@ -3,6 +3,8 @@
 A source folder holds ``sales/dvf_paris_<year>.csv.gz``, ``rents.csv``, ``social_housing.csv``,
 ``population.csv``, ``income.csv`` and ``boundaries/``. Each CSV may also be a folder of parts. The raw
 folder gets one subfolder per dataset.
+
+``multiline=False`` promises that no record of an export spans lines, so that many tasks can share a large one.
 """
 
 from __future__ import annotations
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from mansard.functions.dates import EXTRACT_NAME
 from mansard.functions.geojson import feature_properties, feature_texts, is_json, unescaped_json
 from mansard.operators.columns import union_by_name, with_constant
-from mansard.plans.reports import Report, log, log_refusals, store_csv
+from mansard.plans.concurrency import side_by_side
+from mansard.plans.reports import REFUSALS, Report, log, store_csv, store_refusals
 from mansard.sources import filesystem
 from mansard.sources.csv_files import scan_csv_gzip, scan_csv_inferred, scan_csv_semicolon
 from mansard.sources.documents import read_documents, write_documents
@@ -34,16 +37,15 @@ def land_sales(spark: SparkSession, template: str, years: Iterable[int], dst: st
     """Land the gzip extracts of ``years``, found by the ``{year}`` in ``template``, with their values unchanged.
 
     Gzip cannot be split, so it is converted once to Parquet by year, which later jobs read in parallel. Only
-    the requested years are replaced, and nothing is written unless all of them are available.
+    the requested years are replaced, and nothing is written unless all of them are available and sound.
     """
     extracts = {year: template.replace("{year}", f"{year:04d}") for year in years}
     unavailable = [str(year) for year, path in extracts.items() if not filesystem.exists(spark, path)]
     if unavailable or not extracts:
         raise FileNotFoundError(f"No sales extract at {template} for: {', '.join(unavailable) or 'any year'}")
 
-    lines = union_by_name(
-        with_constant(scan_csv_gzip(spark, path, verbatim=True), "annee", year) for year, path in extracts.items()
-    )
+    scans = side_by_side(spark, lambda path: scan_csv_gzip(spark, path, verbatim=True), list(extracts.values()))
+    lines = union_by_name(with_constant(scan, "annee", year) for year, scan in zip(extracts, scans, strict=True))
     landed = Observation()
     replace_years(lines.observe(landed, F.expr("count(*) AS rows")), dst, extracts)
     log.info("sales: stored %d lines of %s in %s", landed.get["rows"], list(extracts), dst)
@@ -60,19 +62,19 @@ def reland_sales_years(spark: SparkSession, download: str, dst: str) -> Report:
     return land_sales(spark, f"{download}/{EXTRACT_TEMPLATE}", years, dst)
 
 
-def land_rents(spark: SparkSession, src: str, dst: str, infer: bool = False) -> Report:
+def land_rents(spark: SparkSession, src: str, dst: str, infer: bool = False, multiline: bool = True) -> Report:
     """Rewrite the semicolon export of reference rents as comma CSV; as text, unless ``infer`` is set."""
-    return _land_export(spark, "rents", src, dst, infer)
+    return _land_export(spark, "rents", src, dst, infer, multiline)
 
 
-def land_social_housing(spark: SparkSession, src: str, dst: str, infer: bool = False) -> Report:
+def land_social_housing(spark: SparkSession, src: str, dst: str, infer: bool = False, multiline: bool = True) -> Report:
     """Rewrite the semicolon export of social housing as comma CSV; as text, unless ``infer`` is set."""
-    return _land_export(spark, "social_housing", src, dst, infer)
+    return _land_export(spark, "social_housing", src, dst, infer, multiline)
 
 
-def land_population(spark: SparkSession, src: str, dst: str) -> Report:
+def land_population(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> Report:
     """Rewrite the regional population export as comma CSV, as text, so that leading zeros survive."""
-    return _land_export(spark, "population", src, dst, infer=False)
+    return _land_export(spark, "population", src, dst, False, multiline)
 
 
 def land_boundaries(spark: SparkSession, src: str, dst: str) -> Report:
@@ -85,8 +87,8 @@ def land_boundary_documents(documents: DataFrame, dst: str) -> Report:
     checked = documents.withColumn("valid", is_json(F.col("file_text")))
     checked, counts = checkpoint_measured(checked, valid=F.count_if("valid"))
     invalid = checked.where("NOT valid").select("file_name", F.lit("invalid_json").alias("problem"))
-    refused = log_refusals("boundaries", invalid)
     write_documents(checked.where("valid").withColumn("file_text", unescaped_json(F.col("file_text"))), dst)
+    refused = store_refusals("boundaries", invalid, f"{dst}/{REFUSALS}")
     log.info("boundaries: stored %d documents in %s", counts["valid"], dst)
     return Report("boundaries", read_documents(documents.sparkSession, dst), counts["valid"], refused=refused)
 
@@ -105,24 +107,26 @@ def describe_landed_boundaries(report: Report) -> DataFrame:
     return union_by_name([stored, report.refused.selectExpr("file_name", "false AS landed")])
 
 
-def land_dataset(spark: SparkSession, dataset: str, source: str, raw: str) -> Report:
+def land_dataset(spark: SparkSession, dataset: str, source: str, raw: str, multiline: bool = True) -> Report:
     """Land one dataset from its usual place in the source folder to its subfolder of the raw layer."""
     dst = f"{raw}/{dataset}"
     match dataset:
         case "sales":
             return land_sales(spark, f"{source}/sales/{EXTRACT_TEMPLATE}", SALES_YEARS, dst)
         case "social_housing":
-            return land_social_housing(spark, f"{source}/social_housing.csv", dst)
+            return land_social_housing(spark, f"{source}/social_housing.csv", dst, multiline=multiline)
         case "rents":
-            return land_rents(spark, f"{source}/rents.csv", dst)
+            return land_rents(spark, f"{source}/rents.csv", dst, multiline=multiline)
         case "population":
-            return land_population(spark, f"{source}/population.csv", dst)
+            return land_population(spark, f"{source}/population.csv", dst, multiline=multiline)
         case "boundaries":
             return land_boundaries(spark, f"{source}/boundaries", dst)
     raise LookupError(f"There is no landing job for {dataset}")
 
 
-def run_all_landings(spark: SparkSession, source: str, raw: str, datasets: Sequence[str] = LANDING_ORDER) -> DataFrame:
+def run_all_landings(
+    spark: SparkSession, source: str, raw: str, datasets: Sequence[str] = LANDING_ORDER, multiline: bool = True
+) -> DataFrame:
     """Land the datasets in order and return each step's outcome, with the rows it then holds or its error.
 
     A failure neither stops the later steps nor undoes the earlier ones.
@@ -130,13 +134,14 @@ def run_all_landings(spark: SparkSession, source: str, raw: str, datasets: Seque
     steps = []
     for step_no, dataset in enumerate(datasets, start=1):
         try:
-            steps.append((step_no, dataset, "ok", land_dataset(spark, dataset, source, raw).table.count(), None))
+            landed = land_dataset(spark, dataset, source, raw, multiline).table
+            steps.append((step_no, dataset, "ok", landed.count(), None))
         except Exception as error:
             log.error("%s: landing failed: %s", dataset, error)
             steps.append((step_no, dataset, "failed", None, f"{type(error).__name__}: {error}"))
     return spark.createDataFrame(steps, "step_no long, dataset string, outcome string, n_rows long, message string")
 
 
-def _land_export(spark: SparkSession, dataset: str, src: str, dst: str, infer: bool) -> Report:
-    export = scan_csv_inferred(spark, src) if infer else scan_csv_semicolon(spark, src)
-    return store_csv(dataset, export, dst)
+def _land_export(spark: SparkSession, dataset: str, src: str, dst: str, infer: bool, multiline: bool) -> Report:
+    scan = scan_csv_inferred if infer else scan_csv_semicolon
+    return store_csv(dataset, scan(spark, src, multiline=multiline), dst)

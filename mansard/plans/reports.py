@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,21 @@ from mansard.sources.csv_files import scan_csv_typed, sink_csv
 
 PREVIEW_ROWS = 5
 LOGGED_REFUSALS = 20
+# A job's output lists its refused files in this subfolder, which readers of the output skip.
+REFUSALS = "_refused"
 
 log = logging.getLogger("mansard")
 
 
+class ExtractShape(NamedTuple):
+    """What one input file held, and how much of it a job kept."""
+
+    name: str
+    columns: tuple[str, ...]
+    n_raw_rows: int
+    n_kept_rows: int
+
+
 @dataclass(frozen=True)
 class Report:
     """A stored dataset: a lazy view of it, how many rows the job wrote, the first of them, and the refused files."""
@@ -30,6 +42,7 @@ class Report:
     n_rows: int
     first_rows: Sequence[Row] = ()
     refused: DataFrame | None = None
+    extracts: Sequence[ExtractShape] = ()
 
     @property
     def n_columns(self) -> int:
@@ -50,14 +63,16 @@ def store_csv(dataset: str, df: DataFrame, path: str, refused: DataFrame | None
     return Report(dataset, scan_csv_typed(df.sparkSession, path, df.schema), n_rows, first_rows, refused)
 
 
-def log_refusals(dataset: str, refused: DataFrame) -> DataFrame:
-    """Warn about the first rows of a ``(file, problem)`` table, and return the whole table."""
-    shown = preview_rows(refused, LOGGED_REFUSALS + 1, refused.columns).collect()
+def store_refusals(dataset: str, refused: DataFrame, path: str) -> DataFrame:
+    """Overwrite ``path`` with a whole ``(file, problem)`` table as CSV, warn about its first rows, and return it."""
+    sink_csv(refused, path)
+    stored = scan_csv_typed(refused.sparkSession, f"{filesystem.literal_path(path)}/part-*", refused.schema)
+    shown = preview_rows(stored, LOGGED_REFUSALS + 1, stored.columns).collect()
     for file, problem in shown[:LOGGED_REFUSALS]:
         log.warning("%s: refused %s (%s)", dataset, file, problem)
     if len(shown) > LOGGED_REFUSALS:
-        log.warning("%s: further files were refused; the job's report lists them all", dataset)
-    return refused
+        log.warning("%s: further files were refused; %s lists them all", dataset, path)
+    return stored
 
 
 def _leading_rows(spark: SparkSession, path: str, schema: T.StructType) -> Iterator[Row]:

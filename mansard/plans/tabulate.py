@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mansard.operators.columns import union_by_name
 from mansard.plans.concurrency import side_by_side
-from mansard.plans.reports import log
+from mansard.plans.reports import REFUSALS, log, store_refusals
 from mansard.sources import filesystem
-from mansard.sources.csv_files import scan_csv, scan_datasets
+from mansard.sources.csv_checks import BrokenCsvError
+from mansard.sources.csv_files import read_header, scan_csv, scan_datasets
 from mansard.sources.csv_text import read_deliveries
 from mansard.sources.documents import read_documents
-from mansard.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, read_table, text_schema, write_table
+from mansard.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, read_table, table_path, text_schema, write_table
 
 # Each raw table and its place in the source folder.
 TABLE_SOURCES = {
@@ -30,6 +31,8 @@ TABLE_SOURCES = {
     "csv_files": "deliveries",
 }
 
+_REGISTER_TABLES = ("mutation_lines", "mutation_reissue")
+
 
 def tabulate_sources(spark: SparkSession, source: str, tables: str) -> DataFrame:
     """Overwrite the table of every source that is present, with its values unchanged, and return their shapes.
@@ -38,7 +41,11 @@ def tabulate_sources(spark: SparkSession, source: str, tables: str) -> DataFrame
     """
 
     def tabulate(name: str) -> tuple[str, int, int]:
-        write_table(_read_source(spark, name, f"{source}/{TABLE_SOURCES[name]}"), tables, name)
+        path = f"{source}/{TABLE_SOURCES[name]}"
+        if name in _REGISTER_TABLES:
+            _tabulate_register(spark, path, tables, name)
+        else:
+            write_table(_read_source(spark, name, path), tables, name)
         stored = read_table(spark, tables, name)
         return name, stored.count(), len(stored.columns)
 
@@ -51,8 +58,6 @@ def tabulate_sources(spark: SparkSession, source: str, tables: str) -> DataFrame
 
 def _read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
     match name:
-        case "mutation_lines" | "mutation_reissue":
-            return _read_register(spark, path)
         case "boundary_files":
             return read_documents(spark, path)
         case "csv_files":
@@ -61,10 +66,23 @@ def _read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
     return export.toDF(*map(str.lower, export.columns)) if name == "block_incomes" else export
 
 
-def _read_register(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of all gzip extracts, always with every column of the register."""
-    every_column = spark.createDataFrame([], text_schema(REGISTER_COLUMNS)).limit(0)
-    extracts = [entry.path for entry in filesystem.list_folder(spark, folder, "*.csv.gz")]
-    if not extracts:
-        return every_column
-    return union_by_name([every_column, scan_datasets(spark, extracts, columns=REGISTER_FIELDS)])
+def _tabulate_register(spark: SparkSession, folder: str, tables: str, name: str) -> None:
+    """Store the lines of every extract, whatever its name, with every column of the register; refuse other files.
+
+    The quality reports must see leftover and misnamed extracts too. The cleaning leaves them out by their name.
+    """
+    usable = {entry: _is_extract(spark, entry.path) for entry in filesystem.list_folder(spark, folder)}
+    parts = [spark.createDataFrame([], text_schema(REGISTER_COLUMNS)).limit(0)]
+    if extracts := [entry.path for entry in usable if usable[entry]]:
+        parts.append(scan_datasets(spark, extracts, columns=REGISTER_FIELDS))
+    write_table(union_by_name(parts), tables, name)
+    if others := [(entry.name, "no_register_header") for entry in usable if not usable[entry]]:
+        refused = spark.createDataFrame(others, ["file_name", "problem"])
+        store_refusals(name, refused, f"{table_path(tables, name)}/{REFUSALS}")
+
+
+def _is_extract(spark: SparkSession, path: str) -> bool:
+    try:
+        return any(column in REGISTER_FIELDS for column in read_header(spark, path).names)
+    except BrokenCsvError:
+        return False

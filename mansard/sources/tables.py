@@ -37,11 +37,16 @@ def text_schema(names: Iterable[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in names])
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies in its folder."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw table, which may be a single Parquet file or a folder of them."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> None:
     """Overwrite one raw table."""
-    df.write.parquet(f"{folder}/{name}.parquet", mode="overwrite")
+    df.write.parquet(table_path(folder, name), mode="overwrite")

@@ -38,14 +38,15 @@ def test_nothing_lands_if_a_year_has_no_extract(spark, tmp_path):
     assert not (tmp_path / "raw").exists()
 
 
-def test_a_failed_landing_leaves_the_stored_year_as_it_was(spark, tmp_path):
+@pytest.mark.parametrize(("bad", "complaint"), [("," * 20 + "x", "more fields"), ("," * 16 + '"48.8', "inside quotes")])
+def test_a_failed_landing_leaves_the_stored_year_as_it_was(spark, tmp_path, bad, complaint):
     write_extract(tmp_path / "source", 2021, [record()])
     land_years(spark, tmp_path, [2021])
     before = builders.file_stamps(tmp_path / "raw")
-    # A record with too many fields, made up to stop the job half-way.
-    write_file(tmp_path / "source" / "dvf_paris_2021.csv.gz", csv_text([record()]) + "," * 20 + "x\n")
-    with pytest.raises(Exception, match="more fields"):
-        land_years(spark, tmp_path, [2021])
+    # A broken record, made up to stop the job.
+    write_file(tmp_path / "later" / "dvf_paris_2021.csv.gz", csv_text([record()]) + f"{bad}\nm2\nm3\n")
+    with pytest.raises(Exception, match=complaint):
+        landing.reland_sales_years(spark, f"{tmp_path}/later", f"{tmp_path}/raw")
     assert builders.file_stamps(tmp_path / "raw") == before
 
 
@@ -112,7 +113,15 @@ def test_extracts_are_cleaned_under_their_own_headers(spark, tmp_path, caplog):
         report = cleaning.clean_sales_extracts(spark, str(source), f"{tmp_path}/clean")
     assert_same_rows(report.table.select("annee", "surface_terrain"), [(2021, 10.0), (2022, None)])
     assert report.refused.collect() == [("dvf_paris_old.csv.gz", "no_year")]
+    assert stored_records(tmp_path / "clean" / "_refused") == [report.refused.first().asDict()]
     assert "sales: stored 2 rows of 18 columns" in caplog.text
+    assert [(len(own.columns), own.n_raw_rows, own.n_kept_rows) for own in report.extracts] == [
+        (17, 1, 1),
+        (16, 1, 1),
+        (17, 1, 0),
+    ]
+    emptied = next(entry for entry in caplog.records if "dvf_paris_2023" in entry.message)
+    assert emptied.levelname == "WARNING" and "TYPE_LOCAL" in emptied.message
 
 
 def test_without_extracts_nothing_is_written(spark, tmp_path):
@@ -185,8 +194,13 @@ def test_tabulated_sources_are_what_the_queries_read(spark, tmp_path):
     write_extract(source / "sales_reissue", 2025, [without(record(id_mutation="NA", extra="1"), "latitude")])
     write_extract(source / "deliveries" / "first", 2022, [record()])
     builders.write_export(source / "deliveries" / "second" / "programmes.csv", [programme()])
+    write_file(source / "sales" / "dvf_paris_2022.csv.gz.tmp" / "part-0.csv.gz", csv_text([record()]))
+    write_file(source / "sales" / "dvf_paris_2023.csv.gz.part", csv_text([record()]))
+    write_file(source / "sales" / "notes.txt", "Downloaded on Monday")
     shapes = {name: shape for name, *shape in tabulate_sources(spark, str(source), tables).collect()}
-    assert shapes["mutation_lines"] == [8, 18] and shapes["csv_files"] == [2, 3] and len(shapes) == 8
+    assert shapes["mutation_lines"] == [9, 18] and shapes["csv_files"] == [2, 3] and len(shapes) == 8
+    refused = stored_records(tmp_path / "tables" / "mutation_lines.parquet" / "_refused")
+    assert [row["file_name"] for row in refused] == ["dvf_paris_2023.csv.gz.part", "notes.txt"]
 
     data = Datasets(spark, tables)
     assert data.reissued_lines().columns == list(REGISTER_COLUMNS)
