@@ -19,16 +19,18 @@ from mansard.cleaning.sales import clean_sales
 from mansard.functions.dates import year_from_filename
 from mansard.functions.keys import DIGEST, row_digest
 from mansard.operators.columns import null_missing_words
+from mansard.operators.joins import fits_broadcast
 from mansard.operators.quantiles import exact_median
 from mansard.operators.scoping import dated, in_postal_districts, in_yearly_files
-from mansard.plans.reissue import file_years
 from mansard.sources import filesystem
 from mansard.sources.keyed import KeyedTable
 from mansard.sources.tables import REGISTER_COLUMNS, text_schema
+from mansard.workspace import cached
 
 MONTH_KEY = ("district", "sale_month")
 PARCEL_KEY = ("id_parcelle",)
 
+_DIGEST_ROW_BYTES = 32
 # A query fixes the number of its state partitions from this setting when it first starts.
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MONTH_PARTITIONS = 4
@@ -95,23 +97,34 @@ def stream_distinct_lines(lines: DataFrame, table: str, progress: str, interval:
     """Append each line to an archive ``table`` the first time it is seen, although downloads keep resending it.
 
     The archive is its own memory: a state store would grow for ever beside it, and would send all copies of a
-    line to one task. A batch is compared only with the stored digests of the years that it holds, and a replayed
-    batch adds just the lines that are still absent.
+    line to one task. A replayed batch adds just the lines that are still absent.
     """
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        unseen = null_missing_words(batch).select("*", *row_digest(REGISTER_COLUMNS)).dropDuplicates(DIGEST)
-        if filesystem.exists(spark, table):
-            same_files = F.col("annee").isin(file_years(batch)) | F.isnull("annee")
-            seen = _archive_files(spark, table).where(same_files).select(*DIGEST)
-            unseen = unseen.join(seen.hint("merge"), list(DIGEST), "left_anti")
-        by_year = unseen.select(*REGISTER_COLUMNS, *DIGEST, year_from_filename(F.col("source_file")).alias("annee"))
-        by_year.write.parquet(table, mode="append", partitionBy="annee")
+        with cached(batch):
+            unseen_lines(batch, table).write.parquet(table, mode="append", partitionBy="annee")
 
     return _start(lines.writeStream.foreachBatch(append_unseen), progress, interval)
 
 
+def unseen_lines(batch: DataFrame, archive: str) -> DataFrame:
+    """The different lines of a batch that the archive lacks, with their digest and ``annee``.
+
+    Only the stored digests of the batch's years are read. If the batch's own digests fit in a broadcast, they
+    sift the stored ones in the scan, and nothing of the archive is shuffled.
+    """
+    year = year_from_filename(F.col("source_file")).alias("annee")
+    lines = null_missing_words(batch).select(*REGISTER_COLUMNS, *row_digest(REGISTER_COLUMNS), year)
+    if not filesystem.exists(batch.sparkSession, archive):
+        return lines.distinct()
+    n_lines, years = lines.agg(F.count("*"), F.collect_set("annee")).first()
+    seen = _archive_files(batch.sparkSession, archive).where(F.col("annee").isin(years) | F.isnull("annee"))
+    if fits_broadcast(n_lines * _DIGEST_ROW_BYTES):
+        resent = seen.select(*DIGEST).join(F.broadcast(lines.select(*DIGEST)), list(DIGEST), "left_semi")
+        return lines.join(F.broadcast(resent), list(DIGEST), "left_anti").distinct()
+    return lines.distinct().join(seen.select(*DIGEST).hint("merge"), list(DIGEST), "left_anti")
+
+
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     """Every different line that :func:`stream_distinct_lines` has seen."""
     return _archive_files(spark, archive).select(*REGISTER_COLUMNS)

@@ -8,39 +8,48 @@ import pytest
 
 from mansard.cleaning.sales import clean_sales
 from mansard.operators.scoping import in_yearly_files
+from mansard.plans.cleaning import clean_sales_extracts
 from mansard.sources.keyed import KeyedTable
 from mansard.sources.tables import REGISTER_COLUMNS
 from mansard.streaming import jobs
 from mansard.streaming.arrivals import read_arrivals
-from tests.builders import frame, line, record, text_frame, write_extract, write_file
+from tests.builders import csv_text, frame, line, record, text_frame, without, write_extract, write_file
 from tests.compare import assert_same_rows
 
 FIRST = [line(), line(), line(id_mutation="m2", id_parcelle="p2", valeur_fonciere="200000"), line(type_local=None)]
 LATE = [
     line(surface_terrain="NA"),
     line(2023, id_mutation="m9", date_mutation="2022-03-01", valeur_fonciere="1100000"),
-    line(id_mutation=None, id_parcelle="p2", valeur_fonciere="250000"),
+    line(id_mutation=None, id_parcelle="p2", valeur_fonciere="250000", adresse_nom_voie='A,\r\n"B"'),
     line(id_mutation="undated", date_mutation="2022-02-30", valeur_fonciere="1000000"),
     line(year="old"),
 ]
 
 
-@pytest.fixture
-def deliver(spark, tmp_path):
+@pytest.fixture(params=["parquet", "csv"])
+def deliver(spark, tmp_path, request):
     """Run a job after each delivery, and again as if it had died before recording the batch as done."""
     schema = pa.schema([(name, pa.string()) for name in REGISTER_COLUMNS])
     inbox, table, progress = tmp_path / "inbox", tmp_path / "table", tmp_path / "progress"
     inbox.mkdir()
 
+    def write(number, lines):
+        if request.param == "parquet":
+            pq.write_table(pa.Table.from_pylist(lines, schema), inbox / f"{number}.parquet")
+            return
+        for name in {row["source_file"] for row in lines}:
+            records = [without(row, "source_file") for row in lines if row["source_file"] == name]
+            write_file(inbox / name / f"part-{number}.csv.gz", csv_text(records, newline="\r\n"))
+
     def run(job, **options):
         def catch_up():
-            lines = read_arrivals(spark, str(inbox))
+            lines = read_arrivals(spark, str(inbox), request.param)
             settings = spark.conf.getAll
             job(lines, table=str(table), progress=str(progress), **options).awaitTermination()
             assert spark.conf.getAll == settings
 
         for number, lines in enumerate([FIRST, LATE]):
-            pq.write_table(pa.Table.from_pylist(lines, schema), inbox / f"{number}.parquet")
+            write(number, lines)
             catch_up()
         for commit in ("1", ".1.crc"):
             (progress / "commits" / commit).unlink()
@@ -67,7 +76,7 @@ def test_a_late_line_is_counted_but_never_replaces_a_newer_one(spark, deliver):
     assert_same_rows(table.read(), [("p1", 4, earlier, day, "m1", 10_000.0), ("p2", 2, day, day, "m2", 4000.0)])
 
 
-def test_each_line_is_archived_once(spark, deliver):
+def test_each_line_is_archived_once(spark, deliver, any_size):
     archive = jobs.read_archive(spark, deliver(jobs.stream_distinct_lines))
     assert_same_rows(archive, [tuple(row.values()) for row in FIRST[1:] + LATE[1:]])
 
@@ -88,6 +97,27 @@ def test_extracts_can_arrive_as_gzip_csv(spark, tmp_path):
     assert_same_rows(sales, [(2021, 'A,\n"B"'), (2022, 'A,\n"B"')])
 
 
+def test_the_stream_equals_the_batch_job_on_the_same_files(spark, tmp_path):
+    inbox, street = tmp_path / "inbox", record(adresse_nom_voie='5" A,\r\nB', surface_terrain="NA")
+    write_extract(inbox, 2021, [dict(reversed(street.items()))])
+    write_extract(inbox, "old", [street])
+    for part in range(2):
+        write_file(inbox / "dvf_paris_2022.csv.gz" / f"part-{part}.csv.gz", csv_text([street] * 5, newline="\r\n"))
+    lines = read_arrivals(spark, str(inbox), "csv")
+    jobs.stream_clean_sales(lines, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    batch = clean_sales_extracts(spark, str(inbox), f"{tmp_path}/clean")
+    assert batch.n_rows == 11
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), batch.table)
+
+
+def test_a_broken_extract_stops_the_stream(spark, tmp_path):
+    # An unclosed quote in the last field, made up for the test.
+    write_file(tmp_path / "inbox" / "dvf_paris_2022.csv.gz", csv_text([record()]) + "," * 16 + '"48.8\nm2\n')
+    lines = read_arrivals(spark, f"{tmp_path}/inbox", "csv")
+    with pytest.raises(Exception, match="is broken: bad_quote"):
+        jobs.stream_clean_sales(lines, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+
+
 def test_a_keyed_table_shows_the_latest_complete_version_of_each_key(spark, tmp_path):
     table, expected = KeyedTable(spark, str(tmp_path), ["key"], snapshot_every=3), {}
     with pytest.raises(FileNotFoundError):
