@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.dates import year_from_filename
@@ -54,6 +54,8 @@ HOUSE = "Maison"
 DWELLING_TYPES = (FLAT, HOUSE)
 PRICE_BOUNDS = (1000, 50000)
 
+KEPT = "kept"
+
 
 def clean_sales(
     lines: DataFrame,
@@ -90,9 +92,8 @@ def no_sales(spark: SparkSession) -> DataFrame:
     return clean_sales(spark.range(0).selectExpr(*fields, "id AS annee")).limit(0)
 
 
-def with_outcome(lines: DataFrame) -> DataFrame:
-    """Add to each unchanged line its file's ``annee`` and its ``outcome``: the first rule it fails, or 'kept'."""
-    price, area = F.col("_price"), F.col("_area")
+def line_outcome(price: Column, area: Column) -> Column:
+    """The first rule of the cleaning that a line with this price and area fails, or ``KEPT``."""
     lowest, highest = PRICE_BOUNDS
     passes = {
         "no_year": F.isnotnull("annee"),
@@ -105,10 +106,15 @@ def with_outcome(lines: DataFrame) -> DataFrame:
         "too_high": unit_price(price, area) <= highest,
     }
     failures = [F.when(passed, None).otherwise(outcome) for outcome, passed in passes.items()]
+    return F.coalesce(*failures, F.lit(KEPT))
+
+
+def with_outcome(lines: DataFrame) -> DataFrame:
+    """Add to each unchanged line its file's ``annee`` and its ``outcome``; see :func:`line_outcome`."""
     read = derive(
         lines,
         annee=year_from_filename(F.col("source_file")),
         _price=comma_number(F.col("valeur_fonciere")),
         _area=comma_number(F.col("surface_reelle_bati")),
     )
-    return read.withColumn("outcome", F.coalesce(*failures, F.lit("kept"))).drop("_price", "_area")
+    return read.withColumn("outcome", line_outcome(F.col("_price"), F.col("_area"))).drop("_price", "_area")

@@ -17,6 +17,7 @@ from mansard.plans.rebuild import DATASETS, rebuild_all_layers
 from mansard.plans.reports import log
 from mansard.plans.tabulate import tabulate_sources
 from mansard.session import build_session
+from mansard.sources.csv_checks import BrokenCsvError
 from mansard.sources.csv_files import sink_csv
 from mansard.streaming import jobs
 from mansard.streaming.arrivals import read_arrivals
@@ -56,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (FileNotFoundError, MissingColumnsError) as error:
+    except (FileNotFoundError, MissingColumnsError, BrokenCsvError) as error:
         log.error("%s", error)
         return 1
 
@@ -64,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _land(options: Namespace) -> int:
     """Copy the publishers' files to the raw layer, going on after a failure."""
     datasets = options.datasets or landing.LANDING_ORDER
-    outcomes = landing.run_all_landings(_session(options), options.source, options.raw, datasets)
+    outcomes = landing.run_all_landings(_session(options), options.source, options.raw, datasets, options.multiline)
     _show(outcomes)
     return int(options.strict and not outcomes.where("outcome = 'failed'").isEmpty())
 
@@ -76,7 +77,7 @@ def _reland(options: Namespace) -> None:
 
 def _clean(options: Namespace) -> None:
     """Clean one dataset."""
-    cleaning.clean_dataset(_session(options), options.dataset, options.src, options.dst)
+    cleaning.clean_dataset(_session(options), options.dataset, options.src, options.dst, options.multiline)
 
 
 def _clean_extracts(options: Namespace) -> None:
@@ -94,6 +95,11 @@ def _tabulate(options: Namespace) -> None:
     _show(tabulate_sources(_session(options), options.source, options.tables))
 
 
+def _prepare(options: Namespace) -> None:
+    """Store typed sales tables beside the raw ones, which the queries then read instead."""
+    Datasets(_session(options), options.tables).prepare()
+
+
 def _list(_options: Namespace) -> None:
     """List the queries."""
     for package, queries in groupby(all_queries().items(), key=lambda item: item[1].package):
@@ -159,10 +165,15 @@ def _parser() -> ArgumentParser:
     land.add_argument("datasets", nargs="*", help=f"default: {' '.join(landing.LANDING_ORDER)}; also: boundaries")
     land.add_argument("--strict", action="store_true", help="exit with status 1 if any landing failed")
     command("reland", _reland, "download", "raw")
-    command("clean", _clean, "src", "dst").add_argument("dataset", choices=DATASETS)
+    clean = command("clean", _clean, "src", "dst")
+    clean.add_argument("dataset", choices=DATASETS)
+    for reading in (land, clean):
+        promise = "no CSV record spans lines, so many tasks may share a large plain file"
+        reading.add_argument("--no-multiline", dest="multiline", action="store_false", help=promise)
     command("clean-extracts", _clean_extracts, "download", "dst")
     command("rebuild", _rebuild, "source", "raw", "clean")
     command("tabulate", _tabulate, "source", "tables")
+    command("prepare", _prepare, "tables")
     command("list", _list)
 
     run = command("run", _run, "tables")

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mansard.cleaning.boundaries import clean_boundaries
 from mansard.cleaning.income import clean_income
@@ -15,13 +16,23 @@ from mansard.cleaning.sales import clean_sales
 from mansard.cleaning.social_housing import clean_social_housing
 from mansard.operators.scoping import in_yearly_files
 from mansard.register.transactions import single_dwelling_sales
+from mansard.sources import filesystem
 from mansard.sources.geojson import explode_features, parse_documents
-from mansard.sources.tables import read_table
+from mansard.sources.tables import read_table, table_path
+
+# The typed tables that can be stored beside the raw ones, and how each follows from the register's lines.
+_PREPARED = {
+    "clean_sales": lambda lines: clean_sales(in_yearly_files(lines)),
+    "dwelling_sales": single_dwelling_sales,
+}
 
 
 @dataclass(frozen=True)
 class Datasets:
-    """Lazy views of a folder of raw tables. Cleaning is fused into the scan of whichever job uses a view."""
+    """Lazy views of a folder of raw tables. Cleaning is fused into the scan of whichever job uses a view.
+
+    After :meth:`prepare`, the sales are read from typed tables instead, for as long as the register is unchanged.
+    """
 
     spark: SparkSession
     folder: str
@@ -44,7 +55,7 @@ class Datasets:
 
     def sales(self) -> DataFrame:
         """The clean sales, one row per kept line."""
-        return clean_sales(in_yearly_files(self.lines()))
+        return self._prepared("clean_sales")
 
     def reissued_sales(self) -> DataFrame:
         """The clean sales of the later download."""
@@ -52,7 +63,7 @@ class Datasets:
 
     def dwelling_sales(self) -> DataFrame:
         """The transactions that sold exactly one dwelling."""
-        return single_dwelling_sales(self.lines())
+        return self._prepared("dwelling_sales")
 
     def rents(self, carry: Sequence[str] = ()) -> DataFrame:
         """The clean reference rents, with any further raw columns in ``carry``."""
@@ -73,3 +84,28 @@ class Datasets:
     def boundaries(self) -> DataFrame:
         """The clean boundary features."""
         return clean_boundaries(self.features())
+
+    def prepare(self) -> None:
+        """Store the clean and the single-dwelling sales by year, so that no later job parses or groups the lines.
+
+        Filters on the year, the district or the price then reach the scan.
+        """
+        version = F.lit(self._register_version())
+        for name, derive in _PREPARED.items():
+            writer = derive(self.lines()).withColumn("register", version).write.partitionBy("register", "annee")
+            writer.option("partitionOverwriteMode", "static").parquet(self._prepared_path(name), mode="overwrite")
+
+    def _prepared(self, name: str) -> DataFrame:
+        """The stored table if it is complete and was made from this version of the register, or else a view."""
+        view, path = _PREPARED[name](self.lines()), self._prepared_path(name)
+        if filesystem.exists(self.spark, f"{path}/_SUCCESS"):
+            current = f"{path}/register={self._register_version()}"
+            if filesystem.exists(self.spark, current):
+                return self.spark.read.schema(view.schema).parquet(current).select(*view.columns)
+        return view
+
+    def _prepared_path(self, name: str) -> str:
+        return f"{self.folder}/prepared/{name}"
+
+    def _register_version(self) -> str:
+        return filesystem.version(self.spark, table_path(self.folder, "mutation_lines"))

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mansard.cleaning.sales import DWELLING_TYPES, clean_sales
+from mansard.cleaning.sales import DWELLING_TYPES, KEPT, SALES_NUMBERS, line_outcome
 from mansard.functions.dates import to_day
+from mansard.functions.districts import district_of_postal_code
 from mansard.functions.keys import DIGEST, row_digest
 from mansard.functions.numbers import comma_number, unit_price
-from mansard.operators.columns import null_missing_words
+from mansard.operators.columns import null_missing_words, parse_numbers
 from mansard.operators.filters import drop_missing, filter_in
 from mansard.operators.joins import join_lookup
 from mansard.operators.running import with_previous
-from mansard.operators.scoping import dated, in_postal_districts, in_yearly_files
+from mansard.operators.scoping import in_yearly_files
 from mansard.sources.tables import REGISTER_COLUMNS
 
 DWELLING_KEY = ("id_parcelle", "lot1_numero")
@@ -66,17 +67,25 @@ def single_dwelling_sales(lines: DataFrame) -> DataFrame:
     Only for these does the price per square metre describe a dwelling. Copies of the line count once: a
     transaction qualifies when the least and greatest 64-bit fingerprint of its dwelling lines agree. That
     takes a single shuffle with map-side aggregation, and mistakes two lines for one with a chance of 2^-64.
+    Lines are judged and converted before it, so a rejected one sends only its id and fingerprint.
     """
     fingerprint = "xxhash64({})".format(", ".join(f"coalesce({name}, '')" for name in REGISTER_COLUMNS))
     dwellings = _identified_lines(filter_in(lines, "type_local", DWELLING_TYPES))
-    values = [F.expr(f"first({name}) AS {name}") for name in dwellings.columns if name != "id_mutation"]
+    typed = parse_numbers(dwellings.withColumn("fingerprint", F.expr(fingerprint)), SALES_NUMBERS).withColumns(
+        {"sale_date": to_day(F.col("date_mutation")), "district": district_of_postal_code(F.col("code_postal"))}
+    )
+    price, area = F.col("valeur_fonciere"), F.col("surface_reelle_bati")
+    is_usable = (line_outcome(price, area) == KEPT) & F.isnotnull("sale_date") & F.isnotnull("district")
+    values = [name for name in DWELLING_SALE_COLUMNS if name not in ("id_mutation", "prix_m2")]
     transactions = (
-        dwellings.withColumn("fingerprint", F.expr(fingerprint))
+        typed.withColumn("usable", is_usable)
         .groupBy("id_mutation")
-        .agg(F.expr("min(fingerprint) = max(fingerprint) AS is_single"), *values)
+        .agg(
+            F.expr("min(fingerprint) = max(fingerprint) AND every(usable) AS qualifies"),
+            *(F.expr(f"first(if(usable, {name}, NULL)) AS {name}") for name in values),
+        )
     )
-    sales = clean_sales(transactions.where("is_single"), carry=DWELLING_KEY)
-    return dated(in_postal_districts(sales)).selectExpr(*DWELLING_SALE_COLUMNS)
+    return transactions.where("qualifies").withColumn("prix_m2", unit_price(price, area)).select(*DWELLING_SALE_COLUMNS)
 
 
 def repeat_sales(dwelling_sales: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 from mansard.catalog import all_queries
 from mansard.cli import main
-from tests.builders import record, stored_records, write_extract, write_sources
+from tests.builders import csv_text, record, rent, stored_records, write_extract, write_file, write_sources
 
 
 @pytest.fixture
@@ -53,6 +53,7 @@ def test_sales_are_landed_relanded_and_cleaned(mansard, tmp_path):
 
 def test_queries_and_streams_run_on_tabulated_sources(mansard, spark, tmp_path):
     mansard("tabulate --source ~/source --tables ~/tables")
+    mansard("prepare --tables ~/tables")
     mansard("run sales_rejection_report --tables ~/tables --store ~/store --output ~/report --format csv")
     assert {row["outcome"] for row in stored_records(tmp_path / "report")} == {"kept", "not_sale"}
     assert spark.read.parquet(f"{tmp_path}/store/quarantine").count() == 4
@@ -61,3 +62,24 @@ def test_queries_and_streams_run_on_tabulated_sources(mansard, spark, tmp_path):
     mansard("baseline --tables ~/tables --dst ~/baseline")
     mansard("stream price_alerts --format csv --inbox ~/inbox --baseline ~/baseline --table ~/alerts --progress ~/seen")
     assert spark.read.parquet(f"{tmp_path}/alerts").select("annee", "alert").collect() == [(2025, "low")]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "land boundaries --source ~/source --raw ~/out",
+        "clean boundaries --src ~/source/boundaries --dst ~/out/boundaries",
+    ],
+)
+def test_every_refused_file_is_stored(mansard, tmp_path, command):
+    for number in range(24):
+        write_file(tmp_path / "source" / "boundaries" / f"{number}.geojson", "{ made up and broken")
+    assert mansard(command) == 0
+    assert len(stored_records(tmp_path / "out" / "boundaries" / "_refused")) == 25
+
+
+def test_a_promise_of_single_lines_is_checked(mansard, tmp_path, caplog):
+    assert mansard("land rents --strict --no-multiline --source ~/source --raw ~/raw") == 0
+    write_file(tmp_path / "rents.csv", csv_text([rent(nom_quartier="two\nlines")]))
+    assert mansard("clean rents --no-multiline --src ~/rents.csv --dst ~/clean") == 1
+    assert "line break" in caplog.text and not (tmp_path / "clean").exists()

@@ -7,7 +7,11 @@ import pytest
 from mansard.datasets import Datasets
 from mansard.operators.proximity import sum_within
 from mansard.quality.files import file_shapes
+from mansard.sources.tables import write_table
 from mansard.sources.yearly import read_years, replace_years
+from mansard.streaming.jobs import unseen_lines
+from tests.builders import column, line, text_frame
+from tests.compare import assert_same_rows
 
 
 @pytest.fixture
@@ -55,6 +59,33 @@ def test_only_the_needed_columns_are_read_and_the_price_is_parsed_once(data, pla
 def test_single_dwelling_sales_take_one_shuffle_after_a_partial_aggregate(data, plan_of):
     plan = plan_of(data.dwelling_sales())
     assert shuffles(plan) == 1 and "partial_min" in plan
+    exchange = data.dwelling_sales()._jdf.queryExecution().executedPlan().initialPlan()
+    while exchange.nodeName() != "Exchange":
+        exchange = exchange.children().head()
+    id_district_parcel_lot_and_type = 5
+    assert exchange.schema().catalogString().count(":string") == id_district_parcel_lot_and_type
+
+
+def test_prepared_sales_equal_the_views_until_the_register_changes(spark, tmp_path, data, plan_of):
+    write_table(data.lines(), str(tmp_path), "mutation_lines")
+    own = Datasets(spark, str(tmp_path))
+    own.prepare()
+    for stored, view in ((own.sales(), data.sales()), (own.dwelling_sales(), data.dwelling_sales())):
+        plan = plan_of(stored.where("annee = 2022 AND prix_m2 > 9000"))
+        assert shuffles(plan) == 0 and "RLIKE" not in plan and "GreaterThan(prix_m2,9000.0)" in plan
+        assert re.search(r"PartitionFilters: \[.*annee#\d+L = 2022", plan) and stored.dtypes == view.dtypes
+        assert_same_rows(stored, view)
+    write_table(data.reissued_lines(), str(tmp_path), "mutation_lines")
+    assert_same_rows(own.sales(), data.reissued_sales())
+
+
+def test_a_small_batch_does_not_shuffle_the_archive(spark, tmp_path, data, plan_of):
+    archive = str(tmp_path / "archive")
+    unseen_lines(data.lines(), archive).write.parquet(archive, partitionBy="annee")
+    batch = text_frame(spark, [row.asDict() for row in data.lines().take(9)] + [line()])
+    plan = plan_of(unseen_lines(batch, archive))
+    assert shuffles(plan) == 1 and "Sort" not in plan
+    assert column(unseen_lines(batch, archive), "id_mutation") == ["m1"]
 
 
 def test_a_year_is_read_without_the_others(spark, tmp_path, plan_of):
