@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 from mansard.functions.keys import group_key
 from mansard.kernels import nearby
 from mansard.operators.columns import union_by_name
-from mansard.operators.tiling import Tiling
+from mansard.operators.tiling import Tiling, stays_at_home
 from mansard.workspace import checkpoint, checkpoint_measured
 
 _PROBE = ("probe", "_group", "longitude", "latitude", "time")
+_ANSWER = (*_PROBE, "nearest", "_visited")
 _TILES_GROWTH = 8
 
 
@@ -33,33 +34,37 @@ def nearest_sites(
     struct ``site`` breaks ties, after distances are rounded if ``whole_metres`` is set.
 
     A probe first searches its own tile. Each further pass takes it to the closest unvisited tiles that could
-    still improve its answer, eight times as many as before, until there are none.
+    still improve its answer, eight times as many as before, until there are none. It is then set aside, so a
+    pass touches only the probes that are still unsettled.
     """
     probes = checkpoint(_grouped(probes, keys).select(*_PROBE))
     tiling = Tiling.of(_grouped(sites, keys))
     match = T.StructType().add("distance_m", T.DoubleType()).add("site", sites.schema["site"].dataType)
     answer = T.StructType().add("nearest", T.ArrayType(match))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")
-    farthest = F.get("nearest", k - 1)["distance_m"] + (0.5 if whole_metres else 0.0)
+    reach = F.coalesce(F.get("nearest", k - 1)["distance_m"] + (0.5 if whole_metres else 0.0), F.lit(math.inf))
 
     def search(visits: DataFrame) -> DataFrame:
         found = tiling.search(visits, lambda v, s: nearby.find_nearest(v, s, k, whole_metres), answer)
-        return found.selectExpr(*_PROBE, "nearest", "array(struct(_stripe, _tile)) AS _visited")
+        return found.withColumn("_visited", F.expr("array(struct(_stripe, _tile))"))
 
-    answers = checkpoint(search(tiling.home_visits(probes)))
-    tiles_per_pass = _TILES_GROWTH
+    answers = checkpoint(search(tiling.home_visits(probes)).select(*_ANSWER, stays_at_home(reach).alias("_settled")))
+    finished, tiles_per_pass = [], _TILES_GROWTH
     while True:
-        visits = tiling.visits_within(answers, F.coalesce(farthest, F.lit(math.inf)))
-        visits, pending = checkpoint_measured(_closest_unvisited(visits, tiles_per_pass), most=F.max("_order"))
+        finished.append(answers.where("_settled"))
+        answers = answers.where("NOT _settled").select(*_ANSWER)
+        visits = _closest_unvisited(tiling.visits_within(answers, reach), tiles_per_pass)
+        visits, pending = checkpoint_measured(visits, most=F.max("_order"))
         if pending["rows"]:
-            merged = answers.unionByName(search(visits.drop("_order"))).groupBy(*_PROBE)
-            answers = merged.agg(best, F.flatten(F.collect_list("_visited")).alias("_visited"))
+            merged = answers.union(search(visits.drop("_order")).select(*_ANSWER)).groupBy(*_PROBE)
+            saw_all = (F.count("*") - 1 < tiles_per_pass).alias("_settled")
+            answers = merged.agg(best, F.flatten(F.collect_list("_visited")).alias("_visited"), saw_all)
         if (pending["most"] or 0) < tiles_per_pass:
             break
         answers = checkpoint(answers)
         tiles_per_pass *= _TILES_GROWTH
 
-    matches = answers.select("probe", F.posexplode("nearest").alias("position", "match"))
+    matches = union_by_name([*finished, answers]).select("probe", F.posexplode("nearest").alias("position", "match"))
     return matches.selectExpr("probe", "bigint(position + 1) AS place", "match.*")
 
 

@@ -60,13 +60,15 @@ class Tiling:
         return cls(sites, stripes, tiles, tile_rows)
 
     def home_visits(self, probes: DataFrame) -> DataFrame:
-        """Each probe with the one tile in whose territory it lies."""
+        """Each probe with the one tile in whose territory it lies, and its ``_room``: the degrees to the next ones."""
+        east = "least(longitude - greatest(_from_x, -180), least(_to_x, 180) - longitude)"
+        room = F.expr(f"struct({east} AS east, least(latitude - _from_y, _to_y - latitude) AS north) AS _room")
         return (
             probes.join(F.broadcast(self.stripes), "_group")
             .where("longitude >= _from_x AND longitude < _to_x")
             .join(F.broadcast(self.tiles), _STRIPE)
             .where("latitude >= _from_y AND latitude < _to_y")
-            .select(*probes.columns, "_stripe", "_tile")
+            .select(*probes.columns, "_stripe", "_tile", room)
         )
 
     def visits_within(self, probes: DataFrame, reach_m: Column) -> DataFrame:
@@ -107,6 +109,12 @@ class Tiling:
         return visitors.cogroup(hosts).applyInArrow(answer_tile, schema)
 
 
+def stays_at_home(reach_m: Column) -> Column:
+    """Whether everything within the reach of a probe on its home visit lies in that tile's territory."""
+    east, north = reach_in_degrees(F.col("latitude"), reach_m + _ROUNDING_SLACK_M)
+    return (east < F.col("_room.east")) & (north < F.col("_room.north"))
+
+
 def _directory(sites: DataFrame) -> DataFrame:
     """One row per tile, with its own and its stripe's bounding box and territory.
 

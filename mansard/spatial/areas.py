@@ -17,7 +17,6 @@ from mansard.operators.joins import join_lookup
 from mansard.operators.quantiles import exact_median
 from mansard.operators.scoping import in_postal_districts, in_statistical_districts
 from mansard.operators.simplify import simplify_outlines
-from mansard.workspace import checkpoint
 
 
 def district_shapes(boundaries: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def sale_reference_rent(dwelling_sales: DataFrame, rents: DataFrame) -> DataFram
     )
     market = ["id_quartier", "annee", "nombre_pieces"]
     lets = filter_equals(rents, "type_location", UNFURNISHED).groupBy(*market)
-    placed = checkpoint(with_containing_shape(sales, shapes, "id_quartier").drop("longitude", "latitude"))
+    placed = with_containing_shape(sales, shapes, "id_quartier")
     return join_lookup(placed, lets.agg(F.avg("loyer_reference_m2").alias("rent_m2")), market, "left").selectExpr(
         "id_mutation",
         "id_quartier",
