@@ -1,89 +1,52 @@
-"""Repeatable k-means for a few standardised features.
-
-One run of k-means can end far from the optimum, and each restart on the full data costs many passes. The
-restarts therefore run on a bounded grid summary. Only the best start is refined on all the rows.
-"""
+"""Repeatable k-means for a few standardised features."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mansard.functions.numbers import repeatable_sum
-
-_SUMMARY_CELLS = 20_000
-_CELLS_PER_UNIT = 8
-_RESTARTS = 40
-_MOST_PASSES = 100
-_SETTLED_SHIFT = 1e-3
-
-
-def nearest_cluster(df: DataFrame, features: Sequence[str], k: int) -> Column:
-    """Fit up to ``k`` clusters and return the expression for a row's cluster, numbered from 1.
-
-    Clusters are numbered by their first feature. ``df`` is read once per pass, so it should be stored.
-    """
-    weights, points = _grid_summary(df, features)
-    if not len(points):
-        return F.lit(None).cast("long")
-
-    centres = _best_start(points, weights, min(k, len(points)))
-    for _ in range(_MOST_PASSES):
-        cluster = _closest(features, centres)
-        _, means = _weights_and_means(_totals(df, cluster, features), features)
-        if _squared_distances(means, centres).min(axis=1).max() < _SETTLED_SHIFT**2:
-            break
-        centres = means
-    return cluster
-
+from mansard.workspace import cached
 
-def _grid_summary(df: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The row counts and means of the grid cells that weigh most in the cost: the full and the remote ones."""
-    cell = F.array(*(F.floor(F.asinh(name) * _CELLS_PER_UNIT) for name in features))
-    influence = F.col("n") + sum(F.col(name) ** 2 for name in features) / F.col("n")
-    cells = _totals(df, cell, features).orderBy(influence.desc(), "group").limit(_SUMMARY_CELLS)
-    return _weights_and_means(cells, features)
+_POINTS_PER_TASK = 500_000
+_DIGITS = 8
+_SETTLED_SHIFT = 1e-2
 
+_log = logging.getLogger(__name__)
 
-def _totals(df: DataFrame, group: Column, features: Sequence[str]) -> DataFrame:
-    sums = [repeatable_sum(F.col(name)).alias(name) for name in features]
-    return df.groupBy(group.alias("group")).agg(F.count("*").alias("n"), *sums)
 
+def nearest_cluster(
+    df: DataFrame, features: Sequence[str], k: int, *, restarts: int = 6, max_passes: int = 100
+) -> Column:
+    """Fit up to ``k`` clusters on all rows and return the expression for a row's cluster, numbered from 1.
 
-def _weights_and_means(totals: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    table = np.array(totals.select("n", *features).collect(), dtype=float).reshape(-1, 1 + len(features))
-    return table[:, 0], table[:, 1:] / table[:, :1]
-
-
-def _closest(features: Sequence[str], centres: np.ndarray) -> Column:
+    One run of k-means can end far from the optimum, so the best of ``restarts`` runs with fixed seeds is taken.
+    A warning is logged if it has not settled after ``max_passes``. Clusters are numbered by their first feature.
+    """
+    points = df.groupBy(F.array(*(F.round(name, _DIGITS) for name in features)).alias("point")).count()
+    n_points = points.count()
+    if n_points <= k:
+        centres = sorted(row.point for row in points.collect())
+        return _closest(features, centres) if centres else F.lit(None).cast("long")
+
+    # Seeding samples by partition and position, so both are made to follow from the values alone.
+    dealt = points.repartition(n_points // _POINTS_PER_TASK + 1, "point").sortWithinPartitions("point")
+    with cached(dealt.select(array_to_vector(F.col("point")).alias("features"), "count")) as vectors:
+        means = KMeans(k=k, maxIter=max_passes, tol=_SETTLED_SHIFT, weightCol="count")
+        runs = [means.setSeed(seed).fit(vectors) for seed in range(restarts)]
+    best = min(runs, key=lambda run: run.summary.trainingCost)
+    if best.summary.numIter >= max_passes:
+        _log.warning("The clusters have not settled after %d passes", max_passes)
+    return _closest(features, sorted(centre.tolist() for centre in best.clusterCenters()))
+
+
+def _closest(features: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
     options = []
-    for number, centre in enumerate(sorted(centres.tolist()), start=1):
+    for number, centre in enumerate(centres, start=1):
         distance = sum((F.col(name) - value) ** 2 for name, value in zip(features, centre, strict=True))
         options.append(F.struct(distance.alias("distance"), F.lit(number).alias("number")))
     return F.array_min(F.array(*options))["number"].cast("long")
-
-
-def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    """The centres with the least weighted cost over several runs of k-means++ and Lloyd's algorithm."""
-    random = np.random.default_rng(0)
-    runs = []
-    for _ in range(_RESTARTS):
-        centres = points[[random.choice(len(points), p=weights / weights.sum())]]
-        while len(centres) < k:
-            odds = weights * _squared_distances(points, centres).min(axis=1) + np.finfo(float).tiny
-            centres = np.vstack([centres, points[random.choice(len(points), p=odds / odds.sum())]])
-        for _ in range(_MOST_PASSES):
-            labels = _squared_distances(points, centres).argmin(axis=1)
-            members = (labels == np.unique(labels)[:, None]) * weights
-            centres, before = members @ points / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, before):
-                break
-        runs.append(centres)
-    return min(runs, key=lambda centres: weights @ _squared_distances(points, centres).min(axis=1))
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None] - centres) ** 2).sum(axis=2)

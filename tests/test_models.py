@@ -19,6 +19,7 @@ from mansard.models.poverty import impute_poverty_rate
 from mansard.models.price_index import repeat_sales_index
 from mansard.models.segments import segment_neighbourhoods
 from mansard.models.valuation import value_dwellings
+from mansard.operators.clustering import nearest_cluster
 from mansard.workspace import checkpoint
 from tests.builders import block, dwelling_sales, frame, text_frame
 from tests.compare import Duck, assert_same_rows
@@ -162,6 +163,23 @@ def test_segments_are_close_to_the_best_of_all_assignments(spark, dice):
     assert [row.segment for row in again] == [row.segment for row in rows]
 
 
+def test_thousands_of_points_with_a_remote_few_are_clustered_as_they_were_drawn(spark, caplog):
+    centres = np.array([[0, 0, 0], [4, 0, 0], [0, 4, 1], [60, 60, 60]])
+    drawn = np.repeat(np.arange(4), [3000, 1500, 490, 10])
+    points = centres[drawn] + np.random.default_rng(0).normal(size=(len(drawn), 3))
+    table = frame(spark, points.tolist(), "x double, y double, z double")
+    found = np.array(table.select(nearest_cluster(table, table.columns, 4)).collect())[:, 0] - 1
+
+    def distances(labels):
+        return ((points[:, None] - [points[labels == own].mean(axis=0) for own in range(4)]) ** 2).sum(axis=2)
+
+    assert distances(found)[np.arange(len(found)), found].sum() <= 1.02 * distances(drawn).min(axis=1).sum()
+    assert (distances(found).argmin(axis=1) == found).mean() >= 0.95
+    assert "not settled" not in caplog.text
+    nearest_cluster(table, table.columns, 4, restarts=1, max_passes=1)
+    assert "not settled" in caplog.text
+
+
 def test_equal_neighbourhoods_form_one_segment(spark):
     rents = frame(spark, [(*kind, 20.1) for kind in product((1, 2, None), (1, 4), ("meublé", "non meublé"))], RENTS)
     assert_same_rows(segment_neighbourhoods(rents), [(1, 20.1, 1.0, 1.0, 1), (2, 20.1, 1.0, 1.0, 1)])
