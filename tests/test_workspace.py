@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mansard import workspace
+from mansard.sources import filesystem
 
 
 def made_up_session(master, configured):
@@ -43,3 +44,12 @@ def test_a_cache_is_released_after_a_failure(spark):
     with pytest.raises(KeyError), workspace.cached(table):
         raise KeyError
     assert not table.is_cached
+
+
+def test_a_job_clears_its_own_scratch_folder_and_no_other(spark):
+    lasting = workspace.scratch_table(spark.range(2), "test")
+    with workspace.Scratch(spark, "test") as scratch:
+        table, measured = scratch.measured(spark.range(3), last=F.max("id"))
+        files = table.inputFiles()
+    assert measured == {"rows": 3, "last": 2} and lasting.count() == 2
+    assert files and not any(filesystem.exists(spark, file) for file in files)
