@@ -19,7 +19,7 @@ from mansard.workspace import scratch_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality rules from the labels that are not held out, and drop what they reject. Without labels, all stay."""
+    """Learn quality rules from the labels that are not held out, and drop what they reject; without labels, nothing."""
     return drop_low_quality(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
 
