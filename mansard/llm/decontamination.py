@@ -21,7 +21,7 @@ WINDOW_WORDS = 10
 def benchmark_matches(
     index: PositionalIndex, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0
 ) -> DataFrame:
-    """Every occurrence of a window: ``entry``, ``item_id``, the word positions ``start`` and ``end``, and ``n_skipped``.
+    """Every occurrence of a window: ``entry``, ``item_id``, word positions ``start`` and ``end``, and ``n_skipped``.
 
     With a ``slop``, up to that many other words may interrupt a window. Exact matches skip none.
     """

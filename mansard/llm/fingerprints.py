@@ -35,7 +35,11 @@ def merkle_tree(text: Column) -> Column:
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
-    """Every row with its ``tree``, and the root as its ``fingerprint``. Rows are independent, so nothing is shuffled."""
+    """Every row with its ``tree``, and the root as its ``fingerprint``.
+
+    A null text has the tree of the empty one. Rows are independent, so nothing is shuffled, repeated rows get equal
+    trees and an empty table stays empty.
+    """
     return docs.withColumn("tree", merkle_tree(whole_text())).withColumn("fingerprint", F.col("tree")["root"])
 
 

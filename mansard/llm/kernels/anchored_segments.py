@@ -97,7 +97,7 @@ class Block:
         repeated[own.windows()] = is_later | repeated[ranges(sources, own.counts)]
 
     def _anchor_offsets(self, first: int, end: int) -> np.ndarray:
-        """For each window from ``first`` to ``end``, how far from ``first`` its anchor lies. The leftmost wins a tie."""
+        """For each window from ``first`` to ``end``, how far from ``first`` its anchor lies. The leftmost wins ties."""
         choices = self.width - self._anchor_bytes + 1
         n_grams = end - first + choices - 1
         values = np.zeros(n_grams, np.uint64)

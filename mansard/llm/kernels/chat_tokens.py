@@ -44,4 +44,5 @@ def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
         return encoding.encode_ordinary(text)
     unbroken = re.finditer(r"\S+|\s+", text)
     cuts = [cut for run in unbroken for cut in range(run.start() + _LONGEST_RUN, run.end(), _LONGEST_RUN)]
-    return [token for first, end in pairwise([0, *cuts, len(text)]) for token in encoding.encode_ordinary(text[first:end])]
+    pieces = (text[first:end] for first, end in pairwise([0, *cuts, len(text)]))
+    return [token for piece in pieces for token in encoding.encode_ordinary(piece)]

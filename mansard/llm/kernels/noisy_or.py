@@ -96,7 +96,8 @@ class ToxicityModel:
         limits = np.where(scores >= OFFENDING_FROM, np.minimum(worst, OFFENDING_FROM), np.inf)
         found = np.flatnonzero(own >= limits[sentences.owners])
         origins = sentences.text_bounds[sentences.owners[found]]
-        spans = as_structs(start=sentences.starts[found] - origins, end=sentences.ends[found] - origins, score=own[found])
+        starts, ends = sentences.starts[found] - origins, sentences.ends[found] - origins
+        spans = as_structs(start=starts, end=ends, score=own[found])
         return as_structs(score=scores, sentences=as_lists(np.searchsorted(found, sentences.bounds), spans))
 
 

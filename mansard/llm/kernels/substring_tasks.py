@@ -14,7 +14,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from mansard.llm.kernels.anchored_segments import Block, Copies, Segments, joined
-from mansard.llm.kernels.arrays import as_lists, as_structs, distinct, flattened, offsets, ranges, runs, shares, true_spans
+from mansard.llm.kernels.arrays import (
+    as_lists,
+    as_structs,
+    distinct,
+    flattened,
+    offsets,
+    ranges,
+    runs,
+    shares,
+    true_spans,
+)
 from mansard.llm.kernels.bucket_refinement import sort_suffixes
 
 BLOCKS = "doc_ids array<long>, orders array<long>, lengths array<long>, data binary"

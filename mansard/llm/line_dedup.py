@@ -42,7 +42,7 @@ def without_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
-    """Each boxed row with its ``lines``, the ``spans`` to remove, which are null if none, and the ``remaining`` text."""
+    """Each boxed row with its ``lines``, the ``spans`` to remove (null if none), and the ``remaining`` text."""
     if window < 1:
         raise ValueError("A window needs at least one line.")
     with Scratch(docs.sparkSession, "line-windows") as scratch:

@@ -137,5 +137,5 @@ def _select_rules(examples: DataFrame, rules: Sequence[Rule], penalty: float) ->
     lasso = LogisticRegression(
         regParam=penalty, elasticNetParam=1.0, standardization=False, maxIter=60, tol=1e-5, weightCol="weight"
     ).fit(_with_features(examples, [_holds(rule, "statistics") for rule in rules]))
-    weighted = [(rule, weight) for rule, weight in zip(rules, lasso.coefficients.toArray().tolist(), strict=True) if weight]
+    weighted = [pair for pair in zip(rules, lasso.coefficients.toArray().tolist(), strict=True) if pair[1]]
     return QualityModel(lasso.intercept, tuple(sorted(weighted, key=lambda pair: -abs(pair[1]))))

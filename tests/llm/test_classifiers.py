@@ -38,7 +38,8 @@ def multilingual(spark, rows):
 
 
 def test_the_sample_is_bounded_balanced_and_reweighted(spark):
-    docs = documents(spark, [(i, "x" * 10) for i in range(1000)] + [(0, "x" * 10), (1000, "y"), (1001, "y"), (None, "y")])
+    unusable = [(1000, "y"), (1001, "y"), (None, "y")]
+    docs = documents(spark, [(i, "x" * 10) for i in (0, *range(1000))] + unusable)
     marks = labels(spark, [(i, int(i < 100)) for i in range(1000)] + [(1000, 0), (1000, 1), (1001, None), (None, 1)])
     with Scratch(spark, "test") as scratch:
         sample = labelled_sample(docs, marks, SampleBound(max_rows=150, max_bytes=1_000), scratch).toPandas()
@@ -86,7 +87,11 @@ def test_quality_rules_are_few_and_their_expression_is_their_sum(spark):
     assert drop_low_quality(docs, model).count() == sum(row.predicted for row in scored)
     for row in scored:
         values = text_statistics(pa.array([row.text or ""]))[0].as_py()
-        held = [w for rule, w in model.rules if all((values[name] > limit) == (sign == ">") for name, sign, limit in rule)]
+        held = [
+            weight
+            for rule, weight in model.rules
+            if all((values[name] > limit) == (sign == ">") for name, sign, limit in rule)
+        ]
         assert row.score == pytest.approx(1 / (1 + math.exp(-model.intercept - sum(held))))
 
 
@@ -170,7 +175,9 @@ def test_no_held_out_label_is_offered_for_training(spark, medium_tables):
         (language_guesses, "documents", "lang", "lang_pred", 0.98),
     ],
 )
-def test_held_out_accuracy_on_the_sample_corpus(spark, medium_tables, sample_rows, report, source, truth, guess, least_accuracy):
+def test_held_out_accuracy_on_the_sample_corpus(
+    spark, medium_tables, sample_rows, report, source, truth, guess, least_accuracy
+):
     scored = report(spark, medium_tables).select("doc_id", "held_out", "score", guess).toPandas()
     assert len(scored) == len(sample_rows) and scored.score.between(0, 1).all()
     judged = scored[scored.held_out].merge(pq.read_table(f"{medium_tables}/{source}.parquet").to_pandas())

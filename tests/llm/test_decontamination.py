@@ -40,7 +40,12 @@ def brute_force(rows, items, window, slop):
                     matches.add((start, ends[-1], ends[-1] - start - len(phrase)))
                     (exact if ends[-1] - start == len(phrase) else near).add(item_id)
         hit = {position for start, end, skipped in matches if not skipped for position in range(start, end)}
-        yield doc_id, len(words), len(hit), bool(hit), sorted(exact - {None}), sorted(near - exact - {None}), sorted(matches)
+        listed = sorted(exact - {None}), sorted(near - exact - {None})
+        yield doc_id, len(words), len(hit), bool(hit), *listed, sorted(matches)
+
+
+def digest_of(item_ids):
+    return hashlib.sha256(",".join(sorted(map(str, item_ids))).encode()).hexdigest()
 
 
 def results(report):
@@ -73,7 +78,8 @@ def test_a_tiny_vocabulary_matches_brute_force(spark, request, slop, huge):
 def test_ten_words_contaminate_and_nine_do_not(spark):
     item = [f"word{number}" for number in range(15)]
     quoted, nine = " ".join(item[2:12]).upper(), " ".join(item[:9])
-    rows = [(1, f"{prose(random.Random(0), 50)}: {quoted}!"), (1, nine), (2, " ".join(item).replace("7", "7 x")), (3, None)]
+    interrupted = " ".join(item).replace("7", "7 x")
+    rows = [(1, f"{prose(random.Random(0), 50)}: {quoted}!"), (1, nine), (2, interrupted), (3, None)]
     docs, items = documents(spark, rows), benchmark(spark, [(0, " ".join(item))])
     kept = drop_contaminated(with_clashing_columns(docs), with_clashing_columns(items)).collect()
     assert_same_rows([row[:2] for row in kept], rows[1:])
@@ -89,7 +95,7 @@ def test_empty_tables(spark, rows, items):
 def test_the_report_on_the_sample_corpus(spark, medium_tables, sample_rows):
     items = [(row["item_id"], row["text"]) for row in pq.read_table(f"{medium_tables}/benchmark.parquet").to_pylist()]
     expected = [
-        (doc_id, n, n_hit, len(ids), hashlib.sha256(",".join(sorted(map(str, ids))).encode()).hexdigest(), hit, len(near))
+        (doc_id, n, n_hit, len(ids), digest_of(ids), hit, len(near))
         for doc_id, n, n_hit, hit, ids, near, _ in brute_force(sample_rows, items, 10, 1)
     ]
     assert any(row[5] for row in expected)

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 
 from mansard.llm.fingerprints import likeness, locate_edits, merkle_tree, with_fingerprints
 from tests.compare import assert_same_rows
-from tests.llm.corpora import assert_clashing_columns_intact, documents, odd_rows, sentences, table, with_clashing_columns
+from tests.llm.corpora import (
+    assert_clashing_columns_intact,
+    documents,
+    odd_rows,
+    sentences,
+    table,
+    with_clashing_columns,
+)
 
 
 def root_of(text):
@@ -53,7 +60,8 @@ def test_edits_are_located_and_leave_other_sections_alone(spark):
     edits = locate_edits(*(with_fingerprints(documents(spark, rows)) for rows in (before, after))).collect()
 
     paragraphs = [(row.doc_id, row.change, row.first_line) for row in edits if row.level == "paragraph"]
-    assert sorted(paragraphs) == [(1, "added", 10), (1, "added", 151), (1, "removed", 150), (3, "removed", 1), (4, "removed", 0)]
+    added, removed = [(1, "added", 10), (1, "added", 151)], [(1, "removed", 150), (3, "removed", 1), (4, "removed", 0)]
+    assert sorted(paragraphs) == added + removed
     assert {row.doc_id for row in edits if row.level == "document"} == {1, 3, 4, 5}
     assert sum(row.n_lines for row in edits if (row.doc_id, row.level, row.change) == (1, "section", "added")) < 70
 

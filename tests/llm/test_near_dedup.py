@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
@@ -12,7 +12,15 @@ from mansard.llm.queries import near_duplicates
 from mansard.llm.star_components import star_components
 from mansard.workspace import Scratch
 from tests.compare import assert_same_rows
-from tests.llm.corpora import assert_clashing_columns_intact, documents, odd_rows, prose, rank, table, with_clashing_columns
+from tests.llm.corpora import (
+    assert_clashing_columns_intact,
+    documents,
+    odd_rows,
+    prose,
+    rank,
+    table,
+    with_clashing_columns,
+)
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 
@@ -31,10 +39,12 @@ def brute_force(rows, width, percent):
         return {tuple(words[i : i + width]) for i in range(max(len(words) - width + 1, 1)) if words}
 
     def linked(a, b):
-        return a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b)) and 100 * len(a & b) >= percent * len(a | b)
+        sizes_allow = a and 100 * min(len(a), len(b)) >= percent * max(len(a), len(b))
+        return sizes_allow and 100 * len(a & b) >= percent * len(a | b)
 
     sets = [shingles(text) for _, text in rows]
-    groups = connected(range(len(rows)), (pair for pair in combinations(range(len(rows)), 2) if linked(*(sets[i] for i in pair))))
+    links = ((i, j) for i, j in combinations(range(len(rows)), 2) if linked(sets[i], sets[j]))
+    groups = connected(range(len(rows)), links)
     for index, (doc_id, _) in enumerate(rows):
         first = min((rows[other][0] for other in groups[index]), key=rank)
         yield doc_id, len(sets[index]), first, first == doc_id
@@ -49,10 +59,11 @@ def edited(dice, text, n_edits):
 
 def test_stars_join_long_chains_and_hubs(spark):
     nodes = random.Random(0).sample(range(-500, 500), 260)
-    links = [*zip(nodes[:100], nodes[1:101], strict=True), *((nodes[101], leaf) for leaf in nodes[101:250]), nodes[250:252]]
+    links = [*pairwise(nodes[:101]), *((nodes[101], leaf) for leaf in nodes[101:250]), nodes[250:252]]
     with Scratch(spark, "test") as scratch:
         found = star_components(table(spark, links * 2, left=pa.int64(), right=pa.int64()), scratch).collect()
-    assert_same_rows(found, [(node, min(group)) for node, group in connected(nodes, links).items() if node != min(group)])
+    groups = connected(nodes, links)
+    assert_same_rows(found, [(node, min(group)) for node, group in groups.items() if node != min(group)])
 
 
 def test_the_threshold_is_inclusive_and_links_are_transitive(spark):
@@ -83,7 +94,8 @@ def test_pairs_that_the_cells_part_are_found_in_the_tiles(spark, as_if_huge):
     rows = list(enumerate(originals + [f"{text} more" for text in originals]))
     similarity = Similarity(threshold=0.99, rows_per_band=1, miss_probability=0.02, cell_size=1)
     assert similarity.hasher().bands == 1
-    assert_same_rows(near_duplicate_groups(documents(spark, rows), similarity).select(*COLUMNS), brute_force(rows, 5, 99))
+    groups = near_duplicate_groups(documents(spark, rows), similarity)
+    assert_same_rows(groups.select(*COLUMNS), brute_force(rows, 5, 99))
 
 
 def test_exactly_one_row_of_each_group_stays(spark):

@@ -21,11 +21,13 @@ def tokenizer(tmp_path_factory):
 
 
 def turn_rows(pair_id, chosen, rejected):
-    return [(pair_id, side, i, *turn) for side, own in zip(SIDES, (chosen, rejected), strict=True) for i, turn in enumerate(own)]
+    sides = zip(SIDES, (chosen, rejected), strict=True)
+    return [(pair_id, side, number, *turn) for side, own in sides for number, turn in enumerate(own)]
 
 
 def formatted(spark, rows, tokenizer, **settings):
-    turns = table(spark, rows, pair_id=pa.int64(), side=pa.string(), turn=pa.int64(), role=pa.string(), text=pa.string())
+    number, text = pa.int64(), pa.string()
+    turns = table(spark, rows, pair_id=number, side=text, turn=number, role=text, text=text)
     return format_preferences(with_clashing_columns(turns), tokenizer, **settings).orderBy("pair_id", "part").collect()
 
 
@@ -38,7 +40,8 @@ def learnt(tokenizer, row, side):
 
 
 def test_the_common_prefix_is_the_prompt_and_only_answers_are_learnt(spark, tokenizer):
-    good, bad = [("assistant", "4 ✓"), ("user", "Thanks"), ("assistant", "Welcome")], [("assistant", "5"), ("user", "Thanks")]
+    good = [("assistant", "4 ✓"), ("user", "Thanks"), ("assistant", "Welcome")]
+    bad = [("assistant", "5"), ("user", "Thanks")]
     (row,) = formatted(spark, turn_rows(1, OPENING + good, OPENING + bad), tokenizer)
     assert (row.n_prompt_turns, row.trainable) == (4, True)
     for name, turns in {"prompt": OPENING, "chosen": good, "rejected": bad}.items():

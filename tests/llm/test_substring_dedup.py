@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -25,11 +26,12 @@ def brute_force(rows, width):
             if earliest.setdefault(data[start : start + width], rank(doc_id)) < rank(doc_id):
                 removed[start : start + width] = b"\1" * width
         spans = [run.span() for run in re.finditer(b"\1+", removed)]
-        yield doc_id, len(data), sum(removed), spans, bytes(b for b, gone in zip(data, removed, strict=True) if not gone)
+        kept = bytes(byte for byte, gone in zip(data, removed, strict=True) if not gone)
+        yield doc_id, len(data), sum(removed), spans, kept
 
 
 def results(df):
-    return [(row.doc_id, row.n_bytes, row.n_removed, list(map(tuple, row.spans)), bytes(row.kept)) for row in df.collect()]
+    return [(*row[:3], list(map(tuple, row.spans)), bytes(row.kept)) for row in df.collect()]
 
 
 @settings(deadline=None)
@@ -37,7 +39,7 @@ def results(df):
 def test_refinement_sorts_like_comparing_the_prefixes(strings, depth):
     data, starts = "".join(strings).encode(), np.cumsum([0, *map(len, strings)])
     suffixes, pointers = sort_suffixes(np.frombuffer(data, np.uint8), np.diff(starts), depth)
-    expected = [start + step for start, own in zip(starts, strings, strict=False) for step in range(len(own) - depth + 1)]
+    expected = [position for start, end in pairwise(starts) for position in range(start, end - depth + 1)]
     prefixes = [data[start : start + depth] for start in suffixes]
     assert sorted(suffixes) == expected and prefixes == sorted(prefixes)
     assert list(pointers) == [prefixes.index(prefix) for prefix in prefixes]
@@ -66,5 +68,6 @@ def test_nothing_to_compare(spark, rows):
 
 
 def test_the_report_on_the_sample_corpus(spark, medium_tables, sample_rows):
-    expected = [(*own, len(spans), hashlib.sha256(kept).hexdigest()) for *own, spans, kept in brute_force(sample_rows, 50)]
+    worked = brute_force(sample_rows, 50)
+    expected = [(*own, len(spans), hashlib.sha256(kept).hexdigest()) for *own, spans, kept in worked]
     assert_same_rows(repeated_substrings(spark, medium_tables), expected)
