@@ -12,8 +12,10 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +24,10 @@ from mansard.llm.documents import KEY, beside, key_columns, of_text, unboxed
 from mansard.llm.kernels.shingles import LINKS, SKETCH, MinHasher
 from mansard.llm.star_components import star_components
 from mansard.operators.joins import join_lookup
-from mansard.workspace import Scratch, scratch_table
+from mansard.workspace import Scratch, checkpoint, scratch_table
 
 _CELL_SHINGLES = 1_000_000
+_DOCUMENTS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -69,47 +72,142 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     nothing. Rows with the same id are judged each on its own text. A group in which no row has an id has a null
     ``component_id`` and is kept. Other columns are ignored. An empty table stays empty.
     """
-    hasher = similarity.hasher()
     with Scratch(docs.sparkSession, "minhash") as scratch:
-        rows = _sketched_rows(docs, hasher, scratch)
-        nodes = rows.where("node = row AND n_shingles > 0")
-        members = scratch.table(_bucket_members(nodes, similarity.cell_size))
-        candidates = scratch.table(_with_texts(nodes, members, docs))
-
-        links = scratch.table(_link(_cells(members), candidates.withColumn("component", F.col("node")), hasher))
-        components = star_components(links, scratch)
-
-        cut = _labelled(members.where("n_cells > 1"), components)
-        unsettled, measured = scratch.measured(_in_several_components(cut, "bucket"))
-        if measured["rows"]:
-            texts = join_lookup(candidates, unsettled.select("node", "component").distinct(), ["node"])
-            hopeful = scratch.table(unsettled.join(_could_link_outside(texts, hasher), "node", "left_semi"))
-            links, measured = scratch.measured(_link(_tiles(hopeful, similarity.cell_size), texts, hasher))
-            if measured["rows"]:
-                components = star_components(links.union(components), scratch)
-        return scratch_table(_report(_labelled(rows, components)), "near-duplicates")
+        return scratch_table(_Grouping(docs, similarity, scratch).report(), "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group, with all its columns: one with the smallest id."""
-    kept = near_duplicate_groups(docs, similarity).where("kept")
-    winners = kept.groupBy("group").agg(F.min(F.struct(*KEY)).alias("key"), F.count("*").alias("n_tied"))
-    boxed = beside(docs, winners.select("key.*", "n_tied").distinct())
-    one_of_each_tie = boxed.where("n_tied > 1").dropDuplicates(list(KEY))
-    return unboxed(boxed.where("n_tied = 1").unionByName(one_of_each_tie))
-
-
-def _sketched_rows(docs: DataFrame, hasher: MinHasher, scratch: Scratch) -> DataFrame:
-    """Every ``row`` by number, with its sketch and its ``node``: the first row that has the same set."""
-    sketches = docs.select(F.col("doc_id").cast("long"), *key_columns(), of_text(hasher.sketch, SKETCH).alias("sketch"))
-    rows = scratch.table(sketches.select("doc_id", *KEY, "sketch.*", F.monotonically_increasing_id().alias("row")))
-    sets = rows.where("n_shingles > 0").groupBy("set_digest").agg(F.min("row").alias("node"), F.count("*").alias("n"))
-    copied = sets.where("n > 1").drop("n")
-    return join_lookup(rows, copied, ["set_digest"], "left").withColumn("node", F.coalesce("node", "row"))
-
+    grouped = near_duplicate_groups(docs, similarity).where("group_size > 1")
+    keys = checkpoint(grouped.groupBy(*KEY, "group").agg(F.count("*").alias("n_rows")))
+    winners = keys.groupBy("group").agg(F.min(F.struct(*KEY)).alias("winner"))
+    wins = (F.struct(*KEY) == F.col("winner")).alias("wins")
+    boxed = beside(docs, join_lookup(keys, winners, ["group"]).select(*KEY, "n_rows", wins))
+    one_of_each_repeat = boxed.where("wins AND n_rows > 1").dropDuplicates(list(KEY))
+    return unboxed(boxed.where("wins IS NULL OR (wins AND n_rows = 1)").unionByName(one_of_each_repeat))
+
+
+class _Grouping:
+    """One run over a corpus. Sketching also counts the documents, which sizes the tables of keys that follow."""
+
+    def __init__(self, docs: DataFrame, similarity: Similarity, scratch: Scratch):
+        self._docs, self._scratch = docs, scratch
+        self._hasher, self._cell_size = similarity.hasher(), similarity.cell_size
+        sketch = of_text(self._hasher.sketch, SKETCH).alias("sketch")
+        sketches = docs.select(F.col("doc_id").cast("long"), *key_columns(), sketch)
+        numbered = sketches.select("doc_id", *KEY, "sketch.*", F.monotonically_increasing_id().alias("row"))
+        self._sketches, measured = scratch.measured(numbered)
+        self._n_tasks = max(measured["rows"] // _DOCUMENTS_PER_TASK, docs.sparkSession.sparkContext.defaultParallelism)
+
+    def report(self) -> DataFrame:
+        """The result of :func:`near_duplicate_groups`."""
+        rows = self._with_nodes(self._sketches)
+        rows = _labelled(rows, self._components(rows.where("node = row AND n_shingles > 0")))
+        groups = rows.groupBy("component").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
+        component_id = F.coalesce("first_id", "doc_id")
+        return self._look_up(rows, groups.where("group_size > 1"), ["component"], "left").select(
+            "doc_id",
+            *KEY,
+            "n_shingles",
+            component_id.alias("component_id"),
+            F.col("doc_id").eqNullSafe(component_id).alias("kept"),
+            F.col("component").alias("group"),
+            F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        )
+
+    def _with_nodes(self, rows: DataFrame) -> DataFrame:
+        """Give every row its ``node``: the first row that has the same set."""
+        sets = rows.where("n_shingles > 0").groupBy("set_digest")
+        copied = sets.agg(F.min("row").alias("node"), F.count("*").alias("n")).where("n > 1").drop("n")
+        return self._look_up(rows, copied, ["set_digest"], "left").withColumn("node", F.coalesce("node", "row"))
+
+    def _components(self, nodes: DataFrame) -> DataFrame:
+        members = self._scratch.table(self._bucket_members(nodes))
+        texts = self._scratch.table(self._texts_of(nodes, members))
+        links, _ = self._link(self._cells(members), texts.withColumn("component", F.col("node")))
+        components = star_components(links, self._scratch)
 
-def _n_cells(cell_size: int, n_nodes: Column, n_shingles: Column) -> Column:
-    return F.greatest(F.ceil(n_nodes / cell_size), F.ceil(n_shingles / _CELL_SHINGLES))
+        cut = _labelled(members.where("n_cells > 1"), components)
+        unsettled, measured = self._scratch.measured(self._in_several_components(cut, "bucket"))
+        if not measured["rows"]:
+            return components
+        texts = self._look_up(texts, unsettled.select("node", "component").distinct(), ["node"])
+        hopeful = self._look_up(unsettled, self._could_link_outside(texts), ["node"])
+        links, n_links = self._link(self._tiles(hopeful), texts)
+        return star_components(links.union(components), self._scratch) if n_links else components
+
+    def _bucket_members(self, nodes: DataFrame) -> DataFrame:
+        """The nodes of every bucket that has more than one, with the number of cells that the bucket needs."""
+        members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
+        sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load"))
+        shared = sizes.where("n > 1").select("bucket", self._n_cells(F.col("n"), F.col("load")).alias("n_cells"))
+        return self._look_up(members, shared, ["bucket"])
+
+    def _texts_of(self, nodes: DataFrame, members: DataFrame) -> DataFrame:
+        """The signature and text of each node that shares a bucket. No other text is needed again."""
+        wanted = self._look_up(nodes, members.select("node").distinct(), ["node"]).select(*KEY, "node", "signature")
+        texts = self._look_up(self._docs.select(*key_columns(), "text"), wanted, KEY)
+        return texts.drop(*KEY).dropDuplicates(["node"]).coalesce(self._n_tasks)
+
+    def _cells(self, members: DataFrame) -> DataFrame:
+        """The ``cell`` and ``node`` pairs of the first comparison. Bands that form the same cell compare it once."""
+        nodes = F.sort_array(F.collect_list("node")).alias("nodes")
+        cells = members.groupBy("bucket", _own_cell("n_cells")).agg(nodes).where("size(nodes) > 1")
+        different = cells.coalesce(self._n_tasks).select("nodes").distinct()
+        return different.select(F.xxhash64("nodes").alias("cell"), F.explode("nodes").alias("node"))
+
+    def _link(self, cells: DataFrame, texts: DataFrame) -> tuple[DataFrame, int]:
+        """The links that the cells confirm, and their number."""
+        destinations = cells.coalesce(self._n_tasks).groupBy("node").agg(F.collect_set("cell").alias("cells"))
+        dealt = self._look_up(texts, destinations, ["node"]).withColumn("cell", F.explode("cells")).drop("cells")
+        hasher = self._hasher
+        found = dealt.groupBy("cell").applyInArrow(lambda own: hasher.link(own), LINKS)
+        links, measured = self._scratch.measured(found)
+        return links, measured["rows"]
+
+    def _could_link_outside(self, texts: DataFrame) -> DataFrame:
+        """The nodes of which enough shingles occur in other components; no other can reach the threshold with one.
+
+        This empties the large buckets of documents that only have some boilerplate in common.
+        """
+        sets = texts.select("node", "component", of_text(self._hasher.shingles, "array<long>").alias("set"))
+        shingles = sets.selectExpr("node", "component", "bigint(size(set)) AS size", "explode_outer(set) AS shingle")
+        counts = self._in_several_components(shingles, "shingle").groupBy("node", "size").count()
+        least = self._hasher.threshold
+        return counts.where(F.col("count") * least.denominator >= F.col("size") * least.numerator).select("node")
+
+    def _tiles(self, members: DataFrame) -> DataFrame:
+        """Cells in which every node outside a bucket's largest component meets every other node of the bucket."""
+        parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load"))
+        largest = F.max(F.struct("n", "load", "component"))
+        buckets = parts.coalesce(self._n_tasks).groupBy("bucket")
+        grids = buckets.agg(
+            largest["component"].alias("largest"),
+            self._n_cells(F.sum("n") - largest["n"], F.sum("load") - largest["load"]).alias("n_rows"),
+            self._n_cells(F.sum("n"), F.sum("load")).alias("n_columns"),
+        )
+        placed = self._look_up(members, grids.where("n_rows > 0"), ["bucket"])
+
+        def every(count: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+        down = placed.select("bucket", "node", every("n_rows").alias("row"), _own_cell("n_columns").alias("column"))
+        across = placed.where("component != largest").select("bucket", "node", _own_cell("n_rows"), every("n_columns"))
+        return down.union(across).select(F.xxhash64("bucket", "row", "column").alias("cell"), "node")
+
+    def _in_several_components(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` occurs in more than one component."""
+        mixed = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
+        return self._look_up(rows, mixed.select(key), [key])
+
+    def _n_cells(self, n_nodes: Column, n_shingles: Column) -> Column:
+        return F.greatest(F.ceil(n_nodes / self._cell_size), F.ceil(n_shingles / _CELL_SHINGLES))
+
+    def _look_up(
+        self, rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: Literal["inner", "left"] = "inner"
+    ) -> DataFrame:
+        """Store the lookup in as many files as the corpus calls for, not in one per shuffle partition."""
+        return join_lookup(rows, lookup.coalesce(self._n_tasks), on, how)
 
 
 def _own_cell(n_cells: str) -> Column:
@@ -117,82 +215,5 @@ def _own_cell(n_cells: str) -> Column:
     return F.pmod(F.xxhash64("bucket", "node"), F.col(n_cells))
 
 
-def _bucket_members(nodes: DataFrame, cell_size: int) -> DataFrame:
-    """The nodes of every bucket that has more than one, with the number of cells that the bucket needs."""
-    members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load"))
-    shared = sizes.where("n > 1").select("bucket", _n_cells(cell_size, F.col("n"), F.col("load")).alias("n_cells"))
-    return join_lookup(members, shared, ["bucket"])
-
-
-def _with_texts(nodes: DataFrame, members: DataFrame, docs: DataFrame) -> DataFrame:
-    """The signature and text of each node that shares a bucket. No other text is needed again."""
-    wanted = join_lookup(nodes, members.select("node").distinct(), ["node"]).select(*KEY, "node", "signature")
-    return join_lookup(docs.select(*key_columns(), "text"), wanted, KEY).drop(*KEY).dropDuplicates(["node"])
-
-
-def _cells(members: DataFrame) -> DataFrame:
-    """The ``cell`` and ``node`` pairs of the first comparison. Bands that form the same cell compare it once."""
-    cells = members.groupBy("bucket", _own_cell("n_cells")).agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-    different = cells.where("size(nodes) > 1").select("nodes").distinct()
-    return different.select(F.xxhash64("nodes").alias("cell"), F.explode("nodes").alias("node"))
-
-
-def _link(cells: DataFrame, texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    return texts.join(cells, "node").groupBy("cell").applyInArrow(lambda cell: hasher.link(cell), LINKS)
-
-
 def _labelled(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return join_lookup(nodes, components, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-
-
-def _in_several_components(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose ``key`` occurs in more than one component."""
-    mixed = rows.groupBy(key).agg((F.min("component") != F.max("component")).alias("mixed")).where("mixed")
-    return join_lookup(rows, mixed.select(key), [key])
-
-
-def _could_link_outside(texts: DataFrame, hasher: MinHasher) -> DataFrame:
-    """The nodes of which enough shingles occur in other components; no other can reach the threshold with one.
-
-    This empties the large buckets of documents that only have some boilerplate in common.
-    """
-    sets = texts.select("node", "component", of_text(hasher.shingles, "array<long>").alias("set"))
-    shingles = sets.select("node", "component", F.size("set").alias("size"), F.explode_outer("set").alias("shingle"))
-    counts = _in_several_components(shingles, "shingle").groupBy("node", "size").agg(F.count("*").alias("shared"))
-    threshold = hasher.threshold
-    return counts.where(F.col("shared") * threshold.denominator >= F.col("size").cast("long") * threshold.numerator)
-
-
-def _tiles(members: DataFrame, cell_size: int) -> DataFrame:
-    """Cells in which every node outside a bucket's largest component meets every other node of the bucket."""
-    parts = members.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("load"))
-    largest = F.max(F.struct("n", "load", "component"))
-    grids = parts.groupBy("bucket").agg(
-        largest["component"].alias("largest"),
-        _n_cells(cell_size, F.sum("n") - largest["n"], F.sum("load") - largest["load"]).alias("n_rows"),
-        _n_cells(cell_size, F.sum("n"), F.sum("load")).alias("n_columns"),
-    )
-    placed = join_lookup(members, grids.where("n_rows > 0"), ["bucket"])
-
-    def every(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    down = placed.select("bucket", "node", every("n_rows").alias("row"), _own_cell("n_columns").alias("column"))
-    across = placed.where("component != largest").select("bucket", "node", _own_cell("n_rows"), every("n_columns"))
-    return down.union(across).select(F.xxhash64("bucket", "row", "column").alias("cell"), "node").distinct()
-
-
-def _report(rows: DataFrame) -> DataFrame:
-    groups = rows.groupBy("component").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("group_size"))
-    rows = join_lookup(rows, groups.where("group_size > 1"), ["component"], "left")
-    component_id = F.coalesce("first_id", "doc_id")
-    return rows.select(
-        "doc_id",
-        *KEY,
-        "n_shingles",
-        component_id.alias("component_id"),
-        F.col("doc_id").eqNullSafe(component_id).alias("kept"),
-        F.col("component").alias("group"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-    )

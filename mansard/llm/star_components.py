@@ -16,33 +16,39 @@ _EDGES_PER_TASK = 200_000
 
 
 def star_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """For links between ``left`` and ``right``, each ``node`` with the smallest node of its ``component``.
+    """For stored links between ``left`` and ``right``, each ``node`` with the smallest node of its ``component``.
 
     Those smallest nodes themselves have no row. Every pass is stored in ``scratch``.
     """
     edges = links.where("left != right").selectExpr("greatest(left, right) AS big", "least(left, right) AS small")
-    previous = None
-    while True:
-        # A step only replaces an end by a smaller one or merges edges, so equal totals mean that nothing changed.
-        edges, totals = scratch.measured(edges.distinct(), ends=F.expr("sum(cast(big AS decimal(20)) + small + 2e19BD)"))
-        if totals == previous or not totals["rows"]:
-            return edges.selectExpr("big AS node", "small AS component")
-        previous, size = totals, totals["rows"] * _EDGE_BYTES
-        edges = _small_star(_large_star(edges.coalesce(totals["rows"] // _EDGES_PER_TASK + 1), size), size)
-
-
-def _large_star(edges: DataFrame, size: int) -> DataFrame:
-    """Attach each node's larger neighbours to the smallest of the node and its neighbours."""
-    smallest = _smallest_neighbours(edges).withColumnRenamed("big", "small")
-    joined = join_lookup(edges, smallest, ["small"], "left", lookup_size=size)
-    return joined.selectExpr("big", "coalesce(smallest, small) AS small")
-
-
-def _small_star(edges: DataFrame, size: int) -> DataFrame:
-    """Attach each node and its smaller neighbours to the smallest of them."""
-    joined = join_lookup(edges, _smallest_neighbours(edges), ["big"], lookup_size=size)
-    return joined.selectExpr("if(small = smallest, big, small) AS big", "smallest AS small")
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("big").agg(F.min("small").alias("smallest"))
+    n_edges = edges.count()
+    while n_edges:
+        star = _Stars(n_edges)
+        moved = star.small(star.large(edges.coalesce(star.n_tasks)))
+        merged = moved.groupBy("big", "small").agg(F.max("moved").alias("moved"))
+        edges, measured = scratch.measured(merged.coalesce(star.n_tasks), moved=F.max("moved"))
+        n_edges = measured["rows"] if measured["moved"] else 0
+    return edges.selectExpr("big AS node", "small AS component")
+
+
+class _Stars:
+    """The two steps, for a graph with a known number of edges. Each marks the edges that it has ``moved``."""
+
+    def __init__(self, n_edges: int):
+        self.n_tasks = n_edges // _EDGES_PER_TASK + 1
+        self._size = n_edges * _EDGE_BYTES
+
+    def large(self, edges: DataFrame) -> DataFrame:
+        """Attach each node's larger neighbours to the smallest of the node and its neighbours."""
+        joined = self._with_smallest_neighbour(edges, "small")
+        return joined.selectExpr("big", "coalesce(smallest, small) AS small", "smallest IS NOT NULL AS moved")
+
+    def small(self, edges: DataFrame) -> DataFrame:
+        """Attach each node and its smaller neighbours to the smallest of them."""
+        return self._with_smallest_neighbour(edges, "big").selectExpr(
+            "if(small = smallest, big, small) AS big", "smallest AS small", "moved OR small != smallest AS moved"
+        )
+
+    def _with_smallest_neighbour(self, edges: DataFrame, end: str) -> DataFrame:
+        smallest = edges.groupBy(F.col("big").alias(end)).agg(F.min("small").alias("smallest"))
+        return join_lookup(edges, smallest.coalesce(self.n_tasks), [end], "left", lookup_size=self._size)
