@@ -5,6 +5,8 @@ A stage takes the session, the documents that the stage before it kept, and the
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from mansard.llm.near_dedup import drop_near_duplicates
 from mansard.llm.quality import drop_low_quality, fit_quality
 from mansard.llm.queries import read_table, training_labels
 from mansard.llm.topics import with_tokens_and_topic
+from mansard.session import build_session
 from mansard.workspace import scratch_table
 
 
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Filter, deduplicate, decontaminate and mix a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
