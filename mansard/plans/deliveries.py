@@ -1,6 +1,7 @@
 """Jobs over many small CSV deliveries with differing headers, given as one row per file.
 
-Every refused file is written to ``refusals`` with the reason, so that its sender can be told.
+Every refused file is written to ``refusals`` with the reason, so that its sender can be told. A run without
+any file writes nothing, except to empty the list of an earlier run.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from mansard.cleaning.sales import SALES_FIELDS, clean_sales, no_sales
 from mansard.cleaning.social_housing import PROGRAMME_FIELDS
 from mansard.operators.columns import union_by_name
 from mansard.plans.reports import Report, store_csv, store_refusals
+from mansard.sources import filesystem
 from mansard.sources.csv_text import align_records
 from mansard.workspace import checkpoint_measured
 
@@ -58,5 +60,7 @@ def _review(dataset: str, screened: DataFrame, refusals: str, fields: Sequence[s
     """Store the parsed files, since parsing costs far more than reading them back, and report the refused ones."""
     in_some_header = {field: F.bool_or(F.array_contains("header", field)) for field in fields}
     parsed, seen = checkpoint_measured(screened, usable=F.count("header"), **in_some_header)
-    refused = store_refusals(dataset, parsed.where("problem IS NOT NULL").select("file_path", "problem"), refusals)
+    refused = parsed.where("problem IS NOT NULL").select("file_path", "problem")
+    if seen["rows"] or filesystem.exists(parsed.sparkSession, refusals):
+        refused = store_refusals(dataset, refused, refusals)
     return _Review(parsed, refused, [field for field in fields if seen[field]] if seen["usable"] else None)

@@ -155,6 +155,13 @@ def test_cleaning_fails_if_no_file_has_a_price(spark, tmp_path):
         clean(spark, tmp_path, [without(record(), "valeur_fonciere")])
 
 
+def test_a_run_without_files_empties_the_refusals_of_an_earlier_one(spark, tmp_path):
+    files = frame(spark, [(EXTRACT, ",", "")], SCHEMA)
+    for table, n_refused in ((files, 1), (files.limit(0), 0)):
+        deliveries.union_sales_files(table, str(tmp_path / "refused"))
+        assert len(stored_records(tmp_path / "refused")) == n_refused
+
+
 def test_cleaning_without_files_writes_nothing(spark, tmp_path):
     assert clean(spark, tmp_path).table.isEmpty()
     assert not list(tmp_path.iterdir())
