@@ -5,6 +5,7 @@ input row got when the index was written. The table is partitioned by document,
 and the list of a frequent term is spread over all files.
 
 A word is a run of anything but ASCII punctuation, white space and control characters, with A-Z in lower case.
+Its term is its 64-bit hash, which is much cheaper to store and to look up than its text.
 """
 
 from __future__ import annotations
@@ -33,9 +34,10 @@ def split_words(text: Column) -> Column:
 
 
 def as_term(word: Column) -> Column:
-    """A word with A-Z, and no other letter, in lower case."""
+    """The 64-bit hash of a word with A-Z, and no other letter, in lower case."""
     is_ascii = F.octet_length(word) == F.length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, string.ascii_uppercase, string.ascii_lowercase))
+    translated = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
+    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(translated))
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ class PositionalIndex:
     @property
     def postings(self) -> DataFrame:
         """One row per word of the corpus."""
-        return self.table.select(*_PLACE).where("term IS NOT NULL")
+        return self.table.select(*_PLACE).where("position IS NOT NULL")
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find where the ``terms`` of each ``phrase`` occur in order, with at most ``slop`` other words among them.

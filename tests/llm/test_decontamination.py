@@ -8,10 +8,12 @@ from collections import defaultdict
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from mansard.llm.decontamination import drop_contaminated, find_contamination
 from mansard.llm.positional_index import PositionalIndex
 from mansard.llm.queries import benchmark_overlap
+from tests.builders import evaluate
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_clashing_columns_intact, documents, odd_rows, prose, table, with_clashing_columns
 
@@ -56,7 +58,8 @@ def test_the_stored_index_has_every_word_in_place(spark, tmp_path):
     PositionalIndex.build(documents(spark, [(7, "Élan_VITAL, 3x élan"), (8, None)]), str(tmp_path / "index"))
     index = PositionalIndex.open(spark, str(tmp_path / "index"))
     assert_same_rows(index.documents.select("doc_id", "n_words"), [(7, 4), (8, 0)])
-    assert_same_rows(index.postings.select("position", "term"), enumerate(["Élan", "vital", "3x", "élan"]))
+    terms = evaluate(spark, F.xxhash64, words := ["Élan", "vital", "3x", "élan"])
+    assert_same_rows(index.postings.select("position", "term"), enumerate(terms[word] for word in words))
 
 
 @pytest.mark.parametrize(("slop", "huge"), [(0, False), (2, True)])
