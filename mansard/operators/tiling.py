@@ -3,7 +3,7 @@
 The sites are range-partitioned into stripes of longitude and then into tiles of latitude, so tiles hold equal
 numbers of sites however unevenly those lie. A tile holds about ``4 * sqrt(n)`` of ``n`` sites, and there are at
 most ``MAX_TILES``, which bounds the directory that is broadcast. A trillion sites make 500 stripes of 500 tiles.
-A probe is compared with the boxes of the stripes, and then with those of the tiles in the stripes that it touches.
+Both are kept in order, so a probe finds the stripes that it touches, and then their tiles, by binary search.
 
 Sites and probes have a ``_group`` that must match, a ``longitude`` and a ``latitude``. A probe also has a unique
 ``probe`` and a ``time``, and a site counts for the times from ``valid_from`` to ``valid_to``.
@@ -34,12 +34,16 @@ _ROUNDING_SLACK_M = 1e-3
 
 @dataclass(frozen=True)
 class Tiling:
-    """The sites with their tile, and the directories of stripes and tiles that route probes to them."""
+    """The sites with their tile, and the directories that route probes to them.
+
+    ``stripes`` has one row per group and ``tiles`` one per stripe, each with its ``_entries`` in order.
+    """
 
     sites: DataFrame
     stripes: DataFrame
     tiles: DataFrame
     tile_rows: int
+    n_tiles: int
 
     @classmethod
     def of(cls, sites: DataFrame) -> Tiling:
@@ -55,37 +59,34 @@ class Tiling:
                 .withColumn("_tile", F.spark_partition_id())
             )
         directory = checkpoint(_directory(sites))
-        stripes = directory.where("_opens_stripe").select("_group", "_stripe", "_stripe_box", "_from_x", "_to_x")
-        tiles = directory.select(*_TILE, "_box", "_from_y", "_to_y", "valid_from", "valid_to")
-        return cls(sites, stripes, tiles, tile_rows)
+        stripes = directory.where("_stripes IS NOT NULL").selectExpr("_group", "_stripes AS _entries")
+        return cls(sites, stripes, directory.selectExpr(*_STRIPE, "_tiles AS _entries"), tile_rows, n_tiles)
 
     def home_visits(self, probes: DataFrame) -> DataFrame:
         """Each probe with the one tile in whose territory it lies, and its ``_room``: the degrees to the next ones."""
         east = "least(longitude - greatest(_from_x, -180), least(_to_x, 180) - longitude)"
         room = F.expr(f"struct({east} AS east, least(latitude - _from_y, _to_y - latitude) AS north) AS _room")
-        return (
-            probes.join(F.broadcast(self.stripes), "_group")
-            .where("longitude >= _from_x AND longitude < _to_x")
-            .join(F.broadcast(self.tiles), _STRIPE)
-            .where("latitude >= _from_y AND latitude < _to_y")
-            .select(*probes.columns, "_stripe", "_tile", room)
-        )
+        in_stripe = self._route(probes, self.stripes, "_to_x <= longitude", "_from_x <= longitude")
+        in_tile = self._route(in_stripe, self.tiles, "_to_y <= latitude", "_from_y <= latitude")
+        return in_tile.select(*probes.columns, "_stripe", "_tile", room)
 
     def visits_within(self, probes: DataFrame, reach_m: Column) -> DataFrame:
         """Each probe with every tile that may hold a valid site within its reach, and the ``_gap`` to it."""
         longitude, latitude = F.col("longitude"), F.col("latitude")
         east, north = reach_in_degrees(latitude, F.col("_reach"))
-        return (
-            probes.withColumn("_reach", reach_m + _ROUNDING_SLACK_M)
-            .withColumns({"_reach_east": east, "_reach_north": north})
-            .join(F.broadcast(self.stripes), "_group")
-            .where(degrees_east_to_box(longitude, F.col("_stripe_box")) <= F.col("_reach_east"))
-            .join(F.broadcast(self.tiles), _STRIPE)
-            .where("latitude BETWEEN _box.south - _reach_north AND _box.north + _reach_north")
-            .where("time BETWEEN valid_from AND valid_to")
-            .withColumn("_gap", least_distance_to_box_m(longitude, latitude, F.col("_box")))
-            .where("_gap <= _reach")
+        reaching = probes.withColumn("_reach", reach_m + _ROUNDING_SLACK_M).withColumns(
+            {"_reach_east": east, "_reach_north": north}
         )
+        # A circle that crosses the date line may touch stripes at both ends of the order.
+        reaching = reaching.withColumn("_span", F.expr("if(abs(longitude) + _reach_east < 180, _reach_east, 360)"))
+        in_stripes = self._route(
+            reaching, self.stripes, "_stripe_box.east < longitude - _span", "_stripe_box.west <= longitude + _span"
+        ).where(degrees_east_to_box(longitude, F.col("_stripe_box")) <= F.col("_reach_east"))
+        in_tiles = self._route(
+            in_stripes, self.tiles, "_box.north < latitude - _reach_north", "_box.south <= latitude + _reach_north"
+        ).where("time BETWEEN valid_from AND valid_to")
+        gap = least_distance_to_box_m(longitude, latitude, F.col("_box"))
+        return in_tiles.withColumn("_gap", gap).where("_gap <= _reach")
 
     def search(
         self, visits: DataFrame, answer_tile: Callable[[pa.Table, pa.Table], pa.Table], answer: T.StructType
@@ -108,6 +109,23 @@ class Tiling:
         schema = T.StructType([*visits.schema, T.StructField("_task", T.IntegerType()), *answer])
         return visitors.cogroup(hosts).applyInArrow(answer_tile, schema)
 
+    def _route(self, probes: DataFrame, directory: DataFrame, passed: str, reached: str) -> DataFrame:
+        """Each probe with the fields of every entry that it has ``reached`` but not ``passed``.
+
+        Both are SQL conditions that begin with an entry's field and hold for the first entries only. Those are
+        counted by a binary search, unrolled into one projection per bit so that it stays in generated code.
+        """
+        rows = probes.join(F.broadcast(directory), directory.columns[:-1])
+        counts = {"_passed": passed, "_reached": reached}
+        rows = rows.withColumns(dict.fromkeys(counts, F.lit(0)))
+        for bit in reversed(range(self.n_tiles.bit_length())):
+            steps = {
+                count: F.expr(f"{count} + if(get(_entries, {count} + {2**bit - 1}).{condition}, {2**bit}, 0)")
+                for count, condition in counts.items()
+            }
+            rows = rows.withColumns(steps)
+        return rows.selectExpr(*probes.columns, "inline(slice(_entries, _passed + 1, greatest(_reached - _passed, 0)))")
+
 
 def stays_at_home(reach_m: Column) -> Column:
     """Whether everything within the reach of a probe on its home visit lies in that tile's territory."""
@@ -116,9 +134,10 @@ def stays_at_home(reach_m: Column) -> Column:
 
 
 def _directory(sites: DataFrame) -> DataFrame:
-    """One row per tile, with its own and its stripe's bounding box and territory.
+    """One row per stripe with its ``_tiles``. A group's first row also lists its ``_stripes``.
 
-    Territories stretch from one box to the next, and outwards without end, so that they cover the globe.
+    Each entry has a bounding box and a territory. Territories stretch from one box to the next, and outwards
+    without end, so that they cover the globe.
     """
     sides = {"west": F.min, "east": F.max, "south": F.min, "north": F.max}
     boxes = sites.groupBy(*_TILE).agg(
@@ -129,18 +148,18 @@ def _directory(sites: DataFrame) -> DataFrame:
         F.min("valid_from").alias("valid_from"),
         F.max("valid_to").alias("valid_to"),
     )
-    stripe = Window.partitionBy(*_STRIPE)
-    northwards = stripe.orderBy("_tile")
-    tiles = boxes.repartition("_group").withColumns(
-        {
-            "_box": F.struct(*sides),
-            "_stripe_box": F.struct(*(extreme(side).over(stripe).alias(side) for side, extreme in sides.items())),
-            "_opens_stripe": F.row_number().over(northwards) == 1,
-            **_territory(F.col("south"), northwards, "_from_y", "_to_y"),
-        }
+    northwards = Window.partitionBy(*_STRIPE).orderBy("_tile")
+    tiles = boxes.repartition("_group").withColumns(_territory(F.col("south"), northwards, "_from_y", "_to_y"))
+    tile = F.struct("_tile", F.struct(*sides).alias("_box"), "_from_y", "_to_y", "valid_from", "valid_to")
+    stripes = tiles.groupBy(*_STRIPE).agg(
+        F.sort_array(F.collect_list(tile)).alias("_tiles"),
+        F.struct(*(extreme(side).alias(side) for side, extreme in sides.items())).alias("_stripe_box"),
     )
-    eastwards = Window.partitionBy("_group", "_opens_stripe").orderBy("_stripe")
-    return tiles.withColumns(_territory(F.col("_stripe_box.west"), eastwards, "_from_x", "_to_x"))
+    eastwards = Window.partitionBy("_group").orderBy("_stripe")
+    stripes = stripes.withColumns(_territory(F.col("_stripe_box.west"), eastwards, "_from_x", "_to_x"))
+    whole_group = eastwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listed = F.collect_list(F.struct("_stripe", "_stripe_box", "_from_x", "_to_x")).over(whole_group)
+    return stripes.select(*_STRIPE, "_tiles", F.when(F.row_number().over(eastwards) == 1, listed).alias("_stripes"))
 
 
 def _territory(edge: Column, order: WindowSpec, start: str, end: str) -> dict[str, Column]:
