@@ -68,7 +68,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
             "doc_id",
             doc_order().alias("doc_order"),
             "doc_digest",
-            F.col("n_words").cast("long"),
+            "n_words",
             F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
             (F.size(exact) > 0).alias("contaminated"),
             "item_ids",

@@ -17,13 +17,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.llm.documents import key_columns, whole_text
+from mansard.operators.columns import derive
 from mansard.operators.joins import fits_broadcast, join_lookup, join_salted, size_in_bytes
 from mansard.workspace import checkpoint, checkpoint_measured
 
 # Listed one by one, because Java tests single characters with a table but ranges in turn.
 _SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
-# Room for the whole vocabulary of a row group, so that terms are stored as dictionary numbers.
-_WRITE_OPTIONS = {"parquet.dictionary.page.size": 16 * 2**20}
+# Terms are stored as numbers in a dictionary that has room for a row group's vocabulary, and entries and positions
+# as the gaps between them. Every page holds terms from all over the range, so statistics could never skip one.
+_WRITE_OPTIONS = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": False,
+    "parquet.enable.dictionary#term": True,
+    "parquet.dictionary.page.size": 16 * 2**20,
+    "parquet.column.statistics.enabled": False,
+    "parquet.size.statistics.enabled": False,
+}
 _PLACE = ("entry", "position", "term")
 _CANDIDATE = ("entry", "phrase", "origin")
 
@@ -55,9 +64,10 @@ class PositionalIndex:
             *key_columns(),
             split_words(whole_text()).alias("words"),
         )
-        described = entries.withColumn("document", F.struct("doc_id", "doc_digest", F.size("words").alias("n_words")))
+        described = entries.withColumn("document", F.array(F.col("doc_id").cast("long"), "doc_digest", F.size("words")))
         words = described.select("entry", "document", F.posexplode_outer("words").alias("position", "word"))
-        # An entry's first row also describes its document, which saves a second pass over the texts.
+        # An entry's first row also describes its document, which saves a second pass over the texts. An array
+        # costs all other rows one null, where a struct would cost them one per field.
         header = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("document"))
         postings = words.select(as_term(F.col("word")).alias("term"), "entry", "position", header.alias("document"))
         postings.write.options(**_WRITE_OPTIONS).parquet(path)
@@ -71,7 +81,9 @@ class PositionalIndex:
     @property
     def documents(self) -> DataFrame:
         """One row per ``entry``, with its ``doc_id``, ``doc_digest`` and ``n_words``."""
-        return self.table.where("position = 0 OR position IS NULL").select("entry", "document.*")
+        return self.table.where("position = 0 OR position IS NULL").selectExpr(
+            "entry", "document[0] AS doc_id", "document[1] AS doc_digest", "document[2] AS n_words"
+        )
 
     @property
     def postings(self) -> DataFrame:
@@ -139,17 +151,21 @@ def _with_positions(wanted: DataFrame, slop: int) -> DataFrame:
 
 
 def _complete_matches(found: DataFrame, slop: int) -> DataFrame:
-    """Chain the terms found around each candidate from left to right, always taking the nearest next one."""
-    hits = F.sort_array(F.collect_list(F.struct("offset", "shift")))
-    gathered = found.groupBy(*_CANDIDATE, "length").agg(hits.alias("hits"))
-    starts = gathered.withColumn("first", F.explode(F.filter("hits", lambda hit: hit["offset"] == 0)))
-
-    def extend(last: Column, hit: Column) -> Column:
-        return F.when((hit["offset"] == last["offset"] + 1) & (hit["shift"] >= last["shift"]), hit).otherwise(last)
-
-    chains = starts.withColumn("last", F.aggregate("hits", F.col("first"), extend)).where("last.offset = length - 1")
-    matches = chains.selectExpr(
-        "entry", "phrase", "length", "origin + first.shift AS start", "last.shift - first.shift AS n_skipped"
-    ).where(F.col("n_skipped") <= slop)
+    """Chain the terms found around each candidate from left to right, always taking the nearest next one.
+
+    A hit is one number, ``offset * width + shift + slop``, because structs are much slower to gather and to sort.
+    """
+    width = 2 * slop + 1
+    hits = F.expr(f"sort_array(collect_list(offset * {width} + shift + {slop})) AS hits")
+    gathered = found.groupBy(*_CANDIDATE, "length").agg(hits).where("size(hits) >= length")
+    starts = gathered.withColumn("first", F.explode(F.filter("hits", lambda hit: hit < width)))
+
+    follows = f"hit >= so_far + {width} AND hit DIV {width} = so_far DIV {width} + 1"
+    chains = derive(starts, last=F.expr(f"aggregate(hits, first, (so_far, hit) -> if({follows}, hit, so_far))"))
+    matches = (
+        chains.where(f"last DIV {width} = length - 1")
+        .withColumns({"start": F.expr(f"origin + first - {slop}"), "n_skipped": F.expr(f"last % {width} - first")})
+        .where(F.col("n_skipped") <= slop)
+    )
     tightest = matches.groupBy("entry", "phrase", "start", "length").agg(F.min("n_skipped").alias("n_skipped"))
     return tightest.selectExpr("entry", "phrase", "start", "start + length + n_skipped AS end", "n_skipped")
