@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mansard.llm.documents import KEY, beside, doc_order, unboxed, whole_text
 from mansard.llm.positional_index import PositionalIndex, as_term, split_words
+from mansard.llm.side_tables import SideTable
 from mansard.operators.columns import derive
 from mansard.operators.joins import join_salted
 from mansard.workspace import Scratch, checkpoint, scratch_table
@@ -30,11 +31,11 @@ def benchmark_matches(
     items = derive(benchmark.select("item_id", "text"), words=F.transform(split_words(whole_text()), as_term))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window + 1, F.lit(1)))
     terms = F.explode(F.transform(firsts, lambda first: F.slice("words", first, window)))
-    windows = items.where("size(words) > 0").select("item_id", terms.alias("terms")).distinct()
-    phrases = checkpoint(windows.select("terms").distinct().withColumn("phrase", F.monotonically_increasing_id()))
+    windows = SideTable.of(items.where("size(words) > 0").select("item_id", terms.alias("terms")).distinct())
+    phrases = checkpoint(windows.distinct("terms").withColumn("phrase", F.monotonically_increasing_id()))
 
-    owners = join_salted(windows, phrases, ["terms"]).select("phrase", "item_id")
-    matches = join_salted(checkpoint(index.search(phrases, slop)), owners, ["phrase"])
+    owners = join_salted(windows.rows, phrases, ["terms"]).select("phrase", "item_id").coalesce(windows.n_tasks)
+    matches = join_salted(SideTable.of(index.search(phrases, slop)).rows, owners, ["phrase"])
     return matches.select("entry", "item_id", "start", "end", "n_skipped")
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.llm.documents import key_columns, whole_text
+from mansard.llm.side_tables import SideTable
 from mansard.operators.columns import derive
-from mansard.operators.joins import fits_broadcast, join_lookup, join_salted, size_in_bytes
-from mansard.workspace import checkpoint, checkpoint_measured
+from mansard.operators.joins import fits_broadcast, join_lookup, join_salted
 
 # Listed one by one, because Java tests single characters with a table but ranges in turn.
 _SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
@@ -101,46 +101,46 @@ class PositionalIndex:
         """
         if slop < 0:
             raise ValueError("The slop cannot be negative.")
-        slots = phrases.select("phrase", F.posexplode("terms").alias("offset", "term"))
-        vocabulary = slots.select("term").distinct()
-        plans = checkpoint(_rarest_first(slots, join_lookup(self.postings, vocabulary, ["term"])))
-        candidates = checkpoint(self._intersect_rarest(plans, slop))
+        slots = SideTable.of(phrases.select("phrase", F.posexplode("terms").alias("offset", "term")))
+        vocabulary = SideTable.of(slots.distinct("term"))
+        plans = SideTable.of(_rarest_first(slots, vocabulary.joined_to(self.postings, ["term"])))
+        candidates = SideTable.of(self._intersect_rarest(plans.rows, slop))
 
-        nearby = join_lookup(self.postings, candidates.select("entry").distinct(), ["entry"])
-        wanted = join_lookup(candidates, plans, ["phrase"]).select(
+        nearby = join_lookup(self.postings, candidates.distinct("entry"), ["entry"])
+        wanted = plans.joined_to(candidates.rows, ["phrase"]).select(
             *_CANDIDATE, F.size("slots").alias("length"), F.col("slots")[0]["offset"].alias("anchor"), F.inline("slots")
         )
-        found = _with_positions(wanted, slop).join(join_lookup(nearby, vocabulary, ["term"]), list(_PLACE))
+        found = _with_positions(wanted, slop).join(vocabulary.joined_to(nearby, ["term"]), list(_PLACE))
         return _complete_matches(found, slop)
 
     def _intersect_rarest(self, plans: DataFrame, slop: int) -> DataFrame:
         """The places where both of a phrase's two rarest terms fit. A single word serves as both."""
         second = F.coalesce(F.get("slots", 1), F.get("slots", 0))
-        leads = plans.select(
+        pairs = plans.select(
             "phrase",
             F.col("slots")[0]["term"].alias("term"),
             F.col("slots")[0]["offset"].alias("anchor"),
             second["term"].alias("second_term"),
             second["offset"].alias("offset"),
         )
-        leads, measured = checkpoint_measured(leads, size=size_in_bytes(leads))
-        if fits_broadcast(measured["size"]):
-            anchored = self.postings.join(F.broadcast(leads), "term")
+        leads = SideTable.of(pairs)
+        if fits_broadcast(leads.size):
+            anchored = self.postings.join(F.broadcast(leads.rows), "term")
         else:
-            anchored = join_salted(self.postings, leads, ["term"])
+            anchored = join_salted(self.postings, leads.rows, ["term"])
         wanted = anchored.selectExpr(
             "entry", "phrase", "position - anchor AS origin", "anchor", "offset", "second_term AS term"
         )
-        seconds = join_lookup(self.postings, leads.selectExpr("second_term AS term").distinct(), ["term"])
+        seconds = join_lookup(self.postings, leads.distinct("second_term").toDF("term"), ["term"])
         return _with_positions(wanted, slop).join(seconds, list(_PLACE), "left_semi").select(*_CANDIDATE).distinct()
 
 
-def _rarest_first(slots: DataFrame, postings: DataFrame) -> DataFrame:
+def _rarest_first(slots: SideTable, postings: DataFrame) -> DataFrame:
     """Each phrase's ``slots`` by the length of their posting lists. Phrases with an unknown term are left out."""
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency"))
-    counted = join_lookup(slots, frequencies, ["term"], "left").fillna({"frequency": 0})
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency")).coalesce(slots.n_tasks)
+    counted = join_lookup(slots.rows, frequencies, ["term"], "left").fillna({"frequency": 0})
     ordered = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
-    return counted.groupBy("phrase").agg(ordered.alias("slots")).where("slots[0].frequency > 0")
+    return counted.groupBy("phrase").agg(ordered.alias("slots")).where("slots[0].frequency > 0").coalesce(slots.n_tasks)
 
 
 def _with_positions(wanted: DataFrame, slop: int) -> DataFrame:
