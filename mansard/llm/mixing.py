@@ -7,8 +7,8 @@ the one closest to the corpus in relative entropy. Built-in functions only; the
 
 from __future__ import annotations
 
+import itertools
 import logging
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -23,7 +23,7 @@ from mansard.workspace import Scratch, scratch_table
 UNKNOWN = "unknown"
 
 _CELLS_PER_TASK = 1_000_000
-_STALLED = 0.005
+_ROUNDING = 1e-13
 _log = logging.getLogger(__name__)
 
 
@@ -42,16 +42,17 @@ BALANCED: Mapping[str, Target] = {"source": Tempered(0.5), "lang": Tempered(0.7)
 
 
 def rake(
-    docs: DataFrame, targets: Mapping[str, Target] = BALANCED, *, tolerance: float = 1e-4, max_sweeps: int = 50
+    docs: DataFrame, targets: Mapping[str, Target] = BALANCED, *, tolerance: float = 1e-4, max_sweeps: int | None = None
 ) -> DataFrame:
     """Fit the mix of documents that have ``n_tokens`` and a column for each dimension of ``targets``.
 
-    The result has a row per cell that can be drawn: ``cell``, the array of its values, its ``tokens`` in the corpus
-    and its ``share`` of the mix. Null is the value ``unknown``. Sweeps stop when no share of a value is off by more
-    than the relative ``tolerance``. Empty cells can make targets contradict each other. Then the sweeps stall, a
-    warning is logged, the last dimension is met, and ``misfit`` says how far a cell's other targets are missed.
+    The result has a row per cell that can be drawn: ``cell``, the array of its values, its ``tokens`` in the corpus,
+    its ``share`` of the mix, and as ``misfit`` the most by which one of its values misses its target, relatively.
+    Null is the value ``unknown``. Sweeps go on until none corrects a share by more than the relative ``tolerance``,
+    however many that takes, unless ``max_sweeps`` is given. Empty cells can make targets contradict each other. Once
+    that is proven and the shares have settled, the sweeps end with a warning, and the last dimension is met.
     """
-    if not targets or max_sweeps < 1:
+    if not targets or (max_sweeps is not None and max_sweeps < 1):
         raise ValueError("Raking needs at least one dimension and one sweep.")
     values = [f"value_{axis}" for axis in range(len(targets))]
     cells = docs.select(_cell(targets), _tokens()).groupBy("cell").agg(F.sum("tokens").alias("tokens"))
@@ -61,14 +62,16 @@ def rake(
         cells, measured = scratch.measured(cells.withColumn("share", F.col("tokens").cast("double")))
         n_tasks = measured["rows"] // _CELLS_PER_TASK + 1
         cells, margin_sizes = _with_targets(cells.coalesce(n_tasks), dict(zip(values, targets.values(), strict=True)))
-        misfit = math.inf
-        for _ in range(max_sweeps):
-            cells, measured = scratch.measured(_sweep(cells.coalesce(n_tasks), margin_sizes), misfit=F.max("misfit"))
-            previous, misfit = misfit, measured["misfit"] or 0.0
-            if misfit <= tolerance or math.isclose(misfit, previous, rel_tol=_STALLED):
+        measures = {"misfit": F.max("misfit"), "growth": F.max("growth"), "needed": F.sum("needed")}
+        for n_sweeps in itertools.count(1):
+            cells, measured = scratch.measured(_sweep(cells.coalesce(n_tasks), margin_sizes), **measures)
+            misfit = measured["misfit"] or 0.0
+            if misfit <= tolerance:
                 break
-        if misfit > tolerance:
-            _log.warning("Raking has ended with a target still missed by %.2g%%.", 100 * misfit)
+            if n_sweeps == max_sweeps or _settled_in_contradiction(measured["growth"], measured["needed"], tolerance):
+                _log.warning("Raking has ended with a target still missed by %.3g%%.", 100 * misfit)
+                break
+        cells = _with_misfit(cells.coalesce(n_tasks), margin_sizes)
         return scratch_table(cells.select("cell", "tokens", "share", "misfit"), "mix")
 
 
@@ -81,25 +84,26 @@ def plan_mix(
     that every rate is a probability. A draw depends only on the seed and the row's id, cell and token count;
     repeated rows draw alike. A null or negative token count is 0. Rows of a cell without tokens or without target
     weight get rate 0. An empty table stays empty. The documents are read twice, and only shuffled if the cells
-    are too many to broadcast.
+    are too many to broadcast. Each row also gets the ``misfit`` that :func:`rake` has left in its cell.
     """
     cells = rake(docs, targets)
     if token_budget is None:
-        largest = cells.agg(F.min(F.col("tokens") / F.col("share"))).first()[0] or 0.0
+        largest = cells.agg(F.min(F.try_divide("tokens", "share"))).first()[0] or 0.0
         rate = F.least(F.col("share") * largest / F.col("tokens"), F.lit(1.0))
     else:
         rate = F.col("share") * float(token_budget) / F.col("tokens")
 
     boxed = docs.select(F.struct("*").alias("row"), "doc_id", _cell(targets), _tokens())
-    rated = join_lookup(boxed, cells.select("cell", rate.alias("rate")), ["cell"], "left").fillna({"rate": 0.0})
+    rates = cells.select("cell", rate.alias("rate"), "misfit")
+    rated = join_lookup(boxed, rates, ["cell"], "left").fillna({"rate": 0.0, "misfit": 0.0})
     draw = uniform_draw(seed, "doc_id", "cell", "tokens")
-    return unboxed(rated, {"rate": F.col("rate"), "n_copies": F.ceil(F.col("rate") - draw)})
+    return unboxed(rated, {"rate": F.col("rate"), "n_copies": F.ceil(F.col("rate") - draw), "misfit": F.col("misfit")})
 
 
 def sample_mix(
     docs: DataFrame, targets: Mapping[str, Target] = BALANCED, *, token_budget: float | None = None, seed: int = 0
 ) -> DataFrame:
-    """The mix that :func:`plan_mix` draws: each row once per copy, with its ``rate`` and ``n_copies``."""
+    """The mix that :func:`plan_mix` draws: each row once per copy, with its ``rate``, ``n_copies`` and ``misfit``."""
     planned = plan_mix(docs, targets, token_budget=token_budget, seed=seed)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
     return unboxed(planned.select(F.struct("*").alias("row"), copies))
@@ -137,10 +141,41 @@ def _with_targets(cells: DataFrame, targets: Mapping[str, Target]) -> tuple[Data
 
 
 def _sweep(cells: DataFrame, margin_sizes: Mapping[str, int]) -> DataFrame:
-    """Scale the cells to each dimension's targets in turn, noting the largest correction as ``misfit``."""
-    cells = cells.withColumn("misfit", F.lit(0.0))
-    scaled = {"share": F.expr("share * factor"), "misfit": F.expr("greatest(misfit, abs(factor - 1))")}
+    """Scale the cells to each dimension's targets in turn, noting the largest correction as ``misfit``.
+
+    ``growth`` is the logarithm of a cell's whole change. ``needed`` sums, over all cells, to the logarithms of the
+    values' factors weighted by their targets.
+    """
+    cells = cells.withColumns(dict.fromkeys(("misfit", "growth", "needed"), F.lit(0.0)))
+    scaled = {
+        "share": F.expr("share * factor"),
+        "misfit": F.expr("greatest(misfit, abs(factor - 1))"),
+        "growth": F.expr("growth + ln(factor)"),
+        "needed": F.expr("needed + share * factor * ln(factor)"),
+    }
     for value, size in margin_sizes.items():
-        factors = cells.groupBy(value).agg((F.max(f"target_of_{value}") / F.sum("share")).alias("factor"))
-        cells = join_lookup(cells, factors, [value], lookup_size=size).withColumns(scaled).drop("factor")
+        cells = _with_factor(cells, value, size).withColumns(scaled).drop("factor")
     return cells
+
+
+def _settled_in_contradiction(growth: float, needed: float, tolerance: float) -> bool:
+    """Whether the cells have stopped growing, and a sweep proves that no mix of them meets the targets.
+
+    In any mix that meets them, the cells' mean growth is ``needed``. So there is none if even the largest ``growth``
+    is less (Farkas' lemma), or nil although corrections remain. A flat misfit proves nothing: it is also flat while
+    tiny cells grow.
+    """
+    return abs(growth) <= _ROUNDING or (abs(growth) <= tolerance and growth < needed - _ROUNDING)
+
+
+def _with_misfit(cells: DataFrame, margin_sizes: Mapping[str, int]) -> DataFrame:
+    """The cells with the largest relative miss of a target that their present shares leave."""
+    cells, larger = cells.withColumn("misfit", F.lit(0.0)), F.expr("greatest(misfit, abs(1 / factor - 1))")
+    for value, size in margin_sizes.items():
+        cells = _with_factor(cells, value, size).withColumn("misfit", larger).drop("factor")
+    return cells
+
+
+def _with_factor(cells: DataFrame, value: str, margin_size: int) -> DataFrame:
+    factors = cells.groupBy(value).agg((F.max(f"target_of_{value}") / F.sum("share")).alias("factor"))
+    return join_lookup(cells, factors, [value], lookup_size=margin_size)

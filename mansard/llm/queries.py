@@ -32,7 +32,7 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its calibrated probability in a balanced mix, and say whether it was drawn."""
     described = with_tokens_and_topic(read_table(spark, folder, "documents"))
     profiles = scratch_table(described.select("doc_id", *BALANCED, "n_tokens"), "profiles")
-    return plan_mix(profiles).selectExpr(*profiles.columns, "rate AS probability", "n_copies > 0 AS sampled")
+    return plan_mix(profiles).selectExpr(*profiles.columns, "rate AS probability", "n_copies > 0 AS sampled", "misfit")
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,27 @@ def test_contradicting_targets_are_reported(spark, caplog):
     assert "still missed" in caplog.text
 
 
+@pytest.mark.parametrize("own_tokens", [1_999, 9_999_999])
+def test_almost_single_language_sources_meet_their_targets(spark, caplog, own_tokens):
+    """The misfit is flat while the small cells grow, which takes the purer sources more than 50 sweeps."""
+    rows = [(1, "web", "en", "x", 9 * own_tokens), (2, "web", "fr", "x", 9)]
+    rows += [(3, "books", "fr", "x", own_tokens), (4, "books", "en", "x", 1)]
+    planned = plan_mix(profiles(spark, rows)).toPandas()
+    shares = planned.n_tokens * planned.rate / (planned.n_tokens * planned.rate).sum()
+    assert shares[planned.source == "books"].sum() == pytest.approx(0.25, rel=1e-4)
+    wanted = planned.groupby("lang").n_tokens.sum() ** 0.7
+    assert shares[planned.lang == "fr"].sum() == pytest.approx(wanted["fr"] / wanted.sum(), rel=1e-4)
+    assert planned.misfit.max() <= 1e-4 and "still missed" not in caplog.text
+
+
+def test_contradicting_targets_end_without_a_limit_and_each_row_has_its_misfit(spark, caplog):
+    docs = profiles(spark, [(1, "web", "en", "x", 5), (2, "books", "fr", "x", 5), (3, "books", "en", "x", 5)])
+    planned = plan_mix(docs, {"source": {"web": 9, "books": 1}, "lang": Tempered(0)}).orderBy("doc_id").collect()
+    assert [row.rate for row in planned] == pytest.approx([1, 1, 0], abs=1e-4)
+    assert [row.misfit for row in planned] == pytest.approx([4 / 9, 4, 4], rel=1e-3)
+    assert "still missed" in caplog.text
+
+
 def test_an_empty_table(spark):
     assert sample_mix(profiles(spark, [])).collect() == []
 
