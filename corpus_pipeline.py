@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from mansard.llm.decontamination import drop_contaminated
 from mansard.llm.line_dedup import without_repeated_lines
-from mansard.llm.mixing import sample_mix
+from mansard.llm.mixing import BUDGET_SHARE, sample_mix
 from mansard.llm.near_dedup import drop_near_duplicates
 from mansard.llm.quality import drop_low_quality, fit_quality
 from mansard.llm.queries import read_table, training_labels
@@ -42,8 +42,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest mix of balanced sources, languages and topics that repeats no document."""
-    return sample_mix(with_tokens_and_topic(docs))
+    """Draw ``BUDGET_SHARE`` of the tokens with balanced sources, languages and topics; rare documents repeat."""
+    return sample_mix(with_tokens_and_topic(docs), budget_share=BUDGET_SHARE)
 
 
 STAGES = [

@@ -39,6 +39,8 @@ Target = Mapping[str, float] | Tempered
 
 # Evens out sources strongly, languages less and topics a little.
 BALANCED: Mapping[str, Target] = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9)}
+# The size of a production mix, as a share of the corpus's tokens.
+BUDGET_SHARE = 0.5
 
 
 def rake(
@@ -76,17 +78,29 @@ def rake(
 
 
 def plan_mix(
-    docs: DataFrame, targets: Mapping[str, Target] = BALANCED, *, token_budget: float | None = None, seed: int = 0
+    docs: DataFrame,
+    targets: Mapping[str, Target] = BALANCED,
+    *,
+    token_budget: float | None = None,
+    budget_share: float | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """Every row with its calibrated ``rate``, the copies to expect of it, and the ``n_copies`` that were drawn.
 
-    The mix has ``token_budget`` tokens in expectation. By default it is the largest that repeats no document, so
-    that every rate is a probability. A draw depends only on the seed and the row's id, cell and token count;
-    repeated rows draw alike. A null or negative token count is 0. Rows of a cell without tokens or without target
-    weight get rate 0. An empty table stays empty. The documents are read twice, and only shuffled if the cells
-    are too many to broadcast. Each row also gets the ``misfit`` that :func:`rake` has left in its cell.
+    The mix has ``token_budget`` tokens in expectation, or ``budget_share`` of the tokens that can be drawn, and
+    documents of rare cells repeat to fill it. Without either it is the largest that repeats no document, so that
+    every rate is a probability, but then a single rare document can make it tiny.
+
+    A draw depends only on the seed and the row's id, cell and token count; repeated rows draw alike. A null or
+    negative token count is 0. Rows of a cell without tokens or without target weight get rate 0. An empty table stays
+    empty. The documents are read twice, and only shuffled if the cells are too many to broadcast. Each row also gets
+    the ``misfit`` that :func:`rake` has left in its cell.
     """
+    if token_budget is not None and budget_share is not None:
+        raise ValueError("Give the budget in tokens or as a share, not both.")
     cells = rake(docs, targets)
+    if budget_share is not None:
+        token_budget = budget_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     if token_budget is None:
         largest = cells.agg(F.min(F.try_divide("tokens", "share"))).first()[0] or 0.0
         rate = F.least(F.col("share") * largest / F.col("tokens"), F.lit(1.0))
@@ -101,10 +115,15 @@ def plan_mix(
 
 
 def sample_mix(
-    docs: DataFrame, targets: Mapping[str, Target] = BALANCED, *, token_budget: float | None = None, seed: int = 0
+    docs: DataFrame,
+    targets: Mapping[str, Target] = BALANCED,
+    *,
+    token_budget: float | None = None,
+    budget_share: float | None = None,
+    seed: int = 0,
 ) -> DataFrame:
     """The mix that :func:`plan_mix` draws: each row once per copy, with its ``rate``, ``n_copies`` and ``misfit``."""
-    planned = plan_mix(docs, targets, token_budget=token_budget, seed=seed)
+    planned = plan_mix(docs, targets, token_budget=token_budget, budget_share=budget_share, seed=seed)
     copies = F.explode(F.array_repeat(F.lit(0), F.col("n_copies").cast("int")))
     return unboxed(planned.select(F.struct("*").alias("row"), copies))
 

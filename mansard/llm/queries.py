@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mansard.llm.decontamination import find_contamination
 from mansard.llm.language import fit_language, identify_language
 from mansard.llm.line_dedup import remove_repeated_lines
-from mansard.llm.mixing import BALANCED, plan_mix
+from mansard.llm.mixing import BALANCED, BUDGET_SHARE, plan_mix
 from mansard.llm.near_dedup import Similarity, near_duplicate_groups
 from mansard.llm.quality import fit_quality, score_quality
 from mansard.llm.substring_dedup import remove_repeated_substrings
@@ -29,10 +29,15 @@ def training_labels(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every document its calibrated probability in a balanced mix, and say whether it was drawn."""
+    """Plan a balanced mix of ``BUDGET_SHARE`` of the tokens, in which rare kinds of document repeat.
+
+    Every document gets its calibrated ``probability`` of being drawn at all and whether it was ``sampled``, the copies
+    to expect as ``rate`` and the ``n_copies`` drawn, and the ``misfit`` of its targets.
+    """
     described = with_tokens_and_topic(read_table(spark, folder, "documents"))
     profiles = scratch_table(described.select("doc_id", *BALANCED, "n_tokens"), "profiles")
-    return plan_mix(profiles).selectExpr(*profiles.columns, "rate AS probability", "n_copies > 0 AS sampled", "misfit")
+    drawn = ["least(rate, 1D) AS probability", "n_copies > 0 AS sampled", "rate", "n_copies", "misfit"]
+    return plan_mix(profiles, budget_share=BUDGET_SHARE).selectExpr(*profiles.columns, *drawn)
 
 
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import mix_sources
 from mansard.llm.mixing import Tempered, plan_mix, rake, sample_mix
 from mansard.llm.queries import source_mix
 from mansard.llm.topics import with_tokens_and_topic
@@ -79,6 +80,20 @@ def test_contradicting_targets_end_without_a_limit_and_each_row_has_its_misfit(s
     assert "still missed" in caplog.text
 
 
+def test_one_stray_document_does_not_set_the_size_of_the_mix(spark, tmp_path):
+    rows = [(doc_id, "word " * 50, "web", "en") for doc_id in range(2000)] + [(2000, "word " * 10, None, "en")]
+    docs = table(spark, rows, doc_id=pa.int64(), **dict.fromkeys(("text", "source", "lang"), pa.string()))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    planned = source_mix(spark, str(tmp_path)).toPandas().set_index("doc_id")
+    expected_tokens = planned.n_tokens * planned.rate
+    assert expected_tokens.sum() == pytest.approx(100_010 / 2)
+    assert expected_tokens[2000] / expected_tokens.sum() == pytest.approx(1 / 101)
+
+    mix = mix_sources(spark, docs, str(tmp_path)).toPandas()
+    assert mix.n_tokens.sum() == pytest.approx(100_010 / 2, rel=0.07)
+    assert mix.doc_id.value_counts().to_dict() == planned.n_copies[planned.sampled].to_dict()
+
+
 def test_an_empty_table(spark):
     assert sample_mix(profiles(spark, [])).collect() == []
 
@@ -93,7 +108,8 @@ def test_tokens_and_topics(spark):
 
 def test_the_report_on_the_sample_corpus_meets_its_tempered_targets(spark, medium_tables, sample_rows):
     planned = source_mix(spark, medium_tables).toPandas()
-    expected_tokens = planned.n_tokens * planned.probability
+    expected_tokens = planned.n_tokens * planned.rate
+    assert planned.probability.equals(planned.rate.clip(upper=1))
     assert len(planned) == len(sample_rows) and planned.probability.max() == pytest.approx(1)
     for name, exponent in {"source": 0.5, "lang": 0.7, "topic": 0.9}.items():
         wanted = planned.groupby(name).n_tokens.sum().to_numpy() ** exponent
