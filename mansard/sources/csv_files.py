@@ -132,6 +132,17 @@ def scan_datasets(
     Columns are aligned by name, and limited to ``columns`` if given. Datasets with the same header share one
     scan, so the plan grows with the number of different headers rather than with the number of files.
     """
+    rows = scan_by_header(spark, paths, sep, columns=columns)
+    # A row's file is the dataset itself or a part below it, so the name is found by its depth.
+    steps = F.split(F.regexp_replace(decoded_path(F.col("_file")), _SCHEME_AND_HOST, ""), "/")
+    source_file = F.get(steps, filesystem.depth(spark, paths[0]))
+    return rows.withColumn("source_file", source_file).drop("_file")
+
+
+def scan_by_header(
+    spark: SparkSession, paths: Sequence[str], sep: str = ",", *, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Like :func:`scan_datasets` for datasets in any folders, with the address of each row's ``_file`` as its tag."""
     with ThreadPoolExecutor(_HEADER_READERS) as pool:
         headers = list(pool.map(lambda path: read_header(spark, path, sep), paths))
     paths_by_header = defaultdict(list)
@@ -141,10 +152,7 @@ def scan_datasets(
     scans = [_scan(spark, group, header, sep, multiline=True) for header, group in paths_by_header.items()]
     if columns is not None:
         scans = [select_existing(scan, [*columns, "_file"]) for scan in scans]
-    # A row's file is the dataset itself or a part below it, so the name is found by its depth.
-    steps = F.split(F.regexp_replace(decoded_path(F.col("_file")), _SCHEME_AND_HOST, ""), "/")
-    source_file = F.get(steps, filesystem.depth(spark, paths[0]))
-    return union_by_name(scans).withColumn("source_file", source_file).drop("_file")
+    return union_by_name(scans)
 
 
 def scan_file_set(spark: SparkSession, folder: str, pattern: str, sep: str = ",") -> DataFrame:

@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+from dataclasses import dataclass
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.dates import base_name
+from mansard.operators.columns import null_missing_words, union_by_name
 from mansard.operators.filters import require_rows
+from mansard.sources import filesystem
+from mansard.sources.csv_checks import BrokenCsvError
+from mansard.sources.csv_files import scan_by_header
 from mansard.sources.csv_text import align_records, parse_files
 from mansard.sources.documents import decoded_path
 from mansard.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, text_schema
 
 _FOLDER_OF_PARTS = r"/([^/]*\.csv(?:\.[^/]*)?)/[^/]+\z"
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+_log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class CsvArrivals:
+    """A stream of the ``path`` of each arriving CSV file, which the jobs read batch by batch."""
+
+    files: DataFrame
+
+
+Arrivals = DataFrame | CsvArrivals
 
 
 def read_arrivals(
@@ -21,23 +40,49 @@ def read_arrivals(
     path: str,
     file_format: Literal["parquet", "csv"] = "parquet",
     files_per_batch: int | None = None,
-) -> DataFrame:
-    """Stream the lines of every file that appears at or below a folder, with all columns as text.
+) -> Arrivals:
+    """Stream every file that appears at or below a folder, as the input of a job.
 
-    Parquet files hold the raw table's columns. CSV files are extracts, or the parts in a folder that is named like
-    one, and that name is the ``source_file``. As in a batch, each file is read under its own header, and a broken
-    one stops the stream rather than being misread. A CSV file is parsed whole, so deliver a large year in parts.
+    Parquet files hold the raw table's columns as text. Of CSV files only the paths are streamed, because Spark's
+    stream reader would bind the columns of all files by position; :func:`read_extracts` gives their lines.
     """
     reader = spark.readStream.option("recursiveFileLookup", True)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_format == "parquet":
         return reader.schema(text_schema(REGISTER_COLUMNS)).parquet(path)
+    return CsvArrivals(reader.load(path, "binaryFile", _FILE_SCHEMA).select("path"))
 
-    texts = reader.text(path, wholetext=True)
-    files = texts.select(decoded_path(F.col("_metadata.file_path")), F.lit(","), "value")
-    complaint = F.format_string("%s is broken: %s", "file_path", "problem")
-    sound = require_rows(parse_files(files.toDF("file_path", "sep", "file_text")), F.isnull("problem"), complaint)
+
+def read_extracts(spark: SparkSession, files: Sequence[str]) -> DataFrame:
+    """The register lines of CSV files, with all columns as text.
+
+    The files are extracts, or the parts in a folder that is named like one, and that name is the ``source_file``.
+    As in a batch, each file is read under its own header, and a broken one is an error rather than being misread.
+    """
+    no_lines = spark.createDataFrame([], text_schema([*REGISTER_FIELDS, "file_path"])).limit(0)
+    lines = union_by_name([no_lines, *_scans(spark, files)])
     folder = F.nullif(F.regexp_extract("file_path", _FOLDER_OF_PARTS, 1), F.lit(""))
-    named = sound.withColumn("source_file", F.coalesce(folder, base_name(F.col("file_path"))))
-    return align_records(named, REGISTER_FIELDS, carry=["source_file"]).select(*REGISTER_COLUMNS)
+    return lines.withColumn("source_file", F.coalesce(folder, base_name(F.col("file_path")))).select(*REGISTER_COLUMNS)
+
+
+def _scans(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
+    """Read the files record by record, singling out by halves any that Spark's reader would misread."""
+    if not files:
+        return []
+    try:
+        lines = null_missing_words(scan_by_header(spark, files, columns=REGISTER_FIELDS))
+    except BrokenCsvError as error:
+        if half := len(files) // 2:
+            return _scans(spark, files[:half]) + _scans(spark, files[half:])
+        _log.warning("%s, so it is parsed whole.", error)
+        return [_parsed_whole(spark, files[0])]
+    return [lines.withColumn("file_path", decoded_path(F.col("_file")))]
+
+
+def _parsed_whole(spark: SparkSession, file: str) -> DataFrame:
+    """The lines of a file that mixes line ends, or an error that says how the file is broken."""
+    text = spark.read.text(filesystem.literal_path(file), wholetext=True)
+    parsed = parse_files(text.select(F.lit(file), F.lit(","), "value").toDF("file_path", "sep", "file_text"))
+    complaint = F.format_string("%s is broken: %s", "file_path", "problem")
+    return align_records(require_rows(parsed, F.isnull("problem"), complaint), REGISTER_FIELDS)

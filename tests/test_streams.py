@@ -11,7 +11,7 @@ from mansard.operators.scoping import in_yearly_files
 from mansard.plans.cleaning import clean_sales_extracts
 from mansard.sources.keyed import KeyedTable
 from mansard.sources.tables import REGISTER_COLUMNS
-from mansard.streaming import jobs
+from mansard.streaming import arrivals, jobs
 from mansard.streaming.arrivals import read_arrivals
 from tests.builders import csv_text, frame, line, record, text_frame, without, write_extract, write_file
 from tests.compare import assert_same_rows
@@ -110,6 +110,21 @@ def test_the_stream_equals_the_batch_job_on_the_same_files(spark, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), batch.table)
 
 
+def test_an_arriving_extract_is_not_held_as_one_value(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(arrivals, "parse_files", None)
+    write_extract(tmp_path / "inbox" / "week [1] 50%", 2022, [record(id_mutation=f"m{n}") for n in range(1000)])
+    lines = read_arrivals(spark, f"{tmp_path}/inbox", "csv")
+    jobs.stream_clean_sales(lines, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/table").select("id_mutation"), [(f"m{n}",) for n in range(1000)])
+
+
+def test_an_extract_with_mixed_line_ends_is_read_beside_the_others(spark, tmp_path):
+    texts = {"mixed.csv": "id_mutation\r\nm1\nm2\r\n", "plain.csv": "id_mutation\nm3\n"}
+    lines = arrivals.read_extracts(spark, [write_file(tmp_path / name, text) for name, text in texts.items()])
+    expected = [("m1", "mixed.csv"), ("m2", "mixed.csv"), ("m3", "plain.csv")]
+    assert_same_rows(lines.select("id_mutation", "source_file"), expected)
+
+
 def test_a_broken_extract_stops_the_stream(spark, tmp_path):
     # An unclosed quote in the last field, made up for the test.
     write_file(tmp_path / "inbox" / "dvf_paris_2022.csv.gz", csv_text([record()]) + "," * 16 + '"48.8\nm2\n')
