@@ -2,7 +2,7 @@
 
 In each pass every node merges into the neighbour with the least hash, which removes a constant share of the
 nodes however long the chains are (Boegeholz, Brand and Todor, "In-database connected component analysis",
-2020). One task finishes the last ``EDGES_PER_TASK`` edges or fewer, and the merges are then traced back.
+2020). When no edge is left, the merges are traced back.
 """
 
 from __future__ import annotations
@@ -12,12 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mansard.kernels.union_find import leaders_of_nodes
 from mansard.operators.joins import join_lookup, size_in_bytes
 from mansard.workspace import checkpoint, checkpoint_measured, scratch_table
 
-EDGES_PER_TASK = 100_000
-
 
 def label_components(nodes: DataFrame, key: str, edges: DataFrame, summary: Sequence[Column]) -> DataFrame:
     """Add to each node the ``summary`` aggregates of its whole component; a node without edges is its own."""
@@ -31,12 +28,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges, each linked ``node`` with a ``leader`` that is common to its component."""
     edges, measured = checkpoint_measured(_simple_edges(edges.toDF("a", "b")))
     remaining, merges = measured["rows"], []
-    while remaining > EDGES_PER_TASK:
+    while remaining:
         merges.append(scratch_table(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
         edges = _contract(edges, merges[-1])
         remaining = edges.count()
 
-    leaders = edges.coalesce(1).mapInArrow(leaders_of_nodes, edges.toDF("node", "leader").schema)
+    leaders = merges.pop() if merges else edges.toDF("node", "leader")
     for merge in reversed(merges):
         traced = join_lookup(merge, leaders.toDF("leader", "final"), ["leader"], "left")
         leaders = traced.select("node", F.coalesce("final", "leader").alias("leader"))

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from mansard.operators import components, joins, quantiles, tiling
+from mansard.operators import joins, quantiles, tiling
 from mansard.plans.tabulate import TABLE_SOURCES
 from mansard.session import build_session
 
@@ -88,7 +88,6 @@ def as_if_huge(monkeypatch: pytest.MonkeyPatch, several_tasks: None) -> None:
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     monkeypatch.setattr(quantiles, "SORTABLE_ROWS", 20)
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 20)
     monkeypatch.setattr(tiling, "MIN_TILE_ROWS", 5)
     monkeypatch.setattr(tiling, "TILE_ROWS_PER_ROOT", 0)
 

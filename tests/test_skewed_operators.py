@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mansard.operators import trimming
-from mansard.operators.components import label_components
+from mansard.operators.components import connected_components, label_components
 from mansard.operators.edit_distance import pairs_within_two_edits
 from mansard.operators.joins import join_lookup, join_salted, size_in_bytes
 from mansard.operators.ordering import sort_rows
@@ -122,6 +122,15 @@ def test_components_span_long_chains_and_stars(spark, any_size, dice):
     assert_same_rows(labelled, expected)
 
 
+@pytest.mark.parametrize("groups", [[], ["abcde", "xy"]])
+def test_small_graphs_are_not_gathered_in_one_task(spark, monkeypatch, groups):
+    edges = frame(spark, [("z", "z"), *(edge for group in groups for edge in pairwise(group))], "a string, b string")
+    for name in ("coalesce", "mapInArrow"):
+        monkeypatch.setattr(type(edges), name, lambda *_: pytest.fail("The edges were gathered."))
+    members = connected_components(edges).groupBy("leader").agg(F.collect_list("node")).collect()
+    assert sorted("".join(sorted(nodes)) for _, nodes in members) == groups
+
+
 def test_every_pair_within_two_edits_is_found(spark, dice):
     def misspelt(text):
         for _ in range(dice.randrange(1, 4)):
