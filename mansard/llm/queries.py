@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.llm.decontamination import find_contamination
+from mansard.llm.exact_dedup import exact_duplicate_groups
 from mansard.llm.language import fit_language, identify_language
 from mansard.llm.line_dedup import remove_repeated_lines
 from mansard.llm.mixing import BALANCED, BUDGET_SHARE, plan_mix
@@ -17,9 +18,19 @@ from mansard.llm.toxicity import fit_toxicity, score_toxicity
 from mansard.llm.training import is_held_out
 from mansard.workspace import scratch_table
 
+EXACT_COPIES_SQL = r"""
+    SELECT doc_id,
+           min(doc_id) OVER equal AS keep_id,
+           count(*) OVER equal AS group_size,
+           doc_id = min(doc_id) OVER equal AS kept,
+           sha256(content) AS text_sha256
+    FROM (SELECT doc_id, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]+', ' ', 'g') AS content FROM documents)
+    WINDOW equal AS (PARTITION BY content)
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of a corpus folder's tables: documents, labels, benchmark or conversations."""
+    """One of a corpus folder's tables: documents, labels, benchmark, conversations or embeddings."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -91,5 +102,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the documents whose texts differ at most in their white space, and mark the earliest of each group."""
+    return exact_duplicate_groups(_texts(spark, folder))
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

@@ -13,7 +13,8 @@ SYLLABLES = ("ka", "lo", "mi", "ra", "tu", "sen", "vé", "do", "ni", "pa", "or",
 # Names that the operators use for their own intermediate columns.
 CLASHING_NAMES = (
     "row", "result", "doc_order", "doc_digest", "lines", "spans", "remaining", "words", "entry", "term", "node",
-    "cell", "tokens", "label", "weight", "col", "pos", "count", "n_tied", "quotes", "_once", "a.b",
+    "cell", "tokens", "label", "weight", "col", "pos", "count", "n_tied", "quotes", "_once", "a.b", "content", "route",
+    "range", "run", "opens", "key", "vector", "is_anchor", "windows", "parent",
 )
 
 
