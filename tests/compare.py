@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from mansard.sql_twins import expand
 
-_SPARK_TYPES = {"VARCHAR": "string", "BIGINT": "bigint", "DOUBLE": "double", "DATE": "date", "BOOLEAN": "boolean"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 class Duck:
@@ -32,7 +32,7 @@ class Duck:
     def assert_matches(self, df: DataFrame, sql: str) -> None:
         """The same column names and types, and the same rows in any order."""
         expected = self.connection.sql(expand(sql))
-        kinds = [_SPARK_TYPES.get(str(kind), str(kind)) for kind in expected.types]
+        kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert df.dtypes == list(zip(expected.columns, kinds, strict=True))
         assert_same_rows(df, expected.fetchall())
 
