@@ -23,7 +23,8 @@ from mansard.operators.ordering import sort_rows
 from mansard.operators.scoping import in_yearly_files
 from mansard.plans.reports import REFUSALS, ExtractShape, Report, log, store_csv, store_refusals
 from mansard.sources import filesystem
-from mansard.sources.csv_files import read_header, scan_csv, scan_csv_semicolon, scan_datasets
+from mansard.sources.csv_checks import inspect_datasets
+from mansard.sources.csv_files import scan_csv, scan_csv_semicolon, scan_siblings
 from mansard.sources.documents import read_documents, write_documents
 from mansard.sources.geojson import collect_features, explode_features, parse_documents
 from mansard.sources.yearly import read_years
@@ -32,13 +33,15 @@ from mansard.workspace import cached, checkpoint, checkpoint_measured
 EXTRACT_PATTERN = "dvf_paris_*.csv.gz"
 
 
-def clean_sales_extracts(spark: SparkSession, folder: str, dst: str) -> Report:
+def clean_sales_extracts(spark: SparkSession, folder: str, dst: str, reissue: str | None = None) -> Report:
     """Clean every yearly gzip extract in a folder, each read under its own header.
 
-    The report gives each extract's columns and its raw and kept rows. A matching name without a year is refused.
-    With nothing to read, the table in ``dst`` is left alone and the report is empty.
+    The extracts in ``reissue``, a folder beside it, replace those of the same name or join them. The report gives each
+    extract's columns and its raw and kept rows. A matching name without a year is refused. With nothing to read, the
+    table in ``dst`` is left alone and the report is empty. The list of refusals is always that of the latest run.
     """
-    matching = filesystem.list_folder(spark, folder, EXTRACT_PATTERN)
+    listed = (filesystem.list_folder(spark, own, EXTRACT_PATTERN) for own in (folder, reissue) if own)
+    matching = {entry.name: entry for entries in listed for entry in entries}.values()
     extracts = {int(name[1]): entry for entry in matching if (name := re.fullmatch(EXTRACT_NAME, entry.name))}
     if extracts:
         report = _clean_extracts(spark, extracts, dst)
@@ -46,8 +49,9 @@ def clean_sales_extracts(spark: SparkSession, folder: str, dst: str) -> Report:
         log.warning("sales: no yearly extract in %s", folder)
         report = Report("sales", no_sales(spark), 0)
 
-    if yearless := [(entry.name, "no_year") for entry in matching if entry not in extracts.values()]:
-        refused = spark.createDataFrame(yearless, ["file_name", "problem"])
+    yearless = [(entry.name, "no_year") for entry in matching if entry not in extracts.values()]
+    if yearless or filesystem.exists(spark, f"{dst}/{REFUSALS}"):
+        refused = spark.createDataFrame(yearless, "file_name string, problem string")
         return replace(report, refused=store_refusals("sales", refused, f"{dst}/{REFUSALS}"))
     return report
 
@@ -57,21 +61,23 @@ def clean_landed_sales(spark: SparkSession, src: str, dst: str) -> Report:
     return store_csv("sales", clean_sales(read_years(spark, src)), dst)
 
 
-def clean_rent_files(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> Report:
+def clean_rent_files(spark: SparkSession, src: str, dst: str, multiline: bool = True, sep: str = ",") -> Report:
     """Clean the raw rents and store them by year, zone and neighbourhood."""
-    rents = clean_rents(scan_csv(spark, src, verbatim=True, multiline=multiline))
+    rents = clean_rents(scan_csv(spark, src, sep, verbatim=True, multiline=multiline))
     return _store_sorted("rents", rents, RENT_ORDER, dst)
 
 
-def clean_social_housing_files(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> Report:
+def clean_social_housing_files(
+    spark: SparkSession, src: str, dst: str, multiline: bool = True, sep: str = ","
+) -> Report:
     """Clean the raw programmes and store them by year and district code."""
-    programmes = clean_social_housing(scan_csv(spark, src, verbatim=True, multiline=multiline))
+    programmes = clean_social_housing(scan_csv(spark, src, sep, verbatim=True, multiline=multiline))
     return _store_sorted("social_housing", programmes, PROGRAMME_ORDER, dst)
 
 
-def clean_population_files(spark: SparkSession, src: str, dst: str, multiline: bool = True) -> Report:
+def clean_population_files(spark: SparkSession, src: str, dst: str, multiline: bool = True, sep: str = ",") -> Report:
     """Clean the raw population and store it by year and district code."""
-    population = clean_population(scan_csv(spark, src, verbatim=True, multiline=multiline))
+    population = clean_population(scan_csv(spark, src, sep, verbatim=True, multiline=multiline))
     return _store_sorted("population", population, POPULATION_ORDER, dst)
 
 
@@ -121,12 +127,13 @@ def _clean_extracts(spark: SparkSession, extracts: Mapping[int, filesystem.Entry
     """Store the clean sales of the extracts, counting each year's rows as they enter and leave the cleaning."""
     raw, kept = Observation(), Observation()
     by_year = [F.count_if(F.col("annee") == year).alias(str(year)) for year in extracts]
-    lines = in_yearly_files(scan_datasets(spark, [entry.path for entry in extracts.values()], columns=SALES_FIELDS))
+    files = inspect_datasets(spark, [entry.path for entry in extracts.values()])
+    lines = in_yearly_files(scan_siblings(spark, files, columns=SALES_FIELDS))
     report = store_csv("sales", clean_sales(lines.observe(raw, *by_year)).observe(kept, *by_year), dst)
 
-    n_raw, n_kept = raw.get, kept.get
+    n_raw, n_kept, headers = raw.get, kept.get, {file.dataset: file.header for file in files}
     shapes = [
-        ExtractShape(entry.name, read_header(spark, entry.path).names, n_raw[str(year)], n_kept[str(year)])
+        ExtractShape(entry.name, headers[entry.path], n_raw[str(year)], n_kept[str(year)])
         for year, entry in extracts.items()
     ]
     for shape in shapes:

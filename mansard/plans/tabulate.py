@@ -13,8 +13,8 @@ from mansard.operators.columns import union_by_name
 from mansard.plans.concurrency import side_by_side
 from mansard.plans.reports import REFUSALS, log, store_refusals
 from mansard.sources import filesystem
-from mansard.sources.csv_checks import BrokenCsvError
-from mansard.sources.csv_files import read_header, scan_csv, scan_datasets
+from mansard.sources.csv_checks import inspect_datasets
+from mansard.sources.csv_files import scan_csv, scan_siblings
 from mansard.sources.csv_text import read_deliveries
 from mansard.sources.documents import read_documents
 from mansard.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, read_table, table_path, text_schema, write_table
@@ -71,18 +71,13 @@ def _tabulate_register(spark: SparkSession, folder: str, tables: str, name: str)
 
     The quality reports must see leftover and misnamed extracts too. The cleaning leaves them out by their name.
     """
-    usable = {entry: _is_extract(spark, entry.path) for entry in filesystem.list_folder(spark, folder)}
+    entries = filesystem.list_folder(spark, folder)
+    files = inspect_datasets(spark, [entry.path for entry in entries])
+    extracts = {file.dataset for file in files if set(file.header) & set(REGISTER_FIELDS)}
     parts = [spark.createDataFrame([], text_schema(REGISTER_COLUMNS)).limit(0)]
-    if extracts := [entry.path for entry in usable if usable[entry]]:
-        parts.append(scan_datasets(spark, extracts, columns=REGISTER_FIELDS))
+    if usable := [file for file in files if file.dataset in extracts]:
+        parts.append(scan_siblings(spark, usable, columns=REGISTER_FIELDS))
     write_table(union_by_name(parts), tables, name)
-    if others := [(entry.name, "no_register_header") for entry in usable if not usable[entry]]:
+    if others := [(entry.name, "no_register_header") for entry in entries if entry.path not in extracts]:
         refused = spark.createDataFrame(others, ["file_name", "problem"])
         store_refusals(name, refused, f"{table_path(tables, name)}/{REFUSALS}")
-
-
-def _is_extract(spark: SparkSession, path: str) -> bool:
-    try:
-        return any(column in REGISTER_FIELDS for column in read_header(spark, path).names)
-    except BrokenCsvError:
-        return False

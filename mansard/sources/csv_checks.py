@@ -1,61 +1,133 @@
-"""Refusing the CSV files that Spark's reader would misread without an error.
+"""Inspecting CSV files before they are read: their headers, their line ends, and whether they are sound.
 
-It takes the rest of a file for the value of a last field whose quote is never closed, and it knows one kind of
-line end per file. Neither shows in its rows, so the lines are checked first, by many tasks and in one pass.
+Spark's reader replaces bytes that are not UTF-8, takes the rest of a file for the value of a field whose quote is
+never closed, and knows one kind of line end per file. None of that shows in its rows. So every line of every file is
+looked at first, by many tasks and in one pass.
 
-A line is entered outside or inside quotes, and is left outside, inside or broken. Nearly every line leaves the
-state as it was. Only the two possible outcomes of each other line are shuffled, and are chained file by file.
+Each task folds a stretch of lines into one row. Nearly every line leaves the quoting as it was; only the outcomes of
+the others are kept, to be chained file by file. Only the different headers and the paths reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from pathlib import PurePosixPath
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mansard.sources.csv_text import ends_inside_quotes, is_record
+from mansard.sources import filesystem
+from mansard.sources.csv_lines import BROKEN, INSIDE, OUTSIDE, STATES, assemble_records, read_lines
+from mansard.sources.csv_text import has_unquoted_cr, is_record, split_record
 from mansard.sources.documents import decoded_path
 
-_OUTSIDE, _INSIDE, _BROKEN = range(3)
-_LINES_PER_CHAIN = 100_000
-_COMPLAINTS = {
-    _INSIDE: "is cut off inside quotes",
-    _BROKEN: "mixes line ends, has text after a closing quote, or has a line break that multiline=False forbids",
-}
+NO_HEADER = "no header"
+EVERY_LINE_END = "every"
+
+_LINES_PER_STRETCH = 100_000
+_LONGEST_HEADER = 2**20
+_TRAITS = ("not_utf8", "ends_in_lf", "ends_in_crlf", "holds_cr", "holds_unquoted_cr")
 
 
 class BrokenCsvError(ValueError):
     """A file cannot be read without losing or altering records."""
 
 
-def require_sound_lines(spark: SparkSession, paths: Sequence[str], sep: str, line_end: str, multiline: bool) -> None:
-    """Raise an error unless every file is well quoted and ends all its records with ``line_end``."""
-    line = F.col("value")
-    lines = spark.read.text(list(paths), lineSep=line_end)
-    special = lines.where(line.contains('"') | line.contains("\r") | line.contains("\n"))
-    outcomes = [_state_after(text, sep, line_end, multiline) for text in (line, F.concat(F.lit('"'), line))]
-    steps = special.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("place"),
-        F.array(*outcomes, F.lit(_BROKEN)).alias("outcome"),
+class CsvFile(NamedTuple):
+    """A file of a ``dataset``, or the ``problem`` that breaks it.
+
+    ``line_end`` is what Spark's reader should end records at: LF, CRLF or ``EVERY_LINE_END``; ``None`` if none will do.
+    """
+
+    dataset: str
+    path: str
+    header: tuple[str, ...]
+    line_end: str | None
+    problem: str | None
+
+
+def inspect_datasets(
+    spark: SparkSession, paths: Sequence[str], sep: str = ",", multiline: bool = True
+) -> list[CsvFile]:
+    """The files of the datasets that hold any record, in order. A dataset without one is a file with ``NO_HEADER``."""
+    datasets = {filesystem.bare_path(spark, path): path for path in paths}
+    files: dict[str, list[CsvFile]] = {path: [] for path in paths}
+    for path, *findings in _inspect(spark, paths, sep, multiline) if paths else ():
+        own = PurePosixPath(filesystem.bare_path(spark, path))
+        dataset = next(datasets[str(place)] for place in (own, *own.parents) if str(place) in datasets)
+        files[dataset].append(CsvFile(dataset, path, *findings))
+    return [file for path, own in files.items() for file in sorted(own) or [CsvFile(path, path, (), None, NO_HEADER)]]
+
+
+def require_sound(files: Sequence[CsvFile]) -> None:
+    """Raise an error that names the first broken file, if there is any."""
+    if broken := [file for file in files if file.problem]:
+        others = f" ({len(broken)} files are broken in all)" if len(broken) > 1 else ""
+        raise BrokenCsvError(f"{broken[0].path} is broken: {broken[0].problem}{others}")
+
+
+def _inspect(spark: SparkSession, paths: Sequence[str], sep: str, multiline: bool) -> Iterator[tuple]:
+    """Each file's path, header, line end and problem. Only a header that spans lines takes a second pass."""
+    first, ending = F.col("first.text"), F.col("outcome")[OUTSIDE]
+    # Such a first line is a whole file with another kind of line end, or no CSV at all.
+    is_endless = (F.octet_length(first) > _LONGEST_HEADER) | F.regexp_replace(first, '"[^"]*+"?', "").contains("\r")
+    problem = (
+        F.when(F.col("not_utf8"), "not_utf8, it holds bytes that are not UTF-8")
+        .when(ending == INSIDE, "bad_quote, it is cut off inside quotes")
+        .when(ending == BROKEN, "bad_quote, text follows a closing quote or multiline=False forbids a line break")
+        .when(is_endless, NO_HEADER)
+    )
+    # Told that records end in CRLF, Spark's reader would also end one at a lone CR.
+    line_end = (
+        F.when(~F.col("ends_in_crlf"), "\n")
+        .when(~F.col("ends_in_lf") & ~F.col("holds_unquoted_cr"), "\r\n")
+        .when(~F.col("holds_cr") & F.lit(not multiline), EVERY_LINE_END)
+    )
+    header = F.when(~is_endless & F.is_valid_utf8(first) & is_record(first, sep), split_record(first, F.lit(sep)))
+
+    unfinished = []
+    files = _fold_files(read_lines(spark, paths, sep, multiline), sep, multiline).where("first IS NOT NULL")
+    for names, own_line_end, own_problem, own_paths in _grouped_paths(files, header, line_end, problem):
+        if names is None and own_problem is None:
+            unfinished += own_paths
+        else:
+            shared = tuple(names or ()), own_line_end, own_problem
+            yield from ((path, *shared) for path in own_paths)
+    if unfinished:
+        firsts = assemble_records(read_lines(spark, unfinished, sep)).where("record_no = 0")
+        for names, own_paths in _grouped_paths(firsts, split_record(F.col("record"), F.lit(sep))):
+            yield from ((path, tuple(names), None, None) for path in own_paths)
+
+
+def _fold_files(lines: DataFrame, sep: str, multiline: bool) -> DataFrame:
+    """One row per file, with its ``first`` line that is not empty, the ``outcome`` of all lines, and its traits."""
+    text, has_cr, may_end_record = F.col("text"), F.col("has_cr"), F.array_contains("outcome", OUTSIDE)
+    holds_cr = text.contains("\r")
+    may_continue = F.lit(multiline) & (F.col("outcome")[INSIDE] != BROKEN)
+    unquoted_cr = has_unquoted_cr(text, sep) | (may_continue & has_unquoted_cr(F.concat(F.lit('"'), text), sep))
+    traits = ~F.is_valid_utf8(text), may_end_record & ~has_cr, may_end_record & has_cr, holds_cr, holds_cr & unquoted_cr
+    # A whole record that is entered inside quotes has text after a closing quote, which the readers do refuse.
+    changes_quoting = F.expr(f"outcome[{OUTSIDE}] != {OUTSIDE} OR outcome[{INSIDE}] = {OUTSIDE}")
+    stretches = lines.groupBy("file", "block", F.expr(f"line DIV {_LINES_PER_STRETCH} AS stretch")).agg(
+        F.min_by(text, F.when(text != "", F.col("line"))).alias("text"),
+        _chained(F.when(changes_quoting, F.struct("line", "outcome"))),
+        *(F.bool_or(trait).alias(name) for name, trait in zip(_TRAITS, traits, strict=True)),
+    )
+    return stretches.groupBy("file").agg(
+        F.min(F.when(text.isNotNull(), F.struct("block", "stretch", "text"))).alias("first"),
+        _chained(F.struct("block", "stretch", "outcome")),
+        *(F.bool_or(name).alias(name) for name in _TRAITS),
     )
-    # A whole record that is entered inside quotes has text after a closing quote, which Spark does refuse.
-    steps = steps.where(f"outcome[{_OUTSIDE}] != {_OUTSIDE} OR outcome[{_INSIDE}] = {_OUTSIDE}")
-    stretches = _chained(steps, "place.file_block_start", F.expr(f"place.line DIV {_LINES_PER_CHAIN}"))
-    endings = _chained(stretches).select(decoded_path(F.col("file")), F.col("outcome")[_OUTSIDE].alias("state"))
-    if failed := endings.where(F.col("state") != _OUTSIDE).first():
-        raise BrokenCsvError(f"{failed[0]} {_COMPLAINTS[failed.state]}")
 
 
-def _state_after(line: Column, sep: str, line_end: str, multiline: bool) -> Column:
-    opens = ends_inside_quotes(line, sep, line_end) & F.lit(multiline)
-    return F.when(is_record(line, sep, line_end), _OUTSIDE).when(opens, _INSIDE).otherwise(_BROKEN)
+def _chained(step: Column) -> Column:
+    """An aggregate: the ``outcome`` of taking the steps in the order of their leading fields."""
+    ordered = F.sort_array(F.collect_list(step))["outcome"]
+    outcome = F.aggregate(ordered, F.lit(list(STATES)), lambda states, own: F.transform(states, lambda at: own[at]))
+    return outcome.alias("outcome")
 
 
-def _chained(steps: DataFrame, *within: Column | str) -> DataFrame:
-    """One step for each group of a file's steps, with the outcomes of taking them in order."""
-    ordered = F.sort_array(F.collect_list(F.struct("place", "outcome")))["outcome"]
-    unchanged = F.lit([_OUTSIDE, _INSIDE, _BROKEN])
-    outcome = F.aggregate(ordered, unchanged, lambda states, step: F.transform(states, lambda state: step[state]))
-    return steps.groupBy("file", *within).agg(F.min("place").alias("place"), outcome.alias("outcome"))
+def _grouped_paths(files: DataFrame, *shared: Column) -> list[tuple]:
+    keys = [column.alias(f"shared_{number}") for number, column in enumerate(shared)]
+    return files.groupBy(*keys).agg(F.collect_list(decoded_path(F.col("file")))).collect()

@@ -3,30 +3,29 @@
 Spark's defaults would lose data here without an error: it binds the columns of several files by position,
 splits a record at a quoted line break, cuts off surplus fields and trims values on writing.
 
-Every dataset is read by the same rules, whatever its size. One that cannot be read unchanged is refused when it
-is opened, so before a job has overwritten anything.
+Every dataset is read by the same rules, whatever its size, in a batch or from a stream. One that is not UTF-8 or is cut
+off inside quotes is refused when it is opened. A surplus field fails the job that reads it, and since outputs are
+replaced only once they are complete, that costs no earlier output either.
 """
 
 from __future__ import annotations
 
-import csv
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing, suppress
-from typing import NamedTuple
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mansard.functions.numbers import is_integer_text, to_number
-from mansard.operators.columns import null_missing_words, quoted, select_existing, union_by_name
+from mansard.operators.columns import derive, null_missing_words, quoted, select_existing, union_by_name
 from mansard.operators.filters import require_rows
 from mansard.sources import filesystem
-from mansard.sources.csv_checks import BrokenCsvError, require_sound_lines
-from mansard.sources.csv_text import has_surplus_fields
-from mansard.sources.documents import decoded_path
+from mansard.sources.csv_checks import EVERY_LINE_END, BrokenCsvError, CsvFile, inspect_datasets, require_sound
+from mansard.sources.csv_lines import assemble_records, read_lines
+from mansard.sources.csv_text import has_surplus_fields, is_record, split_record
+from mansard.sources.documents import decoded_path, path_steps
+from mansard.sources.replacing import replacing
 from mansard.sources.tables import text_schema
 
 RECORDS_PER_PART = 1_000_000
@@ -47,38 +46,9 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-_SCHEME_AND_HOST = r"\A[^/]*(//[^/]*)?"
 _IRREGULAR = "_irregular_record"
-_BAD_RECORD = "The record starting '%.40s' in %s has more fields than the header"
-_HEADER_READERS = 16
-
-
-class Header(NamedTuple):
-    """The first record of a dataset, and how it ends."""
-
-    names: tuple[str, ...]
-    line_end: str
-
-
-def read_header(spark: SparkSession, path: str, sep: str = ",") -> Header:
-    """The header of a dataset, without a byte-order mark. Only its first bytes are fetched."""
-    if not filesystem.exists(spark, path):
-        raise FileNotFoundError(f"No CSV file or folder at {path}")
-    file = filesystem.first_data_file(spark, path)
-    consumed: list[str] = []
-
-    def remembered(lines: Iterator[str]) -> Iterator[str]:
-        for line in lines:
-            consumed.append(line if consumed else line.removeprefix(_BYTE_ORDER_MARK))
-            yield consumed[-1]
-
-    if file is not None:
-        with closing(filesystem.read_lines(spark, file)) as lines, suppress(UnicodeDecodeError, csv.Error):
-            for record in csv.reader(remembered(lines), delimiter=sep):
-                if record:
-                    return Header(tuple(record), "\r\n" if consumed[-1].endswith("\r\n") else "\n")
-    raise BrokenCsvError(f"{path} has no header in UTF-8")
+_LONG_RECORD = "%s is broken: long_record, the one starting '%.40s' has more fields than the header"
+_BAD_QUOTE = "%s is broken: bad_quote, text follows a closing quote in the record starting '%.40s'"
 
 
 def scan_csv(
@@ -86,12 +56,16 @@ def scan_csv(
 ) -> DataFrame:
     """Read a dataset with every column as text. Words such as 'NA' become null unless ``verbatim`` is set.
 
-    Short records are padded. A surplus field, an unclosed quote and mixed line ends are errors.
+    Short records are padded. Each record may end in LF or CRLF. Bytes that are not UTF-8, a surplus field, an
+    unclosed quote and text after a closing quote are errors that name the file.
 
     Each file is read by one task, since a record may span lines. ``multiline=False`` lets many tasks share a large
     plain file; a quoted line break is then an error, and a line of only white space counts as empty.
     """
-    table = _scan(spark, [path], read_header(spark, path, sep), sep, multiline).drop("_file")
+    if not filesystem.exists(spark, path):
+        raise FileNotFoundError(f"No CSV file or folder at {path}")
+    parts = inspect_datasets(spark, [path], sep, multiline)
+    table = scan_files(spark, parts, sep, multiline=multiline).drop("_file")
     return table if verbatim else null_missing_words(table)
 
 
@@ -124,35 +98,47 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
     return spark.read.csv(path, schema=schema, mode="FAILFAST", enforceSchema=False, **READ_OPTIONS)
 
 
-def scan_datasets(
-    spark: SparkSession, paths: Sequence[str], sep: str = ",", *, columns: Sequence[str] | None = None
+def scan_files(
+    spark: SparkSession,
+    files: Sequence[CsvFile],
+    sep: str = ",",
+    *,
+    columns: Sequence[str] | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
-    """Read sibling datasets verbatim, each under its own header, and tag the rows with their ``source_file``.
+    """Read inspected files verbatim, each dataset under its own header, with the address of each row's ``_file``.
 
-    Columns are aligned by name, and limited to ``columns`` if given. Datasets with the same header share one
-    scan, so the plan grows with the number of different headers rather than with the number of files.
+    Columns are aligned by name, and limited to ``columns`` if given. Files with the same header and line ends share
+    one scan, so the plan grows with the number of different headers rather than with the number of files.
     """
-    rows = scan_by_header(spark, paths, sep, columns=columns)
-    # A row's file is the dataset itself or a part below it, so the name is found by its depth.
-    steps = F.split(F.regexp_replace(decoded_path(F.col("_file")), _SCHEME_AND_HOST, ""), "/")
-    source_file = F.get(steps, filesystem.depth(spark, paths[0]))
-    return rows.withColumn("source_file", source_file).drop("_file")
+    require_sound(files)
+    headers, groups = {}, defaultdict(list)
+    for file in files:
+        if headers.setdefault(file.dataset, file.header) != file.header:
+            raise BrokenCsvError(f"{file.path} is broken: its header does not conform to that of the other parts")
+        groups[file.header, file.line_end].append(file)
+
+    n_groups = Counter(dataset for group in groups.values() for dataset in {file.dataset for file in group})
+    scans = []
+    for (header, line_end), group in groups.items():
+        # Spark lists a folder much faster than it looks up its parts one by one.
+        paths = sorted({file.dataset if n_groups[file.dataset] == 1 else file.path for file in group})
+        if line_end is None:
+            scan = _scan_mixed(spark, paths, header, sep)
+        else:
+            scan = _scan_uniform(spark, paths, header, sep, line_end, multiline)
+        scans.append(scan if columns is None else select_existing(scan, [*columns, "_file"]))
+    return union_by_name(scans)
 
 
-def scan_by_header(
-    spark: SparkSession, paths: Sequence[str], sep: str = ",", *, columns: Sequence[str] | None = None
+def scan_siblings(
+    spark: SparkSession, files: Sequence[CsvFile], sep: str = ",", *, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Like :func:`scan_datasets` for datasets in any folders, with the address of each row's ``_file`` as its tag."""
-    with ThreadPoolExecutor(_HEADER_READERS) as pool:
-        headers = list(pool.map(lambda path: read_header(spark, path, sep), paths))
-    paths_by_header = defaultdict(list)
-    for path, header in zip(paths, headers, strict=True):
-        paths_by_header[header].append(path)
-
-    scans = [_scan(spark, group, header, sep, multiline=True) for header, group in paths_by_header.items()]
-    if columns is not None:
-        scans = [select_existing(scan, [*columns, "_file"]) for scan in scans]
-    return union_by_name(scans)
+    """Like :func:`scan_files` for the datasets of one folder, with the name of each row's as its ``source_file``."""
+    # A row's file is the dataset itself or a part below it, so the name is found by its depth.
+    steps = path_steps(decoded_path(F.col("_file")))
+    source_file = F.get(steps, filesystem.bare_path(spark, files[0].dataset).count("/"))
+    return scan_files(spark, files, sep, columns=columns).withColumn("source_file", source_file).drop("_file")
 
 
 def scan_file_set(spark: SparkSession, folder: str, pattern: str, sep: str = ",") -> DataFrame:
@@ -160,37 +146,51 @@ def scan_file_set(spark: SparkSession, folder: str, pattern: str, sep: str = ","
     paths = [entry.path for entry in filesystem.list_folder(spark, folder, pattern)]
     if not paths:
         return spark.createDataFrame([], text_schema(["source_file"]))
-    return null_missing_words(scan_datasets(spark, paths, sep))
+    return null_missing_words(scan_siblings(spark, inspect_datasets(spark, paths, sep), sep))
 
 
 def sink_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite a folder with UTF-8 comma CSV parts, each with a header and its values unchanged.
+    """Replace a folder with UTF-8 comma CSV parts, each with a header and its values unchanged.
 
+    The earlier output stays in place until the new one is complete; see :mod:`mansard.sources.replacing`.
     Parts are of bounded size, so the next job reads them in parallel even if one task wrote them all.
     ``single_file`` makes one task write a single part, for a small table that a person will open.
     """
     writer = df.coalesce(1).write if single_file else df.write.option("maxRecordsPerFile", RECORDS_PER_PART)
-    writer.csv(path, mode="overwrite", **WRITE_OPTIONS)
+    with replacing(df.sparkSession, path) as written:
+        writer.csv(written, mode="append", **WRITE_OPTIONS)
 
 
-def _scan(spark: SparkSession, paths: Sequence[str], header: Header, sep: str, multiline: bool) -> DataFrame:
-    """Read files that have this header, with each row's ``_file``. Tasks refuse a part with another header."""
-    files, names = [filesystem.literal_path(path) for path in paths], _distinct_names(header.names)
-    require_sound_lines(spark, files, sep, header.line_end, multiline)
+def _scan_uniform(
+    spark: SparkSession, paths: Sequence[str], header: Sequence[str], sep: str, line_end: str, multiline: bool
+) -> DataFrame:
+    """Read files that one setting for the line end suits, with Spark's own reader."""
+    files, names = [filesystem.literal_path(path) for path in paths], _distinct_names(header)
     reader = spark.read.options(**READ_OPTIONS).options(
         sep=sep,
         multiLine=multiline,
-        # Left to detect the line ends, Spark would also alter or split at a carriage return inside quotes.
-        lineSep=header.line_end,
-        enforceSchema=names != list(header.names),
+        enforceSchema=names != list(header),
         columnNameOfCorruptRecord=_IRREGULAR,
         columnPruning=False,
     )
+    # Left to detect the line ends, Spark would also alter or split at a carriage return inside quotes.
+    if line_end != EVERY_LINE_END:
+        reader = reader.option("lineSep", line_end)
     records = reader.csv(files, schema=text_schema([*names, _IRREGULAR]))
     records = records.withColumn("_file", F.col("_metadata.file_path"))
     # Spark marks every record of another length alike, so their text is tested to let only the short ones pass.
     is_long = has_surplus_fields(F.col(_IRREGULAR), len(names), sep).eqNullSafe(True)
-    return require_rows(records, ~is_long, F.format_string(_BAD_RECORD, quoted(names[0]), "_file")).drop(_IRREGULAR)
+    return require_rows(records, ~is_long, F.format_string(_LONG_RECORD, "_file", quoted(names[0]))).drop(_IRREGULAR)
+
+
+def _scan_mixed(spark: SparkSession, paths: Sequence[str], header: Sequence[str], sep: str) -> DataFrame:
+    """Read files that mix LF and CRLF by putting their records together from their lines, at the cost of a shuffle."""
+    records, record = assemble_records(read_lines(spark, paths, sep)).where("record_no > 0"), F.col("record")
+    records = require_rows(records, is_record(record, sep), F.format_string(_BAD_QUOTE, "file", record))
+    records = derive(records, fields=split_record(record, F.lit(sep)))
+    records = require_rows(records, F.size("fields") <= len(header), F.format_string(_LONG_RECORD, "file", record))
+    values = [f"nullif(get(fields, {i}), '') AS {quoted(name)}" for i, name in enumerate(_distinct_names(header))]
+    return records.selectExpr(*values, "file AS _file")
 
 
 def _distinct_names(header: Sequence[str]) -> list[str]:

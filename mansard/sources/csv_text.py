@@ -36,16 +36,50 @@ def read_deliveries(spark: SparkSession, folder: str, pattern: str, sep: str) ->
     return read_whole_files(spark, folder, pattern).select("file_path", F.lit(sep).alias("sep"), "file_text")
 
 
-def is_record(line: Column, sep: str, line_end: str) -> Column:
-    """Whether a line is one well-quoted record, with no other kind of line end outside its quotes."""
-    field = _field_of_line(line_end)
-    return F.regexp_like(line, _with_separator(rf"\A\uFEFF?+{field}(?:,{field})*+\z", F.lit(sep)))
+def is_record(text: Column, sep: str) -> Column:
+    """Whether a text without its line end is one well-quoted record."""
+    return F.regexp_like(text, _with_separator(rf"\A{_RECORD}\z", F.lit(sep)))
 
 
-def ends_inside_quotes(line: Column, sep: str, line_end: str) -> Column:
+def ends_inside_quotes(line: Column, sep: str) -> Column:
     """Whether a line starts a record and breaks off in a quoted field."""
-    pattern = rf'\A\uFEFF?+(?:{_field_of_line(line_end)},)*+"{_INSIDE_QUOTES}\z'
-    return F.regexp_like(line, _with_separator(pattern, F.lit(sep)))
+    return F.regexp_like(line, _with_separator(rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z', F.lit(sep)))
+
+
+def has_unquoted_cr(line: Column, sep: str) -> Column:
+    """Whether a line that starts a record has a carriage return in a field without quotes."""
+    plain = r'(?!")[^,\r]*+'
+    return F.regexp_like(line, _with_separator(rf'\A(?:(?:"{_INSIDE_QUOTES}"|{plain}),)*+{plain}\r', F.lit(sep)))
+
+
+def split_record(record: Column, sep: Column) -> Column:
+    """The fields of one well-quoted record, without their enclosing quotes."""
+    delimited = F.regexp_extract_all(F.concat(record, sep), _with_separator(_NEXT_FIELD, sep), 1)
+    plain = F.split(record, _with_separator(",", sep), -1)
+    return F.when(record.contains('"'), F.transform(delimited, _unquote)).otherwise(plain)
+
+
+def render_csv(header: Column, records: Column) -> Column:
+    """A file as comma CSV, with LF between records. Short ones are padded, and every value reads back unchanged."""
+
+    def field(value: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(value.rlike(r'[",\r\n\uFEFF]'), in_quotes).otherwise(value)
+
+    def line(values: Column) -> Column:
+        padding = F.repeat(F.lit(","), F.size(header) - F.size(values))
+        looks_empty = (F.size(header) == 1) & (values[0] == "")
+        return F.when(looks_empty, '""').otherwise(F.concat(F.array_join(F.transform(values, field), ","), padding))
+
+    return F.array_join(F.transform(F.array_prepend(records, header), line), "\n")
+
+
+def valid_utf8_length(text: Column) -> Column:
+    """The bytes in the longest beginning of a text that is valid UTF-8."""
+    replacement = "\N{REPLACEMENT CHARACTER}"
+    # The sender's own replacement characters give way to as many other bytes, so that the first one left marks a fault.
+    masked = F.replace(text, F.lit(replacement), F.lit("?" * len(replacement.encode())))
+    return F.octet_length(F.substring_index(F.make_valid_utf8(masked), replacement, 1)).cast("long")
 
 
 def has_surplus_fields(record: Column, count: int, sep: str) -> Column:
@@ -56,18 +90,19 @@ def has_surplus_fields(record: Column, count: int, sep: str) -> Column:
 def parse_files(files: DataFrame) -> DataFrame:
     """Parse ``file_text`` by ``sep`` into a ``header`` and an array of ``records``, or name its ``problem``.
 
-    The problem is the first that applies of 'bad_sep', 'no_header', 'bad_quote' (a quoted field is unclosed
-    or followed by more text) and 'long_record' (more fields than the header). Such a file is broken, and its
-    header and records are null.
+    The problem is the first that applies of 'not_utf8', 'bad_sep', 'no_header', 'bad_quote' (a quoted field is
+    unclosed or followed by more text) and 'long_record' (more fields than the header). Such a file is broken, and
+    its header and records are null.
     """
     text, sep = F.col("file_text"), F.col("sep")
     problem = (
-        F.when(~sep.isin(*SEPARATORS), "bad_sep")
+        F.when(~F.is_valid_utf8(text), "not_utf8")
+        .when(~sep.isin(*SEPARATORS), "bad_sep")
         .when(text.rlike(_BLANK_TEXT), "no_header")
         .when(~F.regexp_like(text, _with_separator(_WELL_QUOTED_TEXT, sep)), "bad_quote")
     )
     lines = F.regexp_extract_all(text, _with_separator(_NEXT_RECORD, sep), 1)
-    rows = F.when(F.isnull("problem"), F.transform(lines, lambda line: _split_record(line, sep)))
+    rows = F.when(F.isnull("problem"), F.transform(lines, lambda line: split_record(line, sep)))
     split = derive(derive(files, problem=problem), rows=rows)
     too_long = "array_max(transform(rows, fields -> size(fields))) > size(get(rows, 0))"
     judged = split.withColumn("problem", F.expr(f"if({too_long}, 'long_record', problem)"))
@@ -93,23 +128,10 @@ def align_records(parsed: DataFrame, names: Sequence[str], carry: Sequence[str]
     return records.selectExpr("file_path", "bigint(_index + 1) AS record_no", *values, *carry)
 
 
-def _field_of_line(line_end: str) -> str:
-    """Where records end in CRLF, Spark also ends one at a lone CR. Where they end in LF, only a final CR is amiss."""
-    plain = r"[^,\r\n]*+" if line_end == "\r\n" else r"(?:[^,\r]+|\r(?!\z))*+"
-    return rf'(?:"{_INSIDE_QUOTES}"|(?!"){plain})'
-
-
 def _with_separator(pattern: str, sep: Column) -> Column:
     return F.replace(F.lit(pattern), F.lit(","), F.concat(F.lit("\\"), sep))
 
 
-def _split_record(record: Column, sep: Column) -> Column:
-    """The fields of one well-quoted record, without their enclosing quotes."""
-    delimited = F.regexp_extract_all(F.concat(record, sep), _with_separator(_NEXT_FIELD, sep), 1)
-    plain = F.split(record, _with_separator(",", sep), -1)
-    return F.when(record.contains('"'), F.transform(delimited, _unquote)).otherwise(plain)
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), inner).otherwise(field)

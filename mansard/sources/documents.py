@@ -22,6 +22,11 @@ def decoded_path(c: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(c, F.lit("+"), F.lit("%2B"))), c)
 
 
+def path_steps(c: Column) -> Column:
+    """The names in an address after its scheme and host. The first, before the leading slash, is empty."""
+    return F.split(F.regexp_replace(c, r"\A[^/]*(//[^/]*)?", ""), "/")
+
+
 def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """One row of ``file_path`` and ``file_text`` for each matching file at or below a path.
 

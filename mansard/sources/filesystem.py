@@ -1,17 +1,20 @@
-"""File names and headers, through the Hadoop file systems that Spark itself is configured with."""
+"""File names and folders, through the Hadoop file systems that Spark itself is configured with."""
 
 from __future__ import annotations
 
 import hashlib
+import posixpath
 import re
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-_READ_BYTES = 4096
+_SCHEME_AND_HOST = re.compile(r"\A[A-Za-z][\w+.-]*:(//[^/]*)?")
 
 
 @dataclass(frozen=True, order=True)
@@ -34,10 +37,43 @@ def exists(spark: SparkSession, location: str) -> bool:
     return store.exists(path)
 
 
-def depth(spark: SparkSession, location: str) -> int:
-    """The number of names in the absolute path of a location."""
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location as an absolute path with its scheme."""
     store, path = resolve(spark, location)
-    return store.makeQualified(path).depth()
+    return store.makeQualified(path).toString()
+
+
+def bare_path(spark: SparkSession, location: str) -> str:
+    """One spelling for a location: its absolute path, without scheme or host."""
+    path = _SCHEME_AND_HOST.sub("", location)
+    return posixpath.normpath(path if path.startswith("/") else _SCHEME_AND_HOST.sub("", qualified(spark, location)))
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Make a folder and its parents, unless they exist."""
+    store, path = resolve(spark, location)
+    if not store.mkdirs(path):
+        raise OSError(f"Could not make the folder {location}")
+
+
+def rename(spark: SparkSession, location: str, target: str) -> None:
+    """Give a file or folder a name that is free. Hadoop would otherwise move it into the folder of that name."""
+    (store, path), (_, target_path) = resolve(spark, location), resolve(spark, target)
+    if store.exists(target_path) or not store.mkdirs(target_path.getParent()) or not store.rename(path, target_path):
+        raise OSError(f"Could not rename {location} to {target}")
+
+
+@contextmanager
+def provisional_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder whose name is the prefix and a random ending, and remove it again if the block fails."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    make_folder(spark, folder)
+    try:
+        yield folder
+    except BaseException:
+        store, path = resolve(spark, folder)
+        store.delete(path, True)
+        raise
 
 
 def list_folder(spark: SparkSession, folder: str, pattern: str = "*") -> list[Entry]:
@@ -65,29 +101,6 @@ def version(spark: SparkSession, location: str) -> str:
     return f"v{hashlib.sha256(names.encode()).hexdigest()[:16]}"
 
 
-def first_data_file(spark: SparkSession, location: str) -> str | None:
-    """The file itself, or a part of a folder of parts; ``None`` if there is none that holds any bytes."""
-    for status in _statuses(spark, location):
-        if status.isFile() and status.getLen() > 0 and _is_visible(status.getPath().getName()):
-            return status.getPath().toString()
-    return None
-
-
-def read_lines(spark: SparkSession, file: str) -> Iterator[str]:
-    """The lines of a UTF-8 file with their endings, decompressed and fetched only as they are consumed."""
-    store, path = resolve(spark, file)
-    codec = _codec(spark, path)
-    stream = store.open(path) if codec is None else codec.createInputStream(store.open(path))
-    try:
-        rest = b""
-        while chunk := stream.readNBytes(_READ_BYTES):
-            *lines, rest = (rest + chunk).split(b"\n")
-            yield from (line.decode() + "\n" for line in lines)
-        yield rest.decode()
-    finally:
-        stream.close()
-
-
 def literal_path(location: str) -> str:
     """Escape a listed path so that Spark's readers do not take it for a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", location)
@@ -102,15 +115,5 @@ def _texts(spark: SparkSession, array: JavaObject) -> list[str]:
     return [text for text in _java(spark, "scala.Predef").genericWrapArray(array).mkString("\0").split("\0") if text]
 
 
-def _codec(spark: SparkSession, path: JavaObject) -> JavaObject | None:
-    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-    return codecs(spark._jsc.hadoopConfiguration()).getCodec(path)
-
-
-def _statuses(spark: SparkSession, location: str) -> Iterator[JavaObject]:
-    store, path = resolve(spark, location)
-    return iter(store.listStatus(path) if store.exists(path) else ())
-
-
 def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))

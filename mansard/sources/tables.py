@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from mansard.sources.replacing import sink_parquet
+
 # The fields of a yearly extract of the sales register, in the publisher's order.
 REGISTER_FIELDS = (
     "id_mutation",
@@ -48,5 +50,5 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, folder: str, name: str) -> None:
-    """Overwrite one raw table."""
-    df.write.parquet(table_path(folder, name), mode="overwrite")
+    """Replace one raw table, once the new one is complete."""
+    sink_parquet(df, table_path(folder, name))

@@ -1,88 +1,112 @@
-"""The register as a stream of files."""
+"""The register as a stream of files.
+
+Parquet files hold the raw table's columns as text, and feed a job directly. Spark's CSV stream would bind the columns
+of all files by position, so CSV files take two queries: one lands them as Parquet, and the job follows what it landed.
+"""
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from mansard.functions.dates import base_name
 from mansard.operators.columns import null_missing_words, union_by_name
-from mansard.operators.filters import require_rows
 from mansard.sources import filesystem
-from mansard.sources.csv_checks import BrokenCsvError
-from mansard.sources.csv_files import scan_by_header
-from mansard.sources.csv_text import align_records, parse_files
+from mansard.sources.csv_checks import inspect_datasets
+from mansard.sources.csv_files import scan_files
 from mansard.sources.documents import decoded_path
+from mansard.sources.replacing import sink_parquet
 from mansard.sources.tables import REGISTER_COLUMNS, REGISTER_FIELDS, text_schema
 
+# The paths of a batch's CSV files pass through the driver, so a batch is always bounded.
+FILES_PER_BATCH = 10_000
+
 _FOLDER_OF_PARTS = r"/([^/]*\.csv(?:\.[^/]*)?)/[^/]+\z"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-_log = logging.getLogger(__name__)
-
-
-@dataclass(frozen=True)
-class CsvArrivals:
-    """A stream of the ``path`` of each arriving CSV file, which the jobs read batch by batch."""
-
-    files: DataFrame
-
+_WATCH_SECONDS = 1
 
-Arrivals = DataFrame | CsvArrivals
 
-
-def read_arrivals(
+def follow_inbox(
     spark: SparkSession,
-    path: str,
+    inbox: str,
+    job: Callable[..., StreamingQuery],
+    progress: str,
+    *,
     file_format: Literal["parquet", "csv"] = "parquet",
-    files_per_batch: int | None = None,
-) -> Arrivals:
-    """Stream every file that appears at or below a folder, as the input of a job.
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+) -> None:
+    """Run ``job(lines, progress=..., interval=...)`` on the files that appear at or below ``inbox``.
 
-    Parquet files hold the raw table's columns as text. Of CSV files only the paths are streamed, because Spark's
-    stream reader would bind the columns of all files by position; :func:`read_extracts` gives their lines.
+    It returns once the job has caught up. With an ``interval`` it runs until either query is stopped or fails.
+    """
+    with ExitStack() as running:
+        queries = []
+        if file_format == "csv":
+            landed = f"{progress}/lines"
+            landing = land_arrivals(spark, inbox, landed, progress, files_per_batch, interval)
+            running.callback(landing.stop)
+            if interval is None:
+                landing.awaitTermination()
+            else:
+                queries.append(landing)
+            inbox, progress, files_per_batch = landed, f"{progress}/job", FILES_PER_BATCH
+        queries.append(job(read_arrivals(spark, inbox, files_per_batch), progress=progress, interval=interval))
+        running.callback(queries[-1].stop)
+        while not any(query.awaitTermination(_WATCH_SECONDS) for query in queries):
+            pass
+
+
+def read_arrivals(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream the lines of every Parquet file that appears at or below a folder."""
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return reader.schema(text_schema(REGISTER_COLUMNS)).parquet(path)
+
+
+def land_arrivals(
+    spark: SparkSession,
+    inbox: str,
+    landed: str,
+    progress: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Store the lines of arriving CSV files as Parquet below ``landed``, once, even if a batch is replayed.
+
+    A batch is hidden from readers until it is complete.
     """
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_format == "parquet":
-        return reader.schema(text_schema(REGISTER_COLUMNS)).parquet(path)
-    return CsvArrivals(reader.load(path, "binaryFile", _FILE_SCHEMA).select("path"))
+
+    def land(files: DataFrame, batch_id: int) -> None:
+        if batch_id and not filesystem.exists(spark, f"{landed}/batch-{batch_id - 1}"):
+            raise ValueError(f"Batch {batch_id} does not continue {landed}; start with new folders.")
+        if not filesystem.exists(spark, f"{landed}/batch-{batch_id}"):
+            sink_parquet(read_extracts(spark, [row.path for row in files.collect()]), f"{landed}/batch-{batch_id}")
+
+    filesystem.make_folder(spark, landed)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    files = reader.load(inbox, "binaryFile", _FILE_SCHEMA).select("path")
+    return start_query(files.writeStream.foreachBatch(land), progress, interval)
 
 
 def read_extracts(spark: SparkSession, files: Sequence[str]) -> DataFrame:
-    """The register lines of CSV files, with all columns as text.
+    """The register lines of CSV files, with all columns as text, read exactly as a batch job reads them.
 
     The files are extracts, or the parts in a folder that is named like one, and that name is the ``source_file``.
-    As in a batch, each file is read under its own header, and a broken one is an error rather than being misread.
     """
-    no_lines = spark.createDataFrame([], text_schema([*REGISTER_FIELDS, "file_path"])).limit(0)
-    lines = union_by_name([no_lines, *_scans(spark, files)])
-    folder = F.nullif(F.regexp_extract("file_path", _FOLDER_OF_PARTS, 1), F.lit(""))
-    return lines.withColumn("source_file", F.coalesce(folder, base_name(F.col("file_path")))).select(*REGISTER_COLUMNS)
-
-
-def _scans(spark: SparkSession, files: Sequence[str]) -> list[DataFrame]:
-    """Read the files record by record, singling out by halves any that Spark's reader would misread."""
-    if not files:
-        return []
-    try:
-        lines = null_missing_words(scan_by_header(spark, files, columns=REGISTER_FIELDS))
-    except BrokenCsvError as error:
-        if half := len(files) // 2:
-            return _scans(spark, files[:half]) + _scans(spark, files[half:])
-        _log.warning("%s, so it is parsed whole.", error)
-        return [_parsed_whole(spark, files[0])]
-    return [lines.withColumn("file_path", decoded_path(F.col("_file")))]
-
-
-def _parsed_whole(spark: SparkSession, file: str) -> DataFrame:
-    """The lines of a file that mixes line ends, or an error that says how the file is broken."""
-    text = spark.read.text(filesystem.literal_path(file), wholetext=True)
-    parsed = parse_files(text.select(F.lit(file), F.lit(","), "value").toDF("file_path", "sep", "file_text"))
-    complaint = F.format_string("%s is broken: %s", "file_path", "problem")
-    return align_records(require_rows(parsed, F.isnull("problem"), complaint), REGISTER_FIELDS)
+    parts = [spark.createDataFrame([], text_schema([*REGISTER_FIELDS, "_file"])).limit(0)]
+    if files:
+        parts.append(null_missing_words(scan_files(spark, inspect_datasets(spark, files), columns=REGISTER_FIELDS)))
+    path = decoded_path(F.col("_file"))
+    source_file = F.coalesce(F.nullif(F.regexp_extract(path, _FOLDER_OF_PARTS, 1), F.lit("")), base_name(path))
+    return union_by_name(parts).withColumn("source_file", source_file).select(*REGISTER_COLUMNS)
+
+
+def start_query(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
+    """Start a query that records its position in ``progress``, and stops on catching up unless it has an interval."""
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()

@@ -8,12 +8,8 @@ as '10 minutes' to keep it running.
 
 from __future__ import annotations
 
-import inspect
-import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from functools import wraps
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +25,7 @@ from mansard.operators.scoping import dated, in_postal_districts, in_yearly_file
 from mansard.sources import filesystem
 from mansard.sources.keyed import KeyedTable
 from mansard.sources.tables import REGISTER_COLUMNS, text_schema
-from mansard.streaming.arrivals import Arrivals, CsvArrivals, read_arrivals, read_extracts
+from mansard.streaming.arrivals import start_query
 from mansard.workspace import cached
 
 MONTH_KEY = ("district", "sale_month")
@@ -48,44 +44,13 @@ _STATE_ON_DISK = {
 }
 
 
-def _also_from_csv(job: Callable[..., StreamingQuery]) -> Callable[..., StreamingQuery]:
-    """Let a job on a stream of lines take :class:`CsvArrivals` too.
-
-    The files of each batch are landed as Parquet inside ``progress``, and the job catches up on those lines before
-    the batch is done. So it keeps its own state and its own guarantee against repeats.
-    """
-
-    @wraps(job)
-    def start(lines: Arrivals, *args: Any, **kwargs: Any) -> StreamingQuery:
-        if not isinstance(lines, CsvArrivals):
-            return job(lines, *args, **kwargs)
-        given = inspect.signature(job).bind(lines, *args, **kwargs).arguments
-        spark, progress = _copy_of(lines.files.sparkSession), given["progress"]
-        landed = f"{progress}/lines"
-
-        def catch_up(files: DataFrame, batch_id: int) -> None:
-            _land(spark, [row.path for row in files.collect()], landed, batch_id)
-            own = {"lines": read_arrivals(spark, landed), "progress": f"{progress}/job", "interval": None}
-            query = job(**(given | own))
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
-
-        return _start(lines.files.writeStream.foreachBatch(catch_up), progress, given.get("interval"))
-
-    return start
-
-
-@_also_from_csv
-def stream_clean_sales(lines: Arrivals, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
+def stream_clean_sales(lines: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Append every line that the sales cleaning keeps to a Parquet table, exactly once."""
     sales = clean_sales(in_yearly_files(lines))
-    return _start(sales.writeStream.format("parquet").option("path", table), progress, interval)
+    return start_query(sales.writeStream.format("parquet").option("path", table), progress, interval)
 
 
-@_also_from_csv
-def stream_monthly_prices(lines: Arrivals, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
+def stream_monthly_prices(lines: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Keep the sales figures of each district and month in a table keyed by ``MONTH_KEY``.
 
     Lines are folded on the map side into one small row per district and month, so a few partitions hold the state.
@@ -102,11 +67,10 @@ def stream_monthly_prices(lines: Arrivals, table: str, progress: str, interval:
         )
     )
     with _settings(lines.sparkSession, {_PARTITIONS: _MONTH_PARTITIONS}):
-        return _start(_upserting(months, KeyedTable(lines.sparkSession, table, MONTH_KEY)), progress, interval)
+        return start_query(_upserting(months, KeyedTable(lines.sparkSession, table, MONTH_KEY)), progress, interval)
 
 
-@_also_from_csv
-def stream_parcel_latest(lines: Arrivals, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
+def stream_parcel_latest(lines: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Keep each parcel's number of sales and its latest sale in a table keyed by ``PARCEL_KEY``.
 
     The latest sale is a maximum, so the order of arrival does not matter and a busy parcel is folded on the map
@@ -127,11 +91,10 @@ def stream_parcel_latest(lines: Arrivals, table: str, progress: str, interval: s
     spark = lines.sparkSession
     defaults = {**_STATE_ON_DISK, _PARTITIONS: max(spark.sparkContext.defaultParallelism, _LEAST_PARCEL_PARTITIONS)}
     with _settings(spark, {key: spark.conf.get(key, None) or value for key, value in defaults.items()}):
-        return _start(_upserting(parcels, KeyedTable(spark, table, PARCEL_KEY)), progress, interval)
+        return start_query(_upserting(parcels, KeyedTable(spark, table, PARCEL_KEY)), progress, interval)
 
 
-@_also_from_csv
-def stream_distinct_lines(lines: Arrivals, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
+def stream_distinct_lines(lines: DataFrame, table: str, progress: str, interval: str | None = None) -> StreamingQuery:
     """Append each line to an archive ``table`` the first time it is seen, although downloads keep resending it.
 
     The archive is its own memory: a state store would grow for ever beside it, and would send all copies of a
@@ -142,7 +105,7 @@ def stream_distinct_lines(lines: Arrivals, table: str, progress: str, interval:
         with cached(batch):
             unseen_lines(batch, table).write.parquet(table, mode="append", partitionBy="annee")
 
-    return _start(lines.writeStream.foreachBatch(append_unseen), progress, interval)
+    return start_query(lines.writeStream.foreachBatch(append_unseen), progress, interval)
 
 
 def unseen_lines(batch: DataFrame, archive: str) -> DataFrame:
@@ -174,13 +137,12 @@ def store_price_baseline(sales: DataFrame, baseline: str) -> None:
     medians.write.parquet(baseline, mode="overwrite")
 
 
-@_also_from_csv
 def stream_price_alerts(
-    lines: Arrivals, baseline: str, table: str, progress: str, interval: str | None = None, *, factor: float = 2.0
+    lines: DataFrame, baseline: str, table: str, progress: str, interval: str | None = None, *, factor: float = 2.0
 ) -> StreamingQuery:
     """Append an alert for each sale that is more than ``factor`` times above or below its stored baseline."""
     alerts = price_alerts(clean_sales(in_yearly_files(lines)), lines.sparkSession.read.parquet(baseline), factor)
-    return _start(alerts.writeStream.format("parquet").option("path", table), progress, interval)
+    return start_query(alerts.writeStream.format("parquet").option("path", table), progress, interval)
 
 
 def price_alerts(sales: DataFrame, baseline: DataFrame, factor: float = 2.0) -> DataFrame:
@@ -204,37 +166,11 @@ def _archive_files(spark: SparkSession, archive: str) -> DataFrame:
     return spark.read.schema(schema).parquet(archive)
 
 
-def _land(spark: SparkSession, files: list[str], folder: str, batch_id: int) -> None:
-    """Store a batch's lines once, even if it is replayed. They are hidden from readers until they are complete."""
-    final, hidden = f"{folder}/batch-{batch_id}", f"{folder}/_landing-{uuid.uuid4().hex}"
-    if filesystem.exists(spark, final):
-        return
-    if batch_id and not filesystem.exists(spark, f"{folder}/batch-{batch_id - 1}"):
-        raise ValueError(f"Batch {batch_id} does not continue {folder}; start with a new table and progress folder.")
-    read_extracts(spark, files).write.parquet(hidden)
-    store, written = filesystem.resolve(spark, hidden)
-    if not store.rename(written, filesystem.resolve(spark, final)[1]):
-        raise OSError(f"Could not rename {hidden} to {final}")
-
-
-def _copy_of(spark: SparkSession) -> SparkSession:
-    """A session with the same settings, which a running query can change without the caller seeing it."""
-    copy = spark.newSession()
-    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
-        copy.conf.set(key, value)
-    return copy
-
-
 def _upserting(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Write each batch's changed rows as the table version with the batch's number."""
     return aggregates.writeStream.outputMode("update").foreachBatch(table.upsert)
 
 
-def _start(writer: DataStreamWriter, progress: str, interval: str | None) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
-
-
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Queries started in the block take a copy of these settings; the session then gets its own back."""

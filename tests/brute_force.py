@@ -8,6 +8,7 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 from itertools import pairwise
 
+from mansard.functions.text import MISSING_WORDS
 from tests.builders import BYTE_ORDER_MARK
 
 ASCII_SPACE = " \t\n\v\f\r"
@@ -58,6 +59,17 @@ def parse_csv(text: str, sep: str) -> tuple[str | None, list[str] | None, list[l
     return None, rows[0], rows[1:]
 
 
+def landing(content: bytes, sep: str) -> tuple[str, int | None, int | None, int | None]:
+    """A delivery's outcome, its first bad byte, and its numbers of records and of characters."""
+    try:
+        problem, _, records = parse_csv(content.decode(), sep)
+    except UnicodeDecodeError as error:
+        return "not_utf8", error.start, None, None
+    if problem:
+        return "broken", None, None, None
+    return "landed", None, len(records), sum(len(own) for row in records for own in row if own not in MISSING_WORDS)
+
+
 def components(nodes: Iterable[Hashable], edges: Iterable[Sequence[Hashable]]) -> dict[Hashable, set]:
     """Each node with all the nodes that it can reach."""
     neighbours = defaultdict(set)

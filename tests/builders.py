@@ -196,10 +196,11 @@ def csv_text(rows: Sequence[dict], sep: str = ",", newline: str = "\n") -> str:
     return text.getvalue()
 
 
-def write_file(path: Path, text: str) -> str:
-    """Write UTF-8 text, compressed if the name says so, and return the path."""
+def write_file(path: Path, text: str | bytes) -> str:
+    """Write bytes or UTF-8 text, compressed if the name says so, and return the path."""
+    content = text.encode() if isinstance(text, str) else text
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_bytes(gzip.compress(text.encode()) if ".gz" in path.suffixes else text.encode())
+    path.write_bytes(gzip.compress(content) if ".gz" in path.suffixes else content)
     return str(path)
 
 

@@ -1,6 +1,9 @@
 """Streams are stopped between deliveries and made to replay a batch; nothing may be lost or repeated."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +15,7 @@ from mansard.plans.cleaning import clean_sales_extracts
 from mansard.sources.keyed import KeyedTable
 from mansard.sources.tables import REGISTER_COLUMNS
 from mansard.streaming import arrivals, jobs
-from mansard.streaming.arrivals import read_arrivals
+from mansard.streaming.arrivals import follow_inbox
 from tests.builders import csv_text, frame, line, record, text_frame, without, write_extract, write_file
 from tests.compare import assert_same_rows
 
@@ -43,16 +46,15 @@ def deliver(spark, tmp_path, request):
 
     def run(job, **options):
         def catch_up():
-            lines = read_arrivals(spark, str(inbox), request.param)
-            settings = spark.conf.getAll
-            job(lines, table=str(table), progress=str(progress), **options).awaitTermination()
+            settings, own = spark.conf.getAll, partial(job, table=str(table), **options)
+            follow_inbox(spark, str(inbox), own, str(progress), file_format=request.param)
             assert spark.conf.getAll == settings
 
         for number, lines in enumerate([FIRST, LATE]):
             write(number, lines)
             catch_up()
-        for commit in ("1", ".1.crc"):
-            (progress / "commits" / commit).unlink()
+        for commit in [*progress.rglob("commits/1"), *progress.rglob("commits/.1.crc")]:
+            commit.unlink()
         catch_up()
         assert (progress / "commits" / "1").exists()
         return str(table)
@@ -88,11 +90,15 @@ def test_alerts_are_raised_strictly_beyond_half_and_double(spark, tmp_path, deli
     assert_same_rows(alerts.select("id_mutation", "price_ratio", "alert"), [("m2", 0.4, "low"), ("m9", 2.2, "high")])
 
 
+def stream_csv_sales(spark, folder, **options):
+    job = partial(jobs.stream_clean_sales, table=f"{folder}/table")
+    follow_inbox(spark, f"{folder}/inbox", job, f"{folder}/progress", file_format="csv", **options)
+
+
 def test_extracts_can_arrive_as_gzip_csv(spark, tmp_path):
     for folder, year in (("monday", 2021), ("tuesday", 2022), ("tuesday", "old")):
         write_extract(tmp_path / "inbox" / folder, year, [record(adresse_nom_voie='A,\n"B"')])
-    lines = read_arrivals(spark, f"{tmp_path}/inbox", "csv", files_per_batch=2)
-    jobs.stream_clean_sales(lines, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    stream_csv_sales(spark, tmp_path, files_per_batch=2)
     sales = spark.read.parquet(f"{tmp_path}/table").select("annee", "adresse_nom_voie")
     assert_same_rows(sales, [(2021, 'A,\n"B"'), (2022, 'A,\n"B"')])
 
@@ -103,18 +109,16 @@ def test_the_stream_equals_the_batch_job_on_the_same_files(spark, tmp_path):
     write_extract(inbox, "old", [street])
     for part in range(2):
         write_file(inbox / "dvf_paris_2022.csv.gz" / f"part-{part}.csv.gz", csv_text([street] * 5, newline="\r\n"))
-    lines = read_arrivals(spark, str(inbox), "csv")
-    jobs.stream_clean_sales(lines, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    write_file(inbox / "dvf_paris_2023.csv.gz", csv_text([street] * 2).replace("48.86\n", "48.86\r\n", 1))
+    stream_csv_sales(spark, tmp_path)
     batch = clean_sales_extracts(spark, str(inbox), f"{tmp_path}/clean")
-    assert batch.n_rows == 11
+    assert batch.n_rows == 13
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table"), batch.table)
 
 
-def test_an_arriving_extract_is_not_held_as_one_value(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(arrivals, "parse_files", None)
+def test_an_extract_arrives_in_a_folder_of_any_name(spark, tmp_path):
     write_extract(tmp_path / "inbox" / "week [1] 50%", 2022, [record(id_mutation=f"m{n}") for n in range(1000)])
-    lines = read_arrivals(spark, f"{tmp_path}/inbox", "csv")
-    jobs.stream_clean_sales(lines, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+    stream_csv_sales(spark, tmp_path)
     assert_same_rows(spark.read.parquet(f"{tmp_path}/table").select("id_mutation"), [(f"m{n}",) for n in range(1000)])
 
 
@@ -128,9 +132,22 @@ def test_an_extract_with_mixed_line_ends_is_read_beside_the_others(spark, tmp_pa
 def test_a_broken_extract_stops_the_stream(spark, tmp_path):
     # An unclosed quote in the last field, made up for the test.
     write_file(tmp_path / "inbox" / "dvf_paris_2022.csv.gz", csv_text([record()]) + "," * 16 + '"48.8\nm2\n')
-    lines = read_arrivals(spark, f"{tmp_path}/inbox", "csv")
     with pytest.raises(Exception, match="is broken: bad_quote"):
-        jobs.stream_clean_sales(lines, f"{tmp_path}/table", f"{tmp_path}/progress").awaitTermination()
+        stream_csv_sales(spark, tmp_path)
+
+
+def test_running_queries_follow_the_inbox_and_stop_together_when_one_fails(spark, tmp_path):
+    write_extract(tmp_path / "inbox", 2022, [record()])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_csv_sales, spark, tmp_path, interval="200 milliseconds")
+        while not running.done() and not (tmp_path / "progress" / "job" / "commits" / "0").exists():
+            time.sleep(0.1)
+        # A Latin-1 file, made up for the test.
+        write_file(tmp_path / "upload", b"type_local\nD\xe9pendance\n")
+        (tmp_path / "upload").rename(tmp_path / "inbox" / "late.csv")
+        with pytest.raises(Exception, match="late.csv is broken: not_utf8"):
+            running.result()
+    assert not spark.streams.active and spark.read.parquet(f"{tmp_path}/table").count() == 1
 
 
 def test_a_keyed_table_shows_the_latest_complete_version_of_each_key(spark, tmp_path):
