@@ -43,8 +43,8 @@ def upsert_sales_reissue(lines: DataFrame, table: KeyedTable) -> None:
     """Merge a later download into the table, writing only the rows that it changes.
 
     A new id is 'inserted', and one with other values is 'updated'. An id that is gone from a reissued year
-    keeps its values and is 'withdrawn', until a download brings it back. Every other row keeps its state,
-    so merging the same download twice changes nothing.
+    keeps its values and is 'withdrawn'; it is 'updated' when a download brings it back, even with equal values.
+    Every other row keeps its state, so merging the same download twice changes nothing.
     """
     reissued = single_dwelling_sales(lines)
     values = F.struct(*reissued.columns)
@@ -53,8 +53,7 @@ def upsert_sales_reissue(lines: DataFrame, table: KeyedTable) -> None:
     change = (
         F.when(old.isNull(), "inserted")
         .when(new.isNull(), F.when(old.annee.isin(file_years(lines)) & ~was_withdrawn, "withdrawn"))
-        .when(old != new, "updated")
-        .when(was_withdrawn, "unchanged")
+        .when((old != new) | was_withdrawn, "updated")
     )
     table.upsert(
         table.read()

@@ -140,4 +140,5 @@ def test_merging_a_download_twice_changes_nothing_and_a_withdrawal_can_be_undone
     }
     assert merge(later) == expected
     assert merge(later) == expected
-    assert merge([*later, line(id_mutation="gone")]) == expected | {"gone": ("unchanged", 48.86)}
+    for _ in range(2):
+        assert merge([*later, line(id_mutation="gone")]) == expected | {"gone": ("updated", 48.86)}
