@@ -10,7 +10,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 # The packages that have a ``queries`` module. Each public function there takes a session and the folder.
-PACKAGES = ("plans", "quality", "register", "indicators", "spatial", "models", "sources", "cleaning")
+PACKAGES = ("plans", "warehouse", "quality", "register", "indicators", "spatial", "models", "sources", "cleaning")
 
 
 @dataclass(frozen=True)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mansard.functions.keys import group_key
+from mansard.operators.joins import join_lookup
 from mansard.workspace import checkpoint
 
 
@@ -61,6 +62,21 @@ def with_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], prev
     )
 
 
+def numbered_in_group(df: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Give the rows of each group a ``_number`` from 0. They stay in place; only the partitions' counts move."""
+    in_runs = df.sortWithinPartitions(*groups) if groups else df
+    places = {
+        "_group": group_key(groups),
+        "_partition": F.spark_partition_id(),
+        "_row": F.monotonically_increasing_id(),
+    }
+    rows, run = checkpoint(in_runs.withColumns(places)), ["_group", "_partition"]
+    runs = rows.groupBy(*run).agg(F.count("*").alias("size"), F.min("_row").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("_group").orderBy("_partition")) - F.col("size")
+    shifted = join_lookup(rows, runs.select(*run, (before - F.col("first")).alias("_shift")), run)
+    return shifted.withColumn("_number", F.expr("_row + _shift")).drop(*places, "_shift")
+
+
 def _in_ordered_slices(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Number the range partitions as ``_slice``. The checkpoint fixes the sampled cuts for all readers."""
     return checkpoint(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))

@@ -9,14 +9,15 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def side_by_side(spark: SparkSession, job: Callable[[str], Result], names: Sequence[str]) -> list[Result]:
-    """Run ``job`` for every name at once, so that small datasets use the cores that a large one leaves idle.
+def side_by_side(spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run ``job`` for every item at once, so that small datasets use the cores that a large one leaves idle.
 
     All of them run to their end before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor(max(len(names), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), name) for name in names]
+    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
     return [future.result() for future in running]

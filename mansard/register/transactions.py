@@ -41,7 +41,7 @@ def consolidate_mutations(lines: DataFrame) -> DataFrame:
     aggregates, so a transaction of any size is folded before it reaches one task.
     """
     is_dwelling = F.col("type_local").isin(*DWELLING_TYPES)
-    typed = _identified_lines(lines).select(
+    typed = identified_lines(lines).select(
         "id_mutation",
         "id_parcelle",
         to_day(F.col("date_mutation")).alias("day"),
@@ -70,7 +70,7 @@ def single_dwelling_sales(lines: DataFrame) -> DataFrame:
     Lines are judged and converted before it, so a rejected one sends only its id and fingerprint.
     """
     fingerprint = "xxhash64({})".format(", ".join(f"coalesce({name}, '')" for name in REGISTER_COLUMNS))
-    dwellings = _identified_lines(filter_in(lines, "type_local", DWELLING_TYPES))
+    dwellings = identified_lines(filter_in(lines, "type_local", DWELLING_TYPES))
     typed = parse_numbers(dwellings.withColumn("fingerprint", F.expr(fingerprint)), SALES_NUMBERS).withColumns(
         {"sale_date": to_day(F.col("date_mutation")), "district": district_of_postal_code(F.col("code_postal"))}
     )
@@ -143,6 +143,6 @@ def sales_release_diff(old_lines: DataFrame, new_lines: DataFrame) -> DataFrame:
     )
 
 
-def _identified_lines(lines: DataFrame) -> DataFrame:
+def identified_lines(lines: DataFrame) -> DataFrame:
     """The lines of yearly files that have a transaction id, with missing values as null."""
     return in_yearly_files(null_missing_words(lines)).where("id_mutation IS NOT NULL")

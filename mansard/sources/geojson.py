@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.functions.geojson import (
@@ -15,11 +15,9 @@ from mansard.functions.geojson import (
     feature_texts,
     is_json,
 )
-from mansard.functions.keys import group_key
 from mansard.operators.columns import derive, union_by_name
-from mansard.operators.joins import join_lookup
+from mansard.operators.running import numbered_in_group
 from mansard.sources.documents import read_documents, write_documents
-from mansard.workspace import checkpoint
 
 FEATURES_PER_DOCUMENT = 50_000
 
@@ -77,25 +75,10 @@ def sink_geojson(
     """
     groups = list(shard_by or [])
     properties = [name for name in df.columns if name not in ("geometry", *groups)]
-    rows = _numbered_in_group(df, groups).withColumn("_shard", F.expr(f"_number DIV {max_features}"))
+    rows = numbered_in_group(df, groups).withColumn("_shard", F.expr(f"_number DIV {max_features}"))
     if not groups:
         first_shard = df.sparkSession.range(1, numPartitions=1).toDF("_shard")
         rows, groups = union_by_name([rows, first_shard]).withColumn("layer", F.lit("all")), ["layer"]
     feature = F.when(F.isnotnull("_number"), build_feature(F.col("geometry"), properties))
     features = rows.repartition(*groups, "_shard").select(*groups, "_shard", feature.alias("feature"))
     write_documents(collect_features(features, [*groups, "_shard"]), path, groups)
-
-
-def _numbered_in_group(df: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Give the rows of each group a ``_number`` from 0. They stay in place; only the partitions' counts move."""
-    in_runs = df.sortWithinPartitions(*groups) if groups else df
-    places = {
-        "_group": group_key(groups),
-        "_partition": F.spark_partition_id(),
-        "_row": F.monotonically_increasing_id(),
-    }
-    rows, run = checkpoint(in_runs.withColumns(places)), ["_group", "_partition"]
-    runs = rows.groupBy(*run).agg(F.count("*").alias("size"), F.min("_row").alias("first"))
-    before = F.sum("size").over(Window.partitionBy("_group").orderBy("_partition")) - F.col("size")
-    shifted = join_lookup(rows, runs.select(*run, (before - F.col("first")).alias("_shift")), run)
-    return shifted.withColumn("_number", F.expr("_row + _shift")).drop(*places, "_shift")
