@@ -92,6 +92,21 @@ def _ring_area(ring: Column) -> Column:
     return F.abs(_total(F.transform(ring_edges(ring), strip)))
 
 
+def planar_area(shape: Column) -> Column:
+    """The area of a shape in square degrees. Polygons add up, holes are subtracted and winding is ignored."""
+
+    def ring_area(ring: Column, i: Column) -> Column:
+        return F.when(i == 0, 1).otherwise(-1) * F.abs(signed_ring_area(ring))
+
+    return _total(F.flatten(F.transform(shape, lambda rings: F.transform(rings, ring_area))))
+
+
+def signed_ring_area(ring: Column) -> Column:
+    """The area inside a ring in square degrees; it is negative if the ring runs clockwise."""
+    level = ring[0][1]
+    return _total(F.transform(ring_edges(ring), lambda e: (e.x1 - e.x2) * ((e.y1 - level) + (e.y2 - level)) / 2))
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 

@@ -62,26 +62,31 @@ def find_nearest(visitors: pa.Table, sites: pa.Table, k: int, whole_metres: bool
     return visitors.append_column("nearest", _match_lists(distances, chosen, sites["site"].combine_chunks()))
 
 
-def sum_within(visitors: pa.Table, sites: pa.Table, radius_m: float, weights: Sequence[str]) -> pa.Table:
-    """Append to each visitor the sums of the ``weights`` of the sites within the radius."""
+def sum_in_bands(visitors: pa.Table, sites: pa.Table, weights: Sequence[str]) -> pa.Table:
+    """Append to each visitor the sums of the ``weights`` of the sites that are in its band and valid at its time."""
     here, there = _unit_vectors(visitors), _unit_vectors(sites)
-    values = np.column_stack([sites[name].to_numpy() for name in weights]).astype(np.int64)
-    sums = np.zeros((len(visitors), len(weights)), dtype=np.int64)
-
-    work = [(np.arange(len(visitors)), np.arange(len(sites)))] if len(visitors) else []
-    while work:
-        probes, candidates = work.pop()
-        least, most = _distance_bounds(here[:, probes], there[:, candidates])
-        sums[probes] += values[candidates[most <= radius_m]].sum(axis=0)
-        candidates = candidates[(least <= radius_m) & (most > radius_m)]
-        if _too_many_pairs(probes, candidates):
-            work += [(half, candidates) for half in _halves(probes, _widest_axis(here[:, probes]))]
-        else:
-            within = _metres(here[:, probes, None], there[:, None, candidates]) <= radius_m
-            sums[probes] += within @ values[candidates]
+    values = np.column_stack([sites[name].to_numpy() for name in weights])
+    sums = np.zeros((len(visitors), len(weights)), dtype=values.dtype)
+
+    numbered = visitors.append_column("_row", pa.array(np.arange(len(visitors))))
+    for alike in numbered.group_by(["time", "beyond_m", "within_m"]).aggregate([("_row", "list")]).to_pylist():
+        beyond, within, time = alike["beyond_m"], alike["within_m"], alike["time"]
+        valid = (sites["valid_from"].to_numpy() <= time) & (time <= sites["valid_to"].to_numpy())
+        work = [(np.array(alike["_row_list"]), np.flatnonzero(valid))]
+        while work:
+            probes, candidates = work.pop()
+            least, most = _distance_bounds(here[:, probes], there[:, candidates])
+            for_all = (least > beyond) & (most <= within)
+            sums[probes] += values[candidates[for_all]].sum(axis=0)
+            candidates = candidates[(most > beyond) & (least <= within) & ~for_all]
+            if _too_many_pairs(probes, candidates):
+                work += [(half, candidates) for half in _halves(probes, _widest_axis(here[:, probes]))]
+            else:
+                metres = _metres(here[:, probes, None], there[:, None, candidates])
+                sums[probes] += ((metres > beyond) & (metres <= within)) @ values[candidates]
 
     for name, column in zip(weights, sums.T, strict=True):
-        visitors = visitors.append_column(name, pa.array(column))
+        visitors = visitors.append_column(name, pa.array(column).cast(sites[name].type))
     return visitors
 
 

@@ -69,13 +69,22 @@ def nearest_sites(
 
 
 def sum_within(probes: DataFrame, sites: DataFrame, radius_m: float, weights: Sequence[str]) -> DataFrame:
-    """Each unique ``probe`` with the sums of the whole-number ``weights`` of the sites within ``radius_m``."""
+    """Each unique ``probe`` with the sums of the ``weights`` of the sites within ``radius_m``."""
     any_time = F.lit(0)
-    probes = checkpoint(_grouped(probes, ()).withColumn("time", any_time).select(*_PROBE))
-    tiling = Tiling.of(_grouped(sites, ()).withColumns({"valid_from": any_time, "valid_to": any_time}))
-    visits = tiling.visits_within(probes, F.lit(radius_m)).select(*_PROBE, "_stripe", "_tile")
-    answer = T.StructType([T.StructField(name, T.LongType()) for name in weights])
-    found = tiling.search(visits, lambda v, s: nearby.sum_within(v, s, radius_m, weights), answer)
+    discs = probes.withColumns({"time": any_time, "beyond_m": F.lit(-math.inf), "within_m": F.lit(float(radius_m))})
+    return sum_in_bands(discs, sites.withColumns({"valid_from": any_time, "valid_to": any_time}), weights)
+
+
+def sum_in_bands(probes: DataFrame, sites: DataFrame, weights: Sequence[str], *, keys: Sequence[str] = ()) -> DataFrame:
+    """Each unique ``probe`` with the sums of the ``weights`` of the sites ``beyond_m`` but ``within_m`` of it.
+
+    Times and ``keys`` count as in :func:`nearest_sites`. There should be few different bands and times.
+    """
+    asked = (*_PROBE, "beyond_m", "within_m")
+    probes = checkpoint(_grouped(probes, keys).select(*asked))
+    tiling = Tiling.of(_grouped(sites, keys))
+    visits = tiling.visits_within(probes, F.col("within_m")).select(*asked, "_stripe", "_tile")
+    found = tiling.search(visits, lambda v, s: nearby.sum_in_bands(v, s, weights), sites.select(*weights).schema)
     shares = union_by_name([found.select("probe", *weights), probes.select("probe")])
     return shares.groupBy("probe").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in weights))
 

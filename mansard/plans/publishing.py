@@ -1,17 +1,25 @@
-"""Outputs for people and maps: rejected lines, point layers and the indicator layer."""
+"""Outputs for people and maps: rejected lines, point layers, area maps and the indicator layer."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mansard.cleaning.boundaries import clean_boundaries
 from mansard.cleaning.sales import with_outcome
 from mansard.functions.geojson import build_feature, point_geometry
+from mansard.functions.geometry import count_positions, to_shape
+from mansard.operators.columns import union_by_name
 from mansard.operators.scoping import in_postal_districts, located
-from mansard.sources.documents import write_documents
-from mansard.sources.geojson import collect_features, sink_geojson
+from mansard.plans.reports import REFUSALS, store_refusals
+from mansard.sources.documents import read_whole_files, write_documents
+from mansard.sources.geojson import collect_features, explode_features, parse_documents, sink_geojson
+from mansard.spatial.areas import district_shapes, usual_outlines
+from mansard.workspace import checkpoint
 
 SALE_PROPERTIES = ("id_mutation", "adresse_nom_voie", "type_local", "prix_m2")
+# An outline takes some thousand bytes, and map tools load a whole file at once.
+AREAS_PER_FILE = 2_000
 
 _EXPORTED_SALES = """
     features array<struct<
@@ -51,6 +59,43 @@ def describe_sales_export(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def publish_area_maps(
+    boundary_files: DataFrame, rents: DataFrame, path: str, areas_per_file: int = AREAS_PER_FILE
+) -> DataFrame:
+    """Overwrite ``path`` with ``.geojson`` files: the districts, and each year's neighbourhoods with their mean rent.
+
+    ``rents`` must carry ``geo_shape``. A neighbourhood is drawn with its usual outline of that year, and its mean
+    covers all its rows. A map's files lie in a subfolder such as ``map=districts`` or ``map=rents_2021``. Everything
+    is computed before the earlier maps go. Boundary files that are no FeatureCollection are refused, and returned.
+    """
+    parsed = checkpoint(parse_documents(boundary_files).drop("file_text"))
+    districts = district_shapes(clean_boundaries(explode_features(parsed)))
+    area = ["annee", "id_quartier"]
+    means = rents.groupBy(*area).agg(F.avg("loyer_reference_m2").alias("mean_rent"))
+    neighbourhoods = usual_outlines(rents, area).join(means, area).withColumn("map", F.expr("'rents_' || annee"))
+    layers = [
+        neighbourhoods.selectExpr("map", "geometry", "string(id_quartier) AS area_id", "annee", "mean_rent"),
+        districts.selectExpr("'districts' AS map", "geometry", "district AS area_id"),
+    ]
+    sink_geojson(union_by_name(layers), path, ["map"], areas_per_file)
+    refused = parsed.where("problem IS NOT NULL").select("file_name", "problem")
+    return store_refusals("boundaries", refused, f"{path}/{REFUSALS}")
+
+
+def read_area_maps(spark: SparkSession, path: str) -> DataFrame:
+    """One row per feature that the published area maps hold, with its ``layer`` and its file below ``path``."""
+    files = read_whole_files(spark, path, "*.geojson").withColumn("file_name", F.substring_index("file_path", "/", -2))
+    return explode_features(parse_documents(files)).select(
+        F.regexp_extract("file_name", "map=([a-z]+)", 1).alias("layer"),
+        F.expr("bigint(properties.annee) AS annee"),
+        F.expr("properties.area_id AS area_id"),
+        F.expr("double(properties.mean_rent) AS mean_rent"),
+        count_positions(to_shape(F.col("geometry"))).alias("n_positions"),
+        "geometry",
+        "file_name",
+    )
+
+
 def publish_district_indicators(indicators: DataFrame, shapes: DataFrame, table_path: str, maps: str) -> DataFrame:
     """Overwrite the indicator table and one map layer per year in the folder ``maps``; return the table.
 

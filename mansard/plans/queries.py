@@ -52,6 +52,13 @@ def export_sales_geojson(spark: SparkSession, folder: str, store: str | None = N
     return publishing.describe_sales_export(spark, path)
 
 
+def publish_area_maps(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Publish the district outlines and the yearly neighbourhood rent maps as GeoJSON files."""
+    data, path = Datasets(spark, folder), f"{store or scratch_folder(spark, 'maps')}/area_maps"
+    publishing.publish_area_maps(data.raw("boundary_files"), data.rents(carry=["geo_shape"]), path)
+    return publishing.read_area_maps(spark, path)
+
+
 def refresh_clean_sales(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Store the clean sales by year, then clean only the years of the later download again."""
     data = Datasets(spark, folder)

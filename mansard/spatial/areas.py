@@ -14,6 +14,7 @@ from mansard.operators.columns import derive
 from mansard.operators.containment import with_containing_shape
 from mansard.operators.filters import filter_equals
 from mansard.operators.joins import join_lookup
+from mansard.operators.overlay import common_areas
 from mansard.operators.quantiles import exact_median
 from mansard.operators.scoping import in_postal_districts, in_statistical_districts
 from mansard.operators.simplify import simplify_outlines
@@ -27,6 +28,40 @@ def district_shapes(boundaries: DataFrame) -> DataFrame:
     return features.where("shape IS NOT NULL").groupBy("district").agg(first).select("district", "first.*")
 
 
+def usual_outlines(rents: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each group of the rents, its most frequent ``geo_shape`` that is a shape, as ``geometry`` and ``shape``.
+
+    The least text wins a tie. Equal texts are folded before they are parsed. Rows with a null key are in no group.
+    """
+    versions = rents.dropna(subset=list(keys)).groupBy(*keys, F.col("geo_shape").alias("geometry")).count()
+    shapes = derive(versions, shape=to_shape(F.col("geometry"))).where("shape IS NOT NULL")
+    usual = F.expr("min_by(struct(geometry, shape), struct(-count, geometry)) AS usual")
+    return shapes.groupBy(*keys).agg(usual).select(*keys, "usual.*")
+
+
+def apportion_population(
+    rents: DataFrame, shapes: DataFrame, population: DataFrame, *, least_share: float = 0.001
+) -> DataFrame:
+    """Estimate each neighbourhood's ``residents`` in each district, as if a district were evenly settled.
+
+    ``rents`` must carry ``geo_shape``. The outlines decide, not the codes. An overlap of up to ``least_share`` of the
+    neighbourhood is a sliver from drawing a border twice, and is left out. A district counts with its latest
+    population, the greatest if rows conflict; those figures are broadcast, one row per district.
+    """
+    outlines = usual_outlines(rents, ["id_quartier"]).select("id_quartier", "shape")
+    overlaps = common_areas(outlines, shapes.select("district", "shape")).selectExpr(
+        "id_quartier",
+        "district",
+        "try_divide(common_area, shape_area) AS outline_share",
+        "try_divide(common_area, zone_area) AS district_share",
+    )
+    overlaps = overlaps.where(F.col("outline_share") > least_share)
+    latest = F.max(F.struct("annee", "population"))["population"].alias("population")
+    figures = in_statistical_districts(population).groupBy("district").agg(latest)
+    joined = overlaps.join(F.broadcast(figures), "district", "left")
+    return joined.selectExpr(*overlaps.columns, "district_share * population AS residents")
+
+
 def locate_sales_in_districts(dwelling_sales: DataFrame, shapes: DataFrame) -> DataFrame:
     """Check the district of each sale's postal code against the district that contains its position."""
     sales = dwelling_sales.select("id_mutation", "district", "longitude", "latitude")

@@ -63,3 +63,16 @@ def simplify_map_shapes(spark: SparkSession, folder: str) -> DataFrame:
     """Thin the district and neighbourhood outlines for several zoom levels, keeping shared borders shared."""
     data = Datasets(spark, folder)
     return areas.simplify_map_shapes(areas.district_shapes(data.boundaries()), data.rents(carry=["geo_shape"]))
+
+
+def apportion_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimate each rent neighbourhood's residents from the area that it shares with each district."""
+    data = Datasets(spark, folder)
+    shapes = areas.district_shapes(data.boundaries())
+    return areas.apportion_population(data.rents(carry=["geo_shape"]), shapes, data.population())
+
+
+def social_housing_price_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """Measure how prices beside each social housing site move after its funding, against those a little further off."""
+    data = Datasets(spark, folder)
+    return surroundings.social_housing_price_effect(data.dwelling_sales(), data.social_housing())

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mansard.operators.joins import join_lookup
-from mansard.operators.proximity import nearest_sites, sum_within
+from mansard.operators.proximity import nearest_sites, sum_in_bands, sum_within
 from mansard.operators.scoping import located
-from mansard.workspace import cached, checkpoint
+from mansard.workspace import cached, checkpoint, checkpoint_measured
 
 _POSITION = ("longitude", "latitude")
 _FOR_EVER = 2**63 - 1
+_ZONES, _PERIODS = ["near", "ring"], ["before", "after"]
 
 
 def nearest_social_housing(dwelling_sales: DataFrame, programmes: DataFrame) -> DataFrame:
@@ -47,6 +51,49 @@ def social_units_nearby(dwelling_sales: DataFrame, programmes: DataFrame, *, rad
     return join_lookup(sales, sum_within(probes, sites, radius_m, ["n_programmes", "n_units"]), ["probe"]).drop("probe")
 
 
+def social_housing_price_effect(
+    dwelling_sales: DataFrame, programmes: DataFrame, *, near_m: float = 100.0, ring_m: float = 200.0
+) -> DataFrame:
+    """How prices beside each social housing site move from before to after its funding, against those around them.
+
+    A site is a funding year at a position; it is reported if the register has sales both before and after that year.
+    Sales are ``near`` up to ``near_m``, and in the ``ring`` from there to ``ring_m``. A zone's ratio is its geometric
+    mean price per square metre after the year, over that before it. The ``effect_ratio`` of the two zones cancels the
+    local trend. Sales are folded by position and year first, so a vast estate is one place a year.
+    """
+    totals = F.count("*").alias("n"), F.sum(F.ln("prix_m2")).alias("log_price")
+    places = located(dwelling_sales).groupBy(*_POSITION, F.year("sale_date").cast("long").alias("sold")).agg(*totals)
+    places, years = checkpoint_measured(places, first=F.min("sold"), last=F.max("sold"))
+    places = places.withColumn("period", F.explode(F.lit(_PERIODS))).selectExpr(
+        "*",
+        f"if(period = 'before', sold + 1, {-_FOR_EVER}) AS valid_from",
+        f"if(period = 'before', {_FOR_EVER}, sold - 1) AS valid_to",
+    )
+
+    is_near, annee = F.col("zone") == "near", F.col("annee")
+    sites = located(programmes).select("annee", *_POSITION).where((annee > years["first"]) & (annee < years["last"]))
+    groups = sites.distinct().withColumn("zone", F.explode(F.lit(_ZONES)))
+    probes = groups.withColumn("period", F.explode(F.lit(_PERIODS))).select(
+        F.struct("*").alias("probe"),
+        *_POSITION,
+        "period",
+        annee.alias("time"),
+        F.when(is_near, -math.inf).otherwise(near_m).alias("beyond_m"),
+        F.when(is_near, near_m).otherwise(ring_m).alias("within_m"),
+    )
+    sums = sum_in_bands(probes, places, ["n", "log_price"], keys=["period"]).select("probe.*", "n", "log_price")
+
+    def of_group(zone: str, period: str, value: Column) -> Column:
+        return F.max(F.when((F.col("zone") == zone) & (F.col("period") == period), value))
+
+    level = F.try_divide("log_price", "n")
+    counts = [of_group(*group, F.col("n")).alias("n_{}_{}".format(*group)) for group in product(_ZONES, _PERIODS)]
+    changes = {zone: of_group(zone, "after", level) - of_group(zone, "before", level) for zone in _ZONES}
+    ratios = [F.exp(change).alias(f"{zone}_ratio") for zone, change in changes.items()]
+    effect = F.expr("near_ratio / ring_ratio")
+    return sums.groupBy("annee", *_POSITION).agg(*counts, *ratios).withColumn("effect_ratio", effect)
+
+
 def comparable_sales(dwelling_sales: DataFrame, *, count: int = 5, max_age_days: int = 365) -> DataFrame:
     """Each located sale's nearest sales of the same type in the days before it, exactly and at any distance.
 
