@@ -14,11 +14,15 @@ from mansard.functions.dates import base_name, year_from_filename
 from mansard.sources.csv_text import parse_files
 
 
+def is_extract_name(name: Column) -> Column:
+    """Whether a file is named like a sales extract, with or without a year."""
+    return name.startswith("dvf_paris_") & name.endswith(".csv.gz")
+
+
 def screen_sales_extracts(files: DataFrame) -> DataFrame:
     """The files named like a sales extract, with their ``annee``; a name without a year is refused."""
     name = base_name(F.col("file_path"))
-    extracts = files.where(name.startswith("dvf_paris_") & name.endswith(".csv.gz"))
-    parsed = parse_files(extracts.withColumn("annee", year_from_filename(name)))
+    parsed = parse_files(files.where(is_extract_name(name)).withColumn("annee", year_from_filename(name)))
     return _refuse(parsed, F.when(F.isnull("annee"), "no_year"))
 
 

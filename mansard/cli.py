@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from mansard.catalog import all_queries
 from mansard.datasets import Datasets
 from mansard.operators.columns import MissingColumnsError
-from mansard.plans import cleaning, landing
+from mansard.plans import cleaning, intake, landing
 from mansard.plans.rebuild import DATASETS, rebuild_all_layers
+from mansard.plans.release import ReleaseError, publish_clean_release
 from mansard.plans.reports import log
 from mansard.plans.tabulate import tabulate_sources
 from mansard.session import build_session
 from mansard.sources.csv_checks import BrokenCsvError
 from mansard.sources.csv_files import sink_csv
 from mansard.streaming import jobs
-from mansard.streaming.arrivals import read_arrivals
+from mansard.streaming.arrivals import FILES_PER_BATCH, follow_inbox
+from mansard.warehouse.dimensions import IntegrityError
+from mansard.warehouse.sales import sales_warehouse
 
 STREAMS = {
     "clean_sales": jobs.stream_clean_sales,
@@ -39,6 +43,10 @@ _LOCATIONS = {
     "src": "the dataset's folder in the raw layer, or for income the published file",
     "dst": "folder to overwrite",
     "inbox": "folder in which files of register lines arrive",
+    "deliveries": "folder with small delivered CSV files, at any depth",
+    "quarantine": "folder to replace with the refused files",
+    "releases": "folder of the numbered releases",
+    "warehouse": "the folder sales_warehouse that the query load_sales_warehouse stores",
     "table": "folder of the table to keep up to date",
     "progress": "shared folder in which the stream records its position",
 }
@@ -57,7 +65,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except (FileNotFoundError, MissingColumnsError, BrokenCsvError) as error:
+    except (FileNotFoundError, MissingColumnsError, BrokenCsvError, ReleaseError, IntegrityError) as error:
         log.error("%s", error)
         return 1
 
@@ -75,6 +83,12 @@ def _reland(options: Namespace) -> None:
     landing.reland_sales_years(_session(options), options.download, f"{options.raw}/sales")
 
 
+def _land_deliveries(options: Namespace) -> None:
+    """Land small delivered CSV files one by one, and quarantine those that are broken or not UTF-8."""
+    files = intake.read_inbox(_session(options), options.deliveries)
+    _show(intake.land_deliveries(files, f"{options.raw}/deliveries", options.quarantine).groupBy("outcome").count())
+
+
 def _clean(options: Namespace) -> None:
     """Clean one dataset."""
     cleaning.clean_dataset(_session(options), options.dataset, options.src, options.dst, options.multiline)
@@ -90,6 +104,17 @@ def _rebuild(options: Namespace) -> None:
     _show(rebuild_all_layers(_session(options), options.source, options.raw, options.clean))
 
 
+def _release(options: Namespace) -> None:
+    """Clean the five tables and publish them together as the next release, or publish nothing."""
+    _show(publish_clean_release(_session(options), options.source, options.releases).rows_by_year())
+
+
+def _dump_warehouse(options: Namespace) -> None:
+    """Write the warehouse's four tables as CSV, for a database's bulk loader."""
+    for name, table in sales_warehouse(_session(options), options.warehouse).tables().items():
+        sink_csv(table, f"{options.dst}/{name}")
+
+
 def _tabulate(options: Namespace) -> None:
     """Turn the publishers' files into the Parquet tables that the queries read."""
     _show(tabulate_sources(_session(options), options.source, options.tables))
@@ -126,11 +151,10 @@ def _baseline(options: Namespace) -> None:
 
 def _stream(options: Namespace) -> None:
     """Bring a table up to date with the register lines that have arrived since the last run."""
-    lines = read_arrivals(_session(options), options.inbox, options.format, options.files_per_batch)
     baseline = {"baseline": options.baseline} if options.baseline else {}
-    start = STREAMS[options.job]
-    query = start(lines, table=options.table, progress=options.progress, interval=options.interval, **baseline)
-    query.awaitTermination()
+    job = partial(STREAMS[options.job], table=options.table, **baseline)
+    settings = {"file_format": options.format, "files_per_batch": options.files_per_batch, "interval": options.interval}
+    follow_inbox(_session(options), options.inbox, job, options.progress, **settings)
 
 
 def _session(options: Namespace) -> SparkSession:
@@ -165,6 +189,7 @@ def _parser() -> ArgumentParser:
     land.add_argument("datasets", nargs="*", help=f"default: {' '.join(landing.LANDING_ORDER)}; also: boundaries")
     land.add_argument("--strict", action="store_true", help="exit with status 1 if any landing failed")
     command("reland", _reland, "download", "raw")
+    command("land-deliveries", _land_deliveries, "deliveries", "raw", "quarantine")
     clean = command("clean", _clean, "src", "dst")
     clean.add_argument("dataset", choices=DATASETS)
     for reading in (land, clean):
@@ -172,6 +197,8 @@ def _parser() -> ArgumentParser:
         reading.add_argument("--no-multiline", dest="multiline", action="store_false", help=promise)
     command("clean-extracts", _clean_extracts, "download", "dst")
     command("rebuild", _rebuild, "source", "raw", "clean")
+    command("release", _release, "source", "releases")
+    command("dump-warehouse", _dump_warehouse, "warehouse", "dst")
     command("tabulate", _tabulate, "source", "tables")
     command("prepare", _prepare, "tables")
     command("list", _list)
@@ -186,7 +213,7 @@ def _parser() -> ArgumentParser:
     stream = command("stream", _stream, "inbox", "table", "progress")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of arriving files")
-    stream.add_argument("--files-per-batch", type=int, help="most files to take in one batch")
+    stream.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH, help="most files in one batch")
     stream.add_argument("--interval", help="keep running and look for files this often, such as '10 minutes'")
     stream.add_argument("--baseline", help="folder written by 'mansard baseline'")
     return parser

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mansard.datasets import Datasets
 from mansard.plans.publishing import quarantine_rejected_lines
-from mansard.quality import columns, consistency, files, repairs, sales
+from mansard.quality import columns, consistency, extracts, files, repairs, sales
+from mansard.sources.replacing import sink_parquet
 from mansard.sources.tables import RECORD_TABLES, read_table
 from mansard.workspace import scratch_folder
 
@@ -31,6 +32,13 @@ def resent_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return files.resent_deliveries(read_table(spark, folder, "csv_files"))
 
 
+def audit_sales_extracts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store each sales extract's columns and raw rows beside the rows that the cleaning keeps of it."""
+    data, path = Datasets(spark, folder), f"{store or scratch_folder(spark, 'audit')}/extract_audit"
+    sink_parquet(extracts.audit_sales_extracts(data.lines(), data.raw("csv_files")), path)
+    return spark.read.parquet(path)
+
+
 def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Profile every raw column: missing and distinct values, length and numeric range."""
     return columns.profile_columns({name: read_table(spark, folder, name) for name in RECORD_TABLES})

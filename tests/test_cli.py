@@ -4,7 +4,18 @@ import pytest
 
 from mansard.catalog import all_queries
 from mansard.cli import main
-from tests.builders import csv_text, record, rent, stored_records, write_extract, write_file, write_sources
+from mansard.warehouse.sales import load_download, sales_warehouse
+from tests.builders import (
+    csv_text,
+    line,
+    record,
+    rent,
+    stored_records,
+    text_frame,
+    write_extract,
+    write_file,
+    write_sources,
+)
 
 
 @pytest.fixture
@@ -83,3 +94,20 @@ def test_a_promise_of_single_lines_is_checked(mansard, tmp_path, caplog):
     write_file(tmp_path / "rents.csv", csv_text([rent(nom_quartier="two\nlines")]))
     assert mansard("clean rents --no-multiline --src ~/rents.csv --dst ~/clean") == 1
     assert "line break" in caplog.text and not (tmp_path / "clean").exists()
+
+
+def test_a_release_is_published_whole_or_not_at_all(mansard, tmp_path, caplog):
+    assert mansard("release --source ~/source --releases ~/releases") == 0
+    # A Latin-1 file, made up for the test.
+    write_file(tmp_path / "source" / "rents.csv", csv_text([rent()], ";").encode("latin-1"))
+    assert mansard("release --source ~/source --releases ~/releases") == 1
+    assert "rents.csv is broken: not_utf8" in caplog.text and len(list((tmp_path / "releases").iterdir())) == 1
+    assert mansard("land-deliveries --deliveries ~/source --raw ~/raw --quarantine ~/refused") == 0
+    assert len(list((tmp_path / "raw" / "deliveries").glob("*/part-*"))) == 7
+
+
+def test_the_warehouse_is_dumped_for_a_bulk_loader(mansard, spark, tmp_path):
+    load_download(text_frame(spark, [line(), line(2023)]), sales_warehouse(spark, f"{tmp_path}/star"))
+    assert mansard("dump-warehouse --warehouse ~/star --dst ~/dump") == 0
+    sizes = {folder.name: len(stored_records(folder)) for folder in (tmp_path / "dump").iterdir()}
+    assert sizes == {"facts": 2, "address": 1, "kind": 1, "day": 1}

@@ -12,9 +12,11 @@ from mansard.functions.text import MISSING_WORDS
 from mansard.operators.columns import MissingColumnsError
 from mansard.plans import deliveries
 from mansard.quality import files as reports
+from mansard.quality import queries
+from mansard.quality.extracts import audit_sales_extracts
 from mansard.sources.csv_text import parse_files, read_deliveries
-from mansard.sources.tables import text_schema
-from tests import brute_force
+from mansard.sources.tables import text_schema, write_table
+from tests import brute_force, builders
 from tests.builders import BYTE_ORDER_MARK, csv_text, frame, programme, record, stored_records, without, write_file
 from tests.compare import assert_same_rows
 
@@ -187,3 +189,38 @@ def test_deliveries_are_read_from_nested_folders_with_the_empty_ones(spark, tmp_
     files = read_deliveries(spark, str(tmp_path), "*.csv.gz", ",").collect()
     texts = {file.file_path.partition(str(tmp_path))[2]: file.file_text for file in files}
     assert texts == {f"/envoi 1/{EXTRACT}": "a,b\r\n1,2\r\n", "/empty.csv.gz": ""}
+
+
+def test_the_audit_says_what_became_of_each_extract_and_a_rerun_replaces_it(spark, tmp_path):
+    def audit(lines, files):
+        write_table(builders.text_frame(spark, lines), f"{tmp_path}/tables", "mutation_lines")
+        write_table(frame(spark, files, SCHEMA), f"{tmp_path}/tables", "csv_files")
+        return queries.audit_sales_extracts(spark, f"{tmp_path}/tables", f"{tmp_path}/store")
+
+    line, renamed = builders.line, without(record(TYPE_LOCAL="Maison"), "type_local", "latitude")
+    lines = [line(), line(), line(type_local=None), line(2023, valeur_fonciere="1"), line("old"), line(source_file="x")]
+    texts = {"ok": csv_text([record()] * 2), "lost": csv_text([renamed]), "empty": "a,a\n", "broken": 'a\n"'}
+    files = [(f"{name}/{EXTRACT}", ",", text) for name, text in texts.items()]
+    files += [("x/dvf_paris_.csv.gz", ",", '"'), ("x/export.csv", ";", "a\n")]
+    header, unread = ",".join(record()), (None,) * 4
+    expected = [
+        ("mutation_lines", EXTRACT, 2022, "ok", header, "", 3, 2),
+        ("mutation_lines", "dvf_paris_2023.csv.gz", 2023, "all_lost", header, "", 1, 0),
+        ("mutation_lines", "dvf_paris_old.csv.gz", None, "no_year", *unread),
+        ("csv_files", f"ok/{EXTRACT}", 2022, "ok", header, "", 2, 2),
+        ("csv_files", f"lost/{EXTRACT}", 2022, "all_lost", ",".join(renamed), "type_local,latitude", 1, 0),
+        ("csv_files", f"empty/{EXTRACT}", 2022, "empty", "a,a", ",".join(SALES_FIELDS), 0, 0),
+        ("csv_files", f"broken/{EXTRACT}", 2022, "broken", *unread),
+        ("csv_files", "x/dvf_paris_.csv.gz", None, "no_year", *unread),
+    ]
+    assert_same_rows(audit(lines, files), expected)
+    assert audit(lines[-1:], files[-1:]).isEmpty()
+
+
+@pytest.mark.parametrize("untyped", [False, True])
+def test_the_audit_keeps_as_many_rows_as_the_cleaning(spark, tmp_path, delivered, untyped):
+    only_untyped = [(EXTRACT, ",", csv_text([without(record(), "type_local")]))]
+    files = frame(spark, only_untyped if untyped else delivered, SCHEMA)
+    audit = audit_sales_extracts(builders.text_frame(spark, [builders.line("old")]), files)
+    cleaned = deliveries.clean_sales_deliveries(files, f"{tmp_path}/clean", f"{tmp_path}/refused")
+    assert audit.groupBy().sum("clean_rows").first()[0] == cleaned.n_rows > 0
