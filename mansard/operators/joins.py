@@ -77,21 +77,30 @@ def join_lookup(
     return hot_rows.unionByName(other_rows).drop("_hot_rows")
 
 
-def join_salted(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Inner-join different ``rows`` to a table of any size, spreading each frequent key over several tasks.
+def join_salted(
+    rows: DataFrame,
+    other: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    *,
+    counted: Sequence[str] | None = None,
+    spread: Column | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a table of any size, spreading each frequent key over several tasks.
 
-    A key with more than ``ROWS_PER_SALT`` rows is split by a hash of the row, and only its partners in
-    ``other`` are copied to each share. ``rows`` is read twice.
+    A key with more than ``ROWS_PER_SALT`` rows is split by the number ``spread``, and only its partners in ``other``
+    are copied to each share. The default, a hash of the row, suits rows that differ. ``rows`` is read twice, but the
+    first time only for the keys that are ``counted``, by default all of them.
     """
-    keys = list(on)
+    keys = list(counted or on)
     shares = rows.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {ROWS_PER_SALT})) AS _shares"))
     hot, measured = checkpoint_measured(shares.where("_shares > 1").orderBy(F.desc("_shares")).limit(HOT_KEYS))
     if not measured["rows"]:
-        return rows.join(other.hint("merge"), keys)
+        return rows.join(other.hint("merge"), list(on), how)
 
     count = F.coalesce("_shares", F.lit(1))
-    own_share = F.pmod(F.hash(*rows.columns), count)
+    own_share = F.pmod(F.hash(*rows.columns) if spread is None else spread, count)
     every_share = F.explode(F.sequence(F.lit(0), count - 1))
     salted = rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", own_share).drop("_shares")
     copied = other.join(F.broadcast(hot), keys, "left").withColumn("_salt", every_share).drop("_shares")
-    return salted.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
+    return salted.join(copied.hint("merge"), [*on, "_salt"], how).drop("_salt")
