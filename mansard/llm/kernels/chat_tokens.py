@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import re
-from itertools import pairwise
-
 import numpy as np
 import pyarrow as pa
 import tiktoken
@@ -15,9 +12,6 @@ TOKENS = "ids array<int>, mask array<tinyint>"
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 ASSISTANT = "assistant"
 
-# The tokenizer's time or stack grows steeply on an unbroken run, so a longer one is encoded in pieces.
-_LONGEST_RUN = 2_000
-
 
 def encode_turns(encoding: tiktoken.Encoding, conversations: pa.Array) -> pa.Array:
     """The ids of each list of turns, and a mask that is 1 on what the assistant says and on its end marker.
@@ -30,19 +24,11 @@ def encode_turns(encoding: tiktoken.Encoding, conversations: pa.Array) -> pa.Arr
     for turns in conversations:
         ids, mask = [], []
         for turn in turns.as_py():
-            header, body = [start, *_encode(encoding, turn["role"] + "\n")], [*_encode(encoding, turn["text"]), end]
+            header = [start, *encoding.encode_ordinary(turn["role"] + "\n")]
+            body = [*encoding.encode_ordinary(turn["text"]), end]
             ids += header + body + line_break
             mask += [0] * len(header) + [turn["role"] == ASSISTANT] * len(body) + [0] * len(line_break)
         all_ids.append(np.array(ids, np.int32))
         all_masks.append(np.array(mask, np.int8))
     bounds = offsets([len(ids) for ids in all_ids])
     return as_structs(ids=as_lists(bounds, np.concatenate(all_ids)), mask=as_lists(bounds, np.concatenate(all_masks)))
-
-
-def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    if len(text) <= _LONGEST_RUN:
-        return encoding.encode_ordinary(text)
-    unbroken = re.finditer(r"\S+|\s+", text)
-    cuts = [cut for run in unbroken for cut in range(run.start() + _LONGEST_RUN, run.end(), _LONGEST_RUN)]
-    pieces = (text[first:end] for first, end in pairwise([0, *cuts, len(text)]))
-    return [token for piece in pieces for token in encoding.encode_ordinary(piece)]

@@ -59,7 +59,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with ``lang_pred``, the likeliest language of its whole text, and its probability as ``score``.
 
     A null text or one without a letter gets ``und`` and 0. A tie goes to the language that sorts first. Rows are
-    independent, and nothing is shuffled.
+    independent, so repeated ones agree, nothing is shuffled and an empty table stays empty. Other columns pass through.
     """
     guessed = computed(docs, of_text(model.guess, grams.GUESS))
     return unboxed(guessed, {"lang_pred": F.col("result.lang"), "score": F.col("result.score")})

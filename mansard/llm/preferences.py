@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from mansard.llm.kernels.chat_tokens import ASSISTANT, TOKENS, TURN_END, TURN_START, encode_turns
 from mansard.operators.columns import derive
-from mansard.operators.joins import join_lookup
-from mansard.workspace import scratch_table
 
 SIDES = ("chosen", "rejected")
 UNKNOWN_ROLE = "unknown"
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-# How byte-level BPE vocabularies cut a text into pieces before merging.
-_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies cut a text into pieces before merging. The usual \s+(?!\S) is written with atomic
+# groups here. It matches the same, but does not overflow the regex engine's stack on a million spaces.
+_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?>\s{1,4096}(?!\S))+|\s+"""
 
 
 def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
@@ -38,7 +37,7 @@ def load_tokenizer(path: str | None = None) -> tiktoken.Encoding:
     return tiktoken.Encoding("chat", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens=markers)
 
 
-def format_preferences(turns: DataFrame, tokenizer: tiktoken.Encoding, *, turns_per_row: int = 1024) -> DataFrame:
+def format_preferences(turns: DataFrame, tokenizer: tiktoken.Encoding) -> DataFrame:
     """Split each pair of conversations after their longest common prefix of turns, and render and encode it.
 
     ``turns`` has ``pair_id``, ``side`` (chosen or rejected), ``turn``, ``role`` and ``text``; both sides number
@@ -46,25 +45,20 @@ def format_preferences(turns: DataFrame, tokenizer: tiktoken.Encoding, *, turns_
     their ``_ids``, and a ``_mask`` for each completion that is 1 where the assistant speaks. The prompt followed by
     a completion is that whole conversation. ``trainable`` says that the assistant speaks in both completions.
 
-    Nothing is truncated. Turn numbers from ``turns_per_row`` on continue in further rows, numbered by ``part``,
-    whose columns are to be concatenated; so no task gathers an endless conversation.
+    A pair is always one row, however many turns it has and however they are numbered, so it must fit in a task's
+    memory. Nothing is truncated, and the ids of a text of any length are the tokenizer's own.
 
     A null text is empty and a null role is ``unknown``. Turns without a number come first, and equal numbers are
-    ordered by role and text. Repeated rows count once. Rows without a pair id form one pair. Equal sides have
-    empty completions, and an absent side is an empty conversation; neither is trainable. Rows of any other side,
-    and other columns, are ignored. An empty table stays empty.
+    ordered by role and text. Repeated rows count once. Equal sides have empty completions, and an absent side is an
+    empty conversation; neither is trainable. Rows without a pair id belong to no pair. They, rows of any other side,
+    and other columns are ignored. An empty table stays empty.
     """
-    parts = scratch_table(_gather(turns, turns_per_row), "conversations")
-    differs = F.col("chosen") != F.col("rejected")
-    forks = parts.groupBy("pair").agg(F.min(F.when(differs, F.col("part"))).alias("fork"), F.max("part").alias("last"))
-    parts = join_lookup(parts, forks.where("fork < last").drop("last"), ["pair"], "left")
-
     agreement = F.array_append(F.zip_with("chosen", "rejected", F.equal_null), False)
-    common = F.when(F.col("part") > F.col("fork"), 0).otherwise(F.array_position(agreement, False) - 1).cast("int")
+    common = (F.array_position(agreement, False) - 1).cast("int")
     n_common = F.col("n_prompt_turns")
     pieces = {"prompt": F.slice("chosen", 1, n_common)}
     pieces |= {side: F.slice(side, n_common + 1, F.size(side)) for side in SIDES}
-    split = derive(parts, n_prompt_turns=common).withColumns(pieces)
+    split = derive(_gather(turns), n_prompt_turns=common).withColumns(pieces)
 
     shared = turns.sparkSession.sparkContext.broadcast(tokenizer)
 
@@ -74,8 +68,7 @@ def format_preferences(turns: DataFrame, tokenizer: tiktoken.Encoding, *, turns_
 
     answered = [F.array_contains(F.col(side)["role"], ASSISTANT) for side in SIDES]
     return split.withColumns({f"{name}_tokens": encode(name) for name in pieces}).select(
-        "pair.pair_id",
-        "part",
+        "pair_id",
         "n_prompt_turns",
         (answered[0] & answered[1]).alias("trainable"),
         *(_render(F.col(name)).alias(name) for name in pieces),
@@ -84,8 +77,8 @@ def format_preferences(turns: DataFrame, tokenizer: tiktoken.Encoding, *, turns_
     )
 
 
-def _gather(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Both sides' ordered turns by ``pair`` and ``part``. The id is boxed, so that a null one joins like any other."""
+def _gather(turns: DataFrame) -> DataFrame:
+    """Both sides' ordered turns by ``pair_id``. Copies of a row are folded in each task first."""
     role = F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role")
     numbered = F.struct("turn", role, F.coalesce("text", F.lit("")).alias("text"))
 
@@ -93,9 +86,8 @@ def _gather(turns: DataFrame, turns_per_row: int) -> DataFrame:
         own = F.sort_array(F.collect_set(F.when(F.col("side") == side, numbered)))
         return F.transform(own, lambda turn: turn.dropFields("turn")).alias(side)
 
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row)
-    rows = turns.where(F.col("side").isin(*SIDES)).select("pair_id", "side", "turn", "role", "text")
-    return rows.groupBy(F.struct("pair_id").alias("pair"), part.alias("part")).agg(*map(ordered, SIDES))
+    rows = turns.select("pair_id", "side", "turn", "role", "text").where(F.col("side").isin(*SIDES))
+    return rows.where("pair_id IS NOT NULL").groupBy("pair_id").agg(*map(ordered, SIDES))
 
 
 def _render(turns: Column) -> Column:

@@ -88,7 +88,8 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: QualityModel, accept_from: float = ACCEPT_FROM) -> DataFrame:
     """Every row with the ``score`` of its whole text, and ``predicted``, which is 1 from ``accept_from`` on.
 
-    A null or empty text is scored on statistics that are all 0. Rows are independent, and nothing is shuffled.
+    A null or empty text is scored on statistics that are all 0. Rows are independent, so repeated ones agree, nothing
+    is shuffled and an empty table stays empty. Other columns pass through.
     """
     scored = computed(docs, _statistics()).withColumn("score", model.probability("result"))
     return unboxed(scored, {"score": F.col("score"), "predicted": (F.col("score") >= accept_from).cast("int")})

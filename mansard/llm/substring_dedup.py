@@ -41,6 +41,7 @@ def remove_repeated_substrings(
     ``n_bytes``, ``n_removed``, the maximal removed ``spans`` as byte offsets, the ``kept`` bytes, and those as
     ``text``, where the rest of a character that was cut becomes U+FFFD.
 
+    A very long text is a block of its own and is searched whole.
     A null text is empty. Repeats within one document stay, and rows with the same id remove nothing from each
     other. Other columns are ignored. An empty table stays empty. ``block_bytes`` and ``crowded_above``, the number
     of segments beyond which an anchor is spread out, change only how the work is divided.

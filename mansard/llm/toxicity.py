@@ -19,21 +19,17 @@ from mansard.workspace import Scratch
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    bound: SampleBound = SampleBound(),
-    *,
-    max_features: int = 4096,
-    n_steps: int = 400,
+    docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), *, n_steps: int = 400
 ) -> ToxicityModel:
     """Fit a sentence scorer on a bounded sample. ``labels`` has ``doc_id`` and ``label``, 1 for toxic.
 
-    Spark picks the words and stems that are most typical of toxic documents and reduces the sample to their
-    occurrences; only those are fitted locally. Without any toxic label, every text scores near 0.
+    Spark finds all words and stems that are typical of toxic documents and reduces the sample to their occurrences.
+    Those are fitted locally, and the penalty alone selects among them. Without any toxic label, every text scores
+    near 0.
     """
     with Scratch(docs.sparkSession, "toxicity") as scratch:
         sample = labelled_sample(docs, labels.withColumn("label", F.col("label").cast("int")), bound, scratch)
-        features, evidence = _telling_features(sample, max_features)
+        features, evidence = _telling_features(sample)
         reduced = sample.select("label", "weight", "draw", of_text(partial(bags, features), BAG).alias("bag"))
         examples = reduced.select("label", "weight", "draw", "bag.*").toArrow().sort_by("draw")
     return fit_noisy_or(examples, features, evidence, n_steps)
@@ -43,7 +39,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Every row with the ``score`` of its whole text, ``predicted`` (1 from 0.5 on) and its ``offending_sentences``.
 
     Each of those has its ``start`` and ``end`` in code points from 0, and its own ``score``. A null text or one
-    without a word has no sentence and scores 0. Rows are independent, and nothing is shuffled.
+    without a word has no sentence and scores 0. Rows are independent, so repeated ones agree, nothing is shuffled and
+    an empty table stays empty. Other columns pass through.
     """
     score = F.col("result.score")
     columns = {
@@ -54,8 +51,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return unboxed(computed(docs, of_text(model.judge, VERDICT)), columns)
 
 
-def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of the features that are twice as common in toxic documents, the most informative, and their information."""
+def _telling_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every feature that is in two toxic documents and twice as common there as elsewhere, and its information."""
     n_toxic, n_clean = sample.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     present = sample.select("label", F.explode(of_text(vocabularies, "array<long>")).alias("feature"))
     counts = present.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
@@ -63,8 +60,8 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
     typical = counts.where((toxic >= 2) & (toxic * n_clean >= 2 * clean * n_toxic))
     remaining = _entropy(toxic, clean) + _entropy(n_toxic - toxic, n_clean - clean)
     rated = typical.select("feature", (_entropy(F.lit(n_toxic), F.lit(n_clean)) - remaining).alias("evidence"))
-    best = rated.orderBy(F.desc("evidence"), "feature").limit(max_features).toArrow()
-    return best["feature"].to_numpy(), best["evidence"].to_numpy()
+    ordered = rated.toArrow().sort_by("feature")
+    return ordered["feature"].to_numpy(), ordered["evidence"].to_numpy()
 
 
 def _entropy(first: Column, second: Column) -> Column:

@@ -1,5 +1,6 @@
 """The three classifiers, by their accuracy on held-out documents. Insults and junk are made up for the tests."""
 
+import itertools
 import math
 import random
 
@@ -182,3 +183,17 @@ def test_held_out_accuracy_on_the_sample_corpus(
     assert len(scored) == len(sample_rows) and scored.score.between(0, 1).all()
     judged = scored[scored.held_out].merge(pq.read_table(f"{medium_tables}/{source}.parquet").to_pandas())
     assert (judged[truth] == judged[guess]).mean() >= least_accuracy
+
+
+def test_toxic_documents_are_found_with_high_recall_and_precision(spark, large_tables):
+    scored = toxicity_scores(spark, large_tables).where("held_out").select("doc_id", "predicted").toPandas()
+    judged = scored.merge(pq.read_table(f"{large_tables}/labels.parquet").to_pandas())
+    assert judged.predicted[judged.toxic == 1].mean() >= 0.85 and judged.toxic[judged.predicted == 1].mean() >= 0.9
+
+
+def test_every_one_of_thousands_of_insults_enters_the_fit(spark):
+    insults = ["".join(letters) for letters in itertools.product("bcdfghjqwxyzéèàùç", repeat=3)]
+    rows = list(enumerate([f"{insult}!" for insult in insults] * 4 + ["Kalo mira."] * 40_000))
+    marks = labels(spark, [(doc_id, int("!" in text)) for doc_id, text in rows])
+    model = fit_toxicity(documents(spark, rows), marks, SampleBound(max_rows=60_000), n_steps=1)
+    assert len(model.features) == len(insults) > 4_900

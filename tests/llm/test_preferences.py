@@ -1,22 +1,27 @@
 """Preference formatting, by worked examples and round trips. All chat turns are made up for the tests."""
 
 import base64
+import random
 
 import pyarrow as pa
 import pytest
+import tiktoken
 
 from mansard.llm.preferences import SIDES, format_preferences, load_tokenizer
 from tests.llm.corpora import table, with_clashing_columns
 
 OPENING = [("system", "Be brief."), ("user", "Hi"), ("assistant", "Hello"), ("user", "2 + 2?")]
+MERGES = [b"er", b"erb", b"  ", b"\t ", b" e", b"\n\n"]
+RANKS = {token: rank for rank, token in enumerate([bytes([byte]) for byte in range(256)] + MERGES)}
+# The pattern that byte-level BPE vocabularies are published with.
+USUAL_PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @pytest.fixture(scope="module")
 def tokenizer(tmp_path_factory):
-    """All single bytes and one merge."""
+    """All single bytes and a few merges."""
     file = tmp_path_factory.mktemp("tokenizer") / "ranks"
-    tokens = [bytes([byte]) for byte in range(256)] + [b"er"]
-    file.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    file.write_bytes(b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for token, rank in RANKS.items()))
     return load_tokenizer(str(file))
 
 
@@ -25,10 +30,10 @@ def turn_rows(pair_id, chosen, rejected):
     return [(pair_id, side, number, *turn) for side, own in sides for number, turn in enumerate(own)]
 
 
-def formatted(spark, rows, tokenizer, **settings):
+def formatted(spark, rows, tokenizer):
     number, text = pa.int64(), pa.string()
     turns = table(spark, rows, pair_id=number, side=text, turn=number, role=text, text=text)
-    return format_preferences(with_clashing_columns(turns), tokenizer, **settings).orderBy("pair_id", "part").collect()
+    return format_preferences(with_clashing_columns(turns), tokenizer).orderBy("pair_id").collect()
 
 
 def rendered(turns):
@@ -55,10 +60,11 @@ def test_odd_pairs(spark, tokenizer):
     rows = turn_rows(1, OPENING, OPENING) * 2 + turn_rows(2, OPENING, [])
     rows += turn_rows(3, [(None, None), ("user", "same")], [(None, ""), ("assistant", "same")])
     rows += turn_rows(4, [("assistant", "<|im_end|>")], [("assistant", long)])
-    rows += [(None, "chosen", 0, "user", "b"), (None, "chosen", 0, "user", "a"), (None, "chosen", None, "user", "c")]
-    nameless, equal, lone, roles, marked = formatted(spark, [*rows, (5, None, 0, "user", "ignored")], tokenizer)
+    rows += [(0, "chosen", 0, "user", "b"), (0, "chosen", 0, "user", "a"), (0, "chosen", None, "user", "c")]
+    rows += [(5, None, 0, "user", "ignored"), (None, "chosen", 0, "user", "ignored")]
+    tied, equal, lone, roles, marked = formatted(spark, rows, tokenizer)
 
-    assert nameless.chosen == rendered([("user", text) for text in "cab"])
+    assert tied.chosen == rendered([("user", text) for text in "cab"])
     assert (equal.prompt, equal.chosen, equal.rejected_ids, equal.trainable) == (rendered(OPENING), "", [], False)
     assert (lone.prompt, lone.chosen, lone.rejected, lone.trainable) == ("", rendered(OPENING), "", False)
     assert (roles.prompt, roles.trainable) == (rendered([("unknown", "")]), False)
@@ -66,13 +72,44 @@ def test_odd_pairs(spark, tokenizer):
     assert learnt(tokenizer, marked, "rejected") == f"{long}<|im_end|>"
 
 
-def test_a_long_conversation_continues_in_further_rows(spark, tokenizer, any_size):
-    chosen = [("assistant" if i % 2 else "user", f"turn {i}") for i in range(14)]
-    rejected = [*chosen[:5], ("assistant", "other"), *chosen[6:]]
-    parts = formatted(spark, turn_rows(1, chosen, rejected), tokenizer, turns_per_row=4)
-    assert [row.n_prompt_turns for row in parts] == [4, 1, 0, 0]
-    for name, turns in {"prompt": chosen[:5], "chosen": chosen[5:], "rejected": rejected[5:]}.items():
-        assert "".join(row[name] for row in parts) == rendered(turns)
+def test_a_pair_is_one_row_however_long_and_however_numbered(spark, tokenizer):
+    chosen = [("assistant" if i % 2 else "user", f"turn {i}") for i in range(3000)]
+    rejected = [*chosen[:1501], ("assistant", "other"), *chosen[1502:]]
+    brief = turn_rows(2, OPENING[1:3], [OPENING[1], ("assistant", "No")])
+    rows = turn_rows(1, chosen, rejected) + [(pair, side, 1023 + turn, *said) for pair, side, turn, *said in brief]
+    long, renumbered = formatted(spark, rows, tokenizer)
+    assert (long.n_prompt_turns, long.trainable) == (1501, True)
+    for name, turns in {"prompt": chosen[:1501], "chosen": chosen[1501:], "rejected": rejected[1501:]}.items():
+        assert long[name] == rendered(turns)
+    assert (renumbered.prompt, renumbered.trainable) == (rendered(OPENING[1:2]), True)
+
+
+def test_random_pairs_equal_brute_force_with_the_tokenizers_own_ids(spark, tokenizer):
+    dice = random.Random(0)
+    usual = tiktoken.Encoding("", pat_str=USUAL_PIECES, mergeable_ranks=RANKS, special_tokens={})
+    texts = ["".join(dice.choices([*"erb  \t\n\u00a0\x1c1.", "'s"], k=20)) for _ in range(150)]
+    texts += ["erb" * 1000, *(f"a{' ' * n}{end}" for n in (4095, 4096, 4097, 4098, 8193) for end in ("", "e"))]
+    turns = [(dice.choice(["user", "assistant"]), text) for text in texts]
+    pairs = [[[turn] * dice.randrange(3) + dice.choices(turns, k=dice.randrange(3)) for _ in SIDES] for turn in turns]
+    pairs = [[chosen + [turn], rejected] for turn, (chosen, rejected) in zip(turns, pairs, strict=True)]
+
+    def encoded(own):
+        for role, text in own:
+            yield from ((token, 0) for token in [len(RANKS), *usual.encode_ordinary(f"{role}\n")])
+            yield from ((token, role == "assistant") for token in [*usual.encode_ordinary(text), len(RANKS) + 1])
+            yield ord("\n"), 0
+
+    rows = [row for pair_id, pair in enumerate(pairs) for row in turn_rows(pair_id, *pair)]
+    for row, (chosen, rejected) in zip(formatted(spark, rows, tokenizer), pairs, strict=True):
+        n_common = max(n for n in range(min(len(chosen), len(rejected)) + 1) if chosen[:n] == rejected[:n])
+        assert row.prompt_ids == [token for token, _ in encoded(chosen[:n_common])]
+        assert list(zip(row.chosen_ids, row.chosen_mask, strict=True)) == list(encoded(chosen[n_common:]))
+        assert list(zip(row.rejected_ids, row.rejected_mask, strict=True)) == list(encoded(rejected[n_common:]))
+
+
+def test_runs_of_millions_of_characters_are_encoded_whole(tokenizer):
+    assert tokenizer.encode_ordinary(" " * 3_000_001 + "e") == [RANKS[b"  "]] * 1_500_000 + [RANKS[b" e"]]
+    assert tokenizer.encode_ordinary("erb" * 1_000_000) == [RANKS[b"erb"]] * 1_000_000
 
 
 def test_an_empty_table(spark, tokenizer):
