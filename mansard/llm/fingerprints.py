@@ -9,12 +9,11 @@ depend on content and not on position, so inserting a paragraph leaves the later
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mansard.llm.documents import whole_text
+from mansard.llm.lambdas import let
 
 # Up to the next end mark, or 160 characters. The matches cover a paragraph without gaps.
 _SENTENCE = r"[^.!?]{1,160}[.!?]*|[.!?]+"
@@ -30,15 +29,15 @@ def merkle_tree(text: Column) -> Column:
     ``paragraphs``. A paragraph has a ``hash`` and its ``sentences``, each a hash followed by the sentence's length.
     """
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
-    sections = _let(F.transform(lines, _paragraph), _sections)
-    return _let(sections, lambda own: F.struct(_parent("root", own["hash"]).alias("root"), own.alias("sections")))
+    sections = let(F.transform(lines, _paragraph), _sections)
+    return let(sections, lambda own: F.struct(_parent("root", own["hash"]).alias("root"), own.alias("sections")))
 
 
 def with_fingerprints(docs: DataFrame) -> DataFrame:
     """Every row with its ``tree``, and the root as its ``fingerprint``.
 
-    A null text has the tree of the empty one. Rows are independent, so nothing is shuffled, repeated rows get equal
-    trees and an empty table stays empty.
+    A null text has the tree of the empty one, and a long text is hashed whole. Rows are independent, so nothing is
+    shuffled, repeated rows get equal trees and an empty table stays empty. Other columns pass through.
     """
     return docs.withColumn("tree", merkle_tree(whole_text())).withColumn("fingerprint", F.col("tree")["root"])
 
@@ -60,10 +59,41 @@ def likeness(left: Column, right: Column) -> Column:
     def shared(sides: Column) -> Column:
         return F.try_divide(2 * characters(F.array_intersect(sides[0], sides[1])), characters(F.flatten(sides)))
 
-    overlap = F.coalesce(_let(F.array(leaves(left), leaves(right)), shared), F.lit(0.0))
+    overlap = F.coalesce(let(F.array(leaves(left), leaves(right)), shared), F.lit(0.0))
     return F.when(left["root"] == right["root"], 1.0).otherwise(overlap)
 
 
+def differing_branches(before: Column, after: Column) -> Column:
+    """Where two trees differ, found by descending both from the root, but never into a branch that they share.
+
+    The result has the ``sections``, and the ``paragraphs`` in them, that one tree has and the other lacks. Each has its
+    ``first_line`` and ``n_lines`` in its own text, and its ``change``: removed or added. Of equal nodes, the last are
+    taken for the surplus ones. Equal roots give two empty lists.
+    """
+
+    def sections(tree: Column, change: str) -> Column:
+        def node(own: Column) -> Column:
+            hashes = own["paragraphs"]["hash"]
+            return _node(own["hash"], F.lit(change), own["first_line"], F.size(hashes)).withField("children", hashes)
+
+        return F.transform(tree["sections"], node)
+
+    def paragraphs(section: Column) -> Column:
+        first, change = section["first_line"], section["change"]
+        return F.transform(section["children"], lambda own, step: _node(own, change, first + step, F.lit(1)))
+
+    def places(nodes: Column) -> Column:
+        fields = ("first_line", "n_lines", "change")
+        return F.sort_array(F.transform(nodes, lambda own: F.struct(*(own[name].alias(name) for name in fields))))
+
+    def descend(differing: Column) -> Column:
+        below = _surplus(F.flatten(F.transform(differing, paragraphs)))
+        return F.struct(places(differing).alias("sections"), places(below).alias("paragraphs"))
+
+    both = F.concat(sections(before, "removed"), sections(after, "added"))
+    return let(_surplus(F.when(before["root"] != after["root"], both).otherwise(F.array())), descend)
+
+
 def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     """Compare two fingerprinted versions of a corpus by ``doc_id``, descending only into branches that differ.
 
@@ -96,6 +126,35 @@ def locate_edits(before: DataFrame, after: DataFrame) -> DataFrame:
     return top.union(middle).union(bottom)
 
 
+def _node(digest: Column, change: Column, first_line: Column, n_lines: Column) -> Column:
+    fields = {"hash": digest, "change": change, "first_line": first_line, "n_lines": n_lines}
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
+def _surplus(nodes: Column) -> Column:
+    """The nodes that are left when equal ones of the two trees are paired off. Sorting makes them neighbours."""
+
+    def unpaired(equal: Column) -> Column:
+        n_removed = F.size(F.array_remove(equal["change"], "added"))
+        n_added = F.size(equal) - n_removed
+        n_before = F.when(n_added > n_removed, n_removed).otherwise(2 * n_added)
+        return F.slice(equal, n_before + 1, F.abs(n_added - n_removed))
+
+    def by_runs(ordered: Column) -> Column:
+        def end_after(own: Column, i: Column) -> Column:
+            return F.when(~F.get(ordered, i + 1)["hash"].eqNullSafe(own["hash"]), i + 1)
+
+        def run(start: Column, end: Column) -> Column:
+            return let(F.slice(ordered, start + 1, end - start), unpaired)
+
+        return let(
+            F.filter(F.transform(ordered, end_after), lambda end: end.isNotNull()),
+            lambda ends: F.transform(ends, lambda end, i: run(F.coalesce(F.get(ends, i - 1), F.lit(0)), end)),
+        )
+
+    return F.flatten(let(F.sort_array(nodes), by_runs))
+
+
 def _unmatched(nodes: DataFrame) -> DataFrame:
     """The nodes that are left when equal ones of a document's two versions are paired off."""
     equal = Window.partitionBy("doc_id", "hash")
@@ -107,7 +166,7 @@ def _unmatched(nodes: DataFrame) -> DataFrame:
 def _paragraph(line: Column) -> Column:
     sentences = F.regexp_extract_all(line, F.lit(_SENTENCE), 0)
     leaves = F.transform(sentences, lambda sentence: F.concat(F.sha2(sentence, 256), F.length(sentence).cast("string")))
-    return _let(leaves, lambda own: F.struct(_parent("paragraph", own).alias("hash"), own.alias("sentences")))
+    return let(leaves, lambda own: F.struct(_parent("paragraph", own).alias("hash"), own.alias("sentences")))
 
 
 def _sections(paragraphs: Column) -> Column:
@@ -116,14 +175,14 @@ def _sections(paragraphs: Column) -> Column:
         return F.when(closes | (line == F.size(paragraphs) - 1), line + 1)
 
     def section(first: Column, end: Column) -> Column:
-        return _let(
+        return let(
             F.slice(paragraphs, first + 1, end - first),
             lambda own: F.struct(
                 _parent("section", own["hash"]).alias("hash"), first.alias("first_line"), own.alias("paragraphs")
             ),
         )
 
-    return _let(
+    return let(
         F.filter(F.transform(paragraphs, end_after), lambda end: end.isNotNull()),
         lambda ends: F.transform(ends, lambda end, i: section(F.coalesce(F.get(ends, i - 1), F.lit(0)), end)),
     )
@@ -131,8 +190,3 @@ def _sections(paragraphs: Column) -> Column:
 
 def _parent(level: str, children: Column) -> Column:
     return F.sha2(F.concat_ws(" ", F.lit(level), children), 256)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``. Spark shares no subexpressions inside a lambda."""
-    return F.transform(F.array(value), body)[0]

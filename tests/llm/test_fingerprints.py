@@ -3,12 +3,13 @@
 import hashlib
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from mansard.llm.fingerprints import likeness, locate_edits, merkle_tree, with_fingerprints
+from mansard.llm.fingerprints import differing_branches, likeness, locate_edits, merkle_tree, with_fingerprints
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
     assert_clashing_columns_intact,
@@ -20,17 +21,80 @@ from tests.llm.corpora import (
 )
 
 
+def digest(*parts):
+    return hashlib.sha256(" ".join(parts).encode()).hexdigest()
+
+
+def sentences_of(line):
+    return re.findall(r"[^.!?]{1,160}[.!?]*|[.!?]+", line)
+
+
+def paragraph_hash(line):
+    return digest("paragraph", *(f"{digest(own)}{len(own)}" for own in sentences_of(line)))
+
+
+def sections_of(text):
+    """Each section's lines by the number of the first."""
+    lines, first, sections = (text or "").split("\n"), 0, {}
+    for end, line in enumerate(lines, start=1):
+        if not line or paragraph_hash(line) < "2" or end == len(lines):
+            sections[first], first = tuple(lines[first:end]), end
+    return sections
+
+
 def root_of(text):
-    def digest(*parts):
-        return hashlib.sha256(" ".join(parts).encode()).hexdigest()
-
-    sections = [[]]
-    for line in (text or "").split("\n"):
-        leaves = [f"{digest(own)}{len(own)}" for own in re.findall(r"[^.!?]{1,160}[.!?]*|[.!?]+", line)]
-        sections[-1].append(digest("paragraph", *leaves))
-        if not line or sections[-1][-1] < "2":
-            sections.append([])
-    return digest("root", *(digest("section", *section) for section in sections if section))
+    return digest("root", *(digest("section", *map(paragraph_hash, own)) for own in sections_of(text).values()))
+
+
+def plain_likeness(left, right):
+    ours, theirs = ({own for line in (text or "").split("\n") for own in sentences_of(line)} for text in (left, right))
+    total = sum(map(len, [*ours, *theirs]))
+    return 1 if (left or "") == (right or "") else 2 * sum(map(len, ours & theirs)) / max(total, 1)
+
+
+def plain_branches(before, after):
+    """The differing sections and paragraphs, found by comparing their texts."""
+
+    def surplus(own, others):
+        unpaired = Counter(others.values())
+        for first, content in sorted(own.items()):
+            unpaired[content] -= 1
+            if unpaired[content] < 0:
+                yield first, content
+
+    def differing(old, new):
+        return dict(surplus(old, new)), dict(surplus(new, old))
+
+    def places(old, new):
+        sides = {"removed": old, "added": new}
+        return sorted((first, len(lines), change) for change, own in sides.items() for first, lines in own.items())
+
+    sections = differing(sections_of(before), sections_of(after))
+    lines = [{n: (line,) for first in own for n, line in enumerate(own[first], first)} for own in sections]
+    return places(*sections), places(*differing(*lines))
+
+
+def test_the_descent_and_the_likeness_equal_brute_force(spark):
+    dice = random.Random(0)
+    stock = [*sentences(dice, 12), "", " ".join(sentences(dice, 3))]
+    pairs = [(text, f"Inserted.\n{(text or '')[:-9]}") for _, text in odd_rows("One.\n\nOne.\n\n")] + [(None, "")]
+    for _ in range(200):
+        lines, cut = dice.choices(stock, k=dice.randrange(40)), dice.randrange(40)
+        edited = lines[:cut] + dice.choices(stock, k=dice.randrange(4)) + lines[cut + dice.randrange(4) :]
+        pairs.append(("\n".join(lines), "\n".join(edited)))
+    texts = table(spark, pairs, before=pa.string(), after=pa.string())
+    trees = texts.withColumns({"old": merkle_tree(F.col("before")), "new": merkle_tree(F.col("after"))})
+    found = trees.select("before", "after", differing_branches(trees.old, trees.new), likeness(trees.old, trees.new))
+    for before, after, branches, alike in found.collect():
+        assert branches == plain_branches(before, after) and alike == pytest.approx(plain_likeness(before, after))
+
+
+def test_an_edit_is_located_in_a_very_long_text_among_clashing_columns(spark):
+    lines = sentences(random.Random(1), 6_000)
+    texts = ["\n".join(lines), "\n".join(lines[:5_000] + lines[5_001:])]
+    before, after = (with_fingerprints(with_clashing_columns(documents(spark, [(1, text)]))) for text in texts)
+    edits = locate_edits(before, after).where("level = 'paragraph'")
+    assert edits.collect() == [(1, "paragraph", "removed", 5_000, 1)]
 
 
 def test_roots_are_equal_exactly_when_texts_are(spark):
