@@ -47,7 +47,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
     that match only within the ``slop``) and the ``matches`` as word spans.
 
     A null or empty text has no words and is clean, as is everything when the benchmark is empty. Repeated rows are
-    each reported. A repeated item counts once. An item without an id hits words but is not listed.
+    each reported. A repeated item counts once. An item without an id hits words but is not listed. Long texts and
+    items are searched whole. Other columns are ignored. An empty table stays empty.
     """
     with Scratch(docs.sparkSession, "postings") as scratch:
         index = PositionalIndex.build(docs, scratch.new_path())

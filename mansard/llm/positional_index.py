@@ -1,8 +1,11 @@
 """A positional inverted index of a corpus, with exact phrase and proximity search. Built-in functions only.
 
-The index is a Parquet table of postings: ``term``, ``entry`` and ``position``. An entry is the number that an
-input row got when the index was written. The table is partitioned by document, so writing it needs no shuffle
-and the list of a frequent term is spread over all files.
+The index is three Parquet tables: the documents, the terms with their frequencies, and the postings. Postings are
+partitioned by document, so writing them needs no shuffle and the list of a frequent term is spread over all files.
+
+Within a file they are clustered by ``shelf``. A shelf holds terms of about the same frequency and the same hash bucket.
+A lookup asks for its terms' shelves, and Parquet's page index skips all the others. So finding rare terms reads none of
+the long lists, and finding one phrase reads a few hundredths of the index.
 
 A word is a run of anything but ASCII punctuation, white space and control characters, with A-Z in lower case.
 Its term is its 64-bit hash, which is much cheaper to store and to look up than its text.
@@ -11,6 +14,7 @@ Its term is its 64-bit hash, which is much cheaper to store and to look up than
 from __future__ import annotations
 
 import string
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,19 +24,23 @@ from mansard.llm.documents import key_columns, whole_text
 from mansard.llm.side_tables import SideTable
 from mansard.operators.columns import derive
 from mansard.operators.joins import fits_broadcast, join_lookup, join_salted
+from mansard.workspace import Scratch
 
 # Listed one by one, because Java tests single characters with a table but ranges in turn.
 _SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 # Terms are stored as numbers in a dictionary that has room for a row group's vocabulary, and entries and positions
-# as the gaps between them. Every page holds terms from all over the range, so statistics could never skip one.
+# as the gaps between them. Only the shelf's statistics can skip a page.
 _WRITE_OPTIONS = {
     "parquet.writer.version": "v2",
     "parquet.enable.dictionary": False,
     "parquet.enable.dictionary#term": True,
     "parquet.dictionary.page.size": 16 * 2**20,
-    "parquet.column.statistics.enabled": False,
     "parquet.size.statistics.enabled": False,
+    **{f"parquet.column.statistics.enabled#{name}": False for name in ("term", "entry", "position")},
 }
+# A term of tier t is more than one word in 2^(t+1). So fewer than 2^18 terms are not in the last tier, at any size.
+_LAST_TIER = 18
+_SHELVES_PER_TIER, _SHELVES_OF_LAST_TIER = 8, 64
 _PLACE = ("entry", "position", "term")
 _CANDIDATE = ("entry", "phrase", "origin")
 
@@ -51,44 +59,48 @@ def as_term(word: Column) -> Column:
 
 @dataclass(frozen=True)
 class PositionalIndex:
-    """A stored index. Build it once and search it for as many sets of phrases as needed."""
+    """A stored index. Build it once and search it for as many sets of phrases as needed.
+
+    ``documents`` has each input row's ``entry`` number, ``doc_id``, ``doc_digest`` and ``n_words``. ``terms`` has each
+    ``term``'s ``frequency`` and ``shelf``. ``postings`` has each word's shelf, entry, ``position`` and term.
+    """
 
-    table: DataFrame
+    documents: DataFrame
+    terms: DataFrame
+    postings: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> PositionalIndex:
-        """Index every word of every row in a new folder. A null or empty text is an entry without postings."""
-        entries = docs.select(
-            F.monotonically_increasing_id().alias("entry"),
-            "doc_id",
-            *key_columns(),
-            split_words(whole_text()).alias("words"),
-        )
-        described = entries.withColumn("document", F.array(F.col("doc_id").cast("long"), "doc_digest", F.size("words")))
-        words = described.select("entry", "document", F.posexplode_outer("words").alias("position", "word"))
-        # An entry's first row also describes its document, which saves a second pass over the texts. An array
-        # costs all other rows one null, where a struct would cost them one per field.
-        header = F.when(F.coalesce("position", F.lit(0)) == 0, F.col("document"))
-        postings = words.select(as_term(F.col("word")).alias("term"), "entry", "position", header.alias("document"))
-        postings.write.options(**_WRITE_OPTIONS).parquet(path)
-        return cls.open(docs.sparkSession, path)
+        """Index every word in a new folder, reading the texts once. A null or empty one has no postings."""
+        spark, terms = docs.sparkSession, F.transform(split_words(whole_text()), as_term).alias("terms")
+        numbered = docs.select(F.monotonically_increasing_id().alias("entry"), "doc_id", *key_columns(), terms)
+        with Scratch(spark, "terms") as scratch:
+            counted = numbered.withColumn("n_words", F.size("terms").cast("long"))
+            entries, measured = scratch.measured(counted, words=F.sum("n_words"))
+            entries.select("entry", "doc_id", "doc_digest", "n_words").write.parquet(f"{path}/documents")
+
+            words = entries.select("entry", F.posexplode("terms").alias("position", "term"))
+            frequencies = words.groupBy("term").agg(F.count("*").alias("frequency"))
+            tier = F.least(F.floor(F.log2((measured["words"] or 0) / F.col("frequency"))), F.lit(_LAST_TIER))
+            frequencies.withColumn("shelf", _shelf(tier)).write.parquet(f"{path}/terms")
+
+            frequent = spark.read.parquet(f"{path}/terms").where(F.col("shelf") < _LAST_TIER * _SHELVES_PER_TIER)
+            shelf = F.coalesce("shelf", _shelf(F.lit(_LAST_TIER))).alias("shelf")
+            postings = words.join(F.broadcast(frequent), "term", "left").select(shelf, *_PLACE)
+            postings.sortWithinPartitions("shelf").write.options(**_WRITE_OPTIONS).parquet(f"{path}/postings")
+        return cls.open(spark, path)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> PositionalIndex:
         """An index that was built earlier."""
-        return cls(spark.read.parquet(path))
+        return cls(*(spark.read.parquet(f"{path}/{name}") for name in ("documents", "terms", "postings")))
 
-    @property
-    def documents(self) -> DataFrame:
-        """One row per ``entry``, with its ``doc_id``, ``doc_digest`` and ``n_words``."""
-        return self.table.where("position = 0 OR position IS NULL").selectExpr(
-            "entry", "document[0] AS doc_id", "document[1] AS doc_digest", "document[2] AS n_words"
-        )
-
-    @property
-    def postings(self) -> DataFrame:
-        """One row per word of the corpus."""
-        return self.table.select(*_PLACE).where("position IS NOT NULL")
+    def lookup(self, terms: DataFrame) -> DataFrame:
+        """The postings of some terms, each given with its ``shelf``. No other shelf is read."""
+        wanted = SideTable.of(terms.select("term", "shelf").distinct())
+        shelves = wanted.rows.agg(F.collect_set("shelf")).first()[0]
+        shelved = self.postings.where(_on_shelves(shelves)).select(*_PLACE)
+        return wanted.joined_to(shelved, ["term"]).select(*_PLACE)
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Find where the ``terms`` of each ``phrase`` occur in order, with at most ``slop`` other words among them.
@@ -97,49 +109,66 @@ class PositionalIndex:
         earliest ``end``, which is excluded, and ``n_skipped``, which is 0 for an exact match.
 
         The postings of a phrase's rarest term, less the term's offset, say where it could start. They are
-        intersected with those of the second rarest. The longer lists are read only for the documents that remain.
+        intersected with those of the second rarest, which the same lookup brings. A second lookup brings the other
+        terms of the phrases that are still possible; only those in the remaining documents are chained.
         """
         if slop < 0:
             raise ValueError("The slop cannot be negative.")
         slots = SideTable.of(phrases.select("phrase", F.posexplode("terms").alias("offset", "term")))
-        vocabulary = SideTable.of(slots.distinct("term"))
-        plans = SideTable.of(_rarest_first(slots, vocabulary.joined_to(self.postings, ["term"])))
-        candidates = SideTable.of(self._intersect_rarest(plans.rows, slop))
-
-        nearby = join_lookup(self.postings, candidates.distinct("entry"), ["entry"])
+        plans = SideTable.of(_rarest_first(slots, join_lookup(self.terms, slots.distinct("term"), ["term"])))
+        with Scratch(phrases.sparkSession, "rare-postings") as scratch:
+            rare = scratch.table(self.lookup(plans.rows.select(F.inline(F.slice("slots", 1, 2)))))
+            candidates = SideTable.of(_intersect_rarest(rare, plans.rows, slop))
+
+        possible = plans.joined_to(candidates.distinct("phrase"), ["phrase"])
+        remaining = SideTable.of(candidates.distinct("entry"))
+        # An entry is one document and thus never a hot key, so even a shuffle reads the postings only once.
+        entries = F.broadcast(remaining.rows) if fits_broadcast(remaining.size) else remaining.rows.hint("merge")
+        nearby = self.lookup(possible.select(F.inline("slots"))).join(entries, "entry")
         wanted = plans.joined_to(candidates.rows, ["phrase"]).select(
             *_CANDIDATE, F.size("slots").alias("length"), F.col("slots")[0]["offset"].alias("anchor"), F.inline("slots")
         )
-        found = _with_positions(wanted, slop).join(vocabulary.joined_to(nearby, ["term"]), list(_PLACE))
-        return _complete_matches(found, slop)
-
-    def _intersect_rarest(self, plans: DataFrame, slop: int) -> DataFrame:
-        """The places where both of a phrase's two rarest terms fit. A single word serves as both."""
-        second = F.coalesce(F.get("slots", 1), F.get("slots", 0))
-        pairs = plans.select(
-            "phrase",
-            F.col("slots")[0]["term"].alias("term"),
-            F.col("slots")[0]["offset"].alias("anchor"),
-            second["term"].alias("second_term"),
-            second["offset"].alias("offset"),
-        )
-        leads = SideTable.of(pairs)
-        if fits_broadcast(leads.size):
-            anchored = self.postings.join(F.broadcast(leads.rows), "term")
-        else:
-            anchored = join_salted(self.postings, leads.rows, ["term"])
-        wanted = anchored.selectExpr(
-            "entry", "phrase", "position - anchor AS origin", "anchor", "offset", "second_term AS term"
-        )
-        seconds = join_lookup(self.postings, leads.distinct("second_term").toDF("term"), ["term"])
-        return _with_positions(wanted, slop).join(seconds, list(_PLACE), "left_semi").select(*_CANDIDATE).distinct()
+        return _complete_matches(_with_positions(wanted, slop).join(nearby, list(_PLACE)), slop)
+
+
+def _shelf(tier: Column) -> Column:
+    n_buckets = F.when(tier < _LAST_TIER, _SHELVES_PER_TIER).otherwise(_SHELVES_OF_LAST_TIER)
+    return (tier * _SHELVES_PER_TIER + F.pmod("term", n_buckets)).cast("int")
+
+
+def _on_shelves(shelves: Iterable[int]) -> Column:
+    """A filter made of ranges. Given a long list instead, Parquet would only look at its two ends."""
+    wanted = set(shelves)
+    firsts, lasts = (sorted(shelf for shelf in wanted if shelf + step not in wanted) for step in (-1, 1))
+    ranges = [f"(shelf >= {first} AND shelf <= {last})" for first, last in zip(firsts, lasts, strict=True)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
+def _intersect_rarest(postings: DataFrame, plans: DataFrame, slop: int) -> DataFrame:
+    """The places where both of a phrase's two rarest terms fit. A single word serves as both."""
+    second = F.coalesce(F.get("slots", 1), F.get("slots", 0))
+    pairs = plans.select(
+        "phrase",
+        F.col("slots")[0]["term"].alias("term"),
+        F.col("slots")[0]["offset"].alias("anchor"),
+        second["term"].alias("second_term"),
+        second["offset"].alias("offset"),
+    )
+    leads = SideTable.of(pairs)
+    if fits_broadcast(leads.size):
+        anchored = postings.join(F.broadcast(leads.rows), "term")
+    else:
+        anchored = join_salted(postings, leads.rows, ["term"])
+    wanted = anchored.selectExpr(
+        "entry", "phrase", "position - anchor AS origin", "anchor", "offset", "second_term AS term"
+    )
+    return _with_positions(wanted, slop).join(postings, list(_PLACE), "left_semi").select(*_CANDIDATE).distinct()
 
 
-def _rarest_first(slots: SideTable, postings: DataFrame) -> DataFrame:
+def _rarest_first(slots: SideTable, terms: DataFrame) -> DataFrame:
     """Each phrase's ``slots`` by the length of their posting lists. Phrases with an unknown term are left out."""
-    frequencies = postings.groupBy("term").agg(F.count("*").alias("frequency")).coalesce(slots.n_tasks)
-    counted = join_lookup(slots.rows, frequencies, ["term"], "left").fillna({"frequency": 0})
-    ordered = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term")))
+    counted = join_lookup(slots.rows, terms, ["term"], "left").fillna({"frequency": 0})
+    ordered = F.sort_array(F.collect_list(F.struct("frequency", "offset", "term", "shelf")))
     return counted.groupBy("phrase").agg(ordered.alias("slots")).where("slots[0].frequency > 0").coalesce(slots.n_tasks)
 
 

@@ -3,7 +3,7 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mansard.llm.decontamination import drop_contaminated, find_contamination
-from mansard.llm.positional_index import PositionalIndex
+from mansard.llm.positional_index import PositionalIndex, as_term
 from mansard.llm.queries import benchmark_overlap
 from tests.builders import evaluate
 from tests.compare import assert_same_rows
@@ -62,6 +62,22 @@ def test_the_stored_index_has_every_word_in_place(spark, tmp_path):
     assert_same_rows(index.postings.select("position", "term"), enumerate(terms[word] for word in words))
 
 
+def test_a_lookup_skips_the_pages_of_other_terms(spark, tmp_path):
+    dice = random.Random(0)
+    words = [f"w{int(50_000 ** dice.random())}" for _ in range(600_000)]
+    docs = documents(spark, [(i, " ".join(words[i : i + 1000])) for i in range(0, len(words), 1000)])
+    index, counts = PositionalIndex.build(docs.coalesce(1), str(tmp_path / "index")), Counter(words)
+    asked = evaluate(spark, as_term, [min(counts, key=counts.get), "w100"])
+    terms = index.terms.where(F.col("term").isin(*asked.values()))
+    assert_same_rows(terms.select("term", "frequency"), [(term, counts[word]) for word, term in asked.items()])
+
+    postings, first_words = index.lookup(terms), dict(index.documents.select("entry", "doc_id").collect())
+    places = sorted(first_words[row.entry] + row.position for row in postings.collect())
+    assert places == [place for place, word in enumerate(words) if word in asked]
+    scan = postings._jdf.queryExecution().executedPlan().finalPhysicalPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < len(words) / 5
+
+
 @pytest.mark.parametrize(("slop", "huge"), [(0, False), (2, True)])
 def test_a_tiny_vocabulary_matches_brute_force(spark, request, slop, huge):
     if huge:
