@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from mansard.llm.kernels.arrays import by_shares
 from mansard.operators.columns import evaluate_once
-from mansard.operators.joins import join_lookup
+from mansard.operators.joins import fits_broadcast, join_salted, size_in_bytes
+from mansard.workspace import checkpoint_measured
 
 KEY = ("doc_order", "doc_digest")
 LAST = 2**63 - 1
@@ -58,14 +59,20 @@ def computed(docs: DataFrame, result: Column) -> DataFrame:
 def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Every document as the struct ``row``, beside its findings, which have at most one row per ``KEY``.
 
-    Boxing the row keeps its column names apart from those of the findings. Texts are shuffled only when the
-    findings are too large to broadcast.
+    Boxing the row keeps its column names apart from those of the findings. Texts are read once, and are shuffled only
+    when the findings are too large to broadcast. A key can be hot only if its id is, which the ids alone tell.
     """
-    return join_lookup(docs.select(F.struct("*").alias("row"), *key_columns()), findings, KEY, "left")
+    boxed = docs.select(F.struct("*").alias("row"), *key_columns())
+    findings, measured = checkpoint_measured(findings, size=size_in_bytes(findings))
+    if fits_broadcast(measured["size"]):
+        return boxed.join(F.broadcast(findings), list(KEY), "left")
+    return join_salted(boxed, findings, KEY, "left", counted=["doc_order"], spread=F.spark_partition_id())
 
 
 def unboxed(boxed: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:
     """The columns of ``row`` again. ``columns`` replace those of the same name in place, or are appended."""
-    added = dict(columns or {})
+    # They are computed first, because inside a nested lambda Spark would take a name for the row's column of that name.
+    boxed = boxed.select("row", *(column.alias(name) for name, column in (columns or {}).items()))
+    added = {name: F.col(name) for name in columns or ()}
     own = [added.pop(name.lower(), F.col("row")[name]).alias(name) for name in boxed.schema["row"].dataType.names]
     return boxed.select(*own, *(column.alias(name) for name, column in added.items()))

@@ -7,38 +7,51 @@ the one closest to the corpus in relative entropy. Built-in functions only; the
 
 from __future__ import annotations
 
-import itertools
 import logging
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mansard.llm.documents import unboxed, uniform_draw
+from mansard.llm.lambdas import let
 from mansard.operators.columns import quoted
 from mansard.operators.joins import join_lookup, size_in_bytes
-from mansard.workspace import Scratch, scratch_table
+from mansard.workspace import Scratch, checkpoint_measured, scratch_table
 
 UNKNOWN = "unknown"
+# Up to so many cells are swept many times by one job, which spares a small table a job for every sweep.
+CELLS_IN_ONE_ROW = 50_000
 
 _CELLS_PER_TASK = 1_000_000
+_FIRST_SWEEPS = 64
+_CELL_SWEEPS_PER_JOB = 20_000_000
 _ROUNDING = 1e-13
+_LINK = "struct<leader: int, members: array<int>, target: double>"
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Tempered:
-    """Target weights that are each value's tokens to a power: 1 keeps the natural shares, and 0 makes them equal."""
+    """Target weights that are each value's tokens to a power: 1 keeps the natural shares, and 0 makes them equal.
+
+    Values with less than the ``negligible`` share of the tokens are pooled and tempered as one. If even the pool is
+    negligible, it keeps its natural share, so a stray value is not blown up. ``within`` names an earlier dimension,
+    inside each value of which the tempering is done; the two sets of targets then cannot contradict each other.
+    """
 
     exponent: float
+    negligible: float = 0.005
+    within: str | None = None
 
 
 # Weights by value are scaled to sum to 1 over the values that can be drawn. An unlisted value has weight 0.
 Target = Mapping[str, float] | Tempered
 
-# Evens out sources strongly, languages less and topics a little.
-BALANCED: Mapping[str, Target] = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9)}
+# Evens out sources strongly, languages less and each language's topics a little.
+BALANCED: Mapping[str, Target] = {"source": Tempered(0.5), "lang": Tempered(0.7), "topic": Tempered(0.9, within="lang")}
 # The size of a production mix, as a share of the corpus's tokens.
 BUDGET_SHARE = 0.5
 
@@ -63,9 +76,16 @@ def rake(
     with Scratch(docs.sparkSession, "raking") as scratch:
         cells, measured = scratch.measured(cells.withColumn("share", F.col("tokens").cast("double")))
         n_tasks = measured["rows"] // _CELLS_PER_TASK + 1
-        cells, margin_sizes = _with_targets(cells.coalesce(n_tasks), dict(zip(values, targets.values(), strict=True)))
+        cells, margin_sizes = _with_targets(cells.coalesce(n_tasks), targets, values)
         measures = {"misfit": F.max("misfit"), "growth": F.max("growth"), "needed": F.sum("needed")}
-        for n_sweeps in itertools.count(1):
+        n_sweeps, n_cells = 0, measured["rows"]
+        while True:
+            remaining = (max_sweeps or math.inf) - n_sweeps - 1
+            unmeasured = min(_FIRST_SWEEPS + 3 * n_sweeps, _CELL_SWEEPS_PER_JOB // max(n_cells, 1), remaining)
+            if unmeasured and n_cells <= CELLS_IN_ONE_ROW:
+                cells = scratch.table(_sweep_in_one_row(cells, values, unmeasured))
+                n_sweeps += unmeasured
+            n_sweeps += 1
             cells, measured = scratch.measured(_sweep(cells.coalesce(n_tasks), margin_sizes), **measures)
             misfit = measured["misfit"] or 0.0
             if misfit <= tolerance:
@@ -91,6 +111,7 @@ def plan_mix(
     documents of rare cells repeat to fill it. Without either it is the largest that repeats no document, so that
     every rate is a probability, but then a single rare document can make it tiny.
 
+    No text is read, so its length matters only through ``n_tokens``. Other columns pass through.
     A draw depends only on the seed and the row's id, cell and token count; repeated rows draw alike. A null or
     negative token count is 0. Rows of a cell without tokens or without target weight get rate 0. An empty table stays
     empty. The documents are read twice, and only shuffled if the cells are too many to broadcast. Each row also gets
@@ -136,29 +157,85 @@ def _tokens() -> Column:
     return F.greatest(F.col("n_tokens").cast("long"), F.lit(0)).alias("tokens")
 
 
-def _weight(target: Target, value: str) -> Column:
-    if isinstance(target, Tempered):
-        return F.pow("tokens", target.exponent)
-    listed = F.create_map(*(F.lit(item) for name, weight in target.items() for item in (str(name), float(weight))))
+def _listed_weight(weights: Mapping[str, float], value: str) -> Column:
+    listed = F.create_map(*(F.lit(item) for name, weight in weights.items() for item in (str(name), float(weight))))
     return F.coalesce(F.try_element_at(listed.cast("map<string, double>"), F.col(value)), F.lit(0.0))
 
 
-def _with_targets(cells: DataFrame, targets: Mapping[str, Target]) -> tuple[DataFrame, dict[str, int]]:
+def _with_targets(
+    cells: DataFrame, targets: Mapping[str, Target], values: Sequence[str]
+) -> tuple[DataFrame, dict[str, int]]:
     """The cells that can be drawn, with the target share of each of their values, and the bytes of each margin."""
-    drawable = cells.where("tokens > 0")
-    for value, target in targets.items():
-        drawable = drawable.where(_weight(target, value) > 0)
-
-    cells, sizes = drawable, {}
-    for value, target in targets.items():
-        margin = drawable.groupBy(value).agg(F.sum("tokens").alias("tokens"))
-        margin = margin.select(value, _weight(target, value).alias("weight"))
-        total, sizes[value] = margin.agg(F.sum("weight"), size_in_bytes(margin)).first()
-        shares = margin.select(value, (F.col("weight") / (total or 1.0)).alias(f"target_of_{value}"))
+    cells, earlier, sizes = cells.where("tokens > 0"), {}, {}
+    for value, target in zip(values, targets.values(), strict=True):
+        if not isinstance(target, Tempered):
+            cells = cells.where(_listed_weight(target, value) > 0)
+
+    for value, (name, target) in zip(values, targets.items(), strict=True):
+        if not isinstance(target, Tempered):
+            weights = cells.select(value, _listed_weight(target, value).alias("weight")).distinct()
+            shares = weights.select(value, F.col("weight") / (weights.agg(F.sum("weight")).first()[0] or 1.0))
+        elif target.within is None or target.within in earlier:
+            shares = _tempered_shares(cells, value, target, earlier.get(target.within))
+        else:
+            raise ValueError(f"{name} is tempered within {target.within}, which is not an earlier dimension.")
+        shares = shares.toDF(value, f"target_of_{value}")
+        shares, measured = checkpoint_measured(shares, size=size_in_bytes(shares))
+        earlier[name], sizes[value] = value, measured["size"]
         cells = join_lookup(cells, shares, [value], lookup_size=sizes[value])
     return cells, sizes
 
 
+def _tempered_shares(cells: DataFrame, value: str, target: Tempered, within: str | None) -> DataFrame:
+    """Each value with its target share. It is a part of a ``whole``: the corpus, or a value that it is ``within``."""
+    whole, room = (F.col(within), F.col(f"target_of_{within}")) if within else (F.lit(""), F.lit(1.0))
+    parts = cells.groupBy(whole.alias("whole"), room.alias("room"), value).agg(F.sum("tokens").alias("tokens"))
+    parts = join_lookup(parts, parts.groupBy("whole").agg(F.sum("tokens").alias("total")), ["whole"])
+
+    natural, pool, others = F.col("tokens") / F.col("total"), F.col("pool"), F.col("others")
+    is_pooled, weight, pool_weight = natural < target.negligible, natural**target.exponent, pool**target.exponent
+    sums = parts.groupBy("whole").agg(
+        F.sum(F.when(is_pooled, natural).otherwise(0.0)).alias("pool"),
+        F.sum(F.when(is_pooled, 0.0).otherwise(weight)).alias("others"),
+    )
+    for_pool = F.when(pool <= target.negligible, pool).otherwise(pool_weight / (pool_weight + others))
+    share = F.when(is_pooled, for_pool * natural / pool).otherwise((1 - for_pool) * weight / others)
+    return join_lookup(parts, sums, ["whole"]).groupBy(value).agg(F.sum(share * F.col("room")))
+
+
+def _sweep_in_one_row(cells: DataFrame, values: Sequence[str], n_sweeps: int) -> DataFrame:
+    """The cells after so many sweeps, which fold over an array of their shares.
+
+    A value's first cell is its ``leader``. It lists the places of the value's ``members`` and works out their factor.
+    """
+    place, links = F.col("place"), []
+    for value in values:
+        alike = Window.partitionBy(value)
+        leader = F.min(place).over(alike)
+        members = F.when(place == leader, F.collect_list(place).over(alike))
+        links.append(F.struct(leader, members, f"target_of_{value}").cast(_LINK))
+    numbered = cells.withColumns({"row": F.struct("*"), "place": F.row_number().over(Window.orderBy("cell")) - 1})
+    linked = numbered.select(F.struct(place, "row", F.array(*links).alias("links")).alias("cell"))
+    gathered = linked.agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+
+    def scaled(shares: Column, axis: Column) -> Column:
+        def factor(link: Column) -> Column:
+            return link["target"] / F.aggregate(link["members"], F.lit(0.0), lambda total, own: total + shares[own])
+
+        return let(
+            F.transform(axis, factor),
+            lambda factors: F.zip_with(shares, axis, lambda share, link: share * factors[link["leader"]]),
+        )
+
+    def swept(axes: Column) -> Column:
+        sweeps = F.array_repeat(F.lit(0), n_sweeps)
+        return F.aggregate(sweeps, F.expr("cells.row.share"), lambda shares, _: F.aggregate(axes, shares, scaled))
+
+    axes = F.array(*(F.expr(f"transform(cells, cell -> cell.links[{axis}])") for axis in range(len(values))))
+    rows = F.zip_with("cells.row", let(axes, swept), lambda row, share: row.withField("share", share))
+    return gathered.select(F.inline(rows))
+
+
 def _sweep(cells: DataFrame, margin_sizes: Mapping[str, int]) -> DataFrame:
     """Scale the cells to each dimension's targets in turn, noting the largest correction as ``misfit``.
 

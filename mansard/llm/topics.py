@@ -1,37 +1,161 @@
-"""Token counts and keyword topics, for corpora that bring neither. Built-in functions only."""
+"""Token counts and learnt topics, for corpora that bring neither. Built-in functions only.
+
+Documents and words are clustered together so as to maximise modularity (Ailem, Role and Nadif, 2015). A document goes
+to the topic whose words it has most in excess of chance, and a word to the topic whose documents have it most in excess
+of chance, in turn. Every pass counts over all documents.
+
+Each language has topics of its own. Clustering across languages would only find the languages again.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from mansard.llm.documents import whole_text
+from mansard.llm.documents import unboxed, whole_text
+from mansard.llm.lambdas import let
+from mansard.llm.mixing import UNKNOWN
 from mansard.llm.positional_index import split_words
+from mansard.operators.joins import join_lookup
+from mansard.workspace import Scratch
 
 GENERAL = "general"
-# Lower-case words that point to each topic.
-KEYWORDS = {
-    "legal": ("copyright", "law", "liability", "licence", "license", "licensed", "rights", "terms", "warranty"),
-    "technical": ("api", "code", "function", "key", "password", "secret", "server", "software", "token"),
-    "contact": ("address", "call", "com", "contact", "email", "mail", "org", "phone", "tel"),
-    "science": ("analysis", "experiment", "hypothesis", "research", "study", "theorem"),
-    "commerce": ("buy", "cart", "discount", "order", "price", "shipping"),
-}
 
+# A word in more of its language's documents says nothing about their topic.
+_COMMONEST = 0.5
+_LONGEST_WORD = 64
+_TOPICS = "map<string, array<struct<name: string, share: double, words: array<string>>>>"
+
+
+class Topic(NamedTuple):
+    """A topic's words, the most frequent first, and their ``share`` of the uses of all its language's topic words."""
+
+    name: str
+    share: float
+    words: tuple[str, ...]
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """The topics of each language. A topic is named after its language and its most frequent word."""
+
+    topics: Mapping[str, Sequence[Topic]]
+
+    def topic_of(self, lang: Column, words: Column) -> Column:
+        """The name of a text's topic. The first wins a tie, and a text without any topic's word is ``general``."""
+
+        def choose(known: Column) -> Column:
+            best = self.best_place(lang, F.size(known), lambda own, _: F.size(F.array_intersect(own["words"], known)))
+            return F.when(F.size(known) > 0, F.get(self._of(lang), best)["name"])
+
+        return F.coalesce(let(F.array_intersect(F.flatten(self._of(lang)["words"]), words), choose), F.lit(GENERAL))
+
+    def best_place(self, lang: Column, n_known: Column, count: Callable[[Column, Column], Column]) -> Column:
+        """The place of the topic whose ``count`` among so many known words is furthest above its share."""
+        excess = F.transform(self._of(lang), lambda topic, place: count(topic, place) - n_known * topic["share"])
+        return let(excess, lambda own: F.array_position(own, F.array_max(own)).cast("int") - 1)
+
+    def _of(self, lang: Column) -> Column:
+        listed = {name: [topic._asdict() for topic in topics] for name, topics in self.topics.items()}
+        return F.try_element_at(F.from_json(F.lit(json.dumps(listed)), _TOPICS), lang)
+
+
+def fit_topics(docs: DataFrame, *, n_topics: int = 8, vocabulary_size: int = 2048, max_passes: int = 6) -> TopicModel:
+    """Learn up to ``n_topics`` for each ``lang`` from the whole texts. A null or absent language is ``unknown``.
+
+    The topics share out the ``vocabulary_size`` words that are in most documents, but in at least two and in at most
+    half of their language's. A language without such a word has no topics, and neither has an empty table. Only that
+    vocabulary and its counts by topic reach the driver.
+    """
+    with Scratch(docs.sparkSession, "topics") as scratch:
+        # Every document also has the empty word, whose count is thus that of its language's documents.
+        different = F.array_append(F.array_distinct(_words()), "").alias("words")
+        numbered = docs.select(F.monotonically_increasing_id().alias("entry"), _language(docs), different)
+        uses = numbered.select("entry", "lang", F.explode("words").alias("word"))
+        vocabulary = scratch.table(_vocabulary(uses, vocabulary_size, scratch))
+        known = uses.join(F.broadcast(vocabulary), ["lang", "word"])
+        bags = scratch.table(known.groupBy("entry", "lang").agg(F.collect_list("number").alias("numbers")))
+
+        words = sorted(vocabulary.collect(), key=lambda word: word.number)
+        model = _model(words, [word.number % n_topics for word in words])
+        for _ in range(max_passes if words else 0):
+            model, before = _regrouped(bags, words, model), model
+            if model == before:
+                break
+    return model
 
-def with_tokens_and_topic(docs: DataFrame, keywords: Mapping[str, Sequence[str]] = KEYWORDS) -> DataFrame:
-    """Every row with ``n_tokens``, its number of words, and the ``topic`` of which it has the most different keywords.
 
-    The topic that is listed first wins a tie. A text without keywords, or a null one, is ``general``.
+def with_tokens_and_topic(docs: DataFrame, model: TopicModel | None = None) -> DataFrame:
+    """Every row with ``n_tokens``, its number of words, and its ``topic``. Either is kept if it is there already.
+
+    Unless a ``model`` is given, the topics are learnt from these documents. A null or empty text has no tokens and is
+    ``general``. A long one is read whole. Rows are judged independently, so repeated ones agree.
     """
-    words = F.col("n_tokens")
-    vocabulary = F.lit(sorted({word for listed in keywords.values() for word in listed})).cast("array<string>")
-    # The two results hold their own intermediate arrays, so no other column of the input is overwritten.
-    counted = docs.withColumn("n_tokens", split_words(F.lower(whole_text()))).withColumns(
-        {"n_tokens": F.size(words).cast("long"), "topic": F.array_intersect(words, vocabulary)}
+    given, words, added = {name.lower() for name in docs.columns}, F.col("words"), {}
+    if "n_tokens" not in given:
+        added["n_tokens"] = F.size(words).cast("long")
+    if "topic" not in given:
+        added["topic"] = (model or fit_topics(docs)).topic_of(F.col("lang"), words)
+    if not added:
+        return docs
+    return unboxed(docs.select(F.struct("*").alias("row"), _language(docs), _words().alias("words")), added)
+
+
+def _words() -> Column:
+    return split_words(F.lower(whole_text()))
+
+
+def _language(docs: DataFrame) -> Column:
+    given = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    return F.coalesce(given, F.lit(UNKNOWN)).alias("lang")
+
+
+def _vocabulary(uses: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """The words to cluster, with their ``n_docs`` and a ``number`` from 0, the most frequent first."""
+    counts = uses.where(F.length("word") <= _LONGEST_WORD).groupBy("lang", "word").agg(F.count("*").alias("n_docs"))
+    counts = scratch.table(counts.where("n_docs > 1"))
+    languages = counts.where("word = ''").selectExpr("lang", "n_docs AS n_all")
+    telling = join_lookup(counts, languages, ["lang"]).where(F.col("n_docs") <= _COMMONEST * F.col("n_all"))
+    order = F.desc("n_docs"), "lang", "word"
+    return telling.orderBy(*order).limit(size).withColumn("number", F.row_number().over(Window.orderBy(*order)) - 1)
+
+
+def _regrouped(bags: DataFrame, words: Sequence[Row], model: TopicModel) -> TopicModel:
+    """Give every document its topic, count the words by topic, and give every word its topic in turn."""
+    numbered = ((lang, *own) for lang, topics in model.topics.items() for own in enumerate(topics))
+    places = {(lang, word): place for lang, place, topic in numbered for word in topic.words}
+    by_number = F.from_json(F.lit(json.dumps([places[word.lang, word.word] for word in words])), "array<int>")
+    lang, n_known = F.col("lang"), F.size("numbers")
+    topic = let(
+        F.transform("numbers", lambda number: by_number[number]),
+        lambda own: model.best_place(lang, n_known, lambda _, place: n_known - F.size(F.array_remove(own, place))),
     )
-    votes = F.array(F.lit(0), *(F.size(F.array_intersect("topic", F.lit(list(own)))) for own in keywords.values()))
-    winner = F.array_position(votes, F.array_max(votes)).cast("int")
-    return counted.withColumn("topic", F.element_at(F.lit([GENERAL, *keywords]), winner))
+    uses = bags.withColumn("topic", topic).select("topic", F.explode("numbers").alias("number"))
+
+    by_word, by_language = defaultdict(Counter), defaultdict(Counter)
+    for number, place, count in uses.groupBy("number", "topic").count().collect():
+        by_word[number][place] = count
+        by_language[words[number].lang][place] += count
+
+    def best(word: Row) -> int:
+        own, totals = by_word[word.number], by_language[word.lang]
+        return max(sorted(own), key=lambda place: own[place] * totals.total() - word.n_docs * totals[place])
+
+    return _model(words, list(map(best, words)))
+
+
+def _model(words: Sequence[Row], clusters: Sequence[int]) -> TopicModel:
+    members, totals, topics = defaultdict(list), Counter(), defaultdict(list)
+    for word, cluster in zip(words, clusters, strict=True):
+        members[word.lang, cluster].append(word)
+        totals[word.lang] += word.n_docs
+    for (lang, _), own in members.items():
+        share = sum(word.n_docs for word in own) / totals[lang]
+        topics[lang].append(Topic(f"{lang}/{own[0].word}", share, tuple(word.word for word in own)))
+    return TopicModel(dict(topics))

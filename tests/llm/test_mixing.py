@@ -1,17 +1,21 @@
 """Raking against the same sweeps in NumPy, and samples against their targets."""
 
 import random
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import mix_sources
+from mansard.llm import mixing
 from mansard.llm.mixing import Tempered, plan_mix, rake, sample_mix
 from mansard.llm.queries import source_mix
-from mansard.llm.topics import with_tokens_and_topic
+from mansard.llm.topics import fit_topics, with_tokens_and_topic
 from tests.compare import assert_same_rows
-from tests.llm.corpora import assert_clashing_columns_intact, documents, table, with_clashing_columns
+from tests.llm.corpora import assert_clashing_columns_intact, documents, odd_rows, table, with_clashing_columns
 
 TARGETS = {"source": {"web": 5, "books": 3, "code": 2}, "lang": {"en": 1, "fr": 1}, "topic": {"x": 3, "y": 1}}
 
@@ -80,38 +84,112 @@ def test_contradicting_targets_end_without_a_limit_and_each_row_has_its_misfit(s
     assert "still missed" in caplog.text
 
 
-def test_one_stray_document_does_not_set_the_size_of_the_mix(spark, tmp_path):
+def test_one_stray_document_neither_sets_the_size_of_the_mix_nor_is_blown_up(spark, tmp_path):
     rows = [(doc_id, "word " * 50, "web", "en") for doc_id in range(2000)] + [(2000, "word " * 10, None, "en")]
     docs = table(spark, rows, doc_id=pa.int64(), **dict.fromkeys(("text", "source", "lang"), pa.string()))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     planned = source_mix(spark, str(tmp_path)).toPandas().set_index("doc_id")
     expected_tokens = planned.n_tokens * planned.rate
     assert expected_tokens.sum() == pytest.approx(100_010 / 2)
-    assert expected_tokens[2000] / expected_tokens.sum() == pytest.approx(1 / 101)
+    assert planned.rate[2000] == pytest.approx(0.5)
 
     mix = mix_sources(spark, docs, str(tmp_path)).toPandas()
     assert mix.n_tokens.sum() == pytest.approx(100_010 / 2, rel=0.07)
     assert mix.doc_id.value_counts().to_dict() == planned.n_copies[planned.sampled].to_dict()
 
 
+def test_negligible_values_are_tempered_as_one(spark):
+    rows = [(0, "web", "en", "x", 9_000)] + [(i, f"stray {i}", "en", "x", 5 + 10 * (i % 2)) for i in range(1, 101)]
+    shares = {row.cell[0]: row.share for row in rake(profiles(spark, rows), {"source": Tempered(0.5)}).collect()}
+    assert [shares[name] for name in ("web", "stray 1", "stray 2")] == pytest.approx([0.75, 0.00375, 0.00125])
+
+
+def test_topics_are_tempered_within_their_language(spark, caplog):
+    rows = [(1, "web", "en", "a", 800), (2, "web", "en", "b", 100), (3, "web", "fr", "c", 100)]
+    cells = rake(profiles(spark, rows), {"lang": {"en": 3, "fr": 2}, "topic": Tempered(0, within="lang")}).collect()
+    assert {row.cell[1]: row.share for row in cells} == pytest.approx({"a": 0.3, "b": 0.3, "c": 0.4})
+    assert "still missed" not in caplog.text
+
+
+def test_sweeps_in_one_row_equal_distributed_ones(spark, monkeypatch):
+    dice = random.Random(1)
+    rows = [(i, *(dice.choice(list(own)) for own in TARGETS.values()), 10 ** dice.randrange(5)) for i in range(14)]
+    in_one_row = rake(profiles(spark, rows), TARGETS, max_sweeps=4).collect()
+    monkeypatch.setattr(mixing, "CELLS_IN_ONE_ROW", 0)
+    assert_same_rows(rake(profiles(spark, rows), TARGETS, max_sweeps=4), in_one_row)
+
+
+def test_thousands_of_sweeps_take_a_few_jobs(spark, monkeypatch):
+    """These targets are met only in the limit in which one cell is empty, so the misfit falls like 1 / sweeps."""
+    measured, sweep = [], mixing._sweep
+    monkeypatch.setattr(mixing, "_sweep", lambda *given: measured.append(1) or sweep(*given))
+    docs = profiles(spark, [(1, "web", "en", "x", 5), (2, "books", "fr", "x", 5), (3, "books", "en", "x", 5)])
+    cells = rake(docs, {"source": Tempered(0), "lang": Tempered(0)}).collect()
+    assert max(cell.misfit for cell in cells) <= 1e-4 and len(measured) <= 5
+
+
 def test_an_empty_table(spark):
     assert sample_mix(profiles(spark, [])).collect() == []
 
 
-def test_tokens_and_topics(spark):
-    rows = [(1, None), (2, "Buy, buy, buy: the API key."), (3, "server law"), (4, "word " * 100_000)]
-    described = with_tokens_and_topic(with_clashing_columns(documents(spark, rows))).collect()
-    expected = [(1, 0, "general"), (2, 6, "technical"), (3, 2, "legal"), (4, 100_000, "general")]
-    assert_same_rows([(row.doc_id, row.n_tokens, row.topic) for row in described], expected)
+def test_planted_topics_are_learnt_in_each_language_and_assigned_by_their_words(spark):
+    dice, rows, planted = random.Random(0), [], {}
+    for doc_id in range(900):
+        lang, theme = planted[doc_id] = dice.choice(["en", "fr", None]), dice.choice("abc")
+        words = [f"{theme}{dice.randrange(60)}" for _ in range(20)] + [f"any{dice.randrange(200)}" for _ in range(10)]
+        rows.append((doc_id, "The, " + " ".join(words).upper(), lang))
+    rows += [(doc_id, text, "de") for doc_id, text in odd_rows("A1 a2.")]
+    docs = with_clashing_columns(table(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string()))
+    model = fit_topics(docs)
+    described = with_tokens_and_topic(docs, model).collect()
     assert_clashing_columns_intact(described)
 
+    members = defaultdict(Counter)
+    for row in described:
+        words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (row.text or "").lower())
+        topics = model.topics[row.lang or "unknown"]
+        counts = [len(set(words) & set(topic.words)) for topic in topics]
+        excess = [count - sum(counts) * topic.share for count, topic in zip(counts, topics, strict=True)]
+        assert row.topic == (topics[excess.index(max(excess))].name if any(counts) else "general")
+        assert row.n_tokens == len(words)
+        members[row.topic][planted.get(row.doc_id)] += 1
+    assert sum(max(own.values()) for own in members.values()) > 0.97 * len(rows)
+    assert not any("the" in topic.words for topics in model.topics.values() for topic in topics)
+
+
+def test_a_given_topic_and_token_count_are_used(spark, tmp_path):
+    docs = profiles(spark, [(1, "web", "en", "mine", 1000), (2, "web", "en", None, 10)])
+    docs = docs.withColumn("text", F.lit("a b"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    common, rare = source_mix(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert (common.topic, common.n_tokens) == ("mine", 1000) and rare.rate / common.rate == pytest.approx(100**0.1)
+    assert {row.topic for row in mix_sources(spark, docs, str(tmp_path)).collect()} <= {"mine", None}
+    assert_same_rows(with_tokens_and_topic(docs.drop("n_tokens")).select("topic", "n_tokens"), [("mine", 2), (None, 2)])
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, "alone")]])
+def test_without_common_words_or_a_language_every_topic_is_general(spark, rows):
+    assert [row.topic for row in with_tokens_and_topic(documents(spark, rows)).collect()] == ["general"] * len(rows)
+
 
 def test_the_report_on_the_sample_corpus_meets_its_tempered_targets(spark, medium_tables, sample_rows):
     planned = source_mix(spark, medium_tables).toPandas()
     expected_tokens = planned.n_tokens * planned.rate
     assert planned.probability.equals(planned.rate.clip(upper=1))
-    assert len(planned) == len(sample_rows) and planned.probability.max() == pytest.approx(1)
-    for name, exponent in {"source": 0.5, "lang": 0.7, "topic": 0.9}.items():
-        wanted = planned.groupby(name).n_tokens.sum().to_numpy() ** exponent
-        reached = expected_tokens.groupby(planned[name]).sum().to_numpy()
-        assert reached / reached.sum() == pytest.approx(wanted / wanted.sum(), rel=1e-3)
+    assert len(planned) == len(sample_rows) and expected_tokens.sum() == pytest.approx(planned.n_tokens.sum() / 2)
+    assert planned.topic.value_counts(normalize=True).max() < 0.25
+
+    def tempered(rows, name, exponent):
+        natural = rows.groupby(name).n_tokens.sum() / rows.n_tokens.sum()
+        pool, weights = natural[natural < 0.005], natural[natural >= 0.005] ** exponent
+        pooled = pool.sum()
+        for_pool = pooled if pooled <= 0.005 else pooled**exponent / (pooled**exponent + weights.sum())
+        return Counter(dict(for_pool * pool / pool.sum()) | dict((1 - for_pool) * weights / weights.sum()))
+
+    wanted = {"source": tempered(planned, "source", 0.5), "lang": tempered(planned, "lang", 0.7), "topic": Counter()}
+    for lang, own in planned.groupby("lang"):
+        for name, share in tempered(own, "topic", 0.9).items():
+            wanted["topic"][name] += wanted["lang"][lang] * share
+    for name, shares in wanted.items():
+        reached = expected_tokens.groupby(planned[name]).sum() / expected_tokens.sum()
+        assert dict(reached) == pytest.approx(shares, rel=1e-3)
