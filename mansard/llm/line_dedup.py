@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mansard.llm.documents import KEY, beside, key_columns, unboxed, whole_text
 from mansard.operators.columns import derive
 from mansard.operators.joins import join_lookup
-from mansard.workspace import Scratch
+from mansard.workspace import Scratch, scratch_table
 
 _PADDING = " \t\r\f\v"
 _WINDOW_HASH = ("high", "low")
@@ -23,7 +23,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
     A null, empty or shorter text has no window and is unchanged; the first two have no lines. A text that loses
     every line becomes empty. Of different texts under one id, the one with the smaller hash counts as earlier.
-    Fully repeated rows are one occurrence and remove nothing from each other. An empty table stays empty.
+    Fully repeated rows are one occurrence and remove nothing from each other. A long text is judged to its last line.
+    Other columns pass through. An empty table stays empty.
     """
     spans = F.coalesce("spans", F.array())
     columns = {
@@ -41,6 +42,25 @@ def without_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     return unboxed(survivors, {"text": F.col("remaining")})
 
 
+def uncut_texts(docs: DataFrame, originals: DataFrame) -> DataFrame:
+    """The ``doc_id`` and former ``text`` of each document that has lost lines, with its present ``cut_digest``.
+
+    The former text is the one under the same id in ``originals``, provided that it holds all the remaining lines. Null
+    ids, and ids with several texts, are left out. Only hashes of lines are shuffled to find them.
+    """
+
+    def outlined(rows: DataFrame) -> DataFrame:
+        lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.xxhash64(line)).alias("lines")
+        by_id = rows.where("doc_id IS NOT NULL").select(*key_columns(), lines).groupBy("doc_order")
+        return by_id.agg(F.expr("if(min(doc_digest) = max(doc_digest), min(doc_digest), NULL)"), F.first("lines"))
+
+    cut = outlined(docs).toDF("doc_order", "cut_digest", "remaining")
+    pairs = outlined(originals).toDF(*KEY, "lines").join(cut.hint("merge"), "doc_order")
+    changed = pairs.where("doc_digest != cut_digest AND size(array_except(remaining, lines)) = 0")
+    former = beside(originals, changed.select(*KEY, "cut_digest")).where("cut_digest IS NOT NULL")
+    return scratch_table(former.select("row.doc_id", "row.text", "cut_digest"), "uncut")
+
+
 def _cut(docs: DataFrame, window: int) -> DataFrame:
     """Each boxed row with its ``lines``, the ``spans`` to remove (null if none), and the ``remaining`` text."""
     if window < 1:

@@ -70,19 +70,32 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
     A text with fewer words than a shingle is one shingle. A null or wordless text has none and is linked with
     nothing. Rows with the same id are judged each on its own text. A group in which no row has an id has a null
-    ``component_id`` and is kept. Other columns are ignored. An empty table stays empty.
+    ``component_id`` and is kept. A long text is sketched and confirmed whole.
+    Other columns are ignored. An empty table stays empty.
     """
     with Scratch(docs.sparkSession, "minhash") as scratch:
         return scratch_table(_Grouping(docs, similarity, scratch).report(), "near-duplicates")
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group, with all its columns: one with the smallest id."""
-    grouped = near_duplicate_groups(docs, similarity).where("group_size > 1")
-    keys = checkpoint(grouped.groupBy(*KEY, "group").agg(F.count("*").alias("n_rows")))
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), *, uncut: DataFrame | None = None
+) -> DataFrame:
+    """Exactly one row of each group, with all its columns: one with the smallest id.
+
+    Removing repeated lines leaves only a stub of a near copy, which no longer resembles its original. Given the former
+    texts as ``uncut`` (see :func:`mansard.llm.line_dedup.uncut_texts`), such a row is judged by both its texts, and
+    stays only if it is the earliest in the groups of both.
+    """
+    texts = docs.select("doc_id", "text")
+    groups = near_duplicate_groups(texts if uncut is None else texts.union(uncut.select(texts.columns)), similarity)
+    keys = groups.where("group_size > 1").groupBy(*KEY, "group").agg(F.count("*").alias("n_rows"))
+    if uncut is not None:
+        keys = keys.join(uncut.select(*key_columns(), "cut_digest").distinct().hint("merge"), list(KEY), "left")
+        keys = keys.withColumn("doc_digest", F.coalesce("cut_digest", "doc_digest"))
+    keys = checkpoint(keys)
     winners = keys.groupBy("group").agg(F.min(F.struct(*KEY)).alias("winner"))
-    wins = (F.struct(*KEY) == F.col("winner")).alias("wins")
-    boxed = beside(docs, join_lookup(keys, winners, ["group"]).select(*KEY, "n_rows", wins))
+    verdicts = F.max("n_rows").alias("n_rows"), F.every(F.struct(*KEY) == F.col("winner")).alias("wins")
+    boxed = beside(docs, join_lookup(keys, winners, ["group"]).groupBy(*KEY).agg(*verdicts))
     one_of_each_repeat = boxed.where("wins AND n_rows > 1").dropDuplicates(list(KEY))
     return unboxed(boxed.where("wins IS NULL OR (wins AND n_rows = 1)").unionByName(one_of_each_repeat))
 

@@ -1,21 +1,31 @@
 """The five stages together, on the small sample corpus with planted cases that are made up for the test."""
 
+import random
 import shutil
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from mansard.llm.queries import read_table
 from mansard.workspace import scratch_table
-from tests.llm.corpora import CLASHING_NAMES, assert_clashing_columns_intact, odd_rows
+from tests.compare import assert_same_rows
+from tests.llm.corpora import (
+    CLASHING_NAMES,
+    assert_clashing_columns_intact,
+    documents,
+    odd_rows,
+    sentences,
+    with_clashing_columns,
+)
 
 JUNK, REPEATED_LINES, ORIGINAL, NEAR_COPY, LEAK = range(5000, 5005)
 
 
-def corpus_folder(folder, small_tables, documents):
-    pq.write_table(documents, folder / "documents.parquet")
+def corpus_folder(folder, small_tables, corpus):
+    pq.write_table(corpus, folder / "documents.parquet")
     for name in ("labels", "benchmark"):
         shutil.copyfile(f"{small_tables}/{name}.parquet", folder / f"{name}.parquet")
     return str(folder)
@@ -40,10 +50,10 @@ def planted(tmp_path, small_tables):
         LEAK: f"{fresh(texts[3])} {item}",
     }
     rows = [{"doc_id": doc_id, "text": text} for doc_id, text in [*cases.items(), *odd_rows(fresh(texts[4]))]]
-    documents = pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)])
+    corpus = pa.concat_tables([given, pa.Table.from_pylist(rows, given.schema)])
     for name in CLASHING_NAMES:
-        documents = documents.append_column(name, pa.repeat("mine", len(documents)))
-    return corpus_folder(tmp_path, small_tables, documents)
+        corpus = corpus.append_column(name, pa.repeat("mine", len(corpus)))
+    return corpus_folder(tmp_path, small_tables, corpus)
 
 
 def test_each_stage_removes_its_case(spark, planted):
@@ -65,6 +75,54 @@ def test_each_stage_removes_its_case(spark, planted):
     assert kept["mixing"] and kept["mixing"].keys() < kept["decontamination"].keys()
 
 
+def test_a_near_copy_goes_even_after_its_shared_lines_were_cut(spark, tmp_path, any_size):
+    dice = random.Random(0)
+    lines, own, footer = sentences(dice, 40), sentences(dice, 60), sentences(dice, 3)
+    stub = [*lines[:20], *sentences(dice, 3), *lines[23:]]
+    texts = {1: lines, 2: stub, 3: footer, 4: own + footer, 5: [*sentences(dice, 20), *lines[:10]], 6: [" ".join(own)]}
+    documents(spark, [(i, "\n".join(text)) for i, text in texts.items()]).write.parquet(f"{tmp_path}/documents.parquet")
+    folder = str(tmp_path)
+    cut = scratch_table(corpus_pipeline.deduplicate_lines(spark, read_table(spark, folder, "documents"), folder), "cut")
+    assert cut.where("doc_id = 2").first().text == "\n".join(stub[20:23])
+    kept = corpus_pipeline.deduplicate_documents(spark, cut, folder)
+    assert_same_rows(kept, cut.where("doc_id IN (1, 3, 4, 5)"))
+
+
+TEXT = "\n".join(sentences(random.Random(5), 6))
+ODD = odd_rows(TEXT)
+WITHOUT_LAST_COPY = [row for row in ODD if row != (None, TEXT)]
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [("line_dedup", WITHOUT_LAST_COPY), ("near_dedup", set(WITHOUT_LAST_COPY)), ("decontamination", ODD)],
+    ids=["line_dedup", "near_dedup", "decontamination"],
+)
+def test_odd_rows_given_straight_to_a_filtering_stage(spark, small_tables, name, expected):
+    stage = dict(corpus_pipeline.STAGES)[name]
+    kept = stage(spark, with_clashing_columns(documents(spark, ODD)), small_tables).collect()
+    assert_same_rows([row[:2] for row in kept], expected)
+    assert_clashing_columns_intact(kept)
+
+
+def test_the_quality_stage_treats_equal_texts_alike_whatever_their_ids(spark, planted):
+    docs = read_table(spark, planted, "documents")
+    kept = corpus_pipeline.keep_good_quality(spark, docs, planted).collect()
+    accepted = {row.text or "" for row in kept}
+    assert_same_rows(kept, [row for row in docs.collect() if (row.text or "") in accepted])
+    assert sum(row.doc_id in (9003, None) for row in kept) >= 3
+
+
+def test_the_mixing_stage_draws_repeated_rows_alike_and_takes_null_for_a_value(spark, small_tables):
+    rows = ODD + [(doc_id, None) for doc_id in range(200)] * 2
+    docs = documents(spark, rows).withColumns(dict.fromkeys(("source", "lang", "topic"), F.lit(None).cast("string")))
+    mix = corpus_pipeline.mix_sources(spark, with_clashing_columns(docs), small_tables).collect()
+    assert_clashing_columns_intact(mix)
+    drawn = {row[:2] for row in mix}
+    assert_same_rows([row[:2] for row in mix], [row for row in rows if row in drawn])
+    assert 70 < len(drawn) < 140 and [row.rate for row in mix] == pytest.approx([0.5] * len(mix))
+
+
 def test_an_empty_corpus(spark, tmp_path, small_tables):
     empty = pq.read_table(f"{small_tables}/documents.parquet").slice(0, 0)
     assert corpus_pipeline.run(spark, corpus_folder(tmp_path, small_tables, empty)).collect() == []
