@@ -1,6 +1,8 @@
 """From raw documents to a training mix, in five stages of ``mansard.llm``.
 
-A stage takes the session, the documents that the stage before it kept, and the folder of the corpus's tables.
+A stage takes the session, the documents that the stage before it kept, and the folder of the corpus's tables. In every
+stage a null text counts as empty, a long text is judged whole, further columns pass through whatever their names, and
+an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.llm.decontamination import drop_contaminated
-from mansard.llm.line_dedup import without_repeated_lines
+from mansard.llm.line_dedup import uncut_texts, without_repeated_lines
 from mansard.llm.mixing import BUDGET_SHARE, sample_mix
 from mansard.llm.near_dedup import drop_near_duplicates
 from mansard.llm.quality import drop_low_quality, fit_quality
@@ -22,27 +24,45 @@ from mansard.workspace import scratch_table
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality rules from the labels that are not held out, and drop what they reject; without labels, nothing."""
+    """Learn quality rules from the labels that are not held out, and drop what they reject; without labels, nothing.
+
+    Each row is judged by its text alone, so equal texts share their fate whatever their ids. The empty text is judged
+    on statistics that are all 0.
+    """
     return drop_low_quality(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the three-line windows that occur earlier, drop the documents that this empties, and recount ``n_chars``."""
+    """Cut the three-line windows that occur earlier, drop the documents that this empties, and recount ``n_chars``.
+
+    A row without an id comes last. Fully repeated rows cut nothing from each other. Null, empty and blank texts stay.
+    """
     return without_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the earliest of each group whose five-word shingles are 80% alike. Wordless texts are in no group."""
-    return drop_near_duplicates(docs)
+    """Keep the earliest of each group whose five-word shingles are 80% alike. Wordless texts are in no group and stay.
+
+    A document that has lost lines is compared by its former text too, so that the stub of a near copy goes with it. Of
+    fully repeated rows one stays, and a row without an id comes last.
+    """
+    return drop_near_duplicates(docs, uncut=uncut_texts(docs, read_table(spark, sf_dir, "documents")))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Each row is judged by its text alone, whether its id is null or repeated. Wordless texts stay.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw ``BUDGET_SHARE`` of the tokens with balanced sources, languages and topics; rare documents repeat."""
+    """Draw ``BUDGET_SHARE`` of the tokens with balanced sources, languages and topics; rare documents repeat.
+
+    A given ``topic`` or ``n_tokens`` is used, and otherwise derived from the texts. A null source, language or topic is
+    ``unknown``. Fully repeated rows draw alike. Wordless texts are drawn at the rate of their kind, if it has tokens.
+    """
     return sample_mix(with_tokens_and_topic(docs), budget_share=BUDGET_SHARE)
 
 
