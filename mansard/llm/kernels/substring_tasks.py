@@ -1,6 +1,6 @@
 """The tasks of substring deduplication; ``mansard.llm.substring_dedup`` says how they fit together.
 
-A block sends one row of arrays to each shard and gets one row back. A row per anchor would be five times as large.
+A block has one row of arrays for each shard and gets one row back. The rows travel in parcels.
 """
 
 from __future__ import annotations
@@ -28,12 +28,17 @@ from mansard.llm.kernels.arrays import (
 from mansard.llm.kernels.bucket_refinement import sort_suffixes
 
 BLOCKS = "doc_ids array<long>, orders array<long>, lengths array<long>, data binary"
-ANCHORS = "block long, shard long, tags array<int>, counts array<short>"
-SHARED = "block long, shard long, tags array<int>, crowded array<boolean>"
-SEGMENTS = "block long, shard long, tags array<short>, counts array<short>, orders array<long>, data binary"
-VERDICTS = "block long, shard long, bits binary"
 DOCUMENTS = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
+_ADDRESSES = {"block": pa.int64(), "shard": pa.int64()}
+_INTS, _SHORTS = pa.list_(pa.int32()), pa.list_(pa.int16())
+ANCHORS = pa.schema(_ADDRESSES | {"tags": _INTS, "counts": _SHORTS})
+SHARED = pa.schema(_ADDRESSES | {"tags": _INTS, "crowded": pa.list_(pa.bool_())})
+SEGMENTS = pa.schema(
+    _ADDRESSES | {"tags": _SHORTS, "counts": _SHORTS, "orders": pa.list_(pa.int64()), "data": pa.binary()}
+)
+VERDICTS = pa.schema(_ADDRESSES | {"bits": pa.binary()})
+
 MAX_COUNT = 2**15 - 1
 
 _CODEC = "zstd"
@@ -60,14 +65,13 @@ class SubstringTasks:
                 columns = {name: as_lists([0, len(texts)], values) for name, values in lists.items()}
                 yield pa.record_batch(columns | {"data": [pa.compress(b"".join(texts), _CODEC, asbytes=True)]})
 
-    def list_anchors(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_anchors(self, row: pa.RecordBatch) -> pa.Table:
         """Tell each shard which of its anchors a block holds, and in how many segments."""
-        for row in (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows)):
-            routes, counts = distinct(self._routes(self._open(row).segments()))
-            firsts, sizes = runs(routes >> 32)
-            lists = {"tags": routes.astype(np.int32), "counts": np.minimum(counts, MAX_COUNT).astype(np.int16)}
-            columns = {name: as_lists(offsets(sizes), values) for name, values in lists.items()}
-            yield pa.record_batch(_addresses(row, routes[firsts] >> 32) | columns)
+        routes, counts = distinct(self._routes(self._open(row).segments()))
+        firsts, sizes = runs(routes >> 32)
+        lists = {"tags": routes.astype(np.int32), "counts": np.minimum(counts, MAX_COUNT).astype(np.int16)}
+        columns = {name: as_lists(offsets(sizes), values) for name, values in lists.items()}
+        return pa.table(_addresses(row, routes[firsts] >> 32) | columns)
 
     def find_shared(self, anchors: pa.Table) -> pa.Table:
         """Answer each block with those of its anchors that occur more than once in the corpus."""
@@ -77,7 +81,8 @@ class SubstringTasks:
         shared = np.flatnonzero(totals > 1)
         lists = {"tags": tags[shared], "crowded": totals[shared] > self.crowded_above}
         columns = {name: as_lists(np.searchsorted(shared, bounds), values) for name, values in lists.items()}
-        return pa.table({"block": anchors["block"], "shard": anchors["shard"]} | columns)
+        answers = pa.table({"block": anchors["block"], "shard": anchors["shard"]} | columns)
+        return answers.filter(pc.greater(pc.list_value_length(answers["tags"]), 0))
 
     def send_segments(self, row: pa.Table, shared: pa.Table) -> pa.Table:
         """Send the bytes around a block's shared anchors to the shards that sort them."""
@@ -117,13 +122,13 @@ class SubstringTasks:
         bits = [np.packbits(repeated[start:end]).tobytes() for start, end in pairwise(window_bounds[rows])]
         return pa.table({"block": segments["block"], "shard": segments["shard"], "bits": bits})
 
-    def remove_windows(self, row: pa.Table, answers: pa.Table) -> pa.Table:
+    def remove_windows(self, row: pa.Table, shared: pa.Table, verdicts: pa.Table) -> pa.Table:
         """Cut the repeated windows out of a block's documents, given both kinds of answer."""
         block = self._open(row)
-        segments, folds = self._outgoing(block, answers.filter(pc.is_null(answers["bits"])))
-        verdicts = answers.filter(pc.is_valid(answers["bits"])).sort_by("shard")["bits"].to_pylist()
+        segments, folds = self._outgoing(block, shared)
+        by_shard = verdicts.sort_by("shard")["bits"].to_pylist()
         repeated = np.zeros(len(block.data), bool)
-        for bounds, bits in zip(pairwise(offsets(runs(self._shards(segments))[1])), verdicts, strict=True):
+        for bounds, bits in zip(pairwise(offsets(runs(self._shards(segments))[1])), by_shard, strict=True):
             windows = segments.take(slice(*bounds)).windows()
             repeated[windows] = np.unpackbits(np.frombuffer(bits, np.uint8), count=len(windows))
         for copies in reversed(folds):

@@ -10,30 +10,41 @@ matters, and those have the same anchor, so the array falls apart into shards th
 4. Each shard sorts its suffixes by bucket-pointer refinement and finds each bucket's earliest document.
 5. The verdicts return to the blocks, which cut their documents.
 
-Hashes only route bytes and never decide that two strings are equal, so the result is exact.
+Blocks and shards exchange a bounded number of parcels each, through relays if need be, so the shuffled rows grow in
+proportion to the corpus. Hashes only route bytes and never decide that two strings are equal, so the result is exact.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mansard.llm.documents import doc_order, whole_text
 from mansard.llm.kernels import substring_tasks as schemas
 from mansard.llm.kernels.bucket_refinement import GRAM_BYTES
+from mansard.llm.kernels.parcels import PARCELS, Exchange
 from mansard.llm.kernels.substring_tasks import MAX_COUNT, SubstringTasks
 from mansard.workspace import Scratch
 
 _TEXT_BYTES_PER_ANCHOR_SHARD = 32 * 2**20
 _SEGMENT_BYTES_PER_SHARD = 16 * 2**20
+_TAG_BYTES = 4
+_MOST_TASKS = 100_000
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, *, block_bytes: int = 4 * 2**20, crowded_above: int = 4096
+    docs: DataFrame,
+    min_bytes: int = 50,
+    *,
+    block_bytes: int = 4 * 2**20,
+    crowded_above: int = 4096,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Remove each UTF-8 byte that lies in a string of ``min_bytes`` which an earlier document also holds.
 
@@ -41,10 +52,10 @@ def remove_repeated_substrings(
     ``n_bytes``, ``n_removed``, the maximal removed ``spans`` as byte offsets, the ``kept`` bytes, and those as
     ``text``, where the rest of a character that was cut becomes U+FFFD.
 
-    A very long text is a block of its own and is searched whole.
-    A null text is empty. Repeats within one document stay, and rows with the same id remove nothing from each
-    other. Other columns are ignored. An empty table stays empty. ``block_bytes`` and ``crowded_above``, the number
-    of segments beyond which an anchor is spread out, change only how the work is divided.
+    A null text is empty, and a very long one is a block of its own. Repeats within one document stay, and rows with the
+    same id remove nothing from each other. Other columns are ignored. An empty table stays empty. ``block_bytes``,
+    ``crowded_above``, the number of segments beyond which an anchor is spread out, and ``fan_out``, the parcels that a
+    block or shard sends, change only how the work is divided.
     """
     if not GRAM_BYTES <= min_bytes <= MAX_COUNT or crowded_above >= MAX_COUNT:
         raise ValueError(f"min_bytes must be at least {GRAM_BYTES}; it and crowded_above must be below {MAX_COUNT}.")
@@ -59,15 +70,29 @@ def remove_repeated_substrings(
     blocks, measured = scratch.measured(packed, size=F.expr("sum(aggregate(lengths, 0L, (total, n) -> total + n))"))
     tasks = replace(tasks, anchor_shards=max(least_shards, (measured["size"] or 0) // _TEXT_BYTES_PER_ANCHOR_SHARD))
 
-    anchors = blocks.mapInArrow(tasks.list_anchors, schemas.ANCHORS)
-    answers = _by_shard(anchors, tasks.find_shared, schemas.SHARED)
-    shared, measured = scratch.measured(answers.where("size(tags) > 0"), size=F.sum(F.size("tags")) * min_bytes)
-    tasks = replace(tasks, segment_shards=max(least_shards, (measured["size"] or 0) // _SEGMENT_BYTES_PER_SHARD))
+    n_blocks = max(measured["rows"], 1)
 
-    segments = _by_block(blocks, shared, tasks.send_segments, schemas.SEGMENTS)
-    verdicts = _by_shard(segments, tasks.judge_windows, schemas.VERDICTS)
-    answers = shared.unionByName(verdicts, allowMissingColumns=True)
-    cut = _by_block(blocks, answers, tasks.remove_windows, schemas.DOCUMENTS)
+    def round_trip(n_shards: int, questions: pa.Schema, answers: pa.Schema) -> tuple[Exchange, Exchange]:
+        there = Exchange(questions, "block", "shard", n_blocks, n_shards, fan_out)
+        return there, Exchange(answers, "shard", "block", n_shards, n_blocks, fan_out)
+
+    anchors, shared = round_trip(tasks.anchor_shards, schemas.ANCHORS, schemas.SHARED)
+    listed = blocks.mapInArrow(_row_by_row(tasks.list_anchors, anchors), PARCELS)
+    found, measured = scratch.measured(_ask_shards(listed, anchors, tasks.find_shared, shared), size=F.sum("size"))
+    segment_bytes = (measured["size"] or 0) // _TAG_BYTES * min_bytes
+    tasks = replace(tasks, segment_shards=max(least_shards, segment_bytes // _SEGMENT_BYTES_PER_SHARD))
+    segments, verdicts = round_trip(tasks.segment_shards, schemas.SEGMENTS, schemas.VERDICTS)
+
+    def send(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        return segments.pack(tasks.send_segments(block, shared.open(parcels)))
+
+    def remove(block: pa.Table, parcels: pa.Table) -> pa.Table:
+        earlier, later = parcels.filter(~pc.field("is_verdict")), parcels.filter(pc.field("is_verdict"))
+        return tasks.remove_windows(block, shared.open(earlier), verdicts.open(later))
+
+    judged = _ask_shards(_by_block(blocks, found, send, PARCELS), segments, tasks.judge_windows, verdicts)
+    answers = found.withColumn("is_verdict", F.lit(False)).union(judged.withColumn("is_verdict", F.lit(True)))
+    cut = _by_block(blocks, answers, remove, schemas.DOCUMENTS)
     return cut.select(
         "doc_id",
         "n_bytes",
@@ -78,13 +103,33 @@ def remove_repeated_substrings(
     )
 
 
-# Spark counts a function's parameters to decide whether to pass the key, so the methods are wrapped in lambdas.
-def _by_shard(rows: DataFrame, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    return rows.groupBy("shard").applyInArrow(lambda own: task(own), schema)
+def _row_by_row(task: Callable[[pa.RecordBatch], pa.Table], exchange: Exchange) -> Callable:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(batch.num_rows):
+                yield from exchange.pack(task(batch.slice(index, 1))).to_batches()
+
+    return apply
+
+
+def _ask_shards(parcels: DataFrame, there: Exchange, task: Callable[[pa.Table], pa.Table], back: Exchange) -> DataFrame:
+    """Bring the parcels to their shards, each of which has a task to itself, and route the answers to their blocks."""
+    arrived = _relayed(parcels, there).withColumn("shard", F.col("route").cast("int"))
+    shards = arrived.repartitionById(min(there.n_receivers, _MOST_TASKS), "shard").groupBy("shard")
+    return _relayed(shards.applyInArrow(lambda own: back.pack(task(there.open(own))), PARCELS), back)
+
+
+def _relayed(parcels: DataFrame, exchange: Exchange, level: int = 1) -> DataFrame:
+    """The parcels of the last level. A relay handles about as many bytes as one sender has sent."""
+    if level == exchange.n_levels:
+        return parcels
+    relay = F.pmod(F.xxhash64("sender"), F.lit(math.ceil(exchange.n_senders / exchange.n_routes(level))))
+    relays = parcels.withColumn("relay", relay).groupBy("route", "relay")
+    repacked = relays.applyInArrow(lambda own: exchange.pack(exchange.open(own), level + 1), PARCELS)
+    return _relayed(repacked, exchange, level + 1)
 
 
 def _by_block(
-    blocks: DataFrame, rows: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
+    blocks: DataFrame, parcels: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    pairs = blocks.groupBy("block").cogroup(rows.groupBy("block"))
-    return pairs.applyInArrow(lambda block, own: task(block, own), schema)
+    return blocks.groupBy("block").cogroup(parcels.groupBy("route")).applyInArrow(task, schema)

@@ -2,8 +2,11 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from mansard.llm.line_dedup import remove_repeated_lines, without_repeated_lines
 from mansard.llm.queries import repeated_lines
+from tests.builders import evaluate
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_clashing_columns_intact, documents, odd_rows, with_clashing_columns
 
@@ -45,6 +48,22 @@ def test_of_the_odd_rows_only_the_copy_without_an_id_is_emptied(spark):
     assert_clashing_columns_intact(kept.collect())
 
 
+def test_of_two_texts_under_one_id_the_one_with_the_smaller_hash_is_earlier(spark):
+    hashes = evaluate(spark, F.xxhash64, ["a\nb\nc\nx", "a\nb\nc\ny"])
+    earlier, later = sorted(hashes, key=hashes.get)
+    docs = documents(spark, [(1, later), (1, earlier)])
+    assert_same_rows(without_repeated_lines(docs), [(1, earlier), (1, later[-1])])
+
+
+def test_large_findings_return_to_the_texts_in_one_read(spark, tmp_path, as_if_huge, capsys):
+    documents(spark, [(1, "a\nb\nc")] + [(2, "a\nb\nc\nd")] * 40).write.parquet(f"{tmp_path}/docs")
+    cut = without_repeated_lines(spark.read.parquet(f"{tmp_path}/docs"))
+    cut.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan parquet") == 1 and "_salt" in plan
+    assert_same_rows(cut, [(1, "a\nb\nc")] + [(2, "d")] * 40)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 

@@ -6,11 +6,13 @@ import re
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mansard.llm.kernels.bucket_refinement import sort_suffixes
+from mansard.llm.kernels.parcels import Exchange
 from mansard.llm.queries import repeated_substrings
 from mansard.llm.substring_dedup import remove_repeated_substrings
 from tests.compare import assert_same_rows
@@ -52,7 +54,18 @@ def test_fifty_bytes_are_needed_and_never_span_documents(spark):
     assert_same_rows(result.select("doc_id", "text"), [*rows[:3], (4, "<>"), rows[4]])
 
 
-@pytest.mark.parametrize(("width", "division"), [(50, {}), (50, {"block_bytes": 3_000, "crowded_above": 3}), (9, {})])
+def test_a_sender_makes_no_more_parcels_than_the_fan_out_however_many_receivers_there_are():
+    rows = pa.table({"block": np.zeros(100_000, np.int64), "shard": np.arange(100_000)})
+    exchange = Exchange(rows.schema, "block", "shard", n_senders=1, n_receivers=len(rows), fan_out=64)
+    parcels = exchange.pack(rows)
+    assert exchange.n_levels == 3 and len(parcels) <= 64 and exchange.open(parcels).sort_by("shard") == rows
+    assert len(exchange.pack(exchange.open(parcels.slice(0, 1)), level=2)) <= 64
+
+
+@pytest.mark.parametrize(
+    ("width", "division"),
+    [(50, {}), (50, {"block_bytes": 3_000, "crowded_above": 3}), (50, {"block_bytes": 3_000, "fan_out": 3}), (9, {})],
+)
 def test_odd_and_repetitive_rows_match_brute_force(spark, width, division):
     dice = random.Random(1)
     passages = [prose(dice, dice.randint(6, 30)) for _ in range(8)] + ["a" * 300, "ab" * 90, "é" * 40]
