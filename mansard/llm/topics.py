@@ -2,7 +2,7 @@
 
 Documents and words are clustered together so as to maximise modularity (Ailem, Role and Nadif, 2015). A document goes
 to the topic whose words it has most in excess of chance, and a word to the topic whose documents have it most in excess
-of chance, in turn. Every pass counts over all documents.
+of chance, in turn. The texts are split into words once. Every pass then counts over all documents, as lists of numbers.
 
 Each language has topics of its own. Clustering across languages would only find the languages again.
 """
@@ -11,151 +11,114 @@ from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from mansard.llm.documents import unboxed, whole_text
+from mansard.llm.documents import KEY, beside, key_columns, unboxed, whole_text
 from mansard.llm.lambdas import let
 from mansard.llm.mixing import UNKNOWN
 from mansard.llm.positional_index import split_words
 from mansard.operators.joins import join_lookup
-from mansard.workspace import Scratch
+from mansard.workspace import Scratch, scratch_table
 
 GENERAL = "general"
 
 # A word in more of its language's documents says nothing about their topic.
 _COMMONEST = 0.5
-_LONGEST_WORD = 64
-_TOPICS = "map<string, array<struct<name: string, share: double, words: array<string>>>>"
 
 
-class Topic(NamedTuple):
-    """A topic's words, the most frequent first, and their ``share`` of the uses of all its language's topic words."""
+def learn_topics(docs: DataFrame, *, n_topics: int = 8, vocabulary_size: int = 2048, max_passes: int = 6) -> DataFrame:
+    """For every row: its key, ``n_tokens``, which counts its words, and its ``topic``, such as ``en/3``.
 
-    name: str
-    share: float
-    words: tuple[str, ...]
+    Each ``lang`` has up to ``n_topics``; a null or absent one is ``unknown``. Words are hashed to ``vocabulary_size``
+    slots. Each slot takes its word that is in most documents, but in at least two and in at most half of its
+    language's. Only that vocabulary and its counts by topic reach the driver.
 
+    The first topic wins a tie. A text without a word of the vocabulary, such as a null or empty one, is ``general``. A
+    long text is read whole, and repeated rows agree. Other columns are ignored. An empty table stays empty.
+    """
+    given = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
+    texts = docs.select(*key_columns(), F.coalesce(given, F.lit(UNKNOWN)).alias("lang"), "text")
+    hashed = texts.withColumn("terms", F.transform(_words(), lambda word: F.hash("lang", word)))
+    with Scratch(docs.sparkSession, "topics") as scratch:
+        counted = ("bigint(size(terms)) AS n_tokens", "array_distinct(terms) AS terms")
+        texts = scratch.table(hashed.selectExpr(*KEY, "lang", *counted))
+        words = _vocabulary(texts, vocabulary_size).collect()
+        terms = _by_slot({word.slot: word.term for word in words})
+        known = F.filter("terms", lambda term: F.get(terms, F.pmod(term, vocabulary_size)) == term)
+        slots = F.transform(known, lambda term: F.pmod(term, vocabulary_size))
+        bags = scratch.table(texts.select(*KEY, "lang", "n_tokens", slots.alias("slots")))
+
+        topics = {word.slot: word.slot % n_topics for word in words}
+        for _ in range(max_passes if words else 0):
+            topics, before = _topics_of_words(bags, _topic_of_bag(words, topics), words), topics
+            if topics == before:
+                break
+        name = F.when(F.size("slots") > 0, F.concat_ws("/", "lang", _topic_of_bag(words, topics))).otherwise(GENERAL)
+        return scratch_table(bags.select(*KEY, "n_tokens", name.alias("topic")), "topics")
 
-@dataclass(frozen=True)
-class TopicModel:
-    """The topics of each language. A topic is named after its language and its most frequent word."""
 
-    topics: Mapping[str, Sequence[Topic]]
+def with_tokens_and_topic(docs: DataFrame) -> DataFrame:
+    """Every row with ``n_tokens`` and ``topic``. Either is kept if it is there, and else is from :func:`learn_topics`.
 
-    def topic_of(self, lang: Column, words: Column) -> Column:
-        """The name of a text's topic. The first wins a tie, and a text without any topic's word is ``general``."""
+    Rows that agree in id and text but not in language all get the first of their topics.
+    """
+    missing = [name for name in ("n_tokens", "topic") if name not in map(str.lower, docs.columns)]
+    if "topic" not in missing:
+        return docs.withColumns({name: F.size(_words()).cast("long") for name in missing})
+    learnt = learn_topics(docs).groupBy(*KEY, "n_tokens").agg(F.min("topic").alias("topic"))
+    return unboxed(beside(docs, learnt), {name: F.col(name) for name in missing})
 
-        def choose(known: Column) -> Column:
-            best = self.best_place(lang, F.size(known), lambda own, _: F.size(F.array_intersect(own["words"], known)))
-            return F.when(F.size(known) > 0, F.get(self._of(lang), best)["name"])
 
-        return F.coalesce(let(F.array_intersect(F.flatten(self._of(lang)["words"]), words), choose), F.lit(GENERAL))
+def _words() -> Column:
+    return split_words(F.lower(whole_text()))
 
-    def best_place(self, lang: Column, n_known: Column, count: Callable[[Column, Column], Column]) -> Column:
-        """The place of the topic whose ``count`` among so many known words is furthest above its share."""
-        excess = F.transform(self._of(lang), lambda topic, place: count(topic, place) - n_known * topic["share"])
-        return let(excess, lambda own: F.array_position(own, F.array_max(own)).cast("int") - 1)
 
-    def _of(self, lang: Column) -> Column:
-        listed = {name: [topic._asdict() for topic in topics] for name, topics in self.topics.items()}
-        return F.try_element_at(F.from_json(F.lit(json.dumps(listed)), _TOPICS), lang)
+def _vocabulary(texts: DataFrame, size: int) -> DataFrame:
+    """The word of each ``slot``: its ``n_docs``, its ``term`` and its ``lang``."""
+    counts = texts.select("lang", F.explode("terms").alias("term")).groupBy("lang", "term").count().where("count > 1")
+    languages = texts.groupBy("lang").agg(F.count("*").alias("n_all"))
+    telling = join_lookup(counts, languages, ["lang"]).where(F.col("count") <= _COMMONEST * F.col("n_all"))
+    best = F.max(F.struct(F.col("count").alias("n_docs"), "term", "lang")).alias("best")
+    return telling.groupBy(F.pmod("term", size).alias("slot")).agg(best).select("slot", "best.*")
 
 
-def fit_topics(docs: DataFrame, *, n_topics: int = 8, vocabulary_size: int = 2048, max_passes: int = 6) -> TopicModel:
-    """Learn up to ``n_topics`` for each ``lang`` from the whole texts. A null or absent language is ``unknown``.
+def _topic_of_bag(words: Sequence[Row], topics: Mapping[int, int]) -> Column:
+    """The topic that has the most of a document's ``slots`` beyond its share of all the language's."""
+    uses = defaultdict(Counter)
+    for word in words:
+        uses[word.lang][topics[word.slot]] += word.n_docs
+    shares = {lang: [own[topic] / own.total() for topic in range(max(own) + 1)] for lang, own in uses.items()}
+    own_shares = F.try_element_at(_constant(shares, "map<string, array<double>>"), F.col("lang"))
 
-    The topics share out the ``vocabulary_size`` words that are in most documents, but in at least two and in at most
-    half of their language's. A language without such a word has no topics, and neither has an empty table. Only that
-    vocabulary and its counts by topic reach the driver.
-    """
-    with Scratch(docs.sparkSession, "topics") as scratch:
-        # Every document also has the empty word, whose count is thus that of its language's documents.
-        different = F.array_append(F.array_distinct(_words()), "").alias("words")
-        numbered = docs.select(F.monotonically_increasing_id().alias("entry"), _language(docs), different)
-        uses = numbered.select("entry", "lang", F.explode("words").alias("word"))
-        vocabulary = scratch.table(_vocabulary(uses, vocabulary_size, scratch))
-        known = uses.join(F.broadcast(vocabulary), ["lang", "word"])
-        bags = scratch.table(known.groupBy("entry", "lang").agg(F.collect_list("number").alias("numbers")))
-
-        words = sorted(vocabulary.collect(), key=lambda word: word.number)
-        model = _model(words, [word.number % n_topics for word in words])
-        for _ in range(max_passes if words else 0):
-            model, before = _regrouped(bags, words, model), model
-            if model == before:
-                break
-    return model
+    def excesses(held: Column) -> Column:
+        return F.transform(own_shares, lambda share, i: F.size(held) * (1 - share) - F.size(F.array_remove(held, i)))
 
+    by_slot = _by_slot(topics)
+    excess = let(F.transform("slots", lambda slot: by_slot[slot]), excesses)
+    return let(excess, lambda own: F.array_position(own, F.array_max(own)) - 1)
 
-def with_tokens_and_topic(docs: DataFrame, model: TopicModel | None = None) -> DataFrame:
-    """Every row with ``n_tokens``, its number of words, and its ``topic``. Either is kept if it is there already.
 
-    Unless a ``model`` is given, the topics are learnt from these documents. A null or empty text has no tokens and is
-    ``general``. A long one is read whole. Rows are judged independently, so repeated ones agree.
-    """
-    given, words, added = {name.lower() for name in docs.columns}, F.col("words"), {}
-    if "n_tokens" not in given:
-        added["n_tokens"] = F.size(words).cast("long")
-    if "topic" not in given:
-        added["topic"] = (model or fit_topics(docs)).topic_of(F.col("lang"), words)
-    if not added:
-        return docs
-    return unboxed(docs.select(F.struct("*").alias("row"), _language(docs), _words().alias("words")), added)
+def _topics_of_words(bags: DataFrame, topic_of_bag: Column, words: Sequence[Row]) -> dict[int, int]:
+    """For each slot, the topic whose documents use its word most often beyond their share of the language's uses."""
+    uses = bags.withColumn("topic", topic_of_bag).select("lang", "topic", F.explode("slots").alias("slot"))
+    by_word, by_language = defaultdict(Counter), defaultdict(Counter)
+    for lang, topic, slot, count in uses.groupBy("lang", "topic", "slot").count().collect():
+        by_word[slot][topic] += count
+        by_language[lang][topic] += count
 
+    def best(own: Counter, totals: Counter) -> int:
+        return max(sorted(own), key=lambda topic: own[topic] * totals.total() - own.total() * totals[topic])
 
-def _words() -> Column:
-    return split_words(F.lower(whole_text()))
+    return {word.slot: best(by_word[word.slot], by_language[word.lang]) for word in words}
 
 
-def _language(docs: DataFrame) -> Column:
-    given = F.col("lang").cast("string") if "lang" in docs.columns else F.lit(None)
-    return F.coalesce(given, F.lit(UNKNOWN)).alias("lang")
-
-
-def _vocabulary(uses: DataFrame, size: int, scratch: Scratch) -> DataFrame:
-    """The words to cluster, with their ``n_docs`` and a ``number`` from 0, the most frequent first."""
-    counts = uses.where(F.length("word") <= _LONGEST_WORD).groupBy("lang", "word").agg(F.count("*").alias("n_docs"))
-    counts = scratch.table(counts.where("n_docs > 1"))
-    languages = counts.where("word = ''").selectExpr("lang", "n_docs AS n_all")
-    telling = join_lookup(counts, languages, ["lang"]).where(F.col("n_docs") <= _COMMONEST * F.col("n_all"))
-    order = F.desc("n_docs"), "lang", "word"
-    return telling.orderBy(*order).limit(size).withColumn("number", F.row_number().over(Window.orderBy(*order)) - 1)
-
-
-def _regrouped(bags: DataFrame, words: Sequence[Row], model: TopicModel) -> TopicModel:
-    """Give every document its topic, count the words by topic, and give every word its topic in turn."""
-    numbered = ((lang, *own) for lang, topics in model.topics.items() for own in enumerate(topics))
-    places = {(lang, word): place for lang, place, topic in numbered for word in topic.words}
-    by_number = F.from_json(F.lit(json.dumps([places[word.lang, word.word] for word in words])), "array<int>")
-    lang, n_known = F.col("lang"), F.size("numbers")
-    topic = let(
-        F.transform("numbers", lambda number: by_number[number]),
-        lambda own: model.best_place(lang, n_known, lambda _, place: n_known - F.size(F.array_remove(own, place))),
-    )
-    uses = bags.withColumn("topic", topic).select("topic", F.explode("numbers").alias("number"))
+def _by_slot(values: Mapping[int, int]) -> Column:
+    return _constant([values.get(slot) for slot in range(max(values, default=0) + 1)], "array<int>")
 
-    by_word, by_language = defaultdict(Counter), defaultdict(Counter)
-    for number, place, count in uses.groupBy("number", "topic").count().collect():
-        by_word[number][place] = count
-        by_language[words[number].lang][place] += count
-
-    def best(word: Row) -> int:
-        own, totals = by_word[word.number], by_language[word.lang]
-        return max(sorted(own), key=lambda place: own[place] * totals.total() - word.n_docs * totals[place])
-
-    return _model(words, list(map(best, words)))
-
-
-def _model(words: Sequence[Row], clusters: Sequence[int]) -> TopicModel:
-    members, totals, topics = defaultdict(list), Counter(), defaultdict(list)
-    for word, cluster in zip(words, clusters, strict=True):
-        members[word.lang, cluster].append(word)
-        totals[word.lang] += word.n_docs
-    for (lang, _), own in members.items():
-        share = sum(word.n_docs for word in own) / totals[lang]
-        topics[lang].append(Topic(f"{lang}/{own[0].word}", share, tuple(word.word for word in own)))
-    return TopicModel(dict(topics))
+
+def _constant(value: list | dict, kind: str) -> Column:
+    """A literal that the optimiser parses from one text, because a long list would cost a call to the JVM per item."""
+    return F.from_json(F.lit(json.dumps(value)), kind)

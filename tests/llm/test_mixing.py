@@ -13,7 +13,7 @@ from corpus_pipeline import mix_sources
 from mansard.llm import mixing
 from mansard.llm.mixing import Tempered, plan_mix, rake, sample_mix
 from mansard.llm.queries import source_mix
-from mansard.llm.topics import fit_topics, with_tokens_and_topic
+from mansard.llm.topics import with_tokens_and_topic
 from tests.compare import assert_same_rows
 from tests.llm.corpora import assert_clashing_columns_intact, documents, odd_rows, table, with_clashing_columns
 
@@ -132,7 +132,7 @@ def test_an_empty_table(spark):
     assert sample_mix(profiles(spark, [])).collect() == []
 
 
-def test_planted_topics_are_learnt_in_each_language_and_assigned_by_their_words(spark):
+def test_planted_topics_are_learnt_in_each_language(spark):
     dice, rows, planted = random.Random(0), [], {}
     for doc_id in range(900):
         lang, theme = planted[doc_id] = dice.choice(["en", "fr", None]), dice.choice("abc")
@@ -140,21 +140,15 @@ def test_planted_topics_are_learnt_in_each_language_and_assigned_by_their_words(
         rows.append((doc_id, "The, " + " ".join(words).upper(), lang))
     rows += [(doc_id, text, "de") for doc_id, text in odd_rows("A1 a2.")]
     docs = with_clashing_columns(table(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string()))
-    model = fit_topics(docs)
-    described = with_tokens_and_topic(docs, model).collect()
+    described = with_tokens_and_topic(docs).collect()
     assert_clashing_columns_intact(described)
 
     members = defaultdict(Counter)
     for row in described:
-        words = re.findall(r"[0-9a-z\x80-\U0010ffff]+", (row.text or "").lower())
-        topics = model.topics[row.lang or "unknown"]
-        counts = [len(set(words) & set(topic.words)) for topic in topics]
-        excess = [count - sum(counts) * topic.share for count, topic in zip(counts, topics, strict=True)]
-        assert row.topic == (topics[excess.index(max(excess))].name if any(counts) else "general")
-        assert row.n_tokens == len(words)
+        assert row.n_tokens == len(re.findall(r"[0-9a-z\x80-\U0010ffff]+", (row.text or "").lower()))
+        assert row.n_tokens or row.topic == "general"
         members[row.topic][planted.get(row.doc_id)] += 1
-    assert sum(max(own.values()) for own in members.values()) > 0.97 * len(rows)
-    assert not any("the" in topic.words for topics in model.topics.values() for topic in topics)
+    assert len(described) == len(rows) and sum(max(own.values()) for own in members.values()) > 0.97 * len(rows)
 
 
 def test_a_given_topic_and_token_count_are_used(spark, tmp_path):
