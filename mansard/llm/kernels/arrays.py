@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -82,10 +84,19 @@ def shares(texts: pa.Array, max_bytes: int = SHARE_BYTES) -> Iterator[slice]:
         start = end
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. An idle worker would otherwise keep it while the JVM's tasks need it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(library := ctypes.CDLL(None), "malloc_trim"):
+        library.malloc_trim(0)
+
+
 def by_shares(kernel: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
     """Make a function of non-null texts take its batch share by share, which bounds its memory."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in shares(texts)])
+        results = pa.concat_arrays([kernel(texts[rows]) for rows in shares(texts)])
+        release_memory()
+        return results
 
     return apply

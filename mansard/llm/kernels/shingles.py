@@ -11,7 +11,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from mansard.llm.kernels.arrays import as_lists, as_structs, distinct, mix, offsets, ranges, shares
+from mansard.llm.kernels.arrays import (
+    SHARE_BYTES,
+    as_lists,
+    as_structs,
+    distinct,
+    mix,
+    offsets,
+    ranges,
+    release_memory,
+    shares,
+)
 
 SKETCH = "n_shingles long, set_digest binary, buckets array<long>, signature binary"
 LINKS = "left long, right long"
@@ -68,6 +78,9 @@ class MinHasher:
             for similar in sorted(set(components[others[self._confirm(sets[own], [sets[i] for i in others])]])):
                 links.append((components[own], similar))
                 components[components == components[own]] = similar
+        if cell.nbytes > SHARE_BYTES:
+            sets.clear()
+            release_memory()
         left, right = np.array(links, np.int64).reshape(-1, 2).T
         return pa.table({"left": left, "right": right})
 
