@@ -74,9 +74,9 @@ def rake(
     cells = cells.withColumns({value: F.col("cell")[axis] for axis, value in enumerate(values)})
 
     with Scratch(docs.sparkSession, "raking") as scratch:
-        cells, measured = scratch.measured(cells.withColumn("share", F.col("tokens").cast("double")))
+        cells, measured = checkpoint_measured(cells.withColumn("share", F.col("tokens").cast("double")))
         n_tasks = measured["rows"] // _CELLS_PER_TASK + 1
-        cells, margin_sizes = _with_targets(cells.coalesce(n_tasks), targets, values)
+        cells, margin_sizes = _with_targets(scratch.table(cells.coalesce(n_tasks)), targets, values)
         measures = {"misfit": F.max("misfit"), "growth": F.max("growth"), "needed": F.sum("needed")}
         n_sweeps, n_cells = 0, measured["rows"]
         while True:
