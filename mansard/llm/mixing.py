@@ -19,7 +19,7 @@ from mansard.llm.documents import unboxed, uniform_draw
 from mansard.llm.lambdas import let
 from mansard.operators.columns import quoted
 from mansard.operators.joins import join_lookup, size_in_bytes
-from mansard.workspace import Scratch, checkpoint_measured, scratch_table
+from mansard.workspace import Scratch, checkpoint, checkpoint_measured, scratch_table
 
 UNKNOWN = "unknown"
 # Up to so many cells are swept many times by one job, which spares a small table a job for every sweep.
@@ -190,6 +190,7 @@ def _tempered_shares(cells: DataFrame, value: str, target: Tempered, within: str
     """Each value with its target share. It is a part of a ``whole``: the corpus, or a value that it is ``within``."""
     whole, room = (F.col(within), F.col(f"target_of_{within}")) if within else (F.lit(""), F.lit(1.0))
     parts = cells.groupBy(whole.alias("whole"), room.alias("room"), value).agg(F.sum("tokens").alias("tokens"))
+    parts = checkpoint(parts.coalesce(cells.sparkSession.sparkContext.defaultParallelism))
     parts = join_lookup(parts, parts.groupBy("whole").agg(F.sum("tokens").alias("total")), ["whole"])
 
     natural, pool, others = F.col("tokens") / F.col("total"), F.col("pool"), F.col("others")
