@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from mansard.llm.documents import KEY, beside, key_columns, unboxed, whole_text
-from mansard.llm.lambdas import let
 from mansard.llm.mixing import UNKNOWN
 from mansard.llm.positional_index import split_words
+from mansard.operators.columns import derive
 from mansard.operators.joins import join_lookup
 from mansard.workspace import Scratch, scratch_table
 
@@ -53,11 +53,11 @@ def learn_topics(docs: DataFrame, *, n_topics: int = 8, vocabulary_size: int = 2
 
         topics = {word.slot: word.slot % n_topics for word in words}
         for _ in range(max_passes if words else 0):
-            topics, before = _topics_of_words(bags, _topic_of_bag(words, topics), words), topics
+            topics, before = _topics_of_words(_with_topic(bags, words, topics, n_topics), words), topics
             if topics == before:
                 break
-        name = F.when(F.size("slots") > 0, F.concat_ws("/", "lang", _topic_of_bag(words, topics))).otherwise(GENERAL)
-        return scratch_table(bags.select(*KEY, "n_tokens", name.alias("topic")), "topics")
+        name = F.coalesce(F.concat("lang", F.lit("/"), "topic"), F.lit(GENERAL)).alias("topic")
+        return scratch_table(_with_topic(bags, words, topics, n_topics).select(*KEY, "n_tokens", name), "topics")
 
 
 def with_tokens_and_topic(docs: DataFrame) -> DataFrame:
@@ -78,36 +78,37 @@ def _words() -> Column:
 
 def _vocabulary(texts: DataFrame, size: int) -> DataFrame:
     """The word of each ``slot``: its ``n_docs``, its ``term`` and its ``lang``."""
-    counts = texts.select("lang", F.explode("terms").alias("term")).groupBy("lang", "term").count().where("count > 1")
-    languages = texts.groupBy("lang").agg(F.count("*").alias("n_all"))
-    telling = join_lookup(counts, languages, ["lang"]).where(F.col("count") <= _COMMONEST * F.col("n_all"))
+    code = F.xxhash64("lang").alias("code")
+    uses = derive(texts, code=code).select("code", F.explode("terms").alias("term"))
+    counts = uses.groupBy("code", "term").count().where("count > 1")
+    languages = texts.groupBy(code, "lang").agg(F.count("*").alias("n_all"))
+    telling = join_lookup(counts, languages, ["code"]).where(F.col("count") <= _COMMONEST * F.col("n_all"))
     best = F.max(F.struct(F.col("count").alias("n_docs"), "term", "lang")).alias("best")
     return telling.groupBy(F.pmod("term", size).alias("slot")).agg(best).select("slot", "best.*")
 
 
-def _topic_of_bag(words: Sequence[Row], topics: Mapping[int, int]) -> Column:
-    """The topic that has the most of a document's ``slots`` beyond its share of all the language's."""
+def _with_topic(bags: DataFrame, words: Sequence[Row], topics: Mapping[int, int], n_topics: int) -> DataFrame:
+    """Add the ``topic`` that has the most of a document's ``slots`` beyond its share of all the language's, if any."""
     uses = defaultdict(Counter)
     for word in words:
         uses[word.lang][topics[word.slot]] += word.n_docs
-    shares = {lang: [own[topic] / own.total() for topic in range(max(own) + 1)] for lang, own in uses.items()}
+    shares = {lang: [own[topic] / own.total() for topic in range(n_topics)] for lang, own in uses.items()}
     own_shares = F.try_element_at(_constant(shares, "map<string, array<double>>"), F.col("lang"))
-
-    def excesses(held: Column) -> Column:
-        return F.transform(own_shares, lambda share, i: F.size(held) * (1 - share) - F.size(F.array_remove(held, i)))
-
     by_slot = _by_slot(topics)
-    excess = let(F.transform("slots", lambda slot: by_slot[slot]), excesses)
-    return let(excess, lambda own: F.array_position(own, F.array_max(own)) - 1)
+    rows = derive(bags, shares=own_shares, held=F.transform("slots", lambda slot: by_slot[slot]))
+    excess = ", ".join(f"size(held) * (1 - shares[{i}]) - size(array_remove(held, {i}))" for i in range(n_topics))
+    best = F.expr("if(size(held) > 0, array_position(excess, array_max(excess)) - 1, NULL)")
+    return derive(derive(rows, excess=F.expr(f"array({excess})")), topic=best)
 
 
-def _topics_of_words(bags: DataFrame, topic_of_bag: Column, words: Sequence[Row]) -> dict[int, int]:
+def _topics_of_words(bags: DataFrame, words: Sequence[Row]) -> dict[int, int]:
     """For each slot, the topic whose documents use its word most often beyond their share of the language's uses."""
-    uses = bags.withColumn("topic", topic_of_bag).select("lang", "topic", F.explode("slots").alias("slot"))
+    uses = bags.where("topic IS NOT NULL").select("topic", F.explode("slots").alias("slot"))
     by_word, by_language = defaultdict(Counter), defaultdict(Counter)
-    for lang, topic, slot, count in uses.groupBy("lang", "topic", "slot").count().collect():
-        by_word[slot][topic] += count
-        by_language[lang][topic] += count
+    for topic, slot, count in uses.groupBy("topic", "slot").count().collect():
+        by_word[slot][topic] = count
+    for word in words:
+        by_language[word.lang] += by_word[word.slot]
 
     def best(own: Counter, totals: Counter) -> int:
         return max(sorted(own), key=lambda topic: own[topic] * totals.total() - own.total() * totals[topic])
