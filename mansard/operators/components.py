@@ -2,18 +2,27 @@
 
 In each pass every node merges into the neighbour with the least hash, which removes a constant share of the
 nodes however long the chains are (Boegeholz, Brand and Todor, "In-database connected component analysis",
-2020). When no edge is left, the merges are traced back.
+2020). That neighbour may merge too, so the chain of leaders is followed for a step. When no edge is left, the merges
+are traced back.
+
+The last few edges would take most of the passes. So a pass spends the room that a shrinking graph leaves on looking
+further: each shuffle doubles the distance that its nodes see (Andoni and others, "Parallel graph connectivity in log
+diameter rounds", 2018).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mansard.operators.joins import join_lookup, size_in_bytes
-from mansard.workspace import checkpoint, checkpoint_measured, scratch_table
+from mansard.operators.joins import fits_broadcast, join_lookup, row_bytes
+from mansard.workspace import Scratch, checkpoint
+
+# The nodes that all widened neighbourhoods may send in one shuffle. It also bounds what a hub receives.
+WIDENING_BUDGET = 2**22
 
 
 def label_components(nodes: DataFrame, key: str, edges: DataFrame, summary: Sequence[Column]) -> DataFrame:
@@ -26,38 +35,64 @@ def label_components(nodes: DataFrame, key: str, edges: DataFrame, summary: Sequ
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For a two-column table of edges, each linked ``node`` with a ``leader`` that is common to its component."""
-    edges, measured = checkpoint_measured(_simple_edges(edges.toDF("a", "b")))
-    remaining, merges = measured["rows"], []
-    while remaining:
-        merges.append(scratch_table(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
-        edges = _contract(edges, merges[-1])
-        remaining = edges.count()
-
-    leaders = merges.pop() if merges else edges.toDF("node", "leader")
-    for merge in reversed(merges):
-        traced = join_lookup(merge, leaders.toDF("leader", "final"), ["leader"], "left")
-        leaders = traced.select("node", F.coalesce("final", "leader").alias("leader"))
+    scratch, passes = Scratch(edges.sparkSession, "components"), []
+    current = _Pass(edges.toDF("a", "b"), scratch)
+    while current.n_edges:
+        merges = current.merges(seed=len(passes))
+        passes.append((current, merges))
+        current = _Pass(current.relabelled(current.edges, ["a", "b"], merges), scratch)
+
+    leaders = passes.pop()[1] if passes else current.edges.toDF("node", "leader")
+    for earlier, merges in reversed(passes):
+        leaders = earlier.relabelled(merges, ["leader"], leaders)
     return leaders
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
-    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+class _Pass:
+    """The stored edges of one pass. Their measure also bounds every table of their nodes, which thus needs none."""
 
+    def __init__(self, edges: DataFrame, scratch: Scratch):
+        self._scratch = scratch
+        self.edges, measured = scratch.measured(_simple_edges(edges), widest=F.max(row_bytes(edges)))
+        self.n_edges = measured["rows"]
+        # An edge has two nodes, and a node beside its leader is at most twice as wide as the widest edge.
+        self._most_bytes = 4 * self.n_edges * (measured["widest"] or 0)
 
-def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with whichever of itself and its neighbours has the least hash."""
-    ranked = [F.struct(F.xxhash64(end, F.lit(seed)).alias("rank"), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ranked).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))
+    def merges(self, seed: int) -> DataFrame:
+        """Each ``node`` with the ``leader`` that it merges into."""
+        nearest = self._scratch.table(_merge_into_neighbours(_neighbourhoods(self.edges, self.n_edges), seed))
+        return self.relabelled(nearest, ["leader"], nearest)
+
+    def relabelled(self, rows: DataFrame, columns: Sequence[str], leaders: DataFrame) -> DataFrame:
+        """Replace the nodes in each of the columns in turn by their leaders, where they have one."""
+        for column in columns:
+            joined = join_lookup(rows, leaders.toDF(column, "_next"), [column], "left", lookup_size=self._most_bytes)
+            own = (f"coalesce(_next, {name}) AS {name}" if name == column else name for name in rows.columns)
+            rows = self._settled(joined.selectExpr(*own))
+        return rows
 
+    def _settled(self, rows: DataFrame) -> DataFrame:
+        """Joins by broadcast chain within one job. Those by shuffle read their inputs often, so these are stored."""
+        return rows if fits_broadcast(self._most_bytes) else self._scratch.table(rows)
 
-def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    """The edges between the merged nodes. Ends may be compared or swapped only once both have their new label."""
-    size = merge.select(size_in_bytes(merge)).first()[0]
 
-    def relabelled(edges: DataFrame, end: str) -> DataFrame:
-        joined = join_lookup(edges, merge.withColumnRenamed("node", end), [end], lookup_size=size)
-        return joined.withColumn(end, F.col("leader")).select("a", "b")
+def _simple_edges(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+
 
-    half_done = checkpoint(relabelled(edges, "a"))
-    return scratch_table(_simple_edges(relabelled(half_done, "b")), "edges")
+def _neighbourhoods(edges: DataFrame, n_edges: int) -> DataFrame:
+    """Arrays of nodes that are ``linked``: the edges themselves, and around each node as many as the budget allows."""
+    pairs = widened = edges.select(F.array("a", "b").alias("linked"))
+    most = min(math.isqrt(WIDENING_BUDGET // (2 * n_edges)), 2 * n_edges)
+    for _ in range(most.bit_length() - 1):
+        seen = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("linked")))), 1, most)
+        by_node = widened.select(F.explode("linked").alias("node"), "linked").groupBy("node")
+        widened = by_node.agg(F.array_union(F.array("node"), seen).alias("linked")).select("linked")
+    return pairs if widened is pairs else pairs.union(widened)
+
+
+def _merge_into_neighbours(neighbourhoods: DataFrame, seed: int) -> DataFrame:
+    """Each node with whichever of itself and the nodes linked to it has the least hash."""
+    least = F.array_min(F.transform("linked", lambda node: F.struct(F.xxhash64(node, F.lit(seed)), node.alias("id"))))
+    offers = neighbourhoods.withColumn("offer", least).select(F.explode("linked").alias("node"), "offer")
+    return offers.groupBy("node").agg(F.min("offer")["id"].alias("leader"))

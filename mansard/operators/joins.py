@@ -19,10 +19,15 @@ ROWS_PER_SALT = 1_000_000
 _ROW_OVERHEAD = 16
 
 
-def size_in_bytes(df: DataFrame) -> Column:
-    """An aggregate that measures roughly how much memory the rows of ``df`` take, uncompressed."""
+def row_bytes(df: DataFrame) -> Column:
+    """Roughly how much memory a row of ``df`` takes, uncompressed."""
     widths = " + ".join(_width_sql(quoted(field.name), field.dataType) for field in df.schema)
-    return F.expr(f"coalesce(sum({_ROW_OVERHEAD}L + {widths}), 0)")
+    return F.expr(f"{_ROW_OVERHEAD}L + {widths}")
+
+
+def size_in_bytes(df: DataFrame) -> Column:
+    """An aggregate: the :func:`row_bytes` of all rows."""
+    return F.zeroifnull(F.sum(row_bytes(df)))
 
 
 def _width_sql(value: str, kind: T.DataType) -> str:

@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from mansard.operators import joins, quantiles, tiling
+from mansard.operators import components, joins, quantiles, tiling
 from mansard.plans.tabulate import TABLE_SOURCES
 from mansard.session import build_session
 
@@ -84,6 +84,7 @@ def several_tasks(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture
 def as_if_huge(monkeypatch: pytest.MonkeyPatch, several_tasks: None) -> None:
     """Shrink every size limit, so that a few hundred rows take the paths that are meant for billions."""
+    monkeypatch.setattr(components, "WIDENING_BUDGET", 1000)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(joins, "HOT_KEYS", 3)
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
