@@ -13,14 +13,14 @@ _KEEP_NULLS = {"ignoreNullFields": "false"}
 
 
 def is_json(c: Column) -> Column:
-    """Whether the text is exactly one valid JSON value.
+    """Whether the text is exactly one valid JSON value, in UTF-8.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed as an
     array element, followed by a marker that it cannot itself contain.
     """
     marker = F.sha2(c, 256)
     wrapped = F.concat(F.lit("["), c, F.lit(',"'), marker, F.lit('"]'))
-    return F.get(F.from_json(wrapped, "array<string>", STRICT_JSON), 1).eqNullSafe(marker)
+    return F.get(F.from_json(F.try_validate_utf8(wrapped), "array<string>", STRICT_JSON), 1).eqNullSafe(marker)
 
 
 def unescaped_json(c: Column) -> Column:

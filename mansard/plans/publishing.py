@@ -21,6 +21,21 @@ SALE_PROPERTIES = ("id_mutation", "adresse_nom_voie", "type_local", "prix_m2")
 # An outline takes some thousand bytes, and map tools load a whole file at once.
 AREAS_PER_FILE = 2_000
 
+# The features of the area maps, with each geometry as a shape; see :mod:`mansard.sql_twins`.
+AREA_FEATURES_SQL = """
+    WITH rents AS (
+        SELECT annee, id_quartier, geo_shape AS geometry,
+               avg(loyer_reference_m2) OVER (PARTITION BY annee, id_quartier) AS mean_rent
+        FROM @kept_rents
+        WHERE id_quartier IS NOT NULL
+    ), versions AS (SELECT *, count(*) AS n_rows FROM rents GROUP BY ALL)
+    SELECT 'districts' AS layer, NULL AS annee, district AS area_id, NULL AS mean_rent, shape FROM @district_shapes
+    UNION ALL
+    SELECT 'rents', annee, id_quartier::VARCHAR, mean_rent, shape
+    FROM @only_shapes(versions)
+    QUALIFY row_number() OVER (PARTITION BY annee, id_quartier ORDER BY n_rows DESC, geometry) = 1
+"""
+
 _EXPORTED_SALES = """
     features array<struct<
         geometry: struct<coordinates: array<double>>,

@@ -26,6 +26,7 @@ def sink_nested_json(rows: DataFrame, path: str, members: Sequence[str], lists:
     ``lists`` names each nested list, the outermost first, and gives the members of its objects. The innermost has an
     object for every row, even if rows look alike; the others have one per different combination. Lists are sorted by
     their members in turn, with nulls last. Null members are written, and text is not escaped beyond what JSON needs.
+    The last line of a part has no line end.
     """
     if not lists:
         raise ValueError("A nested document needs at least one list.")

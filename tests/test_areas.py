@@ -12,9 +12,10 @@ from mansard.cleaning.population import clean_population
 from mansard.cleaning.rents import clean_rents
 from mansard.operators.overlay import common_areas
 from mansard.plans import publishing
+from mansard.plans.queries import publish_area_maps
 from mansard.spatial.areas import apportion_population
 from tests.builders import collection, documents, feature, frame, place, polygon, rent, square, text_frame
-from tests.compare import assert_same_rows
+from tests.compare import Duck, assert_same_rows
 
 SHAPE = "shape array<array<array<array<double>>>>"
 
@@ -123,3 +124,14 @@ def test_area_maps_are_plain_files_of_one_layer_and_year_and_a_rerun_leaves_none
     described = publishing.read_area_maps(spark, f"{tmp_path}/maps").collect()
     assert {row[:5] for row in described} == {("districts", None, "75111", None, 10), ("rents", 2022, "12", 30.0, 5)}
     assert {tmp_path / "maps" / row.file_name for row in described} == files.keys()
+
+
+def test_the_sample_maps_hold_every_area_with_its_outline_unchanged(spark, odd_tables):
+    def shape(row):
+        geometry = json.loads(row.geometry)
+        polygons = [geometry["coordinates"]] if geometry["type"] == "Polygon" else geometry["coordinates"]
+        assert row.n_positions == sum(len(ring) for rings in polygons for ring in rings)
+        return polygons
+
+    published = [(*row[:4], shape(row)) for row in publish_area_maps(spark, odd_tables).collect()]
+    assert_same_rows(published, Duck(odd_tables).rows(publishing.AREA_FEATURES_SQL))

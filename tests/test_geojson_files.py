@@ -93,6 +93,12 @@ def test_landing_stores_every_valid_document_unescaped(spark, tmp_path, source,
     )
 
 
+def test_a_document_that_is_not_utf8_is_refused_rather_than_altered(spark, tmp_path):
+    write_file(tmp_path / "source" / "latin.geojson", '{"name": "Élysée"}'.encode("latin-1"))
+    report = landing.land_boundaries(spark, f"{tmp_path}/source", f"{tmp_path}/raw")
+    assert (report.n_rows, report.refused.collect()) == (0, [("latin.geojson", "invalid_json")])
+
+
 def test_the_sample_boundaries_survive_landing_and_cleaning(spark, tmp_path, small_tables):
     files = read_table(spark, small_tables, "boundary_files")
     texts = dict(files.collect())
