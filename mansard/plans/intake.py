@@ -14,7 +14,7 @@ from mansard.operators.filters import require_rows
 from mansard.plans.reports import log
 from mansard.sources import filesystem
 from mansard.sources.csv_text import parse_files, read_deliveries, render_csv, valid_utf8_length
-from mansard.sources.documents import path_steps
+from mansard.sources.documents import decoded_path, path_steps
 from mansard.sources.replacing import sink_parquet
 from mansard.workspace import checkpoint_measured
 
@@ -72,6 +72,7 @@ def land_deliveries(files: DataFrame, dst: str, quarantine: str) -> DataFrame:
 
 def read_landed(spark: SparkSession, dst: str) -> DataFrame:
     """Every landed file, with its ``file_path``, its ``header`` and its ``records``."""
-    texts = spark.read.schema("file_text string, file_path string").text(dst, wholetext=True)
-    parsed = parse_files(texts.withColumn("sep", F.lit(",")))
+    texts = spark.read.text(dst, wholetext=True, recursiveFileLookup=True)
+    folder = F.regexp_extract(decoded_path(F.col("_metadata.file_path")), r"/file_path=([^/]+)/[^/]+\z", 1)
+    parsed = parse_files(texts.select(decoded_path(folder), F.lit(","), "value").toDF("file_path", "sep", "file_text"))
     return require_rows(parsed, F.isnull("problem"), F.format_string("%s is broken: %s", "file_path", "problem"))

@@ -55,3 +55,8 @@ def test_a_rerun_overwrites_accepted_files_and_keeps_the_earlier_landing_of_a_re
     assert before.items() < file_stamps(landed).items()
     expected = [(["a", "b"], [["1", "é"]]), (["c", "d"], [["1,5", "NA"]])]
     assert_same_rows(read_landed(spark, str(landed)).select("header", "records"), expected)
+
+
+def test_a_run_in_which_nothing_is_accepted(spark, tmp_path):
+    report = land_deliveries(frame(spark, [("a", ",", b"\xff")], SCHEMA), f"{tmp_path}/landed", f"{tmp_path}/refused")
+    assert report.collect() == [("a", "not_utf8", 0, None, None)]
