@@ -82,6 +82,19 @@ def join_lookup(
     return hot_rows.unionByName(other_rows).drop("_hot_rows")
 
 
+def join_wide(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, counted: Sequence[str] | None = None
+) -> DataFrame:
+    """A left :func:`join_lookup` for ``rows`` that are costly to read, and may be exact copies of each other.
+
+    They are read in full only once. If the lookup is too large to broadcast, their hot keys are salted.
+    """
+    lookup, measured = checkpoint_measured(lookup, size=size_in_bytes(lookup))
+    if fits_broadcast(measured["size"]):
+        return rows.join(F.broadcast(lookup), list(on), "left")
+    return join_salted(rows, lookup, on, "left", counted=counted, spread=F.spark_partition_id())
+
+
 def join_salted(
     rows: DataFrame,
     other: DataFrame,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mansard.functions.keys import group_key
 from mansard.operators.filters import require_rows
-from mansard.operators.joins import join_lookup
+from mansard.operators.joins import join_wide
 from mansard.operators.running import numbered_in_group
 
 
@@ -54,12 +54,12 @@ class Dimension:
     def with_key(self, facts: DataFrame, members: DataFrame) -> DataFrame:
         """The facts with their member's key in place of its values."""
         keys = members.select(self._values(), self.key)
-        return join_lookup(facts.select("*", self._values()), keys, ["_values"], "left").drop("_values", *self.columns)
+        return join_wide(facts.select("*", self._values()), keys, ["_values"]).drop("_values", *self.columns)
 
     def with_values(self, facts: DataFrame, members: DataFrame) -> DataFrame:
         """The facts with all columns of their member. A fact without one fails the job, rather than being lost."""
         complaint = F.format_string(f"The {self.key} %d of a fact matches no member", self.key)
-        return require_rows(join_lookup(facts, members, [self.key], "left"), F.isnotnull(self.load), complaint)
+        return require_rows(join_wide(facts, members, [self.key]), F.isnotnull(self.load), complaint)
 
     def require_integrity(self, facts: DataFrame, members: DataFrame) -> None:
         """Raise an error unless keys and values correspond one to one, and every fact's key is a member's."""
