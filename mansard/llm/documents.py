@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 
 from mansard.llm.kernels.arrays import by_shares
 from mansard.operators.columns import evaluate_once
-from mansard.operators.joins import fits_broadcast, join_salted, size_in_bytes
-from mansard.workspace import checkpoint_measured
+from mansard.operators.joins import join_wide
 
 KEY = ("doc_order", "doc_digest")
 LAST = 2**63 - 1
@@ -62,11 +61,7 @@ def beside(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Boxing the row keeps its column names apart from those of the findings. Texts are read once, and are shuffled only
     when the findings are too large to broadcast. A key can be hot only if its id is, which the ids alone tell.
     """
-    boxed = docs.select(F.struct("*").alias("row"), *key_columns())
-    findings, measured = checkpoint_measured(findings, size=size_in_bytes(findings))
-    if fits_broadcast(measured["size"]):
-        return boxed.join(F.broadcast(findings), list(KEY), "left")
-    return join_salted(boxed, findings, KEY, "left", counted=["doc_order"], spread=F.spark_partition_id())
+    return join_wide(docs.select(F.struct("*").alias("row"), *key_columns()), findings, KEY, counted=["doc_order"])
 
 
 def unboxed(boxed: DataFrame, columns: Mapping[str, Column] | None = None) -> DataFrame:
