@@ -59,6 +59,8 @@ def remove_repeated_substrings(
     """
     if not GRAM_BYTES <= min_bytes <= MAX_COUNT or crowded_above >= MAX_COUNT:
         raise ValueError(f"min_bytes must be at least {GRAM_BYTES}; it and crowded_above must be below {MAX_COUNT}.")
+    if fan_out < 2:
+        raise ValueError("A sender needs at least two parcels to reach several receivers.")
     scratch = Scratch(docs.sparkSession, "substrings")
     least_shards = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tasks = SubstringTasks(min_bytes, block_bytes, crowded_above)
