@@ -21,6 +21,7 @@ from mansard.plans.tabulate import tabulate_sources
 from mansard.session import build_session
 from mansard.sources.csv_checks import BrokenCsvError
 from mansard.sources.csv_files import sink_csv
+from mansard.sources.replacing import sink_parquet
 from mansard.streaming import jobs
 from mansard.streaming.arrivals import FILES_PER_BATCH, follow_inbox
 from mansard.warehouse.dimensions import IntegrityError
@@ -41,7 +42,7 @@ _LOCATIONS = {
     "tables": "folder of raw Parquet tables",
     "download": "folder with yearly sales extracts",
     "src": "the dataset's folder in the raw layer, or for income the published file",
-    "dst": "folder to overwrite",
+    "dst": "folder to replace",
     "inbox": "folder in which files of register lines arrive",
     "deliveries": "folder with small delivered CSV files, at any depth",
     "quarantine": "folder to replace with the refused files",
@@ -141,7 +142,7 @@ def _run(options: Namespace) -> None:
     elif options.format == "csv":
         sink_csv(result, options.output)
     else:
-        result.write.parquet(options.output, mode="overwrite")
+        sink_parquet(result, options.output)
 
 
 def _baseline(options: Namespace) -> None:
@@ -205,7 +206,7 @@ def _parser() -> ArgumentParser:
 
     run = command("run", _run, "tables")
     run.add_argument("query", choices=all_queries(), metavar="QUERY", help="a name shown by 'mansard list'")
-    run.add_argument("--output", help="folder to overwrite with the result; without it the first rows are shown")
+    run.add_argument("--output", help="folder to replace with the result; without it the first rows are shown")
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet", help="format of the output")
     run.add_argument("--store", help="folder for the files that the query itself stores")
 

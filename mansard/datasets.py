@@ -18,6 +18,7 @@ from mansard.operators.scoping import in_yearly_files
 from mansard.register.transactions import single_dwelling_sales
 from mansard.sources import filesystem
 from mansard.sources.geojson import explode_features, parse_documents
+from mansard.sources.replacing import sink_parquet
 from mansard.sources.tables import read_table, table_path
 
 # The typed tables that can be stored beside the raw ones, and how each follows from the register's lines.
@@ -92,8 +93,8 @@ class Datasets:
         """
         version = F.lit(self._register_version())
         for name, derive in _PREPARED.items():
-            writer = derive(self.lines()).withColumn("register", version).write.partitionBy("register", "annee")
-            writer.option("partitionOverwriteMode", "static").parquet(self._prepared_path(name), mode="overwrite")
+            table = derive(self.lines()).withColumn("register", version)
+            sink_parquet(table, self._prepared_path(name), by=("register", "annee"))
 
     def _prepared(self, name: str) -> DataFrame:
         """The stored table if it is complete and was made from this version of the register, or else a view."""

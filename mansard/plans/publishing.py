@@ -14,6 +14,7 @@ from mansard.operators.scoping import in_postal_districts, located
 from mansard.plans.reports import REFUSALS, store_refusals
 from mansard.sources.documents import read_whole_files, write_documents
 from mansard.sources.geojson import collect_features, explode_features, parse_documents, sink_geojson
+from mansard.sources.replacing import sink_parquet
 from mansard.spatial.areas import district_shapes, usual_outlines
 from mansard.workspace import checkpoint
 
@@ -47,7 +48,7 @@ _EXPORTED_SALES = """
 
 def quarantine_rejected_lines(lines: DataFrame, path: str) -> None:
     """Overwrite a Parquet table with every line that the sales cleaning rejects, unchanged, and the reason."""
-    with_outcome(lines).where("outcome != 'kept'").write.parquet(path, mode="overwrite")
+    sink_parquet(with_outcome(lines).where("outcome != 'kept'"), path)
 
 
 def export_sales_geojson(sales: DataFrame, path: str) -> None:
@@ -116,7 +117,7 @@ def publish_district_indicators(indicators: DataFrame, shapes: DataFrame, table_
 
     A layer has one feature per district. A district without a shape gets a null geometry.
     """
-    indicators.write.parquet(table_path, mode="overwrite")
+    sink_parquet(indicators, table_path)
     stored = indicators.sparkSession.read.schema(indicators.schema).parquet(table_path)
     features = stored.join(shapes.select("district", "geometry"), "district", "left").select(
         F.format_string("indicators_%d.geojson", "annee").alias("file_name"),

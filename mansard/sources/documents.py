@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mansard.functions.dates import base_name
 from mansard.sources import filesystem
+from mansard.sources.replacing import replacing
 
 # Spark's text writer always names its files '.txt'. Its CSV writer takes any suffix, and with these options it writes
 # one line as it is. JSON cannot hold the separator, which is a control character.
@@ -54,14 +55,15 @@ def read_documents(spark: SparkSession, path: str, pattern: str = "*") -> DataFr
 
 
 def write_documents(documents: DataFrame, folder: str, by: Sequence[str] = ("file_name",)) -> None:
-    """Overwrite a folder with a UTF-8 ``.geojson`` file for each valid JSON ``file_text``, in a subfolder per ``by``.
+    """Replace a folder with a UTF-8 ``.geojson`` file for each valid JSON ``file_text``, in a subfolder per ``by``.
 
     A document is put on one line, which changes only its layout. Tasks write the files and Spark commits them
-    together, so a retried task leaves no partial document.
+    together, so a retried task leaves no partial document. The earlier files stay until the new ones are complete.
     """
     one_line = F.regexp_replace("file_text", r"[\r\n]\s*", "").alias("file_text")
-    writer = documents.select(*by, one_line).write.partitionBy(*by).mode("overwrite")
-    writer.options(**_GEOJSON_FILES, partitionOverwriteMode="static").csv(folder)
+    writer = documents.select(*by, one_line).write.partitionBy(*by).options(**_GEOJSON_FILES)
+    with replacing(documents.sparkSession, folder) as written:
+        writer.csv(written, mode="append")
 
 
 def _file_path(address: str) -> Column:

@@ -65,7 +65,7 @@ def collect_features(df: DataFrame, by: Sequence[str], order: Sequence[str] = ()
 def sink_geojson(
     df: DataFrame, path: str, shard_by: Sequence[str] | None = None, max_features: int = FEATURES_PER_DOCUMENT
 ) -> None:
-    """Overwrite a folder with FeatureCollections, one per file, in a subfolder for each ``shard_by`` group.
+    """Replace a folder with FeatureCollections, one per file, in a subfolder for each ``shard_by`` group.
 
     Without groups the subfolder is ``layer=all``, and a table without rows gives one empty collection.
 

@@ -11,7 +11,7 @@ meet a gap should be given numbered releases instead; see :mod:`mansard.plans.re
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 
@@ -44,10 +44,10 @@ def replaced_outputs(spark: SparkSession, path: str) -> list[str]:
     return [entry.path for entry in filesystem.list_folder(spark, folder)]
 
 
-def sink_parquet(df: DataFrame, path: str) -> None:
-    """Replace a folder with a Parquet table."""
+def sink_parquet(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Replace a folder with a Parquet table, which has a subfolder for each value of the columns ``by``."""
     with replacing(df.sparkSession, path) as written:
-        df.write.parquet(written, mode="append")
+        df.write.partitionBy(*by).parquet(written, mode="append")
 
 
 def _settle(spark: SparkSession, path: str) -> None:

@@ -24,6 +24,7 @@ from mansard.operators.quantiles import exact_median
 from mansard.operators.scoping import dated, in_postal_districts, in_yearly_files
 from mansard.sources import filesystem
 from mansard.sources.keyed import KeyedTable
+from mansard.sources.replacing import sink_parquet
 from mansard.sources.tables import REGISTER_COLUMNS, text_schema
 from mansard.streaming.arrivals import start_query
 from mansard.workspace import cached
@@ -134,7 +135,7 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
 def store_price_baseline(sales: DataFrame, baseline: str) -> None:
     """Fix the median price of each district and dwelling type, so that a restart judges by the same levels."""
     medians = exact_median(in_postal_districts(sales), ["district", "type_local"], "prix_m2", "baseline_prix_m2")
-    medians.write.parquet(baseline, mode="overwrite")
+    sink_parquet(medians, baseline)
 
 
 def stream_price_alerts(

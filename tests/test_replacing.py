@@ -3,11 +3,13 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from mansard.plans import cleaning, landing
 from mansard.plans.tabulate import tabulate_sources
 from mansard.sources import filesystem
-from mansard.sources.replacing import replaced_outputs, replacing
+from mansard.sources.documents import write_documents
+from mansard.sources.replacing import replaced_outputs, replacing, sink_parquet
 from tests.builders import (
     csv_text,
     file_stamps,
@@ -54,6 +56,21 @@ def test_a_broken_input_is_named_and_the_stored_output_stays(spark, tmp_path, na
         assert before and file_stamps(dst) == before and set(dst.parent.rglob("*")) == entries
 
 
+@pytest.mark.parametrize("sink", [write_documents, sink_parquet])
+def test_a_partitioned_output_survives_a_failed_write_and_is_wholly_replaced_by_a_good_one(spark, tmp_path, sink):
+    def write(name, text):
+        sink(spark.range(1).select(F.lit(name).alias("file_name"), text.alias("file_text")), str(dst), ["file_name"])
+
+    dst = tmp_path / "layer"
+    write("old", F.lit("{}"))
+    before = file_stamps(dst)
+    with pytest.raises(Exception, match="made up"):
+        write("new", F.raise_error("made up for the test").cast("string"))
+    assert before and file_stamps(dst) == before and list(tmp_path.iterdir()) == [dst]
+    write("new", F.lit("{}"))
+    assert [folder.name for folder in dst.glob("file_name=*")] == ["file_name=new"]
+
+
 def replace_with(spark, folder, text):
     with replacing(spark, str(folder)) as written:
         write_file(Path(filesystem.bare_path(spark, written), "part-0"), text)
