@@ -24,10 +24,12 @@ from mansard.sources.documents import decoded_path
 
 NO_HEADER = "no header"
 EVERY_LINE_END = "every"
+# Spark's reader gives one task all of a file whose records span lines. Beyond this size, a shuffle is the lesser cost.
+ONE_TASK_BYTES = 2**30
 
 _LINES_PER_STRETCH = 100_000
 _LONGEST_HEADER = 2**20
-_TRAITS = ("not_utf8", "ends_in_lf", "ends_in_crlf", "holds_cr", "holds_unquoted_cr")
+_TRAITS = ("not_utf8", "ends_in_lf", "ends_in_crlf", "holds_cr", "holds_unquoted_cr", "needs_multiline")
 
 
 class BrokenCsvError(ValueError):
@@ -37,7 +39,8 @@ class BrokenCsvError(ValueError):
 class CsvFile(NamedTuple):
     """A file of a ``dataset``, or the ``problem`` that breaks it.
 
-    ``line_end`` is what Spark's reader should end records at: LF, CRLF or ``EVERY_LINE_END``; ``None`` if none will do.
+    ``line_end`` is what Spark's reader should end records at: LF, CRLF or ``EVERY_LINE_END``; ``None`` if none will do,
+    or if the file is too large for it. ``multiline`` is whether that reader must take the whole file in one task.
     """
 
     dataset: str
@@ -45,6 +48,7 @@ class CsvFile(NamedTuple):
     header: tuple[str, ...]
     line_end: str | None
     problem: str | None
+    multiline: bool = True
 
 
 def inspect_datasets(
@@ -68,7 +72,7 @@ def require_sound(files: Sequence[CsvFile]) -> None:
 
 
 def _inspect(spark: SparkSession, paths: Sequence[str], sep: str, multiline: bool) -> Iterator[tuple]:
-    """Each file's path, header, line end and problem. Only a header that spans lines takes a second pass."""
+    """Each file's path and the findings of :class:`CsvFile`. Only a header that spans lines takes a second pass."""
     first, ending = F.col("first.text"), F.col("outcome")[OUTSIDE]
     # Such a first line is a whole file with another kind of line end, or no CSV at all.
     is_endless = (F.octet_length(first) > _LONGEST_HEADER) | F.regexp_replace(first, '"[^"]*+"?', "").contains("\r")
@@ -78,21 +82,23 @@ def _inspect(spark: SparkSession, paths: Sequence[str], sep: str, multiline: boo
         .when(ending == BROKEN, "bad_quote, text follows a closing quote or multiline=False forbids a line break")
         .when(is_endless, NO_HEADER)
     )
+    whole = F.lit(multiline) & ((F.col("last_block") == 0) | F.col("needs_multiline"))
     # Told that records end in CRLF, Spark's reader would also end one at a lone CR.
     line_end = (
-        F.when(~F.col("ends_in_crlf"), "\n")
+        F.when(whole & (F.col("last_block") > ONE_TASK_BYTES), None)
+        .when(~F.col("ends_in_crlf"), "\n")
         .when(~F.col("ends_in_lf") & ~F.col("holds_unquoted_cr"), "\r\n")
-        .when(~F.col("holds_cr") & F.lit(not multiline), EVERY_LINE_END)
+        .when(~F.col("holds_cr") & ~whole, EVERY_LINE_END)
     )
     header = F.when(~is_endless & F.is_valid_utf8(first) & is_record(first, sep), split_record(first, F.lit(sep)))
 
     unfinished = []
     files = _fold_files(read_lines(spark, paths, sep, multiline), sep, multiline).where("first IS NOT NULL")
-    for names, own_line_end, own_problem, own_paths in _grouped_paths(files, header, line_end, problem):
+    for names, own_end, own_problem, own_whole, own_paths in _grouped_paths(files, header, line_end, problem, whole):
         if names is None and own_problem is None:
             unfinished += own_paths
         else:
-            shared = tuple(names or ()), own_line_end, own_problem
+            shared = tuple(names or ()), own_end, own_problem, own_whole
             yield from ((path, *shared) for path in own_paths)
     if unfinished:
         firsts = assemble_records(read_lines(spark, unfinished, sep)).where("record_no = 0")
@@ -106,7 +112,16 @@ def _fold_files(lines: DataFrame, sep: str, multiline: bool) -> DataFrame:
     holds_cr = text.contains("\r")
     may_continue = F.lit(multiline) & (F.col("outcome")[INSIDE] != BROKEN)
     unquoted_cr = has_unquoted_cr(text, sep) | (may_continue & has_unquoted_cr(F.concat(F.lit('"'), text), sep))
-    traits = ~F.is_valid_utf8(text), may_end_record & ~has_cr, may_end_record & has_cr, holds_cr, holds_cr & unquoted_cr
+    # Reading line by line, Spark skips records of white space, and looks for the header in the first block only.
+    is_blank = (text < "!") & text.rlike(r"\A[\x00-\x20]*\z")
+    traits = (
+        ~F.is_valid_utf8(text),
+        may_end_record & ~has_cr,
+        may_end_record & has_cr,
+        holds_cr,
+        holds_cr & unquoted_cr,
+        (F.col("outcome")[OUTSIDE] == INSIDE) | is_blank,
+    )
     # A whole record that is entered inside quotes has text after a closing quote, which the readers do refuse.
     changes_quoting = F.expr(f"outcome[{OUTSIDE}] != {OUTSIDE} OR outcome[{INSIDE}] = {OUTSIDE}")
     stretches = lines.groupBy("file", "block", F.expr(f"line DIV {_LINES_PER_STRETCH} AS stretch")).agg(
@@ -116,6 +131,7 @@ def _fold_files(lines: DataFrame, sep: str, multiline: bool) -> DataFrame:
     )
     return stretches.groupBy("file").agg(
         F.min(F.when(text.isNotNull(), F.struct("block", "stretch", "text"))).alias("first"),
+        F.max("block").alias("last_block"),
         _chained(F.struct("block", "stretch", "outcome")),
         *(F.bool_or(name).alias(name) for name in _TRAITS),
     )

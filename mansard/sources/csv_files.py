@@ -59,13 +59,14 @@ def scan_csv(
     Short records are padded. Each record may end in LF or CRLF. Bytes that are not UTF-8, a surplus field, an
     unclosed quote and text after a closing quote are errors that name the file.
 
-    Each file is read by one task, since a record may span lines. ``multiline=False`` lets many tasks share a large
-    plain file; a quoted line break is then an error, and a line of only white space counts as empty.
+    Many tasks share a large plain file: directly if each of its lines proves to be a record, and otherwise, beyond
+    ``ONE_TASK_BYTES``, at the cost of a shuffle. With ``multiline=False`` a quoted line break is an error, and a line
+    of only white space counts as empty.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder at {path}")
     parts = inspect_datasets(spark, [path], sep, multiline)
-    table = scan_files(spark, parts, sep, multiline=multiline).drop("_file")
+    table = scan_files(spark, parts, sep).drop("_file")
     return table if verbatim else null_missing_words(table)
 
 
@@ -99,12 +100,7 @@ def scan_csv_typed(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def scan_files(
-    spark: SparkSession,
-    files: Sequence[CsvFile],
-    sep: str = ",",
-    *,
-    columns: Sequence[str] | None = None,
-    multiline: bool = True,
+    spark: SparkSession, files: Sequence[CsvFile], sep: str = ",", *, columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Read inspected files verbatim, each dataset under its own header, with the address of each row's ``_file``.
 
@@ -116,15 +112,15 @@ def scan_files(
     for file in files:
         if headers.setdefault(file.dataset, file.header) != file.header:
             raise BrokenCsvError(f"{file.path} is broken: its header does not conform to that of the other parts")
-        groups[file.header, file.line_end].append(file)
+        groups[file.header, file.line_end, file.multiline].append(file)
 
     n_groups = Counter(dataset for group in groups.values() for dataset in {file.dataset for file in group})
     scans = []
-    for (header, line_end), group in groups.items():
+    for (header, line_end, multiline), group in groups.items():
         # Spark lists a folder much faster than it looks up its parts one by one.
         paths = sorted({file.dataset if n_groups[file.dataset] == 1 else file.path for file in group})
         if line_end is None:
-            scan = _scan_mixed(spark, paths, header, sep)
+            scan = _scan_assembled(spark, paths, header, sep)
         else:
             scan = _scan_uniform(spark, paths, header, sep, line_end, multiline)
         scans.append(scan if columns is None else select_existing(scan, [*columns, "_file"]))
@@ -183,11 +179,12 @@ def _scan_uniform(
     return require_rows(records, ~is_long, F.format_string(_LONG_RECORD, "_file", quoted(names[0]))).drop(_IRREGULAR)
 
 
-def _scan_mixed(spark: SparkSession, paths: Sequence[str], header: Sequence[str], sep: str) -> DataFrame:
-    """Read files that mix LF and CRLF by putting their records together from their lines, at the cost of a shuffle."""
+def _scan_assembled(spark: SparkSession, paths: Sequence[str], header: Sequence[str], sep: str) -> DataFrame:
+    """Read files of any size and line ends by putting records together from lines, at the cost of a shuffle."""
     records, record = assemble_records(read_lines(spark, paths, sep)).where("record_no > 0"), F.col("record")
-    records = require_rows(records, is_record(record, sep), F.format_string(_BAD_QUOTE, "file", record))
-    records = derive(records, fields=split_record(record, F.lit(sep)))
+    # The tests are made on derived fields; on the text itself, Spark would push them down to unfinished records.
+    records = derive(records, fields=F.when(is_record(record, sep), split_record(record, F.lit(sep))))
+    records = require_rows(records, F.isnotnull("fields"), F.format_string(_BAD_QUOTE, "file", record))
     records = require_rows(records, F.size("fields") <= len(header), F.format_string(_LONG_RECORD, "file", record))
     values = [f"nullif(get(fields, {i}), '') AS {quoted(name)}" for i, name in enumerate(_distinct_names(header))]
     return records.selectExpr(*values, "file AS _file")

@@ -8,14 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mansard.operators.columns import derive
+from mansard.operators.joins import join_lookup
 from mansard.sources import filesystem
 from mansard.sources.csv_text import ends_inside_quotes, is_record
+from mansard.workspace import checkpoint
 
 OUTSIDE, INSIDE, BROKEN = STATES = (0, 1, 2)
+_SOUND = (OUTSIDE, INSIDE)
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], sep: str, multiline: bool = True) -> DataFrame:
@@ -44,26 +47,63 @@ def read_lines(spark: SparkSession, paths: Sequence[str], sep: str, multiline: b
 def assemble_records(lines: DataFrame) -> DataFrame:
     """The text of each ``record`` of each ``file``, by ``record_no`` from 0 for the header. Empty lines are skipped.
 
-    A line keeps the state, flips it, or is sound in one state only and thereby forces the next. Running sums over a
-    file's lines resolve that. They are sorted by one task per file, which spills rather than holding the file.
+    No task sees a whole file. Each block is resolved for both states in which it could be entered, and one row per
+    block then tells which of them holds. Only the lines of records that span several are shuffled a second time.
     """
-    in_file = Window.partitionBy("file").orderBy("block", "line")
-    so_far, before = (in_file.rowsBetween(Window.unboundedPreceding, last) for last in (0, -1))
-    from_outside, from_inside = F.col("outcome")[OUTSIDE], F.col("outcome")[INSIDE]
-    flips = F.count_if((from_outside == INSIDE) & (from_inside == OUTSIDE)).over(so_far)
-    forces = (from_outside == from_inside) | (F.greatest(from_outside, from_inside) == BROKEN)
-    origin = F.last(F.when(forces, F.least(from_outside, from_inside) - F.col("flips")), ignorenulls=True).over(so_far)
-    ends_record = F.pmod(F.zeroifnull(origin) + F.col("flips"), 2) == OUTSIDE
-
-    marked = lines.withColumn("flips", flips).withColumn("ends_record", ends_record)
-    numbered = marked.where("text != '' OR NOT ends_record").withColumns(
+    in_block = Window.partitionBy("file", "block").orderBy("line")
+    ends = [(F.col("after")[state] == OUTSIDE) & (F.col("text") != "") for state in _SOUND]
+    both_ways = _with_states_after(lines, in_block).withColumns(
         {
-            "record_no": F.count_if("ends_record").over(before),
-            "text": F.expr(r"if(ends_record, text, concat(text, if(has_cr, '\r\n', '\n')))"),
+            "before": F.coalesce(F.lag("after").over(in_block), F.lit(list(_SOUND))),
+            "n_ended": F.array(*(F.count_if(end).over(_up_to(in_block, 0)) for end in ends)),
         }
     )
+    # Stored, because another scan might cut the files into other blocks.
+    both_ways = checkpoint(both_ways.drop("outcome"))
+
+    resolved = join_lookup(both_ways, _block_entries(both_ways), ["file", "block"]).selectExpr(
+        "file",
+        "block",
+        "line",
+        f"before[entry] = {OUTSIDE} AND after[entry] = {OUTSIDE} AS is_whole",
+        f"n_earlier + n_ended[entry] - int(after[entry] = {OUTSIDE}) AS record_no",
+        rf"if(after[entry] = {OUTSIDE}, text, concat(text, if(has_cr, '\r\n', '\n'))) AS text",
+    )
     texts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    return numbered.groupBy("file", "record_no").agg(F.array_join(texts, "").alias("record"))
+    spanning = resolved.where("NOT is_whole").groupBy("file", "record_no").agg(F.array_join(texts, "").alias("record"))
+    return spanning.union(resolved.where("is_whole AND text != ''").select("file", "record_no", "text"))
+
+
+def _block_entries(both_ways: DataFrame) -> DataFrame:
+    """For each block, the state that holds at its ``entry``, and the ``n_earlier`` records that ended before it."""
+    blocks = both_ways.groupBy("file", "block").agg(
+        F.array(*(F.max_by(F.col("after")[state], "line") for state in _SOUND)).alias("outcome"),
+        F.array(*(F.max(F.col("n_ended")[state]) for state in _SOUND)).alias("n_ended"),
+    )
+    in_file = Window.partitionBy("file").orderBy("block")
+    entry = F.lag(F.col("after")[OUTSIDE], default=OUTSIDE).over(in_file)
+    n_earlier = F.zeroifnull(F.sum(F.get("n_ended", "entry")).over(_up_to(in_file, -1)))
+    entered = _with_states_after(blocks, in_file).withColumn("entry", entry)
+    return entered.select("file", "block", "entry", n_earlier.alias("n_earlier"))
+
+
+def _with_states_after(steps: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add the state ``after`` each line or block, for either sound state before the first of its window.
+
+    A step's ``outcome`` keeps the state, flips it, or forces the next, as does one that is sound in one state only.
+    """
+    from_outside, from_inside = F.col("outcome")[OUTSIDE], F.col("outcome")[INSIDE]
+    flips = F.count_if((from_outside == INSIDE) & (from_inside == OUTSIDE)).over(_up_to(order, 0))
+    forces = (from_outside == from_inside) | (F.greatest(from_outside, from_inside) == BROKEN)
+    forced = F.when(forces, F.least(from_outside, from_inside) - F.col("flips"))
+    origin = F.last(forced, ignorenulls=True).over(_up_to(order, 0))
+    after = F.array(*(F.pmod(F.coalesce("origin", F.lit(state)) + F.col("flips"), 2).cast("int") for state in _SOUND))
+    counted = steps.withColumn("flips", flips).withColumn("origin", origin)
+    return counted.withColumn("after", after).drop("flips", "origin")
+
+
+def _up_to(order: WindowSpec, last: int) -> WindowSpec:
+    return order.rowsBetween(Window.unboundedPreceding, last)
 
 
 def _without_final_cr(line: Column) -> Column:
