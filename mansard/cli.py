@@ -111,9 +111,13 @@ def _release(options: Namespace) -> None:
 
 
 def _dump_warehouse(options: Namespace) -> None:
-    """Write the warehouse's four tables as CSV, for a database's bulk loader."""
-    for name, table in sales_warehouse(_session(options), options.warehouse).tables().items():
+    """Write the warehouse's four tables, or their changes since a load, as CSV for a database's bulk loader."""
+    warehouse = sales_warehouse(_session(options), options.warehouse)
+    load_no = warehouse.latest_load()
+    tables = warehouse.tables(load_no) if options.since is None else warehouse.changes(options.since, load_no)
+    for name, table in tables.items():
         sink_csv(table, f"{options.dst}/{name}")
+    log.info("%s is as of load %d", options.dst, load_no)
 
 
 def _tabulate(options: Namespace) -> None:
@@ -199,7 +203,8 @@ def _parser() -> ArgumentParser:
     command("clean-extracts", _clean_extracts, "download", "dst")
     command("rebuild", _rebuild, "source", "raw", "clean")
     command("release", _release, "source", "releases")
-    command("dump-warehouse", _dump_warehouse, "warehouse", "dst")
+    dump = command("dump-warehouse", _dump_warehouse, "warehouse", "dst")
+    dump.add_argument("--since", type=int, metavar="LOAD", help="write only what changed after this load")
     command("tabulate", _tabulate, "source", "tables")
     command("prepare", _prepare, "tables")
     command("list", _list)

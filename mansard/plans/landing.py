@@ -4,7 +4,7 @@ A source folder holds ``sales/dvf_paris_<year>.csv.gz``, ``rents.csv``, ``social
 ``population.csv``, ``income.csv`` and ``boundaries/``. Each CSV may also be a folder of parts. The raw
 folder gets one subfolder per dataset.
 
-``multiline=False`` promises that no record of an export spans lines, so that many tasks can share a large one.
+``multiline=False`` refuses an export in which a record spans lines, which is the costlier kind to read.
 """
 
 from __future__ import annotations

@@ -39,12 +39,15 @@ class KeyedTable:
                 return version
         return None
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, version: int | None = None) -> DataFrame:
+        """The current rows, or those as of an earlier ``version``."""
         latest = self.latest_version()
         if latest is None:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return self._latest_per_key(self._history(latest)) if latest % self.snapshot_every else self._stored(latest)
+        version = latest if version is None else version
+        if not 0 <= version <= latest:
+            raise FileNotFoundError(f"{self.path} has no version {version}; its latest is {latest}")
+        return self._latest_per_key(self._history(version)) if version % self.snapshot_every else self._stored(version)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows by key, as the next version or as the given one.

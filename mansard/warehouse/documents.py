@@ -14,10 +14,15 @@ from pyspark.sql import functions as F
 from mansard.cleaning.sales import SALES_NUMBERS
 from mansard.functions.dates import to_day
 from mansard.functions.keys import DIGEST, row_digest
-from mansard.operators.columns import parse_numbers
+from mansard.operators.columns import parse_numbers, union_by_name
+from mansard.operators.differences import net_changes
+from mansard.operators.joins import join_lookup
+from mansard.plans.reissue import file_years
 from mansard.register.transactions import identified_lines
 from mansard.sources.json_lines import scan_json_lines, sink_nested_json
+from mansard.sources.replacing import replacing
 from mansard.sources.tables import REGISTER_COLUMNS
+from mansard.workspace import Scratch
 
 TRANSACTION = ("id_mutation", "sale_date", "valeur_fonciere")
 PARCEL = ("id_parcelle",)
@@ -32,6 +37,8 @@ DOCUMENT_SCHEMA = """
             nombre_pieces_principales: long>>>>
 """
 
+_ID = ["id_mutation"]
+
 
 def export_mutation_documents(lines: DataFrame, path: str) -> None:
     """Replace ``path`` with a document for every transaction of any nature in the yearly files.
@@ -39,12 +46,33 @@ def export_mutation_documents(lines: DataFrame, path: str) -> None:
     It has the transaction's earliest date and greatest price, and an item for each of its different lines, under that
     line's parcel. Copies of a line are folded before the lines of a transaction meet.
     """
-    typed = parse_numbers(identified_lines(lines).select("*", *row_digest(REGISTER_COLUMNS)), SALES_NUMBERS)
-    dated = typed.withColumn("sale_date", to_day(F.col("date_mutation")))
-    whole = Window.partitionBy("id_mutation")
-    totals = {"sale_date": F.min("sale_date").over(whole), "valeur_fonciere": F.max("valeur_fonciere").over(whole)}
-    items = dated.select(*TRANSACTION, *PARCEL, *ITEM, *DIGEST).distinct().withColumns(totals)
-    sink_nested_json(items, path, TRANSACTION, {"parcels": PARCEL, "items": ITEM})
+    _sink_documents(_items(_typed(lines)), path)
+
+
+def export_document_changes(earlier: DataFrame, later: DataFrame, path: str) -> None:
+    """Replace ``path`` with what brings the documents of the ``earlier`` lines up to date with a ``later`` download.
+
+    That download replaces the years that it holds. ``upserts`` gets each new or changed document whole, with its lines
+    in other years too, and ``deletes`` the ``id_mutation`` of each that is gone. A correction that does not show in the
+    document, such as that of a street, is not sent. Only transactions with a differing line are nested and compared.
+    """
+    spark, reissued = earlier.sparkSession, F.col("annee").isin(file_years(later))
+    stored, sent = _typed(earlier), _typed(later)
+    current = stored.where(~reissued).unionByName(sent)
+    with Scratch(spark, "documents") as scratch, replacing(spark, path) as written:
+        touched = scratch.table(_differing(stored.where(reissued), sent, [*_ID, *DIGEST]))
+        before, after = (scratch.table(_items(join_lookup(own, touched, _ID))) for own in (stored, current))
+        changed = scratch.table(_differing(before, after, before.columns))
+        _sink_documents(join_lookup(after, changed, _ID), f"{written}/upserts")
+        changed.join(after.select(_ID).distinct().hint("merge"), _ID, "left_anti").write.json(f"{written}/deletes")
+
+
+def read_document_changes(spark: SparkSession, path: str) -> DataFrame:
+    """The exported changes, each with its ``operation``: the document of an 'upsert', or the id of a 'delete'."""
+    return union_by_name(
+        read_mutation_documents(spark, f"{path}/{operation}s").withColumn("operation", F.lit(operation))
+        for operation in ("upsert", "delete")
+    )
 
 
 def read_mutation_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -58,3 +86,25 @@ def document_items(documents: DataFrame) -> DataFrame:
     items = parcels.select(*TRANSACTION, "parcel_at", "parcel.id_parcelle", F.posexplode("parcel.items"))
     numbered = ("bigint(parcel_at + 1) AS parcel_no", "id_parcelle", "bigint(pos + 1) AS item_no")
     return items.selectExpr(*TRANSACTION, *numbered, "col.*")
+
+
+def _typed(lines: DataFrame) -> DataFrame:
+    """Each line's year, the values that it gives to its document, and the digest of all its text."""
+    typed = parse_numbers(identified_lines(lines).select("*", *row_digest(REGISTER_COLUMNS)), SALES_NUMBERS)
+    dated = typed.withColumn("sale_date", to_day(F.col("date_mutation")))
+    return dated.select(*TRANSACTION, *PARCEL, *ITEM, *DIGEST, "annee")
+
+
+def _items(typed: DataFrame) -> DataFrame:
+    """One row per different line, with the date and the price of its whole transaction."""
+    whole = Window.partitionBy("id_mutation")
+    totals = {"sale_date": F.min("sale_date").over(whole), "valeur_fonciere": F.max("valeur_fonciere").over(whole)}
+    return typed.drop("annee").distinct().withColumns(totals).drop(*DIGEST)
+
+
+def _differing(before: DataFrame, after: DataFrame, columns: list[str]) -> DataFrame:
+    return net_changes(before.select(columns), after.select(columns)).select(_ID).distinct()
+
+
+def _sink_documents(items: DataFrame, path: str) -> None:
+    sink_nested_json(items, path, TRANSACTION, {"parcels": PARCEL, "items": ITEM})

@@ -6,17 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mansard.datasets import Datasets
 from mansard.warehouse import documents, sales
+from mansard.warehouse.star import Star
 from mansard.workspace import scratch_folder
 
 
 def load_sales_warehouse(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Load the clean sales into fact and dimension tables, then load the later download with every key kept."""
-    data = Datasets(spark, folder)
-    warehouse = sales.sales_warehouse(spark, f"{store or scratch_folder(spark, 'warehouse')}/sales_warehouse")
-    if not warehouse.years():
-        sales.load_download(data.lines(), warehouse)
-    sales.load_download(data.reissued_lines(), warehouse)
-    return sales.stored_sales(warehouse)
+    return sales.stored_sales(_with_both_downloads(spark, folder, store))
 
 
 def export_mutation_documents(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
@@ -24,3 +20,29 @@ def export_mutation_documents(spark: SparkSession, folder: str, store: str | Non
     path = f"{store or scratch_folder(spark, 'export')}/mutation_documents"
     documents.export_mutation_documents(Datasets(spark, folder).lines(), path)
     return documents.document_items(documents.read_mutation_documents(spark, path))
+
+
+def sync_sales_warehouse(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """List the facts that a database with the warehouse's first load must insert and delete after the later one."""
+    return sales.changed_sales(_with_both_downloads(spark, folder, store), since=1)
+
+
+def sync_mutation_documents(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Export only the documents that the later download adds or changes, and the ids of those that it withdraws."""
+    data, path = Datasets(spark, folder), f"{store or scratch_folder(spark, 'export')}/mutation_document_changes"
+    documents.export_document_changes(data.lines(), data.reissued_lines(), path)
+    return documents.read_document_changes(spark, path).selectExpr(
+        "operation",
+        *documents.TRANSACTION,
+        "bigint(zeroifnull(array_size(parcels))) AS n_parcels",
+        "bigint(zeroifnull(array_size(flatten(parcels.items)))) AS n_items",
+    )
+
+
+def _with_both_downloads(spark: SparkSession, folder: str, store: str | None) -> Star:
+    data = Datasets(spark, folder)
+    warehouse = sales.sales_warehouse(spark, f"{store or scratch_folder(spark, 'warehouse')}/sales_warehouse")
+    if not warehouse.years():
+        sales.load_download(data.lines(), warehouse)
+    sales.load_download(data.reissued_lines(), warehouse)
+    return warehouse

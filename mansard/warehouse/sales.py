@@ -51,3 +51,10 @@ def stored_sales(warehouse: Star) -> DataFrame:
     """Every fact with its keys, its members' values and the load that added its address."""
     values = (*ADDRESS.columns, ADDRESS.load, *KIND.columns, *DAY.columns)
     return warehouse.flattened().select("id_mutation", "annee", ADDRESS.key, KIND.key, DAY.key, *MEASURES, *values)
+
+
+def changed_sales(warehouse: Star, since: int) -> DataFrame:
+    """The facts that differ from those of the load ``since``, with their members' values and their ``n_change``."""
+    values = (*ADDRESS.columns, *KIND.columns, *DAY.columns)
+    changed = warehouse.flattened(warehouse.changes(since)["facts"])
+    return changed.select("id_mutation", "annee", *MEASURES, *values, "n_change")

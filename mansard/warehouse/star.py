@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mansard.operators.differences import net_changes
 from mansard.plans.concurrency import side_by_side
 from mansard.sources.keyed import KeyedTable
 from mansard.warehouse.dimensions import Dimension
@@ -49,40 +50,58 @@ class Star:
         New members are added, and none is ever removed or given another key. A year whose facts are the stored ones is
         skipped, so repeating a load writes nothing. The years that were replaced are returned.
         """
-        stored = self.years()
-        load_no = _latest_load(stored) + 1
+        stored, is_first = self.years(), self._log().latest_version() is None
+        load_no = 1 if is_first else self.latest_load() + 1
         with Scratch(self.spark, "star") as scratch:
             facts = scratch.table(facts)
             offered = {year: StoredYear(year, load_no, 0, "0") for year in years} | _described(facts, load_no)
             changed = [own for year, own in offered.items() if year not in stored or stored[year][2:] != own[2:]]
             replaced = sorted(own.annee for own in changed)
-            if changed or not stored:
+            if changed or is_first:
                 self._store(facts.where(F.col("annee").isin(replaced)), load_no)
                 entry = self.spark.createDataFrame(changed, "annee long, load_no long, n_facts long, digest string")
                 self._log().upsert(entry.coalesce(1), version=load_no - 1)
         return replaced
 
-    def years(self) -> dict[int, StoredYear]:
-        """What is stored for each year, according to the log."""
-        entries = [] if self._log().latest_version() is None else self._log().read().collect()
+    def years(self, as_of: int | None = None) -> dict[int, StoredYear]:
+        """What the log says is stored for each year, now or after the load ``as_of``. Load 0 is the empty warehouse."""
+        if as_of == 0 or self._log().latest_version() is None:
+            return {}
+        entries = self._log().read(None if as_of is None else as_of - 1).collect()
         return {entry.annee: StoredYear(*entry) for entry in entries}
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The table ``facts`` and each dimension's, by name, all as of the latest complete load."""
-        if self._log().latest_version() is None:
+    def latest_load(self) -> int:
+        """The number of the last complete load."""
+        version = self._log().latest_version()
+        if version is None:
             raise FileNotFoundError(f"Nothing has been loaded into {self.path}")
-        stored = self.years()
-        load_no = max(_latest_load(stored), 1)
-        folders = [f"{self._folder('facts', own.load_no)}/annee={year}" for year, own in stored.items() if own.n_facts]
-        empty = self.spark.read.parquet(self._folder("columns", load_no))
-        facts = self.spark.read.schema(empty.schema).option("basePath", f"{self.path}/facts").parquet(*folders)
-        members = {dimension.name: self._members(dimension, load_no) for dimension in self.dimensions}
-        return {"facts": facts.select(*empty.columns), **members}
+        return version + 1
+
+    def tables(self, as_of: int | None = None) -> dict[str, DataFrame]:
+        """The table ``facts`` and each dimension's, by name, all as of one complete load: by default the latest."""
+        load_no = self.latest_load() if as_of is None else as_of
+        facts = self._facts(self.years(load_no).values(), load_no)
+        return {"facts": facts} | {dimension.name: self._members(dimension, load_no) for dimension in self.dimensions}
 
-    def flattened(self) -> DataFrame:
-        """Every fact with the columns of its members, after checking that each key matches exactly one."""
+    def changes(self, since: int, until: int | None = None) -> dict[str, DataFrame]:
+        """What brings a copy of the tables from the load ``since`` to the load ``until``, by default the latest.
+
+        A dimension has the members to append. ``facts`` has each fact that differs, with the copies to insert or, if
+        negative, to delete as ``n_change``. Only the years that were replaced in between are read.
+        """
+        until = self.latest_load() if until is None else until
+        if not 0 <= since <= until:
+            raise FileNotFoundError(f"{self.path} has no load {since} at or before load {until}")
+        replaced = {year: own for year, own in self.years(until).items() if own.load_no > since}
+        former = [own for year, own in self.years(since).items() if year in replaced]
+        facts = net_changes(self._facts(former, until), self._facts(replaced.values(), until))
+        added = {own.name: self._members(own, until).where(F.col(own.load) > since) for own in self.dimensions}
+        return {"facts": facts} | added
+
+    def flattened(self, facts: DataFrame | None = None) -> DataFrame:
+        """The facts, by default all, with the columns of their members, after checking that each key matches one."""
         tables = self.tables()
-        facts = tables["facts"]
+        facts = tables["facts"] if facts is None else facts
         self._require_integrity(facts, tables)
         for dimension in self.dimensions:
             facts = dimension.with_values(facts, tables[dimension.name])
@@ -110,6 +129,12 @@ class Star:
     def _require_integrity(self, facts: DataFrame, members: Mapping[str, DataFrame]) -> None:
         side_by_side(self.spark, lambda own: own.require_integrity(facts, members[own.name]), self.dimensions)
 
+    def _facts(self, years: Iterable[StoredYear], load_no: int) -> DataFrame:
+        folders = [f"{self._folder('facts', own.load_no)}/annee={own.annee}" for own in years if own.n_facts]
+        empty = self.spark.read.parquet(self._folder("columns", load_no))
+        facts = self.spark.read.schema(empty.schema).option("basePath", f"{self.path}/facts").parquet(*folders)
+        return facts.select(*empty.columns)
+
     def _members(self, dimension: Dimension, load_no: int) -> DataFrame:
         return self.spark.read.parquet(*(self._folder(dimension.name, own) for own in range(1, load_no + 1)))
 
@@ -120,10 +145,6 @@ class Star:
         return KeyedTable(self.spark, f"{self.path}/log", ["annee"])
 
 
-def _latest_load(stored: Mapping[int, StoredYear]) -> int:
-    return max((own.load_no for own in stored.values()), default=0)
-
-
 def _described(facts: DataFrame, load_no: int) -> dict[int, StoredYear]:
     # A hash skips nulls, so it would not notice a value that moves to a neighbouring column.
     row_hash = F.xxhash64(*facts.columns, *map(F.isnull, facts.columns)).cast("decimal(38, 0)")

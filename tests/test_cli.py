@@ -111,3 +111,8 @@ def test_the_warehouse_is_dumped_for_a_bulk_loader(mansard, spark, tmp_path):
     assert mansard("dump-warehouse --warehouse ~/star --dst ~/dump") == 0
     sizes = {folder.name: len(stored_records(folder)) for folder in (tmp_path / "dump").iterdir()}
     assert sizes == {"facts": 2, "address": 1, "kind": 1, "day": 1}
+
+    load_download(text_frame(spark, [line(2023)] * 3), sales_warehouse(spark, f"{tmp_path}/star"))
+    assert mansard("dump-warehouse --warehouse ~/star --dst ~/changes --since 3") == 1
+    assert mansard("dump-warehouse --warehouse ~/star --dst ~/changes --since 1") == 0
+    assert [(row["annee"], row["n_change"]) for row in stored_records(tmp_path / "changes/facts")] == [("2023", "2")]
