@@ -60,8 +60,8 @@ def scan_csv(
     unclosed quote and text after a closing quote are errors that name the file.
 
     Many tasks share a large plain file: directly if each of its lines proves to be a record, and otherwise, beyond
-    ``ONE_TASK_BYTES``, at the cost of a shuffle. With ``multiline=False`` a quoted line break is an error, and a line
-    of only white space counts as empty.
+    ``ONE_TASK_BYTES``, at the cost of two shuffles. With ``multiline=False`` a quoted line break is an error, and a
+    line of only white space counts as empty.
     """
     if not filesystem.exists(spark, path):
         raise FileNotFoundError(f"No CSV file or folder at {path}")
@@ -180,9 +180,8 @@ def _scan_uniform(
 
 
 def _scan_assembled(spark: SparkSession, paths: Sequence[str], header: Sequence[str], sep: str) -> DataFrame:
-    """Read files of any size and line ends by putting records together from lines, at the cost of a shuffle."""
+    """Read files of any size and line ends by putting records together from lines, at the cost of two shuffles."""
     records, record = assemble_records(read_lines(spark, paths, sep)).where("record_no > 0"), F.col("record")
-    # The tests are made on derived fields; on the text itself, Spark would push them down to unfinished records.
     records = derive(records, fields=F.when(is_record(record, sep), split_record(record, F.lit(sep))))
     records = require_rows(records, F.isnotnull("fields"), F.format_string(_BAD_QUOTE, "file", record))
     records = require_rows(records, F.size("fields") <= len(header), F.format_string(_LONG_RECORD, "file", record))

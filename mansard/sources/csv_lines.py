@@ -19,6 +19,7 @@ from mansard.workspace import checkpoint
 
 OUTSIDE, INSIDE, BROKEN = STATES = (0, 1, 2)
 _SOUND = (OUTSIDE, INSIDE)
+_RECORD = ("file", "record_no")
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], sep: str, multiline: bool = True) -> DataFrame:
@@ -48,30 +49,24 @@ def assemble_records(lines: DataFrame) -> DataFrame:
     """The text of each ``record`` of each ``file``, by ``record_no`` from 0 for the header. Empty lines are skipped.
 
     No task sees a whole file. Each block is resolved for both states in which it could be entered, and one row per
-    block then tells which of them holds. Only the lines of records that span several are shuffled a second time.
+    block then tells which of them holds. The lines then meet in ranges of records, which keeps the files' order.
     """
     in_block = Window.partitionBy("file", "block").orderBy("line")
     ends = [(F.col("after")[state] == OUTSIDE) & (F.col("text") != "") for state in _SOUND]
-    both_ways = _with_states_after(lines, in_block).withColumns(
-        {
-            "before": F.coalesce(F.lag("after").over(in_block), F.lit(list(_SOUND))),
-            "n_ended": F.array(*(F.count_if(end).over(_up_to(in_block, 0)) for end in ends)),
-        }
-    )
+    n_ended = F.array(*(F.count_if(end).over(_up_to(in_block, 0)) for end in ends))
     # Stored, because another scan might cut the files into other blocks.
-    both_ways = checkpoint(both_ways.drop("outcome"))
+    both_ways = checkpoint(_with_states_after(lines, in_block).withColumn("n_ended", n_ended).drop("outcome"))
 
     resolved = join_lookup(both_ways, _block_entries(both_ways), ["file", "block"]).selectExpr(
         "file",
         "block",
         "line",
-        f"before[entry] = {OUTSIDE} AND after[entry] = {OUTSIDE} AS is_whole",
         f"n_earlier + n_ended[entry] - int(after[entry] = {OUTSIDE}) AS record_no",
         rf"if(after[entry] = {OUTSIDE}, text, concat(text, if(has_cr, '\r\n', '\n'))) AS text",
     )
     texts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    spanning = resolved.where("NOT is_whole").groupBy("file", "record_no").agg(F.array_join(texts, "").alias("record"))
-    return spanning.union(resolved.where("is_whole AND text != ''").select("file", "record_no", "text"))
+    by_record = resolved.where("text != ''").repartitionByRange(*_RECORD).groupBy(*_RECORD)
+    return by_record.agg(F.array_join(texts, "").alias("record")).sortWithinPartitions(*_RECORD)
 
 
 def _block_entries(both_ways: DataFrame) -> DataFrame:
