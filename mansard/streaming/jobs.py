@@ -18,21 +18,25 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from mansard.cleaning.sales import clean_sales
 from mansard.functions.dates import year_from_filename
 from mansard.functions.keys import DIGEST, row_digest
+from mansard.operators.bitmaps import POSITIONS_PER_BYTE, bitmap_of, keep_marked
 from mansard.operators.columns import null_missing_words
 from mansard.operators.joins import fits_broadcast
 from mansard.operators.quantiles import exact_median
 from mansard.operators.scoping import dated, in_postal_districts, in_yearly_files
 from mansard.sources import filesystem
 from mansard.sources.keyed import KeyedTable
+from mansard.sources.partitioned import unsorted_writes
 from mansard.sources.replacing import sink_parquet
 from mansard.sources.tables import REGISTER_COLUMNS, text_schema
 from mansard.streaming.arrivals import start_query
-from mansard.workspace import cached
+from mansard.workspace import Scratch
 
 MONTH_KEY = ("district", "sale_month")
 PARCEL_KEY = ("id_parcelle",)
 
 _DIGEST_ROW_BYTES = 32
+# The line number of an archived copy, which comes before those of any batch.
+_ARCHIVED = -1
 # A query fixes the number of its state partitions from this setting when it first starts.
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _MONTH_PARTITIONS = 4
@@ -103,28 +107,38 @@ def stream_distinct_lines(lines: DataFrame, table: str, progress: str, interval:
     """
 
     def append_unseen(batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            unseen_lines(batch, table).write.parquet(table, mode="append", partitionBy="annee")
+        with Scratch(batch.sparkSession, "batch") as scratch, unsorted_writes(batch.sparkSession):
+            unseen_lines(batch, table, scratch).write.parquet(table, mode="append", partitionBy="annee")
 
     return start_query(lines.writeStream.foreachBatch(append_unseen), progress, interval)
 
 
-def unseen_lines(batch: DataFrame, archive: str) -> DataFrame:
+def unseen_lines(batch: DataFrame, archive: str, scratch: Scratch | None = None) -> DataFrame:
     """The different lines of a batch that the archive lacks, with their digest and ``annee``.
 
     Only the stored digests of the batch's years are read. If the batch's own digests fit in a broadcast, they
-    sift the stored ones in the scan, and nothing of the archive is shuffled.
+    sift the stored ones in the scan, and nothing of the archive is shuffled. Of a larger batch, only digests and line
+    numbers are shuffled, and a bitmap of the first copies then picks the lines where they lie.
     """
-    year = year_from_filename(F.col("source_file")).alias("annee")
-    lines = null_missing_words(batch).select(*REGISTER_COLUMNS, *row_digest(REGISTER_COLUMNS), year)
-    if not filesystem.exists(batch.sparkSession, archive):
-        return lines.distinct()
-    n_lines, years = lines.agg(F.count("*"), F.collect_set("annee")).first()
-    seen = _archive_files(batch.sparkSession, archive).where(F.col("annee").isin(years) | F.isnull("annee"))
+    spark, year = batch.sparkSession, year_from_filename(F.col("source_file")).alias("annee")
+    scratch = scratch or Scratch(spark, "batch")
+    # Stored, so that a line has the same number in every pass.
+    texts = null_missing_words(batch).select(*REGISTER_COLUMNS, F.monotonically_increasing_id().alias("_line"))
+    numbered = scratch.table(texts).select("*", *row_digest(REGISTER_COLUMNS), year)
+    files = numbered.groupBy("source_file").count()
+    n_lines, years = files.agg(F.zeroifnull(F.sum("count")), F.collect_set(year)).first()
+    stored = _archive_files(spark, archive) if filesystem.exists(spark, archive) else numbered.limit(0)
+    seen = stored.where(F.col("annee").isin(years) | F.isnull("annee")).select(*DIGEST)
     if fits_broadcast(n_lines * _DIGEST_ROW_BYTES):
-        resent = seen.select(*DIGEST).join(F.broadcast(lines.select(*DIGEST)), list(DIGEST), "left_semi")
-        return lines.join(F.broadcast(resent), list(DIGEST), "left_anti").distinct()
-    return lines.distinct().join(seen.select(*DIGEST).hint("merge"), list(DIGEST), "left_anti")
+        lines = numbered.drop("_line")
+        resent = seen.join(F.broadcast(lines.select(*DIGEST)), list(DIGEST), "left_semi")
+        return lines.join(F.broadcast(resent), list(DIGEST), "left_anti").select(lines.columns).distinct()
+
+    line = F.col("_line")
+    copies = numbered.select(*DIGEST, line).union(seen.withColumn("_line", F.lit(_ARCHIVED)))
+    firsts = copies.groupBy(*DIGEST).agg(F.min(line).alias("_line")).where(line != _ARCHIVED)
+    strategy = "broadcast" if fits_broadcast(n_lines // POSITIONS_PER_BYTE) else "shuffle_hash"
+    return keep_marked(numbered, line, scratch.table(bitmap_of(firsts, line)).hint(strategy)).drop("_line")
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from mansard.datasets import Datasets
+from mansard.operators import joins
 from mansard.operators.proximity import sum_within
 from mansard.quality.files import file_shapes
 from mansard.sources.tables import write_table
@@ -32,6 +33,11 @@ def shuffles(plan):
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
+def shuffled_columns(plan):
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput.*", plan, re.MULTILINE)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 @pytest.mark.parametrize("dataset", ["sales", "rents", "social_housing", "population", "income", "boundaries"])
 def test_cleaning_needs_neither_a_shuffle_nor_python(data, plan_of, dataset):
     plan = plan_of(getattr(data, dataset)())
@@ -88,6 +94,19 @@ def test_a_small_batch_does_not_shuffle_the_archive(spark, tmp_path, data, plan_
     assert column(unseen_lines(batch, archive), "id_mutation") == ["m1"]
 
 
+def test_a_large_batch_shuffles_none_of_its_text(spark, tmp_path, data, plan_of, monkeypatch):
+    archive, lines = str(tmp_path / "archive"), data.lines()
+    unseen_lines(lines.limit(500), archive).write.parquet(archive, partitionBy="annee")
+    batch = lines.union(data.reissued_lines()).union(lines)
+    expected = unseen_lines(batch, archive)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", batch.count())
+    unseen = unseen_lines(batch, archive)
+    assert not shuffled_columns(plan_of(unseen)) & set(lines.columns)
+    assert_same_rows(unseen, expected)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_same_rows(unseen_lines(batch, archive), expected)
+
+
 def test_a_year_is_read_without_the_others(spark, tmp_path, plan_of):
     replace_years(spark.range(2021, 2024).selectExpr("id", "id AS annee"), str(tmp_path))
     plan = plan_of(read_years(spark, str(tmp_path)).where("annee = 2022"))
