@@ -66,12 +66,17 @@ def current_release(spark: SparkSession, releases: str) -> Release | None:
 def publish_clean_release(spark: SparkSession, source: str, releases: str) -> Release:
     """Clean the publishers' files into the next release, or raise a :class:`ReleaseError` and publish nothing.
 
-    The extracts in ``sales_reissue``, if there is such a folder, replace or join those in ``sales``.
+    The extracts in ``sales_reissue``, if there is such a folder, replace or join those in ``sales``. The sales outweigh
+    all other tables, so they are written last: a run that fails on another source never writes them.
     """
     current = current_release(spark, releases)
     number = current.number + 1 if current else 1
     with filesystem.provisional_folder(spark, f"{releases}/release-{number:08d}") as folder:
-        reports = side_by_side(spark, lambda dataset: _clean(spark, dataset, source, f"{folder}/{dataset}"), RELEASED)
+        if not any(filesystem.list_folder(spark, f"{source}/{name}") for name in ("sales", "sales_reissue")):
+            raise ReleaseError(f"{source}/sales holds no yearly extract")
+        exports = [dataset for dataset in RELEASED if dataset != "sales"]
+        reports = side_by_side(spark, lambda dataset: _clean(spark, dataset, source, f"{folder}/{dataset}"), exports)
+        reports.insert(0, _clean(spark, "sales", source, f"{folder}/sales"))
     entries = [(report.dataset, report.n_rows, report.table.schema.json()) for report in reports]
     spark.createDataFrame(entries, _MANIFEST).coalesce(1).write.json(f"{folder}/manifest")
     log.info("Published release %d in %s", number, folder)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from mansard.plans import cleaning
 from mansard.plans.release import RELEASED, ReleaseError, current_release, publish_clean_release
 from tests.builders import csv_text, file_stamps, record, rent, stored_records, write_extract, write_file, write_sources
 from tests.compare import assert_same_rows
@@ -46,3 +47,12 @@ def test_nothing_is_published_without_sales(spark, tmp_path):
     with pytest.raises(ReleaseError, match="holds no yearly extract"):
         publish_clean_release(spark, f"{tmp_path}/absent", f"{tmp_path}/releases")
     assert current_release(spark, f"{tmp_path}/releases") is None
+
+
+def test_a_broken_export_ends_the_run_before_the_sales_are_written(spark, tmp_path, monkeypatch):
+    source, started = write_sources(tmp_path / "source"), []
+    write_file(tmp_path / "source" / "rents.csv", csv_text([rent()], ";") + ";".join("x" * 15))
+    monkeypatch.setattr(cleaning, "clean_sales_extracts", lambda *arguments, **_: started.append(arguments))
+    with pytest.raises(ReleaseError, match="rents.csv is broken: long_record"):
+        publish_clean_release(spark, source, f"{tmp_path}/releases")
+    assert not started
