@@ -7,16 +7,19 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from mansard.sources.partitioned import unsorted_writes
+
 
 def replace_years(df: DataFrame, path: str, years: Iterable[int] = ()) -> None:
     """Replace the stored data of every ``annee`` in ``df``; those of ``years`` that have no rows are emptied.
 
-    Rows are written where they are read, without a shuffle, so a large year is spread over many tasks. They
+    Rows are written where they are read, without a shuffle or a sort, so a large year is spread over many tasks. They
     become visible when the job commits, and a job that was stopped is simply run again.
     """
     written = Observation()
     writer = df.observe(written, F.collect_set("annee").alias("years")).write.partitionBy("annee")
-    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    with unsorted_writes(df.sparkSession):
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     for year in set(years) - set(written.get["years"]):
         df.drop("annee").limit(0).write.parquet(f"{path}/annee={year}", mode="overwrite")
 
