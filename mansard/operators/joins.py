@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mansard.operators.bitmaps import bitmap_of, keep_marked
 from mansard.operators.columns import quoted
 from mansard.workspace import checkpoint, checkpoint_measured
 
 BROADCAST_BYTES = 32 * 2**20
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 1_000_000
+# The largest sieve whose bitmap fits in a broadcast.
+SIEVE_BITS = 2**27
 
 _ROW_OVERHEAD = 16
 
@@ -63,7 +66,8 @@ def join_lookup(
     The lookup is stored and measured first, unless the caller has done so and passes ``lookup_size``.
     A small one is broadcast. Of a large one, only the entries of the ``HOT_KEYS`` most frequent keys are
     broadcast, so every key that goes through the shuffle holds less than 1 / ``HOT_KEYS`` of the rows.
-    That path reads ``rows`` three times, so they should be cheap to read again.
+    That path reads ``rows`` three times, so they should be cheap to read again. In an inner join, most rows without
+    a partner are dropped where they are read, by a bitmap of the hashes of the lookup's keys.
     """
     keys = list(on)
     if lookup_size is None:
@@ -72,6 +76,8 @@ def join_lookup(
     if fits_broadcast(lookup_size):
         return rows.join(F.broadcast(lookup), keys, how)
 
+    if how == "inner":
+        rows = _sifted(rows, lookup, keys, min(lookup_size, SIEVE_BITS))
     frequencies = rows.groupBy(*keys).agg(F.count("*").alias("_hot_rows"))
     hot = F.broadcast(checkpoint(frequencies.orderBy(F.desc("_hot_rows")).limit(HOT_KEYS)))
     marked = rows.join(hot, keys, "left")
@@ -82,6 +88,15 @@ def join_lookup(
     return hot_rows.unionByName(other_rows).drop("_hot_rows")
 
 
+def _sifted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_bits: int) -> DataFrame:
+    """Every row whose key is in the lookup, and a few others. Keys of different types hash differently, so all pass."""
+    names = [quoted(key) for key in keys]
+    if rows.select(names).dtypes != lookup.select(names).dtypes:
+        return rows
+    position = F.pmod(F.xxhash64(*names), F.lit(n_bits))
+    return keep_marked(rows, position, F.broadcast(checkpoint(bitmap_of(lookup, position))))
+
+
 def join_wide(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], *, counted: Sequence[str] | None = None
 ) -> DataFrame:

@@ -57,11 +57,11 @@ def export_document_changes(earlier: DataFrame, later: DataFrame, path: str) ->
     document, such as that of a street, is not sent. Only transactions with a differing line are nested and compared.
     """
     spark, reissued = earlier.sparkSession, F.col("annee").isin(file_years(later))
-    stored, sent = _typed(earlier), _typed(later)
-    current = stored.where(~reissued).unionByName(sent)
     with Scratch(spark, "documents") as scratch, replacing(spark, path) as written:
-        touched = scratch.table(_differing(stored.where(reissued), sent, [*_ID, *DIGEST]))
-        before, after = (scratch.table(_items(join_lookup(own, touched, _ID))) for own in (stored, current))
+        touched = scratch.table(_differing(_typed(earlier).where(reissued), _typed(later), [*_ID, *DIGEST]))
+        stored, sent = (scratch.table(_typed(join_lookup(own, touched, _ID))) for own in (earlier, later))
+        current = stored.where(~reissued).unionByName(sent)
+        before, after = (scratch.table(_items(own)) for own in (stored, current))
         changed = scratch.table(_differing(before, after, before.columns))
         _sink_documents(join_lookup(after, changed, _ID), f"{written}/upserts")
         changed.join(after.select(_ID).distinct().hint("merge"), _ID, "left_anti").write.json(f"{written}/deletes")

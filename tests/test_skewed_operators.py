@@ -183,3 +183,19 @@ def test_trimming_equals_removing_rows_one_step_at_a_time(spark, monkeypatch, di
     result = trimming.trim_log_outliers(rows, ["key"], "x", 3)
     assert_same_rows(result, [(key, len(values), *trimmed(values)) for key, values in groups.items()])
     assert max(column(result, "n_rounds")) > 15
+
+
+def test_rows_without_a_partner_are_dropped_before_they_are_counted_and_shuffled(spark, as_if_huge, monkeypatch):
+    rows = spark.range(20_000).selectExpr("id", "nullif(string(id DIV 2), '7') AS key")
+    lookup = spark.range(0, 10_000, 100).selectExpr("string(id) AS key", "id AS value")
+    counted, group_by = [], type(rows).groupBy
+    with monkeypatch.context() as patch:
+        patch.setattr(type(rows), "groupBy", lambda df, *keys: counted.append(df) or group_by(df, *keys))
+        joined = join_lookup(rows, lookup, ["key"])
+    assert max(df.count() for df in counted) < 2000
+    assert_same_rows(joined, rows.join(lookup, "key"))
+
+
+def test_a_large_lookup_matches_keys_of_another_width(spark, as_if_huge):
+    rows, lookup = spark.range(100).selectExpr("int(id) AS id"), spark.range(0, 100, 10)
+    assert sorted(column(join_lookup(rows, lookup, ["id"]), "id")) == list(range(0, 100, 10))
