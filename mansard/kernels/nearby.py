@@ -1,7 +1,8 @@
 """Distance searches between the visitors and the sites of one map tile.
 
 The probes are halved again and again. Each half keeps only the sites that can still matter to a probe in its
-enclosing circle, so distances are computed for a few hundred sites per probe instead of all of them.
+enclosing circle, so distances are computed for a few hundred sites per probe instead of all of them. A search for
+the nearest sifts even those by their chord, and measures only the few that can win.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ PAIRS_PER_BLOCK = 20_000
 _SLACK_M = 1e-6
 # Only sites that are valid for every probe can rule out others. Below this share, probes are split by time.
 _FEW_ALWAYS_VALID = 0.2
+# So many pairs can be sifted by their chord for the cost of measuring one.
+_SIFTED_PER_MEASURED = 4
+_BEYOND_ANY_SQUARE = np.uint8(8)
+_PRODUCT_ERROR = 1e-14
 
 
 def find_nearest(visitors: pa.Table, sites: pa.Table, k: int, whole_metres: bool) -> pa.Table:
@@ -45,18 +50,19 @@ def find_nearest(visitors: pa.Table, sites: pa.Table, k: int, whole_metres: bool
             may_win = cost(least, candidates) <= good_enough
             candidates, always_valid = candidates[may_win], always_valid[may_win]
 
-        if _too_many_pairs(probes, candidates):
+        if _too_many_pairs(probes, candidates, _SIFTED_PER_MEASURED):
             axis = time[probes] if always_valid.mean() < _FEW_ALWAYS_VALID else _widest_axis(here[:, probes])
             work += [(half, candidates) for half in _halves(probes, axis)]
         elif len(candidates):
             when = time[probes, None]
-            block = cost(_metres(here[:, probes, None], there[:, None, candidates]), candidates)
-            block[(when < valid_from[candidates]) | (when > valid_to[candidates])] = np.inf
-            rows = np.arange(len(probes))
-            for place in range(min(k, len(candidates))):
-                winners = block.argmin(axis=1)
-                chosen[probes, place], costs[probes, place] = candidates[winners], block[rows, winners]
-                block[rows, winners] = np.inf
+            invalid = (when < valid_from[candidates]) | (when > valid_to[candidates])
+            rows, columns = _shortlist(here[:, probes], there[:, candidates], invalid, k, 1.0 if whole_metres else 0.0)
+            asking, offered = probes[rows], candidates[columns]
+            own_costs = cost(_metres(here[:, asking], there[:, offered]), offered)
+            # The pairs come by row and then in tie order, which a stable sort keeps.
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            winners, places = np.lexsort((own_costs, rows))[places < k], places[places < k]
+            chosen[asking[winners], places], costs[asking[winners], places] = offered[winners], own_costs[winners]
 
     distances = np.floor(costs) if whole_metres else costs
     return visitors.append_column("nearest", _match_lists(distances, chosen, sites["site"].combine_chunks()))
@@ -124,8 +130,26 @@ def _distance_bounds(probes: np.ndarray, sites: np.ndarray) -> tuple[np.ndarray,
     return np.maximum(distance - radius, 0), distance + radius
 
 
-def _too_many_pairs(probes: np.ndarray, candidates: np.ndarray) -> bool:
-    return len(probes) > 1 and len(probes) * len(candidates) > PAIRS_PER_BLOCK
+def _shortlist(
+    probes: np.ndarray, sites: np.ndarray, invalid: np.ndarray, k: int, tie_m: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The valid pairs of a probe and a site that may be within ``tie_m`` of that probe's ``k`` nearest.
+
+    One matrix product gives all squared chords. Taken from a point among the probes, they lose little to rounding.
+    """
+    a, b = probes - probes[:, :1], sites - probes[:, :1]
+    a_squared, b_squared = (a * a).sum(axis=0), (b * b).sum(axis=0)
+    left = np.vstack([-2 * a, a_squared, np.ones_like(a_squared)])
+    squares = left.T @ np.vstack([b, np.ones_like(b_squared), b_squared])
+    squares += invalid * _BEYOND_ANY_SQUARE
+    error = _PRODUCT_ERROR * (a_squared.max() + b_squared.max())
+    last = min(k, len(b_squared)) - 1
+    reach = np.sqrt(np.partition(squares, last, axis=1)[:, last] + error) + (tie_m + _SLACK_M) / EARTH_RADIUS_M
+    return np.divmod(np.flatnonzero((squares <= (reach * reach + error)[:, None]) & ~invalid), len(b_squared))
+
+
+def _too_many_pairs(probes: np.ndarray, candidates: np.ndarray, blocks: int = 1) -> bool:
+    return len(probes) > 1 and len(probes) * len(candidates) > blocks * PAIRS_PER_BLOCK
 
 
 def _widest_axis(points: np.ndarray) -> np.ndarray:

@@ -37,8 +37,9 @@ def nearest_sites(
     still improve its answer, eight times as many as before, until there are none. It is then set aside, so a
     pass touches only the probes that are still unsettled.
     """
-    probes = checkpoint(_grouped(probes, keys).select(*_PROBE))
     tiling = Tiling.of(_grouped(sites, keys))
+    # A search reads its visits twice, so they are stored after the routing.
+    at_home = checkpoint(tiling.home_visits(_grouped(probes, keys).select(*_PROBE)))
     match = T.StructType().add("distance_m", T.DoubleType()).add("site", sites.schema["site"].dataType)
     answer = T.StructType().add("nearest", T.ArrayType(match))
     best = F.slice(F.sort_array(F.flatten(F.collect_list("nearest"))), 1, k).alias("nearest")
@@ -48,7 +49,7 @@ def nearest_sites(
         found = tiling.search(visits, lambda v, s: nearby.find_nearest(v, s, k, whole_metres), answer)
         return found.withColumn("_visited", F.expr("array(struct(_stripe, _tile))"))
 
-    answers = checkpoint(search(tiling.home_visits(probes)).select(*_ANSWER, stays_at_home(reach).alias("_settled")))
+    answers = checkpoint(search(at_home).select(*_ANSWER, stays_at_home(reach).alias("_settled")))
     finished, tiles_per_pass = [], _TILES_GROWTH
     while True:
         finished.append(answers.where("_settled"))
