@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mansard.cleaning.sales import with_outcome
 from mansard.functions.dates import to_day
-from mansard.functions.keys import row_digest
+from mansard.functions.keys import DIGEST, row_digest
+from mansard.kernels.counting import count_copies
 from mansard.operators.columns import null_missing_words
 from mansard.operators.running import running_totals
 from mansard.operators.scoping import in_postal_districts, in_yearly_files
 
+LINES_PER_TASK = 250_000
+
 
 def sales_rejection_report(lines: DataFrame) -> DataFrame:
     """How many lines of each yearly file are kept, and how many each cleaning rule rejects."""
@@ -20,14 +25,29 @@ def sales_rejection_report(lines: DataFrame) -> DataFrame:
 
 
 def repeated_sale_lines(lines: DataFrame) -> DataFrame:
-    """The transactions of each file that hold exact copies of a line, which the cleaning keeps."""
+    """The transactions of each file that hold exact copies of a line, which the cleaning keeps.
+
+    Nearly all lines differ, so a map-side aggregate would hold a task's whole input. Copies are folded batch by batch
+    instead, and tasks of about ``LINES_PER_TASK`` lines do the rest. Lines are dealt to them by digest and folded again
+    before a transaction meets, so neither a frequent line nor a vast transaction burdens one task.
+    """
     transaction = ("source_file", "id_mutation")
-    copies = null_missing_words(lines).groupBy(*transaction, *row_digest(lines.columns)).count()
-    transactions = copies.groupBy(*transaction).agg(
+    n_tasks = max(math.ceil(lines.count() / LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    digests = null_missing_words(lines).select(*transaction, *row_digest(lines.columns))
+    folded = digests.mapInArrow(count_copies, f"{digests.schema.toDDL()}, count long")
+    dealt = folded.withColumn("_task", F.expr(f"int(pmod({DIGEST[0]}, {n_tasks}))")).repartitionById(n_tasks, "_task")
+    copies = dealt.groupBy("_task", *transaction, *DIGEST).agg(F.sum("count").alias("count"))
+    shares = copies.groupBy("_task", *transaction).agg(
         F.sum("count").alias("n_lines"),
         F.count("*").alias("n_distinct_lines"),
         F.max("count").alias("max_copies"),
     )
+    by_transaction = shares.repartition(n_tasks, *transaction).groupBy(*transaction)
+    transactions = by_transaction.agg(
+        F.sum("n_lines").alias("n_lines"),
+        F.sum("n_distinct_lines").alias("n_distinct_lines"),
+        F.max("max_copies").alias("max_copies"),
+    )
     return transactions.where("max_copies > 1")
 
 

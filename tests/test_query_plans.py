@@ -7,6 +7,7 @@ import pytest
 from mansard.datasets import Datasets
 from mansard.operators import joins
 from mansard.operators.proximity import sum_within
+from mansard.quality import sales
 from mansard.quality.files import file_shapes
 from mansard.sources.tables import write_table
 from mansard.sources.yearly import read_years, replace_years
@@ -119,3 +120,13 @@ def test_visitors_and_sites_are_each_shuffled_once_to_their_tile(spark, as_if_hu
     to_tiles, back_to_probes = 2, 1
     assert shuffles(plan) == to_tiles + back_to_probes
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_repeated_lines_are_grouped_only_in_tasks_of_bounded_size(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(sales, "LINES_PER_TASK", 10)
+    rows = [line()] * 60 + [line(id_mutation=None, lot1_numero=str(number % 40)) for number in range(50)]
+    repeated = sales.repeated_sale_lines(text_frame(spark, rows))
+    plan = plan_of(repeated)
+    assert re.findall(r"^\(\d+\) (Exchange|HashAggregate)", plan, re.MULTILINE)[0] == "Exchange"
+    assert shuffles(plan) == 2 and plan.count(", 11), REPARTITION_BY_NUM") == 2
+    assert_same_rows(repeated.drop("source_file"), [("m1", 60, 1, 60), (None, 50, 40, 2)])
