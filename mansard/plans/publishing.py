@@ -12,9 +12,10 @@ from mansard.functions.geometry import count_positions, to_shape
 from mansard.operators.columns import union_by_name
 from mansard.operators.scoping import in_postal_districts, located
 from mansard.plans.reports import REFUSALS, store_refusals
+from mansard.sources import filesystem
 from mansard.sources.documents import read_whole_files, write_documents
 from mansard.sources.geojson import collect_features, explode_features, parse_documents, sink_geojson
-from mansard.sources.replacing import sink_parquet
+from mansard.sources.replacing import replaced_outputs, sink_parquet
 from mansard.spatial.areas import district_shapes, usual_outlines
 from mansard.workspace import checkpoint
 
@@ -83,6 +84,7 @@ def publish_area_maps(
     ``rents`` must carry ``geo_shape``. A neighbourhood is drawn with its usual outline of that year, and its mean
     covers all its rows. A map's files lie in a subfolder such as ``map=districts`` or ``map=rents_2021``. Everything
     is computed before the earlier maps go. Boundary files that are no FeatureCollection are refused, and returned.
+    The earlier maps are kept as ``.geojson.replaced``, so a map tool that searches the parent folder passes them over.
     """
     parsed = checkpoint(parse_documents(boundary_files).drop("file_text"))
     districts = district_shapes(clean_boundaries(explode_features(parsed)))
@@ -94,10 +96,18 @@ def publish_area_maps(
         districts.selectExpr("'districts' AS map", "geometry", "district AS area_id"),
     ]
     sink_geojson(union_by_name(layers), path, ["map"], areas_per_file)
+    _mark_replaced_maps(rents.sparkSession, path)
     refused = parsed.where("problem IS NOT NULL").select("file_name", "problem")
     return store_refusals("boundaries", refused, f"{path}/{REFUSALS}")
 
 
+def _mark_replaced_maps(spark: SparkSession, path: str) -> None:
+    for earlier in replaced_outputs(spark, path):
+        for layer in filesystem.list_folder(spark, earlier, "map=*"):
+            for file in filesystem.list_folder(spark, layer.path, "*.geojson"):
+                filesystem.rename(spark, file.path, f"{file.path}.replaced")
+
+
 def read_area_maps(spark: SparkSession, path: str) -> DataFrame:
     """One row per feature that the published area maps hold, with its ``layer`` and its file below ``path``."""
     files = read_whole_files(spark, path, "*.geojson").withColumn("file_name", F.substring_index("file_path", "/", -2))
