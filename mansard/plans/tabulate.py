@@ -30,6 +30,7 @@ TABLE_SOURCES = {
     "boundary_files": "boundaries",
     "csv_files": "deliveries",
 }
+DELIVERIES_PER_PART = 500
 
 _REGISTER_TABLES = ("mutation_lines", "mutation_reissue")
 
@@ -61,11 +62,18 @@ def _read_source(spark: SparkSession, name: str, path: str) -> DataFrame:
         case "boundary_files":
             return read_documents(spark, path)
         case "csv_files":
-            return read_deliveries(spark, path, "*.csv.gz", ",").union(read_deliveries(spark, path, "*.csv", ";"))
+            return _read_all_deliveries(spark, path)
     export = scan_csv(spark, path, ";", verbatim=True)
     return export.toDF(*map(str.lower, export.columns)) if name == "block_incomes" else export
 
 
+def _read_all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Spark gives a task a few dozen files however small they are, and each task would store a tiny part."""
+    files = read_deliveries(spark, folder, "*.csv.gz", ",").union(read_deliveries(spark, folder, "*.csv", ";"))
+    n_parts = len(filesystem.input_files(files)) // DELIVERIES_PER_PART
+    return files.coalesce(max(n_parts, spark.sparkContext.defaultParallelism))
+
+
 def _tabulate_register(spark: SparkSession, folder: str, tables: str, name: str) -> None:
     """Store the lines of every extract, whatever its name, with every column of the register; refuse other files.
 

@@ -24,7 +24,7 @@ from mansard.sources import filesystem
 from mansard.sources.csv_checks import EVERY_LINE_END, BrokenCsvError, CsvFile, inspect_datasets, require_sound
 from mansard.sources.csv_lines import assemble_records, read_lines
 from mansard.sources.csv_text import has_surplus_fields, is_record, split_record
-from mansard.sources.documents import decoded_path, path_steps
+from mansard.sources.documents import decoded_path, path_step
 from mansard.sources.replacing import replacing
 from mansard.sources.tables import text_schema
 
@@ -132,8 +132,7 @@ def scan_siblings(
 ) -> DataFrame:
     """Like :func:`scan_files` for the datasets of one folder, with the name of each row's as its ``source_file``."""
     # A row's file is the dataset itself or a part below it, so the name is found by its depth.
-    steps = path_steps(decoded_path(F.col("_file")))
-    source_file = F.get(steps, filesystem.bare_path(spark, files[0].dataset).count("/"))
+    source_file = decoded_path(path_step(F.col("_file"), filesystem.bare_path(spark, files[0].dataset).count("/")))
     return scan_files(spark, files, sep, columns=columns).withColumn("source_file", source_file).drop("_file")
 
 

@@ -28,6 +28,12 @@ def path_steps(c: Column) -> Column:
     return F.split(F.regexp_replace(c, r"\A[^/]*(//[^/]*)?", ""), "/")
 
 
+def path_step(c: Column, depth: int) -> Column:
+    """The one of the :func:`path_steps` at ``depth``, found cheaply enough to be asked for every row of a file."""
+    leading = F.when(c.contains("//"), F.substring_index(c, "/", depth + 3))
+    return F.substring_index(leading.otherwise(F.substring_index(c, "/", depth + 1)), "/", -1)
+
+
 def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     """One row of ``file_path`` and ``file_text`` for each matching file at or below a path.
 

@@ -44,10 +44,10 @@ def replaced_outputs(spark: SparkSession, path: str) -> list[str]:
     return [entry.path for entry in filesystem.list_folder(spark, folder)]
 
 
-def sink_parquet(df: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+def sink_parquet(df: DataFrame, path: str, by: Sequence[str] = (), **options: str) -> None:
     """Replace a folder with a Parquet table, which has a subfolder for each value of the columns ``by``."""
     with replacing(df.sparkSession, path) as written:
-        df.write.partitionBy(*by).parquet(written, mode="append")
+        df.write.partitionBy(*by).options(**options).parquet(written, mode="append")
 
 
 def _settle(spark: SparkSession, path: str) -> None:

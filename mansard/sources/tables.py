@@ -33,6 +33,10 @@ REGISTER_COLUMNS = (*REGISTER_FIELDS, "source_file")
 
 RECORD_TABLES = ("mutation_lines", "rent_grid", "social_programmes", "commune_populations", "block_incomes")
 
+# These fields have too many values for a dictionary, and building one for them is the costliest part of a write.
+_VARIED_FIELDS = ("id_mutation", "valeur_fonciere", "id_parcelle", "longitude", "latitude")
+PARQUET_OPTIONS = {"compression": "zstd", **{f"parquet.enable.dictionary#{name}": "false" for name in _VARIED_FIELDS}}
+
 
 def text_schema(names: Iterable[str]) -> T.StructType:
     """A schema in which every column is nullable text."""
@@ -51,4 +55,4 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(df: DataFrame, folder: str, name: str) -> None:
     """Replace one raw table, once the new one is complete."""
-    sink_parquet(df, table_path(folder, name))
+    sink_parquet(df, table_path(folder, name), **PARQUET_OPTIONS)

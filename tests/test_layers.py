@@ -207,3 +207,13 @@ def test_tabulated_sources_are_what_the_queries_read(spark, tmp_path):
     assert data.reissued_lines().first().asDict() == builders.line(2025, id_mutation="NA", latitude=None)
     cleaned = [data.sales(), data.rents(), data.social_housing(), data.population(), data.income(), data.boundaries()]
     assert [table.count() for table in cleaned] == [4, 1, 1, 1, 1, 1]
+
+
+def test_many_small_deliveries_are_tabulated_in_few_parts(spark, tmp_path):
+    texts = [f"a;b\n{number};x\n" * (number % 50) for number in range(400)]
+    for number, text in enumerate(texts):
+        write_file(tmp_path / "source" / "deliveries" / f"{number}.csv", text)
+    tabulate_sources(spark, f"{tmp_path}/source", str(tmp_path))
+    stored = tmp_path / "csv_files.parquet"
+    assert len(list(stored.glob("part-*"))) <= spark.sparkContext.defaultParallelism
+    assert_same_rows(spark.read.parquet(str(stored)).select("file_text"), [(text,) for text in texts])
