@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -9,14 +10,21 @@ from pyspark.sql import functions as F
 
 from mansard.operators.columns import quoted
 
+ROWS_PER_SORT = 500_000
 
-def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def sort_rows(df: DataFrame, keys: Sequence[str], n_rows: int = 0) -> DataFrame:
     """Sort ascending with nulls last. The remaining columns break ties.
 
     Copies of one row are ordered by the partition that they come from, which changes nothing but lets the range
-    partitioner spread even those over several tasks.
+    partitioner spread even those over several tasks. Given the table's ``n_rows``, a task sorts about
+    ``ROWS_PER_SORT`` of them at most, and so does not spill however few shuffle partitions the session has.
     """
-    return df.withColumn("_origin", F.spark_partition_id()).orderBy(*_total_order(df, keys), "_origin").drop("_origin")
+    marked, order = df.withColumn("_origin", F.spark_partition_id()), [*_total_order(df, keys), "_origin"]
+    n_tasks = math.ceil(n_rows / ROWS_PER_SORT)
+    if n_tasks > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return marked.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order).drop("_origin")
+    return marked.orderBy(*order).drop("_origin")
 
 
 def preview_rows(df: DataFrame, n: int = 5, keys: Sequence[str] | None = None) -> DataFrame:

@@ -143,6 +143,6 @@ def _clean_extracts(spark: SparkSession, extracts: Mapping[int, filesystem.Entry
 
 
 def _store_sorted(dataset: str, table: DataFrame, order: Sequence[str], dst: str) -> Report:
-    # A sort reads its input twice, first to sample the ranges; the cache spares it a second parse of the CSV.
+    # The rows are counted and sampled for their ranges before they are sorted; with the cache, the CSV is parsed once.
     with cached(table):
-        return store_csv(dataset, sort_rows(table, order), dst)
+        return store_csv(dataset, sort_rows(table, order, table.count()), dst)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from mansard.sources.partitioned import unsorted_writes
+from mansard.sources.tables import PARQUET_OPTIONS
 
 
 def replace_years(df: DataFrame, path: str, years: Iterable[int] = ()) -> None:
@@ -19,7 +20,7 @@ def replace_years(df: DataFrame, path: str, years: Iterable[int] = ()) -> None:
     written = Observation()
     writer = df.observe(written, F.collect_set("annee").alias("years")).write.partitionBy("annee")
     with unsorted_writes(df.sparkSession):
-        writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+        writer.options(**PARQUET_OPTIONS, partitionOverwriteMode="dynamic").parquet(path, mode="overwrite")
     for year in set(years) - set(written.get["years"]):
         df.drop("annee").limit(0).write.parquet(f"{path}/annee={year}", mode="overwrite")
 

@@ -6,6 +6,7 @@ import random
 import pytest
 
 from mansard.datasets import Datasets
+from mansard.operators import ordering
 from mansard.operators.columns import MissingColumnsError
 from mansard.plans import cleaning, landing
 from mansard.plans.rebuild import rebuild_all_layers
@@ -217,3 +218,14 @@ def test_many_small_deliveries_are_tabulated_in_few_parts(spark, tmp_path):
     stored = tmp_path / "csv_files.parquet"
     assert len(list(stored.glob("part-*"))) <= spark.sparkContext.defaultParallelism
     assert_same_rows(spark.read.parquet(str(stored)).select("file_text"), [(text,) for text in texts])
+
+
+def test_a_large_clean_table_is_sorted_in_more_tasks_with_the_same_order(spark, tmp_path, monkeypatch):
+    rows = [rent(id_quartier=str(number * 7 % 50) if number % 3 else None) for number in range(300)]
+    raw = write_file(tmp_path / "raw.csv", csv_text(rows))
+    cleaning.clean_rent_files(spark, raw, f"{tmp_path}/usual")
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", 30)
+    cleaning.clean_rent_files(spark, raw, f"{tmp_path}/large")
+    assert len(list(tmp_path.glob("large/part-*"))) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert stored_records(tmp_path / "large") == stored_records(tmp_path / "usual")
+    assert len(stored_records(tmp_path / "large")) == len(rows)

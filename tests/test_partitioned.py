@@ -1,5 +1,7 @@
 """Tables are written into their subfolders as the rows come, and the session keeps its settings."""
 
+import pyarrow.parquet as pq
+
 from mansard.sources.partitioned import OPEN_FILES, unsorted_writes
 from mansard.sources.yearly import read_years, replace_years
 from tests.compare import assert_same_rows
@@ -32,3 +34,12 @@ def test_the_last_block_resets_the_session_and_its_own_setting_prevails(spark):
     with unsorted_writes(session):
         assert session.conf.get(OPEN_WRITERS) == "3"
     assert session.conf.get(OPEN_WRITERS) == "3"
+
+
+def test_years_are_packed_tightly_with_dictionaries_only_where_values_repeat(spark, tmp_path):
+    rows = spark.range(1000, numPartitions=1).selectExpr("string(id DIV 4) AS id_mutation", "'Maison' AS type_local")
+    replace_years(rows.selectExpr("*", "2024 AS annee"), str(tmp_path))
+    group = pq.read_metadata(next(tmp_path.glob("annee=2024/part-*"))).row_group(0)
+    columns = map(group.column, range(group.num_columns))
+    assert [(own.compression, own.has_dictionary_page) for own in columns] == [("ZSTD", False), ("ZSTD", True)]
+    assert_same_rows(read_years(spark, str(tmp_path)).drop("annee"), rows)
