@@ -4,8 +4,8 @@ Spark's reader replaces bytes that are not UTF-8, takes the rest of a file for t
 never closed, and knows one kind of line end per file. None of that shows in its rows. So every line of every file is
 looked at first, by many tasks and in one pass.
 
-Each task folds a stretch of lines into one row. Nearly every line leaves the quoting as it was; only the outcomes of
-the others are kept, to be chained file by file. Only the different headers and the paths reach the driver.
+Nearly every line leaves the quoting as it was, and a task folds all those of a file into one row. The outcomes of the
+others are kept in stretches, to be chained file by file. Only the different headers and the paths reach the driver.
 """
 
 from __future__ import annotations
@@ -124,13 +124,17 @@ def _fold_files(lines: DataFrame, sep: str, multiline: bool) -> DataFrame:
     )
     # A whole record that is entered inside quotes has text after a closing quote, which the readers do refuse.
     changes_quoting = F.expr(f"outcome[{OUTSIDE}] != {OUTSIDE} OR outcome[{INSIDE}] = {OUTSIDE}")
-    stretches = lines.groupBy("file", "block", F.expr(f"line DIV {_LINES_PER_STRETCH} AS stretch")).agg(
-        F.min_by(text, F.when(text != "", F.col("line"))).alias("text"),
+    # Only such lines fill the stretches. A task with many groups would sort all the lines of its file to fold them.
+    stretch = F.when(changes_quoting, F.expr(f"monotonically_increasing_id() DIV {_LINES_PER_STRETCH}"))
+    filled_line, marked = F.when(text != "", F.col("line")), lines.withColumn("stretch", stretch)
+    stretches = marked.groupBy("file", "block", "stretch").agg(
+        F.min(filled_line).alias("line"),
+        F.min_by(text, filled_line).alias("text"),
         _chained(F.when(changes_quoting, F.struct("line", "outcome"))),
         *(F.bool_or(trait).alias(name) for name, trait in zip(_TRAITS, traits, strict=True)),
     )
     return stretches.groupBy("file").agg(
-        F.min(F.when(text.isNotNull(), F.struct("block", "stretch", "text"))).alias("first"),
+        F.min(F.when(text.isNotNull(), F.struct("block", "line", "text"))).alias("first"),
         F.max("block").alias("last_block"),
         _chained(F.struct("block", "stretch", "outcome")),
         *(F.bool_or(name).alias(name) for name in _TRAITS),
