@@ -24,8 +24,8 @@ from mansard.sources.documents import decoded_path
 
 NO_HEADER = "no header"
 EVERY_LINE_END = "every"
-# Spark's reader gives one task all of a file whose records span lines. Beyond this size, a shuffle is the lesser cost.
-ONE_TASK_BYTES = 2**30
+# Spark's reader gives one task all of a file whose records span lines. Beyond two usual splits, many tasks share it.
+ONE_TASK_BYTES = 2**28
 
 _LINES_PER_STRETCH = 100_000
 _LONGEST_HEADER = 2**20
@@ -85,7 +85,7 @@ def _inspect(spark: SparkSession, paths: Sequence[str], sep: str, multiline: boo
     whole = F.lit(multiline) & ((F.col("last_block") == 0) | F.col("needs_multiline"))
     # Told that records end in CRLF, Spark's reader would also end one at a lone CR.
     line_end = (
-        F.when(whole & (F.col("last_block") > ONE_TASK_BYTES), None)
+        F.when(whole & (F.col("last_block") >= ONE_TASK_BYTES), None)
         .when(~F.col("ends_in_crlf"), "\n")
         .when(~F.col("ends_in_lf") & ~F.col("holds_unquoted_cr"), "\r\n")
         .when(~F.col("holds_cr") & ~whole, EVERY_LINE_END)
