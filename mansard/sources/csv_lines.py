@@ -6,19 +6,25 @@ or inside quotes, and is left outside, inside or broken. Both outcomes can be to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from mansard.operators.columns import derive
-from mansard.operators.joins import join_lookup
+from mansard.operators.joins import join_lookup, size_in_bytes
 from mansard.sources import filesystem
 from mansard.sources.csv_text import ends_inside_quotes, is_record
 from mansard.workspace import checkpoint
 
 OUTSIDE, INSIDE, BROKEN = STATES = (0, 1, 2)
+# A task that puts records together sorts about this much, so more lines make more tasks rather than larger ones.
+BYTES_PER_TASK = 2**26
+
+_PIECES_PER_TASK = 16
 _SOUND = (OUTSIDE, INSIDE)
+_PIECE = ("file", "block", "piece")
 _RECORD = ("file", "record_no")
 
 
@@ -48,16 +54,22 @@ def read_lines(spark: SparkSession, paths: Sequence[str], sep: str, multiline: b
 def assemble_records(lines: DataFrame) -> DataFrame:
     """The text of each ``record`` of each ``file``, by ``record_no`` from 0 for the header. Empty lines are skipped.
 
-    No task sees a whole file. Each block is resolved for both states in which it could be entered, and one row per
-    block then tells which of them holds. The lines then meet in ranges of records, which keeps the files' order.
+    No task holds a whole file, not even a gzip file, which is a single block. The lines are measured and cut into
+    pieces. Each piece is resolved for both states in which it could be entered, and one row per piece then tells which
+    of them holds. The lines then meet in ranges of records, which keeps the files' order.
     """
-    in_block = Window.partitionBy("file", "block").orderBy("line")
+    n_lines, size = lines.select(F.count("*"), size_in_bytes(lines.drop("outcome"))).first()
+    n_tasks = max(math.ceil(size / BYTES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    lines_per_piece = n_lines // (n_tasks * _PIECES_PER_TASK) + 1
+    pieces = lines.withColumn("piece", F.expr(f"line DIV {lines_per_piece}")).repartition(n_tasks, *_PIECE)
+
+    in_piece = Window.partitionBy(*_PIECE).orderBy("line")
     ends = [(F.col("after")[state] == OUTSIDE) & (F.col("text") != "") for state in _SOUND]
-    n_ended = F.array(*(F.count_if(end).over(_up_to(in_block, 0)) for end in ends))
+    n_ended = F.array(*(F.count_if(end).over(_up_to(in_piece, 0)) for end in ends))
     # Stored, because another scan might cut the files into other blocks.
-    both_ways = checkpoint(_with_states_after(lines, in_block).withColumn("n_ended", n_ended).drop("outcome"))
+    both_ways = checkpoint(_with_states_after(pieces, in_piece).withColumn("n_ended", n_ended).drop("outcome"))
 
-    resolved = join_lookup(both_ways, _block_entries(both_ways), ["file", "block"]).selectExpr(
+    resolved = join_lookup(both_ways, _piece_entries(both_ways), _PIECE).selectExpr(
         "file",
         "block",
         "line",
@@ -65,25 +77,25 @@ def assemble_records(lines: DataFrame) -> DataFrame:
         rf"if(after[entry] = {OUTSIDE}, text, concat(text, if(has_cr, '\r\n', '\n'))) AS text",
     )
     texts = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    by_record = resolved.where("text != ''").repartitionByRange(*_RECORD).groupBy(*_RECORD)
+    by_record = resolved.where("text != ''").repartitionByRange(n_tasks, *_RECORD).groupBy(*_RECORD)
     return by_record.agg(F.array_join(texts, "").alias("record")).sortWithinPartitions(*_RECORD)
 
 
-def _block_entries(both_ways: DataFrame) -> DataFrame:
-    """For each block, the state that holds at its ``entry``, and the ``n_earlier`` records that ended before it."""
-    blocks = both_ways.groupBy("file", "block").agg(
+def _piece_entries(both_ways: DataFrame) -> DataFrame:
+    """For each piece, the state that holds at its ``entry``, and the ``n_earlier`` records that ended before it."""
+    pieces = both_ways.groupBy(*_PIECE).agg(
         F.array(*(F.max_by(F.col("after")[state], "line") for state in _SOUND)).alias("outcome"),
         F.array(*(F.max(F.col("n_ended")[state]) for state in _SOUND)).alias("n_ended"),
     )
-    in_file = Window.partitionBy("file").orderBy("block")
+    in_file = Window.partitionBy("file").orderBy("block", "piece")
     entry = F.lag(F.col("after")[OUTSIDE], default=OUTSIDE).over(in_file)
     n_earlier = F.zeroifnull(F.sum(F.get("n_ended", "entry")).over(_up_to(in_file, -1)))
-    entered = _with_states_after(blocks, in_file).withColumn("entry", entry)
-    return entered.select("file", "block", "entry", n_earlier.alias("n_earlier"))
+    entered = _with_states_after(pieces, in_file).withColumn("entry", entry)
+    return entered.select(*_PIECE, "entry", n_earlier.alias("n_earlier"))
 
 
 def _with_states_after(steps: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add the state ``after`` each line or block, for either sound state before the first of its window.
+    """Add the state ``after`` each line or piece, for either sound state before the first of its window.
 
     A step's ``outcome`` keeps the state, flips it, or forces the next, as does one that is sound in one state only.
     """

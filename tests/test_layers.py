@@ -4,6 +4,7 @@ import logging
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from mansard.datasets import Datasets
 from mansard.operators import ordering
@@ -11,6 +12,7 @@ from mansard.operators.columns import MissingColumnsError
 from mansard.plans import cleaning, landing
 from mansard.plans.rebuild import rebuild_all_layers
 from mansard.plans.tabulate import tabulate_sources
+from mansard.sources import csv_lines
 from mansard.sources.tables import REGISTER_COLUMNS
 from tests import builders
 from tests.builders import csv_text, place, programme, record, rent, stored_records, without, write_extract, write_file
@@ -103,6 +105,26 @@ def test_landings_go_on_after_a_failure(spark, tmp_path):
     assert all((step.message is None) == (step.outcome == "ok") for step in steps)
 
 
+def test_landings_put_records_together_in_tasks_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "BYTES_PER_TASK", 50_000)
+    stored, checkpoint = [], csv_lines.checkpoint
+    monkeypatch.setattr(csv_lines, "checkpoint", lambda lines: stored.append(checkpoint(lines)) or stored[-1])
+    texts = ["one line" if number % 9 else f'a\r\n"b"\n\r\n{number}\n\n' for number in range(3000)]
+    sales = [record(id_mutation=str(number), adresse_nom_voie=text) for number, text in enumerate(texts)]
+    programmes = [programme(id_livraison=str(number), commentaires=text) for number, text in enumerate(texts)]
+    for year in landing.SALES_YEARS:
+        write_extract(tmp_path / "source" / "sales", year, sales if year == 2021 else [record()])
+    builders.write_export(tmp_path / "source" / "social_housing.csv", programmes)
+
+    steps = landing.run_all_landings(spark, f"{tmp_path}/source", f"{tmp_path}/raw", ["sales", "social_housing"])
+    assert [step.n_rows for step in steps.collect()] == [3003, 3000]
+    landed = spark.read.parquet(f"{tmp_path}/raw/sales/annee=2021")
+    assert_same_rows(landed, [tuple(sale.values()) for sale in sales])
+    assert stored_records(tmp_path / "raw" / "social_housing") == programmes
+    shares = [landed.groupBy("_metadata.file_path"), *(lines.groupBy(F.spark_partition_id()) for lines in stored)]
+    assert [max(task["count"] for task in own.count().collect()) < 700 for own in shares] == [True] * 3
+
+
 def test_extracts_are_cleaned_under_their_own_headers(spark, tmp_path, caplog):
     source = tmp_path / "source"
     write_extract(source, 2021, [record(surface_terrain="10")])
